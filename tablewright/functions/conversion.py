@@ -31,5 +31,6 @@ def convert_or_fail(value: Column, target: T.DataType, label: str) -> Column:
     """A value in another type; one that does not fit fails the job with a message naming it."""
     if isinstance(target, T.ArrayType | T.MapType | T.StructType):
         return value.cast(target)
-    message = F.concat(F.lit(f"{label} is not a {target.simpleString()}: "), value.cast("string"))
+    complaint = f"Column {label} holds a value that is no {target.simpleString()}: "
+    message = F.concat(F.lit(complaint), value.cast("string"))
     return F.coalesce(value.try_cast(target), F.when(value.isNotNull(), F.raise_error(message)))

@@ -104,9 +104,13 @@ class _Review:
                 members.append(T.StructField(member.name, data_type, True, notes))
             elif self._accepts(f"add {path}", is_additive=True):
                 members.append(member)
+        position = 0
         for name, member in stored.items():
-            if name not in wanted and not self._accepts(f"drop {prefix}{member.name}", False):
-                members.append(member)
+            if name in wanted:
+                position = [kept.name.lower() for kept in members].index(name) + 1
+            elif not self._accepts(f"drop {prefix}{member.name}", is_additive=False):
+                members.insert(position, member)
+                position += 1
         return T.StructType(members)
 
     def _type(self, old: T.DataType, new: T.DataType, path: str) -> T.DataType:

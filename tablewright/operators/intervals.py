@@ -76,8 +76,8 @@ def subtract_ranges(ranges: DataFrame, removals: DataFrame, key: Names) -> DataF
         ["at", "range IS NOT NULL"],
         {"stretch": running_sum("int(range IS NULL)")},
         like=union_all([ends, removed], fill_missing=True),
-    )
-    spans = numbered.filter("range IS NOT NULL").groupBy(*keys, "range")
+    ).select(F.struct(*keys).alias("key"), "stretch", "range", "at", "until")
+    spans = numbered.filter("range IS NOT NULL").groupBy("key", "range")
     spans = spans.agg(F.min("stretch").alias("first"), F.max("stretch").alias("last"))
     stretches = numbered.filter("range IS NULL").drop("range")
 
@@ -86,7 +86,7 @@ def subtract_ranges(ranges: DataFrame, removals: DataFrame, key: Names) -> DataF
         .withField("start_ts", F.greatest("range.start_ts", "at"))
         .withField("end_ts", F.least("range.end_ts", "until"))
     )
-    parts = lookup(expand_range(spans, "first", "last", "stretch"), stretches, [*keys, "stretch"])
+    parts = lookup(expand_range(spans, "first", "last", "stretch"), stretches, ["key", "stretch"])
     return parts.select(clipped.alias("part")).select("part.*").filter(_IS_PROPER)
 
 

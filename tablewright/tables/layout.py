@@ -34,7 +34,7 @@ _LOSSLESS_OPTIONS = {
     "json": EXACT_TIME_FORMATS,
     "csv": {
         **EXACT_TIME_FORMATS,
-        "nullValue": "\\N",
+        "nullValue": "__tablewright_null__",
         "escape": '"',
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",

@@ -30,8 +30,9 @@ def at(number: int, hour: int = 0) -> datetime:
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
-    """Rows as a multiset of tuples."""
-    return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
+    """Rows as a multiset of tuples, in which NaN equals NaN."""
+    records = rows.collect() if isinstance(rows, DataFrame) else rows
+    return Counter(tuple(math.nan if v != v else v for v in record) for record in records)
 
 
 def values(rows: DataFrame, column: str) -> list:
