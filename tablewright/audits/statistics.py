@@ -13,6 +13,7 @@ from tablewright.audits.values import outside
 from tablewright.expressions import Expression, as_column
 from tablewright.functions.predicates import all_of
 from tablewright.operators.joins import lookup
+from tablewright.session import checkpoint
 
 
 def _of(aggregate: Callable[[Column], Column], column: str) -> Callable[[Column], Column]:
@@ -118,12 +119,14 @@ def chi_square_statistic(rows: DataFrame, first: Expression, second: Expression)
     """
     pairs = rows.select(as_column(first).alias("a"), as_column(second).alias("b"))
     cells = pairs.filter("a IS NOT NULL AND b IS NOT NULL").groupBy("a", "b")
-    cells = cells.agg(F.expr("double(count(*)) AS observed"))
-    row_totals = cells.groupBy("a").agg(F.sum("observed").alias("a_total"))
-    column_totals = cells.groupBy("b").agg(F.sum("observed").alias("b_total"))
+    cells = checkpoint(cells.agg(F.expr("double(count(*)) AS observed")))
+
+    def margin(side: str) -> DataFrame:
+        return cells.groupBy(side).agg(F.sum("observed").alias(f"{side}_total"))
+
     grand_total = cells.agg(F.sum("observed")).scalar()
     return (
-        lookup(lookup(cells, row_totals, "a"), column_totals, "b")
+        lookup(lookup(cells, margin("a"), "a"), margin("b"), "b")
         .withColumn("expected", F.col("a_total") * F.col("b_total") / grand_total)
         .selectExpr(
             "(count(DISTINCT a) - 1) * (count(DISTINCT b) - 1) AS degrees_of_freedom",

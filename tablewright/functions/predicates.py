@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -35,6 +35,18 @@ def is_not_true(condition: Expression) -> Column:
     return ~as_column(condition).eqNullSafe(True)
 
 
+def case_when(branches: Iterable[tuple[Expression, Expression]]) -> Column:
+    """The outcome of the first (condition, outcome) pair whose condition is true."""
+    pairs = list(branches)
+    if all(isinstance(part, str) for pair in pairs for part in pair):
+        whens = " ".join(f"WHEN ({condition}) THEN ({outcome})" for condition, outcome in pairs)
+        return F.expr(f"CASE {whens} END")
+    chosen = F.when(*map(as_column, pairs[0]))
+    for pair in pairs[1:]:
+        chosen = chosen.when(*map(as_column, pair))
+    return chosen
+
+
 def comparable(value: Column, data_type: DataType) -> Column:
     """A value in a form that Spark can compare and group: maps become sorted entry lists."""
     if "map<" not in data_type.simpleString():

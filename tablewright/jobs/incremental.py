@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +14,9 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.maintenance import totals
 from tablewright.operators.ordering import running_sum, scan
 from tablewright.operators.rows import literal_rows, union_all
-from tablewright.operators.timerange import EPOCH_SECONDS, TimeColumn, filter_time_range
+from tablewright.operators.timerange import EPOCH_SECONDS, TimeColumn
 from tablewright.periods import Period, Unit
 from tablewright.plans import Append, Microbatch, Model, Project, Run, TimeRange, model
-from tablewright.session import concurrently
 from tablewright.tables import Layout, Warehouse
 
 
@@ -127,7 +125,8 @@ def _sales_table(unit: Unit, depends_on_past: bool = False) -> TimeRange:
 
 
 def _rolled_up(sales: DataFrame, unit: Unit) -> DataFrame:
-    return totals(sales.withColumn("period_start", floor_time("period_start", unit)), "period_start")
+    aligned = sales.withColumn("period_start", floor_time("period_start", unit))
+    return totals(aligned, "period_start")
 
 
 @model(
@@ -138,7 +137,9 @@ def _rolled_up(sales: DataFrame, unit: Unit) -> DataFrame:
 def hour(purchases: DataFrame) -> DataFrame:
     """Sales per hour."""
     sales = purchases.selectExpr(
-        "transaction_timestamp AS period_start", "1 AS purchase_count", "transaction_amount AS amount"
+        "transaction_timestamp AS period_start",
+        "1 AS purchase_count",
+        "transaction_amount AS amount",
     )
     return _rolled_up(sales, Unit.HOUR)
 
@@ -199,16 +200,15 @@ def write_audit_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     live = Warehouse.scratch(spark, "incremental").table("order_lines", Layout.daily("event_date"))
     live.replace(loaded_before(lines, "2024-02-15"))
 
-    def reload(period: Period) -> tuple:
-        batch = filter_time_range(lines, "event_date", period)
-        publish = partial(tables.overwrite_range, period=period)
-        results = tables.write_audit_publish(live, batch, LINE_AUDITS, publish)
+    def outcome(period: Period, results: audits.AuditResults) -> tuple:
         counts = [results.violations[audit.name] for audit in LINE_AUDITS]
         return period.first_day, results.row_count, *counts, not results.failed
 
+    batches = FIRST_QUARTER.batches(Unit.DAY, days_per_batch)
+    audited = tables.write_audit_publish_periods(live, lines, batches, LINE_AUDITS, workers=5)
     outcomes = literal_rows(
         spark,
-        concurrently(spark, reload, FIRST_QUARTER.batches(Unit.DAY, days_per_batch), workers=5),
+        [outcome(period, results) for period, results in audited.items()],
         """batch_start DATE, staged_rows BIGINT, null_rows BIGINT, nonpositive_rows BIGINT,
         repeated_rows BIGINT, published BOOLEAN""",
     )

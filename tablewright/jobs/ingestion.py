@@ -12,7 +12,6 @@ from tablewright.jobs.datasets import (
     read_table,
     table_path,
 )
-from tablewright.operators.joins import lookup
 from tablewright.operators.rows import union_all
 from tablewright.session import checkpoint, concurrently
 from tablewright.sources import csv, loader
@@ -66,13 +65,14 @@ def csv_malformed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def load(folder: str) -> None:
         layout = SHIFT_FILES if folder == "staff_shifts" else csv.PLAIN_CSV
-        files = csv_folder(accepted, folder).select("file_name")
-        sound = lookup(csv_folder(lines, folder), files, "file_name", "left_semi")
-        records = csv.parse_text(sound, csv.column_names(sound, layout), layout, required=False)
-        warehouse.table(plain_name(folder)).replace(records)
+        files = csv_folder(accepted, folder)
+        if names := csv.column_names(files):
+            records = csv.parse_text(csv_folder(lines, folder), names, layout, accepted=files)
+            warehouse.table(plain_name(folder)).replace(records)
 
     concurrently(spark, load, _names_in(accepted, "folder"), _TABLES_AT_ONCE)
-    return report.withColumn("loaded_count", F.expr("if(malformed_count = 0, record_count, 0)"))
+    loaded = "if(malformed_count = 0, record_count, 0) AS loaded_count"
+    return report.drop("header").selectExpr("*", loaded)
 
 
 def loader_parent_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,11 +176,12 @@ def audit_cross_table(spark: SparkSession, data_dir: str) -> DataFrame:
     details = read_table(spark, data_dir, "customer_details")
 
     def orphans(name: str, rows: DataFrame, parent: DataFrame, **on: str) -> DataFrame:
+        uses = rows.groupBy(*on).agg(F.count("*").alias("uses"), F.min("event_date").alias("since"))
         return (
             audits.foreign_key(parent, on)
-            .violations(rows)
+            .violations(uses)
             .groupBy(F.lit(name).alias("audit_name"), F.col(next(iter(on))).alias("missing_key"))
-            .agg(F.count("*").alias("row_count"), F.min("event_date").alias("first_date"))
+            .agg(F.sum("uses").alias("row_count"), F.min("since").alias("first_date"))
         )
 
     registered = orders.filter("customer_id > 0")

@@ -67,7 +67,9 @@ def pivot_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
         aggregate=_money_total,
         suffix="_amount",
     )
-    large = pivot_columns("transaction_amount", [100, 1000], compare=operator.ge, prefix="at_least_")
+    large = pivot_columns(
+        "transaction_amount", [100, 1000], compare=operator.ge, prefix="at_least_"
+    )
     return read_table(spark, data_dir, "purchases").groupBy("customer_id").agg(*amounts, *large)
 
 
@@ -186,10 +188,11 @@ def demand_trend(demand: np.ndarray) -> tuple[float, float, float, int]:
 
 def item_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each menu item's demand trend from twelve weeks and forecast the thirteenth."""
-    lines = read_table(spark, data_dir, "order_items").filter("item_id IS NOT NULL AND quantity > 0")
+    lines = read_table(spark, data_dir, "order_items")
+    sold = lines.filter("item_id IS NOT NULL AND quantity > 0")
     day_number = F.datediff("event_date", F.lit(FIRST_QUARTER.first_day))
     trends = fit_per_key(
-        lines.select("id", "item_id", "event_date", "quantity").distinct(),
+        sold.select("id", "item_id", "event_date", "quantity").distinct(),
         "item_id",
         step=day_number,
         amount="quantity",

@@ -94,7 +94,9 @@ def interval_ready(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("product_id", "slot_date")
         .agg(F.count_distinct("transaction_id").alias("arrived_count"))
     )
-    return slots.ready_days(arrivals, "product_id", "slot_date", FIRST_QUARTER, "arrived_count >= 1")
+    return slots.ready_days(
+        arrivals, "product_id", "slot_date", FIRST_QUARTER, is_ready="arrived_count >= 1"
+    )
 
 
 def model_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

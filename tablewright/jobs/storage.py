@@ -61,7 +61,8 @@ def create_table_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "formats")
 
     def stored_as(name: str) -> DataFrame:
-        table = warehouse.table(f"sales_{name}", Layout(partition_by="sale_month", format=name), docs)
+        layout = Layout(partition_by="sale_month", format=name)
+        table = warehouse.table(f"sales_{name}", layout, docs)
         table.replace(sales)
         return table.read().withColumn("storage_format", F.lit(name))
 

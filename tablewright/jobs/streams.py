@@ -69,13 +69,9 @@ def follow_orders(warehouse: Warehouse, landing: str) -> Table:
         orders = deliveries.groupBy("id").agg(latest, F.count("*").alias("deliveries"))
         return orders.select("id", "latest.*", "deliveries")
 
-    merge = Merge(
-        "id",
-        [
-            WhenMatched("source.loaded_at > target.loaded_at", taking(*state) | adding("deliveries")),
-            WhenMatched(update=adding("deliveries")),
-        ],
-    )
+    counted = adding("deliveries")
+    newer = WhenMatched("source.loaded_at > target.loaded_at", taking(*state) | counted)
+    merge = Merge("id", [newer, WhenMatched(update=counted)])
     deliveries = streaming.read_files(warehouse.spark, landing, SCHEMAS["dine_orders"])
     table = warehouse.table("orders", Layout.daily("event_date"))
     table.create(one_per_order(deliveries).schema)

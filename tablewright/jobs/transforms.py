@@ -151,7 +151,7 @@ def unnest_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per column of each model, with facts from the model's nested metadata."""
     types = F.col("column_specs.col_type")
     known_types = F.array_distinct(F.array_compact(types))
-    counts = F.transform(known_types, lambda one: F.size(types) - F.size(F.array_remove(types, one)))
+    counts = F.transform(known_types, lambda t: F.size(types) - F.size(F.array_remove(types, t)))
     return (
         read_table(spark, data_dir, "model_catalog")
         .withColumn("type_counts", F.map_from_arrays(known_types, counts))

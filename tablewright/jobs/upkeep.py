@@ -43,9 +43,10 @@ def full_refresh_self_read(spark: SparkSession, data_dir: str) -> DataFrame:
         fresh = latest.selectExpr("customer_id", "status", "extracted_at AS changed_at")
         table.create(fresh.schema)
         before = table.read().selectExpr("customer_id", "struct(status, changed_at) AS before")
-        since = F.expr("coalesce(if(status <=> before.status, before.changed_at, NULL), changed_at)")
+        unchanged_since = F.expr("if(status <=> before.status, before.changed_at, NULL)")
+        changed_at = F.coalesce(unchanged_since, "changed_at").alias("changed_at")
         compared = lookup(fresh, before, "customer_id")
-        table.replace(compared.withColumn("changed_at", since).drop("before"))
+        table.replace(compared.select("customer_id", "status", changed_at))
 
     statuses = Warehouse.scratch(spark, "upkeep").table("customer_status")
     extracts = read_table(spark, data_dir, "marketing_extracts")

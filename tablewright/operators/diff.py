@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, FractionalType
 
@@ -19,6 +19,9 @@ from tablewright.operators.rows import one_per_key, union_all
 # Up to this many versions, the list of consecutive pairs is broadcast; beyond it, it is shuffled.
 FEW_TABLE_VERSIONS = 100_000
 
+# Up to this limit, Spark cuts each task's rows to the limit before it shuffles them.
+MAX_SAMPLES = 1_000
+
 
 class TableDiff:
     """The differences between a source and a target table whose rows pair by a key.
@@ -51,6 +54,8 @@ class TableDiff:
             pairs = {ours.lower(): theirs.lower() for ours, theirs in pairs.items()}
 
         self.keys = list(pairs)
+        both_keys = source.select(*map(quoted, pairs)).union(target.select(*pairs.values()))
+        self._key_type = both_keys.schema.toNullable()
         self._decimals = decimals
         self._pair_repeats = pair_repeats
         self._source_types = {f.name: f.dataType for f in source.schema if f.name not in pairs}
@@ -85,21 +90,21 @@ class TableDiff:
             "partial_match_pct": "2 * partial_match_count",
             "s_only_pct": "s_only_count",
             "t_only_pct": "t_only_count",
-            "one_sided_pct": "(s_only_count + t_only_count)",
+            "one_sided_pct": "s_only_count + t_only_count",
         }
         counted = self.rows.groupBy(*as_list(by)).agg(
             *(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items())
         )
-        return counted.selectExpr(
-            "*",
-            *(f"try_divide(100D * {rows}, s_count + t_count) {name}" for name, rows in shares.items()),
+        total = F.expr("s_count + t_count")
+        return counted.withColumns(
+            {name: F.try_divide(F.expr(rows) * 100.0, total) for name, rows in shares.items()}
         )
 
     def columns(self) -> DataFrame:
         """One row per non-key column: its ``change_kind`` and, if compared, how well it matches."""
 
         def report(name: str) -> Column:
-            mismatches, share = F.lit(None), F.lit(None)
+            mismatches, share = F.lit(None).cast("long"), F.lit(None).cast("double")
             if name in self.compared:
                 matches = F.count_if(quoted(f"{name}_matches"))
                 mismatches = F.count("*") - matches
@@ -111,9 +116,7 @@ class TableDiff:
                 share.alias("pct_match"),
             )
 
-        reports = F.array(*map(report, {**self._source_types, **self._target_types})).cast(
-            "array<struct<column_name string, change_kind string, mismatches long, pct_match double>>"
-        )
+        reports = F.array(*map(report, {**self._source_types, **self._target_types}))
         paired = self.rows.filter("s_exists AND t_exists")
         return paired.agg(F.count("*"), reports.alias("reports")).select(F.inline("reports"))
 
@@ -122,42 +125,41 @@ class TableDiff:
 
         The types are 'source_only', 'target_only' and 'common_rows' (pairs that differ).
         """
-        kinds = {
-            "source_only": "NOT t_exists",
-            "target_only": "NOT s_exists",
-            "common_rows": "s_exists AND t_exists AND NOT full_match",
-        }
-        return union_all(
-            self.rows.filter(test)
-            .orderBy(*map(quoted, self.keys))
-            .limit(limit)
-            .select(F.lit(kind).alias("sample_type"), "*")
-            for kind, test in kinds.items()
-        )
+        if limit > MAX_SAMPLES:
+            raise ValueError(f"For more than {MAX_SAMPLES} rows of a type, filter the rows instead")
+        kind = "if(s_exists, if(t_exists, 'common_rows', 'source_only'), 'target_only')"
+        rank = F.row_number().over(Window.partitionBy("sample_type").orderBy(*self.keys))
+        differing = self.rows.filter("NOT full_match").selectExpr(f"{kind} AS sample_type", "*")
+        return differing.withColumn("_rank", rank).filter(f"_rank <= {limit}").drop("_rank")
 
     def _change(self, name: str) -> str:
         if name not in self._source_types:
             return "added"
         if name not in self._target_types:
             return "removed"
-        return "same" if same_type(self._source_types[name], self._target_types[name]) else "retyped"
+        is_same = same_type(self._source_types[name], self._target_types[name])
+        return "same" if is_same else "retyped"
 
     def _side(
         self, table: DataFrame, keys: list[str], types: dict[str, DataType], side: str
     ) -> DataFrame:
-        """A table with its key in one struct, whose fields compare null-safely."""
+        """A table with its key in one struct, whose fields compare null-safely.
+
+        The key's hash leads the join, because sorting by a number is faster than by a struct.
+        """
         key = F.struct(*(F.col(quoted(own)).alias(name) for own, name in zip(keys, self.keys)))
         values = [F.col(quoted(name)).alias(f"{side}_{name}") for name in types]
-        keyed = table.select(key.alias("_pair"), *values)
+        keyed = table.select(key.cast(self._key_type).alias("_pair"), *values)
+        keyed = keyed.withColumn("_hash", F.xxhash64("_pair"))
         if self._pair_repeats:
             order = [comparable(F.col(quoted(f"{side}_{c}")), types[c]) for c in self.compared]
             keyed = scan(keyed, "_pair", order or ["_pair"], {"_copy": row_number()})
         else:
-            keyed = one_per_key(keyed, "_pair")
+            keyed = one_per_key(keyed, ["_hash", "_pair"])
         return keyed.withColumn(f"_in_{side}", F.lit(True))
 
     def _pair(self, source: DataFrame, target: DataFrame) -> DataFrame:
-        on = ["_pair", "_copy"] if self._pair_repeats else ["_pair"]
+        on = ["_hash", "_pair", "_copy"] if self._pair_repeats else ["_hash", "_pair"]
         flags = {f"{name}_matches": self._matches(name) for name in self.compared}
         return (
             source.join(target, on, "full")

@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.rows import union_all
-from tablewright.session import checkpoint
+from tablewright.functions.predicates import any_of
+from tablewright.session import cached, checkpoint_and_test
 
 
 def parent_links(nodes: DataFrame, name: str, parents: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -31,18 +31,16 @@ def closure(links: DataFrame) -> DataFrame:
     Each pass joins the longest paths known to all paths known, so the distance covered doubles
     and the number of passes grows only with the logarithm of the graph's depth.
     """
-    direct = links.filter("upstream != downstream").select("upstream", "downstream").distinct()
-    paths, reach = checkpoint(direct.withColumn("distance", F.lit(1))), 1
-    while not (longest := paths.filter(f"distance = {reach}")).isEmpty():
-        onward = paths.selectExpr("upstream AS via", "downstream", f"distance + {reach} AS distance")
-        longer = longest.selectExpr("upstream", "downstream AS via").join(onward, "via").drop("via")
-        paths = checkpoint(
-            paths.unionByName(longer.filter("upstream != downstream"))
-            .groupBy("upstream", "downstream")
-            .agg(F.min("distance").alias("distance"))
-        )
-        reach *= 2
-    return paths
+    found, reach = links.selectExpr("upstream", "downstream", "1 AS distance"), 1
+    while True:
+        pairs = found.filter("upstream != downstream").groupBy("upstream", "downstream")
+        shortest = pairs.agg(F.min("distance").alias("distance"))
+        paths, can_grow = checkpoint_and_test(shortest, f"distance = {reach}")
+        if not can_grow:
+            return paths
+        longest = paths.filter(f"distance = {reach}").selectExpr("upstream", "downstream AS via")
+        onward = paths.selectExpr("upstream AS via", "downstream", f"distance + {reach} distance")
+        found, reach = paths.unionByName(longest.join(onward, "via").drop("via")), 2 * reach
 
 
 def spread(
@@ -58,26 +56,25 @@ def spread(
     own columns; a node keeps the lowest, or highest, that it is offered. The expressions must be
     monotone, never null, and settle around a cycle. Only nodes that changed pass anything on.
     """
-    offers = {**(lowest or {}), **(highest or {})}
-    best = {name: F.min if name in (lowest or {}) else F.max for name in offers}
-    was_known = F.col("_was_known")
-    before = F.struct(F.lit(True), *(pick(F.when(was_known, F.col(c))) for c, pick in best.items()))
-    after = F.struct(F.max(was_known), *(pick(name) for name, pick in best.items()))
-
-    def settle(known: DataFrame | None, offered: DataFrame) -> DataFrame:
-        parts = [(known, True), (offered, False)]
-        candidates = union_all(
-            part.select("node", *offers, F.lit(flag).alias("_was_known"))
-            for part, flag in parts
-            if part is not None
-        )
-        values = [pick(name).alias(name) for name, pick in best.items()]
-        return checkpoint(
-            candidates.groupBy("node").agg((before != after).alias("_changed"), *values)
-        )
-
-    links, state = checkpoint(links), settle(None, seeds)
-    while not (changed := state.filter("_changed")).isEmpty():
-        crossed = links.join(changed, F.col("upstream") == F.col("node"))
-        state = settle(state, crossed.withColumns({"node": F.col("downstream"), **offers}))
-    return state.drop("_changed")
+    lowest, highest = lowest or {}, highest or {}
+    best = {**dict.fromkeys(lowest, "min"), **dict.fromkeys(highest, "max")}
+    improves = [f"{pick}({c}) != {pick}(if(_known, {c}, NULL))" for c, pick in best.items()]
+    outcome = [
+        any_of("NOT max(_known)", *improves).alias("_changed"),
+        *(F.expr(f"{pick}({name})").alias(name) for name, pick in best.items()),
+    ]
+    passed_on = {"node": F.col("downstream"), **lowest, **highest}
+
+    def marked(rows: DataFrame, is_known: bool) -> DataFrame:
+        return rows.selectExpr("node", *best, f"{is_known} AS _known")
+
+    candidates = marked(seeds, is_known=False)
+    with cached(links) as held_links:
+        while True:
+            settled = candidates.groupBy("node").agg(*outcome)
+            state, goes_on = checkpoint_and_test(settled, "_changed")
+            if not goes_on:
+                return state.drop("_changed")
+            crossed = held_links.join(state.filter("_changed"), F.expr("upstream = node"))
+            offers = marked(crossed.withColumns(passed_on), is_known=False)
+            candidates = marked(state, is_known=True).unionByName(offers)

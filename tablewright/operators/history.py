@@ -20,7 +20,7 @@ from tablewright.functions.predicates import comparable
 from tablewright.functions.times import timestamp_literal, utc_timestamp
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import last_known, scan
-from tablewright.operators.rows import Order, one_per_key, union_all
+from tablewright.operators.rows import Order, deduplicate, refuse_repeats, union_all
 from tablewright.periods import EPOCH, TimeLike
 from tablewright.session import checkpoint
 
@@ -105,16 +105,15 @@ class Tracking(ABC):
         columns = [name for name in entries.columns if name not in ("_at", "_next_at")]
         timeline = self._with_history(entries, history, times[0])
 
-        by_key = Window.partitionBy(*as_list(self.key))
-        in_order = by_key.orderBy("_at")
+        # A key was gone at the snapshot after a row if its next row is later, or there is none.
+        in_order = Window.partitionBy(*as_list(self.key)).orderBy("_at")
         expected_at = F.lag("_next_at").over(in_order)
+        whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         timeline = timeline.withColumns(
             {
                 "_is_first": F.row_number().over(in_order) == 1,
                 "_was_gone_at": self._if_closing(F.when(expected_at != F.col("_at"), expected_at)),
-                "_gone_at": self._if_closing(F.max(F.struct("_at", "_next_at")).over(by_key))[
-                    "_next_at"
-                ],
+                "_gone_at": self._if_closing(F.last("_next_at").over(whole_key)),
             }
         )
         openings = self._mark_changes(timeline, columns, in_order).filter(
@@ -148,11 +147,17 @@ class Tracking(ABC):
         first, last = timestamp_literal(times[0]), timestamp_literal(times[-1])
         taken_at = self._taken_at(snapshots) if self.snapshot_time else first
         entries = snapshots.withColumn("_at", taken_at).filter(F.col("_at").between(first, last))
-        entries = one_per_key(entries, [*as_list(self.key), "_at"], self._order())
+        keys, order = as_list(self.key), self._order()
+        if order is None:
+            before = F.lag("_at").over(Window.partitionBy(*keys).orderBy("_at"))
+            entries = refuse_repeats(entries, before == F.col("_at"), keys)
+        else:
+            entries = deduplicate(entries, [*keys, "_at"], order)
         if self.snapshot_time and not self.keep_snapshot_time:
             entries = entries.drop(self.snapshot_time)
         listed = "array(" + ", ".join(f"TIMESTAMP_NTZ '{time}'" for time in times) + ")"
-        return entries.selectExpr("*", f"get({listed}, int(array_position({listed}, _at))) _next_at")
+        next_time = F.expr(f"get({listed}, int(array_position({listed}, _at)))")
+        return entries.withColumn("_next_at", next_time)
 
     def _with_history(
         self, entries: DataFrame, history: DataFrame | None, first_time: datetime

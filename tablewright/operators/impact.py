@@ -76,14 +76,14 @@ def restatement_ranges(
     )
     rules = ["kind_name", "start_ts", "depends_on_past", "interval_unit"]
     parents = models.selectExpr("model_name AS upstream", f"{_WIDENS_DEPENDENTS} AS widens")
-    links = lookup(parent_links(models, "model_name", "parents", rules), parents, "upstream", "inner")
+    links = parent_links(models, "model_name", "parents", keep=rules)
 
     def passed_on(name: str, asked: Column) -> Column:
         return F.when(F.col("widens"), F.col(name)).otherwise(asked)
 
     ranges = spread(
         seeds,
-        links,
+        lookup(links, parents, "upstream", "inner"),
         lowest={"range_start": own_start(passed_on("range_start", asked_start))},
         highest={"range_end": own_end(passed_on("range_end", asked_end))},
     )

@@ -13,7 +13,7 @@ from functools import partial
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -108,7 +108,7 @@ def net_coverage(
     )
     ordering = Ordering.sampled(_endpoints(entries, keys), keys, ["at"])
     groups = keys
-    if ordering.cut_count or not keys:
+    if ordering.cuts or not keys:
         entries, groups = _cut_into_pieces(entries, ordering), [*keys, "piece"]
 
     ship_library_functions()
@@ -119,39 +119,35 @@ def net_coverage(
         .sortWithinPartitions(*groups, "start_ts")
         .mapInArrow(partial(_sweep_partition, to_arrow_schema(schema)), schema)
     )
-    if ordering.cut_count:
+    if ordering.cuts:
         covered = _merge(covered, ordering)
     return covered.select(*keys, "start_ts", "end_ts")
 
 
 def _cut_into_pieces(entries: DataFrame, ordering: Ordering) -> DataFrame:
     """Clip entries to the pieces that they overlap; of equal parts only the strongest is kept."""
-    start, end, first, last = map(F.col, ("start_ts", "end_ts", "first", "last"))
-
-    def boundary(piece: Column) -> Column:
-        return ordering.cut(piece)["place"]["c0"]
+    start, end, piece, through = map(F.col, ("start_ts", "end_ts", "piece", "through"))
+    clipped = {
+        "start_ts": F.when(piece > F.col("low"), ordering.start_of(piece)).otherwise(start),
+        "end_ts": F.when(through < F.col("high"), ordering.start_of(through + 1)).otherwise(end),
+    }
 
     def clip(rows: DataFrame, runs_of_pieces: str) -> DataFrame:
-        piece, through = F.col("piece"), F.col("through")
-        clipped = {
-            "start_ts": F.when(piece > first, boundary(piece)).otherwise(start),
-            "end_ts": F.when(through < last, boundary(through + 1)).otherwise(end),
-        }
+        rows = ordering.with_piece(rows.select(*entries.columns), "low", [start])
         return (
-            rows.select(*entries.columns)
-            .withColumns({"first": ordering.piece_at(start), "last": ordering.piece_at(end - 1)})
+            ordering.with_piece(rows, "high", [end - 1])
             .selectExpr("*", f"inline({runs_of_pieces}) AS (piece, through)")
-            .filter("piece <= through")
+            .filter(piece <= through)
             .withColumns(clipped)
-            .groupBy(*ordering.keys, "piece", "start_ts", "end_ts")
+            .groupBy(*ordering.keys, piece, start, end)
             .agg(F.max("priority").alias("priority"))
             .filter(_IS_PROPER)
         )
 
     # The whole pieces between an entry's two ends stay together at first. Long entries then
     # collapse into a few rows before any is repeated for every piece.
-    ends_apart = "array((first + 0, first + 0), (first + 1, last - 1), (last + 0, last + 0))"
-    each_piece = "transform(sequence(first, last), each -> (each AS piece, each AS through))"
+    ends_apart = "arrays_zip(array(low, low + 1, high), array(low, high - 1, high))"
+    each_piece = "arrays_zip(sequence(low, high), sequence(low, high))"
     return clip(clip(entries, ends_apart), each_piece)
 
 

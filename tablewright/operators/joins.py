@@ -16,6 +16,8 @@ def lookup(rows: DataFrame, other: DataFrame, on: KeyPairs, how: str = "left") -
     straight from a shuffle, though. A dimension that was just deduplicated by the join key does
     not, as its partitioning is reused, and a hot key would then meet all its facts in one task.
     Joining on a computed copy of the key rules that reuse out.
+
+    Spark also declines to split if the result is next grouped by the join key; group first then.
     """
     pairs = as_pairs(on)
     copies = [

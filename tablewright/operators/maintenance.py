@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import SchemaError
 from tablewright.expressions import Expression, Names, as_column, as_list, quoted
 from tablewright.functions.arithmetic import safe_add
-from tablewright.functions.predicates import all_of, comparable, is_not_true
+from tablewright.functions.predicates import all_of, case_when, comparable, is_not_true
 from tablewright.operators.joins import lookup
 from tablewright.operators.rows import Order, deduplicate, one_per_key, union_all
 
@@ -87,14 +87,13 @@ class WhenMatched:
     ``update`` or ``delete``, the batch row replaces every value.
     """
 
-    condition: Expression | None = None
+    condition: Expression = "true"
     update: Mapping[str, Expression] | None = None
     delete: bool = False
 
-    def value_of(self, name: str) -> Column:
-        if self.update is None:
-            return F.col(f"source.{quoted(name)}")
-        return as_column(self.update.get(name, f"target.{quoted(name)}"))
+    def value_of(self, name: str) -> Expression:
+        assignments = taking(name) if self.update is None else self.update
+        return assignments.get(name, f"target.{quoted(name)}")
 
 
 def taking(*names: str) -> dict[str, Expression]:
@@ -125,44 +124,56 @@ class Merge:
     order_by: Order | None = None
     """Chooses among batch rows with the same key. Without it such a batch is refused."""
 
+    @property
+    def computed_columns(self) -> set[str]:
+        """The columns that a clause may set to neither the stored nor the batch row's value."""
+        return {
+            name
+            for clause in self.when_matched
+            for name, value in (clause.update or {}).items()
+            if not (isinstance(value, str) and value == taking(name)[name])
+        }
+
+    def first_contents(self, batch: DataFrame) -> DataFrame:
+        """What an empty table holds after the merge."""
+        keyed, keyless = self._split(batch)
+        return keyed.select(*map(quoted, batch.columns)).unionByName(keyless)
+
     def apply(self, target: DataFrame, batch: DataFrame) -> DataFrame:
-        """The table's contents after the merge."""
-        parts = key_columns(self.key)
-        has_key = all_of(*(part.isNotNull() for part in parts.values()))
-        can_match = all_of(has_key, self.search)
-        marks = {**parts, "_present": F.lit(True)}
+        """The table's contents after the merge.
 
-        # Rows that cannot match go around the join, where null keys would pile up in one task.
-        stored = target.filter(can_match).withColumns(marks)
-        incoming = one_per_key(batch.filter(has_key).withColumns(marks), list(parts), self.order_by)
+        Rows that cannot match go around the join, where null keys would pile up in one task.
+        """
+        parts = key_columns(self.key)
+        can_match = all_of(*(part.isNotNull() for part in parts.values()), self.search)
+        stored = target.filter(can_match).withColumns(parts)
+        keyed, keyless = self._split(batch)
         same_key = all_of(*(f"target.{part} = source.{part}" for part in parts), self.match_if)
-        pairs = stored.alias("target").join(incoming.alias("source"), same_key, "full")
-        return union_all(
-            [
-                self._resolve(pairs, target),
-                delete_where(target, can_match),
-                batch.filter(~has_key).select(*map(quoted, target.columns)),
-            ]
-        )
+        pairs = stored.alias("target").join(keyed.alias("source"), same_key, "full")
+        passed_by = [delete_where(target, can_match), keyless.select(*map(quoted, target.columns))]
+        return union_all([self._resolve(pairs, target), *passed_by])
+
+    def _split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The batch's one row per key, and its rows with a null in the key."""
+        parts = key_columns(self.key)
+        has_key = all_of(*(part.isNotNull() for part in parts.values()))
+        keyed = one_per_key(batch.filter(has_key).withColumns(parts), list(parts), self.order_by)
+        return keyed, batch.filter(~has_key)
 
     def _resolve(self, pairs: DataFrame, target: DataFrame) -> DataFrame:
-        insert = WhenMatched("target._present IS NULL")
-        keep = WhenMatched("source._present IS NULL", update={})
+        """Apply to each joined pair the first clause whose condition is true."""
+        insert = WhenMatched("target._key_0 IS NULL")
+        keep = WhenMatched("source._key_0 IS NULL", update={})
         clauses = [insert, keep, *(self.when_matched or [WhenMatched()]), WhenMatched(update={})]
         for clause in clauses:
             _require_known(clause.update or {}, target)
 
-        conditions = [all_of(clause.condition) for clause in clauses]
-
-        def first_true(outcomes: list[Column]) -> Column:
-            chosen = F.when(conditions[0], outcomes[0])
-            for condition, outcome in zip(conditions[1:], outcomes[1:]):
-                chosen = chosen.when(condition, outcome)
-            return chosen
+        def first_true(outcomes: Iterable[Expression]) -> Column:
+            return case_when(zip((clause.condition for clause in clauses), outcomes))
 
         if any(clause.delete for clause in clauses):
-            pairs = pairs.filter(first_true([F.lit(not clause.delete) for clause in clauses]))
-        values = (first_true([c.value_of(name) for c in clauses]) for name in target.columns)
+            pairs = pairs.filter(first_true(str(not clause.delete) for clause in clauses))
+        values = (first_true(c.value_of(name) for c in clauses) for name in target.columns)
         return pairs.select(*values).toDF(*target.columns)
 
 

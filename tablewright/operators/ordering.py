@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tablewright.expressions import Expression, Names, as_column, as_list
 from tablewright.functions.arithmetic import safe_add
@@ -58,7 +58,7 @@ def _boxed(value: Expression) -> Column:
     return F.struct(as_column(value).alias("value"))
 
 
-def _neighbour(value: Expression, offset: Callable[..., Column], edge: Callable[..., Column]):
+def _neighbour(value: Expression, offset: Callable, edge: Callable) -> Step:
     box = _boxed(value)
     return Step(
         within=lambda window: offset(box).over(window),
@@ -119,9 +119,7 @@ def last_known(value: Expression) -> Step:
 def first_value(value: Expression) -> Step:
     """The value in the key's first row, even if it is null."""
     step = first_known(_boxed(value))
-    return Step(
-        step.within, step.summary, step.across, lambda *parts: step.finish(*parts)["value"]
-    )
+    return replace(step, finish=lambda own, carried: step.finish(own, carried)["value"])
 
 
 def _position(keys: Sequence[str], order: Sequence[Column]) -> Column:
@@ -134,14 +132,15 @@ def _position(keys: Sequence[str], order: Sequence[Column]) -> Column:
 class Ordering:
     """An ascending order (nulls first) within keys, with the places where large keys are cut.
 
-    Piece ``n`` holds the positions from cut ``n`` up to cut ``n + 1``; cuts count from 1.
+    A row's *position* is its key and its place in the order. Its piece is the number of cuts at or
+    before that position.
     """
 
     keys: list[str]
     order: list[Column]
-    cuts: Column
-    cut_count: int = 0
-    has_heavy_ties: bool = False
+    position_type: StructType
+    cuts: Sequence[str] = ()
+    """The positions at which pieces start, in order, as JSON."""
 
     @classmethod
     def sampled(cls, rows: DataFrame, key: Names, order_by: Sequence[Expression]) -> Ordering:
@@ -149,84 +148,90 @@ class Ordering:
         spark = rows.sparkSession
         keys, order = as_list(key), [as_column(column) for column in order_by]
         positions = rows.select(_position(keys, order).alias("position"))
-        cuts_type = ArrayType(positions.schema[0].dataType)
+        position_type = positions.schema[0].dataType
 
         total = positions.count()
         fair_share = math.ceil(total / min(2 * parallelism(spark), MAX_PIECES))
         smallest = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
         piece_rows = max(smallest, fair_share)
         if total <= piece_rows:
-            return cls(keys, order, F.from_json(F.lit("[]"), cuts_type))
+            return cls(keys, order, position_type)
 
         stride = min(SAMPLES_PER_PIECE, piece_rows)
         number = F.row_number().over(Window.partitionBy("position.key").orderBy("position.place"))
-        listed = F.sort_array(F.collect_list("position"))
-        cuts, count, distinct = (
+        in_order = F.sort_array(F.collect_list("position"))
+        (cuts,) = (
             positions.sample(stride / piece_rows, seed=0)
             .withColumn("number", number)
             .filter(f"number % {stride} = 0")
-            .agg(F.to_json(listed, EXACT_TIME_FORMATS), F.count("*"), F.size(F.collect_set("position")))
+            .agg(F.transform(in_order, lambda cut: F.to_json(cut, EXACT_TIME_FORMATS)))
             .first()
         )
-        literal = F.from_json(F.lit(cuts), cuts_type, EXACT_TIME_FORMATS)
-        return cls(keys, order, literal, count, has_heavy_ties=distinct < count)
-
-    def piece_at(self, *place: Column) -> Column:
-        """The piece that holds a place in the order of the row's key, by binary search."""
-        position = _position(self.keys, place)
-        strides = [2**power for power in reversed(range(max(self.cut_count.bit_length(), 1)))]
-        return F.aggregate(
-            F.expr(f"array({', '.join(map(str, strides))})"),
-            F.lit(0),
-            lambda piece, stride: F.when(
-                self.cut(piece + stride) <= position, piece + stride
-            ).otherwise(piece),
-        )
-
-    def cut(self, number: Column) -> Column:
-        """The position (``key`` and ``place``) at which a piece starts; null beyond the cuts."""
-        return F.get(self.cuts, number - 1)
+        return cls(keys, order, position_type, cuts)
+
+    @property
+    def has_heavy_ties(self) -> bool:
+        """Whether some position is held by more rows than fit a piece."""
+        return len(set(self.cuts)) < len(self.cuts)
+
+    def with_piece(self, rows: DataFrame, name: str, place: Sequence[Column]) -> DataFrame:
+        """Add the number of the piece that holds a place in the order of the row's key.
+
+        This is a binary search with one projection per level, each of which adds a bit to the
+        number. Unlike a loop in a higher-order function, it is compiled with the rest of the stage.
+        """
+        position, so_far = _position(self.keys, place), F.col(name)
+        rows = rows.withColumn(name, F.lit(0))
+        for power in reversed(range(max(len(self.cuts).bit_length(), 1))):
+            midpoints = self._literal(self.cuts[2**power - 1 :: 2 ** (power + 1)])
+            is_past = (F.get(midpoints, so_far) <= position).eqNullSafe(True)
+            rows = rows.withColumn(name, so_far * 2 + is_past.cast("int"))
+        return rows
+
+    def start_of(self, piece: Column) -> Column:
+        """The first order column's value at the cut where a piece starts."""
+        return F.get(self._literal(self.cuts)["place"]["c0"], piece - 1)
 
     def scan(self, rows: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
         """Add one column per step. Any rows with the key and order columns may be scanned."""
-        is_plain = self.keys and not self.cut_count
-        placed = rows if is_plain else rows.withColumn("_piece", self.piece_at(*self.order))
-        window = Window.partitionBy(*self.keys, *([] if is_plain else ["_piece"]))
-        window = window.orderBy(*self.order)
+        scanned, groups = rows, self.keys
+        if self.cuts or not self.keys:
+            scanned, groups = self.with_piece(rows, "_piece", self.order), [*self.keys, "_piece"]
+        window = Window.partitionBy(*groups).orderBy(*self.order)
         own = {f"_own_{name}": step.within(window) for name, step in steps.items()}
-        scanned = placed.withColumns(own)
+        scanned = scanned.withColumns(own)
 
-        if self.cut_count:
-            carried = F.broadcast(self._carried(placed, steps))
+        carried = [f"_carried_{name}" for name in steps]
+        if self.cuts:
             scanned = scanned.withColumn("_key", _position(self.keys, self.order)["key"])
-            scanned = scanned.join(carried, ["_key", "_piece"], "left")
+            taken_over = self._taken_over(rows, steps).toDF("_key", "_piece", *carried)
+            scanned = scanned.join(F.broadcast(taken_over), ["_key", "_piece"], "left")
         else:
-            scanned = scanned.withColumns({f"_carried_{name}": F.lit(None) for name in steps})
+            scanned = scanned.withColumns(dict.fromkeys(carried, F.lit(None)))
         results = {
             name: step.finish(F.col(f"_own_{name}"), F.col(f"_carried_{name}"))
             for name, step in steps.items()
         }
-        helpers = ["_key", "_piece", *own, *(f"_carried_{name}" for name in steps)]
-        return scanned.withColumns(results).drop(*helpers)
+        return scanned.withColumns(results).drop("_key", "_piece", *own, *carried)
 
-    def _carried(self, placed: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
+    def _taken_over(self, rows: DataFrame, steps: Mapping[str, Step]) -> DataFrame:
         """What each piece of a cut key takes from the others: at most two rows per cut."""
-        position, piece = _position(self.keys, self.order), F.col("_piece")
-        key = position["key"]
-        is_cut = (key == self.cut(piece)["key"]) | (key == self.cut(piece + 1)["key"])
+        position = _position(self.keys, self.order)
+        cut_keys = F.array_distinct(self._literal(self.cuts)["key"])
+        large = rows.filter(F.array_contains(cut_keys, position["key"]))
         summaries = [step.summary(position["place"]).alias(name) for name, step in steps.items()]
         pieces = Window.partitionBy("_key").orderBy("_piece")
-        carried = [
-            step.across(F.col(name), pieces).alias(f"_carried_{name}")
-            for name, step in steps.items()
-        ]
         return (
-            placed.filter(is_cut)
-            .groupBy(key.alias("_key"), "_piece")
+            self.with_piece(large, "_piece", self.order)
+            .groupBy(position["key"].alias("_key"), "_piece")
             .agg(*summaries)
-            .select("_key", "_piece", *carried)
+            .select("_key", "_piece", *(s.across(F.col(name), pieces) for name, s in steps.items()))
         )
 
+    def _literal(self, cuts: Sequence[str]) -> Column:
+        listed = F.lit(f"[{','.join(cuts)}]")
+        return F.from_json(listed, ArrayType(self.position_type), EXACT_TIME_FORMATS)
+
 
 def scan(
     rows: DataFrame,
@@ -245,7 +250,7 @@ def scan(
     ordering = Ordering.sampled(rows if like is None else like, key, order_by)
     if not ordering.has_heavy_ties:
         return ordering.scan(rows, steps)
-    # More rows are tied than fit a piece. Numbers tell them apart, and the checkpoint keeps a
-    # row's number the same when a lost task is run again.
+    # Numbers tell tied rows apart. The checkpoint keeps a row's number the same when a lost task
+    # is run again.
     numbered = checkpoint(rows.withColumn("_tie", F.monotonically_increasing_id()))
     return Ordering.sampled(numbered, key, [*order_by, "_tie"]).scan(numbered, steps).drop("_tie")

@@ -95,10 +95,11 @@ class JoinGraph:
         self, source: str, prefixes: Mapping[str, str], exclude: Mapping[str, Names] | None = None
     ) -> DataFrame:
         """The source's columns followed by those of other tables, each under its prefix."""
+        left_out = exclude or {}
         columns = [
             self.column(table, name).alias(prefix + name)
             for table, prefix in {source: "", **prefixes}.items()
-            for name in choose_columns(self.tables[table].rows, exclude=(exclude or {}).get(table, ()))
+            for name in choose_columns(self.tables[table].rows, exclude=left_out.get(table, ()))
         ]
         return self.join(source, prefixes).select(*columns)
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType
 
 from tablewright.errors import SchemaError
 from tablewright.expressions import Expression, Names, Schema, as_column, as_list, as_schema, quoted
+from tablewright.functions.predicates import is_not_true
 from tablewright.session import parallelism
 
 Order = Column | str | Sequence[Column | str]
@@ -51,20 +52,23 @@ def deduplicate(rows: DataFrame, key: Names, order_by: Order) -> DataFrame:
     return rows.withColumn("_rank", rank).filter("_rank = 1").drop("_rank")
 
 
+def refuse_repeats(rows: DataFrame, is_repeat: Column, key: Names) -> DataFrame:
+    """Fail the job, naming the key, if a window expression marks any row as a repeat."""
+    key_text = F.struct(*map(quoted, as_list(key))).cast("string")
+    message = F.concat(F.lit("Repeated key with no order to choose a row by: "), key_text)
+    is_sound = F.assert_true(is_not_true("_is_repeat"), message).isNull()
+    return rows.withColumn("_is_repeat", is_repeat).filter(is_sound).drop("_is_repeat")
+
+
 def one_per_key(rows: DataFrame, key: Names, order_by: Order | None = None) -> DataFrame:
-    """One row per key: the first in ``order_by``. Without an order, a repeat fails the job."""
+    """One row per key: the first in ``order_by``. Without an order, a repeat fails the job.
+
+    A join on the same key reuses the shuffle and the sort, so the check adds little to it.
+    """
     if order_by is not None:
         return deduplicate(rows, key, order_by)
-    keys = as_list(key)
-    values = [F.first(quoted(name)).alias(name) for name in rows.columns if name not in keys]
-    key_text = F.struct(*map(quoted, keys)).cast("string")
-    message = F.concat(F.lit("Repeated key with no order to choose a row by: "), key_text)
-    return (
-        rows.groupBy(*map(quoted, keys))
-        .agg(F.count("*").alias("_copies"), *values)
-        .filter(F.assert_true(F.col("_copies") == 1, message).isNull())
-        .select(*map(quoted, rows.columns))
-    )
+    copy_number = F.row_number().over(Window.partitionBy(*as_list(key)).orderBy(F.lit(0)))
+    return refuse_repeats(rows, copy_number > 1, key)
 
 
 def union_common(

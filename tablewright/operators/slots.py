@@ -30,7 +30,7 @@ class Alignment(StrEnum):
 
 
 def split_into_slots(ranges: DataFrame, unit: Expression, alignment: Expression) -> DataFrame:
-    """Repeat each range (``start_ts``, ``end_ts``) per slot, adding ``slot_start``, ``slot_end``."""
+    """One row per range (``start_ts``, ``end_ts``) and slot (``slot_start``, ``slot_end``)."""
     calendar, mode = SlotCalendar(unit), as_column(alignment)
     start, end, slot = F.col("start_ts"), F.col("end_ts"), F.col("_slot")
     is_inward = mode == Alignment.INWARD.value
@@ -70,7 +70,10 @@ def _due_runs(
 
     # A slot is "settled" if the one that lies its lookback later is covered.
     def points(rows: DataFrame, *changes: tuple[str, int, int]) -> DataFrame:
-        listed = ", ".join(f"({at} AS _from, {a} AS _covers, {b} AS _settles)" for at, a, b in changes)
+        listed = ", ".join(
+            f"({slot} AS _from, {covers} AS _covers, {settles} AS _settles)"
+            for slot, covers, settles in changes
+        )
         return rows.select(*wanted.columns, F.expr(f"inline(array({listed}))"))
 
     changes = points(wanted, ("_first", 0, 0), ("_stop", 0, 0)).unionByName(
@@ -163,4 +166,5 @@ def ready_days(
     """
     ready = arrivals.filter(F.col(day).between(period.first_day, period.last_day)).filter(is_ready)
     ready_so_far = F.row_number().over(Window.partitionBy(*as_list(key)).orderBy(day))
-    return ready.withColumn("in_order", ready_so_far == F.datediff(day, F.lit(period.first_day)) + 1)
+    days_so_far = F.datediff(day, F.lit(period.first_day)) + 1
+    return ready.withColumn("in_order", ready_so_far == days_so_far)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tablewright.errors import SchemaError
 from tablewright.expressions import quoted, sql_text
 from tablewright.functions.times import from_epoch_micros, utc_timestamp
-from tablewright.periods import EPOCH, Period
+from tablewright.periods import END_OF_TIME, EPOCH, Period
 
 ISO_DAY = "%Y-%m-%d"
 EPOCH_SECONDS = "epoch_seconds"
@@ -75,7 +75,7 @@ class TimeColumn:
         return self._between(period, "<", period.end, schema)
 
     def timestamp(self, schema: T.StructType) -> Column:
-        """The value as a UTC timestamp; null if it is malformed."""
+        """The value as a UTC timestamp; null if it is malformed or beyond the calendar."""
         value, data_type = F.col(quoted(self.name)), self._type_in(schema)
         if self.is_formatted(schema):
             in_utc = F.concat(value.cast("string"), F.lit(" Z"))
@@ -83,7 +83,8 @@ class TimeColumn:
             return utc_timestamp(parsed, T.TimestampType())
         if isinstance(data_type, T.NumericType):
             micros_per_tick = F.lit(_MICROS_PER_TICK[self.format]).cast("long")
-            return from_epoch_micros(F.floor(value * micros_per_tick).cast("long"))
+            converted = from_epoch_micros(F.floor(value * micros_per_tick).cast("long"))
+            return F.when(self.within(Period(datetime.min, END_OF_TIME), schema), converted)
         return utc_timestamp(value, data_type)
 
     def day(self, schema: T.StructType) -> Column:

@@ -167,8 +167,7 @@ class TimeRange(Stored):
         return [Period(due[0].start, wanted.end)] if due and self.depends_on_past else due
 
     def concurrency(self, batches: Sequence[Period], schema: StructType) -> int:
-        layout = self.table_layout()
-        share_no_partition = all(layout.is_aligned(batch, schema) for batch in batches)
+        share_no_partition = self.table_layout().keeps_apart(batches, schema)
         return self.batch_concurrency if share_no_partition and not self.needs_order else 1
 
     def restated_range(self, request: Period, done: Sequence[Period]) -> Period:
@@ -229,7 +228,7 @@ class UniqueKey(Stored):
     def write(self, table: Table, batch: DataFrame, run: Run) -> None:
         upsert = partial(writes.upsert, merge=self.merge)
         if run.stored is None:
-            table.replace(self.merge.apply(batch.limit(0), batch))
+            table.replace(self.merge.first_contents(batch))
         elif self.merge.when_matched and not self.lookback:
             # Clauses may add to stored values, so a restart must not apply a batch again.
             apply_once(table, batch, batch_number(run.period.end), upsert)

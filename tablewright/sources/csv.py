@@ -116,8 +116,9 @@ class CsvFormat:
     def _inside_quotes(self) -> str:
         """Possessive like all patterns here, so that long fields cannot overflow the stack."""
         quote, escape = _literal(self.quote), _literal(self.escape)
-        choices = [f"[^{quote}{escape}]++", self.double_quote and quote * 2, escape and f"{escape}."]
-        return f"(?:{'|'.join(choice for choice in choices if choice)})*+"
+        doubled = f"|{quote}{quote}" if self.double_quote else ""
+        escaped = f"|{escape}." if escape else ""
+        return f"(?:[^{quote}{escape}]++{doubled}{escaped})*+"
 
     @property
     def _quoted(self) -> str:
@@ -141,13 +142,14 @@ def read_lines(spark: SparkSession, path: str, csv: CsvFormat = PLAIN_CSV) -> Da
     )
 
 
-def _headers(lines: DataFrame, csv: CsvFormat) -> DataFrame:
+def read_headers(lines: DataFrame, csv: CsvFormat = PLAIN_CSV) -> DataFrame:
+    """Each ``file_name`` with its ``header``, an array of column names in lower case."""
     names = F.transform(csv.raw_fields(F.col("line_text")), lambda raw: F.lower(csv.unquoted(raw)))
     return lines.filter("line_no = 1").select("file_name", names.alias("header"))
 
 
 def check_files(lines: DataFrame, csv: CsvFormat = PLAIN_CSV) -> DataFrame:
-    """One row per file with its ``record_count``, ``malformed_count`` and ``first_bad_line``.
+    """Per file its ``header``, ``record_count``, ``malformed_count`` and ``first_bad_line``.
 
     A record is malformed if it leaves a quote open or has more fields than the header. Further
     columns of ``lines`` that describe the file, such as its folder, are kept.
@@ -162,8 +164,8 @@ def check_files(lines: DataFrame, csv: CsvFormat = PLAIN_CSV) -> DataFrame:
     ).agg(F.expr("count(*) AS line_count"), F.expr("min(line_no) AS first_line"))
     is_bad = "is_record AND (is_open OR width > array_size(header))"
     return (
-        lookup(shapes, _headers(lines, csv), "file_name")
-        .groupBy(*files)
+        lookup(shapes, read_headers(lines, csv), "file_name")
+        .groupBy(*files, "header")
         .agg(
             F.expr("sum(if(is_record, line_count, 0)) AS record_count"),
             F.expr(f"sum(if({is_bad}, line_count, 0)) AS malformed_count"),
@@ -172,30 +174,36 @@ def check_files(lines: DataFrame, csv: CsvFormat = PLAIN_CSV) -> DataFrame:
     )
 
 
-def column_names(lines: DataFrame, csv: CsvFormat = PLAIN_CSV) -> list[str]:
-    """The names that the files' headers give, in lower case and in order of position."""
-    named = _headers(lines, csv).select(F.posexplode("header").alias("position", "name"))
+def column_names(headers: DataFrame) -> list[str]:
+    """The distinct names in some files' headers, in order of position."""
+    named = headers.select(F.posexplode("header").alias("position", "name"))
     firsts = named.filter("name != ''").groupBy("name").agg(F.min("position").alias("position"))
     return [name for _, name in sorted((row.position, row.name) for row in firsts.collect())]
 
 
 def parse_text(
-    lines: DataFrame, names: Sequence[str], csv: CsvFormat = PLAIN_CSV, *, required: bool = True
+    lines: DataFrame,
+    names: Sequence[str],
+    csv: CsvFormat = PLAIN_CSV,
+    accepted: DataFrame | None = None,
 ) -> DataFrame:
     """The named columns of all records as text, found by each file's own header.
 
     Short records are filled with nulls. A malformed record fails the job, and so does a header
-    that lacks one of the names if they are ``required``.
+    that lacks one of the names. Given the ``accepted`` rows of :func:`check_files`, only those
+    files are read, and the columns that they lack are null.
     """
+    is_strict = accepted is None
     places = ", ".join(f"int(array_position(header, {sql_text(n.lower())})) - 1" for n in names)
-    headers = _headers(lines, csv).selectExpr(
-        "file_name", "size(header) AS width", f"array({places}) AS places"
+    headers = (read_headers(lines, csv) if is_strict else accepted).selectExpr(
+        "file_name", "array_size(header) AS width", f"array({places}) AS places"
     )
     text = F.col("line_text")
     records = lines.filter("line_no != 1").select("file_name", "line_no", text)
-    records = lookup(records, headers, "file_name").withColumn("split", csv.raw_fields(text))
+    records = lookup(records, headers, "file_name", "left" if is_strict else "inner")
+    records = records.withColumn("split", csv.raw_fields(text))
 
-    lacks_column = F.expr(f"{required} AND coalesce(array_min(places), -1) < 0")
+    lacks_column = F.expr(f"{is_strict} AND coalesce(array_min(places), -1) < 0")
     problem = (
         F.when(lacks_column, f"the header lacks one of {names}")
         .when(csv.leaves_quote_open(text), "a quote is left open")
@@ -238,7 +246,7 @@ def parse_csv(
     whatever does not spell true is false.
     """
     schema = None if columns is None else as_schema(columns)
-    names = column_names(lines, csv) if schema is None else schema.names
+    names = column_names(read_headers(lines, csv)) if schema is None else schema.names
     if not names:
         raise SchemaError("There is no header to take the columns from")
     text = parse_text(lines, names, csv)

@@ -4,7 +4,7 @@ from tablewright.tables.batches import apply_in_order, apply_once
 from tablewright.tables.history import HISTORY_LAYOUT, extend_history, read_history
 from tablewright.tables.layout import Layout
 from tablewright.tables.migration import migrate, preview_change
-from tablewright.tables.publishing import write_audit_publish
+from tablewright.tables.publishing import write_audit_publish, write_audit_publish_periods
 from tablewright.tables.table import Documentation, Table
 from tablewright.tables.warehouse import Environment, Warehouse, plain_name
 from tablewright.tables.writes import (
@@ -43,4 +43,5 @@ __all__ = [
     "upsert",
     "upsert_changed",
     "write_audit_publish",
+    "write_audit_publish_periods",
 ]

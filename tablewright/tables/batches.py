@@ -13,7 +13,7 @@ from tablewright.operators.timerange import TimeColumn, filter_time_range
 from tablewright.periods import END_OF_TIME, EPOCH, Period, TimeLike, Unit, instant
 from tablewright.tables.layout import Partition
 from tablewright.tables.storage import StagedRows
-from tablewright.tables.table import Table, writing
+from tablewright.tables.table import Placement, Table, writing
 
 Writer = Callable[[Table, DataFrame], object]
 """Stores a batch in a table."""
@@ -46,16 +46,19 @@ class _StagingTable(Table):
     def append(self, rows: DataFrame) -> None:
         rows = self.matched(rows)
         touched = self.partitions_of(rows)
-        self.rewrite(self.read_partitions(touched).unionByName(rows), touched, confined=True)
+        self.rewrite(self.read_partitions(touched).unionByName(rows), touched, Placement.CONFINED)
 
     def rewrite(
-        self, rows: DataFrame, partitions: Collection[Partition] = (), *, confined: bool = False
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] = (),
+        placement: Placement = Placement.ANYWHERE,
     ) -> None:
         if self.progress.last_batch == self._number:
             raise RuntimeError("A batch that is applied exactly once can make only one write")
         with writing(rows.sparkSession):
             staged = StagedRows(self.warehouse.folder, self.matched(rows))
-        write = {"rows": staged.location, "partitions": sorted(partitions), "confined": confined}
+        write = {"rows": staged.location, "partitions": sorted(partitions), "placement": placement}
         self.progress.update(last_batch=self._number, unfinished=write)
         finish_interrupted(self._table)
         staged.discard()
@@ -66,7 +69,7 @@ def finish_interrupted(table: Table) -> None:
     write = table.progress.get("unfinished")
     if write:
         rows = table.spark.read.schema(table.schema).parquet(write["rows"])
-        table.rewrite(rows, write["partitions"], confined=write["confined"])
+        table.rewrite(rows, write["partitions"], Placement(write["placement"]))
         table.progress.update(unfinished=None)
 
 

@@ -137,11 +137,11 @@ class Layout:
 
         return set(filter(is_reached, partitions))
 
-    def is_aligned(self, period: Period, schema: T.StructType) -> bool:
-        """Whether the partitions that a period reaches into hold no rows from outside it."""
+    def keeps_apart(self, periods: Iterable[Period], schema: T.StructType) -> bool:
+        """Whether the partitions that each period reaches into hold no rows from outside it."""
         if self.time is None or self.time.is_formatted(schema):
             return False
-        return period.widened(self.grain) == period
+        return all(period.widened(self.grain) == period for period in periods)
 
     def _time_partition(self, schema: T.StructType) -> str:
         name = self.time.name

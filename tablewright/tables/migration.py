@@ -71,10 +71,7 @@ def preview_change(
     Earlier rows are copied and migrated, not recomputed; ``new_rows`` is evaluated only from the
     effective date. The live table is not changed.
     """
-    time = live.layout.time
-    if time is None:
-        raise ValueError(f"The table {live.name} is not laid out by time")
     schema = policy.resolve(live.schema, new_rows.schema, live.name)
-    is_affected = time.claimed_by(Period(instant(effective_from), END_OF_TIME), schema)
+    is_affected = live.time_column.claimed_by(Period(instant(effective_from), END_OF_TIME), schema)
     migrated = carry_rows(live.read(), schema)
     preview.replace(replace_where(migrated, conform(new_rows, schema), is_affected))

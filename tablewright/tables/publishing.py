@@ -1,30 +1,65 @@
-"""Letting a batch reach a table only after it has passed its audits."""
+"""Letting rows reach a table only after they have passed their audits.
+
+The rows are staged first, so those that are published are the very ones that were audited, even
+if their query would give others when run again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tablewright.audits import Audit, AuditResults, run_audits
+from tablewright.functions.predicates import case_when
+from tablewright.periods import Period, span
+from tablewright.session import concurrently
 from tablewright.tables.batches import Writer
 from tablewright.tables.storage import StagedRows
 from tablewright.tables.table import Table
+from tablewright.tables.writes import overwrite_range
+
+
+def _audit_and_publish(
+    table: Table, staged: DataFrame, audits: Sequence[Audit], publish: Writer
+) -> AuditResults:
+    results = run_audits(staged, audits)
+    if not results.failed:
+        publish(table, staged)
+    return results
 
 
 def write_audit_publish(
     table: Table, batch: DataFrame, audits: Sequence[Audit], publish: Writer
 ) -> AuditResults:
-    """Stage a batch, audit the staged rows, and ``publish`` them if no blocking audit fails.
-
-    The rows that are published are the very ones that were audited, even if the batch's query
-    would give other rows when run again. After a failure the table is as it was.
-    """
+    """Stage and audit a batch, and ``publish`` it unless a blocking audit fails."""
     staged = StagedRows(table.warehouse.folder, batch)
     try:
-        results = run_audits(staged.rows, audits)
-        if not results.failed:
-            publish(table, staged.rows)
-        return results
+        return _audit_and_publish(table, staged.rows, audits, publish)
+    finally:
+        staged.discard()
+
+
+def write_audit_publish_periods(
+    table: Table,
+    rows: DataFrame,
+    periods: Sequence[Period],
+    audits: Sequence[Audit],
+    workers: int = 4,
+) -> dict[Period, AuditResults]:
+    """Reload several periods from one scan, each only if its own rows pass the blocking audits."""
+    time, numbers = table.time_column, range(len(periods))
+    number = case_when((time.claimed_by(periods[n], rows.schema), str(n)) for n in numbers)
+    numbered = rows.filter(time.claimed_by(span(periods), rows.schema)).withColumn("_batch", number)
+    staged = StagedRows(table.warehouse.folder, numbered, partition_by="_batch")
+
+    def settle(n: int) -> AuditResults:
+        batch = staged.rows.filter(f"_batch = {n}").drop("_batch")
+        return _audit_and_publish(table, batch, audits, partial(overwrite_range, period=periods[n]))
+
+    try:
+        at_once = workers if table.layout.keeps_apart(periods, rows.schema) else 1
+        return dict(zip(periods, concurrently(table.spark, settle, numbers, at_once)))
     finally:
         staged.discard()

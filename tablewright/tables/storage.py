@@ -67,11 +67,11 @@ class SharedFolder:
 class StagedRows:
     """Rows written to a new folder of their own, where no reader of any table sees them."""
 
-    def __init__(self, folder: SharedFolder, rows: DataFrame):
+    def __init__(self, folder: SharedFolder, rows: DataFrame, partition_by: str | None = None):
         self._folder = folder
         self._own_path = folder.path(f"_staging/{uuid.uuid4().hex}")
         self.location: str = self._own_path.toString()
-        rows.write.mode("errorifexists").parquet(self.location)
+        rows.write.parquet(self.location, mode="errorifexists", partitionBy=partition_by)
         self.rows = folder.spark.read.schema(rows.schema).parquet(self.location)
 
     def discard(self) -> None:

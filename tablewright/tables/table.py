@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
+from enum import StrEnum
 from typing import TYPE_CHECKING, Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +16,7 @@ from tablewright.errors import SchemaError
 from tablewright.expressions import quoted, sql_text
 from tablewright.operators.columns import conform
 from tablewright.operators.rows import no_rows, union_all
+from tablewright.operators.timerange import TimeColumn
 from tablewright.periods import Period
 from tablewright.session import is_local, session_settings
 from tablewright.tables.layout import (
@@ -48,6 +50,17 @@ def writing(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, _WRITE_SETTINGS | (_LOCAL_SETTINGS if is_local(spark) else {}))
 
 
+class Placement(StrEnum):
+    """What a writer knows about the partitions in which its rows belong."""
+
+    ANYWHERE = "anywhere"
+    """Rows may belong in partitions that are not listed, and then replace those too."""
+    CONFINED = "confined"
+    """A row for an unlisted partition fails the write instead of replacing what that holds."""
+    IN_PLACE = "in_place"
+    """The rows were just read from their partitions, so they are written without a shuffle."""
+
+
 @dataclass(frozen=True)
 class Documentation:
     """What the catalog shows about a table."""
@@ -132,6 +145,12 @@ class Table:
             raise LookupError(f"The table {self.name} has not been written yet")
         return definition.schema
 
+    @property
+    def time_column(self) -> TimeColumn:
+        if self.layout.time is None:
+            raise ValueError(f"The table {self.name} is not laid out by time")
+        return self.layout.time
+
     def create(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
         with self.warehouse.folder.lock:
@@ -148,9 +167,7 @@ class Table:
         """All rows, or those of a period by the layout's time column."""
         schema, rows = self.schema, self.spark.table(self.qualified_name)
         if period is not None:
-            if self.layout.time is None:
-                raise ValueError(f"The table {self.name} is not laid out by time")
-            in_period = self.layout.time.claimed_by(period, schema)
+            in_period = self.time_column.claimed_by(period, schema)
             rows = rows.filter(self.layout.may_hold(period, schema) & in_period)
         return rows.selectExpr(*map(quoted, schema.names))
 
@@ -183,25 +200,27 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Appending them again adds them again."""
-        self._insert(rows, overwrite=False)
+        self._insert(self._placed(rows, Placement.ANYWHERE, ()), overwrite=False)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all contents. The rows may come from a query that reads this table."""
         self.rewrite(rows, self.partitions() if self.exists else set())
 
     def rewrite(
-        self, rows: DataFrame, partitions: Collection[Partition] = (), *, confined: bool = False
+        self,
+        rows: DataFrame,
+        partitions: Collection[Partition] = (),
+        placement: Placement = Placement.ANYWHERE,
     ) -> None:
-        """Make the rows the contents of ``partitions`` and of any others that they belong in.
-
-        Listed partitions that get no row are dropped. If ``confined``, a row that belongs in an
-        unlisted partition fails the write instead of replacing what that partition holds.
-        """
-        seen = Observation() if partitions else None
-        self._insert(rows, overwrite=True, seen=seen, only_in=partitions if confined else None)
-        if seen:
-            written = set(map(partition_of, seen.get["partitions"]))
-            self.drop_partitions(set(partitions) - written)
+        """Make the rows the contents of ``partitions``, dropping those that get none."""
+        rows = self._placed(rows, placement, partitions)
+        if not partitions:
+            self._insert(rows, overwrite=True)
+            return
+        seen = Observation()
+        values = F.collect_set(F.struct(*self._partition_columns)).alias("partitions")
+        self._insert(rows.observe(seen, values), overwrite=True)
+        self.drop_partitions(set(partitions) - set(map(partition_of, seen.get["partitions"])))
 
     def drop_partitions(self, partitions: Collection[Partition]) -> None:
         def clause(partition: Partition) -> str:
@@ -213,24 +232,27 @@ class Table:
             clauses = ", ".join(map(clause, partitions))
             self.spark.sql(f"ALTER TABLE {self.qualified_name} DROP IF EXISTS {clauses}")
 
-    def _insert(
-        self,
-        rows: DataFrame,
-        overwrite: bool,
-        seen: Observation | None = None,
-        only_in: Collection[Partition] | None = None,
-    ) -> None:
+    @property
+    def _partition_columns(self) -> list[str]:
+        return list(self.layout.partition_values(self.schema))
+
+    def _placed(
+        self, rows: DataFrame, placement: Placement, partitions: Collection[Partition]
+    ) -> DataFrame:
+        """Rows with their partition columns, in the tasks that should write them."""
         rows = self.matched(rows)
         values = self.layout.partition_values(rows.schema)
         rows = rows.withColumns(values)
-        if only_in is not None:
+        if placement == Placement.IN_PLACE:
+            return rows
+        if placement == Placement.CONFINED and self.layout.partitioning_columns:
             message = f"A row for {self.name} lies outside the partitions that were read for it"
-            rows = rows.filter(F.assert_true(in_partitions(only_in), message).isNull())
-        rows = self.layout.arrange(rows, list(values))
-        if seen:
-            rows = rows.observe(seen, F.collect_set(F.struct(*values)).alias("partitions"))
+            rows = rows.filter(F.assert_true(in_partitions(partitions), message).isNull())
+        return self.layout.arrange(rows, list(values))
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         if self.layout.cluster_by:
-            rows = rows.sortWithinPartitions(*values, *self.layout.cluster_by)
+            rows = rows.sortWithinPartitions(*self._partition_columns, *self.layout.cluster_by)
         in_catalog_order = map(quoted, self.spark.table(self.qualified_name).columns)
         with writing(rows.sparkSession):
             rows.selectExpr(*in_catalog_order).write.insertInto(self.qualified_name, overwrite)

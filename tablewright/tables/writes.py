@@ -8,27 +8,32 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tablewright.expressions import Expression, Names, as_list
 from tablewright.functions.predicates import all_of
 from tablewright.operators import maintenance
+from tablewright.operators.columns import conform
 from tablewright.operators.maintenance import Key, Merge
 from tablewright.operators.rows import Order
 from tablewright.periods import Period
-from tablewright.session import cached, checkpoint
-from tablewright.tables.table import Table, writing
+from tablewright.session import cached, checkpoint_and_test
+from tablewright.tables.table import Placement, Table, writing
 
 
 def _rewrite_around(
-    table: Table, affected: Sequence[DataFrame], change: Callable[[DataFrame], DataFrame]
+    table: Table,
+    affected: Sequence[DataFrame],
+    change: Callable[[DataFrame], DataFrame],
+    placement: Placement = Placement.CONFINED,
 ) -> None:
     """Apply a change to the partitions that the affected rows leave or enter."""
     with writing(table.spark):
         touched = table.partitions_of(*affected)
         if touched:
-            table.rewrite(change(table.read_partitions(touched)), touched, confined=True)
+            table.rewrite(change(table.read_partitions(touched)), touched, placement)
 
 
 @contextmanager
@@ -51,15 +56,12 @@ def overwrite_range(table: Table, batch: DataFrame, period: Period) -> None:
     Batch rows outside the period are dropped. Stored rows outside it, or with a null time, stay.
     A period of whole partitions is replaced without reading anything that is stored.
     """
-    layout = table.layout
-    if layout.time is None:
-        raise ValueError(f"The table {table.name} is not laid out by time")
+    time, batch = table.time_column, table.matched(batch)
     if period.is_empty:
         return
-    batch = table.matched(batch)
-    in_period = layout.time.claimed_by(period, batch.schema)
-    reached = layout.reached_by(period, batch.schema, table.partitions())
-    if not reached or layout.is_aligned(period, batch.schema):
+    in_period = time.claimed_by(period, batch.schema)
+    reached = table.layout.reached_by(period, batch.schema, table.partitions())
+    if not reached or table.layout.keeps_apart([period], batch.schema):
         table.rewrite(batch.filter(in_period), reached)
     else:
         stored = table.read_partitions(reached)
@@ -90,6 +92,7 @@ def delete_where(table: Table, condition: Expression | None = None) -> None:
         table,
         [table.read().filter(condition)],
         lambda stored: maintenance.delete_where(stored, condition),
+        Placement.IN_PLACE,
     )
 
 
@@ -97,12 +100,12 @@ def update_where(
     table: Table, assignments: Mapping[str, Expression], condition: Expression | None = None
 ) -> None:
     """Assign columns where a condition is true. A row may move to another partition."""
-    affected = [table.read().filter(all_of(condition))]
+    update = partial(maintenance.update_where, assignments=assignments, condition=condition)
+    matching = table.read().filter(all_of(condition))
     if set(assignments) & set(table.layout.partitioning_columns):
-        affected.append(maintenance.update_where(affected[0], assignments))
-    _rewrite_around(
-        table, affected, lambda stored: maintenance.update_where(stored, assignments, condition)
-    )
+        _rewrite_around(table, [matching, update(matching)], update)
+    else:
+        _rewrite_around(table, [matching], update, Placement.IN_PLACE)
 
 
 def replace_by_key(table: Table, batch: DataFrame, key: Key, order_by: Order | None = None) -> None:
@@ -120,15 +123,15 @@ def upsert(table: Table, batch: DataFrame, merge: Merge) -> None:
     """Merge a batch into a table by key. A row whose partition changes leaves its old one."""
     table.create(batch.schema)
     if not table.partitions():
-        table.rewrite(merge.apply(table.read().limit(0), batch))
+        table.rewrite(conform(merge.first_contents(batch), table.schema))
         return
-    assigned = {name for clause in merge.when_matched for name in clause.update or ()}
+    computes_partition = merge.computed_columns & set(table.layout.partitioning_columns)
     with _computed_once(table, batch) as rows:
-        matched = maintenance.keyed_in(table.read().filter(all_of(merge.search)), rows, merge.key)
-        if assigned & set(table.layout.partitioning_columns):
-            affected = [matched, merge.apply(matched, rows)]
-        else:
-            affected = [rows] if _key_fixes_partition(table, merge.key) else [matched, rows]
+        affected = [rows]
+        if computes_partition or not _key_fixes_partition(table, merge.key):
+            searched = table.read().filter(all_of(merge.search))
+            matched = maintenance.keyed_in(searched, rows, merge.key)
+            affected = [matched, merge.apply(matched, rows) if computes_partition else rows]
         _rewrite_around(table, affected, lambda stored: merge.apply(stored, rows))
 
 
@@ -137,12 +140,12 @@ def upsert_changed(table: Table, batch: DataFrame, key: Names) -> DataFrame:
 
     Returns the batch with each row's ``outcome``: 'inserted', 'updated' or 'unchanged'.
     """
-    batch = table.matched(batch)
+    batch, is_change = table.matched(batch), "outcome != 'unchanged'"
     with writing(table.spark):
-        outcomes = checkpoint(maintenance.classify_batch(table.read(), batch, key))
-    changes = outcomes.filter("outcome != 'unchanged'").drop("outcome")
-    if not changes.isEmpty():
-        upsert(table, changes, Merge(key))
+        classified = maintenance.classify_batch(table.read(), batch, key)
+        outcomes, has_changes = checkpoint_and_test(classified, is_change)
+    if has_changes:
+        upsert(table, outcomes.filter(is_change).drop("outcome"), Merge(key))
     return outcomes
 
 

@@ -25,12 +25,14 @@ VALUE_CASES = [
     (audits.not_match_like("v", ["a%"]), ["ba"], ["ab"]),
     (audits.valid_uuid("v"), [UUID, UUID.upper()], [UUID + "\n", UUID.replace("-42", "-62")]),
     (audits.valid_email("v"), ["a+b@example.com"], ["", "a@example", "a@example.com\n"]),
-    (audits.valid_url("v"), ["ftp://example.org/a"], ["HTTP://example.org", "http://example.org/ a"]),
+    (audits.valid_url("v"), ["ftp://a.test/b"], ["HTTP://a.test", "http://a.test/ b"]),
     (audits.valid_http_method("v"), ["GET", "TRACE"], ["FETCH", "get"]),
 ]
 
 
-@pytest.mark.parametrize(("audit", "good", "bad"), VALUE_CASES, ids=[c[0].name for c in VALUE_CASES])
+@pytest.mark.parametrize(
+    ("audit", "good", "bad"), VALUE_CASES, ids=[case[0].name for case in VALUE_CASES]
+)
 def test_value_audits_flag_bad_values_and_never_null(frame, audit, good, bad):
     rows = frame("v STRING", *zip([*good, *bad, None]))
     assert values(audit.violations(rows), "v") == sorted(bad)
@@ -100,8 +102,8 @@ def test_z_score_condition_limits_only_the_statistics(frame):
 
 def test_divergence_counts_nulls_in_the_total_only(frame):
     rows = frame("a INT, b INT", (1, 1), (1, 2), (1, 2), (None, None))
-    expected = (3 / 4 - 1 / 4) * math.log(3)
-    assert tuple(audits.symmetric_divergence(rows, "a", "b").first()) == (1, pytest.approx(expected))
+    expected = pytest.approx((3 / 4 - 1 / 4) * math.log(3))
+    assert tuple(audits.symmetric_divergence(rows, "a", "b").first()) == (1, expected)
     assert audits.kl_divergence("a", "b", 0.5).violations(rows).count() == 1
     assert audits.kl_divergence("a", "b", 0.6).violations(rows).count() == 0
 

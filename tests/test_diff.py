@@ -13,7 +13,8 @@ def test_reals_compare_at_a_number_of_decimals(frame, decimals, matching):
     ours = [3.1233, math.nan, 1e40, None, math.inf, math.nan, 1e40]
     theirs = [3.1234321, math.nan, 1e40, None, -math.inf, None, 2e40]
     sides = (frame("k INT, v DOUBLE", *enumerate(side, start=1)) for side in (ours, theirs))
-    assert values(TableDiff(*sides, "k", decimals=decimals).rows.filter("full_match"), "k") == matching
+    pairs = TableDiff(*sides, "k", decimals=decimals).rows
+    assert values(pairs.filter("full_match"), "k") == matching
 
 
 def test_null_key_parts_pair_and_shares_count_both_sides(frame):
@@ -28,10 +29,17 @@ def test_null_key_parts_pair_and_shares_count_both_sides(frame):
 
 def test_column_report_with_renamed_key_skip_filter_and_case(frame):
     source = frame(
-        "ID INT, Same INT, gone INT, t INT, noise INT", (1, 1, 0, 0, 1), (2, 2, 0, 0, 1), (3, 9, 0, 0, 1)
+        "ID INT, Same INT, gone INT, t INT, noise INT",
+        (1, 1, 0, 0, 1),
+        (2, 2, 0, 0, 1),
+        (3, 9, 0, 0, 1),
+    )
+    target = frame(
+        "k LONG, same INT, t STRING, new INT", (1, 1, "0", 0), (2, 3, "0", 0), (3, 1, "0", 0)
+    )
+    compared = TableDiff(
+        source, target, {"ID": "k"}, skip="noise", where="same < 9", ignore_case=True
     )
-    target = frame("k LONG, same INT, t STRING, new INT", (1, 1, "0", 0), (2, 3, "0", 0), (3, 1, "0", 0))
-    compared = TableDiff(source, target, {"ID": "k"}, skip="noise", where="same < 9", ignore_case=True)
     assert bag(compared.columns()) == bag(
         [
             ("same", "same", 1, 50.0),
@@ -56,7 +64,8 @@ def test_repeated_keys_are_refused_or_paired_one_to_one(frame, any_key_size):
     with pytest.raises(PySparkException, match="Repeated key"):
         TableDiff(source, target, "k").summary().collect()
     summary = TableDiff(source, target, "k", pair_repeats=True).summary().first()
-    assert (summary.full_match_count, summary.partial_match_count, summary.t_only_count) == (20, 1, 1)
+    assert (summary.full_match_count, summary.partial_match_count) == (20, 1)
+    assert (summary.s_only_count, summary.t_only_count) == (0, 1)
 
 
 def test_empty_tables_have_no_shares(frame):

@@ -21,7 +21,8 @@ def random_log(seed):
         start = chance.randrange(-200, 900)
         length = chance.choice([-2, 0, *range(1, 6)] * 9 + [300])
         key = chance.choice(["hot"] * 8 + ["a", "b", None])
-        entries.append((number, key, start, start + length, chance.randrange(9), chance.random() < 0.3))
+        created, is_removed = chance.randrange(9), chance.random() < 0.3
+        entries.append((number, key, start, start + length, created, is_removed))
     return entries
 
 
@@ -138,7 +139,7 @@ def test_missing_batches(schedules):
     expected = []
     for key, days in missing.items():
         size = sizes[key] if (sizes[key] or 0) >= 1 else 99
-        parts = [(n, min(n + size, high)) for low, high in runs(days) for n in range(low, high, size)]
+        parts = [(n, min(n + size, b)) for a, b in runs(days) for n in range(a, b, size)]
         expected += [
             (key, number, low * DAY_MILLIS, high * DAY_MILLIS, high - low)
             for number, (low, high) in enumerate(parts, start=1)

@@ -18,7 +18,9 @@ DEFINITIONS = [
 
 @pytest.fixture(scope="module")
 def tables(frame):
-    lines = frame("order_id INT, quantity INT, shop INT", (1, 2, 1), (1, 4, 2), (3, 1, 1), (9, 7, 1))
+    lines = frame(
+        "order_id INT, quantity INT, shop INT", (1, 2, 1), (1, 4, 2), (3, 1, 1), (9, 7, 1)
+    )
     orders = frame("id INT, buyer INT, shop INT", (1, 10, 1), (2, 10, 2), (3, None, 1))
     customers = frame("id INT, tier STRING, land INT", (10, "gold", 5))
     return JoinGraph(

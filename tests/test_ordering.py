@@ -53,7 +53,7 @@ def test_every_step_equals_the_plain_window(frame, any_key_size, keys):
 def test_a_hot_key_is_spread_over_even_pieces(spark, small_pieces):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS k", "id")
     order = ordering.Ordering.sampled(rows, "k", ["id"])
-    sizes = rows.groupBy("k", order.piece_at(F.col("id"))).count()
+    sizes = order.with_piece(rows, "piece", order.order).groupBy("k", "piece").count()
     assert max(values(sizes, "count")) < 3_500
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright import Environment, Layout, Model, Period, Project, Unit, audits, model
+from tablewright import Environment, Layout, Model, Period, Project, audits, model
 from tablewright.errors import AuditError, RestatementError, RunError, SchemaError
 from tablewright.operators.evolution import IGNORE_ALL_CHANGES
 from tablewright.operators.history import ByColumn
@@ -69,6 +69,17 @@ def test_a_partial_day_is_redone_until_it_is_complete(project):
     assert loaded(plan.run(at(3))) == [(2, 3)]
 
 
+@pytest.mark.parametrize(("in_order", "expected"), [(False, [1, 3]), (True, [1])])
+def test_a_batch_that_is_not_ready_waits_and_so_do_its_dependents(project, in_order, expected):
+    kind = TimeRange("d", batch_size=1, depends_on_past=in_order)
+    gated = copy_of_events(kind, is_ready=lambda period: period.start != at(2))
+    plan = project(gated, total)
+    assert loaded(plan.run(at(4)), "total") == []
+    assert values(plan.read("copy"), "v") == expected
+    project(replace(gated, is_ready=None), total).run(at(4))
+    assert values(plan.read("total"), "v") == [6]
+
+
 def test_a_failure_holds_back_dependents_only_and_a_restart_finishes(spark, project, warehouse):
     broken_days = {3}
 
@@ -78,7 +89,8 @@ def test_a_failure_holds_back_dependents_only_and_a_restart_finishes(spark, proj
             raise OSError("made to fail")
         return events
 
-    plan, prod = project(copy, total, copy_of_events(Full(), "other")), Environment(warehouse, "prod")
+    plan = project(copy, total, copy_of_events(Full(), "other"))
+    prod = Environment(warehouse, "prod")
     with pytest.raises(RunError) as raised:
         plan.run(at(5), publish_to=prod)
     assert (list(raised.value.failures), raised.value.held_back) == (["copy"], ["total"])
@@ -202,7 +214,8 @@ def test_pieces_of_any_kind_are_all_kept_under_the_declared_columns(project):
 
 def test_schema_changes_follow_the_kinds_policy(project):
     def run_with(columns, through, **options):
-        plan = project(Model("copy", f"SELECT {columns} FROM {{events}}", TimeRange("d", **options)))
+        sql = f"SELECT {columns} FROM {{events}}"
+        plan = project(Model("copy", sql, TimeRange("d", **options)))
         plan.run(at(through))
         return plan.read("copy")
 
@@ -224,7 +237,7 @@ def test_a_view_stores_no_rows_and_follows_its_table(project):
 
 
 def test_sql_models_get_the_times_of_their_batch(project):
-    sql = "SELECT :start_ds a, :end_ts b, :end_dt c, :execution_tstz d, :start_epoch e FROM {events}"
+    sql = "SELECT :start_ds, :end_ts, :end_dt, :execution_tstz, :start_epoch FROM {events}"
     preview = Model("times", sql).preview(
         project().sources, Period(at(1), at(2)), execution_time=at(5), limit=1
     )

@@ -143,5 +143,7 @@ def test_fit_sees_a_dense_summed_series_and_may_decline(frame):
     def describe(series):
         return (str(series.tolist()),) if series.any() else None
 
-    fitted = fit_per_key(points, "k", step="x", amount="y", length=3, fit=describe, returns="s STRING")
+    fitted = fit_per_key(
+        points, "k", step="x", amount="y", length=3, fit=describe, returns="s STRING"
+    )
     assert bag(fitted) == bag([(1, "[5.0, 0.0, 1.0]"), (None, "[0.0, 4.0, 0.0]")])

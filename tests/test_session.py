@@ -30,5 +30,7 @@ def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
 def test_concurrent_calls_keep_their_order_and_job_group(spark):
     context = spark.sparkContext
     context.setLocalProperty("test.group", "nightly")
-    seen = session.concurrently(spark, lambda n: (n, context.getLocalProperty("test.group")), [1, 2], 2)
+    seen = session.concurrently(
+        spark, lambda n: (n, context.getLocalProperty("test.group")), [1, 2], workers=2
+    )
     assert seen == [(1, "nightly"), (2, "nightly")]

@@ -18,7 +18,7 @@ from tests.support import at, bag, day, plan_of, values
 @pytest.fixture
 def lines(frame):
     def of_files(**files):
-        numbered = [(name, n, text) for name, texts in files.items() for n, text in enumerate(texts, 1)]
+        numbered = [(name, *line) for name, texts in files.items() for line in enumerate(texts, 1)]
         return frame("file_name STRING, line_no INT, line_text STRING", *numbered)
 
     return of_files
@@ -54,7 +54,9 @@ def test_each_file_follows_its_own_header_and_short_records_are_filled(lines):
 
 
 def test_null_markers_booleans_and_initial_spaces(lines):
-    layout = CsvFormat(null_markers=["NA"], column_null_markers={"n": ["-"]}, skip_initial_space=True)
+    layout = CsvFormat(
+        null_markers=["NA"], column_null_markers={"n": ["-"]}, skip_initial_space=True
+    )
     files = lines(one=["n,s,b", "-,-,Yes", 'NA, "0,7",NA'])
     parsed = csv.parse_csv(files, "n INT, s STRING, b BOOLEAN", layout)
     assert bag(parsed) == bag([(None, "-", True), (None, "0,7", False)])
@@ -90,7 +92,7 @@ def test_bad_input_fails_the_load_even_if_one_column_is_read(lines, content, com
 def test_one_file_never_affects_another(lines):
     # The second file is corrupted on purpose.
     files = lines(good=["a,b", '"x,y",in"side', ""], bad=["a", "1", "1,2", '"'], bare=["a"])
-    assert bag(csv.check_files(files)) == bag(
+    assert bag(csv.check_files(files).drop("header")) == bag(
         [("good", 2, 0, None), ("bad", 3, 2, 3), ("bare", 0, 0, None)]
     )
 
@@ -117,8 +119,9 @@ def test_database_keeps_every_value_and_reads_in_parts(spark, frame):
         for n in range(1, 25)
     ]
     database = Database.in_process(spark, "test")
+    rows = frame("n INT, s STRING, m DECIMAL(10, 2), t TIMESTAMP_NTZ", *records)
     for _ in range(2):
-        database.write(frame("n INT, s STRING, m DECIMAL(10, 2), t TIMESTAMP_NTZ", *records), "copy")
+        database.write(rows, "copy")
     assert bag(database.read(spark, "copy", Split("n", 5, 15))) == bag(records)
     assert values(database.query(spark, 'SELECT max("n") AS top FROM copy'), "top") == [24]
 

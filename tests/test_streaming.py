@@ -63,7 +63,9 @@ def test_totals_absorb_late_rows_once(warehouse, land, frame, monkeypatch):
     folder = land(SCHEMAS["order_items"], *lines)
     streams.follow_item_revenue(warehouse, folder, menu)
     land(SCHEMAS["order_items"], *lines)
-    table = run_with_a_replay(monkeypatch, lambda: streams.follow_item_revenue(warehouse, folder, menu))
+    table = run_with_a_replay(
+        monkeypatch, lambda: streams.follow_item_revenue(warehouse, folder, menu)
+    )
     assert bag(table.read()) == bag([(day(1), 7, 2, 4, 6.0), (day(1), None, 2, None, None)])
 
 
@@ -74,7 +76,8 @@ def test_history_follows_one_or_several_extracts_per_batch(warehouse, land, monk
     land(schema, (1, "b", at(1), at(2)), (1, "b", at(1), at(3)), (2, "a", at(1), at(3)))
     table = run_with_a_replay(monkeypatch, lambda: streams.follow_status_history(warehouse, folder))
     assert bag(read_history(table).drop("updated_at")) == bag(
-        [(1, "a", EPOCH, at(2)), (1, "b", at(2), None), (2, "a", EPOCH, at(2)), (2, "a", at(3), None)]
+        [(1, "a", EPOCH, at(2)), (1, "b", at(2), None)]
+        + [(2, "a", EPOCH, at(2)), (2, "a", at(3), None)]
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablewright import Environment, Layout, Period, Table, Unit, Warehouse, audits, tables
 from tablewright.errors import SchemaError
 from tablewright.operators.maintenance import Merge, WhenMatched, adding, taking
-from tablewright.tables import Documentation
+from tablewright.tables.table import Documentation, Placement
 from tests.support import at, bag, data_files, day, values
 
 COLUMNS = "id INT, d DATE, v INT"
@@ -146,7 +146,7 @@ def test_a_key_that_fails_the_match_filter_is_inserted_again(table, frame, limit
 def test_upsert_changed_spares_partitions_without_a_change(table, untouched, frame):
     batch = frame(COLUMNS, STORED[0], (2, day(2), None), STORED[2], (9, day(9), 0))
     outcomes = tables.upsert_changed(table, batch, "id").select("id", "outcome")
-    assert bag(outcomes) == bag([(1, "unchanged"), (2, "updated"), (3, "unchanged"), (9, "inserted")])
+    assert dict(outcomes.collect()) == {1: "unchanged", 2: "updated", 3: "unchanged", 9: "inserted"}
     assert untouched() == {1, 3, None}
     files = data_files(table)
     tables.upsert_changed(table, batch, "id")
@@ -162,7 +162,8 @@ def test_replace_by_key(table, untouched, frame, order_by, kept):
 
 
 def test_totals_treat_null_as_a_key(table, frame):
-    tables.add_totals(table, frame(COLUMNS, (4, None, 1), (4, None, 1), (3, day(3), 5)), ["id", "d"])
+    batch = frame(COLUMNS, (4, None, 1), (4, None, 1), (3, day(3), 5))
+    tables.add_totals(table, batch, ["id", "d"])
     assert bag(table.read()) == bag([*STORED[:2], (3, day(3), 5), (4, None, 42)])
 
 
@@ -186,7 +187,7 @@ def test_a_table_can_be_replaced_from_itself_and_survives_a_failed_write(warehou
 
 def test_a_confined_rewrite_cannot_clobber_another_partition(table, frame):
     with pytest.raises(Exception, match="outside the partitions"):
-        table.rewrite(frame(COLUMNS, (9, day(2), 0)), {"d=2024-01-01"}, confined=True)
+        table.rewrite(frame(COLUMNS, (9, day(2), 0)), {"d=2024-01-01"}, Placement.CONFINED)
     assert bag(table.read()) == bag(STORED)
 
 
@@ -270,6 +271,15 @@ def test_only_a_batch_that_passes_its_audits_is_published(table, frame, value, i
     assert not list((Path(urlparse(table.warehouse.location).path) / "_staging").iterdir())
 
 
+def test_periods_are_audited_and_published_independently(table, untouched, frame):
+    rows = frame(COLUMNS, (5, day(1), 50), (6, day(2), None), (7, day(9), None))
+    periods = Period.of(day(1), day(3)).batches(Unit.DAY, 1)
+    results = tables.write_audit_publish_periods(table, rows, periods, [audits.not_null("v")])
+    assert [(r.row_count, len(r.failed)) for r in results.values()] == [(1, 0), (1, 1), (0, 0)]
+    assert values(table.read(), "id") == [2, 4, 5]
+    assert untouched() == {2, None}
+
+
 @pytest.mark.parametrize("stops_after_the_write", [False, True])
 def test_a_batch_counts_once_wherever_the_job_stops(
     table, frame, monkeypatch, stops_after_the_write
