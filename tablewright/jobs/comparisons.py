@@ -73,6 +73,15 @@ def diff_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def diff_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how the raw orders differ from the start of March, although their ids repeat."""
+    orders = read_table(spark, data_dir, "dine_orders")
+    before, key = loaded_before(orders, MARCH.start), ["event_date", "id"]
+    compared = TableDiff(before, orders, key, skip="loaded_at", pair_repeats=True)
+    counts = ["s_count", "t_count", "full_match_count", "partial_match_count", "t_only_count"]
+    return compared.summary(by="event_date").select("event_date", *counts)
+
+
 def diff_multiset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and status rows that each extract has more or less often than the one before."""
     extracts = read_table(spark, data_dir, "marketing_extracts")

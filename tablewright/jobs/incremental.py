@@ -11,12 +11,12 @@ from tablewright import audits, tables
 from tablewright.functions import floor_time, timestamp_literal
 from tablewright.jobs.datasets import FIRST_QUARTER, MARCH, loaded_before, read_table
 from tablewright.operators.joins import lookup
-from tablewright.operators.maintenance import totals
+from tablewright.operators.maintenance import Merge, WhenMatched, adding, taking, totals
 from tablewright.operators.ordering import running_sum, scan
 from tablewright.operators.rows import literal_rows, union_all
 from tablewright.operators.timerange import EPOCH_SECONDS, TimeColumn
 from tablewright.periods import Period, Unit
-from tablewright.plans import Append, Microbatch, Model, Project, Run, TimeRange, model
+from tablewright.plans import Append, Microbatch, Model, Project, Run, TimeRange, UniqueKey, model
 from tablewright.tables import Layout, Warehouse
 
 
@@ -116,6 +116,53 @@ def late_data_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     return project.read("waiter_orders")
 
 
+def restate_last_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per waiter and day after a weekly sweep that restates the last 14 complete days."""
+    orders = read_table(spark, data_dir, "dine_orders")
+    project = _project([waiter_orders.with_kind(TimeRange("event_date"))], orders=orders)
+    project.with_sources(orders=loaded_before(orders, "2024-03-25")).run("2024-03-25")
+    project.restate("waiter_orders", Period.last(14, Unit.DAY, before=FIRST_QUARTER.end))
+    project.run(FIRST_QUARTER.end)
+    return project.read("waiter_orders")
+
+
+def partial_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per waiter and day after two afternoon runs that also show the day under way."""
+    orders = read_table(spark, data_dir, "dine_orders")
+    kind = TimeRange("event_date", allow_partials=True)
+    project = _project([waiter_orders.with_kind(kind)], orders=orders)
+    for afternoon in ("2024-03-20 15:00", "2024-03-31 15:00"):
+        project.with_sources(orders=loaded_before(orders, afternoon)).run(afternoon)
+    return project.read("waiter_orders")
+
+
+customer_spending = Model(
+    "customer_spending",
+    """
+    SELECT customer_id, count(*) AS purchase_count, sum(transaction_amount) AS amount,
+           max(transaction_timestamp) AS last_purchase
+    FROM {purchases}
+    GROUP BY customer_id
+    """,
+    UniqueKey(
+        Merge(
+            "customer_id",
+            [WhenMatched(update=adding("purchase_count", "amount") | taking("last_purchase"))],
+        ),
+        unit=Unit.MONTH,
+        batch_size=1,
+    ),
+    event_times={"purchases": "transaction_timestamp"},
+)
+
+
+def unique_key_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's totals, kept by adding one month after another to the stored row."""
+    project = _project([customer_spending], purchases=read_table(spark, data_dir, "purchases"))
+    project.run(FIRST_QUARTER.end)
+    return project.read("customer_spending")
+
+
 _SALES_COLUMNS = "period_start TIMESTAMP_NTZ, purchase_count BIGINT, amount DECIMAL(20, 2)"
 
 

@@ -132,6 +132,17 @@ def upsert_when_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.read()
 
 
+def upsert_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ledger of transactions, from which one is deleted if it comes again without a method."""
+    purchases = read_table(spark, data_dir, "purchases")
+    earlier = latest_delivery(loaded_before(purchases, MARCH.start), "transaction_id")
+    ledger = _stored("ledger", earlier, Layout(bucket_by="transaction_id", buckets=8))
+    clauses = [WhenMatched("source.payment_method IS NULL", delete=True), WhenMatched()]
+    merge = Merge("transaction_id", clauses, order_by=F.desc("loaded_at"))
+    tables.upsert(ledger, loaded_since(purchases, MARCH.start), merge)
+    return ledger.read()
+
+
 def upsert_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge later deliveries of orders, looking for their stored rows in the last week only."""
     orders = read_table(spark, data_dir, "dine_orders")

@@ -15,6 +15,7 @@ from tablewright.operators.columns import same_type
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import following, row_number, scan
 from tablewright.operators.rows import one_per_key, union_all
+from tablewright.session import checkpoint
 
 # Up to this many versions, the list of consecutive pairs is broadcast; beyond it, it is shuffled.
 FEW_TABLE_VERSIONS = 100_000
@@ -31,8 +32,9 @@ class TableDiff:
     a lazy DataFrame over :attr:`rows`, so persist that when asking for several.
 
     A repeated key would pair every copy with every other. It fails the job, unless
-    ``pair_repeats`` pairs the copies one to one in order of their values and leaves any surplus
-    one-sided. :func:`grain_check` tells beforehand whether a key is sound.
+    ``pair_repeats`` pairs its rows one to one: equal ones first, then the rest in order of their
+    values. Any surplus is one-sided.
+    :func:`grain_check` tells beforehand whether a key is sound.
     """
 
     def __init__(
@@ -57,7 +59,6 @@ class TableDiff:
         both_keys = source.select(*map(quoted, pairs)).union(target.select(*pairs.values()))
         self._key_type = both_keys.schema.toNullable()
         self._decimals = decimals
-        self._pair_repeats = pair_repeats
         self._source_types = {f.name: f.dataType for f in source.schema if f.name not in pairs}
         self._target_types = {
             f.name: f.dataType for f in target.schema if f.name not in pairs.values()
@@ -66,6 +67,7 @@ class TableDiff:
         self.rows = self._pair(
             self._side(source, self.keys, self._source_types, "s"),
             self._side(target, list(pairs.values()), self._target_types, "t"),
+            pair_repeats,
         )
         """One row per key on either side: the key, ``s_exists`` and ``t_exists``, each side's
         values as ``s_<name>`` and ``t_<name>``, ``<name>_matches`` and ``full_match``."""
@@ -150,16 +152,33 @@ class TableDiff:
         key = F.struct(*(F.col(quoted(own)).alias(name) for own, name in zip(keys, self.keys)))
         values = [F.col(quoted(name)).alias(f"{side}_{name}") for name in types]
         keyed = table.select(key.cast(self._key_type).alias("_pair"), *values)
-        keyed = keyed.withColumn("_hash", F.xxhash64("_pair"))
-        if self._pair_repeats:
-            order = [comparable(F.col(quoted(f"{side}_{c}")), types[c]) for c in self.compared]
-            keyed = scan(keyed, "_pair", order or ["_pair"], {"_copy": row_number()})
+        return keyed.withColumns({"_hash": F.xxhash64("_pair"), f"_in_{side}": F.lit(True)})
+
+    def _number_copies(self, source: DataFrame, target: DataFrame) -> list[DataFrame]:
+        """Number each key's rows so that those with an equal partner get the partner's number."""
+
+        def with_values(rows: DataFrame, side: str) -> DataFrame:
+            values = (self._value(side, name).alias(name) for name in self.compared)
+            return rows.withColumn("_values", F.struct("_pair", *values))
+
+        def numbered(rows: DataFrame, others: DataFrame) -> DataFrame:
+            partners = others.groupBy("_values").agg(F.count("*").alias("_partners"))
+            twins = scan(rows, "_values", ["_hash"], {"_twin": row_number()})
+            marked = checkpoint(lookup(twins, partners, "_values"))
+            order = ["_twin > coalesce(_partners, 0)", "_values", "_twin"]
+            copies = scan(marked, "_pair", order, {"_copy": row_number()})
+            return copies.drop("_values", "_twin", "_partners")
+
+        source, target = with_values(source, "s"), with_values(target, "t")
+        return [numbered(source, target), numbered(target, source)]
+
+    def _pair(self, source: DataFrame, target: DataFrame, pair_repeats: bool) -> DataFrame:
+        on = ["_hash", "_pair"]
+        if pair_repeats:
+            source, target = self._number_copies(source, target)
+            on.append("_copy")
         else:
-            keyed = one_per_key(keyed, ["_hash", "_pair"])
-        return keyed.withColumn(f"_in_{side}", F.lit(True))
-
-    def _pair(self, source: DataFrame, target: DataFrame) -> DataFrame:
-        on = ["_hash", "_pair", "_copy"] if self._pair_repeats else ["_hash", "_pair"]
+            source, target = one_per_key(source, on), one_per_key(target, on)
         flags = {f"{name}_matches": self._matches(name) for name in self.compared}
         return (
             source.join(target, on, "full")
@@ -169,9 +188,12 @@ class TableDiff:
             .withColumn("full_match", all_of("s_exists", "t_exists", *map(quoted, flags)))
         )
 
+    def _value(self, side: str, name: str) -> Column:
+        return comparable(F.col(quoted(f"{side}_{name}")), self._source_types[name])
+
     def _matches(self, name: str) -> Column:
         data_type = self._source_types[name]
-        ours, theirs = (comparable(F.col(quoted(f"{side}_{name}")), data_type) for side in "st")
+        ours, theirs = self._value("s", name), self._value("t", name)
         is_exact = isinstance(data_type, DecimalType) and data_type.scale <= self._decimals
         if is_exact or not isinstance(data_type, FractionalType):
             return ours.eqNullSafe(theirs)

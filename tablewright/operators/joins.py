@@ -21,7 +21,7 @@ def lookup(rows: DataFrame, other: DataFrame, on: KeyPairs, how: str = "left") -
     """
     pairs = as_pairs(on)
     copies = [
-        F.expr(f"if({quoted(theirs)} IS NULL, NULL, {quoted(theirs)}) AS {quoted(ours)}")
+        F.expr(f"least({quoted(theirs)}, {quoted(theirs)}) AS {quoted(ours)}")
         for ours, theirs in pairs.items()
     ]
     added = [quoted(name) for name in other.columns if name not in pairs.values()]

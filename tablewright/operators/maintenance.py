@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tablewright.errors import SchemaError
 from tablewright.expressions import Expression, Names, as_column, as_list, quoted
-from tablewright.functions.arithmetic import safe_add
 from tablewright.functions.predicates import all_of, case_when, comparable, is_not_true
 from tablewright.operators.joins import lookup
 from tablewright.operators.rows import Order, deduplicate, one_per_key, union_all
@@ -103,7 +102,8 @@ def taking(*names: str) -> dict[str, Expression]:
 
 def adding(*names: str) -> dict[str, Expression]:
     """Assignments that add the batch row's values to the stored ones, as SUM treats nulls."""
-    return {name: safe_add(f"target.{quoted(name)}", f"source.{quoted(name)}") for name in names}
+    total = "coalesce(target.{0} + source.{0}, target.{0}, source.{0})"
+    return {name: total.format(quoted(name)) for name in names}
 
 
 @dataclass(frozen=True)

@@ -153,7 +153,8 @@ class Ordering:
         total = positions.count()
         fair_share = math.ceil(total / min(2 * parallelism(spark), MAX_PIECES))
         smallest = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-        piece_rows = max(smallest, fair_share)
+        # Without keys, one task would leave all other cores idle, so cutting pays sooner.
+        piece_rows = max(smallest if keys else smallest // 10, fair_share, 1)
         if total <= piece_rows:
             return cls(keys, order, position_type)
 

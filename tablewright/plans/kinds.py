@@ -231,14 +231,17 @@ class UniqueKey(Stored):
             table.replace(self.merge.first_contents(batch))
         elif self.merge.when_matched and not self.lookback:
             # Clauses may add to stored values, so a restart must not apply a batch again.
-            apply_once(table, batch, batch_number(run.period.end), upsert)
+            apply_once(table, batch, batch_number(run.period.end), upsert, ascending=False)
         else:
             upsert(table, batch)
 
 
 @dataclass(frozen=True)
 class Append(Stored):
-    """Batches are added to the table; the model itself decides which rows are new."""
+    """Batches are added to the table; the model itself decides which rows are new.
+
+    A run that stops just after a write repeats it, so the model should consult ``run.stored``.
+    """
 
     _: KW_ONLY
     restatable: bool = False

@@ -37,6 +37,7 @@ class Model:
     inputs, except ``run``, which receives the :class:`Run`; its keyword-only parameters are
     variables. It returns a Spark or pandas DataFrame, or yields several. SQL text names its inputs
     as ``{input}``, and variables and the batch's times as ``:name`` (see :func:`time_variables`).
+    Any other braces in it are doubled.
     """
 
     name: str

@@ -91,9 +91,7 @@ class Project:
         return Project(models, self.sources, self.warehouse, self.start, self.concurrency)
 
     def table(self, name: str) -> Table:
-        model = self.models[name]
-        if not isinstance(model.kind, Stored):
-            raise ValueError(f"The model {name} keeps no table")
+        model = self._stored_model(name)
         return self.warehouse.table(model.table_name, model.kind.table_layout(), model.docs)
 
     def read(self, name: str) -> DataFrame:
@@ -134,7 +132,7 @@ class Project:
 
     def load(self, name: str, period: Period, execution_time: TimeLike | None = None) -> list[Load]:
         """Compute one model for a period, done or not, from its inputs as they are."""
-        model = self.models[name]
+        model = self._stored_model(name)
         batches = period.batches(model.kind.unit, model.kind.batch_size)
         with writing(self.spark):
             return self._load(model, batches, instant(execution_time or period.end))
@@ -179,6 +177,11 @@ class Project:
             if not isinstance(model.kind, Embedded):
                 environment.publish(model.name, model.table_name)
 
+    def _stored_model(self, name: str) -> Model:
+        if not isinstance(self.models[name].kind, Stored):
+            raise ValueError(f"The model {name} keeps no table")
+        return self.models[name]
+
     def _build(self, model: Model, now: datetime, awaited: list[Period]) -> _Build:
         kind = model.kind
         if not isinstance(kind, Stored):

@@ -74,16 +74,22 @@ def finish_interrupted(table: Table) -> None:
 
 
 def apply_once(
-    table: Table, batch: DataFrame, number: int, write: Writer, *, repeatable: bool = False
+    table: Table,
+    batch: DataFrame,
+    number: int,
+    write: Writer,
+    *,
+    repeatable: bool = False,
+    ascending: bool = True,
 ) -> bool:
-    """Write a batch unless it, or one with a higher number, has been applied.
+    """Write a batch unless it was the last one applied or, if they are ``ascending``, an earlier.
 
     Returns whether it was written. If doing the write twice is harmless, say it is ``repeatable``
     to spare the staging copy that otherwise makes it take effect exactly once.
     """
     finish_interrupted(table)
     last = table.progress.last_batch
-    if last is not None and number <= last:
+    if last is not None and (number == last or (ascending and number < last)):
         return False
     write(table if repeatable else _StagingTable(table, number), batch)
     if table.progress.last_batch != number:

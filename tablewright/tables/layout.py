@@ -89,6 +89,11 @@ class Layout:
         names = [self.time and self.time.name, *self.partition_by, self.bucket_by]
         return list(dict.fromkeys(name for name in names if name))
 
+    @property
+    def is_fine_grained(self) -> bool:
+        """Whether even a small batch is likely to touch dozens of partitions."""
+        return bool(self.bucket_by or (self.time and self.grain is Unit.DAY))
+
     @property
     def file_options(self) -> dict[str, str]:
         return {"partitionOverwriteMode": "dynamic", **_LOSSLESS_OPTIONS.get(self.format, {})}

@@ -20,7 +20,9 @@ class SharedFolder:
         self._path_class = self._hadoop.Path
         root = self._path_class(location)
         file_system = root.getFileSystem(self._configuration)
-        self.location: str = file_system.makeQualified(root).toString()
+        qualified = file_system.makeQualified(root)
+        self.location: str = qualified.toString()
+        self.uri: str = qualified.toUri().toString()
         self._is_local = self.location.startswith("file:")
         # Checksum files could not be renamed in one step together with their documents.
         self.file_system = file_system.getRawFileSystem() if self._is_local else file_system

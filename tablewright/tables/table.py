@@ -37,10 +37,10 @@ DEFINITIONS = "_definitions"
 _WRITE_SETTINGS = {
     # Adaptive execution is what splits a large partition over several writing tasks.
     "spark.sql.adaptive.enabled": "true",
-    # A small batch may still touch many partitions, whose files should be written side by side.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# A small batch may still touch many partitions, whose files should be written side by side.
+_MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 # With no executors to share the work, listing folders is faster without a job for it.
 _LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
@@ -254,7 +254,8 @@ class Table:
         if self.layout.cluster_by:
             rows = rows.sortWithinPartitions(*self._partition_columns, *self.layout.cluster_by)
         in_catalog_order = map(quoted, self.spark.table(self.qualified_name).columns)
-        with writing(rows.sparkSession):
+        wide = _MANY_FILES_SETTINGS if self.layout.is_fine_grained else {}
+        with writing(rows.sparkSession), session_settings(rows.sparkSession, wide):
             rows.selectExpr(*in_catalog_order).write.insertInto(self.qualified_name, overwrite)
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.qualified_name)

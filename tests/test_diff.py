@@ -60,7 +60,7 @@ def test_samples_are_the_first_keys_of_each_type(frame):
 
 def test_repeated_keys_are_refused_or_paired_one_to_one(frame, any_key_size):
     source = frame("k INT, v INT", *[(None, 1)] * 20, (None, 2))
-    target = frame("k INT, v INT", *[(None, 1)] * 20, (None, 3), (None, 4))
+    target = frame("k INT, v INT", *[(None, 1)] * 20, (None, 0), (None, 4))
     with pytest.raises(PySparkException, match="Repeated key"):
         TableDiff(source, target, "k").summary().collect()
     summary = TableDiff(source, target, "k", pair_repeats=True).summary().first()

@@ -63,7 +63,6 @@ def test_a_hot_partition_is_written_by_several_tasks(skewed, warehouse):
 @pytest.mark.parametrize(
     "name",
     [
-        "audit_sequential_values",
         "customer_order_sequence",
         "date_spine_fill",
         "diff_samples",
@@ -79,6 +78,13 @@ def test_no_single_task_no_product_and_no_python(spark, data_dir, name):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan)
 
 
+def test_a_whole_table_order_brings_only_piece_summaries_to_one_task(spark, data_dir):
+    plan = plan_of(all_jobs()["audit_sequential_values"](spark, data_dir))
+    assert "Exchange hashpartitioning(_piece" in plan
+    (gathered,) = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
+    assert "Aggregate(key=[_piece" in gathered
+
+
 @pytest.mark.parametrize("name", ["audit_row_rules", "audit_text_rules", "unnest_model_columns"])
 def test_row_checks_take_one_scan_and_no_shuffle(spark, data_dir, name):
     plan = plan_of(all_jobs()[name](spark, data_dir))

@@ -160,6 +160,14 @@ def test_keyed_batches_run_in_order_and_count_once(project):
     assert bag(plan.read("copy").select("k", "v")) == bag([(1, 9), (0, 12)])
 
 
+def test_a_keyed_gap_before_the_last_batch_is_still_filled(project):
+    merge = Merge("k", [WhenMatched(update=adding("v"))])
+    plan = project(copy_of_events(UniqueKey(merge, batch_size=2)))
+    plan.load("copy", Period(at(3), at(7)))
+    plan.run(at(7))
+    assert bag(plan.read("copy").select("k", "v")) == bag([(1, 9), (0, 12)])
+
+
 def test_partition_kind_replaces_the_partitions_of_each_batch(project):
     plan = project(copy_of_events(Partitions(layout=Layout(partition_by="k"), batch_size=2)))
     plan.run(at(4))

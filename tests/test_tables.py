@@ -243,6 +243,13 @@ def test_a_warehouse_is_found_again_by_a_new_catalog(spark, warehouse, table):
     assert data_files(reopened.table("u"))
 
 
+def test_a_database_belongs_to_one_location(spark, warehouse, tmp_path):
+    spaced = Warehouse(spark, str(tmp_path / "with space"))
+    assert Warehouse(spark, spaced.location + "/").database == spaced.database
+    with pytest.raises(ValueError, match="exists, but not at"):
+        Warehouse(spark, spaced.location, database=warehouse.database)
+
+
 def test_another_layout_and_odd_names_are_refused(warehouse, table):
     with pytest.raises(SchemaError, match="is stored as"):
         warehouse.table("t", Layout())
