@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions import from_epoch_seconds, timestamp_literal
+from tablewright.functions import from_epoch_seconds
 from tablewright.jobs.datasets import FIRST_QUARTER, MARCH, read_table
 from tablewright.jobs.restaurant_models import STATUS_BY_UPDATE_TIME
 from tablewright.operators import history
@@ -47,7 +47,7 @@ def scd2_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status history for a source whose update times cannot be trusted."""
     extracts = read_table(spark, data_dir, "marketing_extracts")
     versions = _kept_over_two_runs(extracts, status_by_value(close_missing=False))
-    return versions.drop("updated_at").withColumn("is_current", F.isnull("valid_to"))
+    return history.flag_current(versions.drop("updated_at"))
 
 
 def scd2_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,7 @@ def scd2_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's status at the start, middle and end of the quarter."""
     statuses = STATUS_BY_UPDATE_TIME.build(read_table(spark, data_dir, "marketing_extracts"))
     valid = history.as_of(statuses, [FIRST_QUARTER.start, "2024-02-15 12:00", FIRST_QUARTER.end])
-    valid_to = F.coalesce("valid_to", timestamp_literal(OPEN_END)).alias("valid_to")
-    return valid.select("as_of", "customer_id", "status", "valid_from", valid_to)
+    return history.flag_current(valid, OPEN_END).drop("updated_at", "is_current")
 
 
 def scd2_deleted_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from tablewright.jobs.datasets import (
 from tablewright.operators.rows import literal_rows, union_all
 from tablewright.periods import TimeLike
 from tablewright.plans import Embedded, Load, Model, Project, TimeRange
+from tablewright.session import scratch_location
 from tablewright.tables import Environment, Warehouse, read_history
 
 PRODUCTION = "prod"
@@ -50,10 +51,15 @@ def run_restaurant_project(
 
 def restaurant_project_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish all tables for the quarter; report each one's rows and revenue."""
-    location = Warehouse.scratch(spark, "restaurant").location
+    location = scratch_location(spark, "restaurant")
     production, _ = run_restaurant_project(
         spark, data_dir, location, FIRST_QUARTER.start, FIRST_QUARTER.end
     )
+    return published_totals(production)
+
+
+def published_totals(production: Environment) -> DataFrame:
+    """Each published table's number of rows and, if it has any, its total revenue."""
 
     def totals(name: str) -> DataFrame:
         rows = production.read(name)
@@ -101,7 +107,7 @@ def waiter_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_revenue_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime revenue per customer and day; March continues from February's stored balances."""
-    daily = models.customer_revenue_by_day.with_kind(Embedded())
+    daily = models.customer_revenue_by_day.embedded()
     project = _revenue_project(spark, data_dir, daily, models.customer_revenue_lifetime)
     project.run(MARCH.start)
     return _build(project, "customer_revenue_lifetime")
@@ -131,7 +137,7 @@ def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active customers after two writes by the team's own rule."""
-    dimension = models.customer_dimension.with_kind(Embedded())
+    dimension = models.customer_dimension.embedded()
     project = _customer_project(spark, data_dir, dimension, models.active_customers)
     for period in (THROUGH_FEBRUARY, MARCH):
         project.load("active_customers", period)
@@ -140,7 +146,7 @@ def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One count table per status, all from one definition."""
-    dimension = models.customer_dimension.with_kind(Embedded())
+    dimension = models.customer_dimension.embedded()
     project = _customer_project(spark, data_dir, dimension, *models.CUSTOMER_COUNTS)
     project.run(FIRST_QUARTER.end)
     return union_all(

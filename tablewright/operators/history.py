@@ -100,41 +100,24 @@ class Tracking(ABC):
         another, but takes one pass: a key has at most one row per snapshot, and windows over those
         few rows find its changes.
         """
-        start, end = self.validity.start, self.validity.end
         entries = self._entries(snapshots, times)
         columns = [name for name in entries.columns if name not in ("_at", "_next_at")]
-        timeline = self._with_history(entries, history, times[0])
-
-        # A key was gone at the snapshot after a row if its next row is later, or there is none.
-        in_order = Window.partitionBy(*as_list(self.key)).orderBy("_at")
-        expected_at = F.lag("_next_at").over(in_order)
-        whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        timeline = timeline.withColumns(
-            {
-                "_is_first": F.row_number().over(in_order) == 1,
-                "_was_gone_at": self._if_closing(F.when(expected_at != F.col("_at"), expected_at)),
-                "_gone_at": self._if_closing(F.last("_next_at").over(whole_key)),
-            }
-        )
-        openings = self._mark_changes(timeline, columns, in_order).filter(
+        timeline = self._mark_absences(self._with_history(entries, history, times[0]))
+        openings = self._mark_changes(timeline, columns).filter(
             "_is_first OR _is_change OR _was_gone_at IS NOT NULL"
         )
+        versions = self._bound(openings, self._reaches_back(history is None, times[0]))
+        return versions.select(*columns, self.validity.start, self.validity.end)
 
-        changed_at = self._changed_at(openings)
-        ends_predecessor = F.coalesce("_was_gone_at", changed_at)
-        versions = openings.withColumn(
-            end, F.coalesce(F.lead(ends_predecessor).over(in_order), "_gone_at")
-        )
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        last_closed_at = F.greatest(F.max(end).over(earlier), "_closed_at")
-        is_return = F.expr("_was_gone_at IS NOT NULL OR (_is_first AND _closed_at IS NOT NULL)")
-        starts_at = (
-            F.when(F.col("_at").isNull(), F.col(start))
-            .when(is_return, F.greatest(last_closed_at, changed_at))
-            .when(self._reaches_back(history is None, times[0]), timestamp_literal(EPOCH))
-            .otherwise(changed_at)
-        )
-        return versions.select(*columns, starts_at.alias(start), end)
+    @property
+    def reads_closed_versions(self) -> bool:
+        """Whether :meth:`advance` needs more of a history than its open versions."""
+        return False
+
+    @property
+    def _in_order(self) -> WindowSpec:
+        """A key's stored version, whose ``_at`` is null, and then its entries by snapshot time."""
+        return Window.partitionBy(*as_list(self.key)).orderBy("_at")
 
     def _taken_at(self, snapshots: DataFrame) -> Column:
         name = self.snapshot_time
@@ -168,28 +151,53 @@ class Tracking(ABC):
         if history is None:
             return entries
         is_open = self.validity.is_open()
-        current = history.filter(is_open).withColumn("_next_at", timestamp_literal(first_time))
-        if not self.close_missing:
-            return union_all([entries, current], fill_missing=True)
+        stored = history.filter(is_open).withColumn("_next_at", timestamp_literal(first_time))
+        if not self.reads_closed_versions:
+            return union_all([entries, stored], fill_missing=True)
         keys = as_list(self.key)
         closings = history.filter(~is_open).groupBy(*keys)
         closings = closings.agg(F.max(self.validity.end).alias("_closing"))
         return (
-            union_all([entries, current, closings], fill_missing=True)
+            union_all([entries, stored, closings], fill_missing=True)
             .withColumn("_closed_at", F.max("_closing").over(Window.partitionBy(*keys)))
             .filter("_closing IS NULL")
         )
 
-    def _if_closing(self, value: Column) -> Column:
-        return F.when(F.lit(self.close_missing), value)
+    def _mark_absences(self, timeline: DataFrame) -> DataFrame:
+        """Note the snapshot that first lacked the key before a row, and after the key's last."""
+        closes, in_order = F.lit(self.close_missing), self._in_order
+        whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        expected_at = F.lag("_next_at").over(in_order)
+        return timeline.withColumns(
+            {
+                "_is_first": F.row_number().over(in_order) == 1,
+                "_was_gone_at": F.when(closes & (expected_at != F.col("_at")), expected_at),
+                "_gone_at": F.when(closes, F.last("_next_at").over(whole_key)),
+            }
+        )
+
+    def _bound(self, openings: DataFrame, reaches_back: Column) -> DataFrame:
+        """Give the rows that open a version their end, and then their start."""
+        start, end = self.validity.start, self.validity.end
+        changed_at = self._changed_at(openings)
+        superseded_at = F.lead(F.coalesce("_was_gone_at", changed_at)).over(self._in_order)
+        ended = openings.withColumn(end, F.coalesce(superseded_at, "_gone_at"))
+
+        earlier = self._in_order.rowsBetween(Window.unboundedPreceding, -1)
+        is_return = F.expr("_was_gone_at IS NOT NULL OR (_is_first AND _closed_at IS NOT NULL)")
+        starts_at = (
+            F.when(F.col("_at").isNull(), F.col(start))
+            .when(is_return, F.greatest(F.max(end).over(earlier), "_closed_at", changed_at))
+            .when(reaches_back, timestamp_literal(EPOCH))
+            .otherwise(changed_at)
+        )
+        return ended.withColumn(start, starts_at)
 
     def _order(self) -> Order | None:
         return self.order_by
 
     @abstractmethod
-    def _mark_changes(
-        self, timeline: DataFrame, columns: list[str], in_order: WindowSpec
-    ) -> DataFrame:
+    def _mark_changes(self, timeline: DataFrame, columns: list[str]) -> DataFrame:
         """Add ``_is_change``: whether a row supersedes the version that is open before it."""
 
     @abstractmethod
@@ -210,17 +218,20 @@ class ByTime(Tracking):
 
     updated_at: str = "updated_at"
 
+    @property
+    def reads_closed_versions(self) -> bool:
+        """A returning key must not start before it was last closed, however old its update time."""
+        return self.close_missing
+
     def _order(self) -> Order:
         tie_breaks = [] if self.order_by is None else as_list(self.order_by)
         return [F.desc(self.updated_at), *tie_breaks]
 
-    def _mark_changes(
-        self, timeline: DataFrame, columns: list[str], in_order: WindowSpec
-    ) -> DataFrame:
-        stay = in_order
+    def _mark_changes(self, timeline: DataFrame, columns: list[str]) -> DataFrame:
+        stay = self._in_order
         if self.close_missing:
             # Update times from before an absence do not count against those after it.
-            timeline = timeline.withColumn("_stay", F.count("_was_gone_at").over(in_order))
+            timeline = timeline.withColumn("_stay", F.count("_was_gone_at").over(self._in_order))
             stay = Window.partitionBy(*as_list(self.key), "_stay").orderBy("_at")
         updated_at = self._changed_at(timeline)
         newest_before = F.max(updated_at).over(stay.rowsBetween(Window.unboundedPreceding, -1))
@@ -244,15 +255,13 @@ class ByColumn(Tracking):
     columns: Names | None = None
     """The checked columns; by default all of them."""
 
-    def _mark_changes(
-        self, timeline: DataFrame, columns: list[str], in_order: WindowSpec
-    ) -> DataFrame:
+    def _mark_changes(self, timeline: DataFrame, columns: list[str]) -> DataFrame:
         every_column = [name for name in columns if name != self.snapshot_time]
         checked = every_column if self.columns is None else as_list(self.columns)
         values = F.struct(
             *(comparable(F.col(c), timeline.schema[c].dataType).alias(c) for c in checked)
         )
-        return timeline.withColumn("_is_change", values != F.lag(values).over(in_order))
+        return timeline.withColumn("_is_change", values != F.lag(values).over(self._in_order))
 
     def _changed_at(self, timeline: DataFrame) -> Column:
         return F.col("_at")
@@ -267,6 +276,16 @@ def current(history: DataFrame, validity: Validity = STANDARD_VALIDITY) -> DataF
     return history.filter(validity.is_open())
 
 
+def flag_current(
+    history: DataFrame, open_end: TimeLike | None = None, validity: Validity = STANDARD_VALIDITY
+) -> DataFrame:
+    """All versions with ``is_current``, and optionally with a far-off end in place of null."""
+    shown_end = timestamp_literal(open_end) if open_end else F.lit(None)
+    return history.withColumns(
+        {"is_current": validity.is_open(), validity.end: F.coalesce(validity.end, shown_end)}
+    )
+
+
 def as_of(
     history: DataFrame, moments: Sequence[TimeLike], validity: Validity = STANDARD_VALIDITY
 ) -> DataFrame:

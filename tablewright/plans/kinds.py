@@ -47,9 +47,16 @@ class Kind:
         return rows
 
 
+@dataclass(frozen=True)
 class Embedded(Kind):
     """Nothing is stored; the query becomes part of every model that reads it."""
 
+    stands_for: Kind = field(default_factory=Kind)
+    """The kind that the query was written for, whose inputs it should still get."""
+
+    def prepare_input(self, rows: DataFrame, time: TimeColumn) -> DataFrame:
+        return self.stands_for.prepare_input(rows, time)
+
 
 class View(Kind):
     """A SQL model that is stored as a catalog view over other stored models."""

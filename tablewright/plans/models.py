@@ -10,7 +10,7 @@ from string import Formatter
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.audits import Audit
 from tablewright.expressions import Schema
@@ -79,6 +79,10 @@ class Model:
     def with_kind(self, kind: Kind) -> Model:
         return replace(self, kind=kind)
 
+    def embedded(self) -> Model:
+        """The same query without a table of its own."""
+        return self.with_kind(Embedded(stands_for=self.kind))
+
     def fan_out(self, variables_by_name: Mapping[str, Mapping[str, Any]]) -> list[Model]:
         """One model per name from this definition, each with its own variables."""
         return [
@@ -110,7 +114,7 @@ class Model:
         limit: int | None = PREVIEW_LIMIT,
     ) -> DataFrame:
         """The first rows of the result, without writing. A smaller limit in the query wins."""
-        spark = next(iter(inputs.values())).sparkSession
+        spark = next(iter(inputs.values())).sparkSession if inputs else SparkSession.active()
         rows = self.evaluate(Run(spark, period, instant(execution_time or period.end)), inputs)
         return rows if limit is None else rows.limit(limit)
 

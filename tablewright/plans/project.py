@@ -18,7 +18,7 @@ from tablewright.expressions import Names, as_list
 from tablewright.operators.timerange import TimeColumn
 from tablewright.periods import ALL_TIME, Period, TimeLike, instant, span
 from tablewright.plans.kinds import Embedded, Run, Stored, View
-from tablewright.plans.models import Model
+from tablewright.plans.models import PREVIEW_LIMIT, Model
 from tablewright.session import concurrently, in_callers_job_group
 from tablewright.tables import Environment, Table, Warehouse, write_audit_publish
 from tablewright.tables.table import writing
@@ -98,6 +98,18 @@ class Project:
         """The current rows of a model or source."""
         return self._input(name, Run(self.spark, ALL_TIME, ALL_TIME.end))
 
+    def preview(self, name: str, period: Period, limit: int = PREVIEW_LIMIT) -> DataFrame:
+        """The first rows that a model would get for a period. Nothing is written.
+
+        Inputs that have not been built yet are computed as part of the query.
+        """
+        inlined = [
+            model if self._is_built(model) and model.name != name else model.embedded()
+            for model in self.models.values()
+        ]
+        project = Project(inlined, self.sources, self.warehouse, self.start)
+        return project._input(name, Run(self.spark, period, period.end)).limit(limit)
+
     def run(self, execution_time: TimeLike, publish_to: Environment | None = None) -> list[Load]:
         """Compute whatever is due at ``execution_time``, each model after its inputs.
 
@@ -177,6 +189,9 @@ class Project:
             if not isinstance(model.kind, Embedded):
                 environment.publish(model.name, model.table_name)
 
+    def _is_built(self, model: Model) -> bool:
+        return self.spark.catalog.tableExists(self.warehouse.qualified(model.table_name))
+
     def _stored_model(self, name: str) -> Model:
         if not isinstance(self.models[name].kind, Stored):
             raise ValueError(f"The model {name} keeps no table")
@@ -250,7 +265,8 @@ class Project:
             results.enforce(f"{model.name} {run.period}")
         self._execute(model.after, table)
         table.progress.mark_done(run.period.narrowed(kind.unit))
-        logger.info("Loaded %s %s", model.name, run.period)
+        counts = results.violations if results else {}
+        logger.info("Loaded %s %s; audit violations: %s", model.name, run.period, counts)
         return Load(model.name, run.period, results)
 
     def _execute(self, statements: Sequence[str], table: Table) -> None:

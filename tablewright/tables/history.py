@@ -72,7 +72,7 @@ def _merge(
         stored, replaced = None, table.partitions()
     else:
         replaced = {_OPEN_PARTITION}
-        stored = table.read() if tracking.close_missing else table.read_partitions(replaced)
+        stored = table.read() if tracking.reads_closed_versions else table.read_partitions(replaced)
     closed_by = F.when(~tracking.validity.is_open(), batch_number(times[-1]))
     versions = tracking.advance(stored, snapshots, times).withColumn(CLOSED_BY, closed_by)
     table.rewrite(conform(versions, table.schema), replaced)

@@ -6,6 +6,7 @@ import json
 import threading
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,9 +21,7 @@ class SharedFolder:
         self._path_class = self._hadoop.Path
         root = self._path_class(location)
         file_system = root.getFileSystem(self._configuration)
-        qualified = file_system.makeQualified(root)
-        self.location: str = qualified.toString()
-        self.uri: str = qualified.toUri().toString()
+        self.location: str = file_system.makeQualified(root).toString()
         self._is_local = self.location.startswith("file:")
         # Checksum files could not be renamed in one step together with their documents.
         self.file_system = file_system.getRawFileSystem() if self._is_local else file_system
@@ -31,6 +30,9 @@ class SharedFolder:
     def path(self, relative: str) -> Any:
         return self._path_class(f"{self.location}/{relative}")
 
+    def is_at(self, uri: str) -> bool:
+        return self._path_class(unquote(uri)).toString() == self.location
+
     def names(self, folder: str) -> list[str]:
         """The names of the documents in a subfolder."""
         found = self.file_system.globStatus(self.path(f"{folder}/*.json")) or []

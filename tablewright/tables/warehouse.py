@@ -40,7 +40,7 @@ class Warehouse:
         self.database = database or plain_name(self.location)
         if not spark.catalog.databaseExists(self.database):
             self._enter_in_catalog()
-        elif spark.catalog.getDatabase(self.database).locationUri != self.folder.uri:
+        elif not self.folder.is_at(spark.catalog.getDatabase(self.database).locationUri):
             raise ValueError(f"The database {self.database} exists, but not at {self.location}")
 
     @classmethod

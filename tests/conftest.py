@@ -13,6 +13,7 @@ from tablewright import Warehouse, build_session
 from tablewright.operators.ordering import PIECE_ROWS_SETTING
 from tablewright.operators.rows import literal_rows
 from tablewright.session import session_settings
+from tests.odd_data import write_odd_copy
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -23,8 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny queries, which never repay heavy JIT compilation.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -42,6 +42,13 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data_dir(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_copy(Path(data_dir), folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def frame(spark: SparkSession) -> Callable[..., DataFrame]:
     """Builds a DataFrame from DDL text and row tuples."""

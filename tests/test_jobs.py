@@ -2,7 +2,10 @@
 
 import pytest
 
+from tablewright.errors import RunError
 from tablewright.jobs import all_jobs, expected_sql, metrics
+from tablewright.jobs.restaurant import published_totals, run_restaurant_project
+from tablewright.plans import TimeRange
 from tests.support import assert_matches_sql, run_duckdb
 
 JOBS = all_jobs()
@@ -10,8 +13,36 @@ STATED = sorted(name for name in JOBS if expected_sql(name))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), expected_sql(name), data_dir)
+def test_job_matches_its_sql(spark, odd_data_dir, name):
+    assert_matches_sql(JOBS[name](spark, odd_data_dir), expected_sql(name), odd_data_dir)
+
+
+def test_a_stopped_restaurant_run_resumes(spark, data_dir, tmp_path, monkeypatch):
+    def run():
+        return run_restaurant_project(spark, data_dir, str(tmp_path), "2024-01-01", "2024-04-01")
+
+    real_write = TimeRange.write
+
+    def write_then_stop(kind, table, batch, run):
+        real_write(kind, table, batch, run)
+        if table.name == "order_lines" and run.period.start.month == 3:
+            raise OSError("made to stop")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TimeRange, "write", write_then_stop)
+        with pytest.raises(RunError) as stopped:
+            run()
+
+    production, redone = run()
+    unfinished = {"order_lines", *stopped.value.held_back}
+    assert {load.model for load in redone} - unfinished == {"demographics"}
+    assert {load.period.start.month for load in redone if load.model == "order_lines"} == {3}
+    totals = published_totals(production)
+    assert_matches_sql(totals, expected_sql("restaurant_project_run"), data_dir)
+
+    written = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}
+    run()
+    assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == written
 
 
 def test_only_the_estimate_has_no_sql():

@@ -1,7 +1,9 @@
 """The properties of physical plans on which running at scale depends."""
 
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablewright import Layout, Period, TimeColumn
@@ -18,6 +20,7 @@ from tests.support import data_files, plan_of
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
@@ -60,6 +63,15 @@ def test_a_hot_partition_is_written_by_several_tasks(skewed, warehouse):
     assert sum(name.startswith("p=0/") for name in data_files(table)) > 1
 
 
+@pytest.mark.parametrize("layout", [Layout.monthly("d", cluster_by="k"), Layout(cluster_by="k")])
+def test_clustered_files_are_sorted_and_share_a_hot_value(skewed, warehouse, layout):
+    table = warehouse.table("t", layout)
+    table.replace(skewed.selectExpr("*", "date_add(DATE '2024-01-01', pmod(v, 30)) AS d"))
+    files = [pq.read_table(urlparse(f).path)["k"].to_pylist() for f in table.read().inputFiles()]
+    assert all(keys == sorted(keys) for keys in files)
+    assert sum(0 in keys for keys in files) > 1
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -82,7 +94,7 @@ def test_a_whole_table_order_brings_only_piece_summaries_to_one_task(spark, data
     plan = plan_of(all_jobs()["audit_sequential_values"](spark, data_dir))
     assert "Exchange hashpartitioning(_piece" in plan
     (gathered,) = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
-    assert "Aggregate(key=[_piece" in gathered
+    assert re.search(r"Aggregate\(key=\[[^]]*_piece", gathered)
 
 
 @pytest.mark.parametrize("name", ["audit_row_rules", "audit_text_rules", "unnest_model_columns"])

@@ -261,6 +261,14 @@ def test_the_smaller_limit_wins_in_a_preview(project):
     assert values(top.preview(project().sources), "v") == [8, 9, 10]
 
 
+def test_a_preview_computes_unbuilt_inputs_and_reads_built_ones(project):
+    plan = project(copy_of_events(TimeRange("d")), total)
+    assert values(plan.preview("total", Period(at(2), at(4))), "v") == [5]
+    assert not plan.table("copy").exists
+    plan.run(at(2))
+    assert values(plan.preview("total", Period(at(2), at(4))), "v") == [1]
+
+
 def test_broken_wiring_is_refused_at_once(project):
     with pytest.raises(ValueError, match="No model or source is named"):
         project(total)

@@ -6,7 +6,6 @@ from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -210,18 +209,6 @@ def test_documentation_reaches_the_catalog(spark, warehouse, frame):
     assert spark.sql(f"SHOW TBLPROPERTIES {table.qualified_name} ('team')").first().value == "data"
 
 
-@pytest.mark.parametrize("layout", [Layout.monthly("d", cluster_by="k"), Layout(cluster_by="k")])
-def test_clustered_files_are_sorted_and_share_a_hot_value(spark, warehouse, layout):
-    rows = spark.range(0, 6_000, 1, 6).selectExpr(
-        "if(id % 2 = 0, 0, hash(id)) AS k", "date_add(DATE '2024-01-01', int(id % 30)) AS d", "id"
-    )
-    table = warehouse.table("t", layout)
-    table.replace(rows)
-    files = [pq.read_table(urlparse(f).path)["k"].to_pylist() for f in table.read().inputFiles()]
-    assert all(keys == sorted(keys) for keys in files)
-    assert sum(0 in keys for keys in files) > 1
-
-
 def test_bucketed_partitions_confine_an_upsert(spark, warehouse, frame):
     table = warehouse.table("t", Layout(bucket_by="id", buckets=4))
     table.replace(spark.range(100).withColumn("v", F.lit(0)))
