@@ -81,15 +81,24 @@ class JoinGraph:
         return F.col(quoted(f"{table}__{name}"))
 
     def join(self, source: str, targets: Iterable[str]) -> DataFrame:
-        """Every row of the source, once, with the columns of the targets and the tables between."""
+        """Every row of the source, once, with the columns of the targets and the tables between.
+
+        Paths are joined from their far end, so the source, which is usually by far the largest
+        table, is shuffled once per path rather than once per table.
+        """
         links = dict.fromkeys(link for target in targets for link in self.path(source, target))
-        joined = self._prefixed(source)
-        for link in links:
-            ours = [f"{link.source}__{c}" for c in self.tables[link.source].keys[link.key]]
-            theirs = [self.column(link.target, c) for c in self.tables[link.target].keys[link.key]]
-            other = self._prefixed(link.target).withColumns(dict(zip(ours, theirs, strict=True)))
-            joined = lookup(joined, other, ours)
-        return joined
+
+        def with_all_beyond(table: str) -> DataFrame:
+            rows = self.tables[table].rows
+            joined = rows.select(*star(rows, prefix=f"{table}__"))
+            for _, key, target in (link for link in links if link.source == table):
+                ours = [f"{table}__{name}" for name in self.tables[table].keys[key]]
+                theirs = [self.column(target, name) for name in self.tables[target].keys[key]]
+                other = with_all_beyond(target).withColumns(dict(zip(ours, theirs, strict=True)))
+                joined = lookup(joined, other, ours)
+            return joined
+
+        return with_all_beyond(source)
 
     def widen(
         self, source: str, prefixes: Mapping[str, str], exclude: Mapping[str, Names] | None = None
@@ -102,7 +111,3 @@ class JoinGraph:
             for name in choose_columns(self.tables[table].rows, exclude=left_out.get(table, ()))
         ]
         return self.join(source, prefixes).select(*columns)
-
-    def _prefixed(self, table: str) -> DataFrame:
-        rows = self.tables[table].rows
-        return rows.select(*star(rows, prefix=f"{table}__"))

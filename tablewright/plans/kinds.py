@@ -94,6 +94,10 @@ class Stored(Kind, ABC):
     def table_layout(self) -> Layout:
         return self.layout
 
+    def table_schema(self, batch: DataFrame) -> StructType:
+        """The columns of a table that stores such batches."""
+        return batch.schema
+
     def wanted(self, start: datetime, execution_time: datetime) -> Period:
         """The time that the table should cover after a run."""
         end = execution_time if self.allow_partials else self.unit.floor(execution_time)
@@ -272,9 +276,12 @@ class History(Stored):
     layout: Layout = HISTORY_LAYOUT
     restatable: bool = False
 
+    def table_schema(self, batch: DataFrame) -> StructType:
+        return history_schema(batch, self.tracking)
+
     def fit(self, table: Table, batch: DataFrame, run: Run) -> DataFrame:
         if table.exists:
-            migrate(table, history_schema(batch, self.tracking), self.on_schema_change)
+            migrate(table, self.table_schema(batch), self.on_schema_change)
         return batch
 
     def write(self, table: Table, batch: DataFrame, run: Run) -> None:

@@ -45,6 +45,18 @@ class _HeldBackError(Exception):
     """A model was not built because one of its inputs failed."""
 
 
+def _split_by_readiness(
+    model: Model, due: Sequence[Period], awaited: Sequence[Period]
+) -> tuple[list[Period], list[Period]]:
+    """Cut the due periods into batches: those that can run now, and those that have to wait."""
+    kind, ready, waiting = model.kind, [], []
+    for batch in (part for period in due for part in period.batches(kind.unit, kind.batch_size)):
+        is_blocked = batch.without(awaited) != [batch] or (waiting and kind.needs_order)
+        can_run = not is_blocked and (model.is_ready is None or model.is_ready(batch))
+        (ready if can_run else waiting).append(batch)
+    return ready, waiting
+
+
 class Project:
     """Models, the sources that they read, and the warehouse that holds their tables.
 
@@ -202,17 +214,16 @@ class Project:
         if not isinstance(kind, Stored):
             return _Build(self._check_unstored(model, Period(self.start, now)), awaited)
 
-        progress = self.table(model.name).progress
-        due = kind.due(kind.wanted(self.start, now), progress.done)
-        batches = [batch for period in due for batch in period.batches(kind.unit, kind.batch_size)]
-        ready: list[Period] = []
-        waiting: list[Period] = []
-        for batch in batches:
-            is_blocked = batch.without(awaited) != [batch] or (waiting and kind.needs_order)
-            can_run = not is_blocked and (model.is_ready is None or model.is_ready(batch))
-            (ready if can_run else waiting).append(batch)
+        table = self.table(model.name)
+        due = kind.due(kind.wanted(self.start, now), table.progress.done)
+        ready, waiting = _split_by_readiness(model, due, awaited)
         if ready and kind.lookback:
-            progress.withdraw(due)
+            # Should the run stop, the units that it looks back at must still be due.
+            table.progress.withdraw(due)
+        if not ready and not table.exists:
+            # Dependents and views need the table even before its first unit is complete.
+            nothing = self._evaluate(model, Run(self.spark, Period(now, now), now))
+            table.create(kind.table_schema(nothing))
         return _Build(self._load(model, ready, now), waiting)
 
     def _check_unstored(self, model: Model, period: Period) -> list[Load]:

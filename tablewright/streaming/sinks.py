@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewright.expressions import Names, Schema
 from tablewright.operators.history import Tracking
 from tablewright.operators.maintenance import Merge
-from tablewright.session import session_settings
+from tablewright.session import is_local, parallelism, session_settings
 from tablewright.tables import Table, add_totals, extend_history, overwrite_partitions, upsert
 from tablewright.tables.batches import Writer, apply_once
 
@@ -46,7 +46,7 @@ class TableSink:
     """Whether writing a batch twice is harmless, which spares a staging copy."""
     output_mode: str = "append"
     state_partitions: int | None = None
-    """Fixed when a stream first starts; by default the number of cores in the cluster."""
+    """Fixed when a stream first starts; by default at least one for each core."""
 
     def after(self, transform: Callable[[DataFrame], DataFrame]) -> TableSink:
         """The same sink behind a transformation of each batch, which may be any batch query."""
@@ -65,7 +65,8 @@ class TableSink:
         spark = stream.sparkSession
         writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self.receive)
         writer = writer.trigger(**trigger) if trigger else writer
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
+        width = spark.sparkContext.defaultParallelism if is_local(spark) else parallelism(spark)
+        partitions = self.state_partitions or width
         checkpoint = f"{self.table.warehouse.location}/_streams/{self.table.name}"
         with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             return writer.start(checkpointLocation=checkpoint)

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from tablewright.errors import SchemaError
 from tablewright.expressions import Schema, as_schema, quoted
 from tablewright.operators.columns import conform, same_type
 from tablewright.operators.evolution import DEFAULT_POLICY, SchemaPolicy, carry_rows
@@ -25,6 +26,9 @@ def migrate(table: Table, schema: Schema, policy: SchemaPolicy = DEFAULT_POLICY)
     resolved = policy.resolve(stored, as_schema(schema), table.name)
     if same_type(stored, resolved):
         return False
+    needed = {*table.layout.partitioning_columns, *table.layout.cluster_by} - set(resolved.names)
+    if needed:
+        raise SchemaError(f"{table.name} is laid out by {sorted(needed)}, which cannot be dropped")
     definition = Definition(resolved, table.layout, table.docs)
     kept = {column.name: column.dataType for column in resolved}
     if all(c.name in kept and same_type(c.dataType, kept[c.name]) for c in stored):

@@ -57,6 +57,11 @@ def test_migration_keeps_widened_values_and_can_be_repeated(table, frame):
     assert bag(table.read()) == bag([(None, 1, None, day(1)), (1, 2**40, "x", day(2))])
 
 
+def test_a_column_that_the_layout_needs_cannot_be_dropped(table):
+    with pytest.raises(SchemaError, match="laid out by"):
+        migrate(table, "kept INT", ALLOW_ALL_CHANGES)
+
+
 def test_adding_a_column_rewrites_no_file(table, frame):
     files = data_files(table)
     migrate(table, f"added INT, {OLD}")

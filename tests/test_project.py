@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright import Environment, Layout, Model, Period, Project, audits, model
+from tablewright import Environment, Layout, Model, Period, Project, Unit, audits, model
 from tablewright.errors import AuditError, RestatementError, RunError, SchemaError
 from tablewright.operators.evolution import IGNORE_ALL_CHANGES
 from tablewright.operators.history import ByColumn
@@ -55,6 +55,12 @@ def test_a_run_computes_only_complete_missing_days_and_a_second_run_nothing(proj
     assert values(plan.read("total"), "v") == [21]
 
 
+def test_a_table_is_empty_until_its_first_unit_is_complete(project, warehouse):
+    prod = Environment(warehouse, "prod")
+    project(copy_of_events(TimeRange("d", unit=Unit.MONTH)), total).run(at(9), publish_to=prod)
+    assert (prod.read("copy").count(), values(prod.read("total"), "v")) == (0, [None])
+
+
 def test_lookback_acts_only_when_something_is_missing(project):
     plan = project(copy_of_events(TimeRange("d", lookback=2)))
     plan.run(at(5))
