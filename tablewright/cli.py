@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments, by default the process's own, name."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     options = _parser().parse_args(arguments)
     options.run(options)

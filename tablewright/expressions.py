@@ -22,18 +22,22 @@ Schema = StructType | str
 
 
 def as_column(expression: Expression) -> Column:
+    """A column as it is, and text as the SQL expression that it spells."""
     return F.expr(expression) if isinstance(expression, str) else expression
 
 
 def as_list(values: Expression | Iterable[Expression]) -> list:
+    """One name or column as a list of one, and several as a list."""
     return [values] if isinstance(values, str | Column) else list(values)
 
 
 def as_pairs(keys: KeyPairs) -> dict[str, str]:
+    """The name of each key column on one side, mapped to its name on the other."""
     return dict(keys) if isinstance(keys, Mapping) else {name: name for name in as_list(keys)}
 
 
 def as_schema(schema: Schema) -> StructType:
+    """A schema as it is, and DDL text parsed."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 

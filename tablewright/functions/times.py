@@ -28,31 +28,38 @@ _SECONDS_TEXT_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 
 def timestamp_literal(value: TimeLike) -> Column:
+    """An instant as a constant. ``lit`` would read it in the machine's time zone."""
     return F.expr(f"TIMESTAMP_NTZ '{instant(value).isoformat(' ')}'")
 
 
 def from_epoch_seconds(seconds: Expression) -> Column:
+    """The timestamp that lies a number of seconds after the epoch."""
     return F.timestamp_add("SECOND", as_column(seconds), timestamp_literal(EPOCH))
 
 
 def from_epoch_millis(millis: Expression) -> Column:
+    """The timestamp that lies a number of milliseconds after the epoch."""
     return F.timestamp_add("MILLISECOND", as_column(millis), timestamp_literal(EPOCH))
 
 
 def from_epoch_micros(micros: Expression) -> Column:
+    """The timestamp that lies a number of microseconds after the epoch."""
     return F.timestamp_add("MICROSECOND", as_column(micros), timestamp_literal(EPOCH))
 
 
 def epoch_micros(timestamp: Expression) -> Column:
+    """The whole microseconds from the epoch to a timestamp."""
     since_epoch = as_column(timestamp) - timestamp_literal(EPOCH)
     return whole_div(since_epoch, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def epoch_millis(timestamp: Expression) -> Column:
+    """The whole milliseconds from the epoch to a timestamp."""
     return floor_div(epoch_micros(timestamp), 1_000)
 
 
 def epoch_seconds(timestamp: Expression) -> Column:
+    """The whole seconds from the epoch to a timestamp."""
     return floor_div(epoch_micros(timestamp), 1_000_000)
 
 

@@ -53,6 +53,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a raw table lies in a data folder."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

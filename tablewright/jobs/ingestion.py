@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +15,8 @@ from tablewright.jobs.datasets import (
     read_table,
     table_path,
 )
-from tablewright.operators.rows import union_all
-from tablewright.session import checkpoint, concurrently
+from tablewright.operators.rows import distinct_pages, union_all
+from tablewright.session import Result, checkpoint, concurrently
 from tablewright.sources import csv, loader
 from tablewright.sources.external import ExternalTable
 from tablewright.sources.jdbc import Database
@@ -70,7 +73,7 @@ def csv_malformed_files(spark: SparkSession, data_dir: str) -> DataFrame:
             records = csv.parse_text(csv_folder(lines, folder), names, layout, accepted=files)
             warehouse.table(plain_name(folder)).replace(records)
 
-    concurrently(spark, load, _names_in(accepted, "folder"), _TABLES_AT_ONCE)
+    _load_each(accepted, "folder", load)
     loaded = "if(malformed_count = 0, record_count, 0) AS loaded_count"
     return report.drop("header").selectExpr("*", loaded)
 
@@ -100,8 +103,7 @@ def loader_child_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         overwrite_range(table, own.select(*columns), FIRST_QUARTER)
         return table.read()
 
-    lists = _names_in(rows.filter("parent_id IS NOT NULL"), "table_name")
-    stored = concurrently(spark, load, lists, _TABLES_AT_ONCE)
+    stored = _load_each(rows.filter("parent_id IS NOT NULL"), "table_name", load)
     return union_all(stored or [children.select(*columns)])
 
 
@@ -117,6 +119,8 @@ def warehouse_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read_period(spark, "purchases", "transaction_timestamp", FROM_FEBRUARY)
 
 
-def _names_in(rows: DataFrame, column: str) -> list[str]:
-    """The names of the data sets in a landing table, each of which gets a table of its own."""
-    return sorted(rows.agg(F.collect_set(column)).first()[0])
+def _load_each(rows: DataFrame, data_set: str, load: Callable[[str], Result]) -> list[Result]:
+    """Load every data set that a column of a landing table names, several at a time."""
+    pages = distinct_pages(rows, data_set)
+    loaded = (concurrently(rows.sparkSession, load, names, _TABLES_AT_ONCE) for names in pages)
+    return list(chain.from_iterable(loaded))

@@ -24,6 +24,8 @@ _WIDENING_CHAINS = (
 
 
 class OnChange(StrEnum):
+    """The ways to respond to a schema change."""
+
     ERROR = "error"
     """Refuse the change and leave the table as it is."""
     WARN = "warn"
@@ -47,9 +49,9 @@ class SchemaPolicy:
 
     def resolve(self, stored: T.StructType, wanted: T.StructType, subject: str) -> T.StructType:
         """The schema that a table may take on, after refusing or warning as the policy says."""
-        review = _Review(self)
-        resolved = review.struct(stored, wanted, prefix="")
-        findings = [(self.additive, review.additive), (self.destructive, review.destructive)]
+        found = _Comparison(self)
+        resolved = found.struct(stored, wanted, prefix="")
+        findings = [(self.additive, found.additive), (self.destructive, found.destructive)]
         refused = [c for action, changes in findings if action == OnChange.ERROR for c in changes]
         if refused:
             raise SchemaError(f"The schema policy of {subject} refuses to {', '.join(refused)}")
@@ -86,7 +88,7 @@ def _by_name(struct: T.StructType) -> dict[str, T.StructField]:
 
 
 @dataclass
-class _Review:
+class _Comparison:
     """Walks two schemas side by side, noting each change and leaving out the ignored ones."""
 
     policy: SchemaPolicy

@@ -20,7 +20,7 @@ from tablewright.functions.predicates import comparable
 from tablewright.functions.times import timestamp_literal, utc_timestamp
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import last_known, scan
-from tablewright.operators.rows import Order, deduplicate, refuse_repeats, union_all
+from tablewright.operators.rows import Order, deduplicate, distinct_pages, refuse_repeats, union_all
 from tablewright.periods import EPOCH, TimeLike
 from tablewright.session import checkpoint
 
@@ -70,15 +70,10 @@ class Tracking(ABC):
         self, snapshots: DataFrame, after: datetime | None = None
     ) -> Iterator[list[datetime]]:
         """The times of the snapshots later than ``after``, in order, one list per merge."""
-        times = snapshots.select(self._taken_at(snapshots).alias("at")).dropna()
-        while True:
-            later = times if after is None else times.filter(F.col("at") > timestamp_literal(after))
-            page = [row.at for row in later.distinct().orderBy("at").take(SNAPSHOTS_PER_MERGE)]
-            if page:
-                yield page
-            if len(page) < SNAPSHOTS_PER_MERGE:
-                return
-            after = page[-1]
+        taken_at = self._taken_at(snapshots)
+        if after is not None:
+            snapshots = snapshots.filter(taken_at > timestamp_literal(after))
+        return distinct_pages(snapshots, taken_at, SNAPSHOTS_PER_MERGE)
 
     def build(self, snapshots: DataFrame) -> DataFrame:
         """The whole history of a series of snapshots."""

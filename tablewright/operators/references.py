@@ -31,6 +31,8 @@ class KeyedTable:
 
 
 class Link(NamedTuple):
+    """A join from one table to another, in which the key is unique."""
+
     source: str
     key: str
     target: str

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, TimestampNTZType
 
 from tablewright.errors import SchemaError
 from tablewright.expressions import Expression, Names, Schema, as_column, as_list, as_schema, quoted
 from tablewright.functions.predicates import is_not_true
+from tablewright.functions.times import timestamp_literal
 from tablewright.session import parallelism
 
 Order = Column | str | Sequence[Column | str]
@@ -34,6 +35,21 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).select(F.inline(F.lit(None).cast(ArrayType(as_schema(schema))))).limit(0)
 
 
+def distinct_pages(rows: DataFrame, value: Expression, size: int = 1_000) -> Iterator[list]:
+    """The distinct non-null values of an expression in order, fetched ``size`` at a time.
+
+    This is for values that each stand for a job of their own, such as extracts or data sets.
+    """
+    known = rows.select(as_column(value).alias("value")).dropna()
+    is_time = isinstance(known.schema[0].dataType, TimestampNTZType)
+    remaining = known
+    while page := [row.value for row in remaining.distinct().orderBy("value").take(size)]:
+        yield page
+        if len(page) < size:
+            return
+        remaining = known.filter(known.value > (timestamp_literal if is_time else F.lit)(page[-1]))
+
+
 def union_all(parts: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right, fill_missing), parts)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.expressions import Expression, Names, as_column, as_list
 from tablewright.functions.times import SlotCalendar
 from tablewright.operators.joins import lookup
+from tablewright.operators.maintenance import totals
 from tablewright.operators.rows import expand_range
 from tablewright.periods import Period
 
@@ -46,29 +47,15 @@ def split_into_slots(ranges: DataFrame, unit: Expression, alignment: Expression)
     return slots.withColumns(bounds).drop("_slot")
 
 
-def _due_runs(
-    schedules: DataFrame, covered: DataFrame, keys: list[str], unit: str, lookback: Expression
+def _coverage_changes(
+    wanted: DataFrame, covered: DataFrame, keys: list[str], calendar: SlotCalendar
 ) -> DataFrame:
-    """The schedules' other columns with each run of due slots: ``_from``, ``_until``, ``reason``.
+    """The slots ``_from`` which a key's slots begin (+1) or cease (-1) to be covered or settled.
 
-    Works on the ends of ranges, never on single slots. After the aggregation a key has at most one
-    row per slot of its calendar, however many ranges were logged for it.
+    A slot is settled if the one that lies its lookback later is covered. The result has at most
+    one row per slot of a key's calendar, however many ranges were logged for it.
     """
-    calendar = SlotCalendar(unit)
-    start, end = F.col("start_ts"), F.col("end_ts")
-    limits = {
-        "_first": calendar.containing(start),
-        "_stop": calendar.containing(end),
-        "_lookback": F.greatest(as_column(lookback), F.lit(0)),
-    }
-    wanted = schedules.withColumns(limits).drop("start_ts", "end_ts").filter("_first < _stop")
-    filled = {
-        "_low": F.greatest(calendar.first_from(start), "_first"),
-        "_high": F.least(calendar.containing(end), "_stop"),
-    }
-    done = lookup(covered.select(*keys, start, end), wanted, keys, "inner").withColumns(filled)
 
-    # A slot is "settled" if the one that lies its lookback later is covered.
     def points(rows: DataFrame, *changes: tuple[str, int, int]) -> DataFrame:
         listed = ", ".join(
             f"({slot} AS _from, {covers} AS _covers, {settles} AS _settles)"
@@ -76,15 +63,37 @@ def _due_runs(
         )
         return rows.select(*wanted.columns, F.expr(f"inline(array({listed}))"))
 
-    changes = points(wanted, ("_first", 0, 0), ("_stop", 0, 0)).unionByName(
-        points(
-            done.filter("_low < _high"),
-            ("_low", 1, 0),
-            ("_high", -1, 0),
-            ("greatest(_low - _lookback, _first)", 0, 1),
-            ("greatest(_high - _lookback, _first)", 0, -1),
-        )
+    start, end = F.col("start_ts"), F.col("end_ts")
+    filled = {
+        "_low": F.greatest(calendar.first_from(start), "_first"),
+        "_high": F.least(calendar.containing(end), "_stop"),
+    }
+    done = lookup(covered.select(*keys, start, end), wanted, keys, "inner").withColumns(filled)
+    range_ends = points(
+        done.filter("_low < _high"),
+        ("_low", 1, 0),
+        ("_high", -1, 0),
+        ("greatest(_low - _lookback, _first)", 0, 1),
+        ("greatest(_high - _lookback, _first)", 0, -1),
     )
+    calendar_ends = points(wanted, ("_first", 0, 0), ("_stop", 0, 0))
+    return totals(calendar_ends.unionByName(range_ends), [*wanted.columns, "_from"])
+
+
+def _due_runs(
+    schedules: DataFrame, covered: DataFrame, keys: list[str], unit: str, lookback: Expression
+) -> DataFrame:
+    """The schedules' other columns with each run of due slots: ``_from``, ``_until``, ``reason``.
+
+    Works on the ends of ranges, so covered slots are never listed one by one.
+    """
+    calendar = SlotCalendar(unit)
+    limits = {
+        "_first": calendar.containing(F.col("start_ts")),
+        "_stop": calendar.containing(F.col("end_ts")),
+        "_lookback": F.greatest(as_column(lookback), F.lit(0)),
+    }
+    wanted = schedules.withColumns(limits).drop("start_ts", "end_ts").filter("_first < _stop")
     by_key = Window.partitionBy(*keys)
     in_order = by_key.orderBy("_from")
     states = {
@@ -93,8 +102,7 @@ def _due_runs(
         "_is_settled": F.sum("_settles").over(in_order) > 0,
     }
     return (
-        changes.groupBy(*wanted.columns, "_from")
-        .agg(F.sum("_covers").alias("_covers"), F.sum("_settles").alias("_settles"))
+        _coverage_changes(wanted, covered, keys, calendar)
         .withColumns(states)
         .filter("_until IS NOT NULL")
         .withColumn("_any_missing", F.max("_is_missing").over(by_key))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import datetime, timedelta
+from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.functions.times import floor_time
+from tablewright.operators.rows import distinct_pages
 from tablewright.operators.timerange import TimeColumn, filter_time_range
 from tablewright.periods import END_OF_TIME, EPOCH, Period, TimeLike, Unit, instant
 from tablewright.tables.layout import Partition
@@ -116,10 +117,9 @@ def apply_in_order(
     start = start if unit is None else floor_time(start, unit)
     last = last_batch_time(table)
     recent = rows if last is None else filter_time_range(rows, column, Period(last, END_OF_TIME))
-    starts = recent.agg(F.sort_array(F.collect_set(start))).first()[0]
-    if not starts and not table.exists:
-        write(table, rows.limit(0))
-    for moment in starts:
+    for moment in chain.from_iterable(distinct_pages(recent, start)):
         end = moment + timedelta(microseconds=1) if unit is None else unit.shift(moment, 1)
         batch = filter_time_range(rows, column, Period(moment, end))
         apply_once(table, batch, batch_number(moment), write, repeatable=repeatable)
+    if not table.exists:
+        write(table, rows.limit(0))

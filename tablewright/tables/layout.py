@@ -60,6 +60,8 @@ class Layout:
     cluster_by: Names = ()
     """Files hold narrow, sorted ranges of these columns, so filters on them skip most files."""
     format: str = "parquet"
+    max_rows_per_file: int = 10_000_000
+    """Scans are split by bytes, so rows that compress to nearly nothing need a limit in rows."""
 
     def __post_init__(self) -> None:
         if self.grain not in (Unit.DAY, Unit.MONTH, Unit.YEAR):
@@ -96,7 +98,11 @@ class Layout:
 
     @property
     def file_options(self) -> dict[str, str]:
-        return {"partitionOverwriteMode": "dynamic", **_LOSSLESS_OPTIONS.get(self.format, {})}
+        return {
+            "partitionOverwriteMode": "dynamic",
+            "maxRecordsPerFile": str(self.max_rows_per_file),
+            **_LOSSLESS_OPTIONS.get(self.format, {}),
+        }
 
     def partition_values(self, schema: T.StructType) -> dict[str, Column]:
         """The catalog table's partition columns, as expressions over the table's own."""
@@ -178,6 +184,7 @@ def partition_of(values: Row) -> Partition:
 
 
 def parse_partition(partition: Partition) -> dict[str, str | None]:
+    """The value of each partition column, as text."""
     parts = (part.split("=", 1) for part in partition.split("/"))
     return {name: None if value == NULL_VALUE else value for name, value in parts}
 

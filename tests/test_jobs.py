@@ -1,5 +1,7 @@
 """Every job against the plain SQL statement of its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tablewright.errors import RunError
@@ -12,9 +14,23 @@ JOBS = all_jobs()
 STATED = sorted(name for name in JOBS if expected_sql(name))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_data_dir):
+    """The selected comparisons, run side by side because each job leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, odd_data_dir), expected_sql(name), odd_data_dir)
+
+    tests = [t for t in request.session.items if t.function is test_job_matches_its_sql]
+    with ThreadPoolExecutor(4) as pool:
+        names = (test.callspec.params["name"] for test in tests)
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, odd_data_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_data_dir), expected_sql(name), odd_data_dir)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_a_stopped_restaurant_run_resumes(spark, data_dir, tmp_path, monkeypatch):

@@ -49,6 +49,11 @@ def test_one_per_key_refuses_repeats_even_if_only_counted(frame):
         rows.one_per_key(frame("k INT, v INT", (1, 1), (1, 1)), "k").count()
 
 
+def test_distinct_values_come_in_ordered_pages(frame):
+    names = frame("name STRING", *zip(["d", "b", None, "a", "b", "c"]))
+    assert list(rows.distinct_pages(names, "name", size=2)) == [["a", "b"], ["c", "d"]]
+
+
 def test_union_common_leaves_out_a_column_of_another_type(frame):
     first = frame("b INT, t INT, a INT, x INT", (1, 0, 2, 0), (1, 0, 2, 0))
     second = frame("a INT, t STRING, b INT", (4, "0", 3))

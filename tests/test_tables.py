@@ -209,6 +209,12 @@ def test_documentation_reaches_the_catalog(spark, warehouse, frame):
     assert spark.sql(f"SHOW TBLPROPERTIES {table.qualified_name} ('team')").first().value == "data"
 
 
+def test_copies_are_spread_over_files_by_their_number(spark, warehouse):
+    table = warehouse.table("t", Layout(max_rows_per_file=100))
+    table.replace(spark.range(300, numPartitions=1).selectExpr("'copy' AS v"))
+    assert len(data_files(table)) == 3
+
+
 def test_bucketed_partitions_confine_an_upsert(spark, warehouse, frame):
     table = warehouse.table("t", Layout(bucket_by="id", buckets=4))
     table.replace(spark.range(100).withColumn("v", F.lit(0)))
