@@ -101,8 +101,8 @@ def customer_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def waiter_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per waiter and day, loaded in audited batches of ten days."""
-    project = _revenue_project(spark, data_dir, models.waiter_revenue_by_day)
-    return _build(project, "waiter_revenue_by_day")
+    batched = models.waiter_revenue_by_day.with_kind(TimeRange("event_date", batch_size=10))
+    return _build(_revenue_project(spark, data_dir, batched), "waiter_revenue_by_day")
 
 
 def customer_revenue_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +115,8 @@ def customer_revenue_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_waiters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten waiters with the most revenue on the latest day, as a view of the daily table."""
-    daily = models.waiter_revenue_by_day.with_kind(TimeRange("event_date"))
-    return _build(_revenue_project(spark, data_dir, daily, models.top_waiters), "top_waiters")
+    project = _revenue_project(spark, data_dir, models.waiter_revenue_by_day, models.top_waiters)
+    return _build(project, "top_waiters")
 
 
 def marketing_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def customer_revenue_by_day(priced_orders: DataFrame) -> DataFrame:
     return priced_orders.groupBy("customer_id", "event_date").agg(F.expr("sum(revenue) revenue"))
 
 
-@model(TimeRange("event_date", batch_size=10), audits=[audits.number_of_rows(0).non_blocking()])
+@model(TimeRange("event_date"), audits=[audits.number_of_rows(0).non_blocking()])
 def waiter_revenue_by_day(priced_orders: DataFrame) -> DataFrame:
     """Revenue per waiter and day."""
     return priced_orders.groupBy("waiter_id", "event_date").agg(F.expr("sum(revenue) revenue"))

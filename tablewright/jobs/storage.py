@@ -178,8 +178,9 @@ def version_promote_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
             for environment in (prod, dev)
         ]
 
-    old.run(FIRST_QUARTER.end, publish_to=prod)
-    new.run(FIRST_QUARTER.end, publish_to=dev)
+    concurrently(spark, lambda project: project.run(FIRST_QUARTER.end), [old, new], workers=2)
+    old.publish(prod)
+    new.publish(dev)
     stages = shown_at("planned")
     new.publish(prod)
     stages += shown_at("promoted")

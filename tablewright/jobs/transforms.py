@@ -165,6 +165,6 @@ def unnest_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             "meta.owner",
             "array_size(meta.tags) AS tag_count",
             "get(parents, 0) AS first_parent",
-            "to_json(spec) AS spec_json",
+            "to_json(struct(spec.*)) AS spec_json",
         )
     )
