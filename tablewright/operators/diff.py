@@ -23,6 +23,8 @@ FEW_TABLE_VERSIONS = 100_000
 # Up to this limit, Spark cuts each task's rows to the limit before it shuffles them.
 MAX_SAMPLES = 1_000
 
+_COLUMN_REPORT = "column_name STRING, change_kind STRING, mismatches BIGINT, pct_match DOUBLE"
+
 
 class TableDiff:
     """The differences between a source and a target table whose rows pair by a key.
@@ -106,7 +108,7 @@ class TableDiff:
         """One row per non-key column: its ``change_kind`` and, if compared, how well it matches."""
 
         def report(name: str) -> Column:
-            mismatches, share = F.lit(None).cast("long"), F.lit(None).cast("double")
+            mismatches, share = F.lit(None), F.lit(None)
             if name in self.compared:
                 matches = F.count_if(quoted(f"{name}_matches"))
                 mismatches = F.count("*") - matches
@@ -119,6 +121,7 @@ class TableDiff:
             )
 
         reports = F.array(*map(report, {**self._source_types, **self._target_types}))
+        reports = reports.cast(f"array<struct<{_COLUMN_REPORT}>>")
         paired = self.rows.filter("s_exists AND t_exists")
         return paired.agg(F.count("*"), reports.alias("reports")).select(F.inline("reports"))
 

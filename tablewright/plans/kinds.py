@@ -21,7 +21,12 @@ from tablewright.operators.timerange import TimeColumn
 from tablewright.periods import Period, Unit, span, unite
 from tablewright.tables import writes
 from tablewright.tables.batches import apply_once, batch_number
-from tablewright.tables.history import HISTORY_LAYOUT, extend_history, history_schema
+from tablewright.tables.history import (
+    HISTORY_LAYOUT,
+    conform_snapshots,
+    extend_history,
+    history_schema,
+)
 from tablewright.tables.layout import Layout
 from tablewright.tables.migration import migrate
 from tablewright.tables.progress import Progress
@@ -280,9 +285,10 @@ class History(Stored):
         return history_schema(batch, self.tracking)
 
     def fit(self, table: Table, batch: DataFrame, run: Run) -> DataFrame:
-        if table.exists:
-            migrate(table, self.table_schema(batch), self.on_schema_change)
-        return batch
+        if not table.exists:
+            return batch
+        migrate(table, self.table_schema(batch), self.on_schema_change)
+        return conform_snapshots(batch, table, self.tracking)
 
     def write(self, table: Table, batch: DataFrame, run: Run) -> None:
         extend_history(table, batch, self.tracking, taken_at=run.execution_time)

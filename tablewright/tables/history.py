@@ -39,6 +39,14 @@ def history_schema(snapshots: DataFrame, tracking: Tracking) -> StructType:
     )
 
 
+def conform_snapshots(snapshots: DataFrame, table: Table, tracking: Tracking) -> DataFrame:
+    """Snapshots with exactly the columns that a stored history keeps, and their time."""
+    bookkeeping = (tracking.validity.start, tracking.validity.end, CLOSED_BY)
+    kept = {c.name: c for c in table.schema if c.name not in bookkeeping}
+    time = {c.name: c for c in snapshots.schema if c.name == tracking.snapshot_time}
+    return conform(snapshots, StructType(list((kept | time).values())))
+
+
 def read_history(table: Table) -> DataFrame:
     """All versions in a stored history, without the column that it is partitioned by."""
     return table.read().drop(CLOSED_BY)
@@ -75,4 +83,4 @@ def _merge(
         stored = table.read() if tracking.reads_closed_versions else table.read_partitions(replaced)
     closed_by = F.when(~tracking.validity.is_open(), batch_number(times[-1]))
     versions = tracking.advance(stored, snapshots, times).withColumn(CLOSED_BY, closed_by)
-    table.rewrite(conform(versions, table.schema), replaced)
+    table.rewrite(versions, replaced)

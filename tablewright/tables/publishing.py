@@ -49,6 +49,8 @@ def write_audit_publish_periods(
     workers: int = 4,
 ) -> dict[Period, AuditResults]:
     """Reload several periods from one scan, each only if its own rows pass the blocking audits."""
+    if not periods:
+        return {}
     time, numbers = table.time_column, range(len(periods))
     number = case_when((time.claimed_by(periods[n], rows.schema), str(n)) for n in numbers)
     numbered = rows.filter(time.claimed_by(span(periods), rows.schema)).withColumn("_batch", number)

@@ -73,6 +73,10 @@ def test_empty_tables_have_no_shares(frame):
     assert (summary.s_count, summary.full_match_pct) == (0, None)
 
 
+def test_tables_of_keys_alone_have_no_columns_to_report(frame):
+    assert TableDiff(frame("k INT", (1,)), frame("k INT"), "k").columns().isEmpty()
+
+
 def test_multiset_diff_counts_copies_and_sees_into_maps(frame):
     schema = "m MAP<STRING, INT>, s STRING"
     expected = frame(schema, ({"a": 1, "b": 2}, None), ({"a": 1, "b": 2}, None), ({}, ""))

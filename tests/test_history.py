@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tablewright.errors import SchemaError
 from tablewright.operators import history
 from tablewright.operators.history import ByColumn, ByTime, Validity
 from tablewright.periods import EPOCH
@@ -99,6 +100,13 @@ def test_an_empty_snapshot_closes_everything(frame, warehouse):
     assert bag(versions) == bag([(1, EPOCH, at(2)), (1, at(3), None)])
 
 
+def test_a_snapshot_with_other_columns_is_refused(frame, warehouse):
+    table, tracking = warehouse.table("h", HISTORY_LAYOUT), ByColumn("k")
+    extend_history(table, frame("k INT, v INT", (1, 1)), tracking, taken_at=at(1))
+    with pytest.raises(SchemaError, match="has the columns"):
+        extend_history(table, frame("k INT", (1,)), tracking, taken_at=at(2))
+
+
 def test_maps_are_compared_by_content(frame):
     menus = frame(
         "k INT, m MAP<STRING, INT>, d DATE",

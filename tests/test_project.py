@@ -189,6 +189,14 @@ def test_history_kind_dates_versions_by_execution_time(project):
     assert bag(versions) == bag([(1, EPOCH, at(3, 6)), (2, at(3, 6), None)])
 
 
+def test_history_keeps_its_values_when_schema_changes_are_ignored(project):
+    kind = History(ByColumn("k"), on_schema_change=IGNORE_ALL_CHANGES)
+    for number, columns in enumerate(["1 k, 2 v", "1 k, 2 v, 3 added", "1 k"], start=2):
+        plan = project(Model("copy", f"SELECT {columns}", kind))
+        plan.run(at(number))
+    assert bag(plan.read("copy").select("v", "valid_to")) == bag([(2, at(4)), (None, None)])
+
+
 def test_microbatch_equals_one_job_per_day(project):
     cut = {"events": "d"}
     together = "SELECT batch_day, sum(v) AS v FROM {events} GROUP BY batch_day"

@@ -236,6 +236,13 @@ def test_a_warehouse_is_found_again_by_a_new_catalog(spark, warehouse, table):
     assert data_files(reopened.table("u"))
 
 
+def test_progress_is_saved_on_file_systems_whose_rename_does_not_replace(table, monkeypatch):
+    monkeypatch.setattr(table.warehouse.folder, "_is_local", False)
+    for number in (1, 2):
+        table.progress.mark_done(Period(at(number), at(number + 1)))
+    assert table.progress.done == [Period(at(1), at(3))]
+
+
 def test_a_database_belongs_to_one_location(spark, warehouse, tmp_path):
     spaced = Warehouse(spark, str(tmp_path / "with space"))
     assert Warehouse(spark, spaced.location + "/").database == spaced.database
