@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +13,20 @@ from tablewright.expressions import Expression, as_column
 # The spellings of true, in lower case. All other text is false.
 TRUE_WORDS = ("true", "1", "t", "y", "yes", "on")
 
-_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME = "[ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+_NUMBER = "[+-]?([0-9]++[.]?[0-9]*+|[.][0-9]++)([eE][+-]?[0-9]+)?"
+
+# How a value of each family of types is written. Spark's casts accept much more, and guess.
+_TEXT_FORMS = (
+    (T.IntegralType, "[+-]?[0-9]+"),
+    (T.DecimalType, _NUMBER),
+    (T.FractionalType, f"{_NUMBER}|(?i:nan|[+-]?inf(inity)?)"),
+    (T.DateType, _DAY),
+    (T.TimestampNTZType, _DAY + _TIME),
+    (T.TimestampType, f"{_DAY}{_TIME}(Z|[+-][0-9]{{2}}:[0-9]{{2}})?"),
+    (T.DataType, "(?s:.*)"),
+)
 
 
 def text_is_true(text: Expression) -> Column:
@@ -19,18 +34,65 @@ def text_is_true(text: Expression) -> Column:
     return F.coalesce(F.lower(as_column(text)).isin(*TRUE_WORDS), F.lit(False))
 
 
+def parse_or_null(text: Column, target: T.DataType) -> Column:
+    """The value that text spells in exactly its type's form, without padding, or else null."""
+    form = next(form for family, form in _TEXT_FORMS if isinstance(target, family))
+    return F.when(text.rlike(rf"\A({form})\z"), text.try_cast(target))
+
+
+def parse_or_fail(text: Column, target: T.DataType, label: str) -> Column:
+    """Like :func:`parse_or_null`, but other text fails the job with a message naming it."""
+    return _or_fail(parse_or_null(text, target), text, target, label)
+
+
 def convert_or_null(value: Column, source: T.DataType, target: T.DataType) -> Column:
     """A value in another type, or null. Only exact ``yyyy-MM-dd`` text counts as a date."""
-    converted = value.try_cast(target)
-    if isinstance(source, T.StringType) and isinstance(target, T.DateType):
-        return F.when(value.rlike(_ISO_DAY), converted)
-    return converted
 
+    def convert(leaf: Column, old: T.DataType, new: T.DataType) -> Column:
+        is_day_text = isinstance(old, T.StringType) and isinstance(new, T.DateType)
+        return parse_or_null(leaf, new) if is_day_text else leaf.try_cast(new)
+
+    return _convert_leaves(value, source, target, convert)
 
-def convert_or_fail(value: Column, target: T.DataType, label: str) -> Column:
+
+def convert_or_fail(value: Column, source: T.DataType, target: T.DataType, label: str) -> Column:
     """A value in another type; one that does not fit fails the job with a message naming it."""
-    if isinstance(target, T.ArrayType | T.MapType | T.StructType):
-        return value.cast(target)
+    return _convert_leaves(
+        value, source, target, lambda leaf, _, new: _or_fail(leaf.try_cast(new), leaf, new, label)
+    )
+
+
+def _or_fail(converted: Column, value: Column, target: T.DataType, label: str) -> Column:
     complaint = f"Column {label} holds a value that is no {target.simpleString()}: "
     message = F.concat(F.lit(complaint), value.cast("string"))
-    return F.coalesce(value.try_cast(target), F.when(value.isNotNull(), F.raise_error(message)))
+    return F.coalesce(converted, F.when(value.isNotNull(), F.raise_error(message)))
+
+
+def _convert_leaves(
+    value: Column,
+    source: T.DataType,
+    target: T.DataType,
+    convert: Callable[[Column, T.DataType, T.DataType], Column],
+) -> Column:
+    """Convert inside structs, arrays and maps. Fields match by name, and absent ones are null."""
+
+    def inner(part: Column, old: T.DataType, new: T.DataType) -> Column:
+        match old, new:
+            case _ if old.simpleString() == new.simpleString():
+                return part
+            case T.NullType(), _:
+                return part.cast(new)
+            case T.StructType(), T.StructType():
+                given = {f.name.lower(): (part[f.name], f.dataType) for f in old}
+                absent = F.lit(None), T.NullType()
+                fields = (inner(*given.get(f.name.lower(), absent), f.dataType) for f in new)
+                named = (field.alias(name) for field, name in zip(fields, new.names))
+                return F.when(part.isNotNull(), F.struct(*named))
+            case T.ArrayType(), T.ArrayType():
+                return F.transform(part, lambda item: inner(item, old.elementType, new.elementType))
+            case T.MapType(), T.MapType():
+                part = F.transform_keys(part, lambda key, _: inner(key, old.keyType, new.keyType))
+                return F.transform_values(part, lambda _, v: inner(v, old.valueType, new.valueType))
+        return convert(part, old, new)
+
+    return inner(value, source, target)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,21 +19,58 @@ _ACCEPTED_VARIANTS = (
     (T.StructType | T.MapType, "OBJECT"),
     (T.DataType, "STRING"),
 )
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PATH_STEP = re.compile(r"""\.([^.\[]+)|\[['"]([^'"]*)['"]]|\[([0-9]+)]""")
 
 
 def parse_document(text: Expression) -> Column:
-    """JSON text as a variant, or null unless the text as a whole is one valid value."""
-    # Spark stops reading after the first value. Inside a list, trailing junk is an error too.
-    values = F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(",0]")))
-    is_single = F.array_size(values.try_cast("array<variant>")) == 2
-    return F.when(is_single, F.try_variant_get(values, "$[0]", "variant"))
+    """JSON text in the form that :func:`typed_member` reads.
+
+    It has no members unless the text as a whole is one valid value. Spark stops reading after the
+    first value, so the text is read inside a list and followed by an end marker, its own hash,
+    which it cannot contain. A variant cannot hold a repeated member, so such documents stay text.
+    """
+    own = as_column(text)
+    marker = F.sha2(own, 256)
+    listed = F.concat(F.lit("["), own, F.lit(',{"_end_":"'), marker, F.lit('"}]'))
+    checked = F.from_json(
+        F.concat(F.lit('{"list":'), listed, F.lit("}")),
+        T.StructType()
+        .add("list", T.ArrayType(T.StructType().add("_end_", T.StringType())))
+        .add("error", T.StringType()),
+        _STRICT_JSON | {"columnNameOfCorruptRecord": "error"},
+    )
+    is_valid = checked["error"].isNull() & (F.get(checked["list"], 1)["_end_"] == marker)
+
+    def document(values: Column) -> Column:
+        is_whole = F.try_variant_get(values, "$[1]._end_", "string") == marker
+        return F.struct(
+            F.when(is_whole, F.try_variant_get(values, "$[0]", "variant")).alias("variant"),
+            F.when(values.isNull() & is_valid, own).alias("text"),
+        )
+
+    return F.transform(F.array(F.try_parse_json(listed)), document)[0]
 
 
 def typed_member(document: Column, path: str, data_type: T.DataType) -> Column:
     """The member at a JSON path, or null if it is missing or of another JSON type.
 
-    Unlike ``from_json``, this neither turns numbers into text nor reads numbers out of text.
+    Unlike ``from_json``, this neither turns numbers into text nor reads numbers out of text. Of
+    repeated members the last counts.
     """
     accepted = next(kinds for family, kinds in _ACCEPTED_VARIANTS if isinstance(data_type, family))
-    member = F.try_variant_get(document, path, "variant")
+    in_variant = F.try_variant_get(document["variant"], path, "variant")
+    member = F.coalesce(in_variant, _member_of_text(document["text"], path))
     return F.when(F.schema_of_variant(member).rlike(f"^({accepted})"), member.try_cast(data_type))
+
+
+def _member_of_text(text: Column, path: str) -> Column:
+    """One member as a variant, read under a schema that skips all others."""
+    steps = [int(index) if index else a or b for a, b, index in _PATH_STEP.findall(path)]
+    schema: T.DataType = T.VariantType()
+    for step in reversed(steps):
+        schema = T.ArrayType(schema) if isinstance(step, int) else T.StructType().add(step, schema)
+    member = F.from_json(text, schema, _STRICT_JSON)
+    for step in steps:
+        member = F.get(member, step) if isinstance(step, int) else member[step]
+    return member

@@ -31,14 +31,15 @@ def masked_customers(registrations: DataFrame) -> DataFrame:
 
 @model(Full())
 def menu_items(csv_lines: DataFrame) -> DataFrame:
-    """The hand-kept menu, with the types that its values suggest."""
-    return parse_csv(csv_folder(csv_lines, "menu_items"))
+    """The hand-kept menu, with the types that its values suggest. Ids are codes, not numbers."""
+    names = ["id", "item_name", "item_group", "item_price"]
+    return parse_csv(csv_folder(csv_lines, "menu_items"), keep_text="id", default_names=names)
 
 
 items = Model(
     "items",
     """
-    SELECT string(id) AS item_id, item_name, item_group, double(item_price) AS item_price
+    SELECT id AS item_id, item_name, item_group, double(item_price) AS item_price
     FROM {menu_items}
     """,
     View(),

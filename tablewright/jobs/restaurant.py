@@ -22,7 +22,7 @@ from tablewright.jobs.datasets import (
 )
 from tablewright.operators.rows import literal_rows, union_all
 from tablewright.periods import TimeLike
-from tablewright.plans import Embedded, Load, Model, Project, TimeRange
+from tablewright.plans import Embedded, Load, Model, Project
 from tablewright.session import scratch_location
 from tablewright.tables import Environment, Warehouse, read_history
 
@@ -101,8 +101,8 @@ def customer_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def waiter_revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per waiter and day, loaded in audited batches of ten days."""
-    batched = models.waiter_revenue_by_day.with_kind(TimeRange("event_date", batch_size=10))
-    return _build(_revenue_project(spark, data_dir, batched), "waiter_revenue_by_day")
+    project = _revenue_project(spark, data_dir, models.waiter_revenue_by_day)
+    return _build(project, "waiter_revenue_by_day")
 
 
 def customer_revenue_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:

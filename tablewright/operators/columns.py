@@ -46,6 +46,7 @@ def star(rows: DataFrame, exclude: Names = (), prefix: str = "", suffix: str = "
 def conform(rows: DataFrame, schema: Schema, *, lenient: bool = False) -> DataFrame:
     """Exactly the columns of a schema, in its order and types; absent ones are null.
 
+    Fields of structs are matched by name in the same way, at any depth.
     A value that does not fit its declared type fails the job, or becomes null if ``lenient``.
     """
     declared = as_schema(schema)
@@ -58,11 +59,9 @@ def conform(rows: DataFrame, schema: Schema, *, lenient: bool = False) -> DataFr
         if found is None:
             return F.lit(None).cast(wanted.dataType)
         value = F.col(quoted(found.name))
-        if same_type(found.dataType, wanted.dataType):
-            return value
         if lenient:
             return convert_or_null(value, found.dataType, wanted.dataType)
-        return convert_or_fail(value, wanted.dataType, wanted.name)
+        return convert_or_fail(value, found.dataType, wanted.dataType, wanted.name)
 
     return rows.select(*map(value_for, declared)).toDF(*declared.names)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, FractionalType
 
@@ -20,11 +20,22 @@ from tablewright.session import checkpoint
 # Up to this many versions, the list of consecutive pairs is broadcast; beyond it, it is shuffled.
 FEW_TABLE_VERSIONS = 100_000
 
-# Up to this limit, Spark cuts each task's rows to the limit before it shuffles them.
-MAX_SAMPLES = 1_000
-
 _COLUMN_REPORT = "column_name STRING, change_kind STRING, mismatches BIGINT, pct_match DOUBLE"
 
+_ROW_TESTS = {
+    "s_count": "s_exists",
+    "t_count": "t_exists",
+    "join_count": "s_exists AND t_exists",
+    "s_only_count": "NOT t_exists",
+    "t_only_count": "NOT s_exists",
+    "full_match_count": "full_match",
+    "partial_match_count": "s_exists AND t_exists AND NOT full_match",
+}
+
+
+def _row_counts() -> list[Column]:
+    return [F.expr(f"count_if({test}) AS {name}") for name, test in _ROW_TESTS.items()]
+
 
 class TableDiff:
     """The differences between a source and a target table whose rows pair by a key.
@@ -80,15 +91,6 @@ class TableDiff:
         Shares are of the rows on both sides together, so a pair counts twice. Grouping ``by``
         leading key columns summarizes many pairs of tables in one job.
         """
-        counts = {
-            "s_count": "s_exists",
-            "t_count": "t_exists",
-            "join_count": "s_exists AND t_exists",
-            "s_only_count": "NOT t_exists",
-            "t_only_count": "NOT s_exists",
-            "full_match_count": "full_match",
-            "partial_match_count": "s_exists AND t_exists AND NOT full_match",
-        }
         shares = {
             "full_match_pct": "2 * full_match_count",
             "partial_match_pct": "2 * partial_match_count",
@@ -96,14 +98,26 @@ class TableDiff:
             "t_only_pct": "t_only_count",
             "one_sided_pct": "s_only_count + t_only_count",
         }
-        counted = self.rows.groupBy(*as_list(by)).agg(
-            *(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items())
-        )
+        counted = self.rows.groupBy(*as_list(by)).agg(*_row_counts())
         total = F.expr("s_count + t_count")
         return counted.withColumns(
             {name: F.try_divide(F.expr(rows) * 100.0, total) for name, rows in shares.items()}
         )
 
+    def overview(self) -> DataFrame:
+        """Per compared column its ``mismatches``, beside the counts of :meth:`summary`."""
+
+        def report(name: str) -> Column:
+            differs = F.expr(f"s_exists AND t_exists AND NOT {quoted(f'{name}_matches')}")
+            return F.struct(
+                F.lit(name).alias("column_name"), F.count_if(differs).alias("mismatches")
+            )
+
+        reports = F.array(*map(report, self.compared))
+        reports = reports.cast("array<struct<column_name STRING, mismatches BIGINT>>")
+        counted = self.rows.agg(reports.alias("reports"), *_row_counts())
+        return counted.select(F.inline("reports"), *_ROW_TESTS)
+
     def columns(self) -> DataFrame:
         """One row per non-key column: its ``change_kind`` and, if compared, how well it matches."""
 
@@ -130,12 +144,18 @@ class TableDiff:
 
         The types are 'source_only', 'target_only' and 'common_rows' (pairs that differ).
         """
-        if limit > MAX_SAMPLES:
-            raise ValueError(f"For more than {MAX_SAMPLES} rows of a type, filter the rows instead")
-        kind = "if(s_exists, if(t_exists, 'common_rows', 'source_only'), 'target_only')"
-        rank = F.row_number().over(Window.partitionBy("sample_type").orderBy(*self.keys))
-        differing = self.rows.filter("NOT full_match").selectExpr(f"{kind} AS sample_type", "*")
-        return differing.withColumn("_rank", rank).filter(f"_rank <= {limit}").drop("_rank")
+        tests = {
+            "source_only": _ROW_TESTS["s_only_count"],
+            "target_only": _ROW_TESTS["t_only_count"],
+            "common_rows": _ROW_TESTS["partial_match_count"],
+        }
+        return union_all(
+            self.rows.filter(test)
+            .orderBy(*map(quoted, self.keys))
+            .limit(limit)
+            .select(F.lit(kind).alias("sample_type"), "*")
+            for kind, test in tests.items()
+        )
 
     def _change(self, name: str) -> str:
         if name not in self._source_types:

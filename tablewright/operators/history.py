@@ -18,18 +18,21 @@ from pyspark.sql import functions as F
 from tablewright.expressions import Expression, KeyPairs, Names, as_column, as_list, as_pairs
 from tablewright.functions.predicates import comparable
 from tablewright.functions.times import timestamp_literal, utc_timestamp
-from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import last_known, scan
-from tablewright.operators.rows import Order, deduplicate, distinct_pages, refuse_repeats, union_all
+from tablewright.operators.rows import (
+    Order,
+    deduplicate,
+    distinct_pages,
+    latest_per_key,
+    one_per_key,
+    union_all,
+)
 from tablewright.periods import EPOCH, TimeLike
 from tablewright.session import checkpoint
 
 # A merge takes at most this many snapshots, which bounds the rows of a key in its window.
 SNAPSHOTS_PER_MERGE = 1_000
 
-# Up to this many versions per key, testing a fact against each is cheaper than sorting the facts.
-FEW_VERSIONS = 64
-
 
 @dataclass(frozen=True)
 class Validity:
@@ -69,10 +72,13 @@ class Tracking(ABC):
     def snapshot_times(
         self, snapshots: DataFrame, after: datetime | None = None
     ) -> Iterator[list[datetime]]:
-        """The times of the snapshots later than ``after``, in order, one list per merge."""
+        """The times of the snapshots later than ``after``, in order, one list per merge.
+
+        A row without a snapshot time is an error.
+        """
         taken_at = self._taken_at(snapshots)
         if after is not None:
-            snapshots = snapshots.filter(taken_at > timestamp_literal(after))
+            snapshots = snapshots.filter((taken_at > timestamp_literal(after)) | taken_at.isNull())
         return distinct_pages(snapshots, taken_at, SNAPSHOTS_PER_MERGE)
 
     def build(self, snapshots: DataFrame) -> DataFrame:
@@ -125,12 +131,7 @@ class Tracking(ABC):
         first, last = timestamp_literal(times[0]), timestamp_literal(times[-1])
         taken_at = self._taken_at(snapshots) if self.snapshot_time else first
         entries = snapshots.withColumn("_at", taken_at).filter(F.col("_at").between(first, last))
-        keys, order = as_list(self.key), self._order()
-        if order is None:
-            before = F.lag("_at").over(Window.partitionBy(*keys).orderBy("_at"))
-            entries = refuse_repeats(entries, before == F.col("_at"), keys)
-        else:
-            entries = deduplicate(entries, [*keys, "_at"], order)
+        entries = self._one_per_snapshot(entries, [*as_list(self.key), "_at"])
         if self.snapshot_time and not self.keep_snapshot_time:
             entries = entries.drop(self.snapshot_time)
         listed = "array(" + ", ".join(f"TIMESTAMP_NTZ '{time}'" for time in times) + ")"
@@ -188,8 +189,8 @@ class Tracking(ABC):
         )
         return ended.withColumn(start, starts_at)
 
-    def _order(self) -> Order | None:
-        return self.order_by
+    def _one_per_snapshot(self, entries: DataFrame, key: list[str]) -> DataFrame:
+        return one_per_key(entries, key, self.order_by)
 
     @abstractmethod
     def _mark_changes(self, timeline: DataFrame, columns: list[str]) -> DataFrame:
@@ -208,7 +209,8 @@ class Tracking(ABC):
 class ByTime(Tracking):
     """Opens a version when the source's own update time moves forward, at that time.
 
-    A null update time counts as the epoch.
+    A null update time counts as the epoch. Of a key's rows in one snapshot the latest updated is
+    taken; different rows that tie for that are refused, unless ``order_by`` chooses among them.
     """
 
     updated_at: str = "updated_at"
@@ -218,9 +220,10 @@ class ByTime(Tracking):
         """A returning key must not start before it was last closed, however old its update time."""
         return self.close_missing
 
-    def _order(self) -> Order:
-        tie_breaks = [] if self.order_by is None else as_list(self.order_by)
-        return [F.desc(self.updated_at), *tie_breaks]
+    def _one_per_snapshot(self, entries: DataFrame, key: list[str]) -> DataFrame:
+        if self.order_by is None:
+            return latest_per_key(entries, key, self.updated_at)
+        return deduplicate(entries, key, [F.desc(self.updated_at), *as_list(self.order_by)])
 
     def _mark_changes(self, timeline: DataFrame, columns: list[str]) -> DataFrame:
         stay = self._in_order
@@ -318,9 +321,9 @@ def point_in_time_join(
 ) -> DataFrame:
     """Add to each fact the columns of the version that was valid at its time ``at``.
 
-    The versions of a key must not overlap. If every key has few, each fact is tested against
-    those of its key. Otherwise facts and versions are sorted together and each fact takes the last
-    version before it, so a busy key with a long history never forms all its pairs.
+    Facts and versions are sorted together and each fact takes the last version before it, so a
+    busy key with a long history never forms all its pairs. Where versions overlap, each therefore
+    ends when the next starts. Of versions that start together, the one that ends last counts.
     """
     pairs = as_pairs(on)
     keys = list(pairs)
@@ -330,23 +333,15 @@ def point_in_time_join(
         F.struct(*added).alias("_version"),
     )
     versions = checkpoint(versions.dropna(subset=keys))
-    timed = facts.withColumn("_at", as_column(at))
-
-    def holds(version: Column) -> Column:
-        ended = (version[validity.end] <= F.col("_at")).eqNullSafe(True)
-        return (version[validity.start] <= F.col("_at")) & ~ended
-
-    if versions.groupBy(*keys).count().filter(F.col("count") > FEW_VERSIONS).isEmpty():
-        listed = versions.groupBy(*keys).agg(F.collect_list("_version").alias("_versions"))
-        found = lookup(timed, listed, keys)
-        found = found.withColumn("_found", F.get(F.filter("_versions", holds), 0))
-    else:
-        starts = versions.withColumn("_at", F.col("_version")[validity.start])
-        merged = union_all([timed, starts], fill_missing=True)
-        found = scan(merged, keys, ["_at", "_version IS NULL"], {"_last": last_known("_version")})
-        found = found.filter("_version IS NULL")
-        found = found.withColumn("_found", F.when(holds(F.col("_last")), F.col("_last")))
-
+    start, end = F.col("_version")[validity.start], F.col("_version")[validity.end]
+    merged = union_all(
+        [facts.withColumn("_at", as_column(at)), versions.withColumn("_at", start)],
+        fill_missing=True,
+    )
+    order = ["_at", "_version IS NULL", end.isNull(), end, F.xxhash64(F.to_json("_version"))]
+    paired = scan(merged, keys, order, {"_last": last_known("_version")}).filter("_version IS NULL")
+    has_ended = (F.col("_last")[validity.end] <= F.col("_at")).eqNullSafe(True)
+    found = paired.withColumn("_found", F.when(~has_ended, F.col("_last")))
     if not keep_unmatched:
         found = found.filter("_found IS NOT NULL")
     return found.select(*facts.columns, "_found.*")

@@ -7,25 +7,27 @@ ranges of a key with each other, and a key with very many ranges is worked on in
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import groupby, islice
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewright.expressions import Names, as_list
 from tablewright.operators.joins import lookup
-from tablewright.operators.ordering import Ordering, following, running_sum, scan
+from tablewright.operators.ordering import Ordering, following, row_number, running_sum, scan
 from tablewright.operators.rows import expand_range, union_all
-from tablewright.session import ship_library_functions
+from tablewright.session import checkpoint
 
 _IS_PROPER = "start_ts < end_ts"
 _BEFORE_ALL_TIME = f"{-(2**63) + 1}L"
-_ROWS_PER_ARROW_BATCH = 10_000
+
+# The fewest aligned blocks of 2^level numbers that make up the numbers from `low` up to `high`.
+_BLOCKS = """
+    filter(
+      flatten(transform(sequence(0, length(bin(high - low)) - 1), level -> array(
+        struct(level AS level, shiftright(low - 1, level) + 1 AS block, 1 AS parity),
+        struct(level AS level, shiftright(high, level) - 1 AS block, 0 AS parity)))),
+      b -> pmod(b.block, 2) = b.parity
+        AND shiftleft(b.block, b.level) >= low AND shiftleft(b.block + 1, b.level) <= high)
+"""
 
 
 def _endpoints(ranges: DataFrame, keys: list[str], *extra_points: str) -> DataFrame:
@@ -96,8 +98,10 @@ def net_coverage(
     """Replay a log of added and removed ranges into the longest ranges that remain covered.
 
     An instant is covered if the latest-created entry that contains it is an addition; a removal
-    wins a tie. Finding that entry takes a priority queue, which no window function offers. Spark
-    cuts large keys into pieces of time and sorts them, and a small sweep streams over each piece.
+    wins a tie. The stretches between a key's endpoints are numbered, and each entry is cut into a
+    logarithmic number of aligned blocks of them, as in a segment tree. Each block keeps its
+    strongest entry and each stretch its strongest block, so n entries cost n log n however they
+    overlap.
     """
     keys = as_list(key)
     entries = log.filter(_IS_PROPER).selectExpr(
@@ -107,84 +111,39 @@ def net_coverage(
         f"bigint({created}) * 2 + int({removed}) AS priority",
     )
     ordering = Ordering.sampled(_endpoints(entries, keys), keys, ["at"])
-    groups = keys
-    if ordering.cuts or not keys:
-        entries, groups = _cut_into_pieces(entries, ordering), [*keys, "piece"]
-
-    ship_library_functions()
-    schema = entries.select(*groups, "start_ts", "end_ts").schema
-    covered = (
-        entries.select(*groups, "start_ts", "end_ts", "priority")
-        .repartition(*groups)
-        .sortWithinPartitions(*groups, "start_ts")
-        .mapInArrow(partial(_sweep_partition, to_arrow_schema(schema)), schema)
-    )
+    blocks = _strongest_per_block(entries, keys, ordering)
+    first, last = "shiftleft(block, level)", "shiftleft(block + 1, level) - 1"
     if ordering.cuts:
-        covered = _merge(covered, ordering)
-    return covered.select(*keys, "start_ts", "end_ts")
-
-
-def _cut_into_pieces(entries: DataFrame, ordering: Ordering) -> DataFrame:
-    """Clip entries to the pieces that they overlap; of equal parts only the strongest is kept."""
-    start, end, piece, through = map(F.col, ("start_ts", "end_ts", "piece", "through"))
-    clipped = {
-        "start_ts": F.when(piece > F.col("low"), ordering.start_of(piece)).otherwise(start),
-        "end_ts": F.when(through < F.col("high"), ordering.start_of(through + 1)).otherwise(end),
-    }
-
-    def clip(rows: DataFrame, runs_of_pieces: str) -> DataFrame:
-        rows = ordering.with_piece(rows.select(*entries.columns), "low", [start])
-        return (
-            ordering.with_piece(rows, "high", [end - 1])
-            .selectExpr("*", f"inline({runs_of_pieces}) AS (piece, through)")
-            .filter(piece <= through)
-            .withColumns(clipped)
-            .groupBy(*ordering.keys, piece, start, end)
-            .agg(F.max("priority").alias("priority"))
-            .filter(_IS_PROPER)
-        )
-
-    # The whole pieces between an entry's two ends stay together at first. Long entries then
-    # collapse into a few rows before any is repeated for every piece.
-    ends_apart = "arrays_zip(array(low, low + 1, high), array(low, high - 1, high))"
-    each_piece = "arrays_zip(sequence(low, high), sequence(low, high))"
-    return clip(clip(entries, ends_apart), each_piece)
-
-
-def _sweep_partition(
-    schema: pa.Schema, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Sweep rows of (group columns, start, end, priority), sorted by group and start."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        stretches = expand_range(blocks, first, last, "stretch")
+    else:
+        stretches = blocks.selectExpr("*", f"explode(sequence({first}, {last})) AS stretch")
     covered = (
-        (*group, start, end)
-        for group, entries in groupby(rows, key=lambda row: row[:-3])
-        for start, end in _covered_ranges(row[-3:] for row in entries)
+        stretches.groupBy(*keys, "stretch")
+        .agg(*(F.max(name).alias(name) for name in ("priority", "start_ts", "end_ts")))
+        .filter("pmod(priority, 2) = 0")
+    )
+    # With cut keys, merging reads its input more than once.
+    merged = _merge(checkpoint(covered) if ordering.cuts else covered, ordering)
+    return merged.select(*keys, "start_ts", "end_ts")
+
+
+def _strongest_per_block(entries: DataFrame, keys: list[str], ordering: Ordering) -> DataFrame:
+    """The highest ``priority`` per ``level`` and ``block``. Level 0 has each stretch's ends."""
+    points = _endpoints(entries, keys).select(*keys, "at").distinct()
+    points = checkpoint(ordering.scan(points, {"number": row_number(), "until": following("at")}))
+
+    def with_number(rows: DataFrame, end: str, name: str) -> DataFrame:
+        numbers = points.select(F.struct(*keys, "at").alias("point"), F.col("number").alias(name))
+        placed = rows.withColumn("point", F.struct(*keys, F.col(end).alias("at")))
+        return lookup(placed, numbers, "point", "inner")
+
+    numbered = with_number(with_number(entries, "start_ts", "low"), "end_ts", "high")
+    claims = numbered.selectExpr(*keys, "priority", f"inline({_BLOCKS})")
+    stretches = points.selectExpr(
+        *keys, "0 AS level", "number AS block", "at AS start_ts", "until AS end_ts"
+    )
+    return (
+        union_all([claims, stretches], fill_missing=True)
+        .groupBy(*keys, "level", "block")
+        .agg(*(F.max(name).alias(name) for name in ("priority", "start_ts", "end_ts")))
     )
-    while chunk := list(islice(covered, _ROWS_PER_ARROW_BATCH)):
-        yield pa.record_batch(list(map(list, zip(*chunk))), schema=schema)
-
-
-def _covered_ranges(entries: Iterator[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """The ranges over which the highest priority is even, given entries in order of start."""
-    active: list[tuple[int, int]] = []
-    upcoming = next(entries, None)
-    covered_since, size_after_purge = None, 0
-    while active or upcoming:
-        starts_next = upcoming and (not active or upcoming[0] < active[0][1])
-        now = upcoming[0] if starts_next else active[0][1]
-        while upcoming and upcoming[0] == now:
-            heapq.heappush(active, (-upcoming[2], upcoming[1]))
-            upcoming = next(entries, None)
-        if len(active) > 2 * size_after_purge + 64:
-            active = sorted(entry for entry in active if entry[1] > now)
-            size_after_purge = len(active)
-        while active and active[0][1] <= now:
-            heapq.heappop(active)
-
-        is_covered = bool(active) and active[0][0] % 2 == 0
-        if is_covered and covered_since is None:
-            covered_since = now
-        elif not is_covered and covered_since is not None:
-            yield covered_since, now
-            covered_since = None

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, TimestampNTZType
 from tablewright.errors import SchemaError
 from tablewright.expressions import Expression, Names, Schema, as_column, as_list, as_schema, quoted
 from tablewright.functions.predicates import is_not_true
-from tablewright.functions.times import timestamp_literal
+from tablewright.functions.times import EXACT_TIME_FORMATS, timestamp_literal
 from tablewright.session import parallelism
 
 Order = Column | str | Sequence[Column | str]
@@ -36,14 +36,17 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 def distinct_pages(rows: DataFrame, value: Expression, size: int = 1_000) -> Iterator[list]:
-    """The distinct non-null values of an expression in order, fetched ``size`` at a time.
+    """The distinct values of an expression in order, fetched ``size`` at a time.
 
-    This is for values that each stand for a job of their own, such as extracts or data sets.
+    This is for values that each stand for a job of their own, such as extracts or data sets. A row
+    with a null would belong to no job, so it is an error.
     """
-    known = rows.select(as_column(value).alias("value")).dropna()
+    known = rows.select(as_column(value).alias("value"))
     is_time = isinstance(known.schema[0].dataType, TimestampNTZType)
     remaining = known
     while page := [row.value for row in remaining.distinct().orderBy("value").take(size)]:
+        if page[0] is None:
+            raise ValueError("Some rows have a null in the column that assigns them to a batch")
         yield page
         if len(page) < size:
             return
@@ -79,12 +82,31 @@ def refuse_repeats(rows: DataFrame, is_repeat: Column, key: Names) -> DataFrame:
 def one_per_key(rows: DataFrame, key: Names, order_by: Order | None = None) -> DataFrame:
     """One row per key: the first in ``order_by``. Without an order, a repeat fails the job.
 
-    A join on the same key reuses the shuffle and the sort, so the check adds little to it.
+    Each task passes on at most two rows per key. A join on the same key reuses the shuffle and the
+    sort, so the check adds little to it.
     """
     if order_by is not None:
         return deduplicate(rows, key, order_by)
     copy_number = F.row_number().over(Window.partitionBy(*as_list(key)).orderBy(F.lit(0)))
-    return refuse_repeats(rows, copy_number > 1, key)
+    first_two = rows.withColumn("_copy_number", copy_number).filter("_copy_number <= 2")
+    return refuse_repeats(first_two, F.col("_copy_number") > 1, key).drop("_copy_number")
+
+
+def latest_per_key(rows: DataFrame, key: Names, time: str) -> DataFrame:
+    """The latest row of each key. Copies count once, but a tie of different rows fails the job."""
+    row = F.struct(*map(quoted, rows.columns))
+    digest = F.xxhash64(F.to_json(row, EXACT_TIME_FORMATS))
+    highest, lowest = F.struct(quoted(time), "_digest"), F.struct(quoted(time), F.expr("~_digest"))
+    latest = (
+        rows.withColumn("_digest", digest)
+        .groupBy(*as_list(key))
+        .agg(
+            F.max_by(row, highest).alias("_row"),
+            (F.max_by("_digest", highest) != F.max_by("_digest", lowest)).alias("_is_tied"),
+        )
+        .select("_row.*", "_is_tied")
+    )
+    return refuse_repeats(latest, F.col("_is_tied"), key).drop("_is_tied")
 
 
 def union_common(

@@ -2,8 +2,8 @@
 
 Files are handled as a table of *lines*, with ``file_name``, ``line_no`` (1 is the header) and
 ``line_text``. Spark's CSV reader cannot report an open quote, tell too few fields from too many or
-follow each file's own header, so lines are split with regular expressions instead. Bulk CSV that a
-program wrote is better read as an :class:`~tablewright.sources.external.ExternalTable`.
+follow each file's own header, so lines are split with regular expressions instead. Large files are
+better read with :mod:`tablewright.sources.csv_files`.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.errors import SchemaError
-from tablewright.expressions import Schema, as_schema, quoted, sql_text
-from tablewright.functions.conversion import convert_or_fail, text_is_true
+from tablewright.expressions import Names, Schema, as_list, as_schema, quoted, sql_text
+from tablewright.functions.conversion import parse_or_fail, parse_or_null, text_is_true
 from tablewright.operators.joins import lookup
 
 # The markers that pandas reads as missing by default, for files that were kept for such a reader.
@@ -42,12 +42,8 @@ COMMON_NULL_MARKERS = (
     "null",
 )
 
-# An undeclared column gets the first of these types whose test all its values pass, or stays text.
-_INFERRED_TYPES = {
-    T.LongType(): "{0} RLIKE '^ *[+-]?[0-9]+ *$' AND isnull(try_cast({0} AS BIGINT)) = isnull({0})",
-    T.DoubleType(): "{0} RLIKE '^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$'",
-    T.BooleanType(): "lower({0}) IN ('true', 'false')",
-}
+NUMBER_TYPES = (T.LongType(), T.DoubleType())
+INFERRED_TYPES = (*NUMBER_TYPES, T.BooleanType())
 
 
 def _literal(characters: str) -> str:
@@ -105,6 +101,11 @@ class CsvFormat:
         in_quotes = F.concat(inner, unescaped(F.regexp_extract(raw, parts, 2)))
         return F.when(raw.startswith(self.quote), in_quotes).otherwise(unescaped(raw))
 
+    def or_null(self, name: str, text: Column) -> Column:
+        """The text of a column's field, or null if it is empty or one of the markers."""
+        markers = ["", *self.null_markers, *self.column_null_markers.get(name, ())]
+        return F.when(~text.isin(markers), text).alias(name)
+
     def _terminated(self, line: Column) -> Column:
         return F.concat(line, F.lit(self.delimiter))
 
@@ -214,52 +215,71 @@ def parse_text(
     record = F.when(problem.isNull(), F.expr(f"struct({wanted})"))
 
     def value(name: str) -> Column:
-        markers = ["", *csv.null_markers, *csv.column_null_markers.get(name, ())]
-        content = csv.unquoted(F.col(quoted(name)))
-        return F.when(~content.isin(markers), content).alias(name)
+        return csv.or_null(name, csv.unquoted(F.col(quoted(name))))
 
     # The generator keeps later filters from being pushed down as copies of the whole parsing.
     checked = F.inline_outer(F.array(record.otherwise(F.raise_error(complaint))))
     return records.select(checked).select(*map(value, names))
 
 
-def infer_schema(text: DataFrame) -> T.StructType:
-    """Integer, real, boolean or text for each text column, judged by all of its values."""
+def infer_schema(
+    text: DataFrame, candidates: Sequence[T.DataType] = INFERRED_TYPES, keep_text: Names = ()
+) -> T.StructType:
+    """For each text column the first candidate type that all of its values spell, or else text."""
+
+    def spells(value: Column, data_type: T.DataType) -> Column:
+        if isinstance(data_type, T.BooleanType):
+            return F.lower(value).isin("true", "false")
+        is_value = parse_or_null(value, data_type).isNotNull() & value.rlike("[0-9]")
+        return F.when(value.isNotNull(), is_value)
 
     def verdicts(name: str) -> Column:
-        tests = (test.format(quoted(name)) for test in _INFERRED_TYPES.values())
-        return F.array(*(F.expr(f"bool_and({test})") for test in tests))
+        return F.array(*(F.bool_and(spells(F.col(quoted(name)), own)) for own in candidates))
 
     schema = T.StructType()
     for name, passed in zip(text.columns, text.select(*map(verdicts, text.columns)).first()):
-        fitting = [data_type for data_type, fits in zip(_INFERRED_TYPES, passed) if fits]
-        schema.add(name, fitting[0] if fitting else T.StringType())
+        fitting = [data_type for data_type, fits in zip(candidates, passed) if fits]
+        is_typed = fitting and name not in as_list(keep_text)
+        schema.add(name, fitting[0] if is_typed else T.StringType())
     return schema
 
 
-def parse_csv(
-    lines: DataFrame, columns: Schema | None = None, csv: CsvFormat = PLAIN_CSV
-) -> DataFrame:
-    """The records under declared columns, or else under the headers' names with inferred types.
+def with_types(text: DataFrame, schema: T.StructType, is_declared: bool) -> DataFrame:
+    """Text columns as the types of a schema. Text that is not exactly such a value fails the job.
 
-    A value that does not fit its declared type fails the job. A declared boolean is never null:
-    whatever does not spell true is false.
+    A declared boolean is never null: whatever does not spell true is false.
     """
-    schema = None if columns is None else as_schema(columns)
-    names = column_names(read_headers(lines, csv)) if schema is None else schema.names
-    if not names:
-        raise SchemaError("There is no header to take the columns from")
-    text = parse_text(lines, names, csv)
 
     def typed(column: T.StructField) -> Column:
         value = F.col(quoted(column.name))
         if isinstance(column.dataType, T.StringType):
             return value
-        if isinstance(column.dataType, T.BooleanType) and schema is not None:
+        if isinstance(column.dataType, T.BooleanType) and is_declared:
             return text_is_true(value)
-        return convert_or_fail(value, column.dataType, column.name)
+        return parse_or_fail(value, column.dataType, column.name)
+
+    return text.select(*map(typed, schema)).toDF(*schema.names)
+
 
-    return text.select(*map(typed, schema or infer_schema(text))).toDF(*names)
+def parse_csv(
+    lines: DataFrame,
+    columns: Schema | None = None,
+    csv: CsvFormat = PLAIN_CSV,
+    *,
+    keep_text: Names = (),
+    default_names: Sequence[str] = (),
+) -> DataFrame:
+    """The records under declared columns, or else under the headers' names with inferred types.
+
+    No type is inferred for the columns ``keep_text``, such as codes with leading zeros. Without
+    declared columns or any header, the columns are ``default_names``.
+    """
+    schema = None if columns is None else as_schema(columns)
+    names = schema.names if schema else column_names(read_headers(lines, csv)) or default_names
+    if not names:
+        raise SchemaError("There is no header to take the columns from")
+    text = parse_text(lines, names, csv)
+    return with_types(text, schema or infer_schema(text, keep_text=keep_text), schema is not None)
 
 
 def read_csv(

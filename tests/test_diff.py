@@ -93,3 +93,9 @@ def test_consecutive_versions_skip_gaps(frame, monkeypatch, few):
     earlier, later = (side.select(columns) for side in diff.consecutive_versions(rows, "v"))
     assert bag(earlier) == bag([(1, 4, "a"), (4, 9, "b")])
     assert bag(later) == bag([(1, 4, "b"), (4, 9, "c")])
+
+
+def test_samples_may_be_many(spark):
+    samples = TableDiff(spark.range(6_000), spark.range(5_990, 6_003), "id").samples(5_000)
+    counts = dict(samples.groupBy("sample_type").count().collect())
+    assert counts == {"source_only": 5_000, "target_only": 3}

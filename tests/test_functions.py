@@ -147,6 +147,9 @@ def test_only_known_words_are_true(frame):
         ('{"a": 7} junk', (None,) * 4),
         ('{"a": 7}, {"a": 8}', (None,) * 4),
         ("{'a': 7}", (None,) * 4),
+        ('{"a": 7}, 0] junk', (None,) * 4),
+        ('{"a": 7, "b": 1, "b": tru}', (None,) * 4),
+        ('{"a": 7, "b": 1, "b": 2}]} junk', (None,) * 4),
         ("", (None,) * 4),
     ],
 )

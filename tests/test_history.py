@@ -2,6 +2,8 @@
 
 import random
 from dataclasses import replace
+from datetime import timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import PySparkException
@@ -147,11 +149,7 @@ def test_a_key_that_only_changed_is_not_deleted(frame):
     assert bag(deleted) == bag([(2, "last", at(5), at(6), 2)])
 
 
-@pytest.mark.parametrize("few_versions", [64, 1])
-def test_point_in_time_join_for_short_and_long_histories(
-    frame, any_key_size, monkeypatch, few_versions
-):
-    monkeypatch.setattr(history, "FEW_VERSIONS", few_versions)
+def test_point_in_time_join(frame, any_key_size):
     facts = [(k, t) for k in (1, 1, 2, 3, None) for t in (None, *map(at, range(1, 8)))]
 
     def valid_at(key, time):
@@ -166,3 +164,33 @@ def test_point_in_time_join_for_short_and_long_histories(
     assert bag(left.select("k", "t", "v")) == bag(expected)
     inner = history.point_in_time_join(*arguments, {"k": "id"}, "t")
     assert bag(inner.select("k", "t", "v")) == bag(row for row in expected if row[2])
+
+
+@pytest.mark.parametrize("versions_of_another_key", [64, 65])
+def test_overlapping_versions_resolve_alike_whatever_other_keys_hold(
+    frame, versions_of_another_key
+):
+    moments = [at(1) + timedelta(minutes=n) for n in range(versions_of_another_key + 1)]
+    others = [(2, "other", start, end) for start, end in pairwise(moments)]
+    own = [(1, "old", at(1), at(9)), (1, "brief", at(2), at(8)), (1, "new", at(2), None)]
+    facts = frame("id INT, t TIMESTAMP_NTZ", (1, at(1)), (1, at(5)))
+    joined = history.point_in_time_join(facts, frame(VERSION_COLUMNS, *own, *others), "id", "t")
+    assert dict(joined.select("t", "v").collect()) == {at(1): "old", at(5): "new"}
+
+
+def test_copies_collapse_but_different_rows_updated_together_are_refused(frame):
+    tracking = ByTime("k", snapshot_time="taken")
+    rows = [
+        (1, "a", at(2), at(3)),
+        (1, "a", at(2), at(3)),
+        (1, "x", at(1), at(3)),
+        (1, "y", at(1), at(3)),
+    ]
+    assert [row.v for row in tracking.build(frame(SNAPSHOT_COLUMNS, *rows)).collect()] == ["a"]
+    with pytest.raises(PySparkException, match="Repeated key"):
+        tracking.build(frame(SNAPSHOT_COLUMNS, *rows, (1, "b", at(2), at(3)))).collect()
+
+
+def test_a_row_without_a_snapshot_time_is_refused(frame):
+    with pytest.raises(ValueError, match="null"):
+        TRACKINGS[0].build(frame(SNAPSHOT_COLUMNS, (1, "a", at(1), at(1)), (2, "b", at(1), None)))

@@ -11,7 +11,7 @@ from tablewright.jobs import all_jobs
 from tablewright.jobs.datasets import FEBRUARY, read_table
 from tablewright.jobs.transforms import TIME_COLUMNS
 from tablewright.operators.joins import lookup
-from tablewright.operators.rows import deduplicate
+from tablewright.operators.rows import deduplicate, one_per_key
 from tablewright.operators.timerange import EPOCH_SECONDS, filter_time_range
 from tablewright.session import session_settings
 from tests.support import data_files, plan_of
@@ -50,6 +50,10 @@ def test_deduplication_cuts_each_key_before_the_shuffle(skewed):
     assert "row_number(), 1, Partial" in plan_of(deduplicate(skewed, "k", "v"))
 
 
+def test_the_check_for_repeats_cuts_each_key_before_the_shuffle(skewed):
+    assert "row_number(), 2, Partial" in plan_of(one_per_key(skewed, "k"))
+
+
 def test_a_hot_key_is_split_even_when_its_dimension_was_just_deduplicated(skewed):
     dimension = deduplicate(skewed, "k", "v").withColumnRenamed("v", "name")
     joined = lookup(skewed, dimension, "k")
@@ -78,7 +82,9 @@ def test_clustered_files_are_sorted_and_share_a_hot_value(skewed, warehouse, lay
         "customer_order_sequence",
         "date_spine_fill",
         "diff_samples",
+        "interval_batches",
         "interval_merge",
+        "interval_missing",
         "interval_subtract",
         "point_in_time_join",
         "scd2_as_of",
@@ -87,7 +93,7 @@ def test_clustered_files_are_sorted_and_share_a_hot_value(skewed, warehouse, lay
 )
 def test_no_single_task_no_product_and_no_python(spark, data_dir, name):
     plan = plan_of(all_jobs()[name](spark, data_dir))
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan)
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython|MapInArrow", plan)
 
 
 def test_a_whole_table_order_brings_only_piece_summaries_to_one_task(spark, data_dir):

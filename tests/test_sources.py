@@ -6,10 +6,14 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tablewright import Period
+from tablewright.errors import SchemaError
+from tablewright.session import session_settings
 from tablewright.sources import csv, loader
 from tablewright.sources.csv import CsvFormat
+from tablewright.sources.csv_files import scan_csv
 from tablewright.sources.external import ExternalTable
 from tablewright.sources.jdbc import Database, Split
 from tests.support import at, bag, day, plan_of, values
@@ -128,3 +132,21 @@ def test_database_keeps_every_value_and_reads_in_parts(spark, frame):
     part = database.read_period(spark, "copy", "t", Period(records[2][3], records[20][3]))
     assert bag(part) == bag(records[2:20])
     assert plan_of(part).count("*GreaterThanOrEqual(t,") > 1
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path):
+    records = "".join(f'{2**60 + n},"a ""b"", \\",{n}.5\n' for n in range(2_000))
+    (tmp_path / "large.csv").write_text(f"id,note,price\n{records}7\n\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        rows = scan_csv(spark, str(tmp_path))
+        assert rows.select(F.spark_partition_id()).distinct().count() > 3
+        expected = [(2**60 + n, 'a "b", \\', n + 0.5) for n in range(2_000)]
+        assert bag(rows) == bag([*expected, (7, None, None), (None, None, None)])
+
+
+# These lines are malformed on purpose.
+@pytest.mark.parametrize("line", ["1,2,3", '1,"open'])
+def test_a_malformed_line_in_a_file_is_refused(spark, tmp_path, line):
+    (tmp_path / "bad.csv").write_text(f"a,b\n1,2\n{line}\n")
+    with pytest.raises(SchemaError, match="bad.csv"):
+        scan_csv(spark, str(tmp_path))
