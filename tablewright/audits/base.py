@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import KW_ONLY, dataclass, replace
+from dataclasses import KW_ONLY, dataclass, fields, replace
 from functools import partial, wraps
 from typing import Any, Self
 
@@ -44,6 +44,15 @@ class Audit(ABC):
         """The same audit on just the rows for which a condition is true."""
         return replace(self, condition=condition)
 
+    @property
+    def reads(self) -> tuple[str, ...]:
+        """The names of the other models and sources that the audit needs."""
+        return ()
+
+    def bound(self, read: Callable[[str], DataFrame]) -> Audit:
+        """The audit ready to run, given a way to read those."""
+        return self
+
     @abstractmethod
     def violations(self, rows: DataFrame) -> DataFrame:
         """One row per violation."""
@@ -116,6 +125,25 @@ class QueryAudit(Audit):
         return self.counter(rows.filter(all_of(self.condition)))
 
 
+@dataclass(frozen=True)
+class LinkedAudit(Audit):
+    """Compares rows with another model or source, which a project looks up by name."""
+
+    other: str
+    against: Callable[[DataFrame], Audit]
+
+    @property
+    def reads(self) -> tuple[str, ...]:
+        return (self.other,)
+
+    def bound(self, read: Callable[[str], DataFrame]) -> Audit:
+        settings = {field.name: getattr(self, field.name) for field in fields(Audit)}
+        return replace(self.against(read(self.other)), **settings)
+
+    def violations(self, rows: DataFrame) -> DataFrame:
+        raise ValueError(f"The audit {self.name} reads {self.other}, so only a project can run it")
+
+
 def user_audit(query: Callable[..., DataFrame]) -> Callable[..., QueryAudit]:
     """Turn ``query(rows, parameter=default, ...)`` into an audit that is used like a built-in."""
 

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.audits.base import QueryAudit
+from tablewright.audits.base import Audit, LinkedAudit, QueryAudit
 from tablewright.expressions import Expression, KeyPairs, Names, as_list, as_pairs
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import following, previous, row_number, scan
@@ -91,8 +91,13 @@ def exclusive_ranges(lower: str, upper: str, key: Names = ()) -> QueryAudit:
     return QueryAudit("exclusive_ranges", query)
 
 
-def foreign_key(parent: DataFrame, on: KeyPairs) -> QueryAudit:
-    """Flags rows whose key is not null and has no partner in another table."""
+def foreign_key(parent: DataFrame | str, on: KeyPairs) -> Audit:
+    """Flags rows whose key is not null and has no partner in another table.
+
+    Declared on a model, it may name that table as another model or source of the project.
+    """
+    if isinstance(parent, str):
+        return LinkedAudit("foreign_key", parent, lambda rows: foreign_key(rows, on))
     pairs = as_pairs(on)
 
     def query(rows: DataFrame) -> DataFrame:

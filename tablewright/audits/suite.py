@@ -87,7 +87,7 @@ class AuditResults:
         for name, count in self.warned.items():
             logger.warning("Audit %s found %d violations in %s", name, count, subject)
         if self.failed:
-            raise AuditError(subject, self.failed)
+            raise AuditError(subject, self)
 
     def _with_outcome(self, outcome: str) -> dict[str, int]:
         return {e.audit_name: e.violations for e in self.entries if e.outcome == outcome}

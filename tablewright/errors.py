@@ -1,5 +1,12 @@
 """The errors that the library raises on purpose."""
 
+from __future__ import annotations
+
+from typing import TYPE_CHECKING
+
+if TYPE_CHECKING:
+    from tablewright.audits import AuditResults
+
 
 class TablewrightError(Exception):
     """Base class of every error below."""
@@ -8,9 +15,10 @@ class TablewrightError(Exception):
 class AuditError(TablewrightError):
     """One or more blocking audits found violations."""
 
-    def __init__(self, subject: str, violations: dict[str, int]):
-        self.violations = violations
-        found = ", ".join(f"{name} ({count})" for name, count in violations.items())
+    def __init__(self, subject: str, results: AuditResults):
+        self.results = results
+        self.violations = results.failed
+        found = ", ".join(f"{name} ({count})" for name, count in self.violations.items())
         super().__init__(f"Blocking audits failed on {subject}: {found}")
 
 

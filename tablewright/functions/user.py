@@ -21,9 +21,10 @@ class SqlFunction:
     returns: str
     body: str
 
-    def register(self, spark: SparkSession) -> None:
-        """Make the function callable in a session."""
+    def register(self, spark: SparkSession, temporary: bool = True) -> None:
+        """Make the function callable in a session, or store it in the current database."""
         spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {quoted(self.name)}({self.parameters}) "
+            f"CREATE OR REPLACE {'TEMPORARY' if temporary else ''} "
+            f"FUNCTION {quoted(self.name)}({self.parameters}) "
             f"RETURNS {self.returns} RETURN {self.body}"
         )

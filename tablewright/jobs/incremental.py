@@ -46,7 +46,7 @@ def high_water_mark_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @model(
-    Microbatch("batch_date"),
+    Microbatch("batch_date", keyed_by_time=True),
     event_times={"orders": TimeColumn("start_ts", EPOCH_SECONDS), "order_lines": "event_date"},
 )
 def order_sizes(orders: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Models, their kinds, and projects that load them in dependency order."""
 
+from tablewright.plans.changes import Rollout, diff_environments
 from tablewright.plans.kinds import (
     Append,
     Custom,
@@ -16,7 +17,7 @@ from tablewright.plans.kinds import (
     View,
 )
 from tablewright.plans.models import Model, model
-from tablewright.plans.project import Load, Project
+from tablewright.plans.project import Inspection, Load, Project
 
 __all__ = [
     "Append",
@@ -24,16 +25,19 @@ __all__ = [
     "Embedded",
     "Full",
     "History",
+    "Inspection",
     "Kind",
     "Load",
     "Microbatch",
     "Model",
     "Partitions",
     "Project",
+    "Rollout",
     "Run",
     "Stored",
     "TimeRange",
     "UniqueKey",
     "View",
+    "diff_environments",
     "model",
 ]

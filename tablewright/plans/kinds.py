@@ -10,27 +10,30 @@ from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.functions.times import floor_time
 from tablewright.operators.columns import conform
 from tablewright.operators.evolution import ALLOW_ALL_CHANGES, DEFAULT_POLICY, SchemaPolicy
 from tablewright.operators.history import Tracking
-from tablewright.operators.maintenance import Merge
+from tablewright.operators.maintenance import Merge, replace_by_key
 from tablewright.operators.timerange import TimeColumn
-from tablewright.periods import Period, Unit, span, unite
+from tablewright.periods import ALL_TIME, Period, Unit, span, unite
 from tablewright.tables import writes
 from tablewright.tables.batches import apply_once, batch_number
 from tablewright.tables.history import (
     HISTORY_LAYOUT,
     conform_snapshots,
     extend_history,
+    history_after,
     history_schema,
+    read_history,
 )
 from tablewright.tables.layout import Layout
-from tablewright.tables.migration import migrate
 from tablewright.tables.progress import Progress
 from tablewright.tables.table import Table
+from tablewright.tables.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,10 @@ class Kind:
         """Adjust an input that has been cut to the batch by its event time."""
         return rows
 
+    def isolated_parts(self, period: Period) -> list[Period]:
+        """The parts of a batch for which the query has to be evaluated separately."""
+        return [period]
+
 
 @dataclass(frozen=True)
 class Embedded(Kind):
@@ -62,9 +69,12 @@ class Embedded(Kind):
     def prepare_input(self, rows: DataFrame, time: TimeColumn) -> DataFrame:
         return self.stands_for.prepare_input(rows, time)
 
+    def isolated_parts(self, period: Period) -> list[Period]:
+        return self.stands_for.isolated_parts(period)
+
 
 class View(Kind):
-    """A SQL model that is stored as a catalog view over other stored models."""
+    """A SQL model that is stored as a catalog view, with its variables filled in."""
 
 
 @dataclass(frozen=True)
@@ -118,6 +128,15 @@ class Stored(Kind, ABC):
         looked_back = [period.shifted(self.unit, -self.lookback) for period in unsettled]
         return unite(period.clipped(wanted) for period in [*missing, *looked_back])
 
+    def runnable(self, ready: Sequence[Period], waiting: Sequence[Period]) -> list[Period]:
+        """Those of the ready periods that can be computed while the others wait."""
+        if waiting and self.needs_order:
+            return [period for period in ready if period < waiting[0]]
+        return list(ready)
+
+    def check_reload(self, period: Period, done: Sequence[Period]) -> None:
+        """Raise if loading a period that may be done already would corrupt the table."""
+
     def concurrency(self, batches: Sequence[Period], schema: StructType) -> int:
         """How many of these batches may be written at the same time."""
         return 1
@@ -130,17 +149,33 @@ class Stored(Kind, ABC):
         """Make a restated period due again. By default the table starts anew."""
         progress.reset()
 
-    def fit(self, table: Table, batch: DataFrame, run: Run) -> DataFrame:
-        """Migrate the table to the batch's schema under the policy, and the batch to the result."""
+    def next_schema(self, table: Table, batch: DataFrame) -> StructType:
+        """The table's columns after a batch, as far as the schema policy lets them change."""
+        wanted = self.table_schema(batch)
         if not table.exists:
-            return batch
-        migrate(table, batch.schema, self.on_schema_change)
-        return conform(batch, table.schema)
+            return wanted
+        return self.on_schema_change.resolve(table.schema, wanted, table.name)
+
+    def fit(self, batch: DataFrame, schema: StructType, run: Run) -> DataFrame:
+        """The batch as it is written to a table of that schema."""
+        return conform(batch, schema)
 
     def written_rows(self, table: Table, period: Period) -> DataFrame:
         """The stored rows that audits see after a batch."""
         return table.read()
 
+    def rows_after(self, table: Table, held: DataFrame, batch: DataFrame, run: Run) -> DataFrame:
+        """What :meth:`written_rows` would be after a batch, with the table left as it is.
+
+        ``held`` is the table's rows in its next schema. By default the write is rehearsed on a copy
+        in the shared scratch folder, which a kind can spare by stating its result as a query.
+        """
+        copy = Warehouse.scratch(run.spark, "rehearsal").table(table.name, table.layout)
+        if table.exists:
+            copy.replace(held)
+        self.write(copy, batch, replace(run, stored=run.stored and copy))
+        return self.written_rows(copy, run.period)
+
 
 @dataclass(frozen=True)
 class Full(Stored):
@@ -155,9 +190,15 @@ class Full(Stored):
     def withdraw(self, progress: Progress, period: Period) -> None:
         progress.withdraw(progress.done)
 
+    def runnable(self, ready: Sequence[Period], waiting: Sequence[Period]) -> list[Period]:
+        return [] if waiting else list(ready)
+
     def write(self, table: Table, batch: DataFrame, run: Run) -> None:
         table.replace(batch)
 
+    def rows_after(self, table: Table, held: DataFrame, batch: DataFrame, run: Run) -> DataFrame:
+        return batch
+
 
 @dataclass(frozen=True)
 class TimeRange(Stored):
@@ -195,8 +236,8 @@ class TimeRange(Stored):
     def withdraw(self, progress: Progress, period: Period) -> None:
         progress.withdraw([period])
 
-    def fit(self, table: Table, batch: DataFrame, run: Run) -> DataFrame:
-        batch = super().fit(table, batch, run)
+    def fit(self, batch: DataFrame, schema: StructType, run: Run) -> DataFrame:
+        batch = super().fit(batch, schema, run)
         return batch.filter(TimeColumn.of(self.time).claimed_by(run.period, batch.schema))
 
     def write(self, table: Table, batch: DataFrame, run: Run) -> None:
@@ -205,16 +246,30 @@ class TimeRange(Stored):
     def written_rows(self, table: Table, period: Period) -> DataFrame:
         return table.read(period)
 
+    def rows_after(self, table: Table, held: DataFrame, batch: DataFrame, run: Run) -> DataFrame:
+        return batch
+
 
 @dataclass(frozen=True)
 class Microbatch(TimeRange):
-    """Computes every unit of time from that unit's input rows alone, many units to a job.
+    """Computes every unit of time from that unit's input rows alone, whatever the batch size.
 
-    Each input with an event time gets the column ``time``, holding the start of the row's unit.
-    The model names no dates; it only adds that column to its joins and groupings. A model that
-    cannot do so gets the same result, a job per unit, from ``TimeRange(batch_size=1)``.
+    Each input with an event time gets the column ``time``, holding the start of the row's unit, so
+    the model names no dates. The query is evaluated once per unit, by default in a job of its own.
     """
 
+    _: KW_ONLY
+    keyed_by_time: bool = False
+    """The model has ``time`` in all its joins and groupings, so one query can do many units."""
+
+    def __post_init__(self) -> None:
+        if self.batch_size is None and not self.keyed_by_time:
+            object.__setattr__(self, "batch_size", 1)
+
+    def isolated_parts(self, period: Period) -> list[Period]:
+        is_whole = self.keyed_by_time or period == ALL_TIME or period.is_empty
+        return [period] if is_whole else period.batches(self.unit, 1)
+
     def prepare_input(self, rows: DataFrame, time: TimeColumn) -> DataFrame:
         start = floor_time(time.timestamp(rows.schema), self.unit)
         is_whole_days = self.unit in (Unit.DAY, Unit.MONTH, Unit.YEAR)
@@ -232,25 +287,57 @@ class Partitions(Stored):
         else:
             writes.overwrite_partitions(table, batch)
 
+    def rows_after(self, table: Table, held: DataFrame, batch: DataFrame, run: Run) -> DataFrame:
+        if run.stored is None:
+            return batch
+        values = self.layout.partition_values(batch.schema)
+        partition = F.struct(*(value.alias(name) for name, value in values.items()))
+        return replace_by_key(held, batch, partition)
+
 
 @dataclass(frozen=True)
 class UniqueKey(Stored):
     """Batches are merged into the table by key, in order."""
 
     merge: Merge
+    _: KW_ONLY
+    idempotent: bool = False
+    """The values that the merge's clauses compute, such as a maximum, survive a repeated batch."""
 
     widens_dependents: ClassVar[bool] = True
 
+    def __post_init__(self) -> None:
+        if self._accumulates and (self.lookback or self.allow_partials):
+            raise ValueError("With lookback or partial units, this merge would count rows twice")
+
+    @property
+    def _accumulates(self) -> bool:
+        return bool(self.merge.computed_columns) and not self.idempotent
+
+    @property
+    def _applies_once(self) -> bool:
+        """Clauses may add to stored values, so a restart must not apply a batch again."""
+        return bool(self.merge.when_matched) and not (self.lookback or self.allow_partials)
+
+    def check_reload(self, period: Period, done: Sequence[Period]) -> None:
+        if self._accumulates and period.without(done) != period.without([]):
+            raise ValueError(f"This merge would count part of {period} twice; restate it instead")
+
     def write(self, table: Table, batch: DataFrame, run: Run) -> None:
         upsert = partial(writes.upsert, merge=self.merge)
         if run.stored is None:
             table.replace(self.merge.first_contents(batch))
-        elif self.merge.when_matched and not self.lookback:
-            # Clauses may add to stored values, so a restart must not apply a batch again.
+        elif self._applies_once:
             apply_once(table, batch, batch_number(run.period.end), upsert, ascending=False)
         else:
             upsert(table, batch)
 
+    def rows_after(self, table: Table, held: DataFrame, batch: DataFrame, run: Run) -> DataFrame:
+        if run.stored is None:
+            return self.merge.first_contents(batch)
+        is_last = table.progress.last_batch == batch_number(run.period.end)
+        return held if self._applies_once and is_last else self.merge.apply(held, batch)
+
 
 @dataclass(frozen=True)
 class Append(Stored):
@@ -268,6 +355,9 @@ class Append(Stored):
         else:
             table.append(batch)
 
+    def rows_after(self, table: Table, held: DataFrame, batch: DataFrame, run: Run) -> DataFrame:
+        return batch if run.stored is None else held.unionByName(batch)
+
 
 @dataclass(frozen=True)
 class History(Stored):
@@ -284,15 +374,18 @@ class History(Stored):
     def table_schema(self, batch: DataFrame) -> StructType:
         return history_schema(batch, self.tracking)
 
-    def fit(self, table: Table, batch: DataFrame, run: Run) -> DataFrame:
-        if not table.exists:
-            return batch
-        migrate(table, self.table_schema(batch), self.on_schema_change)
-        return conform_snapshots(batch, table, self.tracking)
+    def fit(self, batch: DataFrame, schema: StructType, run: Run) -> DataFrame:
+        return conform_snapshots(batch, schema, self.tracking)
 
     def write(self, table: Table, batch: DataFrame, run: Run) -> None:
         extend_history(table, batch, self.tracking, taken_at=run.execution_time)
 
+    def written_rows(self, table: Table, period: Period) -> DataFrame:
+        return read_history(table)
+
+    def rows_after(self, table: Table, held: DataFrame, batch: DataFrame, run: Run) -> DataFrame:
+        return history_after(table, held, batch, self.tracking, taken_at=run.execution_time)
+
 
 @dataclass(frozen=True)
 class Custom(Stored):
@@ -300,7 +393,10 @@ class Custom(Stored):
 
     rule: Callable[[Table, DataFrame, bool], None]
 
-    def fit(self, table: Table, batch: DataFrame, run: Run) -> DataFrame:
+    def next_schema(self, table: Table, batch: DataFrame) -> StructType:
+        return table.schema if table.exists else batch.schema
+
+    def fit(self, batch: DataFrame, schema: StructType, run: Run) -> DataFrame:
         return batch
 
     def write(self, table: Table, batch: DataFrame, run: Run) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import inspect
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -13,18 +14,20 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.audits import Audit
-from tablewright.expressions import Schema
+from tablewright.expressions import Names, Schema
 from tablewright.functions.times import timestamp_literal
 from tablewright.functions.user import SqlFunction
 from tablewright.operators.columns import conform
 from tablewright.operators.rows import no_rows, union_all
 from tablewright.operators.timerange import TimeColumn
-from tablewright.periods import ALL_TIME, Period, TimeLike, instant, to_epoch_millis
-from tablewright.plans.kinds import Embedded, Kind, Run
+from tablewright.periods import ALL_TIME, Period, TimeLike, instant, to_epoch_millis, unite
+from tablewright.plans.kinds import Embedded, Kind, Run, View
 from tablewright.tables import Documentation
 
 Piece = DataFrame | pd.DataFrame
 Query = Callable[..., Piece | Iterable[Piece]]
+Signal = Callable[[list[Period], Run], bool | Iterable[Period]]
+"""Releases all, none or some of the due units that it is given."""
 
 PREVIEW_LIMIT = 1_000
 
@@ -55,14 +58,27 @@ class Model:
     """SQL statements to run before each write, in which ``{table}`` names the model's table."""
     after: Sequence[str] = ()
     is_ready: Callable[[Period], bool] | None = None
-    """Asked before each batch; a batch that is not ready is left for a later run."""
+    """Asked about each due unit; one that is not ready is left for a later run."""
+    signals: Sequence[Signal] = ()
+    """Readiness tests that get all due units at once, and so can answer from one query."""
+    start: TimeLike | None = None
+    """By default the earliest start of the models that it reads, or else the project's."""
+    end: TimeLike | None = None
+    """The model's last day, or a timestamp before which it ends. Its table then stays as it is."""
+    grain: Names = ()
+    """The columns that identify a row, by which two versions of the model are compared."""
     docs: Documentation = field(default_factory=Documentation)
     version: int | None = None
     """A new version is built as a table of its own, beside the one in use."""
 
     @property
     def table_name(self) -> str:
-        return self.name if self.version is None else f"{self.name}__v{self.version}"
+        """The model's own table or view. A view holds its variables, so they are part of this."""
+        name = self.name if self.version is None else f"{self.name}__v{self.version}"
+        if isinstance(self.kind, View) and self.variables:
+            values = repr(sorted(self.variables.items()))
+            name += f"__{hashlib.sha256(values.encode()).hexdigest()[:8]}"
+        return name
 
     @property
     def inputs(self) -> list[str]:
@@ -73,6 +89,21 @@ class Model:
         parameters = inspect.signature(self.query).parameters.values()
         return [p.name for p in parameters if p.kind is p.POSITIONAL_OR_KEYWORD and p.name != "run"]
 
+    @property
+    def dependencies(self) -> list[str]:
+        """Its inputs, and the other models and sources that its audits read."""
+        audited = (name for audit in self.audits for name in audit.reads if name != self.name)
+        return list(dict.fromkeys([*self.inputs, *audited]))
+
+    def released(self, units: list[Period], run: Run) -> list[Period]:
+        """The units that pass all of the model's readiness tests."""
+        for signal in self.signals:
+            answer = bool(units) and signal(units, run)
+            if answer is not True:
+                passed = unite(answer or [])
+                units = [unit for unit in units if not unit.without(passed)]
+        return list(filter(self.is_ready, units))
+
     def with_variables(self, **variables: Any) -> Model:
         return replace(self, variables={**self.variables, **variables})
 
@@ -122,7 +153,9 @@ class Model:
         if name not in self.event_times:
             return rows
         time = TimeColumn.of(self.event_times[name])
-        return self.kind.prepare_input(rows.filter(time.claimed_by(period, rows.schema)), time)
+        if period != ALL_TIME:
+            rows = rows.filter(time.claimed_by(period, rows.schema))
+        return self.kind.prepare_input(rows, time)
 
     def _call(self, run: Run, tables: dict[str, DataFrame]) -> list[DataFrame]:
         context = {"run": run} if "run" in inspect.signature(self.query).parameters else {}

@@ -5,26 +5,39 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 from datetime import datetime
 from graphlib import TopologicalSorter
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tablewright.audits import AuditResults, run_audits
 from tablewright.errors import RestatementError, RunError
 from tablewright.expressions import Names, as_list
+from tablewright.functions.user import SqlFunction
+from tablewright.operators.columns import same_type
+from tablewright.operators.evolution import ALLOW_ALL_CHANGES, carry_rows
+from tablewright.operators.rows import no_rows, union_all
 from tablewright.operators.timerange import TimeColumn
-from tablewright.periods import ALL_TIME, Period, TimeLike, instant, span
+from tablewright.periods import ALL_TIME, Period, TimeLike, instant, span, unite
 from tablewright.plans.kinds import Embedded, Run, Stored, View
 from tablewright.plans.models import PREVIEW_LIMIT, Model
+from tablewright.plans.views import standalone_sql
 from tablewright.session import concurrently, in_callers_job_group
-from tablewright.tables import Environment, Table, Warehouse, write_audit_publish
+from tablewright.tables import Environment, Table, Warehouse, migrate
+from tablewright.tables.batches import finish_interrupted
+from tablewright.tables.storage import staged
 from tablewright.tables.table import writing
 
 logger = logging.getLogger(__name__)
 
+Source = DataFrame | Table | str
+"""Rows, a stored table, or a name that SQL can read such as ``db.t`` or ``parquet.`path```.
+A view outlives the session, so it cannot read a source that is only a DataFrame."""
+
 
 @dataclass(frozen=True)
 class Load:
@@ -35,26 +48,40 @@ class Load:
     audits: AuditResults | None
 
 
+@dataclass(frozen=True)
+class Inspection:
+    """The results of auditing models as they are stored."""
+
+    results: dict[str, AuditResults]
+
+    @property
+    def passed(self) -> bool:
+        """Whether no audit, blocking or not, found a violation."""
+        return not any(result.failed or result.warned for result in self.results.values())
+
+
 class _Build(NamedTuple):
     loads: list[Load]
     waiting: list[Period]
     """The periods that were not ready, for which dependents have to wait as well."""
 
 
+class _Batch(NamedTuple):
+    rows: DataFrame
+    run: Run
+    schema: StructType
+    """The table's columns once the batch is written."""
+
+    def migrates(self, table: Table) -> bool:
+        return table.exists and not same_type(table.schema, self.schema)
+
+
 class _HeldBackError(Exception):
     """A model was not built because one of its inputs failed."""
 
 
-def _split_by_readiness(
-    model: Model, due: Sequence[Period], awaited: Sequence[Period]
-) -> tuple[list[Period], list[Period]]:
-    """Cut the due periods into batches: those that can run now, and those that have to wait."""
-    kind, ready, waiting = model.kind, [], []
-    for batch in (part for period in due for part in period.batches(kind.unit, kind.batch_size)):
-        is_blocked = batch.without(awaited) != [batch] or (waiting and kind.needs_order)
-        can_run = not is_blocked and (model.is_ready is None or model.is_ready(batch))
-        (ready if can_run else waiting).append(batch)
-    return ready, waiting
+def _subtract(periods: Iterable[Period], others: Sequence[Period]) -> list[Period]:
+    return [part for period in periods for part in period.without(others)]
 
 
 class Project:
@@ -67,7 +94,7 @@ class Project:
     def __init__(
         self,
         models: Iterable[Model],
-        sources: Mapping[str, DataFrame],
+        sources: Mapping[str, Source],
         warehouse: Warehouse,
         start: TimeLike,
         concurrency: int = 8,
@@ -76,31 +103,54 @@ class Project:
         names = [*sources, *(model.name for model in listed)]
         if len(set(names)) < len(names):
             raise ValueError(f"Every model and source needs a name of its own: {sorted(names)}")
-        unknown = {name for model in listed for name in model.inputs} - set(names)
+        unknown = {name for model in listed for name in model.dependencies} - set(names)
         if unknown:
             raise ValueError(f"No model or source is named {sorted(unknown)}")
 
         by_name = {model.name: model for model in listed}
-        order = TopologicalSorter({model.name: model.inputs for model in listed}).static_order()
+        order = TopologicalSorter({m.name: m.dependencies for m in listed}).static_order()
         self.models = {name: by_name[name] for name in order if name in by_name}
         self.sources = dict(sources)
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.start = instant(start)
         self.concurrency = concurrency
+        self._starts: dict[str, datetime] = {}
+        for name, model in self.models.items():
+            inherited = (self._starts[parent] for parent in model.inputs if parent in self.models)
+            self._starts[name] = instant(model.start or min(inherited, default=self.start))
 
-    def with_sources(self, **sources: DataFrame) -> Project:
+    def with_sources(self, **sources: Source) -> Project:
         """The same project with some sources replaced, say by a later state of them."""
         replaced = {**self.sources, **sources}
         return Project(self.models.values(), replaced, self.warehouse, self.start, self.concurrency)
 
+    def with_models(self, *models: Model) -> Project:
+        """The same project with some models added, or replacing those of their names."""
+        replaced = self.models | {model.name: model for model in models}
+        return Project(
+            replaced.values(), self.sources, self.warehouse, self.start, self.concurrency
+        )
+
     def with_variables(self, **variables: Any) -> Project:
         """The same project with other values for variables, in the models that declare them."""
         models = [
             model.with_variables(**{k: v for k, v in variables.items() if k in model.variables})
             for model in self.models.values()
         ]
-        return Project(models, self.sources, self.warehouse, self.start, self.concurrency)
+        return self.with_models(*models)
+
+    def start_of(self, name: str) -> datetime:
+        """A model's own start, or else the earliest of the models that it reads."""
+        return self._starts[name]
+
+    def missing(self, name: str, execution_time: TimeLike) -> list[Period]:
+        """The whole units that a model's table should have by a time and does not."""
+        model = self.models[name]
+        if not isinstance(model.kind, Stored):
+            return []
+        wanted = self._wanted(model, instant(execution_time)).narrowed(model.kind.unit)
+        return wanted.without(self.table(name).progress.done)
 
     def table(self, name: str) -> Table:
         model = self._stored_model(name)
@@ -122,8 +172,14 @@ class Project:
         project = Project(inlined, self.sources, self.warehouse, self.start)
         return project._input(name, Run(self.spark, period, period.end)).limit(limit)
 
-    def run(self, execution_time: TimeLike, publish_to: Environment | None = None) -> list[Load]:
-        """Compute whatever is due at ``execution_time``, each model after its inputs.
+    def run(
+        self,
+        execution_time: TimeLike,
+        publish_to: Environment | None = None,
+        *,
+        only: Names | None = None,
+    ) -> list[Load]:
+        """Compute what is due at ``execution_time`` in all models or ``only`` some, inputs first.
 
         Finished periods are recorded, so a restart redoes only unfinished work and a second run at
         the same time writes nothing. A model that fails holds back its dependents only; the rest
@@ -133,17 +189,17 @@ class Project:
         builds: dict[str, Future[_Build]] = {}
 
         def build_after_inputs(model: Model) -> _Build:
-            inputs = [builds[name] for name in model.inputs if name in builds]
-            if any(build.exception() for build in inputs):
+            if any(builds[name].exception() for name in model.dependencies if name in builds):
                 raise _HeldBackError
+            inputs = [builds[name] for name in model.inputs if name in builds]
             awaited = [period for build in inputs for period in build.result().waiting]
             return self._build(model, now, awaited)
 
         # Models are submitted in dependency order, so none waits for one that has not started.
         with writing(self.spark), ThreadPoolExecutor(self.concurrency) as pool:
-            for name, model in self.models.items():
+            for model in self._chosen(only):
                 task = in_callers_job_group(self.spark, build_after_inputs)
-                builds[name] = pool.submit(task, model)
+                builds[model.name] = pool.submit(task, model)
 
         errors = {name: build.exception() for name, build in builds.items() if build.exception()}
         failures = {name: e for name, e in errors.items() if not isinstance(e, _HeldBackError)}
@@ -155,12 +211,29 @@ class Project:
         return [load for build in builds.values() for load in build.result().loads]
 
     def load(self, name: str, period: Period, execution_time: TimeLike | None = None) -> list[Load]:
-        """Compute one model for a period, done or not, from its inputs as they are."""
+        """Compute one model for the whole units of a period, done or not, from its inputs as is."""
         model = self._stored_model(name)
+        period = period.widened(model.kind.unit)
+        model.kind.check_reload(period, self.table(name).progress.done)
         batches = period.batches(model.kind.unit, model.kind.batch_size)
         with writing(self.spark):
             return self._load(model, batches, instant(execution_time or period.end))
 
+    def audit(self, period: Period | None = None, only: Names | None = None) -> Inspection:
+        """Run the declared audits of all models or ``only`` some, without loading anything.
+
+        A table that is laid out by time is cut to the period; any other model is audited whole.
+        """
+
+        def inspect(model: Model) -> AuditResults:
+            is_timed = isinstance(model.kind, Stored) and model.kind.table_layout().time
+            rows = self.table(model.name).read(period) if is_timed else self.read(model.name)
+            return self._run_audits(model, rows)
+
+        audited = [model for model in self._chosen(only) if model.audits]
+        results = concurrently(self.spark, inspect, audited, self.concurrency)
+        return Inspection({model.name: result for model, result in zip(audited, results)})
+
     def restate(self, names: Names, period: Period, *, force: bool = False) -> dict[str, Period]:
         """Make a period due again in some models and in everything derived from them.
 
@@ -201,6 +274,18 @@ class Project:
             if not isinstance(model.kind, Embedded):
                 environment.publish(model.name, model.table_name)
 
+    def _chosen(self, only: Names | None) -> list[Model]:
+        names = set(self.models if only is None else as_list(only))
+        if unknown := names - set(self.models):
+            raise ValueError(f"No model is named {sorted(unknown)}")
+        return [model for name, model in self.models.items() if name in names]
+
+    def _run_audits(self, model: Model, rows: DataFrame) -> AuditResults:
+        def read(name: str) -> DataFrame:
+            return rows if name == model.name else self.read(name)
+
+        return run_audits(rows, [audit.bound(read) for audit in model.audits])
+
     def _is_built(self, model: Model) -> bool:
         return self.spark.catalog.tableExists(self.warehouse.qualified(model.table_name))
 
@@ -209,14 +294,25 @@ class Project:
             raise ValueError(f"The model {name} keeps no table")
         return self.models[name]
 
+    def _wanted(self, model: Model, now: datetime) -> Period:
+        wanted = model.kind.wanted(self.start_of(model.name), now)
+        if model.end is None:
+            return wanted
+        return wanted.clipped(Period.of(datetime.min, model.end).widened(model.kind.unit))
+
     def _build(self, model: Model, now: datetime, awaited: list[Period]) -> _Build:
         kind = model.kind
         if not isinstance(kind, Stored):
             return _Build(self._check_unstored(model, Period(self.start, now)), awaited)
 
         table = self.table(model.name)
-        due = kind.due(kind.wanted(self.start, now), table.progress.done)
-        ready, waiting = _split_by_readiness(model, due, awaited)
+        wanted = self._wanted(model, now)
+        due = kind.due(wanted, table.progress.done)
+        ready = _subtract(due, [period.widened(kind.unit) for period in awaited])
+        if model.is_ready or model.signals:
+            units = [unit for period in ready for unit in period.batches(kind.unit, 1)]
+            ready = unite(model.released(units, Run(self.spark, wanted, now)))
+        ready = kind.runnable(ready, _subtract(due, ready))
         if ready and kind.lookback:
             # Should the run stop, the units that it looks back at must still be due.
             table.progress.withdraw(due)
@@ -224,55 +320,77 @@ class Project:
             # Dependents and views need the table even before its first unit is complete.
             nothing = self._evaluate(model, Run(self.spark, Period(now, now), now))
             table.create(kind.table_schema(nothing))
-        return _Build(self._load(model, ready, now), waiting)
+        batches = [part for period in ready for part in period.batches(kind.unit, kind.batch_size)]
+        return _Build(self._load(model, batches, now), _subtract(due, ready))
 
     def _check_unstored(self, model: Model, period: Period) -> list[Load]:
         if isinstance(model.kind, View):
             self._create_view(model)
         if not model.audits:
             return []
-        results = run_audits(self.read(model.name), model.audits)
+        results = self._run_audits(model, self.read(model.name))
         results.enforce(model.name)
         return [Load(model.name, period, results)]
 
-    def _create_view(self, model: Model) -> None:
-        inputs = {name: self.models.get(name) for name in model.inputs}
-        are_in_catalog = all(m and not isinstance(m.kind, Embedded) for m in inputs.values())
-        if not isinstance(model.query, str) or not are_in_catalog:
-            raise ValueError(f"The view {model.name} must be SQL text over tables and views")
-        tables = {name: parent.table_name for name, parent in inputs.items()}
-        self.warehouse.create_view(model.table_name, model.query, tables)
+    def _create_view(self, view: Model) -> None:
+        functions: list[SqlFunction] = []
+
+        def query_of(model: Model) -> str:
+            functions.extend(model.functions)
+            return standalone_sql(self.spark, model, {n: relation(n) for n in model.inputs})
+
+        def relation(name: str) -> str:
+            match self.sources.get(name, self.models.get(name)):
+                case Model(kind=Embedded()) as model:
+                    return f"({query_of(model)}\n)"
+                case Model() as model:
+                    return f"({self.warehouse.select(model.table_name)})"
+                case Table() as table:
+                    return f"({table.warehouse.select(table.name)})"
+                case str() as named:
+                    return named
+            raise ValueError(f"The view {view.name} needs its source {name} as a table or a name")
+
+        self.warehouse.store_query(view.table_name, query_of(view), functions)
 
     def _load(self, model: Model, batches: Sequence[Period], now: datetime) -> list[Load]:
         if not batches:
             return []
         kind, table = model.kind, self.table(model.name)
+        finish_interrupted(table)
 
-        def prepare(period: Period) -> tuple[DataFrame, Run]:
+        def prepare(period: Period) -> _Batch:
             run = Run(self.spark, period, now, table if table.progress.has_begun else None)
-            return kind.fit(table, self._evaluate(model, run), run), run
+            rows = self._evaluate(model, run)
+            schema = kind.next_schema(table, rows)
+            return _Batch(kind.fit(rows, schema, run), run, schema)
 
-        # The first batch settles the table's schema before any others run beside it.
         first = prepare(batches[0])
-        workers = kind.concurrency(batches, first[0].schema)
+        workers = 1 if first.migrates(table) else kind.concurrency(batches, first.rows.schema)
 
         def load(period: Period) -> Load:
-            return self._write(model, table, *(first if period == batches[0] else prepare(period)))
+            return self._write(model, table, first if period == batches[0] else prepare(period))
 
         return concurrently(self.spark, load, batches, workers)
 
-    def _write(self, model: Model, table: Table, batch: DataFrame, run: Run) -> Load:
-        kind, results = model.kind, None
+    def _write(self, model: Model, table: Table, batch: _Batch) -> Load:
+        """Stage, audit, migrate and write, so that a failing batch leaves the table as it was."""
+        kind, run, results = model.kind, batch.run, None
+        is_guarded = any(audit.blocking and not audit.skip for audit in model.audits)
+        migrates = batch.migrates(table)
         self._execute(model.before, table)
-        if any(audit.blocking and not audit.skip for audit in model.audits):
-            results = write_audit_publish(
-                table, batch, model.audits, lambda target, rows: kind.write(target, rows, run)
-            )
-        else:
-            kind.write(table, batch, run)
-            if model.audits:
-                results = run_audits(kind.written_rows(table, run.period), model.audits)
-        if results:
+        staging = staged(self.warehouse.folder, batch.rows)
+        with staging if is_guarded or migrates else nullcontext(batch.rows) as rows:
+            if is_guarded:
+                held = table.read() if table.exists else no_rows(self.spark, batch.schema)
+                outcome = kind.rows_after(table, carry_rows(held, batch.schema), rows, run)
+                results = self._run_audits(model, outcome)
+                results.enforce(f"{model.name} {run.period}")
+            if migrates:
+                migrate(table, batch.schema, ALLOW_ALL_CHANGES)
+            kind.write(table, rows, run)
+        if model.audits and not is_guarded:
+            results = self._run_audits(model, kind.written_rows(table, run.period))
             results.enforce(f"{model.name} {run.period}")
         self._execute(model.after, table)
         table.progress.mark_done(run.period.narrowed(kind.unit))
@@ -285,17 +403,29 @@ class Project:
             self.spark.sql(statement.format(table=table.qualified_name))
 
     def _evaluate(self, model: Model, run: Run) -> DataFrame:
-        inputs = {n: self._input(n, run, model.event_times.get(n)) for n in model.inputs}
-        return model.evaluate(run, inputs)
+        def evaluate(part: Run) -> DataFrame:
+            inputs = {n: self._input(n, part, model.event_times.get(n)) for n in model.inputs}
+            return model.evaluate(part, inputs)
+
+        parts = model.kind.isolated_parts(run.period)
+        return union_all(evaluate(replace(run, period=period)) for period in parts)
 
     def _input(self, name: str, run: Run, cut_by: TimeColumn | str | None = None) -> DataFrame:
-        if name in self.sources:
-            return self.sources[name]
+        match self.sources.get(name):
+            case Table() as table:
+                return self._cut(table, run.period, cut_by)
+            case str() as named:
+                return self.spark.table(named)
+            case DataFrame() as rows:
+                return rows
         model = self.models[name]
         if isinstance(model.kind, Embedded):
             return self._evaluate(model, Run(self.spark, run.period, run.execution_time))
         if isinstance(model.kind, View):
             return self.warehouse.read(model.table_name)
-        table = self.table(name)
+        return self._cut(self.table(name), run.period, cut_by)
+
+    @staticmethod
+    def _cut(table: Table, period: Period, cut_by: TimeColumn | str | None) -> DataFrame:
         prunes_partitions = cut_by is not None and TimeColumn.of(cut_by) == table.layout.time
-        return table.read(run.period if prunes_partitions else None)
+        return table.read(period if prunes_partitions and period != ALL_TIME else None)

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.functions.times import floor_time
 from tablewright.operators.rows import distinct_pages
@@ -19,6 +20,8 @@ from tablewright.tables.table import Placement, Table, writing
 Writer = Callable[[Table, DataFrame], object]
 """Stores a batch in a table."""
 
+_FILE_NAME = "_metadata.file_name"
+
 
 def batch_number(time: TimeLike) -> int:
     """The number of a batch that is identified by a time."""
@@ -45,9 +48,7 @@ class _StagingTable(Table):
         self._number = number
 
     def append(self, rows: DataFrame) -> None:
-        rows = self.matched(rows)
-        touched = self.partitions_of(rows)
-        self.rewrite(self.read_partitions(touched).unionByName(rows), touched, Placement.CONFINED)
+        self.rewrite(rows, (), Placement.ADDING)
 
     def rewrite(
         self,
@@ -57,20 +58,54 @@ class _StagingTable(Table):
     ) -> None:
         if self.progress.last_batch == self._number:
             raise RuntimeError("A batch that is applied exactly once can make only one write")
-        with writing(rows.sparkSession):
-            staged = StagedRows(self.warehouse.folder, self.matched(rows))
-        write = {"rows": staged.location, "partitions": sorted(partitions), "placement": placement}
-        self.progress.update(last_batch=self._number, unfinished=write)
-        finish_interrupted(self._table)
-        staged.discard()
+        _write_recorded(self._table, rows, partitions, placement, last_batch=self._number)
+
+
+def _write_recorded(
+    table: Table,
+    rows: DataFrame,
+    partitions: Collection[Partition],
+    placement: Placement,
+    **progress: int,
+) -> None:
+    """Stage rows and record what is to be done with them, then do it."""
+    with writing(rows.sparkSession):
+        staged = StagedRows(table.warehouse.folder, table.matched(rows))
+    write = {"rows": staged.location, "partitions": sorted(partitions), "placement": placement}
+    if placement == Placement.ADDING:
+        extended = table.read_partitions(table.partitions_of(staged.rows) - set(partitions))
+        write["files"] = [name for (name,) in extended.select(_FILE_NAME).distinct().collect()]
+    table.progress.update(unfinished=write, **progress)
+    table.rewrite(staged.rows, partitions, placement)
+    table.progress.update(unfinished=None)
+    staged.discard()
+
+
+def rewrite_and_add(table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
+    """Replace some partitions by their rows and add the other rows, as one resumable change."""
+    if isinstance(table, _StagingTable):
+        table.rewrite(rows, partitions, Placement.ADDING)
+    else:
+        _write_recorded(table, rows, partitions, Placement.ADDING)
 
 
 def finish_interrupted(table: Table) -> None:
-    """Complete a write that was staged and recorded, if there is one."""
+    """Complete a write that was staged and recorded, if there is one.
+
+    Rows that were to be added may be there in part, so their partitions are put together anew from
+    the files that they had before.
+    """
     write = table.progress.get("unfinished")
-    if write:
-        rows = table.spark.read.schema(table.schema).parquet(write["rows"])
-        table.rewrite(rows, write["partitions"], Placement(write["placement"]))
+    if not write:
+        return
+    rows = table.spark.read.schema(table.schema).parquet(write["rows"])
+    partitions, placement = set(write["partitions"]), Placement(write["placement"])
+    if placement == Placement.ADDING:
+        extended = table.partitions_of(rows) - partitions
+        earlier = table.read_partitions(extended).filter(F.col(_FILE_NAME).isin(write["files"]))
+        _write_recorded(table, rows.unionByName(earlier), partitions | extended, Placement.CONFINED)
+    else:
+        table.rewrite(rows, partitions, placement)
         table.progress.update(unfinished=None)
 
 
@@ -110,13 +145,15 @@ def apply_in_order(
     """Apply rows batch by batch, oldest first, resuming after the last one that was applied.
 
     A batch holds the rows with one value of the timestamp column ``time``, such as an extract, or
-    all those of one ``unit``. Each is a job of its own.
+    all those of one ``unit``. Each is a job of its own. A row without a time is an error.
     """
     column = TimeColumn(time)
     start = column.timestamp(rows.schema)
     start = start if unit is None else floor_time(start, unit)
     last = last_batch_time(table)
-    recent = rows if last is None else filter_time_range(rows, column, Period(last, END_OF_TIME))
+    recent = rows
+    if last is not None:
+        recent = rows.filter(column.within(Period(last, END_OF_TIME), rows.schema) | start.isNull())
     for moment in chain.from_iterable(distinct_pages(recent, start)):
         end = moment + timedelta(microseconds=1) if unit is None else unit.shift(moment, 1)
         batch = filter_time_range(rows, column, Period(moment, end))

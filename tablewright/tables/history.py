@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -12,7 +12,9 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 
 from tablewright.operators.columns import conform
 from tablewright.operators.history import Tracking
+from tablewright.operators.rows import union_all
 from tablewright.periods import TimeLike, instant
+from tablewright.session import checkpoint
 from tablewright.tables.batches import apply_once, batch_number, last_batch_time
 from tablewright.tables.layout import NULL_VALUE, Layout
 from tablewright.tables.table import Table
@@ -39,10 +41,10 @@ def history_schema(snapshots: DataFrame, tracking: Tracking) -> StructType:
     )
 
 
-def conform_snapshots(snapshots: DataFrame, table: Table, tracking: Tracking) -> DataFrame:
+def conform_snapshots(snapshots: DataFrame, schema: StructType, tracking: Tracking) -> DataFrame:
     """Snapshots with exactly the columns that a stored history keeps, and their time."""
     bookkeeping = (tracking.validity.start, tracking.validity.end, CLOSED_BY)
-    kept = {c.name: c for c in table.schema if c.name not in bookkeeping}
+    kept = {c.name: c for c in schema if c.name not in bookkeeping}
     time = {c.name: c for c in snapshots.schema if c.name == tracking.snapshot_time}
     return conform(snapshots, StructType(list((kept | time).values())))
 
@@ -62,17 +64,37 @@ def extend_history(
     if table.layout.partitioning_columns != [CLOSED_BY]:
         raise ValueError(f"The history table {table.name} must have the HISTORY_LAYOUT")
     table.create(history_schema(snapshots, tracking))
-    if tracking.snapshot_time is None and taken_at is not None:
-        merges = [[instant(taken_at)]]
-    else:
-        merges = tracking.snapshot_times(snapshots, after=last_batch_time(table))
-    for times in merges:
+    for times in _new_snapshot_times(table, snapshots, tracking, taken_at):
         # A first load reads nothing that is stored, so it can simply be done again.
         is_first = table.progress.last_batch is None
         merge = partial(_merge, tracking=tracking, times=times)
         apply_once(table, snapshots, batch_number(times[-1]), merge, repeatable=is_first)
 
 
+def history_after(
+    table: Table,
+    versions: DataFrame,
+    snapshots: DataFrame,
+    tracking: Tracking,
+    taken_at: TimeLike | None = None,
+) -> DataFrame:
+    """What :func:`extend_history` would make of the table's ``versions``. Nothing is written."""
+    history = None if table.progress.last_batch is None else versions.drop(CLOSED_BY)
+    for times in _new_snapshot_times(table, snapshots, tracking, taken_at):
+        closed = [] if history is None else [history.filter(~tracking.validity.is_open())]
+        history = checkpoint(union_all([*closed, tracking.advance(history, snapshots, times)]))
+    return versions.drop(CLOSED_BY) if history is None else history
+
+
+def _new_snapshot_times(
+    table: Table, snapshots: DataFrame, tracking: Tracking, taken_at: TimeLike | None
+) -> Iterable[list[datetime]]:
+    last = last_batch_time(table)
+    if tracking.snapshot_time is None and taken_at is not None:
+        return [[instant(taken_at)]] if last is None or instant(taken_at) > last else []
+    return tracking.snapshot_times(snapshots, after=last)
+
+
 def _merge(
     table: Table, snapshots: DataFrame, tracking: Tracking, times: Sequence[datetime]
 ) -> None:

@@ -143,11 +143,26 @@ class Layout:
         first, last = map(str, self._partition_span(period, schema))
 
         def is_reached(partition: Partition) -> bool:
-            value = next(iter(parse_partition(partition).values()))
+            value = _leading_value(partition)
             return self.time.is_formatted(schema) if value is None else first <= value <= last
 
         return set(filter(is_reached, partitions))
 
+    def straddling(
+        self, period: Period, schema: T.StructType, reached: Iterable[Partition]
+    ) -> set[Partition]:
+        """Those of the partitions that a period reaches which may also hold rows outside it."""
+        is_formatted = self.time.is_formatted(schema)
+        if is_formatted and isinstance(schema[self.time.name].dataType, T.NumericType):
+            # A number with surplus digits begins with a day that it lies far from.
+            return set(reached)
+        edges = {None} | {
+            str(day)
+            for day, bound in zip(self._partition_span(period, schema), (period.start, period.end))
+            if is_formatted or self.grain.floor(bound) != bound
+        }
+        return {partition for partition in reached if _leading_value(partition) in edges}
+
     def keeps_apart(self, periods: Iterable[Period], schema: T.StructType) -> bool:
         """Whether the partitions that each period reaches into hold no rows from outside it."""
         if self.time is None or self.time.is_formatted(schema):
@@ -189,13 +204,35 @@ def parse_partition(partition: Partition) -> dict[str, str | None]:
     return {name: None if value == NULL_VALUE else value for name, value in parts}
 
 
-def in_partitions(partitions: Iterable[Partition]) -> Column:
-    """A filter on the partition columns that keeps exactly the given partitions."""
-    listed = sorted(partitions)
+def _leading_value(partition: Partition) -> str | None:
+    return next(iter(parse_partition(partition).values()))
+
+
+def in_partitions(partitions: Iterable[Partition], schema: T.StructType) -> Column:
+    """A filter on the partition columns of ``schema`` that keeps exactly the given partitions.
+
+    Each column is compared with literals of its own type, which a metastore can prune by.
+    """
+    listed = [parse_partition(partition) for partition in sorted(partitions)]
     if not listed:
         return F.lit(False)
-    parts = ", ".join(
-        f"'{name}=' || coalesce(string({quoted(name)}), '{NULL_VALUE}')"
-        for name in parse_partition(listed[0])
-    )
-    return F.expr(f"concat_ws('/', {parts}) IN ({', '.join(map(sql_text, listed))})")
+    names = list(listed[0])
+
+    def literal(name: str, text: str | None) -> str:
+        value = "NULL" if text is None else sql_text(text)
+        return f"CAST({value} AS {schema[name].dataType.simpleString()})"
+
+    def is_listed(name: str) -> str:
+        texts = dict.fromkeys(values[name] for values in listed)
+        known = ", ".join(literal(name, text) for text in texts if text is not None)
+        tests = [
+            known and f"{quoted(name)} IN ({known})", None in texts and f"{quoted(name)} IS NULL"
+        ]
+        return f"({' OR '.join(filter(None, tests))})"
+
+    tests = list(map(is_listed, names))
+    if len(names) > 1:
+        rows = (", ".join(f"{literal(n, own[n])} AS {quoted(n)}" for n in names) for own in listed)
+        combinations = ", ".join(f"struct({row})" for row in rows)
+        tests.append(f"array_contains(array({combinations}), ({', '.join(map(quoted, names))}))")
+    return F.expr(" AND ".join(tests))

@@ -16,17 +16,17 @@ from tablewright.functions.predicates import case_when
 from tablewright.periods import Period, span
 from tablewright.session import concurrently
 from tablewright.tables.batches import Writer
-from tablewright.tables.storage import StagedRows
+from tablewright.tables.storage import StagedRows, staged
 from tablewright.tables.table import Table
 from tablewright.tables.writes import overwrite_range
 
 
 def _audit_and_publish(
-    table: Table, staged: DataFrame, audits: Sequence[Audit], publish: Writer
+    table: Table, rows: DataFrame, audits: Sequence[Audit], publish: Writer
 ) -> AuditResults:
-    results = run_audits(staged, audits)
+    results = run_audits(rows, audits)
     if not results.failed:
-        publish(table, staged)
+        publish(table, rows)
     return results
 
 
@@ -34,11 +34,8 @@ def write_audit_publish(
     table: Table, batch: DataFrame, audits: Sequence[Audit], publish: Writer
 ) -> AuditResults:
     """Stage and audit a batch, and ``publish`` it unless a blocking audit fails."""
-    staged = StagedRows(table.warehouse.folder, batch)
-    try:
-        return _audit_and_publish(table, staged.rows, audits, publish)
-    finally:
-        staged.discard()
+    with staged(table.warehouse.folder, batch) as rows:
+        return _audit_and_publish(table, rows, audits, publish)
 
 
 def write_audit_publish_periods(
@@ -54,14 +51,14 @@ def write_audit_publish_periods(
     time, numbers = table.time_column, range(len(periods))
     number = case_when((time.claimed_by(periods[n], rows.schema), str(n)) for n in numbers)
     numbered = rows.filter(time.claimed_by(span(periods), rows.schema)).withColumn("_batch", number)
-    staged = StagedRows(table.warehouse.folder, numbered, partition_by="_batch")
+    batches = StagedRows(table.warehouse.folder, numbered, partition_by="_batch")
 
     def settle(n: int) -> AuditResults:
-        batch = staged.rows.filter(f"_batch = {n}").drop("_batch")
+        batch = batches.rows.filter(f"_batch = {n}").drop("_batch")
         return _audit_and_publish(table, batch, audits, partial(overwrite_range, period=periods[n]))
 
     try:
         at_once = workers if table.layout.keeps_apart(periods, rows.schema) else 1
         return dict(zip(periods, concurrently(table.spark, settle, numbers, at_once)))
     finally:
-        staged.discard()
+        batches.discard()

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
@@ -81,3 +83,13 @@ class StagedRows:
     def discard(self) -> None:
         """Remove the folder that this object created."""
         self._folder.file_system.delete(self._own_path, True)
+
+
+@contextmanager
+def staged(folder: SharedFolder, rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that are computed once and kept for the length of a block."""
+    copy = StagedRows(folder, rows)
+    try:
+        yield copy.rows
+    finally:
+        copy.discard()

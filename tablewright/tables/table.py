@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tablewright.errors import SchemaError
 from tablewright.expressions import quoted, sql_text
+from tablewright.functions.predicates import is_not_true
 from tablewright.operators.columns import conform
 from tablewright.operators.rows import no_rows, union_all
 from tablewright.operators.timerange import TimeColumn
@@ -60,6 +61,8 @@ class Placement(StrEnum):
     """A row for an unlisted partition fails the write instead of replacing what that holds."""
     IN_PLACE = "in_place"
     """The rows were just read from their partitions, so they are written without a shuffle."""
+    ADDING = "adding"
+    """Rows for unlisted partitions are added to what those hold, in a second write."""
 
 
 @dataclass(frozen=True)
@@ -173,7 +176,8 @@ class Table:
         return rows.selectExpr(*map(quoted, schema.names))
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        rows = self.spark.table(self.qualified_name).filter(in_partitions(partitions))
+        rows = self.spark.table(self.qualified_name)
+        rows = rows.filter(in_partitions(partitions, rows.schema))
         return rows.selectExpr(*map(quoted, self.schema.names))
 
     def partitions(self) -> set[Partition]:
@@ -215,6 +219,14 @@ class Table:
     ) -> None:
         """Make the rows the contents of ``partitions``, dropping those that get none."""
         rows = self._placed(rows, placement, partitions)
+        if placement == Placement.ADDING:
+            is_listed = in_partitions(partitions, rows.schema)
+            self._overwrite(rows.filter(is_listed), partitions)
+            self._insert(rows.filter(is_not_true(is_listed)), overwrite=False)
+        else:
+            self._overwrite(rows, partitions)
+
+    def _overwrite(self, rows: DataFrame, partitions: Collection[Partition]) -> None:
         if not partitions:
             self._insert(rows, overwrite=True)
             return
@@ -248,7 +260,8 @@ class Table:
             return rows
         if placement == Placement.CONFINED and self.layout.partitioning_columns:
             message = f"A row for {self.name} lies outside the partitions that were read for it"
-            rows = rows.filter(F.assert_true(in_partitions(partitions), message).isNull())
+            is_listed = in_partitions(partitions, rows.schema)
+            rows = rows.filter(F.assert_true(is_listed, message).isNull())
         return self.layout.arrange(rows, list(values))
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import SchemaError
 from tablewright.expressions import quoted, sql_text
+from tablewright.functions.user import SqlFunction
 from tablewright.session import scratch_location
 from tablewright.tables.layout import Layout
 from tablewright.tables.storage import SharedFolder
 from tablewright.tables.table import DEFINITIONS, Definition, Documentation, Table
 
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]{0,99}")
+_VIEW_SETTINGS = ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")
 
 
 def plain_name(text: str) -> str:
@@ -80,8 +82,21 @@ class Warehouse:
 
     def create_view(self, name: str, sql: str, inputs: Mapping[str, str]) -> None:
         """Store a query, not its rows. ``inputs`` names the table for each ``{placeholder}``."""
-        query = sql.format(**{key: f"({self.select(table)})" for key, table in inputs.items()})
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        selects = {key: f"({self.select(table)})" for key, table in inputs.items()}
+        self.store_query(name, sql.format(**selects))
+
+    def store_query(self, name: str, query: str, functions: Sequence[SqlFunction] = ()) -> None:
+        """Make SQL text a view. The ``functions`` that it calls are stored in the database too."""
+        session = self.spark
+        if functions:
+            # A view looks functions up in the database that was current when it was made.
+            session = self.spark.newSession()
+            session.catalog.setCurrentDatabase(self.database)
+            for setting in _VIEW_SETTINGS:
+                session.conf.set(setting, self.spark.conf.get(setting))
+            for function in functions:
+                function.register(session, temporary=False)
+        session.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
     def _enter_in_catalog(self) -> None:
         database, names = quoted(self.database), self.folder.names(DEFINITIONS)
@@ -126,6 +141,10 @@ class Environment:
         """Stop showing a name. The table behind it stays."""
         self._sql(f"DROP VIEW IF EXISTS {self._qualified(view)}")
 
+    def shows(self, view: str) -> bool:
+        """Whether a name is published."""
+        return self.warehouse.spark.catalog.tableExists(self._qualified(view))
+
     def target_of(self, view: str) -> str:
         """The name of the table that a view points at."""
         shown = self._sql(f"SHOW TBLPROPERTIES {self._qualified(view)} ('{self._TARGET_PROPERTY}')")

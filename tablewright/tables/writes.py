@@ -20,6 +20,7 @@ from tablewright.operators.maintenance import Key, Merge
 from tablewright.operators.rows import Order
 from tablewright.periods import Period
 from tablewright.session import cached, checkpoint_and_test
+from tablewright.tables.batches import finish_interrupted, rewrite_and_add
 from tablewright.tables.table import Placement, Table, writing
 
 
@@ -54,18 +55,15 @@ def overwrite_range(table: Table, batch: DataFrame, period: Period) -> None:
     """Replace exactly one period, also where the batch has no rows.
 
     Batch rows outside the period are dropped. Stored rows outside it, or with a null time, stay.
-    A period of whole partitions is replaced without reading anything that is stored.
+    Only the partitions in which such rows can lie, at the two ends of the period, are read.
     """
     time, batch = table.time_column, table.matched(batch)
     if period.is_empty:
         return
     in_period = time.claimed_by(period, batch.schema)
     reached = table.layout.reached_by(period, batch.schema, table.partitions())
-    if not reached or table.layout.keeps_apart([period], batch.schema):
-        table.rewrite(batch.filter(in_period), reached)
-    else:
-        stored = table.read_partitions(reached)
-        table.rewrite(maintenance.replace_where(stored, batch, in_period), reached)
+    straddling = table.read_partitions(table.layout.straddling(period, batch.schema, reached))
+    table.rewrite(maintenance.replace_where(straddling, batch, in_period), reached)
 
 
 def overwrite_partitions(table: Table, batch: DataFrame) -> None:
@@ -120,17 +118,25 @@ def replace_by_key(table: Table, batch: DataFrame, key: Key, order_by: Order | N
 
 
 def upsert(table: Table, batch: DataFrame, merge: Merge) -> None:
-    """Merge a batch into a table by key. A row whose partition changes leaves its old one."""
+    """Merge a batch into a table by key. A row whose partition changes leaves its old one.
+
+    With a ``search`` filter, only the partitions that hold a matched row are rewritten. The other
+    rows are added beside the files that their partitions already have.
+    """
     table.create(batch.schema)
+    finish_interrupted(table)
     if not table.partitions():
         table.rewrite(conform(merge.first_contents(batch), table.schema))
         return
     computes_partition = merge.computed_columns & set(table.layout.partitioning_columns)
     with _computed_once(table, batch) as rows:
+        matched = maintenance.keyed_in(table.read().filter(all_of(merge.search)), rows, merge.key)
+        if merge.search is not None and table.layout.partitioning_columns:
+            holding = table.partitions_of(matched)
+            rewrite_and_add(table, merge.apply(table.read_partitions(holding), rows), holding)
+            return
         affected = [rows]
         if computes_partition or not _key_fixes_partition(table, merge.key):
-            searched = table.read().filter(all_of(merge.search))
-            matched = maintenance.keyed_in(searched, rows, merge.key)
             affected = [matched, merge.apply(matched, rows) if computes_partition else rows]
         _rewrite_around(table, affected, lambda stored: merge.apply(stored, rows))
 

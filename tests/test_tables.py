@@ -1,5 +1,6 @@
 """Stored tables: what each writer leaves behind, and which files it spares."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from tablewright import Environment, Layout, Period, Table, Unit, Warehouse, audits, tables
 from tablewright.errors import SchemaError
 from tablewright.operators.maintenance import Merge, WhenMatched, adding, taking
+from tablewright.operators.timerange import TimeColumn
+from tablewright.tables.batches import finish_interrupted
 from tablewright.tables.table import Documentation, Placement
-from tests.support import at, bag, data_files, day, values
+from tests.support import at, bag, data_files, day, plan_of, values
 
 COLUMNS = "id INT, d DATE, v INT"
 STORED = [(1, day(1), 10), (2, day(2), 20), (3, day(3), None), (4, None, 40)]
@@ -319,3 +322,69 @@ def test_batches_are_applied_in_order_and_only_once(warehouse, frame):
         tables.apply_in_order(table, available, "t", write, unit=Unit.MONTH)
     assert seen == [[1, 2], [3]]
     assert values(table.read(), "v") == [1, 2, 3]
+
+
+def test_a_row_without_a_batch_time_is_refused(warehouse, frame):
+    rows = frame("t DATE, v INT", (day(1), 1), (None, 2))
+    with pytest.raises(ValueError, match="null"):
+        tables.apply_in_order(warehouse.table("t"), rows, "t", Table.append)
+
+
+@pytest.mark.parametrize("as_stored", ["t", "string(t) AS t"])
+def test_overwrite_range_reads_no_partition_inside_the_period(warehouse, frame, as_stored):
+    table = warehouse.table("t", Layout.daily(TimeColumn("t", "%Y-%m-%d %H:%M:%S")))
+    rows = frame("id INT, t TIMESTAMP_NTZ", (1, at(1)), (2, at(2)), (3, at(3, 20)))
+    table.replace(rows.selectExpr("id", as_stored))
+    for name in table.read_partitions({"t_day=2024-01-02"}).select("_metadata.file_path").first():
+        Path(urlparse(name).path).write_text("corrupted for the test, so that reading it fails")
+    tables.overwrite_range(table, rows.selectExpr("-id id", as_stored), Period(at(1, 6), at(3, 6)))
+    assert values(table.read(), "id") == [-2, 1, 3]
+
+
+RECENT_ONLY = Merge(
+    "id", [WhenMatched(update=adding("v") | taking("d"))], search="d >= '2024-01-02'"
+)
+LATE_BATCH = [(1, day(1), 1), (2, None, 2), (9, day(2), 9)]
+AFTER_LATE_BATCH = [STORED[0], *STORED[2:], (1, day(1), 1), (2, None, 22), (9, day(2), 9)]
+
+
+def test_a_filtered_upsert_rewrites_only_partitions_with_a_match(table, untouched, frame):
+    tables.upsert(table, frame(COLUMNS, *LATE_BATCH), RECENT_ONLY)
+    assert bag(table.read()) == bag(AFTER_LATE_BATCH)
+    assert untouched() == {1, 3, None}
+
+
+@pytest.mark.parametrize("writes_before_the_stop", [1, 2])
+def test_a_filtered_upsert_is_completed_after_a_stop(
+    table, frame, monkeypatch, writes_before_the_stop
+):
+    real_insert, writes = Table._insert, []
+
+    def stopping(self, rows, overwrite):
+        writes.append(real_insert(self, rows, overwrite))
+        if len(writes) == writes_before_the_stop:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_insert", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            tables.upsert(table, frame(COLUMNS, *LATE_BATCH), RECENT_ONLY)
+    finish_interrupted(table)
+    assert bag(table.read()) == bag(AFTER_LATE_BATCH)
+
+
+def test_partitions_are_chosen_by_typed_values(warehouse, frame):
+    table = warehouse.table("t", Layout.daily("d", partition_by="v"))
+    table.replace(frame(COLUMNS, *STORED, (5, day(1), None)))
+    chosen = table.read_partitions(table.partitions_of(frame(COLUMNS, STORED[0], *STORED[2:])))
+    assert values(chosen, "id") == [1, 3, 4]
+    assert re.search(r"PartitionFilters: .*d#\d+ IN \(2024-01-01,2024-01-03\)", plan_of(chosen))
+
+
+def test_nested_fields_are_appended_by_name(warehouse, frame):
+    table = warehouse.table("t")
+    table.replace(frame("teams ARRAY<STRUCT<owner STRING, tier STRING, size INT>>"))
+    table.append(
+        frame("teams ARRAY<STRUCT<tier STRING, OWNER STRING>>", ([("gold", "bob"), None],))
+    )
+    assert table.read().first().teams == [("bob", "gold", None), None]
