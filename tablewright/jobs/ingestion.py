@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from tablewright.expressions import quoted
 from tablewright.jobs.datasets import (
     FIRST_QUARTER,
     FROM_FEBRUARY,
@@ -15,9 +17,10 @@ from tablewright.jobs.datasets import (
     read_table,
     table_path,
 )
-from tablewright.operators.rows import distinct_pages, union_all
+from tablewright.operators.rows import distinct_pages, no_rows, union_all
 from tablewright.session import Result, checkpoint, concurrently
 from tablewright.sources import csv, loader
+from tablewright.sources.csv_files import scan_csv
 from tablewright.sources.external import ExternalTable
 from tablewright.sources.jdbc import Database
 from tablewright.tables import Layout, Warehouse, overwrite_range, plain_name
@@ -40,6 +43,8 @@ DISH_PATHS = {
 }
 
 _TABLES_AT_ONCE = 8
+_PROFILE_COLUMNS = """folder STRING, column_name STRING, column_kind STRING, row_count BIGINT,
+    null_count BIGINT, distinct_count BIGINT, total DOUBLE"""
 
 
 def external_table_conform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +83,35 @@ def csv_malformed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("header").selectExpr("*", loaded)
 
 
+def load_csv_folders(
+    warehouse: Warehouse, folders: Mapping[str, tuple[str, csv.CsvFormat]]
+) -> DataFrame:
+    """Load the files of each named path as a table of numbers and text, and profile its columns."""
+
+    def profile(rows: DataFrame, name: str) -> DataFrame:
+        value, is_text = F.col(quoted(name)), isinstance(rows.schema[name].dataType, StringType)
+        amount = (F.length(value) if is_text else value).cast("double")
+        kind = F.when(F.lit(is_text) & (F.count(value) > 0), "text").otherwise("number")
+        return rows.agg(
+            F.lit(name).alias("column_name"),
+            kind.alias("column_kind"),
+            F.count("*").alias("row_count"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.count_distinct(value).alias("distinct_count"),
+            F.coalesce(F.sum(amount), F.lit(0.0)).alias("total"),
+        )
+
+    def load(folder: str) -> DataFrame:
+        path, file_format = folders[folder]
+        table = warehouse.table(plain_name(folder))
+        table.replace(scan_csv(warehouse.spark, path, None, file_format, csv.NUMBER_TYPES))
+        profiles = union_all(profile(table.read(), name) for name in table.schema.names)
+        return profiles.select(F.lit(folder).alias("folder"), "*")
+
+    profiles = concurrently(warehouse.spark, load, list(folders), _TABLES_AT_ONCE)
+    return union_all([no_rows(warehouse.spark, _PROFILE_COLUMNS), *profiles])
+
+
 def loader_parent_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quarter's loaded recipe documents with their JSON members as typed columns."""
     rows = read_table(spark, data_dir, "loader_rows").filter("table_name = 'dishes'")

@@ -8,22 +8,22 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright import streaming
-from tablewright.jobs.datasets import SCHEMAS
+from tablewright.jobs.datasets import SCHEMAS, latest_delivery
 from tablewright.jobs.histories import status_by_value
 from tablewright.operators.joins import lookup
 from tablewright.operators.maintenance import Merge, WhenMatched, adding, taking, totals
+from tablewright.operators.rows import no_rows
 from tablewright.periods import Unit
 from tablewright.tables import HISTORY_LAYOUT, Layout, Table, Warehouse
 
 LATE_PURCHASES = timedelta(days=2)
 
 
-def follow_daily_sales(warehouse: Warehouse, landing: str) -> Table:
-    """Write each day's sales per product once, when no more purchases can arrive for it."""
+def _daily_sales(warehouse: Warehouse, landing: str) -> DataFrame:
     sales = streaming.aggregate_by_interval(
         streaming.read_files(warehouse.spark, landing, SCHEMAS["purchases"]),
         "transaction_timestamp",
@@ -36,26 +36,65 @@ def follow_daily_sales(warehouse: Warehouse, landing: str) -> Table:
         lateness=LATE_PURCHASES,
         arrived_at="loaded_at",
     )
-    dated = sales.selectExpr("date(interval_start) AS sale_date", "*").drop("interval_start")
+    return sales.selectExpr("date(interval_start) AS sale_date", "*").drop("interval_start")
+
+
+def follow_daily_sales(warehouse: Warehouse, landing: str) -> Table:
+    """Write each day's sales per product once, when no more purchases can arrive for it."""
+    sales = _daily_sales(warehouse, landing)
     table = warehouse.table("daily_sales", Layout.daily("sale_date"))
-    table.create(dated.schema)
-    streaming.partition_sink(table).catch_up(dated)
+    table.create(sales.schema)
+    streaming.partition_sink(table).catch_up(sales)
     return table
 
 
+def follow_open_sales(warehouse: Warehouse, landing: str) -> Table:
+    """Show each day's sales per product as they come in, and mark them once they are final."""
+    sales = _daily_sales(warehouse, landing)
+    table = warehouse.table("open_sales", Layout.daily("sale_date"))
+    table.create(sales.withColumn("is_closed", F.lit(False)).schema)
+    closes_after = timedelta(days=1) + LATE_PURCHASES
+    streaming.open_interval_sink(table, "product_id", "sale_date", closes_after).catch_up(sales)
+    return table
+
+
+def follow_waiter_ranks(warehouse: Warehouse, landing: str) -> Table:
+    """Keep each day's ranking of waiters by customers served, through all corrections of orders."""
+
+    def ranking(deliveries: DataFrame) -> DataFrame:
+        served = (
+            latest_delivery(deliveries, "id")
+            .filter("waiter_id IS NOT NULL")
+            .groupBy("event_date", "waiter_id")
+            .agg(
+                F.expr("count(*) order_count"), F.expr("count(DISTINCT customer_id) customer_count")
+            )
+        )
+        # Ranks come from the few different counts of a day, so no task sorts all its waiters.
+        key = ["event_date", "customer_count"]
+        higher = Window.partitionBy("event_date").orderBy(F.desc("customer_count"))
+        rank = (F.sum("count").over(higher) - F.col("count") + 1).cast("int").alias("day_rank")
+        return lookup(served, served.groupBy(*key).count().select(*key, rank), key)
+
+    deliveries = streaming.read_files(warehouse.spark, landing, SCHEMAS["dine_orders"])
+    view = warehouse.table("waiter_ranks")
+    view.create(ranking(no_rows(warehouse.spark, deliveries.schema)).schema)
+    streaming.view_sink(warehouse.table("deliveries"), view, ranking).catch_up(deliveries)
+    return view
+
+
 def follow_item_revenue(warehouse: Warehouse, landing: str, menu: DataFrame) -> Table:
     """Keep lines, quantity and revenue per day and item current, unfinished days included."""
     key = ["event_date", "item_id"]
     prices = menu.selectExpr("event_date", "id AS item_id", "price")
 
     def priced(lines: DataFrame) -> DataFrame:
-        sums = totals(lines.selectExpr(*key, "1 AS line_count", "quantity"), key)
-        with_prices = lookup(sums, prices, key)
-        return with_prices.selectExpr(*sums.columns, "quantity * price AS revenue")
+        with_prices = lookup(lines, prices, key)
+        return with_prices.selectExpr(*key, "1 line_count", "quantity", "quantity * price revenue")
 
     lines = streaming.read_files(warehouse.spark, landing, SCHEMAS["order_items"])
     table = warehouse.table("item_revenue", Layout.daily("event_date"))
-    table.create(priced(lines).schema)
+    table.create(totals(priced(lines), key).schema)
     streaming.totals_sink(table, key).after(priced).catch_up(lines)
     return table
 

@@ -4,14 +4,40 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from tablewright.expressions import Expression, Names, Schema, as_column, as_list, as_schema
 from tablewright.session import ship_library_functions
 
 
+def transform_groups(
+    rows: DataFrame, key: Names, function: Callable[[pd.DataFrame], pd.DataFrame], returns: Schema
+) -> DataFrame:
+    """Turn the table of each key's rows into a table of any length, with pandas code.
+
+    Columns arrive backed by Arrow, so nulls and 64-bit integers stay what they are. The result is
+    brought to the columns of ``returns``, and absent ones are null. A group has to fit one task's
+    memory, so sum up beforehand whatever the code does not need row by row.
+    """
+    schema = as_schema(returns)
+    declared = to_arrow_schema(schema)
+
+    def transform(group: pa.Table) -> pa.Table:
+        frame = function(group.to_pandas(types_mapper=pd.ArrowDtype))
+        columns = [
+            pa.array(frame[column.name]) if column.name in frame else pa.nulls(len(frame))
+            for column in declared
+        ]
+        return pa.table(columns, declared.names).cast(declared)
+
+    ship_library_functions()
+    return rows.groupBy(*as_list(key)).applyInArrow(transform, schema)
+
+
 def fit_per_key(
     rows: DataFrame,
     key: Names,

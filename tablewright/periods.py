@@ -157,6 +157,7 @@ class Period:
 
 
 ALL_TIME = Period(EPOCH, END_OF_TIME)
+"""Stands for no period at all: a model's inputs are not cut to it."""
 
 
 def span(periods: Iterable[Period]) -> Period:

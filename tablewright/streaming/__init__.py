@@ -3,11 +3,13 @@
 from tablewright.streaming.sinks import (
     TableSink,
     history_sink,
+    open_interval_sink,
     partition_sink,
     read_files,
     refresh_sink,
     totals_sink,
     upsert_sink,
+    view_sink,
 )
 from tablewright.streaming.windows import aggregate_by_interval
 
@@ -15,9 +17,11 @@ __all__ = [
     "TableSink",
     "aggregate_by_interval",
     "history_sink",
+    "open_interval_sink",
     "partition_sink",
     "read_files",
     "refresh_sink",
     "totals_sink",
     "upsert_sink",
+    "view_sink",
 ]

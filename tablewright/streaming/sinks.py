@@ -4,17 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewright.expressions import Names, Schema
+from tablewright.expressions import Names, Schema, as_list
+from tablewright.functions.times import timestamp_literal
 from tablewright.operators.history import Tracking
 from tablewright.operators.maintenance import Merge
+from tablewright.periods import instant
 from tablewright.session import is_local, parallelism, session_settings
-from tablewright.tables import Table, add_totals, extend_history, overwrite_partitions, upsert
+from tablewright.tables import (
+    Table,
+    add_totals,
+    extend_history,
+    overwrite_partitions,
+    update_where,
+    upsert,
+)
 from tablewright.tables.batches import Writer, apply_once
 
 
@@ -47,6 +58,8 @@ class TableSink:
     output_mode: str = "append"
     state_partitions: int | None = None
     """Fixed when a stream first starts; by default at least one for each core."""
+    then: TableSink | None = None
+    """Another sink that gets each batch once this one has stored it."""
 
     def after(self, transform: Callable[[DataFrame], DataFrame]) -> TableSink:
         """The same sink behind a transformation of each batch, which may be any batch query."""
@@ -59,6 +72,8 @@ class TableSink:
         elif not apply_once(self.table, batch, number, self.write):
             # A stateful stream saves its state only by having its batch computed.
             batch.write.format("noop").mode("overwrite").save()
+        if self.then:
+            self.then.receive(batch, number)
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
@@ -103,3 +118,31 @@ def totals_sink(table: Table, key: Names) -> TableSink:
 def refresh_sink(table: Table, query: Callable[[], DataFrame]) -> TableSink:
     """Recomputes a table whenever input arrives, for queries that cannot run on a stream."""
     return TableSink(table, lambda target, _: target.replace(query()), repeatable=True)
+
+
+def view_sink(source: Table, view: Table, query: Callable[[DataFrame], DataFrame]) -> TableSink:
+    """Keeps a materialized view equal to an ordinary query over all rows received so far.
+
+    Each batch is added to ``source`` exactly once, and the view is then refreshed from that table.
+    """
+    return TableSink(source, _append, then=refresh_sink(view, lambda: query(source.read())))
+
+
+def _append(table: Table, batch: DataFrame) -> None:
+    table.append(batch)
+
+
+def open_interval_sink(table: Table, key: Names, time: str, closes_after: timedelta) -> TableSink:
+    """Keeps a streaming aggregate by interval current, with ``is_closed`` on the settled rows.
+
+    ``time`` is the interval's start, and it closes once another starts ``closes_after`` or later.
+    """
+
+    def write(target: Table, batch: DataFrame) -> None:
+        upsert(target, batch.withColumn("is_closed", F.lit(False)), Merge([time, *as_list(key)]))
+        latest = target.read().filter("NOT is_closed").agg(F.max(time)).first()[0]
+        if latest is not None:
+            is_settled = F.col(time) <= timestamp_literal(instant(latest) - closes_after)
+            update_where(target, {"is_closed": "true"}, is_settled & ~F.col("is_closed"))
+
+    return TableSink(table, write, repeatable=True, output_mode="update")
