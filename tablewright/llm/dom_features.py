@@ -20,8 +20,17 @@ ROLE_WORDS = {
     "form": "form login newsletter search signup subscribe",
     "comments": "comment comments discussion disqus feedback replies reply responses",
 }
+ROLE_TAGS = {
+    "article": ["article", "main"],
+    "menu": ["nav"],
+    "header": ["header"],
+    "footer": ["footer"],
+    "sidebar": ["aside"],
+    "form": ["form"],
+}
 
 _ROLE_OF = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
+_ROLE_OF_TAG = {tag: role for role, tags in ROLE_TAGS.items() for tag in tags}
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"""\shidden(?:\s*=|\s*$|\s+[\w-]+=)|aria-hidden=.?true|display\s*:\s*none""")
@@ -33,10 +42,13 @@ def name_words(attributes: str) -> list[str]:
     return [word.lower() for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))]
 
 
-def roles(attributes: str) -> set[str]:
-    """The parts of a page that an element's attributes suggest, and ``hidden`` if it is."""
-    named = {_ROLE_OF[word] for word in name_words(attributes) if word in _ROLE_OF}
-    return named | {"hidden"} if _HIDDEN.search(attributes) else named
+def roles(node: Node) -> set[str]:
+    """The parts of a page that an element's tag and names suggest, and ``hidden`` if it is."""
+    found = {_ROLE_OF_TAG[node.tag]} if node.tag in _ROLE_OF_TAG else set()
+    if node.attributes:
+        found.update(_ROLE_OF[word] for word in name_words(node.attributes) if word in _ROLE_OF)
+        found.update(["hidden"] if _HIDDEN.search(node.attributes) else [])
+    return found
 
 
 def node_features(page: Page) -> list[list[str]]:
@@ -75,10 +87,10 @@ def node_features(page: Page) -> list[list[str]]:
                 f"control {node.has_control} {at_headline}",
             ]
             if node.attributes:
-                named = sorted(roles(node.attributes))
                 own += [f"name {word}" for word in name_words(node.attributes)]
-                own += [f"role {role}" for role in named]
-                own += [f"aside {at_headline}" for role in named if role != "article"][:1]
+            if named := roles(node):
+                own += [f"role {role}" for role in sorted(named)]
+                own += [f"aside {at_headline}"] if named != {"article"} else []
         features.append(own)
     return features
 
@@ -99,8 +111,8 @@ def _section_of(nodes: list[Node], headline: int | None) -> int | None:
     index = headline
     while index and (
         nodes[index].last <= headline
-        or nodes[index].tag in ("header", "hgroup")
-        or "header" in roles(nodes[index].attributes)
+        or nodes[index].tag == "hgroup"
+        or "header" in roles(nodes[index])
     ):
         index = nodes[index].parent
     return index

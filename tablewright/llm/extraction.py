@@ -28,7 +28,6 @@ from tablewright.llm.tree_crf import Trees
 BOILERPLATE, CONTENT, FRAME = STATES = range(3)
 MAX_TRAINING_PAGE_BYTES = 200_000
 
-_ASIDE_TAGS = frozenset("aside button dialog footer form nav".split())
 _EDGE_KINDS = 2
 
 
@@ -95,7 +94,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 300) -> DataFrame:
 
 
 def train_content_model(
-    labelled: DataFrame, max_pages: int = 300, example_layouts: int = 600, penalty: float = 0.3
+    labelled: DataFrame, max_pages: int = 300, example_layouts: int = 600, penalty: float = 0.1
 ) -> ContentModel:
     """Learn from pages with their ``html`` and the text ``blocks`` of their articles.
 
@@ -157,8 +156,7 @@ def _marked_content(page: Page) -> list[str]:
     states = [FRAME]
     for node in page.nodes[1:]:
         above = states[node.parent]
-        is_aside = node.tag in _ASIDE_TAGS or roles(node.attributes) - {"article", "header"}
-        if above == BOILERPLATE or is_aside:
+        if above == BOILERPLATE or roles(node) - {"article", "header"}:
             states.append(BOILERPLATE)
         else:
             states.append(CONTENT if node.tag in ("article", "main") else above)

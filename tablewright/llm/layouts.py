@@ -9,20 +9,11 @@ from __future__ import annotations
 
 import random
 
-from tablewright.llm.dom_features import ROLE_WORDS
+from tablewright.llm.dom_features import ROLE_TAGS, ROLE_WORDS
 
 LabelledPage = tuple[str, list[str]]
 """A page's HTML and the blocks of text that make up its article."""
 
-_ELEMENTS = {
-    "article": ["article", "article", "main"],
-    "menu": ["nav"],
-    "header": ["header"],
-    "footer": ["footer"],
-    "sidebar": ["aside"],
-    "form": ["form"],
-}
-
 
 def example_pages(count: int, seed: int = 0) -> list[LabelledPage]:
     """The same ``count`` pages for the same seed."""
@@ -59,8 +50,8 @@ class _Composer:
         return html if self.chance.random() < probability else ""
 
     def part(self, role: str, html: str) -> str:
-        if self.style == "semantic" and role in _ELEMENTS or role == "form":
-            tag = self.chance.choice(_ELEMENTS[role])
+        if self.style == "semantic" and role in ROLE_TAGS or role == "form":
+            tag = self.chance.choice(ROLE_TAGS[role])
             return f"<{tag}>{html}</{tag}>"
         tag = self.chance.choice(["div", "div", "div", "section"])
         if self.style == "plain":
@@ -98,18 +89,23 @@ class _Composer:
         return self.part("footer", self.maybe(0.5, self.links(3)) + self.blurb(40))
 
     def sidebar(self) -> str:
-        teasers = self.chance.choice([self.links(9), self.blurb(90), self.blurb(50) + self.links(9)])
+        stories = "".join(
+            self.part("article", f"<h2>{self.words(1, 8)}</h2>{self.blurb(300)}")
+            for _ in range(self.chance.randint(1, 3) * (self.style != "plain"))
+        )
+        teasers = self.chance.choice([self.links(9), self.blurb(300), stories])
+        teasers += self.maybe(0.3, self.links(9))
         return self.part("sidebar", self.maybe(0.6, f"<h3>{self.words(1, 3)}</h3>") + teasers)
 
     def advert(self) -> str:
-        return self.part("advert", self.blurb(40))
+        return self.part("advert", self.blurb(100))
 
     def notice(self) -> str:
         return self.part("notice", self.blurb(60) + self.maybe(0.5, "<button>OK</button>"))
 
     def form(self) -> str:
         fields = f"<label>{self.words(1, 3)}</label><input><button>{self.words(1, 2)}</button>"
-        return self.part("form", self.maybe(0.6, self.blurb(30)) + fields)
+        return self.part("form", self.maybe(0.7, self.blurb(60)) + self.chance.choice([fields, "<input>"]))
 
     def comments(self) -> str:
         tag = self.chance.choice(["div", "li", "article" if self.style == "semantic" else "div"])
@@ -156,19 +152,23 @@ class _Composer:
         boxes = [self.advert(), self.notice(), self.sidebar(), self.form(), self.menu()]
         return self.chance.choice([*boxes, line, self.part("share", self.links(2))])
 
+    def body(self) -> str:
+        passages = self.block(self.paragraph_tag, 400) + "".join(
+            self.maybe(0.2, self.interruption()) + self.passage()
+            for _ in range(self.chance.choice([0, 1, 2, 4, 8]))
+        )
+        name = self.chance.choice(ROLE_WORDS["article"].split()) * (self.style != "plain")
+        return f'<div class="{name}">{passages}</div>' if self.chance.random() < 0.3 else passages
+
     def article(self, headline: str) -> str:
         tag = self.chance.choice(["h1", "h1", "h1", "h2"])
         heading = self.maybe(0.9, f"<{tag}>{headline}</{tag}>")
         if heading:
             self.blocks.append(headline)
             heading = self.part("header", heading) if self.chance.random() < 0.2 else heading
-        body = self.block(self.paragraph_tag, 400) + "".join(
-            self.maybe(0.12, self.interruption()) + self.passage()
-            for _ in range(self.chance.choice([0, 1, 3, 5, 9]))
-        )
-        if self.chance.random() < 0.3:
-            name = self.chance.choice(ROLE_WORDS["article"].split()) * (self.style != "plain")
-            body = f'<div class="{name}">{body}</div>'
+        body = self.body()
+        if self.chance.random() < 0.15:
+            body += self.interruption() + self.body()
         if self.style != "plain":
             body += self.maybe(0.15, self.footer()) + self.maybe(0.15, self.comments())
         return self.part("article", heading + body)
