@@ -1,28 +1,33 @@
 """BPE encoding and decoding as joins with a table of distinct words and a table of pieces.
 
-Texts are exploded to one row per word, or per id, and joined with a broadcast table of bounded
-size. The rows of a document stay together and in order, so they are put back together by position
-where they are. Only word counts are ever shuffled.
+Texts are exploded by position and joined with a broadcast table of bounded size. The rows of a
+document stay together and in order, so they are put back together where they are, and only word
+counts are ever shuffled. A row costs far more than a lookup, so each row carries a short *run* of
+consecutive words or ids, and is joined once for each place in it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import list_array, ranges
-from tablewright.llm.frames import id_and_text, stored
+from tablewright.functions.predicates import any_of
+from tablewright.llm.arrays import list_array, offsets_of, ranges
+from tablewright.llm.frames import bind, id_and_text, stored
 from tablewright.llm.tokenizer import ByteBpe, WordEncoder, split_words
 
 MAX_TABLE_WORDS = 400_000
 MAX_TABLE_WORD_BYTES = 32
 
-_ROWS_AT_ONCE = 250_000
+_RUN_WORDS, _RUN_IDS = 8, 16
+_RUNS_AT_ONCE = 30_000
+_GAP = -1
+"""Stands for the ids of a word that the table lacks."""
 
 
 def word_table(docs: DataFrame, tokenizer: ByteBpe, max_words: int = MAX_TABLE_WORDS) -> DataFrame:
@@ -60,61 +65,93 @@ def piece_table(spark: SparkSession, tokenizer: ByteBpe) -> DataFrame:
 
 
 def encode(docs: DataFrame, tokenizer: ByteBpe, max_words: int = MAX_TABLE_WORDS) -> DataFrame:
-    """Per row: ``doc_id`` and the ``ids`` of its whole text, without added special tokens.
+    """Per row: ``doc_id``, the ``ids`` of its whole text, and those ``packed`` as 32-bit integers.
 
-    A word too rare or too long for the :func:`word_table` is encoded by the task that meets it, so
-    ``max_words`` never changes the result. A null or empty text has no ids. Rows are independent:
-    ids of documents may be null or repeated.
+    No special tokens are added, and ``packed`` is little-endian. A word too rare or too long for
+    the :func:`word_table` is encoded by the task that meets it, so ``max_words`` never changes the
+    result. A null or empty text has no ids. Rows are independent: ``doc_id`` may be null or repeat.
     """
-    table = word_table(docs, tokenizer, max_words)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer)
-        for words, bounds in _whole_documents(batches):
-            rare = np.flatnonzero(words["rare_word"].is_valid().to_numpy(zero_copy_only=False))
-            known = words["ids"].cast(pa.list_(pa.int32()))
-            both = pa.concat_arrays([known, encoder.encode_words(words["rare_word"].take(rare))])
-            sources = np.arange(len(words))
-            sources[rare] = np.arange(len(words), len(both))
-            ids = both.take(sources)
-            by_document = list_array(ids.offsets.to_numpy()[bounds], ids.values)
-            yield pa.record_batch({"doc_id": words["doc_id"].take(bounds[:-1]), "ids": by_document})
-
-    return (
-        id_and_text(docs)
-        .select("doc_id", F.posexplode_outer(split_words(F.col("text"))).alias("position", "word"))
-        .join(F.broadcast(table), "word", "left")
-        .selectExpr("doc_id", "position", "ids", "if(ids IS NULL, word, NULL) AS rare_word")
-        .mapInArrow(assemble, "doc_id BIGINT, ids ARRAY<INT>")
+        for runs, bounds in _whole_documents(batches):
+            joined = runs["ids"].values.to_numpy()
+            rare = encoder.encode_words(runs["rare_words"].flatten().drop_null())
+            widths = np.ones(len(joined), np.int32)
+            widths[joined == _GAP] = np.diff(rare.offsets)
+            ids = np.repeat(joined, widths)
+            ids[ids == _GAP] = rare.values.to_numpy()
+            offsets = offsets_of(widths)[runs["ids"].offsets.to_numpy()[bounds]]
+            packed = [own.tobytes() for own in np.split(ids.astype("<u4"), offsets[1:-1])]
+            documents = _carried(runs, bounds).append_column("ids", list_array(offsets, ids))
+            yield documents.append_column("packed", pa.array(packed))
+
+    runs = _runs(id_and_text(docs), split_words(F.col("text")), _RUN_WORDS, ["doc_id"])
+    table = word_table(docs, tokenizer, max_words).select("word", "ids")
+    runs, words, found = _join_each_place(runs, table, _RUN_WORDS)
+    are_rare = [word.isNotNull() & ids.isNull() for word, ids in zip(words, found)]
+    gaps = [F.when(is_rare, F.array(F.lit(_GAP))).otherwise(F.array()) for is_rare in are_rare]
+    joined = runs.select(
+        "position",
+        "carried",
+        F.concat(*map(F.coalesce, found, gaps)).alias("ids"),
+        F.when(any_of(*are_rare), F.array(*map(F.when, are_rare, words))).alias("rare_words"),
     )
+    return joined.mapInArrow(assemble, "doc_id BIGINT, ids ARRAY<INT>, packed BINARY")
 
 
-def decode(encoded: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """Per row: ``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included.
+def decode(encoded: DataFrame, tokenizer: ByteBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per row: the columns ``keep``, and the ``text`` that its ``ids`` spell, special ones included.
 
-    Null ids are dropped, a null list is empty, and an id outside the vocabulary spells nothing.
-    Bytes that are not UTF-8, as when a list ends inside a character, become U+FFFD.
+    A null list is empty, and an id that is null or outside the vocabulary spells nothing. Bytes
+    that are not UTF-8, as when a list ends inside a character, become U+FFFD.
     """
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tokens, bounds in _whole_documents(batches):
-            pieces = tokens["piece"].fill_null(b"")
-            spelled = pc.binary_join(list_array(bounds, pieces), pa.scalar(b"", pieces.type))
-            has_id = np.flatnonzero(tokens["id"].is_valid().to_numpy(zero_copy_only=False))
-            yield pa.record_batch(
-                {
-                    "doc_id": tokens["doc_id"].take(bounds[:-1]),
-                    "ids": list_array(np.searchsorted(has_id, bounds), tokens["id"].drop_null()),
-                    "text": [text.decode(errors="replace") for text in spelled.to_pylist()],
-                }
-            )
-
-    return (
-        encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-        .select("doc_id", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left")
-        .mapInArrow(assemble, "doc_id BIGINT, ids ARRAY<INT>, text STRING")
-    )
+        for runs, bounds in _whole_documents(batches):
+            nothing = pa.scalar(b"", runs["bytes"].type)
+            spelled = pc.binary_join(list_array(bounds, runs["bytes"]), nothing).to_pylist()
+            texts = pa.array([text.decode(errors="replace") for text in spelled])
+            yield _carried(runs, bounds).append_column("text", texts)
+
+    runs = _runs(encoded, F.col("ids").cast("array<int>"), _RUN_IDS, keep)
+    runs, _, pieces = _join_each_place(runs, piece_table(encoded.sparkSession, tokenizer), _RUN_IDS)
+    spelled = F.concat(*(F.coalesce(piece, F.lit(b"")) for piece in pieces)).alias("bytes")
+    schema = encoded.select(*keep).schema.add("text", "string")
+    return runs.select("position", "carried", spelled).mapInArrow(assemble, schema)
+
+
+def _runs(rows: DataFrame, items: Column, width: int, carry: Sequence[str]) -> DataFrame:
+    """At least one ``run`` of items per row, by ``position``. The first has the ``carried`` columns."""
+
+    def cut(own: Column) -> Column:
+        def run(start: Column) -> Column:
+            carried = F.when(start == 1, F.struct(*carry)).alias("carried")
+            return F.struct(F.slice(own, start, width).alias("run"), carried)
+
+        last = F.greatest(F.array_size(own), F.lit(1))
+        return F.transform(F.sequence(F.lit(1), last, F.lit(width)), run)
+
+    exploded = rows.select(F.posexplode(bind(items, cut)).alias("position", "part"))
+    return exploded.select("position", "part.*")
+
+
+def _join_each_place(
+    runs: DataFrame, table: DataFrame, width: int
+) -> tuple[DataFrame, list[Column], list[Column]]:
+    """Join each place of the runs with a table of keys and values, which is broadcast once.
+
+    Returns the joined rows, and the columns of each place's item and of its value.
+    """
+    items = [F.get("run", place) for place in range(width)]
+    for place, item in enumerate(items):
+        side = F.broadcast(table.toDF(f"key_{place}", f"value_{place}"))
+        runs = runs.join(side, item == F.col(f"key_{place}"), "left")
+    return runs, items, [F.col(f"value_{place}") for place in range(width)]
+
+
+def _carried(runs: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(runs["carried"].take(bounds[:-1]))
 
 
 def _whole_documents(
@@ -135,7 +172,7 @@ def _whole_documents(
 
     waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        if sum(map(len, waiting)) >= _ROWS_AT_ONCE and not positions(batch).all():
+        if sum(map(len, waiting)) >= _RUNS_AT_ONCE and not positions(batch).all():
             cut = int(positions(batch).argmin())
             yield finished([*waiting, batch[:cut]])
             waiting, batch = [], batch[cut:]

@@ -8,10 +8,8 @@ SQL can state a job's result or its exact part, ``sql/<job>.sql`` does, for Duck
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
-from collections.abc import Callable
 from importlib import resources
 from itertools import pairwise
 
@@ -76,14 +74,10 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def _digest_of_ids(digest: Callable[[bytes], object], returns: str) -> Column:
-    """A digest of each row's ``ids`` as little-endian unsigned 32-bit integers."""
-
-    def digests(ids: pa.Array) -> pa.Array:
-        values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
-        return pa.array([digest(values[start:end].tobytes()) for start, end in pairwise(offsets)])
-
-    return F.arrow_udf(digests, returns)("ids")
+def _checksums(ids: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids, as little-endian unsigned 32-bit integers."""
+    values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
+    return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(offsets)])
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,13 +130,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the text they spell."""
     tokenizer = default_tokenizer()
-    encoded = bpe.encode(_spread(spark, data_dir, "documents"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+    encoded = bpe.encode(_spread(spark, data_dir, "documents"), tokenizer).withColumns(
+        {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2("packed", 256)}
     )
+    decoded = bpe.decode(encoded, tokenizer, keep=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +167,7 @@ def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "start",
         F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, "long").alias("ids_crc32"),
+        F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32"),
     )
 
 
