@@ -41,7 +41,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``ids``, the ``text`` that they decode to, and their number ``n_tokens``."""
     tokenizer = default_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, keep=["doc_id", "ids"])
     return decoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
