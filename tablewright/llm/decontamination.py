@@ -97,12 +97,15 @@ class SizePartition:
             order = np.argsort(minima).astype(np.int32)
             self.tables.append((SparseFinder(minima[order]), order))
 
-    def candidates(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    def candidates(
+        self, hashes: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Each document that shares a window's min-hash with some items, and those items."""
         counts = -(-np.diff(offsets) // self.window)
         windows, owners = ranges(offsets[:-1], counts, self.window), owners_of(counts)
         buckets: dict[int, list[np.ndarray]] = {}
-        for (finder, order), minima in zip(self.tables, min_hashes(hashes, windows, len(self.tables))):
+        signatures = min_hashes(hashes, windows, len(self.tables))
+        for (finder, order), minima in zip(self.tables, signatures):
             hits, firsts = finder(minima)
             ends = np.searchsorted(finder.table, minima[hits], side="right")
             for row, first, end in set(zip(owners[hits].tolist(), firsts.tolist(), ends.tolist())):

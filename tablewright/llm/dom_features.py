@@ -96,7 +96,7 @@ def node_features(page: Page) -> list[list[str]]:
 
 
 def _headline(page: Page) -> int | None:
-    """The heading that the page's title repeats most of, or else the first top one without links."""
+    """The longest heading that the page's title repeats, or else the first h1 without links."""
     candidates = [
         (node.size * (node.text in page.title), holder == "h1" and not node.link_size, -index)
         for index, node in enumerate(page.nodes)

@@ -46,7 +46,7 @@ SITE_RULES = [
 ]
 
 # Words that mark a host as gambling, adult, pill, spam or advertising business.
-UNWANTED_HOST_WORDS = "ads adult bets betting casino escort pills poker porn spam viagra xxx".split()
+UNWANTED_HOST_WORDS = "ads adult bets casino escort pills poker porn spam viagra xxx".split()
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,7 +57,9 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the corpus, dealt out anew if its files are too few to occupy all cores."""
     rows, cores = read_corpus(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    tasks = rows.select(F.spark_partition_id()).distinct()
+    is_wide = len(rows.inputFiles()) >= cores or tasks.count() >= cores
+    return rows if is_wide else rows.repartition(cores)
 
 
 def default_tokenizer() -> ByteBpe:
@@ -128,7 +130,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode and decode every document, and report digests of its ids and of the text they spell."""
+    """Encode and decode every document, and report digests of its ids and of their text."""
     tokenizer = default_tokenizer()
     encoded = bpe.encode(_spread(spark, data_dir, "documents"), tokenizer).withColumns(
         {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2("packed", 256)}

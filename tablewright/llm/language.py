@@ -53,7 +53,7 @@ class _Words:
         self.texts = Texts(pc.utf8_lower(column))
         self.spans = self.texts.words(is_letter)
         self.characters = self.texts.character_starts()
-        encoded = pa.array(self.texts.hashes(self.spans.starts, self.spans.ends)).dictionary_encode()
+        encoded = pc.dictionary_encode(self.texts.hashes(self.spans.starts, self.spans.ends))
         self.forms = encoded.dictionary.to_numpy()
         self.form_of = encoded.indices.to_numpy().astype(np.intp)
 
@@ -140,7 +140,9 @@ class LanguageModel:
             start=start - origin, end=end - origin, lang=names.take(labels[bounds[:-1]])
         )
         scores = pc.if_else(pc.equal(predicted, UNDETERMINED), 0.0, shares.max(axis=1).clip(0, 1))
-        return struct_array(lang_pred=predicted, score=scores, spans=list_array(span_offsets, spans))
+        return struct_array(
+            lang_pred=predicted, score=scores, spans=list_array(span_offsets, spans)
+        )
 
 
 def train_language_model(

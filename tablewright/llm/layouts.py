@@ -83,7 +83,8 @@ class _Composer:
     def header(self) -> str:
         name = self.words(1, 3)
         brand = self.chance.choice([f'<h1><a href="/">{name}</a></h1>', f"<h1>{name}</h1>", name])
-        return self.part("header", brand + self.maybe(0.4, self.blurb(12)) + self.maybe(0.5, self.menu()))
+        motto = self.maybe(0.4, self.blurb(12))
+        return self.part("header", brand + motto + self.maybe(0.5, self.menu()))
 
     def footer(self) -> str:
         return self.part("footer", self.maybe(0.5, self.links(3)) + self.blurb(40))
@@ -105,7 +106,8 @@ class _Composer:
 
     def form(self) -> str:
         fields = f"<label>{self.words(1, 3)}</label><input><button>{self.words(1, 2)}</button>"
-        return self.part("form", self.maybe(0.7, self.blurb(60)) + self.chance.choice([fields, "<input>"]))
+        invitation = self.maybe(0.7, self.blurb(60))
+        return self.part("form", invitation + self.chance.choice([fields, "<input>"]))
 
     def comments(self) -> str:
         tag = self.chance.choice(["div", "li", "article" if self.style == "semantic" else "div"])

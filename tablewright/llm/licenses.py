@@ -49,8 +49,8 @@ class Rule:
 
 def builtin_rules() -> list[Rule]:
     """The rules of ``license_rules.txt``, in the order written."""
-    rules = []
-    for line in (resources.files(__package__) / "license_rules.txt").read_text("utf-8").splitlines():
+    rules, listing = [], resources.files(__package__) / "license_rules.txt"
+    for line in listing.read_text("utf-8").splitlines():
         if line and not line.startswith("#"):
             label, kind, pattern = line.split(maxsplit=2)
             pattern = re.sub(r"\{[a-z]+\}", lambda found: _SHORTHANDS[found[0]], pattern)
@@ -69,7 +69,8 @@ def scan_licenses(
     distinct and sorted, and the score is the highest confidence. Of two rules of one kind, the
     earlier has priority. A null or empty text has no detections and score 0.
     """
-    by_priority = sorted(builtin_rules() if rules is None else rules, key=lambda r: -CONFIDENCE[r.kind])
+    rules = builtin_rules() if rules is None else rules
+    by_priority = sorted(rules, key=lambda rule: -CONFIDENCE[rule.kind])
     document = F.xxhash64("doc_id", "text").alias("_document")
     detection = F.struct("first_word", "last_word", "label", "confidence")
     found = (
@@ -99,7 +100,9 @@ def locate_phrases(text: Column, labels: Mapping[str, str]) -> Column:
     any_phrase = _whole_words("(?i)" + "|".join(labels))
 
     def locate(words: Column) -> Column:
-        present = [F.when(words.rlike(_whole_words(f"(?i){p}")), name) for p, name in labels.items()]
+        present = [
+            F.when(words.rlike(_whole_words(f"(?i){p}")), name) for p, name in labels.items()
+        ]
         n_words = F.when(words == "", 0).otherwise(F.size(F.split(words, " "))).cast("long")
         starts = _word_spans(words, F.lit(any_phrase))["first_word"]
         names = F.sort_array(F.array_distinct(F.array_compact(F.array(*present))))

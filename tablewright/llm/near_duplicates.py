@@ -184,7 +184,7 @@ def _link_cells(seated: DataFrame, forest: Forest) -> DataFrame:
         shingles, offsets = shingle_sets(cell["text"].combine_chunks(), forest.shingle_words)
         sizes = np.diff(offsets)
         shared = _intersection_sizes(shingles, sizes)
-        is_link = (100 + forest.min_percent) * shared >= forest.min_percent * np.add.outer(sizes, sizes)
+        is_link = 100 * shared >= forest.min_percent * (np.add.outer(sizes, sizes) - shared)
         left, right = np.nonzero(np.triu(is_link, 1))
         return pa.table(spanning_links(cell["doc_id"].to_numpy(), left, right))
 

@@ -84,7 +84,7 @@ def text_metrics(text: Column) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": bind(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
-            "n_repeat_words": F.when(F.size(words) > _WINDOW_WORDS, _repeat_words(words)).otherwise(0),
+            "n_repeat_words": _repeat_words(words),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -107,29 +107,32 @@ def _repeated(items: Column, key: Callable[[Column], Column]) -> Column:
 def _repeat_words(words: Column) -> Column:
     """Sorting integers of a hash and a position finds suspects, whose words are then compared."""
 
+    def places(start: Column) -> list[Column]:
+        return [start + step for step in range(_WINDOW_WORDS)]
+
     def packed(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*(words[start + n] for n in range(_WINDOW_WORDS))), 32) + start
+        return F.shiftleft(F.xxhash64(*(words[place] for place in places(start))), 32) + start
 
     def spelled(suspect: Column) -> Column:
         start = suspect.bitwiseAND(0x7FFFFFFF).cast("int")
-        window = F.concat_ws(" ", *(words[start + n] for n in range(_WINDOW_WORDS)))
+        window = F.concat_ws(" ", *(words[place] for place in places(start)))
         return F.struct(window.alias("window"), start.alias("start"))
 
     starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
     suspects = _repeated(F.transform(starts, packed), lambda item: F.shiftright(item, 32))
     repeats = _repeated(F.transform(suspects, spelled), lambda item: item["window"])
-    covered = F.transform(repeats["start"], lambda start: F.sequence(start, start + _WINDOW_WORDS - 1))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    covered = F.flatten(F.transform(repeats["start"], lambda start: F.array(*places(start))))
+    return F.when(F.size(words) > _WINDOW_WORDS, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 def _removals(keyed: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each document that loses lines: their numbers, and their share of its letters."""
 
     def hashed(line: Column) -> Column:
-        return bind(
-            F.lower(F.regexp_replace(line, _NOT_LETTERS, "")),
-            lambda own: F.struct(F.xxhash64("host", own).alias("line"), F.length(own).alias("size")),
-        )
+        def digest(own: Column) -> Column:
+            return F.struct(F.xxhash64("host", own).alias("line"), F.length(own).alias("size"))
+
+        return bind(F.lower(F.regexp_replace(line, _NOT_LETTERS, "")), digest)
 
     with scratch_tables() as store:
         lines = store(

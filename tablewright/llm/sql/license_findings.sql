@@ -12,7 +12,8 @@ WITH texts AS (
     END AS label
   FROM (
     SELECT doc_id, place,
-           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 3 FOLLOWING) AS ahead
+           list(word) OVER (PARTITION BY doc_id ORDER BY place
+                            ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS ahead
     FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
   )
 ), found AS (

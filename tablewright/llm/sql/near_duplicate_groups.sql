@@ -5,10 +5,12 @@ WITH RECURSIVE texts AS (
   FROM documents
 ), shingles AS (
   SELECT DISTINCT doc_id, unnest(
-    list_zip(words, words[2:], words[3:], words[4:], words[5:])[:greatest(len(words) - 4, 1)]) AS shingle
+    list_zip(words, words[2:], words[3:], words[4:], words[5:])[:greatest(len(words) - 4, 1)]
+  ) AS shingle
   FROM texts
 ), sizes AS (
-  SELECT doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+  SELECT doc_id, count(shingle) AS n_shingles
+  FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ), links AS (
   SELECT one, other
   FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS shared

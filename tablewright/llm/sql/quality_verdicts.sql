@@ -1,7 +1,8 @@
 WITH texts AS (
   SELECT doc_id, coalesce(text, '') AS whole,
          regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
-         [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+         [line FOR line IN string_split(whole, chr(10))
+          IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
   FROM documents
 ), windows AS (
   SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,

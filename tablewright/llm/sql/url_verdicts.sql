@@ -1,5 +1,6 @@
 WITH rules(rule_host, rule_path) AS (
-  VALUES ('org', '/'), ('example.org', '/es/'), ('example.org', '/en/1'), ('com', '/fr/'), ('com', '/de/')
+  VALUES ('org', '/'), ('example.org', '/es/'), ('example.org', '/en/1'),
+         ('com', '/fr/'), ('com', '/de/')
 ), parts AS (
   SELECT page_id,
          translate(coalesce(regexp_extract(url, '://([^/?#]*)', 1), ''),

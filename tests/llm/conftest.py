@@ -12,7 +12,9 @@ def docs(frame):
 
     def build(*rows, source="site"):
         built = frame("doc_id BIGINT, text STRING", *rows)
-        return built.selectExpr("*", f"'{source}' source", *(f"'extra' {name}" for name in clashing))
+        return built.selectExpr(
+            "*", f"'{source}' source", *(f"'extra' {name}" for name in clashing)
+        )
 
     return build
 

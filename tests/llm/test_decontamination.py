@@ -31,13 +31,17 @@ def by_brute_force(rows, items):
 def test_items_of_all_sizes_are_found_in_whole_or_in_part(docs, frame, shard_bytes):
     chance = random.Random(0)
     texts = [filler(size, seed) for seed, size in enumerate([1, 3, 5, 8, 12, 24, 44, 104, 400] * 3)]
-    items = [*enumerate(map(" ".join, texts)), (0, texts[0][0]), (90, None), (91, "?!"), (None, "a b")]
+    items = [
+        *enumerate(map(" ".join, texts)), (0, texts[0][0]), (90, None), (91, "?!"), (None, "a b")
+    ]
     rows = [(None, "A, b."), (-1, None), (-2, ""), (-3, f"{prose(200_000, 99)} {items[5][1]}")]
     for number in range(200):
         words = chance.choice(texts)
         kept = words[: round(len(words) * chance.uniform(0.7, 1.1))]
         cut = chance.randrange(len(kept))
-        parts = [", ".join(kept[: cut + 4]).upper(), prose(300, 100 + number), "\n".join(kept[cut:])]
+        parts = [
+            ", ".join(kept[: cut + 4]).upper(), prose(300, 100 + number), "\n".join(kept[cut:])
+        ]
         rows.append((number, " ".join(parts)))
     rows.append(rows[-1])
     found = find_benchmark_items(docs(*rows), frame(ITEMS, *items), shard_bytes=shard_bytes)
@@ -46,7 +50,9 @@ def test_items_of_all_sizes_are_found_in_whole_or_in_part(docs, frame, shard_byt
 
 def test_clean_documents_stay_with_all_their_columns(docs, frame):
     words = filler(24)
-    rows = [(1, " ".join(words[:19])), (None, " ".join(words)), (2, " ".join(words[:18])), (3, None)]
+    rows = [
+        (1, " ".join(words[:19])), (None, " ".join(words)), (2, " ".join(words[:18])), (3, None)
+    ]
     benchmark = frame(ITEMS, (0, " ".join(words)))
     assert bag(drop_contaminated(docs(*rows), benchmark)) == bag(docs(*rows[2:]))
     assert drop_contaminated(docs(*rows), frame(ITEMS)).count() == 4

@@ -24,7 +24,8 @@ LAYOUTS = {
     "named": f"""<div id=cookieBanner><p>{CHATTER}</p><button>Accept</button></div>
         <div class="layout has-sidebar"><div class="entry-content">{STORY}
         <div class="ad-slot">{SECOND} now</div><p>{SECOND}</p></div>
-        <div class="sidebar"><p>{CHATTER}</p></div><div class="comment-list"><div>{CHATTER}</div></div>
+        <div class="sidebar"><p>{CHATTER}</p></div>
+        <div class="comment-list"><div>{CHATTER}</div></div>
         </div><form><p>Get our letter</p><input></form>""",
     "nameless": f"""<div class=x1>{MENU}</div><div class=x2>{STORY}<p>{SECOND}</p></div>
         <div class=x3>&copy; Somebody <a href="/terms">Terms</a></div>""",
@@ -47,13 +48,17 @@ def test_the_article_is_found_in_layouts_that_were_not_learned(model, layout):
 
 
 def test_most_blocks_of_held_out_example_pages_are_right(model):
-    pairs = [(set(blocks_of(model, page)), set(blocks)) for page, blocks in example_pages(200, seed=1)]
+    pairs = [
+        (set(blocks_of(model, page)), set(blocks)) for page, blocks in example_pages(200, seed=1)
+    ]
     assert sum(len(a & b) for a, b in pairs) >= 0.95 * sum(len(a | b) for a, b in pairs)
 
 
 def test_labelled_pages_alone_teach_a_sites_own_names(frame):
     def page(n):
-        parts = [f"<div class=zig><p>{prose(9, n)}</div>", f"<div class=zag><p>{prose(9, 100 + n)}</div>"]
+        parts = [
+            f"<div class=zig><p>{prose(9, n)}</div>", f"<div class=zag><p>{prose(9, 100 + n)}</div>"
+        ]
         return "".join(parts[:: (-1) ** n]), [prose(9, n)]
 
     labelled = frame("html STRING, blocks ARRAY<STRING>", *map(page, range(1, 21)), (None, None))
@@ -66,7 +71,9 @@ def test_markup_is_read_forgivingly():
         """<TITLE>A &amp; B</TITLE><script>x = "<p>no</p>"</script><!-- <p>no</p> --><svg/>
         <p title="a > b">un<b>broken</b>&nbsp; 1 < 2<br>&#233;&lt;i&gt;</div><style>p {}"""
     )
-    assert (page.title, [n.text for n in page.nodes if n.text]) == ("A & B", ["unbroken 1 < 2 é<i>"])
+    assert (
+        page.title, [n.text for n in page.nodes if n.text]
+    ) == ("A & B", ["unbroken 1 < 2 é<i>"])
 
 
 def test_odd_pages(frame, model):
@@ -90,4 +97,6 @@ def test_the_job_returns_each_sample_pages_article(spark, data_dir):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
         return row["page_id"], row["url"], text, len(text)
 
-    assert bag(jobs.page_articles(spark, data_dir)) == bag(map(article, sample_table(data_dir, "pages")))
+    assert bag(jobs.page_articles(spark, data_dir)) == bag(
+        map(article, sample_table(data_dir, "pages"))
+    )

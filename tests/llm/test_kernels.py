@@ -18,18 +18,24 @@ from tablewright.llm.token_files import Shard, pack, unpack
 from tablewright.llm.tree_crf import Trees
 
 PIECES = ["a", "A", "é", "É", "🍜", "\0", " ", "\n", "\xa0", "abcdefgh", "abcdefghi"]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=20).map("".join), min_size=1)
+TEXTS = st.lists(
+    st.none() | st.lists(st.sampled_from(PIECES), max_size=20).map("".join), min_size=1
+)
 
 
 @given(TEXTS)
 @settings(deadline=None)
 def test_shingle_hashes_are_equal_exactly_where_the_words_are(texts):
     words = [re.findall(r"[^ \n]+", (text or "").replace("A", "a")) for text in texts]
-    expected = [{tuple(w[i : i + 3]) for i in range(max(len(w) - 2, min(len(w), 1)))} for w in words]
+    expected = [
+        {tuple(w[i : i + 3]) for i in range(max(len(w) - 2, min(len(w), 1)))} for w in words
+    ]
     hashes, offsets = shingle_sets(pa.array(["sliced off", *texts])[1:], 3)
     found = [set(own) for own in np.split(hashes, offsets[1:-1])]
     assert np.diff(offsets).tolist() == list(map(len, expected))
-    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
+    assert [len(a & b) for a in found for b in found] == [
+        len(a & b) for a in expected for b in expected
+    ]
 
 
 def enumerated(node_scores, edges):
@@ -67,7 +73,9 @@ def test_sum_product_equals_enumeration():
 
 def test_the_optimizer_finds_the_bottom_of_a_narrow_valley():
     scales = np.array([1.0, 30.0, 900.0])
-    found = minimize(lambda x: (scales @ (x - 2) ** 2, 2 * scales * (x - 2)), np.zeros(3), 100, 1e-12)
+    found = minimize(
+        lambda x: (scales @ (x - 2) ** 2, 2 * scales * (x - 2)), np.zeros(3), 100, 1e-12
+    )
     assert found == pytest.approx([2, 2, 2], abs=1e-4)
 
 

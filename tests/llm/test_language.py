@@ -20,13 +20,17 @@ def speak(language, words, seed=0):
 
 @pytest.fixture(scope="module")
 def model(frame):
-    examples = [(speak(name, 30, seed) + " ta", name) for name in SYLLABLES for seed in range(1, 60)]
+    examples = [
+        (speak(name, 30, seed) + " ta", name) for name in SYLLABLES for seed in range(1, 60)
+    ]
     odd = [(None, "soft"), ("123", "digits"), ("words", None), examples[0]]
     return train_language_model(frame(EXAMPLES, *examples, *odd))
 
 
 def test_a_switch_of_language_is_found_and_a_shared_word_goes_with_its_neighbours(docs, model):
-    parts = [(f"{speak(name, n)} ta {speak(name, n)}", name) for name, n in (("soft", 300), ("hard", 5))]
+    parts = [
+        (f"{speak(name, n)} ta {speak(name, n)}", name) for name, n in (("soft", 300), ("hard", 5))
+    ]
     text = f"🍜 {parts[0][0]}, {parts[1][0]}!"
     row = identify_languages(docs((1, text)), model).first()
     assert [(text[s.start : s.end], s.lang) for s in row.spans] == parts
@@ -36,7 +40,9 @@ def test_a_switch_of_language_is_found_and_a_shared_word_goes_with_its_neighbour
 def test_odd_texts(docs, model):
     long = f"{speak('soft', 40_000)} {speak('hard', 60_000)}"
     rows = [(1, None), (2, ""), (3, "12 + \u0301"), (None, "LAMÉ"), (5, long), (5, long)]
-    found = identify_languages(docs(*rows), model).selectExpr("doc_id", "lang_pred", "round(score, 1)")
+    found = identify_languages(docs(*rows), model).selectExpr(
+        "doc_id", "lang_pred", "round(score, 1)"
+    )
     expected = [(n, "und", 0) for n in (1, 2, 3)] + [(None, "soft", 1), *[(5, "hard", 0.6)] * 2]
     assert bag(found) == bag(expected)
     assert bag(keep_languages(docs(*rows), model)) == bag(docs(*rows[3:]))
@@ -54,4 +60,5 @@ def test_without_examples_every_text_is_undetermined(docs, frame):
 def test_the_job_is_accurate_on_held_out_documents(spark, data_dir):
     languages = {row["doc_id"]: row["lang"] for row in sample_table(data_dir, "documents")}
     held_out = jobs.document_languages(spark, data_dir).filter("held_out").collect()
-    assert sum(row.lang_pred == languages[row.doc_id] for row in held_out) >= 0.98 * len(held_out) > 0
+    right = sum(row.lang_pred == languages[row.doc_id] for row in held_out)
+    assert right >= 0.98 * len(held_out) > 0

@@ -46,7 +46,9 @@ def test_crowds_of_near_copies_and_shared_passages_lose_no_link(docs, block_size
 
     def edited(number):
         places = chance.sample(range(len(original)), chance.randint(2, 6))
-        return " ".join(f"{word}{number}" if n in places else word for n, word in enumerate(original))
+        return " ".join(
+            f"{word}{number}" if n in places else word for n, word in enumerate(original)
+        )
 
     texts = [" ".join(original), *map(edited, range(300))]
     texts += [f"{passage} {prose(chance.randint(8, 40), seed)}" for seed in range(2, 150)]

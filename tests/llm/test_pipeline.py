@@ -7,10 +7,16 @@ import corpus_pipeline
 from tests.llm.corpus import sample_table
 
 
-def test_each_stage_removes_its_own_cases_and_the_rest_is_encoded(spark, data_dir, tmp_path, monkeypatch):
+def test_each_stage_removes_its_own_cases_and_the_rest_is_encoded(
+    spark, data_dir, tmp_path, monkeypatch
+):
     documents = sample_table(data_dir, "documents")
-    sound = {r["doc_id"] for r in sample_table(data_dir, "labels") if r["quality"] and not r["toxic"]}
-    english = [d for d in documents if d["doc_id"] in sound and d["lang"] == "en" and d["n_chars"] > 900]
+    sound = {
+        r["doc_id"] for r in sample_table(data_dir, "labels") if r["quality"] and not r["toxic"]
+    }
+    english = [
+        d for d in documents if d["doc_id"] in sound and d["lang"] == "en" and d["n_chars"] > 900
+    ]
     fresh = [" ".join(reversed(d["text"].split())) for d in english[:3]]
     # The planted texts are made up for the test.
     planted = {

@@ -21,17 +21,32 @@ JOBS = [
 ]
 
 # These texts and addresses are made up for the tests.
-ODD_TEXTS = [None, "", " \n \n", "a a a a", "a b c\na b c\n\na b c\r\n#<🍜\xa0>\v|", "x y z " * 60_000]
-ODD_TEXTS += ["CC-BY cc_by;MIT\nLicense", " GNU  General-Public License ", "écc by mit licenses", "cc by " * 20_000]
+ODD_TEXTS = [
+    None, "", " \n \n", "a a a a", "a b c\na b c\n\na b c\r\n#<🍜\xa0>\v|", "x y z " * 60_000
+]
+ODD_TEXTS += [
+    "CC-BY cc_by;MIT\nLicense",
+    " GNU  General-Public License ",
+    "écc by mit licenses",
+    "cc by " * 20_000,
+]
 ODD_URLS = [None, "", "example.org/es/", "x://ORG", "a://É.Example.ORG/en/12?u=b://c.com/de/"]
-ODD_URLS += ["http://notexample.org/es/", "http://a.com:80/de/", "http://com/fr/#x", "://?/", "a://" + "b." * 50_000]
+ODD_URLS += [
+    "http://notexample.org/es/",
+    "http://a.com:80/de/",
+    "http://com/fr/#x",
+    "://?/",
+    "a://" + "b." * 50_000,
+]
 
 
 @pytest.fixture(scope="module")
 def odd_corpus(frame, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     texts = frame("doc_id BIGINT, text STRING", *enumerate(ODD_TEXTS))
-    pq.write_table(texts.selectExpr("*", "string(NULL) source").toArrow(), folder / "documents.parquet")
+    pq.write_table(
+        texts.selectExpr("*", "string(NULL) source").toArrow(), folder / "documents.parquet"
+    )
     pages = frame("page_id BIGINT, url STRING", *enumerate(ODD_URLS))
     pq.write_table(pages.toArrow(), folder / "pages.parquet")
     return str(folder)
@@ -46,11 +61,16 @@ def test_jobs_match_their_sql(spark, data_dir, odd_corpus, job, table):
 
 def test_lines_are_removed_only_where_their_host_repeats_them(docs):
     notice, own = prose(60), [prose(70, seed) for seed in range(1, 5)]
-    spellings = [notice, notice.upper(), f" {notice} (2024)"]
-    rows = [(n, f"{own[n]}\n{line}\n---\n{line}"[: None if n else -len(line) - 1]) for n, line in enumerate(spellings)]
+    rows = [
+        (0, f"{own[0]}\n{notice}\n---"),
+        (1, f"{own[1]}\n{notice.upper()}\n---\n{notice}"),
+        (2, f"{own[2]}\n {notice} (2024)\n---\n{notice} (2025)"),
+    ]
     copies = [(7, own[3]), (7, own[3]), (8, own[3]), (None, own[3])]
     corpus = docs(*rows, *copies).union(docs((9, rows[0][1]), source="elsewhere"))
-    judged = apply_quality_rules(corpus, limits=QualityLimits(max_line_documents=2, max_repeat_percent=100))
+    judged = apply_quality_rules(
+        corpus, limits=QualityLimits(max_line_documents=2, max_repeat_percent=100)
+    )
     assert bag(judged.select("doc_id", "n_removed_lines", "depleted", "kept", "text")) == bag(
         [
             (0, 1, False, True, f"{own[0]}\n---"),
@@ -82,14 +102,18 @@ def test_the_most_specific_license_is_reported(docs):
         "Under the GNU Lesser General Public License, version 2.1.": ["lgpl-2.1"],
         "// SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3.0-or-later"],
         "CC BY-NC-SA 4.0, see https://creativecommons.org/licenses/by-nc-sa/4.0/": ["cc-by-nc-sa"],
-        "The MIT licence or the Apache License v2.0. Tous droits réservés.": ["apache-2.0", "mit", "proprietary"],
+        "The MIT licence or the Apache License v2.0. Tous droits réservés.": [
+            "apache-2.0", "mit", "proprietary"
+        ],
         "Er kam mit dem Apache-Hubschrauber.": [],
         "": [],
         None: [],
     }
     rows = [*enumerate(notices), (0, next(iter(notices))), (None, "CC0")]
     found = [(row.doc_id, row.labels) for row in scan_licenses(docs(*rows)).collect()]
-    assert sorted(found, key=str) == sorted(((n, notices.get(text, ["cc0"])) for n, text in rows), key=str)
+    assert sorted(found, key=str) == sorted(
+        ((n, notices.get(text, ["cc0"])) for n, text in rows), key=str
+    )
 
 
 def test_overlaps_are_resolved_by_containment_and_then_by_priority(docs):
@@ -105,7 +129,9 @@ def test_overlaps_are_resolved_by_containment_and_then_by_priority(docs):
 
 def test_only_minimal_confident_and_frequent_combinations_become_rules(frame):
     verdicts = {"free.test/pills": "block", "free.test/maps": "allow", "clinic.test/pills": "allow"}
-    labelled = [(f"http://{url}/{n}", verdict) for url, verdict in verdicts.items() for n in range(5)]
+    labelled = [
+        (f"http://{url}/{n}", verdict) for url, verdict in verdicts.items() for n in range(5)
+    ]
     labelled += [("http://rare.test/", "block")] * 9 + [(None, "block"), ("http://free.test", None)]
     long = "/".join(prose(40).split())
     labelled += [(f"http://spam.example/{long}/{n}", "block") for n in range(3)]
@@ -114,7 +140,12 @@ def test_only_minimal_confident_and_frequent_combinations_become_rules(frame):
     assert found.pop(("host:free", "path:pills"))[2:] == (5 / 19, 1.0)
     assert len(found) == 10 and all(len(antecedent) == 1 for antecedent in found)
 
-    sites = [("test", "/ok", "allow"), ("a.test", "/", "allow"), ("a.test", "/", "block"), (None, "/", "block")]
+    sites = [
+        ("test", "/ok", "allow"),
+        ("a.test", "/", "allow"),
+        ("a.test", "/", "block"),
+        (None, "/", "block"),
+    ]
     expected = [
         ("http://new.FREE.test/cheap-pills", None, "block"),
         ("http://free.test/ok/pills", "test/ok", "allow"),
@@ -124,7 +155,9 @@ def test_only_minimal_confident_and_frequent_combinations_become_rules(frame):
         (None, None, "allow"),
     ]
     pages = frame("page_id BIGINT, url STRING", *((None, url) for url, _, _ in expected))
-    judged = judge_urls(pages.selectExpr("*", "1 host", "2 verdict"), frame(SITE_RULES, *sites), rules)
+    judged = judge_urls(
+        pages.selectExpr("*", "1 host", "2 verdict"), frame(SITE_RULES, *sites), rules
+    )
     assert bag(judged.select("url", "rule", "verdict")) == bag(expected)
 
 

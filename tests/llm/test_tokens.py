@@ -47,7 +47,9 @@ def test_words_encode_as_whole_texts_do(encoder, ids_of, texts):
 @pytest.mark.parametrize("max_words", [0, 20, 100_000])
 def test_a_round_trip_is_exact_whatever_the_table_holds(docs, tokenizer, ids_of, max_words):
     rows = [*enumerate([*ODD_TEXTS, "long text, " * 100_000]), (None, "no id"), (4, ODD_TEXTS[4])]
-    decoded = bpe.decode(bpe.encode(docs(*rows), tokenizer, max_words), tokenizer, ["doc_id", "ids"])
+    decoded = bpe.decode(
+        bpe.encode(docs(*rows), tokenizer, max_words), tokenizer, ["doc_id", "ids"]
+    )
     found = bag((doc_id, tuple(ids), text) for doc_id, ids, text in decoded.collect())
     assert found == bag((doc_id, tuple(ids_of(text)), text or "") for doc_id, text in rows)
     assert "Exchange hashpartitioning" not in plan_of(decoded)

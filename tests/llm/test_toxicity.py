@@ -18,7 +18,8 @@ INSULTS = ["blorfhead", "gnürk"]
 @pytest.fixture(scope="module")
 def model(docs, frame):
     def text(n):
-        return f"You are a {prose(6, n)}. What a {INSULTS[n % 2] if n < 40 else 'day'}! {prose(9, 999 + n)}"
+        remark = INSULTS[n % 2] if n < 40 else "day"
+        return f"You are a {prose(6, n)}. What a {remark}! {prose(9, 999 + n)}"
 
     rows = [*((n, text(n)) for n in range(200)), (200, None), (None, "gnürk"), (0, text(0))]
     labels = [*((n, int(n < 40)) for n in range(201)), (7, None), (None, 1), (3, 0), (999, 1)]
