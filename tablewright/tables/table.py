@@ -260,8 +260,10 @@ class Table:
             return rows
         if placement == Placement.CONFINED and self.layout.partitioning_columns:
             message = f"A row for {self.name} lies outside the partitions that were read for it"
-            is_listed = in_partitions(partitions, rows.schema)
-            rows = rows.filter(F.assert_true(is_listed, message).isNull())
+            # As a filter, the check would be pushed down and meet partitions that are not read.
+            is_listed, name = in_partitions(partitions, rows.schema), next(iter(values))
+            checked = F.when(is_listed, F.col(quoted(name))).otherwise(F.raise_error(message))
+            rows = rows.withColumn(name, checked)
         return self.layout.arrange(rows, list(values))
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:

@@ -51,7 +51,9 @@ def test_one_per_key_refuses_repeats_even_if_only_counted(frame):
 
 def test_distinct_values_come_in_ordered_pages(frame):
     names = frame("name STRING", *zip(["d", "b", None, "a", "b", "c"]))
-    assert list(rows.distinct_pages(names, "name", size=2)) == [["a", "b"], ["c", "d"]]
+    assert list(rows.distinct_pages(names.dropna(), "name", size=2)) == [["a", "b"], ["c", "d"]]
+    with pytest.raises(ValueError, match="null"):
+        next(rows.distinct_pages(names, "name"))
 
 
 def test_union_common_leaves_out_a_column_of_another_type(frame):
