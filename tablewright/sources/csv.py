@@ -8,6 +8,7 @@ better read with :mod:`tablewright.sources.csv_files`.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -82,7 +83,11 @@ class CsvFormat:
         """The fields of a line, still in their quotes."""
         separator = _literal(self.delimiter)
         one_field = f"(?s){self._padding}((?:{self._quoted})?+{self._plain()}){separator}"
-        return F.regexp_extract_all(self._terminated(line), F.lit(one_field), 1)
+        fields = F.regexp_extract_all(self._terminated(line), F.lit(one_field), 1)
+        if self.escape or self.skip_initial_space:
+            return fields
+        plain_fields = F.split(line, re.escape(self.delimiter))
+        return F.when(line.contains(self.quote), fields).otherwise(plain_fields)
 
     def leaves_quote_open(self, line: Column) -> Column:
         opening = f"{self._padding}(?:{self._quoted}|(?!{_literal(self.quote)}))"
