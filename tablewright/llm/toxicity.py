@@ -33,8 +33,9 @@ from tablewright.llm.text import Texts, chunks, is_letter_or_digit
 THRESHOLD = 0.5
 
 _STEM_BYTES = range(4, 9)
-_SENTENCE_BIAS = -4.0
+_SENTENCE_BIAS = -2.0
 _MIN_LIFT = 3
+_DROPOUT_RATES = (0.0, 0.4, 0.4, 0.4)
 _ASSESSMENT = "score DOUBLE, sentences ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE>>"
 
 
@@ -136,7 +137,7 @@ def train_toxicity(
     labels: DataFrame,
     max_documents: int = 50_000,
     max_cues: int = 10_000,
-    sparsity: float = 0.5,
+    sparsity: float = 1.0,
 ) -> ToxicityModel:
     """Learn from at most ``max_documents`` documents that ``labels`` marks ``toxic`` 1 or 0.
 
@@ -154,7 +155,7 @@ def train_toxicity(
         sample = store(labelled.groupBy("text").agg(F.bool_or("toxic").alias("toxic")))
         cues, start = _suspect_features(sample, max_cues)
         bags, is_toxic = _fetch_bags(sample, cues)
-    weights, leak = _fit(bags, is_toxic, start, sparsity)
+    weights, leak = _fit(*_with_dropout(bags, is_toxic), start, sparsity * len(_DROPOUT_RATES))
     matters = weights > 1e-2
     return ToxicityModel(cues[matters], weights[matters], leak)
 
@@ -237,6 +238,20 @@ def _fetch_bags(sample: DataFrame, cues: np.ndarray) -> tuple[Bags, np.ndarray]:
     return bags, fetched["toxic"].to_numpy()
 
 
+def _with_dropout(bags: Bags, is_toxic: np.ndarray) -> tuple[Bags, np.ndarray]:
+    """Copies of the sample in which toxic documents lose sentences at random.
+
+    One insult explains a document's label, so otherwise the rarer ones beside it go unlearned.
+    """
+    chance, documents = np.random.default_rng(0), owners_of(bags.sentence_counts)
+    copies = []
+    for rate in _DROPOUT_RATES:
+        stays = chance.random(len(documents)) >= rate * is_toxic[documents]
+        left = np.bincount(documents[stays], minlength=len(is_toxic))
+        copies.append((bags.cues[np.repeat(stays, bags.cue_counts)], bags.cue_counts[stays], left))
+    return Bags(*map(np.concatenate, zip(*copies))), np.tile(is_toxic, len(copies))
+
+
 def _fit(
     bags: Bags, is_toxic: np.ndarray, start: np.ndarray, sparsity: float
 ) -> tuple[np.ndarray, float]:
