@@ -28,7 +28,7 @@ PATH_LEVELS = 4
 SKETCH_HASHES = 256
 SKETCH_WORDS = SKETCH_HASHES // 32
 
-SIGNATURES = """doc_id BIGINT, n_shingles BIGINT, fingerprint STRUCT<a: BIGINT, b: BIGINT>,
+SIGNATURES = """doc_id BIGINT, n_shingles BIGINT, fingerprint BINARY,
     labels ARRAY<STRUCT<root: BIGINT, path: BIGINT>>, sketch ARRAY<BIGINT>"""
 
 
@@ -94,15 +94,12 @@ class Forest:
         entries = (minima[:, :SKETCH_HASHES] & 3).reshape(-1, 32)
         sketches = (entries << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=1)
         labels = struct_array(root=roots.view(np.int64), path=paths)
-        fingerprints = struct_array(
-            a=reduce_rows(np.add, shingles, offsets).view(np.int64),
-            b=reduce_rows(np.add, mix(shingles), offsets).view(np.int64),
-        )
+        sums = reduce_rows(np.add, np.stack([shingles, mix(shingles)], axis=1), offsets)
         return pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": sizes,
-                "fingerprint": fingerprints,
+                "fingerprint": [pair.tobytes() for pair in sums],
                 "labels": list_array(offsets_of(filled * self.trees), labels),
                 "sketch": list_array(offsets_of(filled * SKETCH_WORDS), sketches.view(np.int64)),
             }

@@ -40,25 +40,26 @@ def group_near_duplicates(
     how many documents one task compares at a time, and does not affect the result.
 
     A null or blank text has an empty set and is linked with nothing. So is a row without an id,
-    which is kept with a null component. Rows that repeat an id each get a row of the result.
+    which is kept with a null component. Rows that repeat an id each get a row of the result, and
+    pool their links.
     """
     texts = id_and_text(docs)
     with scratch_tables() as store:
         signatures = store(forest.signatures(texts))
         is_linkable = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
-        sets = signatures.filter(is_linkable).select("doc_id", "n_shingles", "fingerprint.*")
-        firsts = sets.groupBy("a", "b").agg(F.min("doc_id").alias("first_copy"))
-        copies = store(lookup(sets, firsts, ["a", "b"], "inner").drop("a", "b"))
-        representatives = copies.filter("doc_id = first_copy").drop("first_copy")
-
-        indexed = signatures.join(representatives, "doc_id", "left_semi")
-        families = connected_components(forest.candidate_links(indexed), store)
-        members = store(_seat_members(families, representatives, block_size))
-        members = store(texts.join(broadcast_if_small(members), "doc_id"))
+        sets = signatures.filter(is_linkable)
+        representatives = store(deduplicate(sets, "fingerprint", "doc_id"))
+
+        families = connected_components(forest.candidate_links(representatives), store)
+        members = broadcast_if_small(store(_seat_members(families, representatives, block_size)))
+        members = store(texts.join(members, "doc_id").distinct())
         components = _confirm(members, forest, block_size, store)
 
-        linkable = lookup(copies, components, {"first_copy": "node"}).selectExpr(
-            "doc_id", "n_shingles", "coalesce(parent, first_copy) AS component_id"
+        by_set = lookup(representatives, components, {"doc_id": "node"}).selectExpr(
+            "fingerprint", "coalesce(parent, doc_id) AS component_id"
+        )
+        linkable = lookup(sets, by_set, "fingerprint").select(
+            "doc_id", "n_shingles", "component_id"
         )
         others = signatures.filter(~is_linkable).selectExpr(
             "doc_id", "n_shingles", "doc_id AS component_id"
@@ -87,7 +88,7 @@ def _blocks_needed(block_size: int) -> Column:
 
 
 def _block_of(blocks: str, deal: int = 0) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(deal)), F.col(blocks))
+    return F.pmod(F.xxhash64("text", F.lit(deal)), F.col(blocks))
 
 
 def _seat_members(families: DataFrame, representatives: DataFrame, block_size: int) -> DataFrame:
@@ -97,7 +98,8 @@ def _seat_members(families: DataFrame, representatives: DataFrame, block_size: i
     shapes = members.groupBy("family").agg(
         _blocks_needed(block_size).alias("blocks"), F.min("n_shingles").alias("smallest")
     )
-    return lookup(members.dropDuplicates(), shapes, "family", "inner")
+    by_id = members.groupBy("doc_id", "family").agg(F.min("n_shingles").alias("n_shingles"))
+    return lookup(by_id, shapes, "family", "inner")
 
 
 def _confirm(members: DataFrame, forest: Forest, block_size: int, store: Store) -> DataFrame:
