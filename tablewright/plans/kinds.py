@@ -134,8 +134,8 @@ class Stored(Kind, ABC):
             return [period for period in ready if period < waiting[0]]
         return list(ready)
 
-    def check_reload(self, period: Period, done: Sequence[Period]) -> None:
-        """Raise if loading a period that may be done already would corrupt the table."""
+    def check_reload(self, period: Period, others: Sequence[Period]) -> None:
+        """Raise if loading a period that overlaps past or future loads would corrupt the table."""
 
     def concurrency(self, batches: Sequence[Period], schema: StructType) -> int:
         """How many of these batches may be written at the same time."""
@@ -319,9 +319,9 @@ class UniqueKey(Stored):
         """Clauses may add to stored values, so a restart must not apply a batch again."""
         return bool(self.merge.when_matched) and not (self.lookback or self.allow_partials)
 
-    def check_reload(self, period: Period, done: Sequence[Period]) -> None:
-        if self._accumulates and period.without(done) != period.without([]):
-            raise ValueError(f"This merge would count part of {period} twice; restate it instead")
+    def check_reload(self, period: Period, others: Sequence[Period]) -> None:
+        if self._accumulates and period.without(others) != period.without([]):
+            raise ValueError(f"This merge would count part of {period} twice")
 
     def write(self, table: Table, batch: DataFrame, run: Run) -> None:
         upsert = partial(writes.upsert, merge=self.merge)

@@ -36,7 +36,7 @@ logger = logging.getLogger(__name__)
 
 Source = DataFrame | Table | str
 """Rows, a stored table, or a name that SQL can read such as ``db.t`` or ``parquet.`path```.
-A view outlives the session, so it cannot read a source that is only a DataFrame."""
+A view over a mere DataFrame lasts as long as the session: it can be read, but not published."""
 
 
 @dataclass(frozen=True)
@@ -211,13 +211,15 @@ class Project:
         return [load for build in builds.values() for load in build.result().loads]
 
     def load(self, name: str, period: Period, execution_time: TimeLike | None = None) -> list[Load]:
-        """Compute one model for the whole units of a period, done or not, from its inputs as is."""
-        model = self._stored_model(name)
-        period = period.widened(model.kind.unit)
-        model.kind.check_reload(period, self.table(name).progress.done)
-        batches = period.batches(model.kind.unit, model.kind.batch_size)
+        """Compute one model for the whole units of a period, done or not, from its inputs as is.
+
+        A unit that is under way at the execution time, by default the period's end, stays due.
+        """
+        model, now = self._stored_model(name), instant(execution_time or period.end)
+        whole = period.widened(model.kind.unit)
+        model.kind.check_reload(whole, [*self.table(name).progress.done, Period(now, ALL_TIME.end)])
         with writing(self.spark):
-            return self._load(model, batches, instant(execution_time or period.end))
+            return self._load(model, whole.batches(model.kind.unit, model.kind.batch_size), now)
 
     def audit(self, period: Period | None = None, only: Names | None = None) -> Inspection:
         """Run the declared audits of all models or ``only`` some, without loading anything.
@@ -270,9 +272,22 @@ class Project:
 
     def publish(self, environment: Environment) -> None:
         """Point the environment's views at this project's versions of the models."""
-        for model in self.models.values():
-            if not isinstance(model.kind, Embedded):
-                environment.publish(model.name, model.table_name)
+        shown = [model for model in self.models.values() if not isinstance(model.kind, Embedded)]
+        if fleeting := [model.name for model in shown if not self._outlives_session(model.name)]:
+            raise ValueError(
+                f"To be published, {fleeting} must be SQL over tables or named sources"
+            )
+        for model in shown:
+            environment.publish(model.name, model.table_name)
+
+    def _outlives_session(self, name: str) -> bool:
+        """Whether a catalog view can refer to a model or source, or contain it."""
+        if name in self.sources:
+            return not isinstance(self.sources[name], DataFrame)
+        model = self.models[name]
+        if isinstance(model.kind, Stored):
+            return True
+        return isinstance(model.query, str) and all(map(self._outlives_session, model.inputs))
 
     def _chosen(self, only: Names | None) -> list[Model]:
         names = set(self.models if only is None else as_list(only))
@@ -324,7 +339,7 @@ class Project:
         return _Build(self._load(model, batches, now), _subtract(due, ready))
 
     def _check_unstored(self, model: Model, period: Period) -> list[Load]:
-        if isinstance(model.kind, View):
+        if isinstance(model.kind, View) and self._outlives_session(model.name):
             self._create_view(model)
         if not model.audits:
             return []
@@ -347,9 +362,8 @@ class Project:
                     return f"({self.warehouse.select(model.table_name)})"
                 case Table() as table:
                     return f"({table.warehouse.select(table.name)})"
-                case str() as named:
+                case named:
                     return named
-            raise ValueError(f"The view {view.name} needs its source {name} as a table or a name")
 
         self.warehouse.store_query(view.table_name, query_of(view), functions)
 
@@ -393,7 +407,8 @@ class Project:
             results = self._run_audits(model, kind.written_rows(table, run.period))
             results.enforce(f"{model.name} {run.period}")
         self._execute(model.after, table)
-        table.progress.mark_done(run.period.narrowed(kind.unit))
+        elapsed = Period(run.period.start, min(run.period.end, run.execution_time))
+        table.progress.mark_done(elapsed.narrowed(kind.unit))
         counts = results.violations if results else {}
         logger.info("Loaded %s %s; audit violations: %s", model.name, run.period, counts)
         return Load(model.name, run.period, results)
@@ -422,7 +437,9 @@ class Project:
         if isinstance(model.kind, Embedded):
             return self._evaluate(model, Run(self.spark, run.period, run.execution_time))
         if isinstance(model.kind, View):
-            return self.warehouse.read(model.table_name)
+            if self._outlives_session(name):
+                return self.warehouse.read(model.table_name)
+            return self._evaluate(model, Run(self.spark, ALL_TIME, run.execution_time))
         return self._cut(self.table(name), run.period, cut_by)
 
     @staticmethod

@@ -20,9 +20,7 @@ _VARIABLE = re.compile(
 
 
 def standalone_sql(spark: SparkSession, model: Model, relations: Mapping[str, str]) -> str:
-    """A model's query with its inputs and variables filled in, under its declared columns."""
-    if not isinstance(model.query, str):
-        raise ValueError(f"A view cannot contain {model.name}, which is not SQL text")
+    """A SQL model's query with its inputs and variables filled in, under its declared columns."""
 
     def literal(value: Any) -> str:
         text = spark._jsparkSession.expression(F.lit(value)._jc).sql()

@@ -93,6 +93,8 @@ def test_a_load_that_starts_at_noon_redoes_the_whole_day(frame, warehouse):
     plan.run(at(2))
     plan.load("daily", Period(at(1, 12), at(2)))
     assert bag(plan.read("daily")) == bag([(day(1), 2)])
+    plan.load("daily", Period(at(1), at(2, 12)))
+    assert plan.missing("daily", at(3)) == [Period(at(2), at(3))]
 
 
 @pytest.mark.parametrize("option", [{"lookback": 1}, {"allow_partials": True}])

@@ -93,6 +93,15 @@ def test_a_view_holds_its_source_variables_columns_and_functions(project, frame,
     assert bag(prod.read("shown")) == bag((v, ":noteit's {a}\\", None) for v in (6, 9))
 
 
+def test_a_view_over_a_mere_dataframe_can_be_read_but_not_published(project, warehouse):
+    view = Model("large", "SELECT * FROM {events} WHERE v > :least", View(), variables={"least": 4})
+    plan = project(view, daily("child", "large"))
+    plan.run(at(6))
+    assert (values(plan.read("large"), "v"), values(plan.read("child"), "v")) == ([5, 6], [5])
+    with pytest.raises(ValueError, match="To be published"):
+        plan.publish(Environment(warehouse, "prod"))
+
+
 def test_a_rollout_rebuilds_what_a_change_affects_and_spares_production(project, warehouse):
     keyed = replace(daily("keyed", "a"), kind=UniqueKey(Merge("k"), batch_size=2))
     live = project(daily("a", grain="d"), daily("b", grain="d"), keyed, daily("shared", "b"))
