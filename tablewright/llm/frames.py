@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.expressions import Expression, as_column
-from tablewright.llm.text import CHUNK_BYTES, text_slices
+from tablewright.llm.text import text_slices
 from tablewright.session import shared_folder
 from tablewright.tables.storage import SharedFolder, StagedRows
 
 MAX_BROADCAST_ROWS = 500_000
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -29,16 +30,31 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system, as allocators seldom do."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def then_releasing(function: BatchFunction) -> BatchFunction:
+    """A function for ``mapInArrow`` whose worker stays small when it sits idle beside busy ones."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return run
+
+
 def text_function(
-    function: Callable[[pa.Array], pa.Array],
-    returns: str,
-    text: Expression,
-    chunk_bytes: int = CHUNK_BYTES,
+    function: Callable[[pa.Array], pa.Array], returns: str, text: Expression
 ) -> Column:
     """A column that a function of Arrow arrays computes from texts, a chunk at a time."""
 
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[part]) for part in text_slices(texts, chunk_bytes)])
+        results = pa.concat_arrays([function(texts[part]) for part in text_slices(texts)])
+        release_memory()
+        return results
 
     return F.arrow_udf(by_chunk, returns)(whole_text(text))
 

@@ -27,7 +27,7 @@ from tablewright.llm.arrays import (
     struct_array,
 )
 from tablewright.llm.chain_crf import forward_backward
-from tablewright.llm.frames import text_function, uniform, whole_text
+from tablewright.llm.frames import release_memory, text_function, uniform, whole_text
 from tablewright.llm.optimize import minimize, sum_by
 from tablewright.llm.text import Texts, is_letter
 
@@ -104,7 +104,7 @@ class LanguageModel:
 
     def identify(self, text: Expression = "text") -> Column:
         """A struct of ``lang_pred``, ``score`` and ``spans``; see :func:`identify_languages`."""
-        return text_function(self._identify, _IDENTIFICATION, text, chunk_bytes=2 << 20)
+        return text_function(self._identify, _IDENTIFICATION, text)
 
     def _word_marginals(self, words: _Words) -> np.ndarray:
         forms, buckets = words.features(self.lexicon)
@@ -157,7 +157,12 @@ def train_language_model(
     Rows with a null language or no letter teach nothing. Without any other row, the model finds
     every text undetermined.
     """
-    passages = _sample_passages(docs, max_passages)
+    model = _fit(_sample_passages(docs, max_passages), penalty)
+    release_memory()
+    return model
+
+
+def _fit(passages: pa.Table, penalty: float) -> LanguageModel:
     languages = tuple(sorted(set(passages["lang"].to_pylist()))) or (UNDETERMINED,)
     count = len(languages)
     words = _Words(passages["text"].combine_chunks())

@@ -26,7 +26,13 @@ from tablewright.llm.arrays import (
     owners_of,
     struct_array,
 )
-from tablewright.llm.frames import bounded_sample, id_and_text, scratch_tables, text_function
+from tablewright.llm.frames import (
+    bounded_sample,
+    id_and_text,
+    scratch_tables,
+    text_function,
+    then_releasing,
+)
 from tablewright.llm.optimize import minimize
 from tablewright.llm.text import Texts, chunks, is_letter_or_digit
 
@@ -196,7 +202,7 @@ def _suspect_features(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.nda
     lift = (F.col("toxic") / n_toxic) / ((F.col("clean") + 1) / n_clean)
     suspects = (
         sample.mapInArrow(
-            lambda batches: map(count, chunks(batches, 4 << 20)),
+            then_releasing(lambda batches: map(count, chunks(batches, 2 << 20))),
             "feature BIGINT, toxic BIGINT, clean BIGINT",
         )
         .groupBy("feature")
