@@ -59,9 +59,12 @@ def word_table(docs: DataFrame, tokenizer: ByteBpe, max_words: int = MAX_TABLE_W
 
 
 def piece_table(spark: SparkSession, tokenizer: ByteBpe) -> DataFrame:
-    """The vocabulary: each ``id`` and the bytes of its ``piece``."""
+    """The vocabulary: each ``id`` and the bytes of its ``piece``.
+
+    It is stored, because rows inside a plan would be copied for every join that reads them.
+    """
     ids = np.arange(len(tokenizer.pieces), dtype=np.int32)
-    return spark.createDataFrame(pa.table({"id": ids, "piece": tokenizer.pieces}))
+    return stored(spark.createDataFrame(pa.table({"id": ids, "piece": tokenizer.pieces})))
 
 
 def encode(docs: DataFrame, tokenizer: ByteBpe, max_words: int = MAX_TABLE_WORDS) -> DataFrame:
