@@ -14,7 +14,7 @@ from tablewright.llm.text import text_slices
 from tablewright.session import shared_folder
 from tablewright.tables.storage import SharedFolder, StagedRows
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 16 << 20
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 Store = Callable[[DataFrame], DataFrame]
@@ -68,8 +68,9 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark narrow rows for broadcast if they are few. More rows are joined through a shuffle."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    """Mark rows for broadcast if they measure at most 16 MB as JSON. Others join by a shuffle."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
 def uniform(*columns: Expression) -> Column:

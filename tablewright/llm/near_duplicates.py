@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.expressions import quoted
 from tablewright.llm.arrays import list_array, owners_of
 from tablewright.llm.components import LINKS, connected_components, spanning_links
 from tablewright.llm.frames import Store, broadcast_if_small, id_and_text, scratch_tables, stored
@@ -76,10 +75,11 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
         .filter("NOT kept OR copies > 1")
     )
-    single = docs.join(broadcast_if_small(verdicts), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_small(verdicts.filter("kept")), "doc_id", "left_semi")
-    once = deduplicate(repeated, ["doc_id", "text"], F.to_json(F.struct("*")))
-    return single.unionByName(once).select(*map(quoted, docs.columns))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    single = rows.join(broadcast_if_small(verdicts), "doc_id", "left_anti")
+    repeated = rows.join(broadcast_if_small(verdicts.filter("kept")), "doc_id", "left_semi")
+    once = deduplicate(repeated, ["doc_id", "row.text"], F.to_json("row"))
+    return single.union(once).select("row.*")
 
 
 def _blocks_needed(block_size: int) -> Column:

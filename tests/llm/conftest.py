@@ -8,7 +8,7 @@ from tablewright.llm.jobs import default_tokenizer
 @pytest.fixture(scope="session")
 def docs(frame):
     """Builds documents from pairs of an id and a text, with extra columns of clashing names."""
-    clashing = "score ids word shingle family kept position labels document parent copies".split()
+    clashing = "score ids word family kept position labels document parent copies row _rank".split()
 
     def build(*rows, source="site"):
         built = frame("doc_id BIGINT, text STRING", *rows)
