@@ -85,6 +85,12 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def packed_array(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """A ragged array as an Arrow column of little-endian 32-bit integers in binary."""
+    buffers = pa.array(4 * offsets, pa.int32()).buffers()[1], pa.py_buffer(values.astype("<u4"))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Arrays of equal length as an Arrow column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

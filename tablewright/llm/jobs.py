@@ -9,11 +9,8 @@ SQL can state a job's result or its exact part, ``sql/<job>.sql`` does, for Duck
 from __future__ import annotations
 
 import os
-import zlib
 from importlib import resources
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,12 +73,6 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def _checksums(ids: pa.Array) -> pa.Array:
-    """The CRC-32 of each list of ids, as little-endian unsigned 32-bit integers."""
-    values, offsets = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
-    return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(offsets)])
-
-
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document and benchmark item where the document has 75% of the item's shingles."""
     docs = _spread(spark, data_dir, "documents")
@@ -165,11 +156,11 @@ def token_shard_index(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_location(spark, "tokens")
     docs = read_corpus(spark, data_dir, "documents")
     write_token_files(docs, default_tokenizer(), folder, END_OF_DOCUMENT)
-    return read_token_files(spark, folder).select(
+    return read_token_files(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32"),
+        F.expr("length(ids) DIV 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

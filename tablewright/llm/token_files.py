@@ -1,9 +1,9 @@
 """Token ids in compact binary shards that a training job can read with NumPy alone.
 
 Ids are replaced by their rank in frequency, so that the commonest take one byte, and the ranks are
-coded as in Stream VByte (Lemire, Kurz and Rupp, 2018): one to four data bytes each, with the lengths
-of four values in a separate control byte. Every shard ranks all of its own ids and carries that
-table, so shards are written in one pass and read on their own. All numbers are little-endian:
+coded as in Stream VByte (Lemire, Kurz and Rupp, 2018): one to four data bytes each, with the
+lengths of four values in a separate control byte. Every shard ranks all of its own ids and carries
+that table, so shards are written in one pass and read on their own. Numbers are little-endian:
 
     header      magic, then the numbers of documents, ids and ranks as uint64
     doc_ids     int64 per document, ascending
@@ -27,10 +27,9 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from tablewright.llm.arrays import list_array, offsets_of
+from tablewright.llm.arrays import list_array, offsets_of, packed_array
 from tablewright.llm.frames import id_and_text
 from tablewright.llm.text import chunks
 from tablewright.llm.tokenizer import ByteBpe, WordEncoder
@@ -48,19 +47,23 @@ _STORED_BYTES = (
 ).reshape(256, 16)
 
 
+def _is_stored(control: np.ndarray) -> np.ndarray:
+    return _STORED_BYTES.take(control, axis=0).ravel()
+
+
 def pack(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The control bytes and data bytes of 32-bit values, padded with zeros to groups of four."""
     padded = np.zeros(-(-len(values) // 4) * 4, "<u4")
     padded[: len(values)] = values
     extra = sum((padded >> bits > 0).view(np.uint8) for bits in (8, 16, 24))
     control = sum(extra[place::4] << shift for place, shift in enumerate(_SHIFTS))
-    return control, padded.view(np.uint8)[_STORED_BYTES[control].ravel()]
+    return control, padded.view(np.uint8)[_is_stored(control)]
 
 
 def unpack(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
     """The first ``count`` values: a table lookup of the control bytes puts each data byte back."""
     spread = np.zeros(16 * len(control), np.uint8)
-    spread[_STORED_BYTES[control].ravel()] = data
+    spread[_is_stored(control)] = data
     return spread.view("<u4")[:count]
 
 
@@ -129,8 +132,11 @@ def write_token_files(
     )
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, ``start`` (the ids of all documents before it) and ``ids``."""
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """Per document: ``doc_id``, ``start`` (the ids of all documents before it) and ``ids``.
+
+    The ids are a list, or if ``packed``, the bytes of little-endian unsigned 32-bit integers.
+    """
     location = SharedFolder(spark, folder).location
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,15 +149,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 {
                     "doc_id": shard.doc_ids,
                     "start": entry["end"] - entry["n_ids"] + offsets[:-1],
-                    "ids": list_array(offsets, shard.ids.astype(np.int32)),
+                    "ids": (packed_array if packed else list_array)(offsets, shard.ids.view("<i4")),
                 }
             )
 
+    id_type = "BINARY" if packed else "ARRAY<INT>"
     manifest = spark.read.parquet(f"{location}/manifest")
     return (
         scan(manifest, [], ["place"], {"end": running_sum("n_ids")})
         .repartition(parallelism(spark))
-        .mapInArrow(read, "doc_id BIGINT, start BIGINT, ids ARRAY<INT>")
+        .mapInArrow(read, f"doc_id BIGINT, start BIGINT, ids {id_type}")
     )
 
 
