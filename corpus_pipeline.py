@@ -39,9 +39,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``ids``, the ``text`` that they decode to, and their number ``n_tokens``."""
+    """Each document's ``ids``, the ``text`` that they decode to, and their number ``n_tokens``.
+
+    The ids are stored in between, so that a task needs one Python worker at a time and not two.
+    """
     tokenizer = default_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, keep=["doc_id", "ids"])
+    encoded = stored(bpe.encode(docs, tokenizer).select("doc_id", "ids"))
+    decoded = bpe.decode(encoded, tokenizer, keep=encoded.columns)
     return decoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
