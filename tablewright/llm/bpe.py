@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.predicates import any_of
 from tablewright.llm.arrays import list_array, offsets_of, ranges
-from tablewright.llm.frames import bind, id_and_text, stored
-from tablewright.llm.tokenizer import ByteBpe, WordEncoder, split_words
+from tablewright.llm.frames import bind, id_and_text, stored, then_releasing
+from tablewright.llm.text import chunks
+from tablewright.llm.tokenizer import ByteBpe, WordEncoder, count_words, split_words
 
 MAX_TABLE_WORDS = 400_000
 MAX_TABLE_WORD_BYTES = 32
@@ -36,14 +37,17 @@ def word_table(docs: DataFrame, tokenizer: ByteBpe, max_words: int = MAX_TABLE_W
     So that the table can be broadcast for a corpus of any size, it holds only words of up to 32
     bytes, and only as many of the most frequent as stay within ``max_words``.
     """
-    counts = (
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (count_words(batch["text"]) for batch in chunks(batches, 2 << 20))
+
+    counts = stored(
         id_and_text(docs)
-        .select(F.explode_outer(split_words(F.col("text"))).alias("word"))
+        .mapInArrow(then_releasing(count), "word STRING, uses BIGINT")
         .filter(F.octet_length("word") <= MAX_TABLE_WORD_BYTES)
         .groupBy("word")
-        .agg(F.count("*").alias("uses"))
+        .agg(F.sum("uses").alias("uses"))
     )
-    counts = stored(counts)
 
     # A corpus of n words has at most the square root of 2n different counts.
     spectrum = counts.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
@@ -55,7 +59,8 @@ def word_table(docs: DataFrame, tokenizer: ByteBpe, max_words: int = MAX_TABLE_W
             yield batch.append_column("ids", encoder.encode_new(batch["word"]))
 
     frequent = counts.filter(F.col("uses") > int(left_out.max(initial=0)))
-    return stored(frequent.mapInArrow(add_ids, "word STRING, uses BIGINT, ids ARRAY<INT>"))
+    columns = "word STRING, uses BIGINT, ids ARRAY<INT>"
+    return stored(frequent.mapInArrow(then_releasing(add_ids), columns))
 
 
 def piece_table(spark: SparkSession, tokenizer: ByteBpe) -> DataFrame:
@@ -104,7 +109,7 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, max_words: int = MAX_TABLE_WORDS
 
 
 def decode(encoded: DataFrame, tokenizer: ByteBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """Per row: the columns ``keep``, and the ``text`` that its ``ids`` spell, special ones included.
+    """Per row: the columns ``keep``, and the ``text`` that its ``ids`` spell, special ones too.
 
     A null list is empty, and an id that is null or outside the vocabulary spells nothing. Bytes
     that are not UTF-8, as when a list ends inside a character, become U+FFFD.
@@ -125,7 +130,7 @@ def decode(encoded: DataFrame, tokenizer: ByteBpe, keep: Sequence[str] = ("doc_i
 
 
 def _runs(rows: DataFrame, items: Column, width: int, carry: Sequence[str]) -> DataFrame:
-    """At least one ``run`` of items per row, by ``position``. The first has the ``carried`` columns."""
+    """One or more ``run`` of items per row, by ``position``. The first has ``carried`` columns."""
 
     def cut(own: Column) -> Column:
         def run(start: Column) -> Column:

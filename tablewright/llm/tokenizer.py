@@ -27,8 +27,10 @@ _SPACES = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 _STOPS = ".,;:!?"
-_WORD = f"[{_SPACES}]*+(?:[^{_SPACES}{_STOPS}]++(?<=[A-Za-z])|[^{_SPACES}]++)|[{_SPACES}]++".replace(
-    _SPACES, r"\p{IsWhite_Space}"
+# The first alternative is the usual case, and needs no Unicode property.
+_WORD = (
+    rf"[\t\n\r ]*+[^\t\n\r {_STOPS}]++(?<=[A-Za-z])"
+    r"|\p{IsWhite_Space}*+\P{IsWhite_Space}++|\p{IsWhite_Space}++"
 )
 
 _LETTERS = bytes(code for code in range(128) if chr(code).isalpha())
@@ -41,6 +43,13 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def count_words(column: pa.Array) -> pa.RecordBatch:
+    """The ``uses`` of each distinct ``word`` in some texts."""
+    texts = Texts(column)
+    words, uses = _between(texts, _cuts(texts)).value_counts().flatten()
+    return pa.record_batch({"word": words, "uses": uses})
+
+
 class ByteBpe:
     """The definition of a tokenizer, read where the job is planned and sent along to its tasks."""
 
@@ -89,12 +98,7 @@ class WordEncoder:
     def encode_texts(self, column: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         texts = Texts(column)
-        is_space = texts.characters_that(_SPACES.__contains__)
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
-        is_cut[1:-1] |= texts.bytes_in(_STOPS.encode())[1:] & texts.bytes_in(_LETTERS)[:-1]
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(texts)
         ids = self.encode_words(_between(texts, cuts))
         return list_array(ids.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)], ids.values)
 
@@ -132,6 +136,15 @@ class WordEncoder:
         return list_array(np.searchsorted(offsets_of(self._piece_bytes[flat]), texts.offsets), flat)
 
 
+def _cuts(texts: Texts) -> np.ndarray:
+    is_space = texts.characters_that(_SPACES.__contains__)
+    is_cut = np.zeros(len(texts.data) + 1, bool)
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+    is_cut[1:-1] |= texts.bytes_in(_STOPS.encode())[1:] & texts.bytes_in(_LETTERS)[:-1]
+    is_cut[texts.offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 def _between(texts: Texts, cuts: np.ndarray) -> pa.Array:
     buffers = pa.py_buffer(cuts), pa.py_buffer(texts.data)
     return pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
