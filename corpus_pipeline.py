@@ -17,24 +17,40 @@ from tablewright.llm.language import keep_languages, train_language_model
 from tablewright.llm.near_duplicates import drop_near_duplicates
 from tablewright.llm.toxicity import drop_toxic, train_toxicity
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, send text to Python in batches of 4 MB, not 64.
+
+    An executor holds several copies of each batch outside its heap. The setting has to stay on the
+    session, because a stage's result is computed only after the stage returns.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "4m")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from ``labels`` finds toxic."""
+    use_small_batches(spark)
     return drop_toxic(docs, train_toxicity(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null and letterless texts, and those in which no language has half of the words."""
+    use_small_batches(spark)
     return keep_languages(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of ``benchmark``."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
@@ -43,6 +59,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The ids are stored in between, so that a task needs one Python worker at a time and not two.
     """
+    use_small_batches(spark)
     tokenizer = default_tokenizer()
     encoded = stored(bpe.encode(docs, tokenizer).select("doc_id", "ids"))
     decoded = bpe.decode(encoded, tokenizer, keep=encoded.columns)
