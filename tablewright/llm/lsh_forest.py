@@ -70,6 +70,9 @@ class Forest:
         """Links that connect every document with the candidates that its sketch cannot rule out.
 
         The id ends the sort key, so a subtree of any size is spread over as many tasks as it needs.
+
+        Under a root that is crowded, or may go on in another task, not all documents meet. Each of
+        them is also listed with a null ``parent``: pairs among those remain to be searched.
         """
         order = ["root", "path", "doc_id"]
         return (
@@ -111,20 +114,19 @@ class Forest:
         for batch in batches:
             leaves = pa.concat_batches([*overlap, batch])
             yield self._link_leaves(leaves)
+            roots, sizes = np.unique(leaves["root"].to_numpy(), return_counts=True)
+            yield _unsettled(leaves, roots[sizes > self.region_size])
+            if not overlap:
+                yield _unsettled(leaves, roots[:1])
             overlap = [leaves[-self.region_size :]]
+        if overlap:
+            yield _unsettled(overlap[0], roots[-1:])
 
     def _link_leaves(self, leaves: pa.RecordBatch) -> pa.RecordBatch:
         sketches = leaves["sketch"].flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
         shared = _common_prefixes(leaves["root"].to_numpy(), leaves["path"].to_numpy())
         depths = self.region_depths(shared)
-
-        # In a crowd, a document's real partner may lie far away among the partner's other copies.
-        # Two copies of one text are at most twice the allowed distance apart, so one of them is
-        # accepted in its place, and the exact comparison of the whole family finds the partner.
-        similarity = self.min_percent / 100
-        partner_floor = _agreement_floor(similarity, 1e-6)
-        crowd_floor = min(partner_floor, _agreement_floor(max(2 * similarity - 1, 0), 1e-2))
-        floors = np.where(depths > 1, crowd_floor, partner_floor)
+        floor = _agreement_floor(self.min_percent / 100, 1e-6)
 
         later = np.flatnonzero(shared)
         prefixes = shared[later]
@@ -135,7 +137,7 @@ class Forest:
             later, prefixes = later[in_reach], prefixes[in_reach]
             differing = sketches[later] ^ sketches[later - distance]
             unequal = np.bitwise_count((differing | differing >> 1) & 0x5555555555555555).sum(1)
-            rights.append(later[SKETCH_HASHES - unequal >= floors[later]])
+            rights.append(later[SKETCH_HASHES - unequal >= floor])
             lefts.append(rights[-1] - distance)
         ids = leaves["doc_id"].to_numpy()
         return spanning_links(ids, np.concatenate(lefts), np.concatenate(rights))
@@ -152,6 +154,12 @@ class Forest:
         return depths
 
 
+def _unsettled(leaves: pa.RecordBatch, roots: np.ndarray) -> pa.RecordBatch:
+    """The documents under some roots, as links without a parent."""
+    ids = np.unique(leaves["doc_id"].to_numpy()[np.isin(leaves["root"].to_numpy(), roots)])
+    return pa.record_batch({"node": ids, "parent": pa.nulls(len(ids), pa.int64())})
+
+
 def _common_prefixes(roots: np.ndarray, paths: np.ndarray) -> np.ndarray:
     """How many levels each label shares with the label before it, the root counting as one."""
     differing = (paths[1:] ^ paths[:-1]).view(np.uint64)

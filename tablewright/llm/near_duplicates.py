@@ -1,7 +1,8 @@
 """Groups of near-duplicate documents.
 
 1. Documents with equal shingle sets are collapsed into one representative.
-2. An LSH forest proposes candidates, whose connected components are *families*.
+2. An LSH forest proposes candidates. Where it is too crowded to compare all, a prefix filter adds
+   every pair that can be similar. The connected components of both are *families*.
 3. Links inside each family are decided on the full shingle sets, in blocks of bounded size.
 
 No step writes pairs of documents: tasks reduce what they find to one link per document.
@@ -18,6 +19,7 @@ from tablewright.llm.arrays import list_array, owners_of
 from tablewright.llm.components import LINKS, connected_components, spanning_links
 from tablewright.llm.frames import Store, broadcast_if_small, id_and_text, scratch_tables, stored
 from tablewright.llm.lsh_forest import Forest
+from tablewright.llm.prefix_filter import prefix_links
 from tablewright.llm.text import chunks, shingle_sets
 from tablewright.operators.joins import lookup
 from tablewright.operators.rows import deduplicate
@@ -49,7 +51,7 @@ def group_near_duplicates(
         sets = signatures.filter(is_linkable)
         representatives = store(deduplicate(sets, "fingerprint", "doc_id"))
 
-        families = connected_components(forest.candidate_links(representatives), store)
+        families = connected_components(_candidates(texts, representatives, forest, store), store)
         members = broadcast_if_small(store(_seat_members(families, representatives, block_size)))
         members = store(texts.join(members, "doc_id").distinct())
         components = _confirm(members, forest, block_size, store)
@@ -82,6 +84,15 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     return single.union(once).select("row.*")
 
 
+def _candidates(texts: DataFrame, signatures: DataFrame, forest: Forest, store: Store) -> DataFrame:
+    """The forest's links, and those of an exact search among the documents it left unsettled."""
+    found = store(forest.candidate_links(signatures).distinct())
+    unsettled = found.filter("parent IS NULL").selectExpr("node AS doc_id")
+    crowd = texts.join(broadcast_if_small(unsettled), "doc_id", "left_semi")
+    in_crowd = prefix_links(crowd, forest.min_percent, forest.shingle_words, store)
+    return found.filter("parent IS NOT NULL").union(in_crowd)
+
+
 def _blocks_needed(block_size: int) -> Column:
     seats = F.greatest(F.col("n_shingles"), F.lit(_SHINGLES_PER_SEAT))
     return F.ceil(F.sum(seats) / (_SHINGLES_PER_SEAT * block_size))

@@ -9,6 +9,7 @@ import pytest
 from tablewright.llm import jobs
 from tablewright.llm.components import LINKS, connected_components
 from tablewright.llm.frames import scratch_tables
+from tablewright.llm.lsh_forest import Forest
 from tablewright.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import assert_job_matches_its_sql, filler, prose
 from tests.support import bag
@@ -57,6 +58,26 @@ def test_crowds_of_near_copies_and_shared_passages_lose_no_link(docs, block_size
     assert bag(group_near_duplicates(docs(*rows), block_size=block_size)) == by_all_pairs(rows)
 
 
+def test_a_short_pair_is_found_among_many_longer_carriers_of_its_passage(spark):
+    def words(name, count):
+        return " ".join(f"{name}w{n}" for n in range(count))
+
+    # With these two endings, 32 carriers or more separate the pair in every tree where it meets.
+    endings = [words(f"long{n}", 128) for n in range(1, 3_001)]
+    endings = [words("short1421", 10), *endings, words("short363", 10)]
+    rows = [(n, f"{words('passage', 64)} {ending}") for n, ending in enumerate(endings)]
+    found = group_near_duplicates(spark.createDataFrame(rows, "doc_id BIGINT, text STRING"))
+    assert bag(found.filter("NOT kept")) == bag([(3_001, 70, 0, False)])
+
+
+def test_links_of_uneven_sizes_survive_a_forest_that_is_crowded_everywhere(docs):
+    chance, words = random.Random(0), filler(400)
+    spans = [(chance.randrange(340), chance.randint(3, 60)) for _ in range(250)]
+    rows = [(n, " ".join(words[start : start + size])) for n, (start, size) in enumerate(spans)]
+    found = group_near_duplicates(docs(*rows), Forest(region_size=1, neighbours=0))
+    assert bag(found) == by_all_pairs(rows)
+
+
 def test_long_chains_become_one_component(frame):
     nodes = random.Random(0).sample(range(200), 200)
     links = frame(LINKS, *((max(pair), min(pair)) for pair in zip(nodes, nodes[1:])), (501, 500))
