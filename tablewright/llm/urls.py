@@ -53,8 +53,9 @@ def mine_block_rules(
 
     A rule is its sorted ``antecedent``, its ``rarest`` token, its ``support`` and ``confidence``.
     It must cover ``min_urls`` blocked URLs and ``min_support`` of all. Rules that merely add tokens
-    to another rule are pruned. A URL has a combination for every subset of its tokens, so each
-    teaches through the ``max_tokens`` frequent ones that most often come with a block.
+    to another rule are pruned. FP-growth lists every frequent subset of a URL's tokens, so if a URL
+    has more than ``max_tokens`` frequent ones, the rules are mined level by level instead. All
+    tokens count either way, and ``max_tokens`` does not affect the result.
 
     Repeated URLs count once, and are blocked if any label says so. Rows with a null are ignored.
     """
@@ -73,24 +74,22 @@ def mine_block_rules(
         uses = examples.withColumn("token", F.explode_outer(url_tokens(F.col("url"))))
         frequent = store(
             uses.groupBy("token")
-            .agg(F.count("*").alias("urls"), F.expr("avg(int(blocked)) AS risk"))
-            .filter(F.col("urls") >= needed)
+            .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocks"))
+            .filter(F.col("blocks") >= needed)
             .dropna()
         )
-        ranked = F.expr("sort_array(collect_list(if(risk > 0, (risk, token), NULL)), false).token")
-        label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
         baskets = store(
             uses.join(broadcast_if_small(frequent), "token", "left")
             .groupBy("url", "blocked")
-            .agg(F.concat(F.slice(ranked, 1, max_tokens), label).alias("items"))
-            .select("items")
+            .agg(F.expr("sort_array(collect_list(if(blocks > 0, token, NULL))) AS tokens"))
+            .select("tokens", "blocked")
         )
-        # FP-growth rounds the support up to a count, which half a URL less leaves unchanged.
-        growth = FPGrowth(minSupport=(-(-needed // 1) - 0.5) / total, minConfidence=min_confidence)
+        if baskets.filter(F.size("tokens") > max_tokens).isEmpty():
+            mined = _rules_by_growth(baskets, total, needed, min_confidence)
+        else:
+            mined = _rules_by_level(baskets, total, needed, min_confidence, store)
         rules = store(
-            growth.fit(baskets)
-            .associationRules.filter(F.col("consequent")[0] == BLOCK)
-            .withColumn("token", F.explode("antecedent"))
+            mined.withColumn("token", F.explode("antecedent"))
             .join(broadcast_if_small(frequent), "token")
             .groupBy(F.sort_array("antecedent").alias("antecedent"), "support", "confidence")
             .agg(F.min_by("token", F.struct("urls", "token")).alias("rarest"))
@@ -137,6 +136,78 @@ def judge_urls(
     )
 
 
+def _rules_by_growth(
+    baskets: DataFrame, total: int, needed: float, min_confidence: float
+) -> DataFrame:
+    label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
+    # FP-growth rounds the support up to a count, which half a URL less leaves unchanged.
+    growth = FPGrowth(minSupport=(-(-needed // 1) - 0.5) / total, minConfidence=min_confidence)
+    model = growth.fit(baskets.select(F.concat("tokens", label).alias("items")))
+    return model.associationRules.filter(F.col("consequent")[0] == BLOCK)
+
+
+def _rules_by_level(
+    baskets: DataFrame, total: int, needed: float, min_confidence: float, store: Store
+) -> DataFrame:
+    """Every rule that contains no other, by counting ever longer combinations of sorted tokens.
+
+    A combination grows on only while it is frequent, is no rule, and each of its tokens keeps out
+    an allowed URL. Without a token that does not, any longer one is as frequent and as confident.
+    """
+    rules = no_rows(baskets.sparkSession, _RULES).drop("rarest")
+    stems = store(
+        baskets.groupBy(F.col("tokens").alias("endings"))
+        .agg(F.expr("count_if(blocked) AS blocks"), F.expr("count_if(NOT blocked) AS allows"))
+        .withColumn("basket", F.monotonically_increasing_id())
+        .withColumn("stem", F.array().cast("array<string>"))
+    )
+    is_rule = F.expr("try_divide(blocks, blocks + allows)") >= min_confidence
+    growing = None
+    while True:
+        uses = stems.select("*", F.explode("endings").alias("ending")).drop("endings")
+        uses = uses.withColumn("antecedent", F.expr("array_append(stem, ending)"))
+        counts = (
+            uses.groupBy("antecedent")
+            .agg(F.sum("blocks").alias("blocks"), F.sum("allows").alias("allows"))
+            .filter(F.col("blocks") >= needed)
+        )
+        counts = store(counts if growing is None else _narrower_than_parts(counts, growing))
+        rules = rules.union(
+            counts.filter(is_rule).selectExpr(
+                "antecedent", f"blocks / {total}", "blocks / (blocks + allows)"
+            )
+        )
+        growing = counts.filter(~is_rule)
+        if growing.isEmpty():
+            return rules
+        stems = store(
+            lookup(uses, broadcast_if_small(growing), "antecedent", "left_semi")
+            .groupBy("basket", "blocks", "allows", "stem")
+            .agg(F.sort_array(F.collect_list("ending")).alias("endings"))
+        )
+        stems = stems.select("*", F.posexplode("endings").alias("place", "token")).selectExpr(
+            "basket",
+            "blocks",
+            "allows",
+            "array_append(stem, token) AS stem",
+            "slice(endings, place + 2, size(endings)) AS endings",
+        )
+
+
+def _narrower_than_parts(counts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The combinations that, less any one token, are among ``shorter`` with more allowed URLs."""
+    parts = F.expr("explode(transform(antecedent, token -> array_remove(antecedent, token)))")
+    known = shorter.selectExpr("antecedent AS part", "allows AS part_allows")
+    return (
+        lookup(counts.withColumn("part", parts), known, "part", "inner")
+        .filter("allows < part_allows")
+        .groupBy(*counts.columns)
+        .agg(F.count("*").alias("parts"))
+        .filter("parts = size(antecedent)")
+        .drop("parts")
+    )
+
+
 def _with_fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair rows with the rules that their ``tokens`` satisfy, through an inverted index.
 

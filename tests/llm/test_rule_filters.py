@@ -1,6 +1,9 @@
 """The three operators that run in Spark SQL alone: quality rules, licenses and URL filters."""
 
+import random
 import re
+from collections import Counter
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +12,7 @@ from tablewright.llm import jobs
 from tablewright.llm.licenses import Rule, builtin_rules, scan_licenses
 from tablewright.llm.quality import QualityLimits, apply_quality_rules
 from tablewright.llm.urls import judge_urls, mine_block_rules
-from tests.llm.corpus import assert_job_matches_its_sql, prose
+from tests.llm.corpus import assert_job_matches_its_sql, filler, prose
 from tests.support import bag, plan_of
 
 SITE_RULES = "host STRING, path STRING, verdict STRING"
@@ -138,7 +141,8 @@ def test_only_minimal_confident_and_frequent_combinations_become_rules(frame):
     rules = mine_block_rules(frame(LABELLED, *labelled))
     found = {tuple(rule.antecedent): rule for rule in rules.collect()}
     assert found.pop(("host:free", "path:pills"))[2:] == (5 / 19, 1.0)
-    assert len(found) == 10 and all(len(antecedent) == 1 for antecedent in found)
+    tokens = ["host:spam", "host:example", *(f"path:{word}" for word in long.split("/"))]
+    assert set(found) == {(token,) for token in tokens}
 
     sites = [
         ("test", "/ok", "allow"),
@@ -161,6 +165,44 @@ def test_only_minimal_confident_and_frequent_combinations_become_rules(frame):
     assert bag(judged.select("url", "rule", "verdict")) == bag(expected)
 
 
+def test_every_token_of_a_long_url_counts_for_and_against_a_rule(frame):
+    # These addresses are made up for the test.
+    long = "/".join(filler(30))
+    groups = [
+        (f"com/de/{long}", "block", 20),
+        ("com/fr", "allow", 30),
+        ("org/de", "allow", 30),
+        ("shop/sale", "block", 3),
+        (f"shop/sale/{long}", "allow", 3),
+    ]
+    labelled = [(f"http://{url}/{n}", label) for url, label, count in groups for n in range(count)]
+    rules = mine_block_rules(frame(LABELLED, *labelled))
+    found = {tuple(rule.antecedent): rule[2:] for rule in rules.collect()}
+    assert ("host:shop",) not in found
+    assert found["host:com", "path:de"] == (20 / 86, 1.0)
+
+
+@pytest.mark.parametrize("max_tokens", [3, 10])
+def test_mined_rules_equal_a_count_of_all_combinations(frame, max_tokens):
+    # These addresses are made up for the test.
+    chance, labelled, urls, blocks = random.Random(0), [], Counter(), Counter()
+    for n in range(200):
+        words = sorted(chance.sample("abcdefghi", chance.randint(0, 7)))
+        blocked = {*"abc"} <= {*words} or {*"de"} <= {*words} or chance.random() < 0.2
+        labelled.append((f"http://{n}/{'/'.join(words)}", "block" if blocked else "allow"))
+        tokens = [f"path:{word}" for word in words]
+        subsets = [part for size in range(1, 8) for part in combinations(tokens, size)]
+        urls.update(subsets)
+        blocks.update(subsets * blocked)
+    valid = [part for part, count in blocks.items() if count >= 3 and count / urls[part] >= 0.95]
+    minimal = [part for part in valid if not any({*other} < {*part} for other in valid)]
+    assert max(map(len, minimal)) > 3
+    rules = mine_block_rules(frame(LABELLED, *labelled), max_tokens=max_tokens)
+    assert {tuple(rule.antecedent): rule[2:] for rule in rules.collect()} == {
+        part: (blocks[part] / 200, blocks[part] / urls[part]) for part in minimal
+    }
+
+
 def test_empty_tables(docs, frame):
     assert apply_quality_rules(docs()).isEmpty() and scan_licenses(docs()).isEmpty()
     pages = frame("page_id BIGINT, url STRING")
