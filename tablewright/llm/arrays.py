@@ -91,6 +91,23 @@ def packed_array(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
 
 
+def unpacked(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of a :func:`packed_array`."""
+    column = column.cast(pa.large_binary())
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+    values = np.frombuffer(memoryview(data or b"")[bounds[0] : bounds[-1]], "<u4")
+    return values, (bounds - bounds[0]) // 4
+
+
+def runs_of(values: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal neighbours."""
+    is_border = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_border[1:-1])
+    return np.flatnonzero(is_border)
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Arrays of equal length as an Arrow column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

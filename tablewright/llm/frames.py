@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.expressions import Expression, as_column
@@ -17,7 +17,7 @@ from tablewright.tables.storage import SharedFolder, StagedRows
 MAX_BROADCAST_BYTES = 16 << 20
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 
 def whole_text(text: Expression = "text") -> Column:
@@ -87,9 +87,39 @@ def bounded_sample(rows: DataFrame, key: Expression, size: int) -> DataFrame:
     return rows.filter(draw * rows.count() < 2 * size).distinct().orderBy(draw).limit(size)
 
 
-def _stage(rows: DataFrame) -> StagedRows:
+def top_rows(rows: DataFrame, key: str, order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each key, with their ``rank`` from 1.
+
+    The rows are first ranked in up to 1,024 parts, so no task sorts all rows of a key.
+    """
+
+    def ranked(candidates: DataFrame, *group: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("rank", rank).filter(F.col("rank") <= count)
+
+    parts = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), F.lit(1_024)))
+    return ranked(ranked(parts, key, "_part").drop("_part"), key)
+
+
+def most_used(counts: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows with the most ``uses``; among equals, the hash of their ``word`` decides.
+
+    The counts of counts tell where the limit falls, so only about ``limit`` rows are ever sorted. A
+    corpus of n words has at most the square root of 2n different counts.
+    """
+    spectrum = counts.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
+    sizes, draw, uses = spectrum["count"].to_numpy(), uniform("word"), F.col("uses")
+    last = int(sizes.cumsum().searchsorted(limit))
+    if last < len(sizes):
+        least, room = spectrum["uses"][last].as_py(), limit - int(sizes[:last].sum())
+        is_drawn = draw * int(sizes[last]) < 2 * room + 100
+        counts = counts.filter((uses > least) | ((uses == least) & is_drawn))
+    return counts.orderBy(uses.desc(), draw).limit(limit)
+
+
+def _stage(rows: DataFrame, partition_by: str | None = None) -> StagedRows:
     spark = rows.sparkSession
-    return StagedRows(SharedFolder(spark, shared_folder(spark)), rows)
+    return StagedRows(SharedFolder(spark, shared_folder(spark)), rows, partition_by)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -102,8 +132,8 @@ def scratch_tables() -> Iterator[Store]:
     """Like :func:`stored` for a block's intermediate results, which are removed at its end."""
     with ExitStack() as cleanup:
 
-        def store(rows: DataFrame) -> DataFrame:
-            staged = _stage(rows)
+        def store(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+            staged = _stage(rows, partition_by)
             cleanup.callback(staged.discard)
             return staged.rows
 

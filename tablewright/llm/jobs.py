@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs.datasets import table_path
 from tablewright.llm import bpe, extraction, language, licenses, toxicity, urls
+from tablewright.llm.collocations import mine_collocations
 from tablewright.llm.decontamination import find_benchmark_items
 from tablewright.llm.frames import whole_text
+from tablewright.llm.likelihood import score_likelihood, train_text_model
 from tablewright.llm.near_duplicates import group_near_duplicates
 from tablewright.llm.quality import apply_quality_rules
+from tablewright.llm.search import build_index, search
 from tablewright.llm.token_files import read_token_files, write_token_files
 from tablewright.llm.tokenizer import ByteBpe
 from tablewright.operators.rows import literal_rows
@@ -178,3 +181,32 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "url", F.when(is_unwanted, urls.BLOCK).otherwise(F.col("verdict")).alias("verdict")
     )
     return urls.judge_urls(pages, site_rules, urls.mine_block_rules(labelled)).drop("url")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is, by word counts and by a recurrent network.
+
+    Both learn from six sevenths of the documents; the rest is held out to measure them on.
+    """
+    held_out, docs = _fold(7) == 2, _spread(spark, data_dir, "documents")
+    model = train_text_model(docs.filter(~held_out))
+    return score_likelihood(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, seen 30 times or more."""
+    return mine_collocations(_spread(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    index = build_index(_spread(spark, data_dir, "documents"))
+    return search(index, read_corpus(spark, data_dir, "benchmark"))

@@ -53,6 +53,19 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
     return (batch[part] for batch in batches for part in text_slices(batch["text"], size))
 
 
+def blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Like :func:`chunks`, but small batches are joined too, until they hold ``size`` bytes."""
+    waiting, held = [], 0
+    for part in chunks(batches, max(size // 8, 1)):
+        waiting.append(part)
+        held += part.nbytes
+        if held >= size:
+            yield pa.concat_batches(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 @dataclass(frozen=True)
 class Spans:
     """Byte ranges in order, of which ``offsets[i]:offsets[i + 1]`` lie in text ``i``."""
@@ -104,6 +117,15 @@ class Texts:
         ends = np.flatnonzero(inside & ~joined[1:]) + 1
         return Spans(starts, ends, np.searchsorted(starts, self.offsets))
 
+    def vocabulary(self, words: Spans) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words as strings, and for every word its place among them."""
+        borders = np.zeros(2 * len(words.starts) + 1, np.int64)
+        borders[1::2], borders[2::2] = words.starts, words.ends
+        buffers = pa.py_buffer(borders), pa.py_buffer(self.data)
+        with_gaps = pa.LargeStringArray.from_buffers(len(borders) - 1, *buffers)
+        encoded = with_gaps.take(np.arange(1, len(with_gaps), 2)).dictionary_encode()
+        return encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy()
+
     def head(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes from each start, as an integer."""
         return self._eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
@@ -121,6 +143,12 @@ class Texts:
         return hashes
 
 
+def hash_strings(column: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    texts = Texts(column)
+    return texts.hashes(texts.offsets[:-1], texts.offsets[1:])
+
+
 def shingles(
     word_hashes: np.ndarray, offsets: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:

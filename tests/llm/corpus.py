@@ -20,16 +20,21 @@ def prose(count: int, seed: int = 0) -> str:
     return " ".join(filler(count, seed))
 
 
+def ascii_lower(text: str) -> str:
+    return text.encode().lower().decode()
+
+
 def sample_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
 
 
-def assert_job_matches_its_sql(spark, data_dir: str, job, table: str) -> DataFrame:
-    """Run a job over one table, and compare its leading columns with the SQL that states them."""
+def assert_job_matches_its_sql(spark, data_dir: str, job, *tables: str) -> DataFrame:
+    """Run a job over some tables, and compare its leading columns with the SQL that states them."""
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in tables:
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         expected = connection.sql(jobs.expected_sql(job.__name__)).to_arrow_table()
-    result, key = job(spark, data_dir), expected.column_names[0]
+    result, key = job(spark, data_dir), [(name, "ascending") for name in expected.column_names[:2]]
     found = result.toArrow().select(range(expected.num_columns))
     assert found.schema.types == expected.schema.types
     assert found.sort_by(key).to_pylist() == expected.sort_by(key).to_pylist()
