@@ -34,6 +34,20 @@ class RestatementError(TablewrightError):
     """A table holds rows that could not be computed again if they were discarded."""
 
 
+class PromotionError(TablewrightError):
+    """Writing or publishing now would show stale rows, or rows of two definitions together."""
+
+
+class RecursionLimitError(TablewrightError):
+    """A recursive query went on for longer than its model allows."""
+
+    def __init__(self, model: str, limit: str, value: int | None):
+        super().__init__(
+            f"The recursion of {model} passed {limit}={value}, so none of its rows were stored. "
+            f"If its links have no cycle, raise the limit with Recursion({limit}=...)"
+        )
+
+
 class RunError(TablewrightError):
     """Some models of a project failed; the models that do not depend on them were built."""
 

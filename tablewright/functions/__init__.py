@@ -21,10 +21,11 @@ from tablewright.functions.times import (
     utc_timestamp,
     whole_days_between,
 )
-from tablewright.functions.user import SqlFunction
+from tablewright.functions.user import PythonFunction, SqlFunction, python_function
 
 __all__ = [
     "SlotCalendar",
+    "PythonFunction",
     "SqlFunction",
     "all_of",
     "any_of",
@@ -45,6 +46,7 @@ __all__ = [
     "mask",
     "parse_document",
     "pivot_columns",
+    "python_function",
     "safe_add",
     "safe_div",
     "safe_sub",

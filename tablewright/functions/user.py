@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
 
-from tablewright.expressions import quoted
+from tablewright.expressions import as_schema, quoted
+from tablewright.session import ship_library_functions
 
 
 @dataclass(frozen=True)
@@ -28,3 +35,48 @@ class SqlFunction:
             f"FUNCTION {quoted(self.name)}({self.parameters}) "
             f"RETURNS {self.returns} RETURN {self.body}"
         )
+
+
+@dataclass(frozen=True)
+class PythonFunction:
+    """A function whose body is Python code, for what SQL cannot say.
+
+    Values travel to the executors' Python workers in Arrow batches and never pass through pandas,
+    so nulls and 64-bit integers stay what they are. The body gets one value per parameter, in the
+    declared type and with ``None`` for null. If it is ``vectorized``, it gets whole Arrow arrays
+    and returns one. A result that does not fit the declared type fails the job.
+    """
+
+    name: str
+    parameters: str
+    returns: str
+    body: Callable[..., Any]
+    vectorized: bool = False
+
+    def register(self, spark: SparkSession) -> None:
+        """Make the function callable in a session. No catalog can store it, nor can a view."""
+        name, body, vectorized = self.name, self.body, self.vectorized
+        taken = to_arrow_schema(as_schema(self.parameters)).types
+        returns = DataType.fromDDL(self.returns)
+        given = to_arrow_type(returns)
+
+        def call(*columns: pa.Array) -> pa.Array:
+            if len(columns) != len(taken):
+                raise TypeError(f"{name} takes {len(taken)} arguments, not {len(columns)}")
+            arguments = [column.cast(own) for column, own in zip(columns, taken)]
+            if vectorized:
+                return body(*arguments).cast(given)
+            return pa.array(list(map(body, *(column.to_pylist() for column in arguments))), given)
+
+        ship_library_functions()
+        spark.udf.register(name, F.arrow_udf(call, returns))
+
+
+Function = SqlFunction | PythonFunction
+
+
+def python_function(
+    parameters: str, returns: str, *, vectorized: bool = False
+) -> Callable[[Callable[..., Any]], PythonFunction]:
+    """Declare a function as a :class:`PythonFunction` of the same name."""
+    return lambda body: PythonFunction(body.__name__, parameters, returns, body, vectorized)

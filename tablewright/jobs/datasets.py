@@ -1,7 +1,7 @@
 """The raw tables that the jobs read, and the selections from them that several jobs share.
 
 A data folder holds each table as ``<name>.parquet``. The tables come from a restaurant chain, a
-beer hall, a software shop, a document loader and the warehouse's own run records.
+beer hall, a software shop, a wholesaler, a document loader and the warehouse's own run records.
 """
 
 from __future__ import annotations
@@ -49,6 +49,11 @@ SCHEMAS = {
             remark STRING>>""",
     "interval_log": """id STRING, created_ts BIGINT, model_name STRING, model_version STRING,
         start_ts BIGINT, end_ts BIGINT, is_dev BOOLEAN, is_removed BOOLEAN""",
+    "orders": """o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE,
+        o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING""",
+    "lineitem": """l_orderkey BIGINT, l_partkey BIGINT, l_suppkey BIGINT, l_linenumber INT,
+        l_quantity DOUBLE, l_extendedprice DOUBLE, l_discount DOUBLE, l_tax DOUBLE,
+        l_returnflag STRING, l_linestatus STRING, l_shipdate TIMESTAMP_NTZ""",
 }
 
 

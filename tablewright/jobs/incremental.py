@@ -25,7 +25,7 @@ def _project(models: list[Model], **sources: DataFrame) -> Project:
     return Project(models, sources, Warehouse.scratch(spark, "incremental"), FIRST_QUARTER.start)
 
 
-@model(Append(layout=Layout.monthly("event_date")), variables={"run_no": 1})
+@model(Append(layout=Layout.monthly("event_date")), variables={"run_no": 1}, labels="run_no")
 def waiter_days(run: Run, orders: DataFrame, *, run_no: int) -> DataFrame:
     """Order rows per waiter and day, for the days after the latest one stored."""
     latest = run.stored and run.stored.read().agg(F.max("event_date")).first()[0]
@@ -81,6 +81,7 @@ item_days = Model(
     TimeRange("event_date"),
     event_times={"order_lines": "event_date"},
     variables={"built_by": "backfill"},
+    labels="built_by",
 )
 
 
@@ -95,6 +96,41 @@ def backfill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return project.read("item_days")
 
 
+@model(
+    TimeRange("sale_hour", unit=Unit.HOUR),
+    event_times={"purchases": "transaction_timestamp"},
+    variables={"built_by": "repair"},
+    labels="built_by",
+)
+def product_hours(purchases: DataFrame, *, built_by: str) -> DataFrame:
+    """Sales per product and hour."""
+    sale_hour = floor_time("transaction_timestamp", Unit.HOUR).alias("sale_hour")
+    return purchases.groupBy(sale_hour, "product_id").agg(
+        F.count("*").alias("purchase_count"),
+        F.sum("transaction_amount").alias("amount"),
+        F.lit(built_by).alias("built_by"),
+    )
+
+
+# The hours to redo in every week, counted from Monday 00:00: two on Wednesday, and the weekend.
+SUSPECT_HOURS = ((48, 49), (67, 68), (120, 168))
+
+
+def repair_scattered_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly sales after 39 ranges, some shorter than a stored day, were redone in one load."""
+    purchases = read_table(spark, data_dir, "purchases")
+    project = _project([product_hours], purchases=purchases)
+    prompt = purchases.filter("loaded_at < transaction_timestamp + INTERVAL 6 HOURS")
+    project.with_sources(purchases=prompt).with_variables(built_by="earlier").run(FIRST_QUARTER.end)
+    project.table("product_hours").progress.withdraw(
+        Period(Unit.HOUR.shift(week.start, first), Unit.HOUR.shift(week.start, end))
+        for week in FIRST_QUARTER.batches(Unit.DAY, 7)
+        for first, end in SUSPECT_HOURS
+    )
+    project.run(FIRST_QUARTER.end)
+    return project.read("product_hours")
+
+
 waiter_orders = Model(
     "waiter_orders",
     """

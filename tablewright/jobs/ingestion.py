@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tablewright.expressions import quoted
 from tablewright.jobs.datasets import (
@@ -17,10 +16,10 @@ from tablewright.jobs.datasets import (
     read_table,
     table_path,
 )
-from tablewright.operators.rows import distinct_pages, no_rows, union_all
+from tablewright.operators.rows import distinct_pages, literal_rows, no_rows, union_all
 from tablewright.session import Result, checkpoint, concurrently
 from tablewright.sources import csv, loader
-from tablewright.sources.csv_files import scan_csv
+from tablewright.sources.csv_files import CsvFiles
 from tablewright.sources.external import ExternalTable
 from tablewright.sources.jdbc import Database
 from tablewright.tables import Layout, Warehouse, overwrite_range, plain_name
@@ -33,6 +32,8 @@ SHIFT_FILES = csv.CsvFormat(
 SHIFT_COLUMNS = """shift_id BIGINT, waiter_id BIGINT, work_date DATE, clock_in TIMESTAMP_NTZ,
     on_call BOOLEAN, station STRING, tips DECIMAL(10, 2), note STRING"""
 
+EXPORT_COLUMNS = "record_id BIGINT, label STRING, body STRING"
+
 DISH_COLUMNS = "dish_id BIGINT, dish_name STRING, preparation STRING, price DOUBLE, spicy BOOLEAN"
 DISH_PATHS = {
     "dish_id": "$.id",
@@ -88,30 +89,68 @@ def load_csv_folders(
 ) -> DataFrame:
     """Load the files of each named path as a table of numbers and text, and profile its columns."""
 
-    def profile(rows: DataFrame, name: str) -> DataFrame:
-        value, is_text = F.col(quoted(name)), isinstance(rows.schema[name].dataType, StringType)
-        amount = (F.length(value) if is_text else value).cast("double")
-        kind = F.when(F.lit(is_text) & (F.count(value) > 0), "text").otherwise("number")
-        return rows.agg(
-            F.lit(name).alias("column_name"),
-            kind.alias("column_kind"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_distinct(value).alias("distinct_count"),
-            F.coalesce(F.sum(amount), F.lit(0.0)).alias("total"),
-        )
-
     def load(folder: str) -> DataFrame:
         path, file_format = folders[folder]
         table = warehouse.table(plain_name(folder))
-        table.replace(scan_csv(warehouse.spark, path, None, file_format, csv.NUMBER_TYPES))
-        profiles = union_all(profile(table.read(), name) for name in table.schema.names)
-        return profiles.select(F.lit(folder).alias("folder"), "*")
+        CsvFiles(path, csv=file_format, inferred=csv.NUMBER_TYPES).load_into(table)
+        return _profile(table.read()).select(F.lit(folder).alias("folder"), "*")
 
     profiles = concurrently(warehouse.spark, load, list(folders), _TABLES_AT_ONCE)
     return union_all([no_rows(warehouse.spark, _PROFILE_COLUMNS), *profiles])
 
 
+def _profile(rows: DataFrame) -> DataFrame:
+    """Figures for each column from one scan. Numbers too long for any type still count as such."""
+    texts = rows.select(*(F.col(quoted(name)).try_cast("string") for name in rows.columns))
+    cells = texts.toDF(*rows.columns).unpivot([], None, "column_name", "value")
+    every_column = literal_rows(
+        rows.sparkSession,
+        [(name, None, 0) for name in rows.columns],
+        "column_name STRING, value STRING, count BIGINT",
+    )
+    value, uses = F.col("value"), F.col("count")
+    digits = F.concat_ws(".", *(F.regexp_extract(value, csv.PLAIN_NUMBER, n) for n in (1, 2)))
+    signed = F.when(value.rlike("^-.*[1-9]"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    is_number = F.count_if(~value.rlike(csv.PLAIN_NUMBER)) == 0
+
+    def by_kind(of_numbers: Column | str, of_texts: Column | str) -> Column:
+        return F.when(is_number, of_numbers).otherwise(of_texts)
+
+    distinct = by_kind(F.count_distinct(F.when(value.isNotNull(), signed)), F.count(value))
+    total = by_kind(F.sum(value.try_cast("double") * uses), F.sum(F.length(value) * uses))
+    return (
+        cells.groupBy("column_name", "value")
+        .count()
+        .union(every_column)
+        .groupBy("column_name")
+        .agg(
+            by_kind("number", "text").alias("column_kind"),
+            F.sum(uses).alias("row_count"),
+            F.sum(F.when(value.isNull(), uses)).alias("null_count"),
+            distinct.alias("distinct_count"),
+            F.coalesce(total, F.lit(0.0)).alias("total"),
+        )
+    )
+
+
+def load_text_exports(warehouse: Warehouse, paths: Mapping[str, str]) -> DataFrame:
+    """Load CSV exports of texts that span lines as one table each, and digest every record."""
+
+    def load(name: str) -> DataFrame:
+        table = warehouse.table(plain_name(name))
+        files = CsvFiles(paths[name], EXPORT_COLUMNS, multiline=True, skip_blank_lines=True)
+        files.load_into(table)
+        return table.read().select(
+            F.lit(name).alias("table_name"),
+            "record_id",
+            "label",
+            F.length("body").cast("long").alias("body_length"),
+            F.md5("body").alias("body_md5"),
+        )
+
+    return union_all(concurrently(warehouse.spark, load, list(paths), _TABLES_AT_ONCE))
+
+
 def loader_parent_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quarter's loaded recipe documents with their JSON members as typed columns."""
     rows = read_table(spark, data_dir, "loader_rows").filter("table_name = 'dishes'")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright import audits
 from tablewright.expressions import quoted
-from tablewright.functions import from_epoch_seconds
+from tablewright.functions import SqlFunction, from_epoch_seconds
 from tablewright.jobs.datasets import (
     FIRST_QUARTER,
     MARCH,
@@ -60,6 +60,49 @@ def source_staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+served_orders = Model(
+    "served_orders",
+    """
+    SELECT * FROM (
+      SELECT *, row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC) AS age FROM {deliveries}
+    )
+    WHERE age = 1 AND waiter_id IS NOT NULL
+    """,
+)
+
+service_times = Model(
+    "service_times",
+    """
+    SELECT waiter_id, event_date, count(*) AS order_count, count(minutes) AS timed_count,
+           sum(minutes) AS total_minutes
+    FROM (SELECT *, whole_minutes(start_ts, end_ts) AS minutes FROM {served_orders})
+    GROUP BY waiter_id, event_date
+    """,
+    View(),
+    functions=[
+        SqlFunction(
+            "whole_minutes",
+            "start_ts BIGINT, end_ts BIGINT",
+            "BIGINT",
+            "if(end_ts >= start_ts, (0BD + end_ts - start_ts) DIV 60, NULL)",
+        )
+    ],
+)
+
+
+def view_over_embedded_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service minutes per waiter and day, through a view published before its source grew."""
+    orders = read_table(spark, data_dir, "dine_orders")
+    warehouse = Warehouse.scratch(spark, "staging")
+    source, production = warehouse.table("raw_orders"), Environment(warehouse, "prod")
+    source.replace(loaded_before(orders, MARCH.start))
+    models = [served_orders, service_times]
+    project = Project(models, {"deliveries": source}, warehouse, FIRST_QUARTER.start)
+    project.run(MARCH.start, publish_to=production)
+    source.append(loaded_since(orders, MARCH.start))
+    return spark.table(production.qualified("service_times"))
+
+
 STAGING_VIEWS = [
     Model(
         "staged_customers",

@@ -173,6 +173,7 @@ def audit_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     Append(unit=Unit.MONTH),
     event_times={"purchases": "loaded_at"},
     variables={"skip_stored": False},
+    labels="skip_stored",
     audits=[audits.unique_values("transaction_id")],
 )
 def ledger(run: Run, purchases: DataFrame, *, skip_stored: bool) -> DataFrame:

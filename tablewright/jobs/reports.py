@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import pivot_columns, safe_add, safe_div, safe_sub
 from tablewright.jobs.datasets import FEBRUARY, FIRST_QUARTER, MARCH, latest_delivery, read_table
-from tablewright.operators import ordering
+from tablewright.operators import moving, ordering
 from tablewright.operators.fitting import fit_per_key
 from tablewright.operators.maintenance import keyed_in
 from tablewright.operators.rows import deduplicate, set_membership, union_all, union_common
@@ -19,6 +19,7 @@ from tablewright.operators.spines import STEPS, sums_on_spines
 from tablewright.operators.timerange import TimeColumn
 from tablewright.periods import Period
 from tablewright.plans import Model
+from tablewright.session import checkpoint
 from tablewright.tables import Warehouse
 
 MONEY = "decimal(20, 2)"
@@ -203,3 +204,24 @@ def item_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts = Warehouse.scratch(spark, "forecast").table("item_forecasts")
     forecasts.replace(trends)
     return forecasts.read()
+
+
+def trailing_purchase_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with figures over its product's last five purchases and last 24 hours."""
+    order = ["transaction_timestamp", "transaction_id"]
+    latest = latest_delivery(read_table(spark, data_dir, "purchases"), "transaction_id")
+    rows = purchases = checkpoint(latest.drop("customer_id", "currency", "loaded_at"))
+    shown = ["transaction_id", "product_id"]
+    for prefix, frame, counted in (
+        ("recent", moving.Rows(4), {}),
+        ("day", moving.Span(timedelta(hours=24)), {"day_count": moving.count()}),
+    ):
+        figures = counted | {
+            f"{prefix}_amount": moving.total("transaction_amount"),
+            f"{prefix}_first_method": moving.first("payment_method"),
+            f"{prefix}_first_known": moving.first("payment_method", ignore_nulls=True),
+        }
+        rows = moving.with_frame(rows, "product_id", order, frame, figures, like=purchases)
+        shown += figures
+    amounts = {name: F.col(name).cast(MONEY) for name in ("recent_amount", "day_amount")}
+    return rows.select(*shown).withColumns(amounts)

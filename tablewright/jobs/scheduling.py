@@ -1,4 +1,4 @@
-"""Projects that decide what to compute: by partition, by each model's dates and by readiness."""
+"""Projects that decide what to compute: by partition, by dates, by readiness and by change."""
 
 from __future__ import annotations
 
@@ -8,14 +8,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.jobs.datasets import FIRST_QUARTER, MARCH, loaded_before, read_table
+from tablewright.jobs.datasets import FIRST_QUARTER, MARCH, loaded_before, loaded_since, read_table
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import running_sum, scan
 from tablewright.operators.rows import deduplicate, literal_rows, union_all
 from tablewright.operators.timerange import filter_time_range
 from tablewright.periods import Period, Unit, span
-from tablewright.plans import Model, Partitions, Project, Run, TimeRange, model
+from tablewright.plans import Model, Partitions, Project, Reason, Refreshed, Run, TimeRange, model
 from tablewright.plans.models import Signal
+from tablewright.session import checkpoint, scratch_location
+from tablewright.sources.files import Files
 from tablewright.tables import Layout, Warehouse
 
 SETTLING_TIME = timedelta(days=7)
@@ -55,7 +57,8 @@ def _line_counts(name: str, count: str, **dates: str) -> Model:
     FROM {{lines}}
     GROUP BY event_date, item_id
     """
-    return Model(name, query, _DAILY, {"lines": "event_date"}, {"run_no": 1}, **dates)
+    cut = {"lines": "event_date"}
+    return Model(name, query, _DAILY, cut, variables={"run_no": 1}, labels="run_no", **dates)
 
 
 SUCCESSIVE_COUNTS = [
@@ -70,6 +73,7 @@ SUCCESSIVE_COUNTS = [
         _DAILY,
         event_times={"retired": "event_date", "launched": "event_date"},
         variables={"run_no": 1},
+        labels="run_no",
     ),
 ]
 
@@ -145,3 +149,48 @@ def ready_days_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return lookup(calendar, figures, "event_date").withColumn("figure", known)
 
     return union_all(map(report, project.models))
+
+
+def _row_counts(name: str, key: str, source: str, count: str = "sum(row_count)") -> Model:
+    query = f"SELECT {key}, {count} AS row_count FROM {source} GROUP BY ALL"
+    return Model(name, query, Refreshed())
+
+
+ACTIVITY_MODELS = [
+    _row_counts("line_days", "event_date", "{lines}", "count(*)"),
+    _row_counts("order_days", "event_date", "{deliveries}", "count(*)"),
+    _row_counts("line_months", "trunc(event_date, 'month') AS month", "{line_days}"),
+    _row_counts("activity", "event_date", "(FROM {line_days} UNION ALL FROM {order_days})"),
+]
+
+
+def changed_sources_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each of five runs built or skipped each model, while files land and are rewritten."""
+    lines, deliveries = (read_table(spark, data_dir, n) for n in ("order_items", "dine_orders"))
+    landing = scratch_location(spark, "landing")
+    line_files = Files(f"{landing}/lines", schema=lines.schema)
+    delivery_files = Files(f"{landing}/deliveries", schema=deliveries.schema)
+    project = _project(spark, ACTIVITY_MODELS, lines=line_files, deliveries=delivery_files)
+
+    def run(run_no: int) -> DataFrame:
+        loads = project.run(Unit.DAY.shift(FIRST_QUARTER.end, run_no))
+        reasons = dict.fromkeys(project.models, Reason.FRESH) | {o.model: o.reason for o in loads}
+        figures = (
+            project.read(name).selectExpr(
+                f"{run_no} AS run_no",
+                f"'{name}' AS model_name",
+                f"'{reason}' AS reason",
+                "count(*) AS row_count",
+                "coalesce(sum(row_count), 0) AS total",
+            )
+            for name, reason in reasons.items()
+        )
+        return checkpoint(union_all(figures))
+
+    loaded_before(lines, MARCH.start).write.parquet(line_files.path)
+    deliveries.write.parquet(delivery_files.path)
+    runs = [run(1), run(2)]
+    loaded_since(lines, MARCH.start).write.parquet(line_files.path, mode="append")
+    runs.append(run(3))
+    deliveries.write.parquet(delivery_files.path, mode="overwrite")
+    return union_all([*runs, run(4), run(5)])

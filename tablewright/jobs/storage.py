@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tablewright.functions import epoch_seconds
+from tablewright.functions import is_not_true, timestamp_literal
 from tablewright.jobs.datasets import (
     FIRST_QUARTER,
     MARCH,
@@ -25,7 +26,9 @@ from tablewright.tables import (
     Documentation,
     Environment,
     Layout,
+    Table,
     Warehouse,
+    bucket_count,
     migrate,
     overwrite_range,
 )
@@ -163,7 +166,7 @@ def version_promote_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {"order_items": read_table(spark, data_dir, "order_items")}
     models = (item_quantities_v1, item_quantities_v2)
     old, new = (Project([model], sources, warehouse, FIRST_QUARTER.start) for model in models)
-    version_of = {model.table_name: model.version for model in models}
+    version_of = {own.table_names[m.name]: m.version for own, m in zip((old, new), models)}
     prod, dev = Environment(warehouse, "prod"), Environment(warehouse, "dev")
 
     def shown_at(stage: str) -> list[DataFrame]:
@@ -186,3 +189,35 @@ def version_promote_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     stages += shown_at("promoted")
     old.publish(prod)
     return union_all(stages + shown_at("rolled_back"))
+
+
+def store_in_buckets(
+    warehouse: Warehouse, orders: DataFrame, lines: DataFrame, buckets: int
+) -> tuple[Table, Table]:
+    """Store wholesale orders and their lines in matching buckets; lines from 1998 on come later."""
+    order_table = warehouse.table("orders", Layout.bucketed("o_orderkey", buckets))
+    line_table = warehouse.table("lineitem", Layout.bucketed("l_orderkey", buckets))
+    is_early = F.col("l_shipdate") < timestamp_literal("1998-01-01")
+    order_table.replace(orders)
+    line_table.replace(lines.filter(is_early))
+    line_table.append(lines.filter(is_not_true(is_early)))
+    return order_table, line_table
+
+
+def bucketed_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wholesale order's lines and revenue, from bucketed tables and so without a shuffle."""
+    inputs = [read_table(spark, data_dir, name) for name in ("orders", "lineitem")]
+    warehouse = Warehouse.scratch(spark, "buckets")
+    orders, lines = store_in_buckets(warehouse, *inputs, bucket_count(*inputs))
+    # Without the hint, Spark would copy a side that looks small to every executor.
+    return spark.sql(
+        f"""
+        SELECT /*+ MERGE(totals) */ o_orderkey, o_custkey, coalesce(lines, 0) AS line_count, revenue
+        FROM {orders.qualified_name}
+        LEFT JOIN (
+          SELECT l_orderkey, count(*) AS lines, sum(l_extendedprice * (1 - l_discount)) AS revenue
+          FROM {lines.qualified_name}
+          GROUP BY l_orderkey
+        ) AS totals ON l_orderkey = o_orderkey
+        """
+    )

@@ -21,6 +21,7 @@ from tablewright.periods import Unit
 from tablewright.tables import HISTORY_LAYOUT, Layout, Table, Warehouse
 
 LATE_PURCHASES = timedelta(days=2)
+PAIRING_TIME = timedelta(hours=72)
 
 
 def _daily_sales(warehouse: Warehouse, landing: str) -> DataFrame:
@@ -53,8 +54,7 @@ def follow_open_sales(warehouse: Warehouse, landing: str) -> Table:
     sales = _daily_sales(warehouse, landing)
     table = warehouse.table("open_sales", Layout.daily("sale_date"))
     table.create(sales.withColumn("is_closed", F.lit(False)).schema)
-    closes_after = timedelta(days=1) + LATE_PURCHASES
-    streaming.open_interval_sink(table, "product_id", "sale_date", closes_after).catch_up(sales)
+    streaming.open_interval_sink(table, "product_id", Unit.DAY, LATE_PURCHASES).catch_up(sales)
     return table
 
 
@@ -99,6 +99,27 @@ def follow_item_revenue(warehouse: Warehouse, landing: str, menu: DataFrame) ->
     return table
 
 
+def follow_served_lines(warehouse: Warehouse, order_landing: str, line_landing: str) -> Table:
+    """Keep the lines served per waiter and day current, from orders and lines that arrive apart.
+
+    A line counts for each delivery of its order that arrived within three days before or after it.
+    """
+    spark, key = warehouse.spark, ["event_date", "waiter_id"]
+    orders = streaming.read_files(spark, order_landing, SCHEMAS["dine_orders"])
+    lines = streaming.read_files(spark, line_landing, SCHEMAS["order_items"])
+    pairs = streaming.join_streams(
+        orders.select("id", *key, "loaded_at"),
+        lines.selectExpr("order_id", "quantity", "loaded_at AS line_loaded_at"),
+        {"id": "order_id"},
+        times=("loaded_at", "line_loaded_at"),
+        within=PAIRING_TIME,
+    ).selectExpr(*key, "1 AS pair_count", "quantity")
+    table = warehouse.table("served_lines", Layout.daily("event_date"))
+    table.create(totals(pairs, key).schema)
+    streaming.totals_sink(table, key).catch_up(pairs)
+    return table
+
+
 def follow_orders(warehouse: Warehouse, landing: str) -> Table:
     """Keep each order's latest state, with the number of times that it was delivered."""
     state = ["customer_id", "waiter_id", "start_ts", "end_ts", "event_date", "loaded_at"]

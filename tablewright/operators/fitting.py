@@ -1,6 +1,6 @@
-"""Running the caller's Python model once per key."""
+"""Running the caller's Python code on the executors: per key, or piece by piece."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from tablewright.expressions import Expression, Names, Schema, as_column, as_list, as_schema
+from tablewright.operators.rows import Order
 from tablewright.session import ship_library_functions
 
 
@@ -27,17 +28,59 @@ def transform_groups(
     declared = to_arrow_schema(schema)
 
     def transform(group: pa.Table) -> pa.Table:
-        frame = function(group.to_pandas(types_mapper=pd.ArrowDtype))
-        columns = [
-            pa.array(frame[column.name]) if column.name in frame else pa.nulls(len(frame))
-            for column in declared
-        ]
-        return pa.table(columns, declared.names).cast(declared)
+        return _as_declared(function(group.to_pandas(types_mapper=pd.ArrowDtype)), declared)
 
     ship_library_functions()
     return rows.groupBy(*as_list(key)).applyInArrow(transform, schema)
 
 
+def transform_pieces(
+    rows: DataFrame,
+    function: Callable[[Iterator[pd.DataFrame]], Iterable[pd.DataFrame]],
+    returns: Schema,
+    *,
+    key: Names = (),
+    order_by: Order = (),
+    piece_rows: int = 10_000,
+) -> DataFrame:
+    """Turn a table into another with pandas code that takes a series of pieces and yields pieces.
+
+    The code is started once in each task, and may keep state from one piece to the next. A piece
+    has from one to ``piece_rows`` rows. All rows of a ``key`` reach the same series, next to each
+    other and in order, so a piece may hold many keys or part of one. Spark sorts and spills them,
+    so a key of any size needs only one piece's memory, though its rows take their turns in one
+    task. Without a key the rows are taken where they are, with no shuffle.
+
+    Columns arrive and leave as in :func:`transform_groups`.
+    """
+    keys, schema = as_list(key), as_schema(returns)
+    declared = to_arrow_schema(schema)
+    if piece_rows < 1 or (as_list(order_by) and not keys):
+        raise ValueError("A piece has at least one row, and an order holds only within a key")
+    if keys:
+        rows = rows.repartition(*keys).sortWithinPartitions(*keys, *as_list(order_by))
+
+    def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (
+            batch[start : start + piece_rows].to_pandas(types_mapper=pd.ArrowDtype)
+            for batch in batches
+            for start in range(0, len(batch), piece_rows)
+        )
+        for frame in function(pieces):
+            yield from _as_declared(frame, declared).to_batches()
+
+    ship_library_functions()
+    return rows.mapInArrow(transform, schema)
+
+
+def _as_declared(frame: pd.DataFrame, declared: pa.Schema) -> pa.Table:
+    columns = [
+        pa.array(frame[column.name]) if column.name in frame else pa.nulls(len(frame))
+        for column in declared
+    ]
+    return pa.table(columns, declared.names).cast(declared)
+
+
 def fit_per_key(
     rows: DataFrame,
     key: Names,

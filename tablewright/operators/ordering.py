@@ -14,7 +14,7 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -43,6 +43,21 @@ class Step:
     """What a piece takes over, as a window function of the summaries."""
     finish: Callable[[Column, Column], Column]
     """The result, from the value within the piece and the value taken over."""
+    is_reversed: bool = False
+
+    def reversed(self) -> Step:
+        """The same step from the key's last row backward. Its summary must not use the place."""
+        return replace(self, is_reversed=not self.is_reversed)
+
+
+def min_piece_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task can certainly take."""
+    return int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+
+
+def _window(groups: Sequence[str], order: Sequence[Column], step: Step) -> WindowSpec:
+    directed = [column.desc() for column in order] if step.is_reversed else order
+    return Window.partitionBy(*groups).orderBy(*directed)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -78,17 +93,26 @@ def following(value: Expression) -> Step:
     return _neighbour(value, F.lead, F.min_by)
 
 
-def running_sum(value: Expression) -> Step:
-    """The sum of the non-null values up to and including this row."""
-    total = F.sum(as_column(value))
+def running(
+    value: Expression,
+    fold: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> Step:
+    """An aggregate up to and including this row. ``fold`` must also apply to its own results."""
+    folded = fold(as_column(value))
     return Step(
-        within=lambda window: total.over(_so_far(window)),
-        summary=lambda place: total,
-        across=lambda summary, window: F.sum(summary).over(_earlier(window)),
-        finish=safe_add,
+        within=lambda window: folded.over(_so_far(window)),
+        summary=lambda place: folded,
+        across=lambda summary, window: fold(summary).over(_earlier(window)),
+        finish=combine,
     )
 
 
+def running_sum(value: Expression) -> Step:
+    """The sum of the non-null values up to and including this row."""
+    return running(value, F.sum, safe_add)
+
+
 def row_number() -> Step:
     """The row's number within its key, counting from 1, as a 64-bit integer."""
     return running_sum("1")
@@ -142,21 +166,25 @@ class Ordering:
     cuts: Sequence[str] = ()
     """The positions at which pieces start, in order, as JSON."""
 
+    @classmethod
+    def uncut(cls, rows: DataFrame, key: Names, order_by: Sequence[Expression]) -> Ordering:
+        """For keys that are known to be small."""
+        keys, order = as_list(key), [as_column(column) for column in order_by]
+        return cls(keys, order, rows.select(_position(keys, order)).schema[0].dataType)
+
     @classmethod
     def sampled(cls, rows: DataFrame, key: Names, order_by: Sequence[Expression]) -> Ordering:
         """Place the cuts by counting and sampling ``rows``."""
-        spark = rows.sparkSession
-        keys, order = as_list(key), [as_column(column) for column in order_by]
-        positions = rows.select(_position(keys, order).alias("position"))
-        position_type = positions.schema[0].dataType
+        spark, uncut = rows.sparkSession, cls.uncut(rows, key, order_by)
+        positions = rows.select(_position(uncut.keys, uncut.order).alias("position"))
 
         total = positions.count()
         fair_share = math.ceil(total / min(2 * parallelism(spark), MAX_PIECES))
-        smallest = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+        smallest = min_piece_rows(spark)
         # Without keys, one task would leave all other cores idle, so cutting pays sooner.
-        piece_rows = max(smallest if keys else smallest // 10, fair_share, 1)
+        piece_rows = max(smallest if uncut.keys else smallest // 10, fair_share, 1)
         if total <= piece_rows:
-            return cls(keys, order, position_type)
+            return uncut
 
         stride = min(SAMPLES_PER_PIECE, piece_rows)
         number = F.row_number().over(Window.partitionBy("position.key").orderBy("position.place"))
@@ -168,7 +196,7 @@ class Ordering:
             .agg(F.transform(in_order, lambda cut: F.to_json(cut, EXACT_TIME_FORMATS)))
             .first()
         )
-        return cls(keys, order, position_type, cuts)
+        return replace(uncut, cuts=cuts)
 
     @property
     def has_heavy_ties(self) -> bool:
@@ -198,8 +226,10 @@ class Ordering:
         scanned, groups = rows, self.keys
         if self.cuts or not self.keys:
             scanned, groups = self.with_piece(rows, "_piece", self.order), [*self.keys, "_piece"]
-        window = Window.partitionBy(*groups).orderBy(*self.order)
-        own = {f"_own_{name}": step.within(window) for name, step in steps.items()}
+        own = {
+            f"_own_{name}": step.within(_window(groups, self.order, step))
+            for name, step in steps.items()
+        }
         scanned = scanned.withColumns(own)
 
         carried = [f"_carried_{name}" for name in steps]
@@ -221,12 +251,15 @@ class Ordering:
         cut_keys = F.array_distinct(self._literal(self.cuts)["key"])
         large = rows.filter(F.array_contains(cut_keys, position["key"]))
         summaries = [step.summary(position["place"]).alias(name) for name, step in steps.items()]
-        pieces = Window.partitionBy("_key").orderBy("_piece")
+        taken = (
+            step.across(F.col(name), _window(["_key"], [F.col("_piece")], step))
+            for name, step in steps.items()
+        )
         return (
             self.with_piece(large, "_piece", self.order)
             .groupBy(position["key"].alias("_key"), "_piece")
             .agg(*summaries)
-            .select("_key", "_piece", *(s.across(F.col(name), pieces) for name, s in steps.items()))
+            .select("_key", "_piece", *taken)
         )
 
     def _literal(self, cuts: Sequence[str]) -> Column:

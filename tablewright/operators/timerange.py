@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 from tablewright.errors import SchemaError
 from tablewright.expressions import quoted, sql_text
 from tablewright.functions.times import from_epoch_micros, utc_timestamp
-from tablewright.periods import END_OF_TIME, EPOCH, Period
+from tablewright.periods import END_OF_TIME, EPOCH, Period, Periods, as_periods, span
 
 ISO_DAY = "%Y-%m-%d"
 EPOCH_SECONDS = "epoch_seconds"
@@ -33,6 +34,22 @@ def _spark_pattern(strftime_format: str) -> str:
     return "".join(_SPARK_PATTERNS.get(part, f"'{part}'") for part in parts)
 
 
+def in_any_period(periods: Periods, test: Callable[[Period], str]) -> Column:
+    """Whether a SQL test holds for one of some periods.
+
+    The tests are nested like a binary search, so a row meets only a few of them however many
+    periods there are. Unlike a join with the periods, the whole condition reaches the file scan.
+    """
+
+    def search(some: list[Period]) -> str:
+        if len(some) <= 1:
+            return f"({test(some[0])})" if some else "false"
+        early, late = some[: len(some) // 2], some[len(some) // 2 :]
+        return f"(({test(span(some))}) AND ({search(early)} OR {search(late)}))"
+
+    return F.expr(search(as_periods(periods)))
+
+
 @dataclass(frozen=True)
 class TimeColumn:
     """The column that places a row in time.
@@ -62,17 +79,21 @@ class TimeColumn:
         Both instants are cut down to the column's precision, so a period that ends at noon keeps
         that whole day in a column of days.
         """
-        return self._between(period, "<=", period.last_instant, schema)
+        return in_any_period(period, lambda own: self._between(own, "<=", own.last_instant, schema))
 
-    def claimed_by(self, period: Period, schema: T.StructType) -> Column:
+    def claimed_by(self, periods: Periods, schema: T.StructType) -> Column:
         """Like :meth:`within`, but consecutive periods leave no value between them unclaimed.
 
         Text such as ``2024-01-31 00:00`` sorts after January's last day and before February's
         first. Loads use this test, so that where a batch ends never decides what is stored.
         """
-        if self._literal(period.end, schema) == self._literal(period.last_instant, schema):
-            return self.within(period, schema)
-        return self._between(period, "<", period.end, schema)
+
+        def claims(period: Period) -> str:
+            if self._literal(period.end, schema) == self._literal(period.last_instant, schema):
+                return self._between(period, "<=", period.last_instant, schema)
+            return self._between(period, "<", period.end, schema)
+
+        return in_any_period(periods, claims)
 
     def timestamp(self, schema: T.StructType) -> Column:
         """The value as a UTC timestamp; null if it is malformed or beyond the calendar."""
@@ -103,11 +124,9 @@ class TimeColumn:
             raise SchemaError(f"The time column {self.name} is not among {schema.names}")
         return schema[self.name].dataType
 
-    def _between(self, period: Period, below: str, upper: datetime, schema: T.StructType) -> Column:
-        if period.is_empty:
-            return F.lit(False)
+    def _between(self, period: Period, below: str, upper: datetime, schema: T.StructType) -> str:
         low, high = self._literal(period.start, schema), self._literal(upper, schema)
-        return F.expr(f"{quoted(self.name)} >= {low} AND {quoted(self.name)} {below} {high}")
+        return f"{quoted(self.name)} >= {low} AND {quoted(self.name)} {below} {high}"
 
     def _literal(self, moment: datetime, schema: T.StructType) -> str:
         """An instant as SQL text in the column's own form, cut down to its precision."""

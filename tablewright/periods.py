@@ -6,7 +6,7 @@ All instants are naive datetimes in UTC. For tables that hold ranges as rows, se
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from enum import StrEnum
@@ -159,6 +159,14 @@ class Period:
 ALL_TIME = Period(EPOCH, END_OF_TIME)
 """Stands for no period at all: a model's inputs are not cut to it."""
 
+Periods = Period | Iterable[Period]
+"""One period or several."""
+
+
+def as_periods(periods: Periods) -> list[Period]:
+    """One period or several as a sorted list of periods that neither overlap nor touch."""
+    return unite([periods] if isinstance(periods, Period) else periods)
+
 
 def span(periods: Iterable[Period]) -> Period:
     """The shortest period that contains all the given ones."""
@@ -166,6 +174,11 @@ def span(periods: Iterable[Period]) -> Period:
     return Period(min(starts), max(ends))
 
 
+def subtract(periods: Iterable[Period], others: Collection[Period]) -> list[Period]:
+    """The parts of some periods that none of the others covers."""
+    return [part for period in periods for part in period.without(others)]
+
+
 def unite(periods: Iterable[Period]) -> list[Period]:
     """The same stretches of time as sorted periods that neither overlap nor touch."""
     united: list[Period] = []

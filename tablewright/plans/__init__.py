@@ -1,6 +1,7 @@
 """Models, their kinds, and projects that load them in dependency order."""
 
-from tablewright.plans.changes import Rollout, diff_environments
+from tablewright.plans.changes import ForwardOnly, Rollout, diff_environments
+from tablewright.plans.freshness import Reason
 from tablewright.plans.kinds import (
     Append,
     Custom,
@@ -10,6 +11,7 @@ from tablewright.plans.kinds import (
     Kind,
     Microbatch,
     Partitions,
+    Refreshed,
     Run,
     Stored,
     TimeRange,
@@ -18,11 +20,13 @@ from tablewright.plans.kinds import (
 )
 from tablewright.plans.models import Model, model
 from tablewright.plans.project import Inspection, Load, Project
+from tablewright.plans.recursion import Recursion
 
 __all__ = [
     "Append",
     "Custom",
     "Embedded",
+    "ForwardOnly",
     "Full",
     "History",
     "Inspection",
@@ -32,6 +36,9 @@ __all__ = [
     "Model",
     "Partitions",
     "Project",
+    "Reason",
+    "Recursion",
+    "Refreshed",
     "Rollout",
     "Run",
     "Stored",

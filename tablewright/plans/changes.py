@@ -2,76 +2,151 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from tablewright.operators.diff import TableDiff
-from tablewright.periods import TimeLike, instant
-from tablewright.plans.kinds import Embedded, Stored, TimeRange
+from tablewright.operators.evolution import ALLOW_ALL_CHANGES
+from tablewright.periods import END_OF_TIME, Period, TimeLike, instant
+from tablewright.plans.digests import digest
+from tablewright.plans.kinds import Embedded, Full, Stored, TimeRange
 from tablewright.plans.models import Model
 from tablewright.plans.project import Load, Project, Source
-from tablewright.tables import Environment
+from tablewright.tables import Environment, migrate
+from tablewright.tables.environments import Listener, ignore
 
 
 class Rollout:
-    """The next versions of a live project's models.
+    """Changed models of a live project, built beside the tables in use.
 
     A ``breaking`` change also rebuilds everything downstream. After a ``non_breaking`` one, such as
     an added column, dependent tables keep their rows and only dependent views are defined anew.
-    Rebuilt models get tables of their own, and all others are shared with the live project.
+    Every definition has tables of its own, so an abandoned trial leaves nothing behind for the next
+    one, and rolling out an earlier definition finds its tables as they were left.
     """
 
     def __init__(
         self, live: Project, breaking: Sequence[Model] = (), non_breaking: Sequence[Model] = ()
     ):
         changed = live.with_models(*breaking, *non_breaking)
-        broken = {model.name for model in breaking}
-        renewed = {model.name for model in non_breaking}
-        for name, model in changed.models.items():
-            if broken.intersection(model.inputs):
-                broken.add(name)
-            elif renewed.intersection(model.inputs) and not isinstance(model.kind, Stored):
-                renewed.add(name)
-
-        def next_version(model: Model) -> Model:
-            in_use = live.models.get(model.name, model).version or 1
-            return replace(model, version=max(in_use + 1, model.version or 0))
-
-        self.rebuilt = [name for name in changed.models if name in broken | renewed]
-        self.project = changed.with_models(*(next_version(changed.models[n]) for n in self.rebuilt))
+        renewed = changed.downstream_of(m.name for m in breaking) | {m.name for m in non_breaking}
+        self.project = changed.with_tables(_stored_tables(live, set(live.models) - renewed))
         """The project to run from the promotion on."""
+        self.rebuilt = _differing(self.project, live)
 
     def develop(
         self, environment: Environment, since: TimeLike, execution_time: TimeLike, **sources: Source
     ) -> list[Load]:
-        """Build the new versions from ``since`` on only, and show them in an environment."""
+        """Build the new versions from ``since`` on only, and show them in an environment.
+
+        Days that come out as in a full build are kept for the promotion. A model that builds on
+        its earlier batches, or reads other days of a shortened input, gets a throwaway table.
+        """
         project = self.project.with_sources(**sources)
-        shortened = (
-            replace(project.models[name], start=max(instant(since), project.start_of(name)))
-            for name in self.rebuilt
-        )
-        return project.with_models(*shortened).run(execution_time, environment, only=self.rebuilt)
+        shortened = {name for name in self.rebuilt if project.start_of(name) < instant(since)}
+
+        def needs_earlier_days(model: Model) -> bool:
+            if not isinstance(model.kind, Stored):
+                return False
+            return model.kind.needs_order or not all(
+                name in model.event_times and isinstance(project.models[name].kind, Stored)
+                for name in shortened.intersection(model.inputs)
+            )
+
+        apart = [name for name in shortened if needs_earlier_days(project.models[name])]
+        trial = _trial(project, self.rebuilt, apart, since)
+        return trial.run(execution_time, environment, only=self.rebuilt)
 
-    def promote(self, environment: Environment, execution_time: TimeLike) -> list[Load]:
+    def promote(
+        self, environment: Environment, execution_time: TimeLike, listener: Listener = ignore
+    ) -> list[Load]:
         """Compute what the new versions still lack, and only then switch an environment to them.
 
-        Days that were built in development stay. A table whose batches depend on their order cannot
-        take earlier ones afterwards, and starts anew.
+        All its names switch at once. After a stop at any point, call it again: finished days are
+        not computed anew, and a finished promotion changes nothing.
         """
-        for name in self.rebuilt:
-            kind = self.project.models[name].kind
-            if isinstance(kind, Stored) and not isinstance(kind, TimeRange):
-                progress = self.project.table(name).progress
-                if progress.done and progress.done[0].start > self.project.start_of(name):
-                    kind.withdraw(progress, progress.done[0])
-        loads = self.project.run(execution_time, only=self.rebuilt)
+        environment.settle()
+        loads = self.project.run(execution_time, only=self.rebuilt, listener=listener)
         unfinished = [name for name in self.rebuilt if self.project.missing(name, execution_time)]
         if unfinished:
             raise ValueError(f"Not promoted: {unfinished} still wait for data that is not ready")
-        self.project.publish(environment)
+        self.project.record_tables()
+        self.project.publish(environment, listener)
         return loads
 
 
+class ForwardOnly:
+    """Changed models that carry on in the live tables, because those are too large to rebuild.
+
+    Rows before ``effective_from`` stay as they are, with nulls in added columns. Without that date
+    the change applies from the next batch on, as it always does in kinds that merge or append.
+    """
+
+    def __init__(
+        self, live: Project, changed: Sequence[Model], effective_from: TimeLike | None = None
+    ):
+        self._live, self._separate = live, live.with_models(*changed)
+        self._changed = [model.name for model in changed]
+        self._affected = self._separate.downstream_of(self._changed)
+        self._effective = Period(instant(effective_from or END_OF_TIME), END_OF_TIME)
+        self.project = self._separate.with_tables(_stored_tables(live, live.models))
+        """The project to run from the deployment on."""
+
+    def preview(
+        self, environment: Environment, since: TimeLike, execution_time: TimeLike, **sources: Source
+    ) -> list[Load]:
+        """Build the affected models from ``since`` on, in tables that production never uses."""
+        project = self._separate.with_sources(**sources)
+        trial = _trial(project, self._affected, self._affected, since)
+        return trial.run(execution_time, environment, only=self._affected)
+
+    def deploy(self, environment: Environment) -> None:
+        """Hand the live tables to the new definitions, and make the effective days due in them.
+
+        The next run computes those days. A change of columns that a kind's schema policy forbids,
+        by default a dropped one, is refused before anything is touched. The earlier definitions can
+        no longer write. Calling this again, also after a stop, makes no day due twice.
+        """
+        live, project = self._live, self.project
+        kept = list(_stored_tables(live, self._affected))
+        schemas = {name: project.next_schema(name) for name in kept if self._runs_new_code(name)}
+        if not project.has_recorded_tables:
+            earlier = {live.own_names[name] for name in kept}
+            project.handovers.retire(earlier - set(project.own_names.values()))
+            for name in reversed(kept):
+                kind, progress = project.models[name].kind, project.table(name).progress
+                if isinstance(kind, TimeRange | Full):
+                    kind.withdraw(progress, self._effective.widened(kind.unit))
+            project.record_tables()
+        for name, schema in schemas.items():
+            migrate(project.table(name), schema, ALLOW_ALL_CHANGES)
+        unstored = [m.name for m in project.models.values() if not isinstance(m.kind, Stored)]
+        project.run(project.start, environment, only=unstored)
+
+    def _runs_new_code(self, name: str) -> bool:
+        return self.project.own_names[name] != self._live.own_names[name]
+
+
+def _stored_tables(project: Project, names: Collection[str]) -> dict[str, str]:
+    stored = (name for name, model in project.models.items() if isinstance(model.kind, Stored))
+    return {name: project.table_names[name] for name in stored if name in names}
+
+
+def _differing(project: Project, live: Project) -> list[str]:
+    return [name for name, own in project.table_names.items() if own != live.table_names.get(name)]
+
+
+def _trial(
+    project: Project, names: Collection[str], apart: Collection[str], since: TimeLike
+) -> Project:
+    """A project in which some models start late, and those ``apart`` have throwaway tables."""
+    start = instant(since)
+    shortened = (replace(project.models[n], start=max(start, project.start_of(n))) for n in names)
+    tables = _stored_tables(project, set(project.models) - set(names))
+    tables |= {name: f"{name}__trial_{digest(project.own_names[name], start)}" for name in apart}
+    return project.with_models(*shortened).with_tables(tables)
+
+
 def diff_environments(
     project: Project, source: Environment, target: Environment, *, skip_ungrained: bool = False
 ) -> dict[str, TableDiff]:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass, field, replace
 from datetime import datetime
 from functools import partial
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from tablewright.operators.evolution import ALLOW_ALL_CHANGES, DEFAULT_POLICY, S
 from tablewright.operators.history import Tracking
 from tablewright.operators.maintenance import Merge, replace_by_key
 from tablewright.operators.timerange import TimeColumn
-from tablewright.periods import ALL_TIME, Period, Unit, span, unite
+from tablewright.periods import ALL_TIME, Period, Periods, Unit, span, unite
+from tablewright.plans.digests import OPERATIONAL
 from tablewright.tables import writes
 from tablewright.tables.batches import apply_once, batch_number
 from tablewright.tables.history import (
@@ -45,8 +46,23 @@ class Run:
     execution_time: datetime
     stored: Table | None = None
     """The model's own table, or ``None`` if nothing has been loaded into it."""
+    parts: Sequence[Period] = ()
+    """If the batch is several ranges with gaps between them, those; ``period`` then spans them."""
 
+    @property
+    def periods(self) -> Sequence[Period]:
+        return self.parts or [self.period]
+
+    def narrowed(self, period: Period) -> Run:
+        return replace(self, period=period, parts=())
+
+
+def _setting(default: Any) -> Any:
+    """An option that may change without giving the model a new table."""
+    return field(default=default, metadata=OPERATIONAL)
 
+
+@dataclass(frozen=True)
 class Kind:
     """Base class of all kinds."""
 
@@ -85,14 +101,14 @@ class Stored(Kind, ABC):
     layout: Layout = field(default_factory=Layout)
     unit: Unit = Unit.DAY
     """A run computes only units that are complete at its execution time."""
-    allow_partials: bool = False
+    allow_partials: bool = _setting(False)
     """Also compute the unit under way. It is not recorded as done, so later runs redo it."""
-    batch_size: int | None = None
+    batch_size: int | None = _setting(None)
     """The most units to compute in one job."""
-    lookback: int = 0
+    lookback: int = _setting(0)
     """How many finished units to redo before new ones, to absorb rows that arrived late."""
-    restatable: bool = True
-    on_schema_change: SchemaPolicy = DEFAULT_POLICY
+    restatable: bool = _setting(True)
+    on_schema_change: SchemaPolicy = _setting(DEFAULT_POLICY)
 
     widens_dependents: ClassVar[bool] = False
     """Whether dependents must redo this model's whole widened range when it is restated."""
@@ -134,6 +150,10 @@ class Stored(Kind, ABC):
             return [period for period in ready if period < waiting[0]]
         return list(ready)
 
+    def batches(self, periods: Sequence[Period]) -> list[list[Period]]:
+        """Sorted periods as batches, each with the ranges that are written together."""
+        return [[part] for period in periods for part in period.batches(self.unit, self.batch_size)]
+
     def check_reload(self, period: Period, others: Sequence[Period]) -> None:
         """Raise if loading a period that overlaps past or future loads would corrupt the table."""
 
@@ -160,7 +180,7 @@ class Stored(Kind, ABC):
         """The batch as it is written to a table of that schema."""
         return conform(batch, schema)
 
-    def written_rows(self, table: Table, period: Period) -> DataFrame:
+    def written_rows(self, table: Table, period: Periods) -> DataFrame:
         """The stored rows that audits see after a batch."""
         return table.read()
 
@@ -174,7 +194,7 @@ class Stored(Kind, ABC):
         if table.exists:
             copy.replace(held)
         self.write(copy, batch, replace(run, stored=run.stored and copy))
-        return self.written_rows(copy, run.period)
+        return self.written_rows(copy, run.periods)
 
 
 @dataclass(frozen=True)
@@ -182,7 +202,7 @@ class Full(Stored):
     """Each run replaces the whole table."""
 
     _: KW_ONLY
-    on_schema_change: SchemaPolicy = ALLOW_ALL_CHANGES
+    on_schema_change: SchemaPolicy = _setting(ALLOW_ALL_CHANGES)
 
     def due(self, wanted: Period, done: Sequence[Period]) -> list[Period]:
         return [wanted] if wanted.without(done) else []
@@ -200,15 +220,28 @@ class Full(Stored):
         return batch
 
 
+@dataclass(frozen=True)
+class Refreshed(Full):
+    """Replaced whole by the first run after an input has changed, and skipped by all other runs.
+
+    A model that it reads has changed once it was loaded again. A source has changed once storage
+    shows a new, modified or removed file, so sources must be given as ``Files`` or as tables.
+    """
+
+
 @dataclass(frozen=True)
 class TimeRange(Stored):
-    """A batch replaces its own period of the table; its rows outside that period are dropped."""
+    """A batch replaces its own periods of the table; its rows outside them are dropped.
+
+    Scattered ranges make one batch, as far as the batch size allows, so that any number of gaps
+    costs one scan and one write.
+    """
 
     time: TimeColumn | str
     _: KW_ONLY
     depends_on_past: bool = False
     """The model reads its own earlier rows, so batches run in order and restate to the end."""
-    batch_concurrency: int = 4
+    batch_concurrency: int = _setting(4)
 
     widens_dependents: ClassVar[bool] = True
 
@@ -223,6 +256,21 @@ class TimeRange(Stored):
         due = super().due(wanted, done)
         return [Period(due[0].start, wanted.end)] if due and self.depends_on_past else due
 
+    def batches(self, periods: Sequence[Period]) -> list[list[Period]]:
+        if self.needs_order:
+            return super().batches(periods)
+        if self.batch_size is None:
+            return [list(periods)] if periods else []
+        packed, room = [], 0
+        for (part,) in super().batches(periods):
+            size = len(part.batches(self.unit, 1))
+            if size > room:
+                packed.append([])
+                room = self.batch_size
+            packed[-1].append(part)
+            room -= size
+        return packed
+
     def concurrency(self, batches: Sequence[Period], schema: StructType) -> int:
         share_no_partition = self.table_layout().keeps_apart(batches, schema)
         return self.batch_concurrency if share_no_partition and not self.needs_order else 1
@@ -237,13 +285,15 @@ class TimeRange(Stored):
         progress.withdraw([period])
 
     def fit(self, batch: DataFrame, schema: StructType, run: Run) -> DataFrame:
-        batch = super().fit(batch, schema, run)
-        return batch.filter(TimeColumn.of(self.time).claimed_by(run.period, batch.schema))
+        return self.confine(super().fit(batch, schema, run), run.periods)
+
+    def confine(self, rows: DataFrame, periods: Periods) -> DataFrame:
+        return rows.filter(TimeColumn.of(self.time).claimed_by(periods, rows.schema))
 
     def write(self, table: Table, batch: DataFrame, run: Run) -> None:
-        writes.overwrite_range(table, batch, run.period)
+        writes.overwrite_range(table, batch, run.periods)
 
-    def written_rows(self, table: Table, period: Period) -> DataFrame:
+    def written_rows(self, table: Table, period: Periods) -> DataFrame:
         return table.read(period)
 
     def rows_after(self, table: Table, held: DataFrame, batch: DataFrame, run: Run) -> DataFrame:
@@ -301,7 +351,7 @@ class UniqueKey(Stored):
 
     merge: Merge
     _: KW_ONLY
-    idempotent: bool = False
+    idempotent: bool = _setting(False)
     """The values that the merge's clauses compute, such as a maximum, survive a repeated batch."""
 
     widens_dependents: ClassVar[bool] = True
@@ -347,7 +397,7 @@ class Append(Stored):
     """
 
     _: KW_ONLY
-    restatable: bool = False
+    restatable: bool = _setting(False)
 
     def write(self, table: Table, batch: DataFrame, run: Run) -> None:
         if run.stored is None:
@@ -369,7 +419,7 @@ class History(Stored):
     tracking: Tracking
     _: KW_ONLY
     layout: Layout = HISTORY_LAYOUT
-    restatable: bool = False
+    restatable: bool = _setting(False)
 
     def table_schema(self, batch: DataFrame) -> StructType:
         return history_schema(batch, self.tracking)
@@ -380,7 +430,7 @@ class History(Stored):
     def write(self, table: Table, batch: DataFrame, run: Run) -> None:
         extend_history(table, batch, self.tracking, taken_at=run.execution_time)
 
-    def written_rows(self, table: Table, period: Period) -> DataFrame:
+    def written_rows(self, table: Table, period: Periods) -> DataFrame:
         return read_history(table)
 
     def rows_after(self, table: Table, held: DataFrame, batch: DataFrame, run: Run) -> DataFrame:

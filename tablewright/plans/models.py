@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 import inspect
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import re
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from functools import cached_property
 from string import Formatter
 from typing import Any
 
@@ -14,14 +17,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.audits import Audit
-from tablewright.expressions import Names, Schema
+from tablewright.expressions import Names, Schema, as_list
 from tablewright.functions.times import timestamp_literal
-from tablewright.functions.user import SqlFunction
+from tablewright.functions.user import Function
 from tablewright.operators.columns import conform
 from tablewright.operators.rows import no_rows, union_all
 from tablewright.operators.timerange import TimeColumn
 from tablewright.periods import ALL_TIME, Period, TimeLike, instant, to_epoch_millis, unite
-from tablewright.plans.kinds import Embedded, Kind, Run, View
+from tablewright.plans.digests import digest, has_value
+from tablewright.plans.kinds import Embedded, Kind, Run
+from tablewright.plans.recursion import Recursion
 from tablewright.tables import Documentation
 
 Piece = DataFrame | pd.DataFrame
@@ -31,6 +36,15 @@ Signal = Callable[[list[Period], Run], bool | Iterable[Period]]
 
 PREVIEW_LIMIT = 1_000
 
+_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_LAYOUT = re.compile(rf"({_QUOTED})|(?:\s|{_COMMENT})+", re.DOTALL)
+VARIABLE = re.compile(rf"{_QUOTED}|{_COMMENT}|::|(?<!\w):(\w+)", re.DOTALL)
+"""Quoted text, comments and casts are matched too, so that a colon in them is passed over."""
+
+# Functions are registered in the session, where two models may want the same name.
+_functions_in_use = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Model:
@@ -41,6 +55,8 @@ class Model:
     variables. It returns a Spark or pandas DataFrame, or yields several. SQL text names its inputs
     as ``{input}``, and variables and the batch's times as ``:name`` (see :func:`time_variables`).
     Any other braces in it are doubled.
+
+    Each :attr:`definition` of a model has a table of its own.
     """
 
     name: str
@@ -52,7 +68,7 @@ class Model:
     columns: Schema | None = None
     """The order and types that the result is brought to."""
     audits: Sequence[Audit] = ()
-    functions: Sequence[SqlFunction] = ()
+    functions: Sequence[Function] = ()
     """Registered before the query runs."""
     before: Sequence[str] = ()
     """SQL statements to run before each write, in which ``{table}`` names the model's table."""
@@ -69,16 +85,48 @@ class Model:
     """The columns that identify a row, by which two versions of the model are compared."""
     docs: Documentation = field(default_factory=Documentation)
     version: int | None = None
-    """A new version is built as a table of its own, beside the one in use."""
+    """Change it to get a new table although the definition looks the same."""
+    labels: Names = ()
+    """Variables that only mark or steer a run, such as its number. Any values share one table."""
+    recursion: Recursion | None = None
+    """The limits of a ``WITH RECURSIVE`` query, in place of the session's."""
+
+    @cached_property
+    def definition(self) -> str:
+        """A digest of all that decides the model's rows, apart from its inputs.
+
+        Comments and layout of the query, unused variables, labels, audits, dates, documentation and
+        options such as the batch size are no part of it.
+        """
+        labels = as_list(self.labels)
+        variables = {k: v for k, v in self.used_variables.items() if k not in labels}
+        if opaque := [name for name, value in variables.items() if not has_value(value)]:
+            raise ValueError(f"The variables {opaque} of {self.name} must be values or labels")
+        query = self.query
+        if isinstance(query, str):
+            query = _LAYOUT.sub(lambda found: found[1] or " ", query).strip()
+        reading = query, variables, self.functions, self.event_times, self.columns
+        return digest(reading, self.kind, self.before, self.after, self.version)
+
+    @property
+    def used_variables(self) -> dict[str, Any]:
+        """The variables that the query mentions."""
+        return {name: value for name, value in self.variables.items() if name in self._mentions}
 
     @property
-    def table_name(self) -> str:
-        """The model's own table or view. A view holds its variables, so they are part of this."""
-        name = self.name if self.version is None else f"{self.name}__v{self.version}"
-        if isinstance(self.kind, View) and self.variables:
-            values = repr(sorted(self.variables.items()))
-            name += f"__{hashlib.sha256(values.encode()).hexdigest()[:8]}"
-        return name
+    def sees_period(self) -> bool:
+        """Whether the query asks where its batch starts or ends."""
+        if isinstance(self.query, str):
+            return any(name.startswith(("start_", "end_")) for name in self._mentions)
+        return "run" in self._mentions
+
+    @cached_property
+    def _mentions(self) -> set[str]:
+        if isinstance(self.query, str):
+            return set(VARIABLE.findall(self.query))
+        parameters = inspect.signature(self.query).parameters
+        takes_any = any(own.kind is own.VAR_KEYWORD for own in parameters.values())
+        return {*parameters, *(self.variables if takes_any else ())}
 
     @property
     def inputs(self) -> list[str]:
@@ -123,19 +171,26 @@ class Model:
 
     def evaluate(self, run: Run, inputs: Mapping[str, DataFrame]) -> DataFrame:
         """The lazy result of the query for one batch."""
-        tables = {name: self._cut(name, inputs[name], run.period) for name in self.inputs}
-        for function in self.functions:
-            function.register(run.spark)
-        if isinstance(self.query, str):
-            used = {k: v for k, v in time_variables(run).items() if f":{k}" in self.query}
-            pieces = [run.spark.sql(self.query, {**used, **self.variables}, **tables)]
-        else:
-            pieces = self._call(run, tables)
+        tables = {name: self._cut(name, inputs[name], run) for name in self.inputs}
+        with self.declared_functions(run.spark):
+            if isinstance(self.query, str):
+                used = {k: v for k, v in time_variables(run).items() if k in self._mentions}
+                pieces = [run.spark.sql(self.query, used | self.used_variables, **tables)]
+            else:
+                pieces = self._call(run, tables)
         if self.columns is None:
             return union_all(pieces)
         conformed = [conform(piece, self.columns) for piece in pieces]
         return union_all(conformed or [no_rows(run.spark, self.columns)])
 
+    @contextmanager
+    def declared_functions(self, spark: SparkSession) -> Iterator[None]:
+        """A block in which the session's functions of the declared names are this model's."""
+        with _functions_in_use if self.functions else nullcontext():
+            for function in self.functions:
+                function.register(spark)
+            yield
+
     def preview(
         self,
         inputs: Mapping[str, DataFrame],
@@ -149,17 +204,17 @@ class Model:
         rows = self.evaluate(Run(spark, period, instant(execution_time or period.end)), inputs)
         return rows if limit is None else rows.limit(limit)
 
-    def _cut(self, name: str, rows: DataFrame, period: Period) -> DataFrame:
+    def _cut(self, name: str, rows: DataFrame, run: Run) -> DataFrame:
         if name not in self.event_times:
             return rows
         time = TimeColumn.of(self.event_times[name])
-        if period != ALL_TIME:
-            rows = rows.filter(time.claimed_by(period, rows.schema))
+        if run.period != ALL_TIME:
+            rows = rows.filter(time.claimed_by(run.periods, rows.schema))
         return self.kind.prepare_input(rows, time)
 
     def _call(self, run: Run, tables: dict[str, DataFrame]) -> list[DataFrame]:
-        context = {"run": run} if "run" in inspect.signature(self.query).parameters else {}
-        result = self.query(**tables, **context, **self.variables)
+        context = {"run": run} if self.sees_period else {}
+        result = self.query(**tables, **context, **self.used_variables)
         return [
             piece if isinstance(piece, DataFrame) else run.spark.createDataFrame(piece)
             for piece in ([result] if isinstance(result, Piece) else result)

@@ -3,49 +3,62 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import nullcontext
+from copy import copy
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cache
 from graphlib import TopologicalSorter
+from itertools import chain
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tablewright.audits import AuditResults, run_audits
-from tablewright.errors import RestatementError, RunError
+from tablewright.errors import PromotionError, RestatementError, RunError
 from tablewright.expressions import Names, as_list
 from tablewright.functions.user import SqlFunction
 from tablewright.operators.columns import same_type
 from tablewright.operators.evolution import ALLOW_ALL_CHANGES, carry_rows
 from tablewright.operators.rows import no_rows, union_all
 from tablewright.operators.timerange import TimeColumn
-from tablewright.periods import ALL_TIME, Period, TimeLike, instant, span, unite
-from tablewright.plans.kinds import Embedded, Run, Stored, View
+from tablewright.periods import ALL_TIME, Period, TimeLike, instant, span, subtract, unite
+from tablewright.plans.freshness import Reason, reason_to_build
+from tablewright.plans.kinds import Embedded, Refreshed, Run, Stored, View
 from tablewright.plans.models import PREVIEW_LIMIT, Model
+from tablewright.plans.naming import Handovers, own_name
+from tablewright.plans.restatement import Derivation, withdraw_derived
 from tablewright.plans.views import standalone_sql
 from tablewright.session import concurrently, in_callers_job_group
+from tablewright.sources.files import Files, storage_state
 from tablewright.tables import Environment, Table, Warehouse, migrate
 from tablewright.tables.batches import finish_interrupted
+from tablewright.tables.environments import Listener, ignore, tables_in_transit
 from tablewright.tables.storage import staged
 from tablewright.tables.table import writing
 
 logger = logging.getLogger(__name__)
 
-Source = DataFrame | Table | str
-"""Rows, a stored table, or a name that SQL can read such as ``db.t`` or ``parquet.`path```.
-A view over a mere DataFrame lasts as long as the session: it can be read, but not published."""
+Source = DataFrame | Files | Table | str
+"""Rows, files, a stored table, or a name that SQL can read such as ``db.t`` or ``parquet.`path```.
+A view over one of the first two lasts as long as the session: it can be read, but not published.
+Where a source lies is part of its readers' definitions; a DataFrame counts by its key alone."""
 
 
 @dataclass(frozen=True)
 class Load:
-    """A batch that was written, or for a model without a table, a check that was made."""
+    """A range that was written, or for a model without a table, a check that was made."""
 
     model: str
     period: Period
     audits: AuditResults | None
+    """Those of the whole batch, which may have had other ranges too."""
+    reason: Reason | None = None
+    """Why a ``Refreshed`` model was built."""
 
 
 @dataclass(frozen=True)
@@ -80,8 +93,13 @@ class _HeldBackError(Exception):
     """A model was not built because one of its inputs failed."""
 
 
-def _subtract(periods: Iterable[Period], others: Sequence[Period]) -> list[Period]:
-    return [part for period in periods for part in period.without(others)]
+def _place_of(source: Source) -> str:
+    match source:
+        case Table():
+            return source.qualified_name
+        case DataFrame():
+            return ""
+    return str(source)
 
 
 class Project:
@@ -99,39 +117,83 @@ class Project:
         start: TimeLike,
         concurrency: int = 8,
     ):
-        listed = list(models)
-        names = [*sources, *(model.name for model in listed)]
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
+        self.start = instant(start)
+        self.concurrency = concurrency
+        self.handovers = Handovers(warehouse.folder)
+        self._borrowed: dict[str, str] = {}
+        self._wire(list(models), sources, {})
+
+    def _wire(
+        self, models: list[Model], sources: Mapping[str, Source], tables: Mapping[str, str]
+    ) -> None:
+        names = [*sources, *(model.name for model in models)]
         if len(set(names)) < len(names):
             raise ValueError(f"Every model and source needs a name of its own: {sorted(names)}")
-        unknown = {name for model in listed for name in model.dependencies} - set(names)
+        unknown = {name for model in models for name in model.dependencies} - set(names)
         if unknown:
             raise ValueError(f"No model or source is named {sorted(unknown)}")
 
-        by_name = {model.name: model for model in listed}
-        order = TopologicalSorter({m.name: m.dependencies for m in listed}).static_order()
+        by_name = {model.name: model for model in models}
+        order = TopologicalSorter({m.name: m.dependencies for m in models}).static_order()
         self.models = {name: by_name[name] for name in order if name in by_name}
         self.sources = dict(sources)
-        self.warehouse = warehouse
-        self.spark = warehouse.spark
-        self.start = instant(start)
-        self.concurrency = concurrency
+        self.own_names: dict[str, str] = {}
+        """The name that follows from each model's definition."""
+        self.table_names: dict[str, str] = {}
+        """Each model's table or view: that of its own name, unless it was handed another."""
         self._starts: dict[str, datetime] = {}
+        places = {name: _place_of(source) for name, source in sources.items()}
+        recorded, self._borrowed = self.handovers.tables, dict(self._borrowed)
         for name, model in self.models.items():
             inherited = (self._starts[parent] for parent in model.inputs if parent in self.models)
             self._starts[name] = instant(model.start or min(inherited, default=self.start))
+            own = self.own_names[name] = own_name(model, places)
+            if name in tables:
+                self._borrowed[own] = tables[name]
+            places[name] = self.table_names[name] = self._borrowed.get(own, recorded.get(own, own))
+
+    def _rewired(
+        self, models: Mapping[str, Model], sources: Mapping[str, Source], tables: Mapping[str, str]
+    ) -> Project:
+        project = copy(self)
+        project._wire(list((self.models | models).values()), self.sources | sources, tables)
+        return project
 
     def with_sources(self, **sources: Source) -> Project:
         """The same project with some sources replaced, say by a later state of them."""
-        replaced = {**self.sources, **sources}
-        return Project(self.models.values(), replaced, self.warehouse, self.start, self.concurrency)
+        return self._rewired({}, sources, {})
 
     def with_models(self, *models: Model) -> Project:
         """The same project with some models added, or replacing those of their names."""
-        replaced = self.models | {model.name: model for model in models}
-        return Project(
-            replaced.values(), self.sources, self.warehouse, self.start, self.concurrency
+        return self._rewired({model.name: model for model in models}, {}, {})
+
+    def with_tables(self, tables: Mapping[str, str]) -> Project:
+        """The same project, in which the present definitions of some models use other tables."""
+        return self._rewired({}, {}, tables)
+
+    def record_tables(self) -> None:
+        """From now on, let every project with these definitions use this one's tables."""
+        self.handovers.record(dict(zip(self.own_names.values(), self.table_names.values())))
+
+    @property
+    def has_recorded_tables(self) -> bool:
+        """Whether any project with these definitions could write to this one's tables."""
+        recorded, retired = self.handovers.tables, self.handovers.retired
+        return all(
+            recorded.get(own, own) == self.table_names[name] and own not in retired
+            for name, own in self.own_names.items()
         )
 
+    def downstream_of(self, names: Iterable[str]) -> set[str]:
+        """Some models, and all that are derived from them."""
+        found = set(names)
+        for model in self.models.values():
+            if found.intersection(model.inputs):
+                found.add(model.name)
+        return found
+
     def with_variables(self, **variables: Any) -> Project:
         """The same project with other values for variables, in the models that declare them."""
         models = [
@@ -154,7 +216,13 @@ class Project:
 
     def table(self, name: str) -> Table:
         model = self._stored_model(name)
-        return self.warehouse.table(model.table_name, model.kind.table_layout(), model.docs)
+        return self.warehouse.table(self.table_names[name], model.kind.table_layout(), model.docs)
+
+    def next_schema(self, name: str) -> StructType:
+        """The columns that a model's table would have after a load, if its policy allows them."""
+        model, nothing = self._stored_model(name), Period(self.start, self.start)
+        rows = self._with_unbuilt_inlined(name)._input(name, Run(self.spark, nothing, self.start))
+        return model.kind.next_schema(self.table(name), rows)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a model or source."""
@@ -165,12 +233,8 @@ class Project:
 
         Inputs that have not been built yet are computed as part of the query.
         """
-        inlined = [
-            model if self._is_built(model) and model.name != name else model.embedded()
-            for model in self.models.values()
-        ]
-        project = Project(inlined, self.sources, self.warehouse, self.start)
-        return project._input(name, Run(self.spark, period, period.end)).limit(limit)
+        run = Run(self.spark, period, period.end)
+        return self._with_unbuilt_inlined(name)._input(name, run).limit(limit)
 
     def run(
         self,
@@ -178,14 +242,17 @@ class Project:
         publish_to: Environment | None = None,
         *,
         only: Names | None = None,
+        listener: Listener = ignore,
     ) -> list[Load]:
         """Compute what is due at ``execution_time`` in all models or ``only`` some, inputs first.
 
         Finished periods are recorded, so a restart redoes only unfinished work and a second run at
         the same time writes nothing. A model that fails holds back its dependents only; the rest
         are built, and then a :class:`RunError` is raised. Views are published if all succeeded.
+        The ``listener`` is told of every load.
         """
-        now = instant(execution_time)
+        self._check_writable()
+        now, source_state = instant(execution_time), cache(self._source_state)
         builds: dict[str, Future[_Build]] = {}
 
         def build_after_inputs(model: Model) -> _Build:
@@ -193,7 +260,9 @@ class Project:
                 raise _HeldBackError
             inputs = [builds[name] for name in model.inputs if name in builds]
             awaited = [period for build in inputs for period in build.result().waiting]
-            return self._build(model, now, awaited)
+            if isinstance(model.kind, Refreshed):
+                return self._refresh(model, now, awaited, listener, source_state)
+            return self._build(model, now, awaited, listener)
 
         # Models are submitted in dependency order, so none waits for one that has not started.
         with writing(self.spark), ThreadPoolExecutor(self.concurrency) as pool:
@@ -218,8 +287,9 @@ class Project:
         model, now = self._stored_model(name), instant(execution_time or period.end)
         whole = period.widened(model.kind.unit)
         model.kind.check_reload(whole, [*self.table(name).progress.done, Period(now, ALL_TIME.end)])
+        self._check_writable()
         with writing(self.spark):
-            return self._load(model, whole.batches(model.kind.unit, model.kind.batch_size), now)
+            return self._load(model, unite([whole]), now, ignore)
 
     def audit(self, period: Period | None = None, only: Names | None = None) -> Inspection:
         """Run the declared audits of all models or ``only`` some, without loading anything.
@@ -239,55 +309,82 @@ class Project:
     def restate(self, names: Names, period: Period, *, force: bool = False) -> dict[str, Period]:
         """Make a period due again in some models and in everything derived from them.
 
-        Returns each affected table's range, widened to its own unit and kind. The next run does
-        the work, so a restatement that is interrupted is finished like any other. History and
+        That includes their other definitions and the dependents that only other projects in the
+        warehouse have, so that no later promotion brings stale rows back. Returns the range of each
+        affected model of this project, widened to its own unit and kind. The next run does the
+        work, so a restatement that is interrupted is finished like any other. History and
         append-only tables hold rows that cannot be computed again: naming one is refused and
         dependent ones are passed over, unless ``force`` has them start anew.
         """
-
-        def is_protected(model: Model) -> bool:
-            return isinstance(model.kind, Stored) and not (force or model.kind.restatable)
-
-        protected = [name for name in as_list(names) if is_protected(self.models[name])]
-        if protected:
+        stored = {name: m for name, m in self.models.items() if isinstance(m.kind, Stored)}
+        named = [model.name for model in self._chosen(names)]
+        protected = [name for name in named if name in stored and not stored[name].kind.restatable]
+        if protected and not force:
             raise RestatementError(f"Restating would lose what only {protected} remember")
+        known = {self.table_names[name]: self._derivation(model) for name, model in stored.items()}
+        ranges = withdraw_derived(self.warehouse, known, named, period, force)
+        return {name: ranges[own] for name, own in self.table_names.items() if own in ranges}
 
-        requests: dict[str, Period] = {}
-        widened: dict[str, Period] = {}
-        for name, model in self.models.items():
-            passed_on = [requests[parent] for parent in model.inputs if parent in requests]
-            if is_protected(model) or not (passed_on or name in as_list(names)):
-                continue
-            requests[name] = span([period, *passed_on])
-            if isinstance(model.kind, Stored):
-                done = self.table(name).progress.done
-                widened[name] = model.kind.restated_range(requests[name], done)
-                if model.kind.widens_dependents:
-                    requests[name] = widened[name]
-
-        # Dependents first: a stop in between must not leave one trusting rows that will change.
-        for name in reversed(widened):
-            self.models[name].kind.withdraw(self.table(name).progress, widened[name])
-        return widened
-
-    def publish(self, environment: Environment) -> None:
-        """Point the environment's views at this project's versions of the models."""
-        shown = [model for model in self.models.values() if not isinstance(model.kind, Embedded)]
-        if fleeting := [model.name for model in shown if not self._outlives_session(model.name)]:
+    def publish(self, environment: Environment, listener: Listener = ignore) -> None:
+        """Switch the environment's views to this project's tables, all at once.
+
+        A table in which restated periods are still due is refused, unless it is shown already.
+        """
+        models = (model for model in self.models.values() if not isinstance(model.kind, Embedded))
+        targets, shown = {m.name: self.table_names[m.name] for m in models}, environment.targets
+        if fleeting := [name for name in targets if not self._outlives_session(name)]:
             raise ValueError(
-                f"To be published, {fleeting} must be SQL over tables or named sources"
+                f"To be published, {fleeting} must be SQL alone, over tables or named sources"
             )
-        for model in shown:
-            environment.publish(model.name, model.table_name)
+        if stale := [n for n in targets if targets[n] != shown.get(n) and self._is_stale(n)]:
+            raise PromotionError(f"Restated periods are still due in {stale}; run them first")
+        environment.switch(targets, listener)
+
+    def _is_stale(self, name: str) -> bool:
+        if not isinstance(self.models[name].kind, Stored):
+            return False
+        covered = self._wanted(self.models[name], ALL_TIME.end)
+        return bool(unite(part.clipped(covered) for part in self.table(name).progress.withdrawn))
+
+    def _check_writable(self) -> None:
+        if tables_in_transit(self.warehouse) & set(self.table_names.values()):
+            raise PromotionError("A promotion stopped while switching; finish or settle it first")
+        retired = self.handovers.retired
+        if replaced := [name for name, own in self.own_names.items() if own in retired]:
+            raise PromotionError(f"The tables of {replaced} were handed to later definitions")
 
     def _outlives_session(self, name: str) -> bool:
         """Whether a catalog view can refer to a model or source, or contain it."""
         if name in self.sources:
-            return not isinstance(self.sources[name], DataFrame)
+            return isinstance(self.sources[name], Table | str)
         model = self.models[name]
         if isinstance(model.kind, Stored):
             return True
-        return isinstance(model.query, str) and all(map(self._outlives_session, model.inputs))
+        is_sql = all(isinstance(own, str | SqlFunction) for own in (model.query, *model.functions))
+        return is_sql and all(map(self._outlives_session, model.inputs))
+
+    def _reached(self, model: Model) -> list[str]:
+        """A model's inputs, and the inputs of those that keep no table."""
+        found = list(model.inputs)
+        for name in model.inputs:
+            if name in self.models and not self._is_stored(name):
+                found += self._reached(self.models[name])
+        return list(dict.fromkeys(found))
+
+    def _computed_with(self, model: Model) -> list[Model]:
+        """A model, and the views and embedded models that are computed as part of it."""
+        reached = (name for name in self._reached(model) if name in self.models)
+        return [model, *(self.models[name] for name in reached if not self._is_stored(name))]
+
+    def _derivation(self, model: Model) -> Derivation:
+        inputs = [self.table_names[name] for name in filter(self._is_stored, self._reached(model))]
+        return Derivation(model.kind, [own.name for own in self._computed_with(model)], inputs)
+
+    def _with_unbuilt_inlined(self, name: str) -> Project:
+        tables = self.table_names.items()
+        built = {own: table for own, table in tables if own != name and self.warehouse.holds(table)}
+        inlined = {own: model.embedded() for own, model in self.models.items() if own not in built}
+        return self._rewired(inlined, {}, built)
 
     def _chosen(self, only: Names | None) -> list[Model]:
         names = set(self.models if only is None else as_list(only))
@@ -301,12 +398,12 @@ class Project:
 
         return run_audits(rows, [audit.bound(read) for audit in model.audits])
 
-    def _is_built(self, model: Model) -> bool:
-        return self.spark.catalog.tableExists(self.warehouse.qualified(model.table_name))
+    def _is_stored(self, name: str) -> bool:
+        return name in self.models and isinstance(self.models[name].kind, Stored)
 
     def _stored_model(self, name: str) -> Model:
-        if not isinstance(self.models[name].kind, Stored):
-            raise ValueError(f"The model {name} keeps no table")
+        if not self._is_stored(name):
+            raise ValueError(f"No model named {name} keeps a table")
         return self.models[name]
 
     def _wanted(self, model: Model, now: datetime) -> Period:
@@ -315,7 +412,37 @@ class Project:
             return wanted
         return wanted.clipped(Period.of(datetime.min, model.end).widened(model.kind.unit))
 
-    def _build(self, model: Model, now: datetime, awaited: list[Period]) -> _Build:
+    def _source_state(self, name: str) -> str:
+        match self.sources[name]:
+            case Files(path=location) | Table(location=location):
+                return storage_state(self.spark, location)
+        raise ValueError(f"To tell when {name} changes, give it as Files or as a Table")
+
+    def _refresh(
+        self,
+        model: Model,
+        now: datetime,
+        awaited: list[Period],
+        listener: Listener,
+        source_state: Callable[[str], str],
+    ) -> _Build:
+        progress, reached = self.table(model.name).progress, self._reached(model)
+        states = {name: source_state(name) for name in reached if name in self.sources}
+        for name in filter(self._is_stored, reached):
+            states[name] = self.table(name).progress.get("last_load")
+        reason = reason_to_build(progress, states, self.sources)
+        if reason is Reason.FRESH:
+            progress.mark_done(self._wanted(model, now).narrowed(model.kind.unit))
+            return _Build([], [])
+        progress.withdraw(progress.done)
+        loads, waiting = self._build(model, now, awaited, listener)
+        if loads:
+            progress.update(built_from=states, withdrawn=[])
+        return _Build([replace(load, reason=reason) for load in loads], waiting)
+
+    def _build(
+        self, model: Model, now: datetime, awaited: list[Period], listener: Listener
+    ) -> _Build:
         kind = model.kind
         if not isinstance(kind, Stored):
             return _Build(self._check_unstored(model, Period(self.start, now)), awaited)
@@ -323,11 +450,11 @@ class Project:
         table = self.table(model.name)
         wanted = self._wanted(model, now)
         due = kind.due(wanted, table.progress.done)
-        ready = _subtract(due, [period.widened(kind.unit) for period in awaited])
+        ready = subtract(due, [period.widened(kind.unit) for period in awaited])
         if model.is_ready or model.signals:
             units = [unit for period in ready for unit in period.batches(kind.unit, 1)]
             ready = unite(model.released(units, Run(self.spark, wanted, now)))
-        ready = kind.runnable(ready, _subtract(due, ready))
+        ready = kind.runnable(ready, subtract(due, ready))
         if ready and kind.lookback:
             # Should the run stop, the units that it looks back at must still be due.
             table.progress.withdraw(due)
@@ -335,8 +462,7 @@ class Project:
             # Dependents and views need the table even before its first unit is complete.
             nothing = self._evaluate(model, Run(self.spark, Period(now, now), now))
             table.create(kind.table_schema(nothing))
-        batches = [part for period in ready for part in period.batches(kind.unit, kind.batch_size)]
-        return _Build(self._load(model, batches, now), _subtract(due, ready))
+        return _Build(self._load(model, ready, now, listener), subtract(due, ready))
 
     def _check_unstored(self, model: Model, period: Period) -> list[Load]:
         if isinstance(model.kind, View) and self._outlives_session(model.name):
@@ -358,36 +484,47 @@ class Project:
             match self.sources.get(name, self.models.get(name)):
                 case Model(kind=Embedded()) as model:
                     return f"({query_of(model)}\n)"
-                case Model() as model:
-                    return f"({self.warehouse.select(model.table_name)})"
+                case Model():
+                    return f"({self.warehouse.select(self.table_names[name])})"
                 case Table() as table:
                     return f"({table.warehouse.select(table.name)})"
                 case named:
                     return named
 
-        self.warehouse.store_query(view.table_name, query_of(view), functions)
+        self.warehouse.store_query(self.table_names[view.name], query_of(view), functions)
 
-    def _load(self, model: Model, batches: Sequence[Period], now: datetime) -> list[Load]:
+    def _load(
+        self, model: Model, periods: Sequence[Period], now: datetime, listener: Listener
+    ) -> list[Load]:
+        kind, table = model.kind, self.table(model.name)
+        batches = kind.batches(periods)
         if not batches:
             return []
-        kind, table = model.kind, self.table(model.name)
         finish_interrupted(table)
+        self._derivation(model).record(self.warehouse, table.name)
 
-        def prepare(period: Period) -> _Batch:
-            run = Run(self.spark, period, now, table if table.progress.has_begun else None)
+        def prepare(ranges: list[Period]) -> _Batch:
+            stored = table if table.progress.has_begun else None
+            run = Run(self.spark, span(ranges), now, stored, ranges if len(ranges) > 1 else ())
             rows = self._evaluate(model, run)
             schema = kind.next_schema(table, rows)
             return _Batch(kind.fit(rows, schema, run), run, schema)
 
-        first = prepare(batches[0])
-        workers = 1 if first.migrates(table) else kind.concurrency(batches, first.rows.schema)
+        first, spans = prepare(batches[0]), list(map(span, batches))
+        workers = 1 if first.migrates(table) else kind.concurrency(spans, first.rows.schema)
 
-        def load(period: Period) -> Load:
-            return self._write(model, table, first if period == batches[0] else prepare(period))
+        def load(ranges: list[Period]) -> list[Load]:
+            results = self._write(model, table, first if ranges is batches[0] else prepare(ranges))
+            loads = [Load(model.name, period, results) for period in ranges]
+            for finished in loads:
+                listener(finished)
+            return loads
 
-        return concurrently(self.spark, load, batches, workers)
+        limits = next(filter(None, (own.recursion for own in self._computed_with(model))), None)
+        with limits.enforced(self.spark, model.name) if limits else nullcontext():
+            return list(chain.from_iterable(concurrently(self.spark, load, batches, workers)))
 
-    def _write(self, model: Model, table: Table, batch: _Batch) -> Load:
+    def _write(self, model: Model, table: Table, batch: _Batch) -> AuditResults | None:
         """Stage, audit, migrate and write, so that a failing batch leaves the table as it was."""
         kind, run, results = model.kind, batch.run, None
         is_guarded = any(audit.blocking and not audit.skip for audit in model.audits)
@@ -404,14 +541,15 @@ class Project:
                 migrate(table, batch.schema, ALLOW_ALL_CHANGES)
             kind.write(table, rows, run)
         if model.audits and not is_guarded:
-            results = self._run_audits(model, kind.written_rows(table, run.period))
+            results = self._run_audits(model, kind.written_rows(table, run.periods))
             results.enforce(f"{model.name} {run.period}")
         self._execute(model.after, table)
-        elapsed = Period(run.period.start, min(run.period.end, run.execution_time))
-        table.progress.mark_done(elapsed.narrowed(kind.unit))
+        elapsed = (Period(part.start, min(part.end, run.execution_time)) for part in run.periods)
+        complete = [part.narrowed(kind.unit) for part in elapsed]
+        table.progress.mark_done(complete, last_load=uuid.uuid4().hex)
         counts = results.violations if results else {}
         logger.info("Loaded %s %s; audit violations: %s", model.name, run.period, counts)
-        return Load(model.name, run.period, results)
+        return results
 
     def _execute(self, statements: Sequence[str], table: Table) -> None:
         for statement in statements:
@@ -422,27 +560,37 @@ class Project:
             inputs = {n: self._input(n, part, model.event_times.get(n)) for n in model.inputs}
             return model.evaluate(part, inputs)
 
-        parts = model.kind.isolated_parts(run.period)
-        return union_all(evaluate(replace(run, period=period)) for period in parts)
+        def needs_one_range(own: Model) -> bool:
+            return own.sees_period or own.kind.isolated_parts(run.period) != [run.period]
+
+        if not run.parts:
+            parts = model.kind.isolated_parts(run.period)
+            return union_all(evaluate(run.narrowed(period)) for period in parts)
+        if any(map(needs_one_range, self._computed_with(model))):
+            results = {period: self._evaluate(model, run.narrowed(period)) for period in run.parts}
+            return union_all(model.kind.confine(rows, period) for period, rows in results.items())
+        return evaluate(run)
 
     def _input(self, name: str, run: Run, cut_by: TimeColumn | str | None = None) -> DataFrame:
         match self.sources.get(name):
             case Table() as table:
-                return self._cut(table, run.period, cut_by)
+                return self._cut(table, run, cut_by)
+            case Files() as files:
+                return files.read(self.spark)
             case str() as named:
                 return self.spark.table(named)
             case DataFrame() as rows:
                 return rows
         model = self.models[name]
         if isinstance(model.kind, Embedded):
-            return self._evaluate(model, Run(self.spark, run.period, run.execution_time))
+            return self._evaluate(model, replace(run, stored=None))
         if isinstance(model.kind, View):
             if self._outlives_session(name):
-                return self.warehouse.read(model.table_name)
+                return self.warehouse.read(self.table_names[name])
             return self._evaluate(model, Run(self.spark, ALL_TIME, run.execution_time))
-        return self._cut(self.table(name), run.period, cut_by)
+        return self._cut(self.table(name), run, cut_by)
 
     @staticmethod
-    def _cut(table: Table, period: Period, cut_by: TimeColumn | str | None) -> DataFrame:
+    def _cut(table: Table, run: Run, cut_by: TimeColumn | str | None) -> DataFrame:
         prunes_partitions = cut_by is not None and TimeColumn.of(cut_by) == table.layout.time
-        return table.read(period if prunes_partitions and period != ALL_TIME else None)
+        return table.read(run.periods if prunes_partitions and run.period != ALL_TIME else None)

@@ -10,13 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.expressions import as_schema, quoted
-from tablewright.plans.models import Model
-
-# Quoted text, comments and casts are matched too, so that a colon in them is passed over.
-_VARIABLE = re.compile(
-    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|::|(?<!\w):(\w+)""",
-    re.DOTALL,
-)
+from tablewright.plans.models import VARIABLE, Model
 
 
 def standalone_sql(spark: SparkSession, model: Model, relations: Mapping[str, str]) -> str:
@@ -29,12 +23,13 @@ def standalone_sql(spark: SparkSession, model: Model, relations: Mapping[str, st
     def filled(found: re.Match) -> str:
         return literal(model.variables[found[1]]) if found[1] in model.variables else found[0]
 
-    query = _VARIABLE.sub(filled, model.query).format(**relations)
+    if model.labels:
+        raise ValueError(f"A view belongs to no run, so it cannot hold the labels of {model.name}")
+    query = VARIABLE.sub(filled, model.query).format(**relations)
     if model.columns is None:
         return query
-    for function in model.functions:
-        function.register(spark)
-    present = {name.lower(): quoted(name) for name in spark.sql(query).columns}
+    with model.declared_functions(spark):
+        present = {name.lower(): quoted(name) for name in spark.sql(query).columns}
     types = {column.name: column.dataType.simpleString() for column in as_schema(model.columns)}
     casts = (f"CAST({present.get(n.lower(), 'NULL')} AS {types[n]}) {quoted(n)}" for n in types)
     return f"SELECT {', '.join(casts)} FROM ({query}\n)"

@@ -8,11 +8,12 @@ better read with :mod:`tablewright.sources.csv_files`.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,8 +44,14 @@ COMMON_NULL_MARKERS = (
     "null",
 )
 
-NUMBER_TYPES = (T.LongType(), T.DoubleType())
-INFERRED_TYPES = (*NUMBER_TYPES, T.BooleanType())
+# A decimal among the candidates stands for the narrowest one that holds a column's values.
+NUMBER_TYPES = (T.LongType(), T.DecimalType())
+INFERRED_TYPES = (T.LongType(), T.DoubleType(), T.DecimalType(), T.BooleanType())
+
+PLAIN_NUMBER = r"\A[+-]?(?=[.]?[0-9])0*+([0-9]*+)[.]?([0-9]*?)0*\z"
+"""An integer or decimal number, with the digits that matter before and after the point."""
+
+_MAX_DOUBLE_DIGITS, _MAX_DECIMAL_DIGITS = 15, 38
 
 
 def _literal(characters: str) -> str:
@@ -67,6 +74,8 @@ class CsvFormat:
     encoding: str = "UTF-8"
     null_markers: Sequence[str] = ()
     column_null_markers: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    max_record_bytes: int = 128 << 20
+    """Keeps a stray quote in a large file from making one record of much of it."""
 
     def __post_init__(self) -> None:
         if len(self.delimiter) != 1 or len(self.quote) != 1 or len(self.escape) > 1:
@@ -148,10 +157,13 @@ def read_lines(spark: SparkSession, path: str, csv: CsvFormat = PLAIN_CSV) -> Da
     )
 
 
-def read_headers(lines: DataFrame, csv: CsvFormat = PLAIN_CSV) -> DataFrame:
-    """Each ``file_name`` with its ``header``, an array of column names in lower case."""
-    names = F.transform(csv.raw_fields(F.col("line_text")), lambda raw: F.lower(csv.unquoted(raw)))
-    return lines.filter("line_no = 1").select("file_name", names.alias("header"))
+def read_headers(
+    lines: DataFrame, csv: CsvFormat = PLAIN_CSV, *, keep_case: bool = False
+) -> DataFrame:
+    """Each ``file_name`` with its ``header``: the column names, by default in lower case."""
+    names = F.transform(csv.raw_fields(F.col("line_text")), lambda raw: csv.unquoted(raw))
+    header = names if keep_case else F.transform(names, lambda name: F.lower(name))
+    return lines.filter("line_no = 1").select("file_name", header.alias("header"))
 
 
 def check_files(lines: DataFrame, csv: CsvFormat = PLAIN_CSV) -> DataFrame:
@@ -181,10 +193,10 @@ def check_files(lines: DataFrame, csv: CsvFormat = PLAIN_CSV) -> DataFrame:
 
 
 def column_names(headers: DataFrame) -> list[str]:
-    """The distinct names in some files' headers, in order of position."""
-    named = headers.select(F.posexplode("header").alias("position", "name"))
-    firsts = named.filter("name != ''").groupBy("name").agg(F.min("position").alias("position"))
-    return [name for _, name in sorted((row.position, row.name) for row in firsts.collect())]
+    """The names in some files' headers by position, each once whatever its case."""
+    named = headers.select(F.posexplode("header").alias("position", "name")).filter("name != ''")
+    firsts = named.groupBy(F.lower("name")).agg(F.min(F.struct("position", "name")).alias("first"))
+    return [name for _, name in sorted(row["first"] for row in firsts.collect())]
 
 
 def parse_text(
@@ -199,13 +211,21 @@ def parse_text(
     that lacks one of the names. Given the ``accepted`` rows of :func:`check_files`, only those
     files are read, and the columns that they lack are null.
     """
-    is_strict = accepted is None
-    places = ", ".join(f"int(array_position(header, {sql_text(n.lower())})) - 1" for n in names)
-    headers = (read_headers(lines, csv) if is_strict else accepted).selectExpr(
+    headers = read_headers(lines, csv) if accepted is None else accepted
+    return parse_records(lines.filter("line_no != 1"), headers, names, csv, accepted is None)
+
+
+def parse_records(
+    records: DataFrame, headers: DataFrame, names: Sequence[str], csv: CsvFormat, is_strict: bool
+) -> DataFrame:
+    """:func:`parse_text` for lines that have already been told apart from their headers."""
+    places = ", ".join(f"int(array_position(header, lower({sql_text(n)}))) - 1" for n in names)
+    headers = headers.withColumn("header", F.transform("header", lambda name: F.lower(name)))
+    headers = headers.selectExpr(
         "file_name", "array_size(header) AS width", f"array({places}) AS places"
     )
     text = F.col("line_text")
-    records = lines.filter("line_no != 1").select("file_name", "line_no", text)
+    records = records.select("file_name", "line_no", text)
     records = lookup(records, headers, "file_name", "left" if is_strict else "inner")
     records = records.withColumn("split", csv.raw_fields(text))
 
@@ -215,7 +235,8 @@ def parse_text(
         .when(csv.leaves_quote_open(text), "a quote is left open")
         .when(F.expr("size(split) > width"), "there are more fields than in the header")
     )
-    complaint = F.format_string("Malformed CSV in %s, line %s: %s", "file_name", "line_no", problem)
+    line = F.expr("coalesce(string(line_no), concat('<', left(line_text, 80), '>'))")
+    complaint = F.format_string("Malformed CSV in %s, line %s: %s", "file_name", line, problem)
     wanted = ", ".join(f"get(split, places[{i}]) {quoted(name)}" for i, name in enumerate(names))
     record = F.when(problem.isNull(), F.expr(f"struct({wanted})"))
 
@@ -230,22 +251,43 @@ def parse_text(
 def infer_schema(
     text: DataFrame, candidates: Sequence[T.DataType] = INFERRED_TYPES, keep_text: Names = ()
 ) -> T.StructType:
-    """For each text column the first candidate type that all of its values spell, or else text."""
+    """For each text column the first candidate type that holds all its values, or else text.
+
+    A double holds numbers of up to 15 digits, so long ids never run together. Text with an
+    exponent, which may as well be a code such as ``12E3``, is a number only where that is declared.
+    """
 
-    def spells(value: Column, data_type: T.DataType) -> Column:
-        if isinstance(data_type, T.BooleanType):
-            return F.lower(value).isin("true", "false")
-        is_value = parse_or_null(value, data_type).isNotNull() & value.rlike("[0-9]")
-        return F.when(value.isNotNull(), is_value)
+    def profile(name: str) -> Column:
+        value = F.col(quoted(name))
+        whole, fraction = (F.length(F.regexp_extract(value, PLAIN_NUMBER, n)) for n in (1, 2))
+        is_long = parse_or_null(value, T.LongType()).isNotNull() | value.isNull()
+        return F.struct(
+            F.bool_and(F.lower(value).isin("true", "false")).alias("is_boolean"),
+            F.bool_and(value.rlike(PLAIN_NUMBER)).alias("is_number"),
+            F.bool_and(is_long).alias("is_long"),
+            F.max(whole).alias("whole"),
+            F.max(fraction).alias("fraction"),
+        )
 
-    def verdicts(name: str) -> Column:
-        return F.array(*(F.bool_and(spells(F.col(quoted(name)), own)) for own in candidates))
+    def holding(found: Row, candidate: T.DataType) -> T.DataType | None:
+        digits = max(found.whole + found.fraction, 1) if found.is_number else math.inf
+        match candidate:
+            case T.BooleanType():
+                return candidate if found.is_boolean else None
+            case T.LongType():
+                return candidate if found.is_number and found.is_long else None
+            case T.DoubleType():
+                return candidate if digits <= _MAX_DOUBLE_DIGITS else None
+            case T.DecimalType():
+                fits = digits <= _MAX_DECIMAL_DIGITS
+                return T.DecimalType(digits, found.fraction) if fits else None
+        raise ValueError(f"{candidate.simpleString()} is never inferred; declare the columns")
 
     schema = T.StructType()
-    for name, passed in zip(text.columns, text.select(*map(verdicts, text.columns)).first()):
-        fitting = [data_type for data_type, fits in zip(candidates, passed) if fits]
-        is_typed = fitting and name not in as_list(keep_text)
-        schema.add(name, fitting[0] if is_typed else T.StringType())
+    for name, found in zip(text.columns, text.select(*map(profile, text.columns)).first()):
+        tried = () if name in as_list(keep_text) else candidates
+        fitting = filter(None, (holding(found, candidate) for candidate in tried))
+        schema.add(name, next(fitting, T.StringType()))
     return schema
 
 

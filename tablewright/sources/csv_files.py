@@ -1,65 +1,107 @@
-"""CSV files of any size, through Spark's own readers, which split a large file over many tasks.
-
-That takes files with one record per line and the same header. For quoted line breaks, or headers
-that differ from file to file, see :mod:`tablewright.sources.csv`.
-"""
+"""CSV files of any size. Many tasks read a large file, even if its quoted fields span lines."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from tablewright.errors import SchemaError
-from tablewright.expressions import Schema, as_schema, quoted
-from tablewright.operators.rows import union_all
-from tablewright.sources.csv import INFERRED_TYPES, PLAIN_CSV, CsvFormat, infer_schema, with_types
-
-
-def scan_csv(
-    spark: SparkSession,
-    path: str,
-    columns: Schema | None = None,
-    csv: CsvFormat = PLAIN_CSV,
-    inferred: Sequence[DataType] = INFERRED_TYPES,
-) -> DataFrame:
-    """The records of the UTF-8 files under a path, with declared or else ``inferred`` types.
-
-    Absent fields are null, so a blank line is a record of nulls. A line that leaves a quote open or
-    has more fields than the header is an error, as is a file with another header.
+from tablewright.expressions import Schema, as_schema
+from tablewright.operators.evolution import is_widening
+from tablewright.session import checkpoint
+from tablewright.sources.csv import (
+    INFERRED_TYPES,
+    PLAIN_CSV,
+    CsvFormat,
+    column_names,
+    infer_schema,
+    parse_records,
+    read_headers,
+    with_types,
+)
+from tablewright.sources.csv_records import records_of, stage_parts
+from tablewright.tables import Table, migrate
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """The files under a path, with declared ``columns`` or else with ``inferred`` types.
+
+    Each file's first record is its header, by which its columns are matched in any order and case.
+    A declared column must be in every header; an inferred one is null where a file lacks it, as
+    are the absent fields of a short record. A quote that is left open and a record with more fields
+    than its header are errors. Lines end with a line feed, before which a carriage return is
+    dropped, unless the format names another terminator.
     """
-    if csv.encoding.upper() != "UTF-8":
-        raise ValueError(f"Files in {csv.encoding} cannot be split; use read_csv")
-    fields = spark.read.csv(
-        path,
-        sep=csv.delimiter,
-        quote=csv.quote,
-        escape=csv.escape or (csv.quote if csv.double_quote else ""),
-        lineSep=csv.line_terminator,
-        ignoreLeadingWhiteSpace=csv.skip_initial_space,
-        header=True,
-        enforceSchema=False,
-    )
-    if not fields.columns:
-        raise SchemaError(f"There is no header under {path} to take the columns from")
-    fields = fields.toDF(*map(str.lower, fields.columns))
-
-    # The CSV reader passes over malformed and blank lines, so the text reader looks for them.
-    lines = spark.read.text(path, lineSep=csv.line_terminator)
-    is_blank = lines.value.rlike(r"\A[\x00-\x20]*\z")
-    is_too_wide = F.size(csv.raw_fields(lines.value)) > len(fields.columns)
-    where = F.concat_ws(": ", "_metadata.file_path", "value")
-    malformed, blank_lines = lines.agg(
-        F.min(F.when(csv.leaves_quote_open(lines.value) | is_too_wide, where)), F.count_if(is_blank)
-    ).first()
-    if malformed:
-        raise SchemaError(f"Malformed CSV in {malformed}")
-    if blank_lines:
-        blanks = lines.filter(is_blank).toDF(fields.columns[0])
-        fields = union_all([fields, blanks], fill_missing=True)
-
-    text = fields.select(*(csv.or_null(name, F.col(quoted(name))) for name in fields.columns))
-    schema = infer_schema(text, inferred) if columns is None else as_schema(columns)
-    return with_types(text, schema, is_declared=columns is not None)
+
+    path: str
+    columns: Schema | None = None
+    csv: CsvFormat = PLAIN_CSV
+    inferred: Sequence[DataType] = INFERRED_TYPES
+    multiline: bool = False
+    """Whether a line break inside quotes is data, which takes one more scan of the files."""
+    skip_blank_lines: bool = False
+    """Otherwise a blank line is a record of nulls."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records, from a copy of their text that stays in the shared scratch folder."""
+        return self._parse(stage_parts(spark, self.path, self.csv, self.multiline).rows)
+
+    def load_into(self, table: Table) -> None:
+        """Replace a table's contents by the records. After an error, its rows are as they were.
+
+        The table gains columns and wider types as needed; a change that loses values is refused.
+        """
+        parts = stage_parts(table.spark, self.path, self.csv, self.multiline)
+        try:
+            with _as_schema_errors():
+                rows = self._parse(parts.rows)
+                if table.exists:
+                    migrate(table, _no_narrower(rows.schema, table.schema))
+                table.replace(rows)
+        finally:
+            parts.discard()
+
+    def _parse(self, parts: DataFrame) -> DataFrame:
+        header_lines, records = records_of(parts, self.csv)
+        headers = checkpoint(read_headers(header_lines, self.csv, keep_case=True))
+        declared = None if self.columns is None else as_schema(self.columns)
+        names = declared.names if declared else column_names(headers)
+        if not names:
+            raise SchemaError(f"There is no header under {self.path} to take the columns from")
+        if self.skip_blank_lines:
+            records = records.filter("line_text != ''")
+        text = parse_records(records, headers, names, self.csv, is_strict=declared is not None)
+        with _as_schema_errors():
+            schema = declared or infer_schema(text, self.inferred)
+        return with_types(text, schema, is_declared=declared is not None)
+
+
+def scan_csv(spark: SparkSession, path: str, *arguments: Any, **options: Any) -> DataFrame:
+    """The records of the :class:`CsvFiles` under a path."""
+    return CsvFiles(path, *arguments, **options).read(spark)
+
+
+def _no_narrower(found: StructType, stored: StructType) -> StructType:
+    known, schema = {column.name: column.dataType for column in stored}, StructType()
+    for column in found:
+        other = known.get(column.name, column.dataType)
+        schema.add(column.name, other if is_widening(column.dataType, other) else column.dataType)
+    return schema
+
+
+@contextmanager
+def _as_schema_errors() -> Iterator[None]:
+    """Report a complaint that a task raised about the data as the library's own error."""
+    try:
+        yield
+    except PySparkException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise SchemaError(error.getMessageParameters()["errorMessage"]) from error

@@ -1,5 +1,6 @@
 """Keeping tables current with Structured Streaming."""
 
+from tablewright.streaming.joins import join_streams
 from tablewright.streaming.sinks import (
     TableSink,
     history_sink,
@@ -17,6 +18,7 @@ __all__ = [
     "TableSink",
     "aggregate_by_interval",
     "history_sink",
+    "join_streams",
     "open_interval_sink",
     "partition_sink",
     "read_files",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from typing import Any
 
@@ -16,14 +16,14 @@ from tablewright.expressions import Names, Schema, as_list
 from tablewright.functions.times import timestamp_literal
 from tablewright.operators.history import Tracking
 from tablewright.operators.maintenance import Merge
-from tablewright.periods import instant
+from tablewright.periods import END_OF_TIME, Period, Unit, instant
 from tablewright.session import is_local, parallelism, session_settings
 from tablewright.tables import (
     Table,
     add_totals,
     extend_history,
     overwrite_partitions,
-    update_where,
+    overwrite_range,
     upsert,
 )
 from tablewright.tables.batches import Writer, apply_once
@@ -132,17 +132,26 @@ def _append(table: Table, batch: DataFrame) -> None:
     table.append(batch)
 
 
-def open_interval_sink(table: Table, key: Names, time: str, closes_after: timedelta) -> TableSink:
+def open_interval_sink(table: Table, key: Names, unit: Unit, lateness: timedelta) -> TableSink:
     """Keeps a streaming aggregate by interval current, with ``is_closed`` on the settled rows.
 
-    ``time`` is the interval's start, and it closes once another starts ``closes_after`` or later.
+    The table is laid out by the interval's start. An interval closes once another starts
+    ``lateness`` or more after its end. The table's record tells how far that has got, so a batch
+    reads and writes only the open intervals, however long the history is.
     """
+    time = table.time_column
 
     def write(target: Table, batch: DataFrame) -> None:
-        upsert(target, batch.withColumn("is_closed", F.lit(False)), Merge([time, *as_list(key)]))
-        latest = target.read().filter("NOT is_closed").agg(F.max(time)).first()[0]
-        if latest is not None:
-            is_settled = F.col(time) <= timestamp_literal(instant(latest) - closes_after)
-            update_where(target, {"is_closed": "true"}, is_settled & ~F.col("is_closed"))
+        closed_before = instant(target.progress.get("closed_before") or datetime.min)
+        start = time.timestamp(batch.schema)
+        # A batch that is delivered again may have closed some of its own intervals the first time.
+        marked = batch.withColumn("is_closed", start < timestamp_literal(closed_before))
+        upsert(target, marked, Merge([time.name, *as_list(key)]))
+        latest = target.read(Period(closed_before, END_OF_TIME)).agg(F.max(start)).first()[0]
+        settled = Period(closed_before, unit.floor(latest - lateness) if latest else closed_before)
+        if not settled.is_empty:
+            closed = target.read(settled).withColumn("is_closed", F.lit(True))
+            overwrite_range(target, closed, settled)
+            target.progress.update(closed_before=str(settled.end))
 
     return TableSink(table, write, repeatable=True, output_mode="update")

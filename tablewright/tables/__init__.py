@@ -1,12 +1,13 @@
 """Stored tables: where they live, how they are laid out, and the ways to write to them."""
 
 from tablewright.tables.batches import apply_in_order, apply_once
+from tablewright.tables.environments import Environment
 from tablewright.tables.history import HISTORY_LAYOUT, extend_history, read_history
-from tablewright.tables.layout import Layout
+from tablewright.tables.layout import Layout, bucket_count
 from tablewright.tables.migration import migrate, preview_change
 from tablewright.tables.publishing import write_audit_publish, write_audit_publish_periods
 from tablewright.tables.table import Documentation, Table
-from tablewright.tables.warehouse import Environment, Warehouse, plain_name
+from tablewright.tables.warehouse import Warehouse, plain_name
 from tablewright.tables.writes import (
     add_totals,
     delete_where,
@@ -29,6 +30,7 @@ __all__ = [
     "add_totals",
     "apply_in_order",
     "apply_once",
+    "bucket_count",
     "delete_where",
     "extend_history",
     "migrate",

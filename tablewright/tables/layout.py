@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 from tablewright.expressions import Names, as_list, quoted, sql_text
 from tablewright.functions.canonical import canonical_value
 from tablewright.functions.times import EXACT_TIME_FORMATS
-from tablewright.operators.timerange import TimeColumn
-from tablewright.periods import Period, Unit
+from tablewright.operators.timerange import TimeColumn, in_any_period
+from tablewright.periods import Period, Periods, Unit
 
 Partition = str
 """A partition as the catalog lists it, such as ``event_date=2024-01-05``."""
@@ -27,6 +27,9 @@ NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 WHOLE_TABLE_COLUMN = "whole_table"
 WHOLE_TABLE: Partition = f"{WHOLE_TABLE_COLUMN}=true"
 
+# The largest power of two within Spark's default limit.
+_MAX_BUCKETS = 65_536
+
 _READABLE_VALUE = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,63}\z"
 
 # The options under which the text formats give back every value as it was written.
@@ -56,18 +59,33 @@ class Layout:
     """How much time one partition holds: a day, a month or a year."""
     partition_by: Names = ()
     bucket_by: str | None = None
+    """Partitions by this column's hash, so that a merge rewrites only its keys' partitions."""
     buckets: int = 16
     cluster_by: Names = ()
     """Files hold narrow, sorted ranges of these columns, so filters on them skip most files."""
     format: str = "parquet"
     max_rows_per_file: int = 10_000_000
     """Scans are split by bytes, so rows that compress to nearly nothing need a limit in rows."""
+    join_by: Names = ()
+    """Files are Spark's own sorted buckets of these columns; see :meth:`bucketed`."""
 
     def __post_init__(self) -> None:
         if self.grain not in (Unit.DAY, Unit.MONTH, Unit.YEAR):
             raise ValueError(f"A partition holds a day, a month or a year, not {self.grain}")
-        for name in ("partition_by", "cluster_by"):
+        for name in ("partition_by", "cluster_by", "join_by"):
             object.__setattr__(self, name, tuple(as_list(getattr(self, name))))
+        if self.join_by and (self.cluster_by or self.bucket_by or self.buckets < 2):
+            raise ValueError("A bucketed table has two buckets or more, and no other hash or order")
+
+    @classmethod
+    def bucketed(cls, key: Names, buckets: int, **options: Any) -> Layout:
+        """Rows in ``buckets`` by the hash of a key, which the catalog records for every reader.
+
+        Tables with equally many buckets and keys of the same types are then joined and grouped on
+        those keys without a shuffle, one task per bucket, and a lookup of one key reads one bucket.
+        Every writer keeps the buckets. See :func:`bucket_count` for how many to choose.
+        """
+        return cls(join_by=key, buckets=buckets, **options)
 
     @classmethod
     def daily(cls, time: TimeColumn | str, **options: Any) -> Layout:
@@ -94,7 +112,7 @@ class Layout:
     @property
     def is_fine_grained(self) -> bool:
         """Whether even a small batch is likely to touch dozens of partitions."""
-        return bool(self.bucket_by or (self.time and self.grain is Unit.DAY))
+        return bool(self.bucket_by or self.join_by or (self.time and self.grain is Unit.DAY))
 
     @property
     def file_options(self) -> dict[str, str]:
@@ -124,17 +142,26 @@ class Layout:
     def arrange(self, rows: DataFrame, partition_columns: list[str]) -> DataFrame:
         """Shuffle rows so that files are well filled and no large partition falls to one task."""
         spread_by = partition_columns if self.partitioning_columns else []
+        if self.join_by:
+            # Otherwise every task would write to every bucket. A hot bucket is still split.
+            bucket = F.pmod(F.hash(*map(quoted, self.join_by)), F.lit(self.buckets))
+            dealt = rows.withColumn("_bucket", bucket).hint("rebalance", *spread_by, "_bucket")
+            return dealt.drop("_bucket")
         if self.cluster_by:
             # The source partition breaks ties, so that one hot value can fill several files.
             return rows.repartitionByRange(*spread_by, *self.cluster_by, F.spark_partition_id())
         return rows.hint("rebalance", *spread_by) if spread_by else rows
 
-    def may_hold(self, period: Period, schema: T.StructType) -> Column:
-        """A filter on the partition columns that keeps the partitions a period reaches into."""
-        first, last = self._partition_span(period, schema)
+    def may_hold(self, periods: Periods, schema: T.StructType) -> Column:
+        """A filter on the partition columns that keeps the partitions which periods reach into."""
         name = quoted(self._time_partition(schema))
         malformed = f" OR {name} IS NULL" if self.time.is_formatted(schema) else ""
-        return F.expr(f"({name} >= DATE '{first}' AND {name} <= DATE '{last}'){malformed}")
+
+        def reaches(period: Period) -> str:
+            first, last = self._partition_span(period, schema)
+            return f"({name} >= DATE '{first}' AND {name} <= DATE '{last}'){malformed}"
+
+        return in_any_period(periods, reaches)
 
     def reached_by(
         self, period: Period, schema: T.StructType, partitions: Iterable[Partition]
@@ -180,6 +207,17 @@ class Layout:
         return self.grain.floor(period.start).date(), self.grain.floor(last).date()
 
 
+def bucket_count(*tables: DataFrame, bucket_bytes: int = 256 << 20) -> int:
+    """A number of buckets for tables read from files: by the largest, and one or more per core.
+
+    It is a power of two, so that Spark can still pair the buckets of a smaller table with them.
+    """
+    plans = (table._jdf.queryExecution().optimizedPlan() for table in tables)
+    largest = max(int(str(plan.stats().sizeInBytes())) for plan in plans)
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return min(1 << (max(largest // bucket_bytes, cores, 2) - 1).bit_length(), _MAX_BUCKETS)
+
+
 def _folder_name(value: Column, data_type: T.DataType) -> Column:
     """A value as a folder name. Spark would store empty text as null, so odd values are hashed."""
     is_zoned = isinstance(data_type, T.TimestampType)

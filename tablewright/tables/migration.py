@@ -26,7 +26,8 @@ def migrate(table: Table, schema: Schema, policy: SchemaPolicy = DEFAULT_POLICY)
     resolved = policy.resolve(stored, as_schema(schema), table.name)
     if same_type(stored, resolved):
         return False
-    needed = {*table.layout.partitioning_columns, *table.layout.cluster_by} - set(resolved.names)
+    needed = {*table.layout.partitioning_columns, *table.layout.cluster_by, *table.layout.join_by}
+    needed -= set(resolved.names)
     if needed:
         raise SchemaError(f"{table.name} is laid out by {sorted(needed)}, which cannot be dropped")
     definition = Definition(resolved, table.layout, table.docs)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import Any
 
-from tablewright.periods import Period, instant, unite
+from tablewright.periods import Period, Periods, as_periods, instant, subtract, unite
 from tablewright.tables.storage import SharedFolder
 
 
@@ -26,7 +26,7 @@ class Progress:
     def update(self, **values: Any) -> None:
         with self._folder.lock:
             recorded = self._folder.read(self._document) or {}
-            self._folder.write(self._document, {**recorded, **values})
+            self._folder.keep(self._document, {**recorded, **values})
 
     @property
     def last_batch(self) -> int | None:
@@ -39,22 +39,37 @@ class Progress:
 
     @property
     def done(self) -> list[Period]:
-        return [Period(instant(start), instant(end)) for start, end in self.get("done") or []]
+        return _from_text(self.get("done"))
 
-    def mark_done(self, period: Period) -> None:
+    @property
+    def withdrawn(self) -> list[Period]:
+        """The periods that were done and are due again, so that their stored rows are stale."""
+        return _from_text(self.get("withdrawn"))
+
+    def mark_done(self, periods: Periods, **notes: Any) -> None:
+        finished = as_periods(periods)
         with self._folder.lock:
-            self._set_done([*self.done, period])
+            still_stale = _as_text(subtract(self.withdrawn, finished))
+            self.update(done=_as_text([*self.done, *finished]), withdrawn=still_stale, **notes)
 
-    def withdraw(self, periods: Iterable[Period]) -> None:
+    def withdraw(self, periods: Periods) -> None:
         """Make periods due again. Their rows stay until a run replaces them."""
-        withdrawn = list(periods)
         with self._folder.lock:
             if done := self.done:
-                self._set_done(part for period in done for part in period.without(withdrawn))
+                kept = subtract(done, as_periods(periods))
+                stale = _as_text([*self.withdrawn, *subtract(done, kept)])
+                self.update(done=_as_text(kept), withdrawn=stale)
 
     def reset(self) -> None:
         """Make everything due again, as if the table had never been loaded."""
-        self._folder.write(self._document, {})
+        with self._folder.lock:
+            stale = _as_text([*self.withdrawn, *self.done])
+            self._folder.write(self._document, {"withdrawn": stale})
+
+
+def _as_text(periods: Iterable[Period]) -> list[list[str]]:
+    return [[str(period.start), str(period.end)] for period in unite(periods)]
+
 
-    def _set_done(self, periods: Iterable[Period]) -> None:
-        self.update(done=[[str(period.start), str(period.end)] for period in unite(periods)])
+def _from_text(pairs: list[list[str]] | None) -> list[Period]:
+    return [Period(instant(start), instant(end)) for start, end in pairs or []]

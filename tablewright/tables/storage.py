@@ -63,6 +63,12 @@ class SharedFolder:
             if not (self._is_local and self.file_system.rename(draft, path)):
                 self._rename_over(draft, path)
 
+    def keep(self, name: str, document: dict[str, Any]) -> None:
+        """Save a document unless it already reads that way."""
+        with self.lock:
+            if self.read(name) != document:
+                self.write(name, document)
+
     def _rename_over(self, draft: Any, path: Any) -> None:
         options = self.spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
         options[0] = self._hadoop.Options.Rename.OVERWRITE

@@ -18,7 +18,7 @@ from tablewright.functions.predicates import is_not_true
 from tablewright.operators.columns import conform
 from tablewright.operators.rows import no_rows, union_all
 from tablewright.operators.timerange import TimeColumn
-from tablewright.periods import Period
+from tablewright.periods import Periods
 from tablewright.session import is_local, session_settings
 from tablewright.tables.layout import (
     WHOLE_TABLE,
@@ -111,10 +111,12 @@ class Definition:
         columns = list(self.schema)
         if set(values) - set(self.schema.names):
             columns = list(no_rows(spark, self.schema).withColumns(values).schema)
+        key, buckets = ", ".join(map(quoted, self.layout.join_by)), self.layout.buckets
         clauses = [
             f"CREATE TABLE IF NOT EXISTS {qualified_name} ({self.column_list(columns)})",
             f"USING {self.layout.format} OPTIONS ({pairs(self.layout.file_options)})",
             f"PARTITIONED BY ({', '.join(map(quoted, values))})",
+            key and f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS",
             self.docs.description and f"COMMENT {sql_text(self.docs.description)}",
             self.docs.properties and f"TBLPROPERTIES ({pairs(self.docs.properties)})",
         ]
@@ -149,6 +151,10 @@ class Table:
             raise LookupError(f"The table {self.name} has not been written yet")
         return definition.schema
 
+    @property
+    def location(self) -> str:
+        return f"{self.warehouse.location}/{self.name}"
+
     @property
     def time_column(self) -> TimeColumn:
         if self.layout.time is None:
@@ -167,8 +173,8 @@ class Table:
         definition = Definition(schema.toNullable(), self.layout, self.docs)
         self.warehouse.folder.write(f"{DEFINITIONS}/{self.name}", definition.to_json())
 
-    def read(self, period: Period | None = None) -> DataFrame:
-        """All rows, or those of a period by the layout's time column."""
+    def read(self, period: Periods | None = None) -> DataFrame:
+        """All rows, or those of one or more periods by the layout's time column."""
         schema, rows = self.schema, self.spark.table(self.qualified_name)
         if period is not None:
             in_period = self.time_column.claimed_by(period, schema)

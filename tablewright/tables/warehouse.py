@@ -1,11 +1,14 @@
-"""A catalog database of tables that lives in one folder, and environments of views on it."""
+"""A catalog database of tables that lives in one folder."""
 
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
 from collections.abc import Mapping, Sequence
+from dataclasses import astuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import SchemaError
@@ -16,6 +19,9 @@ from tablewright.tables.layout import Layout
 from tablewright.tables.storage import SharedFolder
 from tablewright.tables.table import DEFINITIONS, Definition, Documentation, Table
 
+logger = logging.getLogger(__name__)
+
+_VIEWS = "_views"
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]{0,99}")
 _VIEW_SETTINGS = ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")
 
@@ -32,7 +38,7 @@ class Warehouse:
     """Managed tables and views under one location, with their progress records.
 
     Opening the same location again finds everything as it was left. With a catalog that does not
-    outlive its session, such as Spark's default one, the tables are entered in it anew.
+    outlive its session, such as Spark's default one, tables and views are entered in it anew.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -55,6 +61,10 @@ class Warehouse:
             raise ValueError(f"Names are lower-case letters, digits and underscores, not {name!r}")
         return f"{quoted(self.database)}.{quoted(name)}"
 
+    def holds(self, name: str) -> bool:
+        """Whether the catalog has a table or view of this name."""
+        return self.spark.catalog.tableExists(self.qualified(name))
+
     def definition(self, name: str) -> Definition | None:
         document = self.folder.read(f"{DEFINITIONS}/{name}")
         return document and Definition.from_json(document)
@@ -86,16 +96,29 @@ class Warehouse:
         self.store_query(name, sql.format(**selects))
 
     def store_query(self, name: str, query: str, functions: Sequence[SqlFunction] = ()) -> None:
-        """Make SQL text a view. The ``functions`` that it calls are stored in the database too."""
+        """Make SQL text a lasting view. The ``functions`` that it calls are stored with it."""
+        self._define_view(name, query, functions)
+        with self.folder.lock:
+            document = f"{_VIEWS}/{name}"
+            first = self.folder.read(document) or {"place": len(self.folder.names(_VIEWS))}
+            parts = {"query": query, "functions": [list(astuple(own)) for own in functions]}
+            self.folder.keep(document, first | parts)
+
+    def _define_view(self, name: str, query: str, functions: Sequence[SqlFunction]) -> None:
         session = self.spark
         if functions:
-            # A view looks functions up in the database that was current when it was made.
+            # A view looks functions up in the database that was current when it was made. Each set
+            # of functions has its own, so that a changed body reaches no view that was made before.
+            label = f"functions_{hashlib.sha256(repr(list(functions)).encode()).hexdigest()[:12]}"
+            home, location = f"{self.database}__{label}", sql_text(f"{self.location}/_{label}")
             session = self.spark.newSession()
-            session.catalog.setCurrentDatabase(self.database)
             for setting in _VIEW_SETTINGS:
                 session.conf.set(setting, self.spark.conf.get(setting))
-            for function in functions:
-                function.register(session, temporary=False)
+            session.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(home)} LOCATION {location}")
+            session.catalog.setCurrentDatabase(home)
+            with self.folder.lock:
+                for function in functions:
+                    function.register(session, temporary=False)
         session.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
     def _enter_in_catalog(self) -> None:
@@ -111,50 +134,9 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         if names:
             self.spark.sql(f"ALTER DATABASE {database} SET LOCATION {sql_text(self.location)}")
-
-
-class Environment:
-    """A database of views, such as 'prod' or 'dev', each pointing at one table of a warehouse.
-
-    Pointing a view at another version of a table promotes it, and pointing it back rolls back.
-    Either is a single catalog change that moves no rows.
-    """
-
-    _TARGET_PROPERTY = "tablewright.target"
-
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.warehouse = warehouse
-        self.name = name
-        self.database = f"{warehouse.database}__{plain_name(name)}"
-        location = sql_text(f"{warehouse.location}/_environments/{plain_name(name)}")
-        self._sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {location}")
-
-    def publish(self, view: str, target: str) -> None:
-        """Show a table or view of the warehouse under a name."""
-        self._sql(
-            f"CREATE OR REPLACE VIEW {self._qualified(view)} "
-            f"TBLPROPERTIES ('{self._TARGET_PROPERTY}' = {sql_text(target)}) "
-            f"AS {self.warehouse.select(target)}"
-        )
-
-    def withdraw(self, view: str) -> None:
-        """Stop showing a name. The table behind it stays."""
-        self._sql(f"DROP VIEW IF EXISTS {self._qualified(view)}")
-
-    def shows(self, view: str) -> bool:
-        """Whether a name is published."""
-        return self.warehouse.spark.catalog.tableExists(self._qualified(view))
-
-    def target_of(self, view: str) -> str:
-        """The name of the table that a view points at."""
-        shown = self._sql(f"SHOW TBLPROPERTIES {self._qualified(view)} ('{self._TARGET_PROPERTY}')")
-        return shown.first()["value"]
-
-    def read(self, view: str) -> DataFrame:
-        return self.warehouse.spark.table(self._qualified(view))
-
-    def _qualified(self, view: str) -> str:
-        return f"{quoted(self.database)}.{quoted(view)}"
-
-    def _sql(self, statement: str) -> DataFrame:
-        return self.warehouse.spark.sql(statement)
+        views = {name: self.folder.read(f"{_VIEWS}/{name}") for name in self.folder.names(_VIEWS)}
+        for name, view in sorted(views.items(), key=lambda pair: pair[1]["place"]):
+            try:
+                self._define_view(name, view["query"], [SqlFunction(*f) for f in view["functions"]])
+            except AnalysisException as error:
+                logger.warning("The view %s is left out until its model runs: %s", name, error)

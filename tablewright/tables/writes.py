@@ -18,7 +18,7 @@ from tablewright.operators import maintenance
 from tablewright.operators.columns import conform
 from tablewright.operators.maintenance import Key, Merge
 from tablewright.operators.rows import Order
-from tablewright.periods import Period
+from tablewright.periods import Periods, as_periods
 from tablewright.session import cached, checkpoint_and_test
 from tablewright.tables.batches import finish_interrupted, rewrite_and_add
 from tablewright.tables.table import Placement, Table, writing
@@ -51,19 +51,23 @@ def _key_fixes_partition(table: Table, key: Key) -> bool:
     return set(table.layout.partitioning_columns) <= names
 
 
-def overwrite_range(table: Table, batch: DataFrame, period: Period) -> None:
-    """Replace exactly one period, also where the batch has no rows.
+def overwrite_range(table: Table, batch: DataFrame, period: Periods) -> None:
+    """Replace exactly one period or several, also where the batch has no rows, in one write.
 
-    Batch rows outside the period are dropped. Stored rows outside it, or with a null time, stay.
-    Only the partitions in which such rows can lie, at the two ends of the period, are read.
+    Batch rows outside the periods are dropped. Stored rows outside them, or with a null time, stay.
+    Only the partitions in which such rows can lie, at the two ends of each period, are read.
     """
-    time, batch = table.time_column, table.matched(batch)
-    if period.is_empty:
+    time, batch, periods = table.time_column, table.matched(batch), as_periods(period)
+    if not periods:
         return
-    in_period = time.claimed_by(period, batch.schema)
-    reached = table.layout.reached_by(period, batch.schema, table.partitions())
-    straddling = table.read_partitions(table.layout.straddling(period, batch.schema, reached))
-    table.rewrite(maintenance.replace_where(straddling, batch, in_period), reached)
+    layout, schema, stored = table.layout, batch.schema, table.partitions()
+    reached, straddling = set(), set()
+    for part in periods:
+        own = layout.reached_by(part, schema, stored)
+        reached |= own
+        straddling |= layout.straddling(part, schema, own)
+    edges, is_replaced = table.read_partitions(straddling), time.claimed_by(periods, schema)
+    table.rewrite(maintenance.replace_where(edges, batch, is_replaced), reached)
 
 
 def overwrite_partitions(table: Table, batch: DataFrame) -> None:

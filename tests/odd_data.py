@@ -97,6 +97,12 @@ ODDITIES = {
         },
     ),
     "interval_log": Oddities("id", {"created_ts": ["-5"], "start_ts": ["end_ts", "start_ts + 1"]}),
+    "orders": Oddities("o_orderkey", {"o_custkey": ["NULL"]}),
+    "lineitem": Oddities(
+        "l_orderkey, l_linenumber",
+        {"l_orderkey": ["-1", "7"], "l_discount": ["NULL", "2"], "l_shipdate": ["NULL"]},
+        may_repeat=True,
+    ),
 }
 
 

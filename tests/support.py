@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tablewright import Table
-from tablewright.jobs.datasets import SCHEMAS
+from tablewright import Model, Project, Table
 
 
 def day(number: int) -> date:
@@ -46,6 +45,11 @@ def data_files(table: Table) -> set[str]:
     return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}
 
 
+def changed_in_place(project: Project, model: Model) -> Project:
+    """A project in which a changed model goes on in the table that it had."""
+    return project.with_models(model).with_tables(project.table_names)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text; after an action on ``rows``, the final one."""
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -54,10 +58,9 @@ def plan_of(rows: DataFrame) -> str:
 def run_duckdb(sql: str, data_dir: str) -> pa.Table:
     """Run SQL with the raw tables of a folder as views."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -9,7 +9,7 @@ from tablewright.errors import AuditError, RunError
 from tablewright.operators.history import ByColumn
 from tablewright.operators.maintenance import Merge, WhenMatched, adding
 from tablewright.plans import Append, Custom, Full, History, Partitions, TimeRange, UniqueKey
-from tests.support import at, bag, data_files, day
+from tests.support import at, bag, changed_in_place, data_files, day
 
 KINDS = {
     "full": Full(),
@@ -65,7 +65,8 @@ def test_a_blocked_batch_does_not_migrate_the_table(project, kind, columns):
     plan = project(copy_of_events(KINDS[kind]))
     plan.run(at(2))
     before = state_of(plan.table("copy"))
-    changed = project(copy_of_events(KINDS[kind], columns, audits=[audits.not_null("v")]))
+    guarded = copy_of_events(KINDS[kind], columns, audits=[audits.not_null("v")])
+    changed = changed_in_place(plan, guarded)
     with pytest.raises(AuditError):
         changed.load("copy", Period(at(2), at(3)))
     assert state_of(plan.table("copy")) == before
@@ -75,8 +76,9 @@ def test_a_batch_that_fails_to_compute_does_not_migrate_the_table(project):
     plan = project(copy_of_events(Full()))
     plan.run(at(2))
     before = state_of(plan.table("copy"))
+    failing = copy_of_events(Full(), "d, k, string(raise_error('on purpose')) v")
     with pytest.raises(RunError, match="on purpose"):
-        project(copy_of_events(Full(), "d, k, string(raise_error('on purpose')) v")).run(at(3))
+        changed_in_place(plan, failing).run(at(3))
     assert state_of(plan.table("copy")) == before
 
 
@@ -121,7 +123,7 @@ def test_stored_models_are_audited_without_being_loaded(project):
     plan = project(copy_of_events(TimeRange("d"), audits=[known]), keys)
     plan.run(at(3))
     before = state_of(plan.table("copy"))
-    broken = plan.with_models(replace(keys, query="SELECT raise_error('not to be run') AS k"))
+    broken = changed_in_place(plan, replace(keys, query="SELECT raise_error('not to be run') AS k"))
     inspection = broken.audit(Period.of(day(2), day(2)))
     counts = {name: (r.row_count, r.violations) for name, r in inspection.results.items()}
     assert counts == {"copy": (1, {"foreign_key": 1}), "keys": (1, {"not_null": 0})}

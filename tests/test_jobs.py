@@ -41,7 +41,7 @@ def test_a_stopped_restaurant_run_resumes(spark, data_dir, tmp_path, monkeypatch
 
     def write_then_stop(kind, table, batch, run):
         real_write(kind, table, batch, run)
-        if table.name == "order_lines" and run.period.start.month == 3:
+        if table.name.startswith("order_lines__") and run.period.start.month == 3:
             raise OSError("made to stop")
 
     with monkeypatch.context() as patch:
@@ -61,8 +61,8 @@ def test_a_stopped_restaurant_run_resumes(spark, data_dir, tmp_path, monkeypatch
     assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == written
 
 
-def test_only_the_estimate_has_no_sql():
-    assert set(JOBS) - set(STATED) == {"approx_distinct_metric"}
+def test_only_the_estimate_and_the_unicode_keys_have_no_sql():
+    assert set(JOBS) - set(STATED) == {"approx_distinct_metric", "python_function_name_keys"}
 
 
 def test_distinct_estimates_are_within_five_percent(spark, data_dir):

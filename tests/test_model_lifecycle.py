@@ -132,7 +132,8 @@ def test_a_rollout_rebuilds_what_a_change_affects_and_spares_production(project,
 def test_nothing_is_promoted_while_a_day_is_missing(project, warehouse):
     live, prod = project(daily("a")), Environment(warehouse, "prod")
     live.run(at(3), publish_to=prod)
-    rollout = Rollout(live, breaking=[daily("a", is_ready=lambda unit: unit.start != at(1))])
+    gated = daily("a", columns="d, v", is_ready=lambda unit: unit.start != at(1))
+    rollout = Rollout(live, breaking=[gated])
     with pytest.raises(ValueError, match="Not promoted"):
         rollout.promote(prod, at(3))
-    assert prod.target_of("a") == "a"
+    assert prod.target_of("a") == live.table_names["a"]

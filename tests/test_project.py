@@ -192,7 +192,7 @@ def test_history_kind_dates_versions_by_execution_time(project):
 def test_history_keeps_its_values_when_schema_changes_are_ignored(project):
     kind = History(ByColumn("k"), on_schema_change=IGNORE_ALL_CHANGES)
     for number, columns in enumerate(["1 k, 2 v", "1 k, 2 v, 3 added", "1 k"], start=2):
-        plan = project(Model("copy", f"SELECT {columns}", kind))
+        plan = project(Model("copy", f"SELECT {columns}", kind)).with_tables({"copy": "kept"})
         plan.run(at(number))
     assert bag(plan.read("copy").select("v", "valid_to")) == bag([(2, at(4)), (None, None)])
 
@@ -237,7 +237,7 @@ def test_pieces_of_any_kind_are_all_kept_under_the_declared_columns(project):
 def test_schema_changes_follow_the_kinds_policy(project):
     def run_with(columns, through, **options):
         sql = f"SELECT {columns} FROM {{events}}"
-        plan = project(Model("copy", sql, TimeRange("d", **options)))
+        plan = project(Model("copy", sql, TimeRange("d", **options))).with_tables({"copy": "kept"})
         plan.run(at(through))
         return plan.read("copy")
 
@@ -255,7 +255,7 @@ def test_a_view_stores_no_rows_and_follows_its_table(project):
     plan.run(at(2))
     plan.load("copy", Period(at(2), at(3)))
     assert values(plan.read("total"), "v") == [3]
-    assert plan.warehouse.definition("total") is None
+    assert plan.warehouse.definition(plan.table_names["total"]) is None
 
 
 def test_sql_models_get_the_times_of_their_batch(project):

@@ -71,7 +71,7 @@ def test_types_are_inferred_from_all_values(lines):
     assert dict(csv.parse_csv(files).dtypes) == {
         "i": "bigint",
         "r": "double",
-        "big": "double",
+        "big": "decimal(21,0)",
         "b": "boolean",
         "d": "string",
         "none": "string",

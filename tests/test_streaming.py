@@ -1,7 +1,10 @@
 """Streams against their batch results, across batch cuts, restarts and replays."""
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +17,7 @@ from tablewright.operators.maintenance import Merge
 from tablewright.periods import EPOCH
 from tablewright.streaming import TableSink
 from tablewright.tables import read_history
+from tablewright.tables.progress import Progress
 from tests.support import at, bag, data_files, day
 
 
@@ -21,9 +25,9 @@ from tests.support import at, bag, data_files, day
 def land(frame, tmp_path):
     """Adds one file to a landing folder and returns the folder."""
 
-    def add_file(schema, *rows):
-        frame(schema, *rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
-        return str(tmp_path / "landing")
+    def add_file(schema, *rows, folder="landing"):
+        frame(schema, *rows).coalesce(1).write.mode("append").parquet(str(tmp_path / folder))
+        return str(tmp_path / folder)
 
     return add_file
 
@@ -118,3 +122,72 @@ def test_a_query_that_cannot_stream_is_refreshed_on_arrival(spark, warehouse, la
     )
     sink.catch_up(streaming.read_files(spark, folder, "v INT"))
     assert bag(sink.table.read()) == bag([(5.0,)])
+
+
+def test_two_streams_pair_up_in_any_order_and_then_let_go(spark, warehouse, land, monkeypatch):
+    lefts, rights = "k INT, t TIMESTAMP_NTZ", "j INT, u TIMESTAMP_NTZ, v INT"
+    instant = timedelta(microseconds=1)
+    left = land(lefts, (1, at(5)), (2, at(5)), (None, at(5)), (1, at(20)), folder="left")
+    right = land(rights, (1, at(3) - instant, 1), (1, at(3), 2), (1, at(7), 4), folder="right")
+    pairs = streaming.join_streams(
+        streaming.read_files(spark, left, lefts),
+        streaming.read_files(spark, right, rights),
+        {"k": "j"},
+        times=("t", "u"),
+        within=timedelta(days=2),
+        spread=2,
+    ).drop("u")
+    sink = replace(streaming.totals_sink(warehouse.table("sums"), ["k", "t"]), state_partitions=2)
+    sink.catch_up(pairs)
+    assert bag(sink.table.read()) == bag([(1, at(5), 6)])
+
+    # The first rows tie with the last one of the batch before; key 3 comes before its partner.
+    late = [(2, at(7), 8), (2, at(7), 8), (None, at(7), 1), (1, at(7) + instant, 1)]
+    land(rights, *late, (1, at(21), 16), (3, at(29), 32), folder="right")
+    run_with_a_replay(monkeypatch, lambda: sink.catch_up(pairs))
+    land(lefts, (3, at(30)), folder="left")
+    query = sink.start(pairs, availableNow=True)
+    query.awaitTermination()
+    expected = [(1, at(5), 6), (2, at(5), 16), (1, at(20), 16), (3, at(30), 32)]
+    assert bag(sink.table.read()) == bag(expected)
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+
+
+def test_closed_days_survive_a_stop_and_are_not_read_again(warehouse, land, monkeypatch):
+    def follow(*days):
+        purchases = (("t", "p", "c", Decimal(1), at(n), None, None, at(n)) for n in days)
+        return streams.follow_open_sales(warehouse, land(SCHEMAS["purchases"], *purchases))
+
+    real_update = Progress.update
+
+    def update_then_stop(progress, **values):
+        real_update(progress, **values)
+        raise OSError("made to stop")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Progress, "update", update_then_stop)
+        with pytest.raises(StreamingQueryException, match="made to stop"):
+            follow(1, 1, 2, 4)
+    table = follow()
+    days = ["sale_date", "purchase_count", "is_closed"]
+    expected = [(day(1), 2, True), (day(2), 1, False), (day(4), 1, False)]
+    assert bag(table.read().select(*days)) == bag(expected)
+
+    # The closed day's file is corrupted on purpose, so that any read of it fails.
+    (closed,) = Path(urlparse(table.location).path).glob("sale_date=2024-01-01/part-*")
+    closed.write_bytes(b"unreadable")
+    later = follow(5).read().filter("sale_date > '2024-01-01'").select(*days)
+    assert bag(later) == bag([(day(2), 1, True), (day(4), 1, False), (day(5), 1, False)])
+
+
+def test_a_stop_between_storing_a_batch_and_refreshing_its_view(spark, warehouse, land):
+    def stop(rows):
+        raise OSError("made to stop")
+
+    stream = streaming.read_files(spark, land("v INT", (1,), (2,)), "v INT")
+    source, view = warehouse.table("source"), warehouse.table("view")
+    with pytest.raises(StreamingQueryException, match="made to stop"):
+        streaming.view_sink(source, view, stop).catch_up(stream)
+    assert source.exists and not view.exists
+    streaming.view_sink(source, view, lambda rows: rows.selectExpr("sum(v) v")).catch_up(stream)
+    assert bag(view.read()) == bag([(3,)])
