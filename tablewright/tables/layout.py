@@ -16,6 +16,7 @@ from tablewright.functions.canonical import canonical_value
 from tablewright.functions.times import EXACT_TIME_FORMATS
 from tablewright.operators.timerange import TimeColumn, in_any_period
 from tablewright.periods import Period, Periods, Unit
+from tablewright.tables.storage import MAX_BUCKETS
 
 Partition = str
 """A partition as the catalog lists it, such as ``event_date=2024-01-05``."""
@@ -27,9 +28,6 @@ NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
 WHOLE_TABLE_COLUMN = "whole_table"
 WHOLE_TABLE: Partition = f"{WHOLE_TABLE_COLUMN}=true"
 
-# The largest power of two within Spark's default limit.
-_MAX_BUCKETS = 65_536
-
 _READABLE_VALUE = r"\A[A-Za-z0-9][A-Za-z0-9_.-]{0,63}\z"
 
 # The options under which the text formats give back every value as it was written.
@@ -215,7 +213,7 @@ def bucket_count(*tables: DataFrame, bucket_bytes: int = 256 << 20) -> int:
     plans = (table._jdf.queryExecution().optimizedPlan() for table in tables)
     largest = max(int(str(plan.stats().sizeInBytes())) for plan in plans)
     cores = tables[0].sparkSession.sparkContext.defaultParallelism
-    return min(1 << (max(largest // bucket_bytes, cores, 2) - 1).bit_length(), _MAX_BUCKETS)
+    return min(1 << (max(largest // bucket_bytes, cores, 2) - 1).bit_length(), MAX_BUCKETS)
 
 
 def _folder_name(value: Column, data_type: T.DataType) -> Column:

@@ -7,11 +7,14 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The largest power of two within Spark's default limit.
+MAX_BUCKETS = 65_536
+
 
 class SharedFolder:
     """Reads and writes the small JSON documents that are kept beside the tables."""
@@ -76,15 +79,38 @@ class SharedFolder:
         context.rename(draft, path, options)
 
 
+class Buckets(NamedTuple):
+    """Spark's own buckets of a column, by which rows are joined and grouped without a shuffle."""
+
+    key: str
+    count: int
+
+
 class StagedRows:
     """Rows written to a new folder of their own, where no reader of any table sees them."""
 
-    def __init__(self, folder: SharedFolder, rows: DataFrame, partition_by: str | None = None):
+    def __init__(
+        self,
+        folder: SharedFolder,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        buckets: Buckets | None = None,
+    ):
+        name, spark = uuid.uuid4().hex, folder.spark
         self._folder = folder
-        self._own_path = folder.path(f"_staging/{uuid.uuid4().hex}")
+        self._own_path = folder.path(f"_staging/{name}")
         self.location: str = self._own_path.toString()
-        rows.write.parquet(self.location, mode="errorifexists", partitionBy=partition_by)
-        self.rows = folder.spark.read.schema(rows.schema).parquet(self.location)
+        if buckets is None:
+            rows.write.parquet(self.location, mode="errorifexists", partitionBy=partition_by)
+            self.rows = spark.read.schema(rows.schema).parquet(self.location)
+            return
+        # Only the catalog can tell a reader of buckets. A resolved plan no longer needs the entry.
+        entry = f"staged_{name}"
+        writer = rows.write.bucketBy(min(buckets.count, MAX_BUCKETS), buckets.key)
+        writer = writer.options(path=self.location, compression="zstd")
+        writer.saveAsTable(entry, "parquet", "errorifexists", partition_by)
+        self.rows = spark.table(entry)
+        spark.sql(f"DROP TABLE {entry}")
 
     def discard(self) -> None:
         """Remove the folder that this object created."""
