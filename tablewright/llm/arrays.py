@@ -85,20 +85,23 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def packed_array(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
-    """A ragged array as an Arrow column of little-endian 32-bit integers in binary."""
-    buffers = pa.array(4 * offsets, pa.int32()).buffers()[1], pa.py_buffer(values.astype("<u4"))
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, *buffers])
+def packed_array(offsets: np.ndarray, values: np.ndarray, item: str = "<u4") -> pa.BinaryArray:
+    """A ragged array as an Arrow column of binary, by default of little-endian 32-bit integers."""
+    bounds = pa.array(np.dtype(item).itemsize * offsets, pa.int32()).buffers()[1]
+    buffers = [None, bounds, pa.py_buffer(values.astype(item))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def unpacked(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def unpacked(
+    column: pa.Array | pa.ChunkedArray, item: str = "<u4"
+) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a :func:`packed_array`."""
     column = column.cast(pa.large_binary())
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
-    values = np.frombuffer(memoryview(data or b"")[bounds[0] : bounds[-1]], "<u4")
-    return values, (bounds - bounds[0]) // 4
+    values = np.frombuffer(memoryview(data or b"")[bounds[0] : bounds[-1]], item)
+    return values, (bounds - bounds[0]) // values.itemsize
 
 
 def runs_of(values: np.ndarray) -> np.ndarray:

@@ -1,9 +1,13 @@
 """BPE encoding and decoding as joins with a table of distinct words and a table of pieces.
 
-Texts are exploded by position and joined with a broadcast table of bounded size. The rows of a
-document stay together and in order, so they are put back together where they are, and only word
-counts are ever shuffled. A row costs far more than a lookup, so each row carries a short *run* of
-consecutive words or ids, and is joined once for each place in it.
+Spark splits the texts into words, and every distinct word is encoded exactly once. The *head* of
+that word table, its most used words, is broadcast. Joining it leaves a *draft* of each document,
+with a gap at the position of every other word. Those words, the *tail*, are joined by a shuffle and
+sent back to their drafts, which wait in a bucketed table. So no document is ever shuffled.
+
+In a broadcast join the rows of a document stay together and in order, so they are put back together
+where they are. A row costs far more than a lookup, so each row carries a short *run* of consecutive
+words or ids, and is joined once for each place in it.
 """
 
 from __future__ import annotations
@@ -13,54 +17,56 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.predicates import any_of
-from tablewright.llm.arrays import list_array, offsets_of, ranges
-from tablewright.llm.frames import bind, id_and_text, stored, then_releasing
-from tablewright.llm.text import chunks
-from tablewright.llm.tokenizer import ByteBpe, WordEncoder, count_words, split_words
-
-MAX_TABLE_WORDS = 400_000
-MAX_TABLE_WORD_BYTES = 32
+from tablewright.llm.arrays import (
+    list_array,
+    offsets_of,
+    packed_array,
+    ranges,
+    slices_by_weight,
+    unpacked,
+)
+from tablewright.llm.frames import (
+    RELEASE_SHUFFLES,
+    bind,
+    id_and_text,
+    most_used,
+    release_memory,
+    scratch_tables,
+    stored,
+    stored_in_buckets,
+    then_releasing,
+)
+from tablewright.llm.text import CHUNK_BYTES
+from tablewright.llm.tokenizer import ByteBpe, WordEncoder, split_words
+from tablewright.session import parallelism, session_settings
+
+HEAD_WORDS = 400_000
+HEAD_WORD_BYTES = 32
+HEAD_SAMPLE_BYTES = 100 << 20
+BLOCK_IDS = 4_000_000
+"""About how many ids the drafts have whose gaps one task fills at a time."""
 
 _RUN_WORDS, _RUN_IDS = 8, 16
 _RUNS_AT_ONCE = 30_000
-_GAP = -1
-"""Stands for the ids of a word that the table lacks."""
-
-
-def word_table(docs: DataFrame, tokenizer: ByteBpe, max_words: int = MAX_TABLE_WORDS) -> DataFrame:
-    """The distinct words of all documents, each encoded once: ``word``, ``uses`` and ``ids``.
-
-    So that the table can be broadcast for a corpus of any size, it holds only words of up to 32
-    bytes, and only as many of the most frequent as stay within ``max_words``.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (count_words(batch["text"]) for batch in chunks(batches, 2 << 20))
+_BUCKET_BYTES = 24 << 20
 
-    counts = stored(
-        id_and_text(docs)
-        .mapInArrow(then_releasing(count), "word STRING, uses BIGINT")
-        .filter(F.octet_length("word") <= MAX_TABLE_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.sum("uses").alias("uses"))
-    )
 
-    # A corpus of n words has at most the square root of 2n different counts.
-    spectrum = counts.groupBy("uses").count().toArrow().sort_by([("uses", "descending")])
-    left_out = spectrum["uses"].to_numpy()[np.cumsum(spectrum["count"].to_numpy()) > max_words]
+def word_table(words: DataFrame, tokenizer: ByteBpe, packed: bool = False) -> DataFrame:
+    """Each distinct ``word`` of some rows, encoded once: its ``ids`` as a list, or else packed."""
 
-    def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(tokenizer)
-        for batch in batches:
-            yield batch.append_column("ids", encoder.encode_new(batch["word"]))
+        for ids in map(encoder.encode_new, batches):
+            parts = ids.offsets.to_numpy(), ids.values.to_numpy()
+            yield packed_array(*parts, tokenizer.id_type) if packed else ids
 
-    frequent = counts.filter(F.col("uses") > int(left_out.max(initial=0)))
-    columns = "word STRING, uses BIGINT, ids ARRAY<INT>"
-    return stored(frequent.mapInArrow(then_releasing(add_ids), columns))
+    ids_of = F.arrow_udf(encode_each, "BINARY" if packed else "ARRAY<INT>")
+    return words.select("word").distinct().withColumn("ids", ids_of("word"))
 
 
 def piece_table(spark: SparkSession, tokenizer: ByteBpe) -> DataFrame:
@@ -72,47 +78,45 @@ def piece_table(spark: SparkSession, tokenizer: ByteBpe) -> DataFrame:
     return stored(spark.createDataFrame(pa.table({"id": ids, "piece": tokenizer.pieces})))
 
 
-def encode(docs: DataFrame, tokenizer: ByteBpe, max_words: int = MAX_TABLE_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: ByteBpe, head_words: int = HEAD_WORDS, block_ids: int = BLOCK_IDS
+) -> DataFrame:
     """Per row: ``doc_id``, the ``ids`` of its whole text, and those ``packed`` as 32-bit integers.
 
-    No special tokens are added, and ``packed`` is little-endian. A word too rare or too long for
-    the :func:`word_table` is encoded by the task that meets it, so ``max_words`` never changes the
-    result. A null or empty text has no ids. Rows are independent: ``doc_id`` may be null or repeat.
+    No special tokens are added, and ``packed`` is little-endian. The head of the word table is the
+    ``head_words`` of up to 32 bytes that a sample of the texts uses most, a hash deciding ties. It
+    only decides by which join a word gets its ids, and like ``block_ids`` changes no result.
+
+    A null or empty text has no ids. Rows are independent, so ``doc_id`` may be null or repeat.
+    Other columns are ignored, and an empty table gives an empty one.
     """
+    spark, texts = docs.sparkSession, id_and_text(docs)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    buckets = max(size // _BUCKET_BYTES, min(parallelism(spark), size // CHUNK_BYTES), 1)
+    with session_settings(spark, RELEASE_SHUFFLES):
+        head = _head(texts.sample(min(HEAD_SAMPLE_BYTES / size, 1.0), 0), tokenizer, head_words)
+        drafts = stored_in_buckets(_drafts(texts, head, tokenizer, block_ids), "block", buckets)
+        # A block asks for a word once, so that not even the commonest long word is a hot key.
+        asked = drafts.select("block", F.explode("tail").alias("word")).distinct()
+        answers = stored(asked.join(word_table(asked, tokenizer, packed=True), "word"))
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
-        for runs, bounds in _whole_documents(batches):
-            joined = runs["ids"].values.to_numpy()
-            rare = encoder.encode_words(runs["rare_words"].flatten().drop_null())
-            widths = np.ones(len(joined), np.int32)
-            widths[joined == _GAP] = np.diff(rare.offsets)
-            ids = np.repeat(joined, widths)
-            ids[ids == _GAP] = rare.values.to_numpy()
-            offsets = offsets_of(widths)[runs["ids"].offsets.to_numpy()[bounds]]
-            packed = [own.tobytes() for own in np.split(ids.astype("<u4"), offsets[1:-1])]
-            documents = _carried(runs, bounds).append_column("ids", list_array(offsets, ids))
-            yield documents.append_column("packed", pa.array(packed))
-
-    runs = _runs(id_and_text(docs), split_words(F.col("text")), _RUN_WORDS, ["doc_id"])
-    table = word_table(docs, tokenizer, max_words).select("word", "ids")
-    runs, words, found = _join_each_place(runs, table, _RUN_WORDS)
-    are_rare = [word.isNotNull() & ids.isNull() for word, ids in zip(words, found)]
-    gaps = [F.when(is_rare, F.array(F.lit(_GAP))).otherwise(F.array()) for is_rare in are_rare]
-    joined = runs.select(
-        "position",
-        "carried",
-        F.concat(*map(F.coalesce, found, gaps)).alias("ids"),
-        F.when(any_of(*are_rare), F.array(*map(F.when, are_rare, words))).alias("rare_words"),
-    )
-    return joined.mapInArrow(assemble, "doc_id BIGINT, ids ARRAY<INT>, packed BINARY")
+    id_type, gap = tokenizer.id_type, len(tokenizer.pieces)
+
+    def fill(block: pa.Table, tail: pa.Table) -> pa.Table:
+        filled = pa.Table.from_batches(list(_fill_gaps(block, tail, id_type, gap)))
+        release_memory()
+        return filled
+
+    together = drafts.groupBy("block").cogroup(answers.groupBy("block"))
+    return together.applyInArrow(fill, "doc_id BIGINT, ids ARRAY<INT>, packed BINARY")
 
 
 def decode(encoded: DataFrame, tokenizer: ByteBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Per row: the columns ``keep``, and the ``text`` that its ``ids`` spell, special ones too.
 
     A null list is empty, and an id that is null or outside the vocabulary spells nothing. Bytes
-    that are not UTF-8, as when a list ends inside a character, become U+FFFD.
+    that are not UTF-8, as when a list ends inside a character, become U+FFFD. Rows are independent,
+    other columns are ignored, and an empty table gives an empty one.
     """
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,6 +133,64 @@ def decode(encoded: DataFrame, tokenizer: ByteBpe, keep: Sequence[str] = ("doc_i
     return runs.select("position", "carried", spelled).mapInArrow(assemble, schema)
 
 
+def _head(sample: DataFrame, tokenizer: ByteBpe, limit: int) -> DataFrame:
+    words = sample.select(F.explode(split_words(F.col("text"))).alias("word"))
+    short = words.filter(F.octet_length("word") <= HEAD_WORD_BYTES)
+    with scratch_tables() as store:
+        chosen = most_used(store(short.groupBy("word").agg(F.count("*").alias("uses"))), limit)
+        tasks = min(sample.sparkSession.sparkContext.defaultParallelism, limit // 50_000 + 1)
+        return stored(word_table(chosen.repartition(tasks, "word"), tokenizer))
+
+
+def _drafts(texts: DataFrame, head: DataFrame, tokenizer: ByteBpe, block_ids: int) -> DataFrame:
+    """Per text: its ``block``, its packed ids with gaps as ``draft``, and the gaps' words."""
+    id_type, gap = tokenizer.id_type, len(tokenizer.pieces)
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_block, written = TaskContext.get().partitionId() << 32, 0
+        for runs, bounds in _whole_documents(batches):
+            ids, offsets = runs["ids"].values.to_numpy(), runs["ids"].offsets.to_numpy()[bounds]
+            gaps = np.searchsorted(np.flatnonzero(ids == gap), offsets)
+            yield pa.record_batch(
+                {
+                    "block": first_block + (offsets[:-1].astype(np.int64) + written) // block_ids,
+                    "doc_id": _carried(runs, bounds)["doc_id"],
+                    "draft": packed_array(offsets, ids, id_type),
+                    "tail": list_array(gaps, runs["tail"].flatten().drop_null()),
+                }
+            )
+            written += len(ids)
+
+    runs = _runs(texts, split_words(F.col("text")), _RUN_WORDS, ["doc_id"])
+    runs, words, found = _join_each_place(runs, head, _RUN_WORDS)
+    in_tail = [word.isNotNull() & ids.isNull() for word, ids in zip(words, found)]
+    gaps = [F.when(own, F.array(F.lit(gap))).otherwise(F.array()) for own in in_tail]
+    joined = runs.select(
+        "position",
+        "carried",
+        F.concat(*map(F.coalesce, found, gaps)).alias("ids"),
+        F.when(any_of(*in_tail), F.array(*map(F.when, in_tail, words))).alias("tail"),
+    )
+    columns = "block BIGINT, doc_id BIGINT, draft BINARY, tail ARRAY<STRING>"
+    return joined.mapInArrow(then_releasing(assemble), columns)
+
+
+def _fill_gaps(block: pa.Table, tail: pa.Table, id_type: str, gap: int) -> Iterator[pa.RecordBatch]:
+    """A block's documents, with the ids of each tail word at the position of its gap."""
+    (drafts,), known = block.combine_chunks().to_batches(), tail["ids"].combine_chunks()
+    places = pc.index_in(drafts["tail"].flatten(), tail["word"].combine_chunks()).to_numpy()
+    firsts = offsets_of(pc.list_value_length(drafts["tail"]).to_numpy())
+    for part in slices_by_weight(pc.binary_length(drafts["draft"]).to_numpy(), CHUNK_BYTES):
+        drafted, bounds = unpacked(drafts["draft"][part], id_type)
+        added, cuts = unpacked(known.take(places[firsts[part.start] : firsts[part.stop]]), id_type)
+        widths = np.ones(len(drafted), np.int32)
+        widths[drafted == gap] = np.diff(cuts)
+        ids, offsets = np.repeat(drafted, widths).astype(np.int32), offsets_of(widths)[bounds]
+        ids[ids == gap] = added
+        encoded = {"ids": list_array(offsets, ids), "packed": packed_array(offsets, ids)}
+        yield pa.record_batch({"doc_id": drafts["doc_id"][part], **encoded})
+
+
 def _runs(rows: DataFrame, items: Column, width: int, carry: Sequence[str]) -> DataFrame:
     """One or more ``run`` of items per row, by ``position``. The first has ``carried`` columns."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -12,13 +13,17 @@ from pyspark.sql import functions as F
 from tablewright.expressions import Expression, as_column
 from tablewright.llm.text import text_slices
 from tablewright.session import shared_folder
-from tablewright.tables.storage import SharedFolder, StagedRows
+from tablewright.tables.storage import Buckets, SharedFolder, StagedRows
 
 MAX_BROADCAST_BYTES = 16 << 20
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+"""The setting under which Spark frees a query's shuffle files as soon as its result is stored."""
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 Store = Callable[..., DataFrame]
 
+_owner: ContextVar[ExitStack | None] = ContextVar("owner of stored rows", default=None)
+
 
 def whole_text(text: Expression = "text") -> Column:
     """A text as tasks expect it: null is empty, and a byte that is not UTF-8 is U+FFFD."""
@@ -117,14 +122,48 @@ def most_used(counts: DataFrame, limit: int) -> DataFrame:
     return counts.orderBy(uses.desc(), draw).limit(limit)
 
 
-def _stage(rows: DataFrame, partition_by: str | None = None) -> StagedRows:
+def _stage(
+    rows: DataFrame, partition_by: str | None = None, buckets: Buckets | None = None
+) -> StagedRows:
     spark = rows.sparkSession
-    return StagedRows(SharedFolder(spark, shared_folder(spark)), rows, partition_by)
+    return StagedRows(SharedFolder(spark, shared_folder(spark)), rows, partition_by, buckets)
+
+
+def _owned(staged: StagedRows) -> DataFrame:
+    if (owner := _owner.get()) is not None:
+        owner.callback(staged.discard)
+    return staged.rows
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once, as Parquet in the shared checkpoint folder, and read them from there."""
-    return _stage(rows).rows
+    return _owned(_stage(rows, partition_by))
+
+
+def stored_in_buckets(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Like :func:`stored`, for rows that are grouped by a key later, and then need no shuffle.
+
+    A task writes a file for each bucket that it has rows for, so it should hold few keys.
+    """
+    return _owned(_stage(rows, buckets=Buckets(key, count)))
+
+
+@contextmanager
+def owning_stored_rows() -> Iterator[ExitStack]:
+    """Take charge of all that operators store during a block.
+
+    Their results are lazy and read those tables, so only the caller knows when they have served.
+    They are removed when the yielded stack is closed, or at once if the block fails.
+    """
+    owner = ExitStack()
+    earlier = _owner.set(owner)
+    try:
+        yield owner
+    except BaseException:
+        owner.close()
+        raise
+    finally:
+        _owner.reset(earlier)
 
 
 @contextmanager

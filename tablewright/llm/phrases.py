@@ -33,6 +33,7 @@ from tablewright.llm.arrays import (
     unpacked,
 )
 from tablewright.llm.frames import (
+    RELEASE_SHUFFLES,
     release_memory,
     scratch_tables,
     stored,
@@ -51,8 +52,6 @@ _BREAKS = ".,;:!?\n\v\f\r"
 _KEYS_AT_ONCE = 1 << 20
 _BLOCKS_PER_TASK = 4
 _WEIGH, _SUMMARIZE, _ANSWER = range(3)
-# The keys are the largest shuffle, and of no use once the survivors are stored.
-_RELEASE_SHUFFLE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def count_frequent_phrases(
@@ -97,7 +96,8 @@ def count_frequent_phrases(
             .sortWithinPartitions("bucket", "turn")
         )
         sift = then_releasing(partial(_sift, min_count=min_count))
-        with session_settings(spark, _RELEASE_SHUFFLE):
+        # The keys are the largest shuffle, and of no use once the survivors are stored.
+        with session_settings(spark, RELEASE_SHUFFLES):
             survivors = store(turns.mapInArrow(sift, "bucket BIGINT, block BIGINT, keys BINARY"))
         return stored(
             corpus.repartition(tasks, "block")

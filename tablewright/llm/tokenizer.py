@@ -43,13 +43,6 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def count_words(column: pa.Array) -> pa.RecordBatch:
-    """The ``uses`` of each distinct ``word`` in some texts."""
-    texts = Texts(column)
-    words, uses = _between(texts, _cuts(texts)).value_counts().flatten()
-    return pa.record_batch({"word": words, "uses": uses})
-
-
 class ByteBpe:
     """The definition of a tokenizer, read where the job is planned and sent along to its tasks."""
 
@@ -79,6 +72,8 @@ class ByteBpe:
         } | {number: content.encode() for number, content in added.items()}
         self.pieces = pa.array([pieces.get(number, b"") for number in range(max(pieces) + 1)])
         """The bytes that each id stands for."""
+        self.id_type = "<u2" if len(self.pieces) < 1 << 16 else "<u4"
+        """The narrowest NumPy type that holds every id and one number more."""
 
 
 class WordEncoder:

@@ -44,20 +44,34 @@ def test_words_encode_as_whole_texts_do(encoder, ids_of, texts):
     assert encoder.encode_texts(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
 
 
-@pytest.mark.parametrize("max_words", [0, 20, 100_000])
-def test_a_round_trip_is_exact_whatever_the_table_holds(docs, tokenizer, ids_of, max_words):
-    rows = [*enumerate([*ODD_TEXTS, "long text, " * 100_000]), (None, "no id"), (4, ODD_TEXTS[4])]
-    decoded = bpe.decode(
-        bpe.encode(docs(*rows), tokenizer, max_words), tokenizer, ["doc_id", "ids"]
-    )
+@pytest.mark.parametrize(("head_words", "block_ids"), [(0, 10**6), (20, 500), (100_000, 10**6)])
+def test_a_round_trip_is_exact_whatever_the_head_holds(
+    docs, tokenizer, ids_of, head_words, block_ids
+):
+    rows = [*enumerate([*ODD_TEXTS, "long text, " * 200_000]), (None, "no id"), (4, ODD_TEXTS[4])]
+    encoded = bpe.encode(docs(*rows), tokenizer, head_words, block_ids)
+    decoded = bpe.decode(encoded, tokenizer, ["doc_id", "ids"])
+    # The one exchange is that of the tail's ids, on their way to the drafts.
+    assert plan_of(decoded).count("Exchange hashpartitioning") == 1
+    assert "Bucketed: true" in plan_of(decoded)
     found = bag((doc_id, tuple(ids), text) for doc_id, ids, text in decoded.collect())
     assert found == bag((doc_id, tuple(ids_of(text)), text or "") for doc_id, text in rows)
-    assert "Exchange hashpartitioning" not in plan_of(decoded)
 
 
-def test_the_word_table_keeps_the_most_frequent_words_within_its_bound(docs, tokenizer, ids_of):
-    table = bpe.word_table(docs((1, " a a a b b c d")), tokenizer, max_words=3)
-    assert sorted(table.collect()) == [(" a", 3, ids_of(" a")), (" b", 2, ids_of(" b"))]
+def test_every_distinct_word_is_encoded_exactly_once(docs, tokenizer, monkeypatch):
+    tables, word_table = [], bpe.word_table
+
+    def watched(*arguments, **options):
+        table = word_table(*arguments, **options)
+        tables.append([row.word for row in table.collect()])
+        return table
+
+    monkeypatch.setattr(bpe, "word_table", watched)
+    words = [" a", " b", " c", " d", " " + "long" * 20]
+    corpus = docs(*((n, "".join(words)) for n in range(6))).repartition(3)
+    bpe.encode(corpus, tokenizer, head_words=3, block_ids=4)
+    head, tail = tables
+    assert len(head) == 3 and sorted(head + tail) == words
 
 
 def test_odd_ids_decode_as_in_the_library(frame, tokenizer, library, ids_of):
