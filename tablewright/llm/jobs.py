@@ -18,7 +18,7 @@ from tablewright.jobs.datasets import table_path
 from tablewright.llm import bpe, extraction, language, licenses, toxicity, urls
 from tablewright.llm.collocations import mine_collocations
 from tablewright.llm.decontamination import find_benchmark_items
-from tablewright.llm.frames import whole_text
+from tablewright.llm.frames import stored, whole_text
 from tablewright.llm.likelihood import score_likelihood, train_text_model
 from tablewright.llm.near_duplicates import group_near_duplicates
 from tablewright.llm.quality import apply_quality_rules
@@ -72,8 +72,8 @@ def expected_sql(name: str) -> str:
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+def _fold(folds: int, key: str = "doc_id") -> Column:
+    return F.crc32(F.col(key).cast("string")) % folds
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,16 +171,17 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site rules, or else by mined combinations of tokens.
 
     The corpus has no labelled URLs. Those that a site rule blocks or whose host has an unwanted
-    word are labelled as blocked, and all others as allowed.
+    word are labelled as blocked, and all others as allowed. A fifth of the pages is held out, so
+    their ``label`` tells how well the mined rules carry over to pages that they never saw.
     """
-    pages = read_corpus(spark, data_dir, "pages")
     site_rules = literal_rows(spark, SITE_RULES, "host STRING, path STRING, verdict STRING")
     unwanted = F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS])
     is_unwanted = F.arrays_overlap(urls.url_tokens(F.col("url")), unwanted)
-    labelled = urls.judge_urls(pages, site_rules).select(
-        "url", F.when(is_unwanted, urls.BLOCK).otherwise(F.col("verdict")).alias("verdict")
-    )
-    return urls.judge_urls(pages, site_rules, urls.mine_block_rules(labelled)).drop("url")
+    label = F.coalesce(F.when(is_unwanted, urls.BLOCK), "verdict", F.lit(urls.ALLOW))
+    by_site = urls.apply_site_rules(read_corpus(spark, data_dir, "pages"), site_rules)
+    by_site = stored(by_site.withColumns({"label": label, "held_out": _fold(5, "page_id") == 0}))
+    labelled = by_site.filter("NOT held_out").selectExpr("url", "label AS verdict")
+    return urls.apply_block_rules(by_site, urls.mine_block_rules(labelled)).drop("url")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import string
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.frames import broadcast_if_small, scratch_tables, stored
+from tablewright.llm.frames import Store, broadcast_if_small, scratch_tables, stored
 from tablewright.operators.joins import lookup
 from tablewright.operators.rows import no_rows
 
 ALLOW, BLOCK = "allow", "block"
 
+_SITE = "site:"
 _RULES = "antecedent ARRAY<STRING>, rarest STRING, support DOUBLE, confidence DOUBLE"
 
 
@@ -32,14 +34,15 @@ def _part(url: Column, pattern: str) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct words of a URL, each marked with its part, such as ``host:casino``."""
+    """The distinct words of a URL by part, as in ``host:casino``, and ``site:`` its whole host."""
     parts = {"host": host_of(url), "path": path_of(url), "query": _part(url, "://[^?#]*([^#]*)")}
 
     def words(name: str) -> Column:
         found = F.regexp_extract_all(F.lower(parts[name]), F.lit(r"\p{L}+"), 0)
         return F.transform(found, lambda word: F.concat(F.lit(f"{name}:"), word))
 
-    return F.array_distinct(F.concat(*map(words, parts)))
+    site = F.array_remove(F.array(F.concat(F.lit(_SITE), parts["host"])), _SITE)
+    return F.array_distinct(F.concat(site, *map(words, parts)))
 
 
 def mine_block_rules(
@@ -47,164 +50,150 @@ def mine_block_rules(
     min_support: float = 0.001,
     min_urls: int = 3,
     min_confidence: float = 0.95,
-    max_tokens: int = 10,
+    min_hosts: int = 3,
 ) -> DataFrame:
     """Combinations of tokens that imply a block, mined by FP-growth from ``url`` and ``verdict``.
 
     A rule is its sorted ``antecedent``, its ``rarest`` token, its ``support`` and ``confidence``.
-    It must cover ``min_urls`` blocked URLs and ``min_support`` of all. Rules that merely add tokens
-    to another rule are pruned. FP-growth lists every frequent subset of a URL's tokens, so if a URL
-    has more than ``max_tokens`` frequent ones, the rules are mined level by level instead. All
-    tokens count either way, and ``max_tokens`` does not affect the result.
+    It must cover ``min_urls`` blocked URLs and ``min_support`` of all. They must lie on
+    ``min_hosts`` hosts unless the rule names one site, so that the words of a single bad host
+    condemn no other. Rules that merely add tokens to another rule are pruned.
 
-    Repeated URLs count once, and are blocked if any label says so. Rows with a null are ignored.
+    FP-growth lists every frequent subset of a URL's tokens, so three exact steps keep its input
+    small: it sees only blocked URLs, not the tokens that are rules alone, and tokens that occur in
+    just the same URLs as one item. Confidence is then counted on all URLs.
+
+    Repeated URLs count once, and are blocked if any label says so. Rows with a null and other
+    columns are ignored, and an empty table gives no rules.
     """
+    is_confident = F.expr("try_divide(blocks, urls)") >= min_confidence
+    is_general = F.col("hosts") >= min_hosts
     with scratch_tables() as store:
         examples = store(
             labelled.select("url", (F.col("verdict") == BLOCK).alias("blocked"))
             .dropna()
             .groupBy("url")
-            .agg(F.bool_or("blocked").alias("blocked"))
+            .agg(F.when(F.bool_or("blocked"), host_of(F.col("url"))).alias("blocked_host"))
         )
-        total, blocked = examples.selectExpr("count(*)", "count_if(blocked)").first()
-        needed = max(min_support * total, min_urls, 1)
+        total, blocked = examples.selectExpr("count(*)", "count(blocked_host)").first()
+        needed = math.ceil(max(min_support * total, min_urls, 1))
         if blocked < needed:
             return no_rows(labelled.sparkSession, _RULES)
 
         uses = examples.withColumn("token", F.explode_outer(url_tokens(F.col("url"))))
-        frequent = store(
-            uses.groupBy("token")
-            .agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocks"))
-            .filter(F.col("blocks") >= needed)
-            .dropna()
-        )
+        # An item is named by its URLs, and the names of rare items sort first.
+        item = F.expr("format_string('%019d %x', count(*), bit_xor(xxhash64(url))) AS item")
+        counted = uses.dropna(subset="token").groupBy("token").agg(*_coverage(F.lit(1)), item)
+        tokens = store(counted.filter(F.col("blocks") >= needed))
+        is_rule = is_confident & (is_general | F.col("token").startswith(_SITE))
+        undecided = broadcast_if_small(tokens.filter(~is_rule).select("token", "urls", "item"))
         baskets = store(
-            uses.join(broadcast_if_small(frequent), "token", "left")
-            .groupBy("url", "blocked")
-            .agg(F.expr("sort_array(collect_list(if(blocks > 0, token, NULL))) AS tokens"))
-            .select("tokens", "blocked")
+            uses.join(undecided, "token", "left")
+            .groupBy("url", "blocked_host")
+            .agg(F.sort_array(F.collect_set("item")).alias("items"))
         )
-        if baskets.filter(F.size("tokens") > max_tokens).isEmpty():
-            mined = _rules_by_growth(baskets, total, needed, min_confidence)
-        else:
-            mined = _rules_by_level(baskets, total, needed, min_confidence, store)
+        itemsets = store(_frequent_itemsets(baskets, blocked, needed, store).filter(is_confident))
+        names_site = F.exists("spelled.token", lambda token: token.startswith(_SITE))
+        combined = _spelled_out(_without_extensions(itemsets, is_general), undecided)
+        alone = tokens.filter(is_rule).withColumn("spelled", F.array(F.struct("urls", "token")))
         rules = store(
-            mined.withColumn("token", F.explode("antecedent"))
-            .join(broadcast_if_small(frequent), "token")
-            .groupBy(F.sort_array("antecedent").alias("antecedent"), "support", "confidence")
-            .agg(F.min_by("token", F.struct("urls", "token")).alias("rarest"))
-            .select("antecedent", "rarest", "support", "confidence")
+            combined.filter(is_general | names_site)
+            .unionByName(alone.select(*combined.columns))
+            .selectExpr(
+                "sort_array(spelled.token) AS antecedent",
+                "array_min(spelled).token AS rarest",
+                f"blocks / {total} AS support",
+                "blocks / urls AS confidence",
+            )
         )
         implied = _with_fitting_rules(rules.selectExpr("antecedent AS tokens"), rules)
         redundant = implied.filter("tokens != antecedent").selectExpr("tokens AS antecedent")
         return stored(rules.join(redundant.distinct(), "antecedent", "left_anti"))
 
 
-def judge_urls(
-    pages: DataFrame, site_rules: DataFrame, block_rules: DataFrame | None = None
-) -> DataFrame:
-    """Per row: ``page_id``, ``url``, ``host``, ``path``, ``rule``, ``verdict`` and ``mined_rule``.
+def judge_urls(pages: DataFrame, site_rules: DataFrame, block_rules: DataFrame) -> DataFrame:
+    """:func:`apply_site_rules`, and :func:`apply_block_rules` for the URLs that those leave."""
+    return apply_block_rules(apply_site_rules(pages, site_rules), block_rules)
+
+
+def apply_site_rules(pages: DataFrame, site_rules: DataFrame) -> DataFrame:
+    """Per row: ``page_id``, ``url``, ``host``, ``path``, and ``rule`` and ``verdict`` or nulls.
 
     A site rule has a ``host``, a ``path`` and a ``verdict``. It fits that host and its subdomains
     where the URL's path starts with its own. The longest fitting rule decides, a block winning a
-    tie. Without one, the URL is blocked if it has all tokens of one of the mined ``block_rules``,
-    the most confident of which is ``mined_rule``.
+    tie. Site rules with a null are ignored.
 
-    A URL that is null or has no ``://`` has an empty host and path, and is allowed. Site rules with
-    a null are ignored.
+    A URL that is null or has no ``://`` has an empty host and path. Rows are independent, so ids
+    and URLs may repeat. Other columns are ignored, and an empty table gives an empty one.
     """
     addresses = pages.select("page_id", "url", F.coalesce("url", F.lit("")).alias("address"))
-    distinct, address = addresses.select("address").distinct(), F.col("address")
-    if block_rules is None:
-        block_rules = no_rows(pages.sparkSession, _RULES)
-    strength = F.struct("confidence", "support", "antecedent")
-    by_tokens = (
-        _with_fitting_rules(distinct.withColumn("tokens", url_tokens(address)), block_rules)
-        .groupBy("address")
-        .agg(F.max_by(F.array_join("antecedent", " "), strength).alias("mined_rule"))
-    )
-    judged = lookup(addresses, _site_verdicts(distinct, site_rules), "address")
-    mined_verdict = F.when(F.isnull("mined_rule"), ALLOW).otherwise(BLOCK)
-    return lookup(judged, by_tokens, {"url": "address"}).select(
-        "page_id",
-        "url",
-        host_of(address).alias("host"),
-        path_of(address).alias("path"),
-        "rule",
-        F.coalesce("verdict", mined_verdict).alias("verdict"),
-        "mined_rule",
-    )
+    verdicts, address = _site_verdicts(addresses.select("address"), site_rules), F.col("address")
+    parts = host_of(address).alias("host"), path_of(address).alias("path")
+    judged = lookup(addresses, verdicts, "address")
+    return judged.select("page_id", "url", *parts, "rule", "verdict")
 
 
-def _rules_by_growth(
-    baskets: DataFrame, total: int, needed: float, min_confidence: float
-) -> DataFrame:
-    label = F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(F.array())
-    # FP-growth rounds the support up to a count, which half a URL less leaves unchanged.
-    growth = FPGrowth(minSupport=(-(-needed // 1) - 0.5) / total, minConfidence=min_confidence)
-    model = growth.fit(baskets.select(F.concat("tokens", label).alias("items")))
-    return model.associationRules.filter(F.col("consequent")[0] == BLOCK)
-
+def apply_block_rules(judged: DataFrame, block_rules: DataFrame) -> DataFrame:
+    """Fill in the verdicts that :func:`apply_site_rules` left null, and add ``mined_rule``.
 
-def _rules_by_level(
-    baskets: DataFrame, total: int, needed: float, min_confidence: float, store: Store
-) -> DataFrame:
-    """Every rule that contains no other, by counting ever longer combinations of sorted tokens.
-
-    A combination grows on only while it is frequent, is no rule, and each of its tokens keeps out
-    an allowed URL. Without a token that does not, any longer one is as frequent and as confident.
+    A URL is blocked if it has all tokens of a mined rule, and else allowed. ``mined_rule`` is the
+    most confident such rule; a tie goes to the better supported, then to the first by its tokens.
     """
-    rules = no_rows(baskets.sparkSession, _RULES).drop("rarest")
-    stems = store(
-        baskets.groupBy(F.col("tokens").alias("endings"))
-        .agg(F.expr("count_if(blocked) AS blocks"), F.expr("count_if(NOT blocked) AS allows"))
-        .withColumn("basket", F.monotonically_increasing_id())
-        .withColumn("stem", F.array().cast("array<string>"))
+    urls = judged.select("url").distinct().withColumn("tokens", url_tokens(F.col("url")))
+    weakness = F.struct(-F.col("confidence"), -F.col("support"), "antecedent")
+    matches = (
+        _with_fitting_rules(urls, block_rules)
+        .groupBy("url")
+        .agg(F.min_by(F.array_join("antecedent", " "), weakness).alias("mined_rule"))
     )
-    is_rule = F.expr("try_divide(blocks, blocks + allows)") >= min_confidence
-    growing = None
-    while True:
-        uses = stems.select("*", F.explode("endings").alias("ending")).drop("endings")
-        uses = uses.withColumn("antecedent", F.expr("array_append(stem, ending)"))
-        counts = (
-            uses.groupBy("antecedent")
-            .agg(F.sum("blocks").alias("blocks"), F.sum("allows").alias("allows"))
-            .filter(F.col("blocks") >= needed)
-        )
-        counts = store(counts if growing is None else _narrower_than_parts(counts, growing))
-        rules = rules.union(
-            counts.filter(is_rule).selectExpr(
-                "antecedent", f"blocks / {total}", "blocks / (blocks + allows)"
-            )
-        )
-        growing = counts.filter(~is_rule)
-        if growing.isEmpty():
-            return rules
-        stems = store(
-            lookup(uses, broadcast_if_small(growing), "antecedent", "left_semi")
-            .groupBy("basket", "blocks", "allows", "stem")
-            .agg(F.sort_array(F.collect_list("ending")).alias("endings"))
-        )
-        stems = stems.select("*", F.posexplode("endings").alias("place", "token")).selectExpr(
-            "basket",
-            "blocks",
-            "allows",
-            "array_append(stem, token) AS stem",
-            "slice(endings, place + 2, size(endings)) AS endings",
-        )
+    mined = F.when(F.isnull("mined_rule"), ALLOW).otherwise(BLOCK)
+    return lookup(judged, matches, "url").withColumn("verdict", F.coalesce("verdict", mined))
+
+
+def _coverage(urls: Column) -> list[Column]:
+    """How many URLs some rows stand for, how many of those are blocked, and on how many hosts."""
+    return [
+        F.sum(urls).alias("urls"),
+        F.sum(F.when(F.isnotnull("blocked_host"), urls).otherwise(0)).alias("blocks"),
+        F.count_distinct("blocked_host").alias("hosts"),
+    ]
 
 
-def _narrower_than_parts(counts: DataFrame, shorter: DataFrame) -> DataFrame:
-    """The combinations that, less any one token, are among ``shorter`` with more allowed URLs."""
-    parts = F.expr("explode(transform(antecedent, token -> array_remove(antecedent, token)))")
-    known = shorter.selectExpr("antecedent AS part", "allows AS part_allows")
+def _frequent_itemsets(baskets: DataFrame, blocked: int, needed: int, store: Store) -> DataFrame:
+    """Each ``antecedent`` of several items that enough blocked URLs have, with its coverage."""
+    # FP-growth rounds the support up to a count, which half a URL less leaves unchanged.
+    growth = FPGrowth(minSupport=(needed - 0.5) / blocked)
+    found = growth.fit(baskets.filter("blocked_host IS NOT NULL")).freqItemsets
+    candidates = store(
+        found.filter("size(items) > 1").selectExpr(
+            "sort_array(items) AS antecedent", "array_min(items) AS rarest"
+        )
+    )
+    distinct = baskets.groupBy(F.col("items").alias("tokens"), "blocked_host").count()
+    fitting = _with_fitting_rules(distinct, candidates)
+    return fitting.groupBy("antecedent").agg(*_coverage(F.col("count")))
+
+
+def _without_extensions(itemsets: DataFrame, is_general: Column) -> DataFrame:
+    """Leave out early the bulk of redundant rules: those that are a general rule and one item."""
+    parts = F.expr("explode(transform(antecedent, item -> array_remove(antecedent, item))) AS part")
+    general = itemsets.filter(is_general).selectExpr("antecedent AS part")
+    extensions = itemsets.select("antecedent", parts).join(general, "part", "left_semi")
+    return itemsets.join(extensions, "antecedent", "left_anti")
+
+
+def _spelled_out(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:
+    """A row for each way to choose one token of every item: ``spelled``, with their counts."""
+    choices = tokens.groupBy("item").agg(F.expr("collect_list((urls, token)) AS choice"))
+    ways = """aggregate(
+        choices, array(slice(choices[0], 1, 0)),
+        (ways, choice) -> flatten(transform(ways, way -> transform(choice, t -> way || array(t))))
+    )"""
     return (
-        lookup(counts.withColumn("part", parts), known, "part", "inner")
-        .filter("allows < part_allows")
-        .groupBy(*counts.columns)
-        .agg(F.count("*").alias("parts"))
-        .filter("parts = size(antecedent)")
-        .drop("parts")
+        lookup(itemsets.withColumn("item", F.explode("antecedent")), choices, "item", "inner")
+        .groupBy(*itemsets.columns)
+        .agg(F.collect_list("choice").alias("choices"))
+        .selectExpr("urls", "blocks", "hosts", f"explode({ways}) AS spelled")
     )
 
 
