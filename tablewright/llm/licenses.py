@@ -1,8 +1,9 @@
 """Find license notices with ordered signature rules, in Spark SQL alone.
 
-A rule's regular expression runs only on documents that have its keyword. Where matches overlap,
-one that lies inside another is suppressed, and of those that still overlap the first by priority
-stays. So "GNU Lesser General Public License" does not also count as the General Public License.
+A rule's regular expression runs only on documents that have its keyword. The matches then take
+turns: first those that lie inside the fewest others, and among them by priority. A match stays
+unless it overlaps one that stayed before it, so a suppressed match suppresses nothing. That way
+"GNU Lesser General Public License" does not also count as the General Public License.
 """
 
 from __future__ import annotations
@@ -33,6 +34,11 @@ _SHORTHANDS = {
     "{nc}": "non ?commercial",
     "{sa}": "share ?alike",
     "{nd}": "no ?deriv(?:s|atives|ative works)",
+    "{grant}": (
+        "(?:[^ ]+ ){0,40}?(?:redistribution and use|permission (?:is hereby granted|to use)"
+        "|(?:licensed|released|available|distributed) under|governed by an? (?:bsd|mit|apache)"
+        "|is free software|spdx license)"
+    ),
 }
 
 
@@ -68,16 +74,14 @@ def scan_licenses(
     and a ``confidence``. Words end at any ASCII character but a letter or digit. ``labels`` are
     distinct and sorted, and the score is the highest confidence. Of two rules of one kind, the
     earlier has priority. A null or empty text has no detections and score 0.
+
+    Rows are independent, so ``doc_id`` may be null or repeat. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     rules = builtin_rules() if rules is None else rules
     by_priority = sorted(rules, key=lambda rule: -CONFIDENCE[rule.kind])
     document = F.xxhash64("doc_id", "text").alias("_document")
-    detection = F.struct("first_word", "last_word", "label", "confidence")
-    found = (
-        _resolve_overlaps(_matches(docs.select(document, "text"), by_priority))
-        .groupBy("_document")
-        .agg(F.sort_array(F.collect_list(detection)).alias("_found"))
-    )
+    found = _resolve_overlaps(_matches(docs.select(document, "text"), by_priority))
     detections = F.coalesce("_found", F.array())
     return (
         lookup(docs.select("doc_id", *keep, document), found, "_document")
@@ -163,15 +167,43 @@ def _matches(docs: DataFrame, by_priority: Sequence[Rule]) -> DataFrame:
 
 
 def _resolve_overlaps(matches: DataFrame) -> DataFrame:
-    """Drop contained matches by a sweep, then those that lose any word to a higher priority."""
-    outer_first = Window.partitionBy("_document").orderBy("first_word", F.desc("last_word"), "rank")
-    reach = F.max("last_word").over(outer_first.rowsBetween(Window.unboundedPreceding, -1))
+    """Each document's surviving matches as ``_found``.
+
+    The matches of one rule never overlap, so those that lie equally deep take their turn together.
+    """
+    span = F.struct("first_word", "last_word")
+    at_word = F.collect_list(span).over(Window.partitionBy("_document", "word"))
+    around = F.filter("at_word", lambda own: (own.last_word >= F.col("last_word")) & (own != span))
+    detection = F.struct("first_word", "last_word", "label", "confidence")
+    survivors = F.aggregate("turns", F.slice(F.col("turns")[0], 1, 0), _admit)
     return (
-        matches.withColumn("reach", reach)
-        .filter("reach IS NULL OR reach < last_word")
+        matches.distinct()
+        .repartition("_document")
         .withColumn("word", F.expr("explode(sequence(first_word, last_word))"))
-        .withColumn("best", F.min("rank").over(Window.partitionBy("_document", "word")))
-        .groupBy(*matches.columns)
-        .agg(F.min("best").alias("best"))
-        .filter("best = rank")
+        .withColumn("at_word", at_word)
+        .filter("word = first_word")
+        .groupBy("_document", F.size(around).alias("depth"), "rank")
+        .agg(F.collect_list(detection).alias("turn"))
+        .groupBy("_document")
+        .agg(F.expr("sort_array(collect_list((depth, rank, turn))).turn AS turns"))
+        .select("_document", F.sort_array(survivors).alias("_found"))
     )
+
+
+def _admit(kept: Column, turn: Column) -> Column:
+    """Add the matches that overlap no kept one. None contains a kept one, so their ends tell."""
+    taken = F.flatten(F.transform(kept, lambda own: F.sequence(own.first_word, own.last_word)))
+    return F.concat(kept, _clear_of(taken, _clear_of(taken, turn, "first_word"), "last_word"))
+
+
+def _clear_of(taken: Column, matches: Column, end: str) -> Column:
+    """The matches whose word at one end is not taken. Sorting spares a search for each of them."""
+    entries = F.concat(
+        F.transform(taken, lambda word: F.struct(word.alias("word"), F.lit(None).alias("match"))),
+        F.transform(matches, lambda own: F.struct(own[end].alias("word"), own.alias("match"))),
+    )
+
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, n: ~own.word.eqNullSafe(F.get(ordered, n - 1).word))
+
+    return F.filter(bind(F.sort_array(entries), firsts)["match"], lambda own: own.isNotNull())

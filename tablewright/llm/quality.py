@@ -44,7 +44,7 @@ def apply_quality_rules(
     Lines are compared by their letters in lower case, so dates and counters do not tell them apart.
     A line without letters always stays. Exact copies of a text count as one document, since they
     show no template, and each copy gets its own row. Null is a host like any other, and a null text
-    is empty and too short.
+    is empty and too short. Other columns are ignored, and an empty table gives an empty one.
     """
     host_hash = F.xxhash64(as_column(host))
     keyed = docs.select(

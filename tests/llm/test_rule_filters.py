@@ -3,20 +3,16 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
 
 from tablewright.llm import jobs
-from tablewright.llm.licenses import Rule, builtin_rules, scan_licenses
+from tablewright.llm.licenses import CONFIDENCE, Rule, builtin_rules, scan_licenses
 from tablewright.llm.quality import QualityLimits, apply_quality_rules
-from tablewright.llm.urls import judge_urls, mine_block_rules
-from tests.llm.corpus import assert_job_matches_its_sql, filler, prose
+from tests.llm.corpus import assert_job_matches_its_sql, prose
 from tests.support import bag, plan_of
 
-SITE_RULES = "host STRING, path STRING, verdict STRING"
-LABELLED = "url STRING, verdict STRING"
 JOBS = [
     (jobs.quality_verdicts, "documents"),
     (jobs.license_findings, "documents"),
@@ -90,6 +86,47 @@ def test_a_line_in_a_large_share_of_a_small_host_is_removed(docs):
     assert bag(judged.select("text")) == bag((prose(60, n),) for n in range(4))
 
 
+def quality_by_counting(rows):
+    def letters(line):
+        return "".join(filter(str.isalpha, line)).lower()
+
+    documents = {(host, text) for _, host, text in rows}
+    sizes = Counter(host for host, _ in documents)
+    holders = Counter(
+        (host, own) for host, text in documents for own in set(map(letters, text.split("\n")))
+    )
+    for doc_id, host, text in rows:
+        lines, words = text.split("\n"), text.split()
+        counts = [holders[host, letters(line)] * bool(letters(line)) for line in lines]
+        goes = [n > 10 or (n >= 4 and n > 0.1 * sizes[host]) for n in counts]
+        left = "\n".join(line for line, gone in zip(lines, goes) if not gone)
+        windows = list(zip(words, words[1:], words[2:]))
+        starts = [n for n, own in enumerate(windows) if windows.count(own) > 1]
+        repeated = len({start + step for start in starts for step in range(3)})
+        worded = [line for line in lines if line.split()]
+        failed = len(words) < 50 or 2 * repeated > len(words)
+        depleted = 2 * len(letters(left)) < len(letters(text))
+        base = len(words), len("".join(words)), text.count("#"), len(worded) - len(set(worded))
+        yield doc_id, *base, repeated, failed, not (failed or depleted), depleted, sum(goes), left
+
+
+def test_quality_verdicts_equal_plain_counting(frame):
+    chance = random.Random(0)
+    shared = [prose(chance.randint(1, 40), seed) for seed in range(25)] + ["", "--- 7"]
+
+    def line():
+        own = chance.choices(shared, range(len(shared), 0, -1))[0]
+        return chance.choice([own, own.upper(), f"# {own} (3)", prose(25, chance.random())])
+
+    hosts = chance.choices(["large", "small", None], [12, 2, 1], k=220)
+    rows = [(n, host, "\n".join(line() for _ in range(n % 7))) for n, host in enumerate(hosts)]
+    rows += rows[:30]
+    expected = bag(quality_by_counting(rows))
+    assert {row[6:9] for row in expected} >= {(False, True, False), (False, False, True)}
+    corpus = frame("doc_id INT, source STRING, text STRING", *rows)
+    assert bag(apply_quality_rules(corpus)) == expected
+
+
 def test_every_license_rule_needs_its_keyword():
     rules = builtin_rules()
     assert len(rules) >= 250
@@ -130,80 +167,77 @@ def test_overlaps_are_resolved_by_containment_and_then_by_priority(docs):
     assert (row.detections, row.score) == ([(0, 2, "first", 0.8), (5, 5, "inner", 1.0)], 1.0)
 
 
-def test_only_minimal_confident_and_frequent_combinations_become_rules(frame):
-    verdicts = {"free.test/pills": "block", "free.test/maps": "allow", "clinic.test/pills": "allow"}
-    labelled = [
-        (f"http://{url}/{n}", verdict) for url, verdict in verdicts.items() for n in range(5)
-    ]
-    labelled += [("http://rare.test/", "block")] * 9 + [(None, "block"), ("http://free.test", None)]
-    long = "/".join(prose(40).split())
-    labelled += [(f"http://spam.example/{long}/{n}", "block") for n in range(3)]
-    rules = mine_block_rules(frame(LABELLED, *labelled))
-    found = {tuple(rule.antecedent): rule for rule in rules.collect()}
-    assert found.pop(("host:free", "path:pills"))[2:] == (5 / 19, 1.0)
-    tokens = ["host:spam", "host:example", *(f"path:{word}" for word in long.split("/"))]
-    assert set(found) == {(token,) for token in tokens}
-
-    sites = [
-        ("test", "/ok", "allow"),
-        ("a.test", "/", "allow"),
-        ("a.test", "/", "block"),
-        (None, "/", "block"),
-    ]
-    expected = [
-        ("http://new.FREE.test/cheap-pills", None, "block"),
-        ("http://free.test/ok/pills", "test/ok", "allow"),
-        ("http://pills.test/free", None, "allow"),
-        ("http://b.a.test/x", "a.test/", "block"),
-        ("http://b.a.test/x", "a.test/", "block"),
-        (None, None, "allow"),
-    ]
-    pages = frame("page_id BIGINT, url STRING", *((None, url) for url, _, _ in expected))
-    judged = judge_urls(
-        pages.selectExpr("*", "1 host", "2 verdict"), frame(SITE_RULES, *sites), rules
-    )
-    assert bag(judged.select("url", "rule", "verdict")) == bag(expected)
-
-
-def test_every_token_of_a_long_url_counts_for_and_against_a_rule(frame):
-    # These addresses are made up for the test.
-    long = "/".join(filler(30))
-    groups = [
-        (f"com/de/{long}", "block", 20),
-        ("com/fr", "allow", 30),
-        ("org/de", "allow", 30),
-        ("shop/sale", "block", 3),
-        (f"shop/sale/{long}", "allow", 3),
+def test_a_suppressed_match_suppresses_nothing(docs):
+    chain = [Rule(words, "name", words[0], words) for words in ("a b", "b c", "c d")]
+    assert scan_licenses(docs((1, "a b c d")), chain).first().labels == ["a b", "c d"]
+    nested = [Rule(words, "name", words[0], words) for words in ("a b", "b c d", "d")]
+    assert scan_licenses(docs((1, "a b c d")), nested).first().labels == ["a b", "d"]
+
+
+def detections_by_every_rule(text, rules):
+    """Run all patterns without the keyword filter, and let the matches take their turns."""
+    words = " ".join(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text)).lower()
+    matches = [
+        (words.count(" ", 0, found.start()), words.count(" ", 0, found.end()), rule)
+        for rule in sorted(rules, key=lambda rule: -CONFIDENCE[rule.kind])
+        for found in re.finditer(f"(?<![^ ])(?:{rule.pattern})(?![^ ])", words)
     ]
-    labelled = [(f"http://{url}/{n}", label) for url, label, count in groups for n in range(count)]
-    rules = mine_block_rules(frame(LABELLED, *labelled))
-    found = {tuple(rule.antecedent): rule[2:] for rule in rules.collect()}
-    assert ("host:shop",) not in found
-    assert found["host:com", "path:de"] == (20 / 86, 1.0)
-
-
-@pytest.mark.parametrize("max_tokens", [3, 10])
-def test_mined_rules_equal_a_count_of_all_combinations(frame, max_tokens):
-    # These addresses are made up for the test.
-    chance, labelled, urls, blocks = random.Random(0), [], Counter(), Counter()
-    for n in range(200):
-        words = sorted(chance.sample("abcdefghi", chance.randint(0, 7)))
-        blocked = {*"abc"} <= {*words} or {*"de"} <= {*words} or chance.random() < 0.2
-        labelled.append((f"http://{n}/{'/'.join(words)}", "block" if blocked else "allow"))
-        tokens = [f"path:{word}" for word in words]
-        subsets = [part for size in range(1, 8) for part in combinations(tokens, size)]
-        urls.update(subsets)
-        blocks.update(subsets * blocked)
-    valid = [part for part, count in blocks.items() if count >= 3 and count / urls[part] >= 0.95]
-    minimal = [part for part in valid if not any({*other} < {*part} for other in valid)]
-    assert max(map(len, minimal)) > 3
-    rules = mine_block_rules(frame(LABELLED, *labelled), max_tokens=max_tokens)
-    assert {tuple(rule.antecedent): rule[2:] for rule in rules.collect()} == {
-        part: (blocks[part] / 200, blocks[part] / urls[part]) for part in minimal
+
+    def depth(own):
+        return sum(a <= own[0] and own[1] <= b and (a, b) != own[:2] for a, b, _ in matches)
+
+    kept = []
+    for first, last, rule in sorted(matches, key=depth):
+        if all(last < other[0] or other[1] < first for other in kept):
+            kept.append((first, last, rule.label, CONFIDENCE[rule.kind]))
+    return sorted(kept)
+
+
+def example_of(pattern, chance):
+    """A text that a rule's pattern matches."""
+
+    def choose(group):
+        alternative = chance.choice(group[2].split("|"))
+        return "" if group[1] == "!" else alternative * chance.randint(not group[3], 1)
+
+    pattern = re.sub(r"\[(.)[^]]*\]", r"\1", pattern.replace("[^ ]+", "word"))
+    while "(" in pattern:
+        pattern = re.sub(r"\(\?([:!])([^()]*)\)(\?|\{0,[0-9]+\}\??)?", choose, pattern)
+    return pattern.replace("?", "")
+
+
+def test_every_license_rule_matches_a_text_and_scans_equal_running_all_rules(docs):
+    chance, rules = random.Random(0), builtin_rules()
+    examples = [example_of(rule.pattern, chance) for rule in rules]
+    assert all(re.fullmatch(rule.pattern, text) for rule, text in zip(rules, examples))
+    mixed = [", ".join(chance.choices(examples, k=4)).title() for _ in range(100)]
+    found = scan_licenses(docs(*enumerate(examples + mixed))).orderBy("doc_id").collect()
+    assert all(rule.label in row.labels for rule, row in zip(rules, found))
+    for row, text in zip(found, examples + mixed):
+        assert row.detections == detections_by_every_rule(text, rules)
+
+
+def test_tangled_matches_are_resolved_as_one_by_one(docs):
+    chance = random.Random(1)
+    phrases = [" ".join(chance.choices("abc", k=chance.randint(1, 4))) for _ in range(14)]
+    rules = [Rule(words, chance.choice([*CONFIDENCE]), words[0], words) for words in phrases]
+    texts = [" ".join(chance.choices("abc", k=n)) for n in range(80)]
+    for row in scan_licenses(docs(*enumerate(texts)), rules).collect():
+        assert row.detections == detections_by_every_rule(texts[row.doc_id], rules)
+
+
+def test_formulas_inside_a_license_do_not_count_as_other_licenses(docs):
+    notices = {
+        "All rights reserved.\n\nRedistribution and use in source and binary forms": ["bsd"],
+        "All Rights Reserved. Licensed under the Apache License, Version 2.0": ["apache-2.0"],
+        "Photos by the author. All rights reserved.": ["proprietary"],
+        "the Copyright Holder maintains some semblance of artistic control. The name of the "
+        "Copyright Holder may not be used to endorse or promote products derived from this "
+        "software": ["artistic"],
     }
+    found = scan_licenses(docs(*enumerate(notices))).orderBy("doc_id").collect()
+    assert [row.labels for row in found] == list(notices.values())
 
 
-def test_empty_tables(docs, frame):
+def test_empty_tables(docs):
     assert apply_quality_rules(docs()).isEmpty() and scan_licenses(docs()).isEmpty()
-    pages = frame("page_id BIGINT, url STRING")
-    assert judge_urls(pages, frame(SITE_RULES), mine_block_rules(frame(LABELLED))).isEmpty()
