@@ -56,3 +56,42 @@ def forward_backward(
     marginals = np.empty_like(forward)
     marginals[by_step] = forward * backward
     return ChainPosterior(marginals, flows * gains, float(np.log(scales).sum() + tops.sum()))
+
+
+def marginals_of(
+    emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray, window: int = 256
+) -> np.ndarray:
+    """The marginals of :func:`forward_backward`, computed so that a long sequence is not slow.
+
+    ``window`` only decides how much is computed side by side, and changes no result.
+    """
+    evidence, gains = np.exp(emissions - emissions.max(axis=1, keepdims=True)), np.exp(transitions)
+    joint = evidence * _messages(evidence, lengths, gains, window)
+    joint *= _messages(evidence[::-1].copy(), lengths[::-1], gains.T, window)[::-1]
+    return joint / (joint @ np.ones((len(gains), 1)))
+
+
+def _messages(
+    evidence: np.ndarray, lengths: np.ndarray, gains: np.ndarray, window: int
+) -> np.ndarray:
+    """What each position hears from all earlier ones of its sequence.
+
+    A message sets out from the start of every window at once, knowing nothing. At its window's end
+    it carries on and replaces what a later message left, until the two agree: from there on they
+    would be the same. So the message from the sequence's start reaches as far as it matters.
+    """
+    offsets, counts, ones = offsets_of(lengths), -(-lengths // window), np.ones_like(gains)
+    places, ends = ranges(offsets[:-1], counts, window), np.repeat(offsets[1:], counts)
+    messages, carried = np.empty_like(evidence), np.ones((len(places), len(gains)))
+    steps = 0
+    while len(places):
+        messages[places] = carried
+        carried = (carried * evidence.take(places, axis=0)) @ gains
+        carried /= carried @ ones
+        places, steps = places + 1, steps + 1
+        going = np.flatnonzero(places < ends)
+        if steps >= window:
+            agrees = np.isclose(carried[going], messages[places[going]], rtol=1e-13, atol=0)
+            going = going[~agrees.all(axis=1)]
+        places, ends, carried = places[going], ends[going], carried.take(going, axis=0)
+    return messages

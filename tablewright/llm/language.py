@@ -7,6 +7,7 @@ word a distribution over languages, so a text that switches language is labelled
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,21 +27,19 @@ from tablewright.llm.arrays import (
     reduce_rows,
     struct_array,
 )
-from tablewright.llm.chain_crf import forward_backward
-from tablewright.llm.frames import release_memory, text_function, uniform, whole_text
+from tablewright.llm.chain_crf import forward_backward, marginals_of
+from tablewright.llm.frames import bind, release_memory, text_function, uniform, whole_text
 from tablewright.llm.optimize import minimize, sum_by
 from tablewright.llm.text import Texts, is_letter
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 
 _BUCKETS = 1 << 18
 _GRAM_LENGTHS = (1, 2, 3, 4)
-_PASSAGE_CHARACTERS = 240
 _PASSAGES_PER_SEQUENCE = 3
-
-# Long texts are labelled in windows, each with this many words of context on either side.
-_WINDOW_WORDS, _CONTEXT_WORDS = 448, 32
+_LETTER = r"\p{L}"
 
 _IDENTIFICATION = """lang_pred STRING, score DOUBLE,
     spans ARRAY<STRUCT<start: BIGINT, end: BIGINT, lang: STRING>>"""
@@ -98,8 +97,9 @@ class Lexicon:
 class LanguageModel:
     languages: tuple[str, ...]
     lexicon: Lexicon
+    rows: np.ndarray
+    """For each hash bucket, its row of the weights. Row 0 is for features that were never seen."""
     weights: np.ndarray
-    """Per hash bucket and language."""
     transitions: np.ndarray
 
     def identify(self, text: Expression = "text") -> Column:
@@ -108,19 +108,12 @@ class LanguageModel:
 
     def _word_marginals(self, words: _Words) -> np.ndarray:
         forms, buckets = words.features(self.lexicon)
-        emissions = sum_by(forms, self.weights, buckets, len(words.forms))
-        offsets = words.spans.offsets
-        windows = -(-np.diff(offsets) // _WINDOW_WORDS)
-        owners, starts = owners_of(windows), ranges(offsets[:-1], windows, _WINDOW_WORDS)
-        ends = np.minimum(starts + _WINDOW_WORDS, offsets[owners + 1])
-        firsts = np.maximum(starts - _CONTEXT_WORDS, offsets[owners])
-        lengths = np.minimum(ends + _CONTEXT_WORDS, offsets[owners + 1]) - firsts
-        in_windows = emissions[words.form_of[ranges(firsts, lengths)]]
-        marginals = forward_backward(in_windows, lengths, self.transitions).marginals
-        return marginals[ranges(offsets_of(lengths)[:-1] + starts - firsts, ends - starts)]
+        emissions = sum_by(forms, self.weights, self.rows[buckets], len(words.forms))
+        by_word = emissions.take(words.form_of, axis=0)
+        return marginals_of(by_word, np.diff(words.spans.offsets), self.transitions)
 
     def _identify(self, column: pa.Array) -> pa.Array:
-        has_letter = pc.match_substring_regex(column, r"\pL")
+        has_letter = pc.match_substring_regex(column, _LETTER)
         words = _Words(pc.if_else(has_letter, column, ""))
         marginals, offsets = self._word_marginals(words), words.spans.offsets
         counts = np.diff(offsets)
@@ -146,18 +139,24 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, max_passages: int = 4_000, penalty: float = 1.0
+    docs: DataFrame,
+    max_passages: int = 4_000,
+    passage_characters: int = 240,
+    max_languages: int = 500,
+    penalty: float = 1.0,
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, on at most ``max_passages`` short passages.
+    """Learn from ``text`` and ``lang``, on a sample of at most ``max_passages`` passages.
 
-    Each language gets an equal part of that sample. Passages of different documents are spliced
-    into code-switched sequences in which every word has the language of its document, and the
-    likelihood of those labels is maximized under an L2 ``penalty``.
+    Every text is cut, from its start to its end, into passages of ``passage_characters``. Each
+    language gets an equal part of the sample, and all its passages have the same chance. They are
+    spliced into code-switched sequences in which every word has the language of its document, and
+    the likelihood of those labels is maximized under an L2 ``penalty``. The model grows with the
+    languages, so more than ``max_languages`` values of ``lang`` are taken for a mistake.
 
-    Rows with a null language or no letter teach nothing. Without any other row, the model finds
-    every text undetermined.
+    Rows with a null language or no letter teach nothing, a repeated passage counts once, and other
+    columns are ignored. With nothing to learn from, the model finds every text undetermined.
     """
-    model = _fit(_sample_passages(docs, max_passages), penalty)
+    model = _fit(_sample_passages(docs, max_passages, passage_characters, max_languages), penalty)
     release_memory()
     return model
 
@@ -192,9 +191,10 @@ def _fit(passages: pa.Table, penalty: float) -> LanguageModel:
 
     start = np.concatenate([3 * np.eye(count), np.zeros((len(used), count))])
     fitted = minimize(objective, start.ravel(), iterations=30).reshape(-1, count)
-    weights = np.zeros((_BUCKETS, count), np.float32)
-    weights[used] = fitted[count:]
-    return LanguageModel(languages, lexicon, weights, fitted[:count])
+    rows = np.zeros(_BUCKETS, np.int32)
+    rows[used] = np.arange(1, len(used) + 1)
+    weights = np.insert(fitted[count:], 0, 0, axis=0).astype(np.float32)
+    return LanguageModel(languages, lexicon, rows, weights, fitted[:count])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -203,6 +203,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The prediction is the language with the largest expected share of the words, the first by name
     on a tie, and the score is that share. ``spans`` are the runs of words in one language, with
     ``start`` and ``end`` in code points from 0. A null or letterless text is ``und`` with score 0.
+
+    Rows are independent, so ``doc_id`` may be null or repeat. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     return docs.select("doc_id", model.identify().alias("found")).select("doc_id", "found.*")
 
@@ -213,9 +216,18 @@ def keep_languages(
     languages: list[str] | None = None,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """The documents that are mainly in one of ``languages``, by default in any learned one."""
+    """The documents that are mainly in one of ``languages``, by default in any learned one.
+
+    Null and letterless texts go, and each row is judged alone. A model that has learned nothing has
+    no ground to reject any other text. Asking for a language that it has not learned is an error.
+    """
     found = model.identify()
     wanted = list(model.languages) if languages is None else languages
+    if unknown := set(wanted) - set(model.languages):
+        raise ValueError(f"The model has not learned {sorted(unknown)}")
+    if model.languages == (UNDETERMINED,):
+        logger.warning("No language was learned, so every text with a letter is kept")
+        return docs.filter(whole_text().rlike(_LETTER))
     return docs.filter(F.when(found["lang_pred"].isin(wanted), found["score"]) >= min_score)
 
 
@@ -230,22 +242,26 @@ def _training_sequences(passage_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(is_first, True))
 
 
-def _sample_passages(docs: DataFrame, limit: int) -> pa.Table:
-    """A passage from a random place in each of a stratified sample of documents, shuffled."""
+def _sample_passages(docs: DataFrame, limit: int, characters: int, max_languages: int) -> pa.Table:
+    """A sample of all passages of all texts, stratified by language and shuffled."""
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"Column lang has more than {MAX_LANGUAGES} different values")
+    last = F.expr(f"int(greatest(length(text) - 1, 0) DIV {characters:d})")
+    sizes = labelled.groupBy("lang").agg(F.sum(last + 1)).take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"Column lang has more than {max_languages} different values")
     rates = F.map_from_arrays(
         F.lit([lang for lang, _ in sizes]).cast("array<string>"),
         F.lit([limit / len(sizes) / size for _, size in sizes]).cast("array<double>"),
     )
-    slack = F.greatest(F.length("text") - _PASSAGE_CHARACTERS, F.lit(0))
-    start = (uniform("lang", "text") * slack).cast("int") + 1
+
+    def drawn(seed: Column) -> Column:
+        numbers = F.sequence(F.lit(0), last)
+        return F.filter(numbers, lambda number: uniform(seed, number) < rates[F.col("lang")])
+
     return (
-        labelled.filter(uniform("text") < rates[F.col("lang")])
-        .withColumn("text", F.substr("text", start, F.lit(_PASSAGE_CHARACTERS)))
-        .filter(F.col("text").rlike(r"\p{L}"))
+        labelled.withColumn("number", F.explode(bind(F.xxhash64("text"), drawn)))
+        .selectExpr("lang", f"substr(text, number * {characters:d} + 1, {characters:d}) AS text")
+        .filter(F.col("text").rlike(_LETTER))
         .distinct()
         .orderBy(uniform("text", "lang"))
         .limit(limit)

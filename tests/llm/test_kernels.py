@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablewright.llm.chain_crf import forward_backward
+from tablewright.llm.chain_crf import forward_backward, marginals_of
 from tablewright.llm.components import spanning_links
 from tablewright.llm.lsh_forest import Forest
 from tablewright.llm.optimize import minimize
@@ -59,6 +59,17 @@ def test_forward_backward_equals_enumeration():
     assert posterior.transition_counts.sum(axis=1) == pytest.approx(marginals[[0, 2, 3, 4]].sum(0))
 
 
+@pytest.mark.parametrize("window", [1, 7, 256])
+@pytest.mark.parametrize("stickiness", [0, 15])
+def test_windows_change_no_marginal_even_if_a_label_is_remembered_for_long(window, stickiness):
+    chance, lengths = np.random.default_rng(0), np.array([900, 0, 1, 7, 300])
+    emissions = chance.normal(size=(lengths.sum(), 3)) / 10
+    emissions[0] = [9, 0, 0]
+    transitions = chance.normal(size=(3, 3)) + stickiness * np.eye(3)
+    expected = forward_backward(emissions, lengths, transitions).marginals
+    assert marginals_of(emissions, lengths, transitions, window) == pytest.approx(expected, 1e-9)
+
+
 def test_sum_product_equals_enumeration():
     chance = np.random.default_rng(0)
     scores, edge_scores = chance.normal(size=(7, 3)), chance.normal(size=(2, 3, 3))

@@ -1,10 +1,13 @@
 """Language identification, on two languages that are made up for the tests."""
 
 import random
+from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tablewright.llm import jobs
+from tablewright.llm import jobs, language
 from tablewright.llm.language import identify_languages, keep_languages, train_language_model
 from tests.llm.corpus import sample_table
 from tests.support import bag
@@ -13,9 +16,9 @@ SYLLABLES = {"soft": ["la", "mé", "ni", "lo", "ta"], "hard": ["krz", "tük", "g
 EXAMPLES = "text STRING, lang STRING"
 
 
-def speak(language, words, seed=0):
+def speak(name, words, seed=0):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES[language], k=3)) for _ in range(words))
+    return " ".join("".join(chance.choices(SYLLABLES[name], k=3)) for _ in range(words))
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +40,47 @@ def test_a_switch_of_language_is_found_and_a_shared_word_goes_with_its_neighbour
     assert (row.lang_pred, row.score) == ("soft", pytest.approx(601 / 612, abs=0.005))
 
 
+def shares_word_by_word(model, text):
+    """Each language's expected share of a text, by one plain pass forward and one backward."""
+
+    def evidence_of(word):
+        _, buckets = language._Words(pa.array([word])).features(model.lexicon)
+        return np.exp(model.weights[model.rows[buckets]].astype(float).sum(axis=0))
+
+    def messages(evidence, gains):
+        heard = [np.ones(len(gains))]
+        for own in evidence[:-1]:
+            heard.append((passed := heard[-1] * own @ gains) / passed.sum())
+        return np.array(heard)
+
+    by_word = {word: evidence_of(word) for word in set(text.split())}
+    evidence, gains = np.array([by_word[word] for word in text.split()]), np.exp(model.transitions)
+    joint = messages(evidence, gains) * evidence * messages(evidence[::-1], gains.T)[::-1]
+    return (joint / joint.sum(axis=1, keepdims=True)).mean(axis=0)
+
+
+def test_scores_equal_a_plain_pass_over_each_whole_text(docs, model):
+    # With weak words and strong transitions, a text's start still matters 2,000 words later.
+    sticky = replace(model, weights=model.weights / 500, transitions=12 * np.eye(2))
+    texts = [f"{speak('hard', 700)} {speak('soft', n)} {'ta ' * 900}" for n in (0, 400, 1_500)]
+    for own in (model, sticky):
+        found = identify_languages(docs(*enumerate(texts)), own).orderBy("doc_id").collect()
+        for row, shares in zip(found, (shares_word_by_word(own, text) for text in texts)):
+            assert row.lang_pred == own.languages[shares.argmax()]
+            assert row.score == pytest.approx(shares.max(), abs=1e-9)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(docs, model):
+    blind = replace(model, weights=0 * model.weights, transitions=np.eye(2))
+    assert identify_languages(docs((1, "la ni")), blind).first()[1:3] == ("hard", 0.5)
+
+
+def test_a_long_text_teaches_from_its_start_to_its_end(frame):
+    text = " ".join(f"word{n:05}" for n in range(2_400))
+    passages = language._sample_passages(frame(EXAMPLES, (text, "en")), 1_000, 240, 1)
+    assert "".join(sorted(passages["text"].to_pylist())) == text
+
+
 def test_odd_texts(docs, model):
     long = f"{speak('soft', 40_000)} {speak('hard', 60_000)}"
     rows = [(1, None), (2, ""), (3, "12 + \u0301"), (None, "LAMÉ"), (5, long), (5, long)]
@@ -55,6 +99,9 @@ def test_without_examples_every_text_is_undetermined(docs, frame):
     assert identify_languages(docs((1, "words")), untaught).first()[1:3] == ("und", 0)
     assert identify_languages(docs(), untaught).isEmpty()
     assert identify_languages(docs((1, None)), untaught).first().spans == []
+    assert bag(keep_languages(docs((1, "words"), (2, "12")), untaught)) == bag(docs((1, "words")))
+    with pytest.raises(ValueError, match="not learned"):
+        keep_languages(docs((1, "words")), untaught, ["soft"])
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, data_dir):
