@@ -1,9 +1,10 @@
-"""A forgiving reader of HTML that keeps only the tree of blocks and their text."""
+"""A forgiving reader of HTML that keeps the tree of blocks, named inline elements and text."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from html import unescape
 
@@ -15,12 +16,16 @@ _BLOCKS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup label legend li main menu nav ol p pre section
     summary table td th tr ul""".split()
 )
+_INLINE = frozenset(
+    "a abbr b cite code del em font i ins kbd mark q s small span strong sub sup time u".split()
+)
 _BREAKS = frozenset("br hr".split())
 _CONTROLS = frozenset("button input select textarea".split())
 _UNREAD = frozenset(
     """audio canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
+_CODE = ("script", "style")
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
     "li": ("li",),
@@ -38,12 +43,13 @@ _MARKUP = re.compile(
            | [!?/][^>]*+(?:>|\Z) )""",
     re.DOTALL | re.VERBOSE,
 )
+_NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=|hidden|display\s*:", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True)
 class Node:
-    """A block element or a run of text. Sizes and flags cover everything beneath it."""
+    """An element or a run of text. Sizes and flags cover everything beneath it."""
 
     tag: str
     parent: int
@@ -55,6 +61,12 @@ class Node:
     has_control: bool = False
     last: int = 0
     """The index of its last descendant, or its own."""
+    block: int = 0
+    """The index of the nearest block element, which may be its own."""
+    is_inline: bool = False
+    """Whether it neither is a block element nor holds one."""
+    joint: str | None = None
+    """If a run goes on from the run before it, what lies between them: a space or nothing."""
 
 
 @dataclass(frozen=True)
@@ -63,6 +75,23 @@ class Page:
     nodes: list[Node]
     """In document order, after a root whose parent is -1."""
 
+    def blocks(self) -> list[list[int]]:
+        """For each block of text, the indexes of its runs."""
+        found: list[list[int]] = []
+        for index, node in enumerate(self.nodes):
+            if node.joint is not None:
+                found[-1].append(index)
+            elif node.text:
+                found.append([index])
+        return found
+
+    def spell(self, runs: Sequence[int], left_out: Container[int] = ()) -> str:
+        """The text of a block, as if some of its runs were not in the page."""
+        if len(runs) == 1:
+            return "" if runs[0] in left_out else self.nodes[runs[0]].text
+        nodes = ((self.nodes[index], index not in left_out) for index in runs)
+        return " ".join("".join((run.joint or "") + run.text * kept for run, kept in nodes).split())
+
 
 def _readable(markup_free: str) -> str:
     if "&" in markup_free:
@@ -78,46 +107,75 @@ class _TreeBuilder:
         self.pieces: list[str] = []
         self.link_size = 0
         self.in_link = False
+        self.joint: str | None = None
 
     def add_text(self, text: str) -> None:
         self.pieces.append(_readable(text))
         self.link_size += self.in_link * len(text)
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in _BLOCKS or "-" in tag:
+        if tag in _BLOCKS:
+            self.end_block()
+            while (inner := self.ended_by(tag)) == "p" or inner in _ENDS.get(tag, ()):
+                self.close(inner)
+            parent, depth = self.open[-1], len(self.open)
+            self.open_element(Node(tag, parent, depth, attributes, block=len(self.nodes)))
+        elif "-" in tag or tag in _INLINE and (self.open_tags[tag] or _NAMED.search(attributes)):
             self.end_run()
-            while (inner := self.nodes[self.open[-1]].tag) == "p" or inner in _ENDS.get(tag, ()):
-                self.close_one()
-            self.nodes.append(Node(tag, self.open[-1], len(self.open), attributes))
-            self.open.append(len(self.nodes) - 1)
-            self.open_tags[tag] += 1
+            self.open_element(self.inline(tag, attributes=attributes))
         elif tag in _BREAKS:
             self.pieces.append(" ")
-        elif tag == "a":
+        if tag == "a":
             self.in_link = "href" in attributes.lower()
-        if tag in _CONTROLS:
+        elif tag in _CONTROLS:
             self.nodes[self.open[-1]].has_control = True
 
     def end(self, tag: str) -> None:
-        if tag == "a":
-            self.in_link = False
-        elif tag in _BLOCKS or "-" in tag:
-            self.end_run()
+        if tag in _BLOCKS:
+            self.end_block()
+        if tag in _BLOCKS or tag == "a":
             self.in_link = False
-            while self.open_tags[tag] and self.close_one() != tag:
-                pass
+        if self.open_tags.get(tag):
+            self.close(tag)
+
+    def ended_by(self, tag: str) -> str:
+        """The open element that a block may end. Items and paragraphs look past inline ones."""
+        inner = self.nodes[self.open[-1]]
+        return self.nodes[inner.block].tag if tag in _ENDS else inner.tag
+
+    def inline(self, tag: str, **fields: object) -> Node:
+        parent, depth = self.open[-1], len(self.open)
+        return Node(tag, parent, depth, block=self.nodes[parent].block, is_inline=True, **fields)
 
-    def close_one(self) -> str:
-        tag = self.nodes[self.open.pop()].tag
-        self.open_tags[tag] -= 1
-        return tag
+    def open_element(self, node: Node) -> None:
+        self.open.append(len(self.nodes))
+        self.nodes.append(node)
+        self.open_tags[node.tag] += 1
+
+    def close(self, tag: str) -> None:
+        """End the innermost open element with this tag, and all that are open inside it."""
+        self.end_run()
+        while True:
+            closed = self.nodes[self.open.pop()]
+            self.open_tags[closed.tag] -= 1
+            self.joint = self.joint if closed.is_inline else None
+            if closed.tag == tag:
+                return
+
+    def end_block(self) -> None:
+        self.end_run()
+        self.joint = None
 
     def end_run(self) -> None:
         if not self.pieces:
             return
-        if text := " ".join("".join(self.pieces).split()):
-            sizes = len(text), min(self.link_size, len(text))
-            self.nodes.append(Node(TEXT, self.open[-1], len(self.open), "", text, *sizes))
+        raw = "".join(self.pieces)
+        if self.joint is not None and raw[:1].isspace():
+            self.joint = " "
+        if text := " ".join(raw.split()):
+            sizes = {"size": len(text), "link_size": min(self.link_size, len(text))}
+            self.nodes.append(self.inline(TEXT, text=text, joint=self.joint, **sizes))
+            self.joint = " " if raw[-1].isspace() else ""
         self.pieces, self.link_size = [], 0
 
     def finish(self) -> list[Node]:
@@ -130,6 +188,7 @@ class _TreeBuilder:
             parent.size += node.size
             parent.link_size += node.link_size
             parent.has_control |= node.has_control
+            parent.is_inline &= node.is_inline
         return self.nodes
 
 
@@ -137,7 +196,8 @@ def parse(html: str) -> Page:
     """The blocks of a page. Any text is accepted: unclosed elements end with their parent.
 
     Character references are decoded and white space within a run becomes one space. Comments,
-    scripts, styles and embedded objects are left out.
+    scripts, styles and embedded objects are left out. An inline element is a node only if it is a
+    custom one or has a name, for then it may be an advert or the like in the middle of a paragraph.
     """
     tree, title, position = _TreeBuilder(), "", 0
     never_closed: set[str] = set()
@@ -151,13 +211,14 @@ def parse(html: str) -> Page:
             tree.end(tag)
             continue
         tree.start(tag, attributes)
-        if tag in _UNREAD and tag not in never_closed and not attributes.endswith("/"):
+        closes_itself = attributes.endswith("/") and tag not in _CODE
+        if tag in _UNREAD and tag not in never_closed and not closes_itself:
             closing = re.compile(rf"</{tag}(?![^\s/>])", re.IGNORECASE).search(html, position)
             if closing:
                 if tag == "title" and not title:
                     title = " ".join(_readable(html[position : closing.start()]).split())
                 position = closing.start()
-            elif tag in ("script", "style"):
+            elif tag in _CODE and not attributes.endswith(('"/', "'/", " /")):
                 position = len(html)
             else:
                 never_closed.add(tag)

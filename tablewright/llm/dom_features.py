@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import lru_cache
+from itertools import takewhile
+from typing import NamedTuple
 
 from tablewright.llm.dom import HEADINGS, TEXT, Node, Page
 
@@ -15,11 +18,16 @@ ROLE_WORDS = {
     "footer": "colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar tags widget",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
-    "advert": "ad ads adv advert advertisement advertising promo sponsor sponsored",
+    "advert": "ad ads adsbygoogle adv advert advertisement advertising promo sponsor sponsored",
     "share": "share sharing social toolbar",
     "form": "form login newsletter search signup subscribe",
     "comments": "comment comments discussion disqus feedback replies reply responses",
 }
+# Those of them that are as likely to be the subject of a section, whose id then repeats its title.
+EVERYDAY_WORDS = frozenset(
+    """advertising brand complementary consent copyright discussion feedback foot form legal links
+    modal popular rail related responses search sharing side social tags""".split()
+)
 ROLE_TAGS = {
     "article": ["article", "main"],
     "menu": ["nav"],
@@ -31,24 +39,41 @@ ROLE_TAGS = {
 
 _ROLE_OF = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 _ROLE_OF_TAG = {tag: role for role, tags in ROLE_TAGS.items() for tag in tags}
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"""\shidden(?:\s*=|\s*$|\s+[\w-]+=)|aria-hidden=.?true|display\s*:\s*none""")
 _PROSE = HEADINGS | {"p", "pre", "blockquote", "li", "ul", "ol"}
+_SECTION_PARTS = _PROSE | {"section", "figure", "table", "dl"}
 
 
-def name_words(attributes: str) -> list[str]:
-    """The words of an element's class, id and role, in lower case."""
-    return [word.lower() for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))]
+class Names(NamedTuple):
+    """What an element is called, in lower-case words."""
 
+    classes: tuple[str, ...]
+    """From its class, its ARIA role and, for a custom element, its tag."""
+    id: tuple[str, ...]
+    is_hidden: bool
 
-def roles(node: Node) -> set[str]:
-    """The parts of a page that an element's tag and names suggest, and ``hidden`` if it is."""
-    found = {_ROLE_OF_TAG[node.tag]} if node.tag in _ROLE_OF_TAG else set()
-    if node.attributes:
-        found.update(_ROLE_OF[word] for word in name_words(node.attributes) if word in _ROLE_OF)
-        found.update(["hidden"] if _HIDDEN.search(node.attributes) else [])
-    return found
+    @property
+    def roles(self) -> set[str]:
+        """The parts of a page that the names suggest, and ``hidden`` if the element is."""
+        found = {_ROLE_OF[word] for word in (*self.classes, *self.id) if word in _ROLE_OF}
+        return found | {"hidden"} if self.is_hidden else found
+
+
+@lru_cache(maxsize=1_024)
+def names_of(tag: str, attributes: str) -> Names:
+    """The names in a start tag."""
+    classes, ids = tag.split("-") if "-" in tag else [], []
+    for attribute, value in _NAMING.findall(attributes):
+        words = map(str.lower, _NAME_WORD.findall(value))
+        (ids if attribute.lower() == "id" else classes).extend(words)
+    return Names(tuple(classes), tuple(ids), bool(_HIDDEN.search(attributes)))
+
+
+def role_of_tag(node: Node) -> str | None:
+    """The part of a page that HTML itself says an element is."""
+    return _ROLE_OF_TAG.get(node.tag)
 
 
 def node_features(page: Page) -> list[list[str]]:
@@ -69,11 +94,16 @@ def node_features(page: Page) -> list[list[str]]:
     for index, node in enumerate(nodes):
         links = 4 * node.link_size // (node.size or 1)
         in_section, in_densest = place(index, headed), place(index, densest)
-        if node.tag == TEXT:
+        if node.tag == TEXT and nodes[node.parent].is_inline:
+            own = ["text in inline"]
+        elif node.tag == TEXT:
             holder = nodes[node.parent].tag
             own = [f"text in {holder}", f"text links {links}", f"text {in_section} {in_densest}"]
         elif not node.size:
             own = ["empty"]
+        elif node.is_inline:
+            named = sorted(names_of(node.tag, node.attributes).roles)
+            own = ["inline", *(f"inline role {role}" for role in named)]
         else:
             at_headline = place(index, headline)
             own = [
@@ -86,34 +116,75 @@ def node_features(page: Page) -> list[list[str]]:
                 f"section {in_section}",
                 f"control {node.has_control} {at_headline}",
             ]
-            if node.attributes:
-                own += [f"name {word}" for word in name_words(node.attributes)]
-            if named := roles(node):
-                own += [f"role {role}" for role in sorted(named)]
-                own += [f"aside {at_headline}"] if named != {"article"} else []
+            own += _naming_features(nodes, index, at_headline, in_section)
         features.append(own)
     return features
 
 
+def _naming_features(nodes: list[Node], index: int, at_headline: str, in_section: str) -> list[str]:
+    """What a block's tag and names suggest. An id that may be a subject is weighed apart."""
+    node, own = nodes[index], []
+    names = names_of(node.tag, node.attributes)
+    if names.id and _is_subject(names.id, nodes, index):
+        shape, names = _shape(nodes, index), names._replace(id=())
+        own += [f"subject {shape}", f"subject {shape} {in_section}", f"subject {node.tag} {shape}"]
+    own += [f"name {word}" for word in (*names.classes, *names.id)]
+    if named := (names.roles | {role_of_tag(node)}) - {None}:
+        own += [f"role {role}" for role in sorted(named)]
+        own += [f"aside {at_headline}"] if named != {"article"} else []
+    return own
+
+
+def _is_subject(words: tuple[str, ...], nodes: list[Node], index: int) -> bool:
+    """Whether an id's role words are everyday ones, or part of a longer title that it repeats."""
+    suggestive = {word for word in words if _ROLE_OF.get(word, "article") != "article"}
+    if suggestive <= EVERYDAY_WORDS:
+        return bool(suggestive)
+    heading = index if nodes[index].tag in HEADINGS else index + 1
+    if nodes[heading].tag not in HEADINGS or all(word in _ROLE_OF for word in words):
+        return False
+    inside = range(heading + 1, nodes[heading].last + 1)
+    runs = takewhile(lambda node: node.is_inline, map(nodes.__getitem__, inside))
+    title = " ".join(node.text for node in runs).lower()
+    return all(word in title for word in words)
+
+
+def _shape(nodes: list[Node], index: int) -> str:
+    """Whether an element is built as a part of an article would be."""
+    tags, child = [], index + 1
+    while child <= nodes[index].last:
+        tags += [nodes[child].tag] if nodes[child].size else []
+        child = nodes[child].last + 1
+    if nodes[index].has_control or 2 * nodes[index].link_size > nodes[index].size:
+        return "heading" if nodes[index].tag in HEADINGS else "tool"
+    if nodes[index].tag in _PROSE:
+        return "heading" if nodes[index].tag in HEADINGS else "prose"
+    if not _SECTION_PARTS.issuperset(tags):
+        return "box"
+    return "titled" if tags[0] in HEADINGS else "prose"
+
+
 def _headline(page: Page) -> int | None:
-    """The longest heading that the page's title repeats, or else the first h1 without links."""
-    candidates = [
-        (node.size * (node.text in page.title), holder == "h1" and not node.link_size, -index)
-        for index, node in enumerate(page.nodes)
-        if node.tag == TEXT and (holder := page.nodes[node.parent].tag) in ("h1", "h2")
-    ]
-    in_title, is_top, index = max(candidates, default=(0, False, 0))
-    return -index if in_title or is_top else None
+    """The end of the longest heading that the title repeats, or else of the first linkless h1."""
+    nodes, best = page.nodes, (0, False, 0)
+    for runs in page.blocks():
+        if (holder := nodes[nodes[runs[0]].block].tag) in ("h1", "h2"):
+            text, has_link = page.spell(runs), any(nodes[run].link_size for run in runs)
+            in_title = len(text) * (text in page.title)
+            if in_title or (holder == "h1" and not has_link):
+                best = max(best, (in_title, holder == "h1" and not has_link, -runs[-1]))
+    return -best[2] or None
 
 
 def _section_of(nodes: list[Node], headline: int | None) -> int | None:
     """The smallest element around the headline that goes on after it, other than a header."""
+
+    def is_heading(node: Node) -> bool:
+        is_named_so = "header" in names_of(node.tag, node.attributes).roles
+        return is_named_so or node.is_inline or node.tag in ("h1", "h2", "header", "hgroup")
+
     index = headline
-    while index and (
-        nodes[index].last <= headline
-        or nodes[index].tag == "hgroup"
-        or "header" in roles(nodes[index])
-    ):
+    while index and (nodes[index].last <= headline or is_heading(nodes[index])):
         index = nodes[index].parent
     return index
 
@@ -122,7 +193,7 @@ def _densest(nodes: list[Node]) -> int | None:
     """The container whose own paragraphs hold the most text outside links."""
     containers, amounts = [], Counter()
     for index, node in enumerate(nodes):
-        is_container = node.tag != TEXT and node.tag not in _PROSE and node.last > index + 1
+        is_container = not node.is_inline and node.tag not in _PROSE and node.last > index + 1
         containers.append(index if is_container or not index else containers[node.parent])
         if node.tag == TEXT:
             amounts[containers[index]] += node.size - node.link_size

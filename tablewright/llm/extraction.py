@@ -8,7 +8,7 @@ that whose marginal probability of being content is one half or more.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,23 +18,26 @@ from pyspark.sql import functions as F
 
 from tablewright.expressions import Expression
 from tablewright.llm.arrays import offsets_of, owners_of
-from tablewright.llm.dom import TEXT, Page, parse
-from tablewright.llm.dom_features import node_features, roles
+from tablewright.llm.dom import TEXT, Node, Page, parse
+from tablewright.llm.dom_features import names_of, node_features, role_of_tag
 from tablewright.llm.frames import bounded_sample, stored, text_function
 from tablewright.llm.layouts import LabelledPage, example_pages
 from tablewright.llm.optimize import minimize, sum_by
 from tablewright.llm.tree_crf import Trees
 
 BOILERPLATE, CONTENT, FRAME = STATES = range(3)
-MAX_TRAINING_PAGE_BYTES = 200_000
 
-_EDGE_KINDS = 2
+_TO_BLOCK, _TO_TEXT, _TO_INLINE = _EDGE_KINDS = range(3)
 
 
 def _forest(pages: Sequence[Page]) -> Trees:
-    """The trees of some pages. Edges to text and edges to elements have their own potentials."""
+    """The trees of some pages. Each kind of child has potentials of its own with its parent."""
+
+    def edge_kind(node: Node) -> int:
+        return _TO_TEXT if node.tag == TEXT else _TO_INLINE if node.is_inline else _TO_BLOCK
+
     sizes = np.array([len(page.nodes) for page in pages], np.int64)
-    rows = [(node.parent, node.depth, node.tag == TEXT) for page in pages for node in page.nodes]
+    rows = [(node.parent, node.depth, edge_kind(node)) for page in pages for node in page.nodes]
     parents, depths, kinds = np.array(rows, np.int64).reshape(-1, 3).T
     return Trees(parents + np.repeat(offsets_of(sizes)[:-1], sizes), depths, kinds)
 
@@ -65,45 +68,50 @@ class ContentModel:
         nodes, numbers = _numbered(features, self.vocabulary)
         scores = sum_by(nodes, self.weights, numbers, len(features))
         marginals = _forest(pages).sum_product(scores, self.edge_scores).marginals
-        chances = iter(marginals[:, CONTENT].tolist())
-        return [
-            [(node.text, p) for node, p in zip(page.nodes, chances) if node.text and p >= 0.5]
-            for page in pages
-        ]
+        chances = np.split(marginals[:, CONTENT], np.cumsum([len(page.nodes) for page in pages]))
+        return [list(_likely_blocks(page, own.tolist())) for page, own in zip(pages, chances)]
 
     def _blocks(self, column: pa.Array) -> pa.Array:
         block = pa.struct({"text": pa.string(), "probability": pa.float64()})
         return pa.array(self.extract([parse(html) for html in column.to_pylist()]), pa.list_(block))
 
 
-def label_by_markup(pages: DataFrame, max_pages: int = 300) -> DataFrame:
+def label_by_markup(
+    pages: DataFrame, max_pages: int = 300, max_page_bytes: int = 200_000
+) -> DataFrame:
     """Label a sample of pages by their own ``article`` or ``main`` element: ``html``, ``blocks``.
 
-    The content is that element's text, less the parts whose tag or name sets them aside. Pages of
-    the sample that have no such text are left out.
+    The sample is bounded as in :func:`train_content_model`. The content is that element's text,
+    less its ``nav``, ``aside``, ``footer`` and ``form`` elements. Only tags label: a page is left
+    out if it has no such text, or if a name within casts doubt on some of it.
     """
 
     def marked_blocks(column: pa.Array) -> pa.Array:
         blocks = [_marked_content(parse(html)) for html in column.to_pylist()]
         return pa.array(blocks, pa.list_(pa.string()))
 
-    usable = pages.select("html").filter(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES)
+    usable = pages.select("html").filter(F.octet_length("html") <= max_page_bytes)
     blocks = text_function(marked_blocks, "ARRAY<STRING>", "html")
     labelled = bounded_sample(usable, "html", max_pages).withColumn("blocks", blocks)
     return stored(labelled.filter(F.size("blocks") > 0))
 
 
 def train_content_model(
-    labelled: DataFrame, max_pages: int = 300, example_layouts: int = 600, penalty: float = 0.1
+    labelled: DataFrame,
+    max_pages: int = 300,
+    max_page_bytes: int = 200_000,
+    example_layouts: int = 600,
+    penalty: float = 0.1,
 ) -> ContentModel:
     """Learn from pages with their ``html`` and the text ``blocks`` of their articles.
 
-    The sample is at most ``max_pages`` of those of up to 200 kB and without nulls, together with
+    The sample is at most ``max_pages`` distinct pages without nulls, each of up to
+    ``max_page_bytes``, so the two bound the memory that fitting takes. To it come
     ``example_layouts`` pages from :mod:`tablewright.llm.layouts`. The likelihood of their nodes'
     states is maximized under an L2 ``penalty``.
     """
     usable = labelled.select("html", "blocks").dropna()
-    usable = usable.filter(F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES)
+    usable = usable.filter(F.octet_length("html") <= max_page_bytes)
     examples = bounded_sample(usable, "html", max_pages).collect() + example_pages(example_layouts)
     return fit_content_model(examples, penalty)
 
@@ -120,7 +128,7 @@ def fit_content_model(examples: Sequence[LabelledPage], penalty: float) -> Conte
 
     trees, count = _forest(pages), len(STATES)
     children = np.flatnonzero(trees.depths)
-    true_states, true_edges = np.eye(count)[states], np.zeros((_EDGE_KINDS, count, count))
+    true_states, true_edges = np.eye(count)[states], np.zeros((len(_EDGE_KINDS), count, count))
     edges = trees.edge_kinds[children], states[trees.parents[children]], states[children]
     np.add.at(true_edges, edges, 1)
 
@@ -146,26 +154,56 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     """Per row: ``page_id``, ``url``, the article's ``text`` and its ``blocks``.
 
     The text is the blocks joined by single spaces. Pages are read whole, however long or broken,
-    and null or empty HTML gives an empty text.
+    and null or empty HTML gives an empty text. Rows are independent, so ``page_id`` may be null or
+    repeat. Other columns are ignored, and an empty table gives an empty one.
     """
     found = pages.select("page_id", "url", model.content_blocks().alias("blocks"))
     return found.select("page_id", "url", F.concat_ws(" ", "blocks.text").alias("text"), "blocks")
 
 
+def _likely_blocks(page: Page, chances: Sequence[float]) -> Iterator[tuple[str, float]]:
+    """Each block's likely content, with the probability of its least likely run."""
+    for runs in page.blocks():
+        if likely := [chances[run] for run in runs if chances[run] >= 0.5]:
+            yield page.spell(runs, {run for run in runs if chances[run] < 0.5}), min(likely)
+
+
 def _marked_content(page: Page) -> list[str]:
     states = [FRAME]
     for node in page.nodes[1:]:
-        above = states[node.parent]
-        if above == BOILERPLATE or roles(node) - {"article", "header"}:
+        above, role = states[node.parent], role_of_tag(node)
+        if above == BOILERPLATE or role not in (None, "article", "header"):
             states.append(BOILERPLATE)
+        elif above == CONTENT and names_of(node.tag, node.attributes).roles - {"article", "header"}:
+            return []
         else:
-            states.append(CONTENT if node.tag in ("article", "main") else above)
-    return [node.text for node, state in zip(page.nodes, states) if node.text and state == CONTENT]
+            states.append(CONTENT if role == "article" else above)
+    return [page.spell(runs) for runs in page.blocks() if states[runs[0]] == CONTENT]
+
+
+def _labelled_runs(page: Page, blocks: set[str]) -> Iterator[int]:
+    """The runs of text that spell one of the blocks, perhaps with other runs between them."""
+    unspaced = [block.replace(" ", "") for block in sorted(blocks, key=lambda b: (-len(b), b))]
+
+    def spelling(runs: list[int], block: str) -> list[int]:
+        taken = []
+        for run in runs:
+            if (rest := block.removeprefix(page.nodes[run].text.replace(" ", ""))) != block:
+                taken.append(run)
+                block = rest
+        return [] if block else taken
+
+    for runs in page.blocks():
+        if page.spell(runs) in blocks:
+            yield from runs
+        elif len(runs) > 1:
+            yield from next(filter(None, (spelling(runs, block) for block in unspaced)), [])
 
 
 def _states(page: Page, blocks: set[str]) -> list[int]:
     """Content from the smallest element that holds all blocks downward, and frames above it."""
-    held = [int(node.tag == TEXT and node.text in blocks) for node in page.nodes]
+    labelled = set(_labelled_runs(page, blocks))
+    held = [int(index in labelled) for index in range(len(page.nodes))]
     for index in range(len(held) - 1, 0, -1):
         held[page.nodes[index].parent] += held[index]
     around = [i for i, node in enumerate(page.nodes) if held[i] == held[0] and node.last > i + 1]

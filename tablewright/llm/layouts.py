@@ -2,18 +2,22 @@
 
 The pages are composed at random from the usual parts, marked up in semantic elements, in named
 ``div`` elements or with no telling names at all. Their words are filler, since the extractor looks
-at a text's length and links but not at its words.
+at a text's length and links but not at its words. The labels come from how a page was put together,
+not from its names: articles have sections and spans whose names sound like boilerplate, too.
 """
 
 from __future__ import annotations
 
 import random
 
-from tablewright.llm.dom_features import ROLE_TAGS, ROLE_WORDS
+from tablewright.llm.dom_features import EVERYDAY_WORDS, ROLE_TAGS, ROLE_WORDS
 
 LabelledPage = tuple[str, list[str]]
 """A page's HTML and the blocks of text that make up its article."""
 
+_INTRUDERS = ["advert", "notice", "share"]
+_EMPHASES = "highlight term ref note keyword date price external".split()
+
 
 def example_pages(count: int, seed: int = 0) -> list[LabelledPage]:
     """The same ``count`` pages for the same seed."""
@@ -31,6 +35,7 @@ class _Composer:
         headline = self.words(1, 12)
         columns = [self.article(headline) + self.maybe(0.45, self.comments())]
         columns += [self.maybe(0.5, self.sidebar()), self.maybe(0.3, self.advert())]
+        columns[-1] += self.maybe(0.1, self.emphasis(self.words(1, 12)))
         self.chance.shuffle(columns)
         if self.style == "plain" and self.chance.random() < 0.3:
             middle = "<table><tr>" + "".join(f"<td>{part}</td>" for part in columns) + "</table>"
@@ -67,14 +72,34 @@ class _Composer:
             html = f'<{tag} class="{name * (self.style != "plain")}">{html}</{tag}>'
         return html
 
+    def span(self, name: str, text: str) -> str:
+        tag = self.chance.choice(["span", "span", "ins", "em", "a"])
+        spans = [f'<{tag} class="{name}">{text}</{tag}>'] * 4 + [f"<my-{name}>{text}</my-{name}>"]
+        return self.chance.choice(spans)
+
+    def emphasis(self, text: str) -> str:
+        """Text in an inline element whose name, even one like 'comment', sets nothing apart."""
+        role = self.chance.choice([role for role in ROLE_WORDS if role not in _INTRUDERS])
+        names = self.chance.choice([_EMPHASES, ROLE_WORDS[role].split()])
+        return text if self.style == "plain" else self.span(self.chance.choice(names), text)
+
+    def intruder(self) -> str:
+        """An advert or the like as an inline element."""
+        role, text = self.chance.choice([*_INTRUDERS, "advert", None]), self.words(1, 15)
+        if role is None or self.style == "plain":
+            return f'<span style="display: none">{text}</span>'
+        return self.span(self.chance.choice(ROLE_WORDS[role].split()), text)
+
     def links(self, most_words: int) -> str:
         count = self.chance.randint(2, 8)
         links = [f'<a href="/">{self.words(1, most_words)}</a>' for _ in range(count)]
+        links = list(map(self.emphasis, links)) if self.chance.random() < 0.15 else links
         listed = "<ul>" + "".join(f"<li>{link}</li>" for link in links) + "</ul>"
         return self.chance.choice([listed, listed, " | ".join(links)])
 
     def blurb(self, most_words: int) -> str:
         text = self.words(2, most_words) + self.maybe(0.3, f' <a href="/">{self.words(1, 3)}</a>')
+        text += self.maybe(0.15, f" {self.emphasis(self.words(1, 20))}")
         return self.chance.choice([text, f"<p>{text}</p>"])
 
     def menu(self) -> str:
@@ -122,13 +147,33 @@ class _Composer:
         return self.part("comments", heading + "".join(entries) + self.maybe(0.4, self.form()))
 
     def block(self, tag: str, most_words: int) -> str:
-        """A block of the article, sometimes with a link in it."""
+        """A block of the article, sometimes with a link, an emphasis or an intruder in it."""
         start, link = self.words(1, most_words), self.maybe(0.25, self.words(1, 6))
-        self.blocks.append(f"{start} {link}".strip())
-        return f'<{tag}>{start} <a href="/">{link}</a></{tag}>'
+        stressed, end = self.maybe(0.2, self.words(1, 20)), self.maybe(0.15, self.words(1, 6))
+        self.blocks.append(" ".join(filter(None, [start, stressed, end, link])))
+        start = self.maybe(0.08, self.emphasis(start)) or start
+        middle = f"{stressed and self.emphasis(stressed)} {self.maybe(0.08, self.intruder())} {end}"
+        return f'<{tag}>{start} {middle} <a href="/">{link}</a></{tag}>'
+
+    def section(self) -> str:
+        """A part of the article whose id names its subject, which may sound like boilerplate."""
+        word = self.chance.choice(sorted(EVERYDAY_WORDS))
+        subject = self.chance.choice([word, word, f"{word} matters", "results"])
+        title = self.chance.choice([subject, subject, self.words(1, 8), ""])
+        if self.chance.random() < 0.2:
+            title = subject = f"about {self.chance.choice(' '.join(ROLE_WORDS.values()).split())}"
+        self.blocks += [title] if title else []
+        anchor, level = f' id="{"-".join(subject.split())}"', self.chance.choice(["h2", "h2", "h3"])
+        text = "".join(self.block("p", 300) for _ in range(self.chance.randint(1, 3)))
+        if title and self.chance.random() < 0.35:
+            return f"<{level}{anchor}>{title}</{level}>{text}"
+        tag = self.chance.choice(["section", "section", "div" if title else "section"])
+        return f"<{tag}{anchor}>{title and f'<{level}>{title}</{level}>'}{text}</{tag}>"
 
     def passage(self) -> str:
-        kind, count = self.chance.randrange(24), self.chance.randint(2, 4)
+        kind, count = self.chance.randrange(28), self.chance.randint(2, 4)
+        if kind >= 24:
+            return self.section()
         if kind < 2:
             items = "".join(self.block("li", 20) for _ in range(count))
             return f"<ul>{items}</ul>" if kind else f"<ol>{items}</ol>"
@@ -149,10 +194,11 @@ class _Composer:
     def interruption(self) -> str:
         if self.style == "plain":
             return self.chance.choice([self.form(), self.menu()])
-        role = self.chance.choice(["advert", "notice", "share"])
+        role = self.chance.choice(_INTRUDERS)
         line = f'<p class="{self.chance.choice(ROLE_WORDS[role].split())}">{self.words(2, 40)}</p>'
         boxes = [self.advert(), self.notice(), self.sidebar(), self.form(), self.menu()]
-        return self.chance.choice([*boxes, line, self.part("share", self.links(2))])
+        boxes += [line, self.intruder(), self.part("share", self.links(2))]
+        return self.chance.choice(boxes)
 
     def body(self) -> str:
         passages = self.block(self.paragraph_tag, 400) + "".join(

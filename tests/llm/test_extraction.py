@@ -10,6 +10,7 @@ from tablewright.llm.dom import parse
 from tablewright.llm.extraction import extract_main_text, label_by_markup, train_content_model
 from tablewright.llm.layouts import example_pages
 from tests.llm.corpus import prose, sample_table
+from tests.llm.pages import MARKED_PAGES, labelled_page
 from tests.support import bag
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -38,6 +39,11 @@ def model(frame):
     return train_content_model(label_by_markup(frame(PAGES, (1, None, None))))
 
 
+@pytest.fixture(scope="module")
+def corpus_model(spark, data_dir):
+    return train_content_model(label_by_markup(jobs.read_corpus(spark, data_dir, "pages")))
+
+
 def blocks_of(model, page):
     return [text for text, _ in model.extract([parse(page)])[0]]
 
@@ -47,6 +53,40 @@ def test_the_article_is_found_in_layouts_that_were_not_learned(model, layout):
     assert blocks_of(model, LAYOUTS[layout]) == ["The title", FIRST, "Short.", SECOND]
 
 
+@pytest.mark.parametrize("name", MARKED_PAGES)
+def test_hand_labelled_pages_give_exactly_their_article(model, corpus_model, name):
+    page, article = labelled_page(name)
+    assert " ".join(blocks_of(model, page)) == " ".join(blocks_of(corpus_model, page)) == article
+
+
+@pytest.mark.parametrize(
+    ("markup", "blocks"),
+    [
+        (f'<section id="discussion"><p>{CHATTER}</p></section>', [CHATTER]),
+        (f'<section id="related-work"><h2>Others</h2><p>{CHATTER}</section>', ["Others", CHATTER]),
+        ('<h2 id="cookie-dough">Cookie dough</h2>', ["Cookie dough"]),
+        (f'<section id="comments"><h2>Comments</h2><p>{CHATTER}</p></section>', []),
+        (f'<section id="related"><h2>Related</h2>{MENU}</section>', []),
+        ('<p>One <span class="ad"><span>Buy</span> this</span> two</p>', ["One two"]),
+        ('<p>One <ins class="ad"><div>Buy this</div></ins></p>', ["One"]),
+        ("<p>At <relative-time>noon</relative-time>, then</p>", ["At noon, then"]),
+        ('<p>un<b class="x">bro<i id="y">ken</p><p>Next one</p>', ["unbroken", "Next one"]),
+        ("<script src=/js/>code()</script>", []),
+        ('<script src="a.js"/>', []),
+    ],
+)
+def test_parts_of_an_article_are_told_from_intruders(corpus_model, markup, blocks):
+    page = f"<nav>{MENU}</nav><article>{STORY}{markup}<p>{SECOND}</p></article>"
+    assert blocks_of(corpus_model, page) == ["The title", FIRST, "Short.", *blocks, SECOND]
+
+
+def test_only_tags_label_pages(frame):
+    doubtful = f'<article>{STORY}<div id="discussion">Whose text is this?</div></article>'
+    clear = f"<article>{STORY}<aside class=ad>Not this</aside></article>"
+    labelled = label_by_markup(frame(PAGES, (1, None, doubtful), (2, None, clear)))
+    assert labelled.collect() == [(clear, ["The title", FIRST, "Short."])]
+
+
 def test_most_blocks_of_held_out_example_pages_are_right(model):
     pairs = [
         (set(blocks_of(model, page)), set(blocks)) for page, blocks in example_pages(200, seed=1)
