@@ -66,11 +66,14 @@ def find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class SparseFinder:
-    """:func:`find` for hashes that are mostly absent: a bitmap rules them out first."""
+    """:func:`find` for hashes that are mostly absent: a bitmap rules them out first.
 
-    def __init__(self, table: np.ndarray):
+    The bitmap takes from ``sparseness``, a power of two, to twice as many bytes per hash.
+    """
+
+    def __init__(self, table: np.ndarray, sparseness: int = 32):
         self.table = table
-        self.mask = (1 << (len(table).bit_length() + 5)) - 1
+        self.mask = (sparseness << len(table).bit_length()) - 1
         self.bitmap = np.zeros(self.mask + 1, bool)
         self.bitmap[table & self.mask] = True
 

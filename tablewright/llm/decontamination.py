@@ -15,12 +15,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.expressions import quoted
 from tablewright.llm.arrays import SparseFinder, distinct_rows, find, offsets_of, owners_of, ranges
-from tablewright.llm.frames import broadcast_if_small, id_and_text, stored, whole_text
+from tablewright.llm.frames import (
+    broadcast_if_small,
+    id_and_text,
+    release_memory,
+    stored,
+    then_releasing,
+    whole_text,
+)
 from tablewright.llm.text import Texts, chunks, is_letter_or_digit, min_hashes, shingles
 from tablewright.operators.rows import union_all
 
@@ -28,6 +35,7 @@ MISS_CHANCE = 1e-6
 """The most that an item at the threshold risks of not becoming a candidate."""
 
 _MATCHES = "doc_id BIGINT, item_id BIGINT, n_item_shingles BIGINT, n_shared BIGINT"
+_SPARSENESS = 4
 
 
 def find_benchmark_items(
@@ -44,21 +52,22 @@ def find_benchmark_items(
 
     Words are runs of letters and digits in lower case, so neither case, punctuation nor line breaks
     hide an item. An item shorter than a shingle must occur as a whole phrase. Null and wordless
-    texts match nothing. Repeated items count once, and a repeated document repeats its rows.
+    texts match nothing. Repeated items count once, and a repeated document repeats its rows. Ids
+    may be null, other columns are ignored, and if either table is empty, so is the result.
 
-    The documents are never shuffled. The index of the items goes to the tasks, in shards of about
-    ``shard_bytes`` of item text, and the documents are read once for each shard.
+    The documents are never shuffled. The index of the items goes to the tasks in shards that each
+    take up to about ``shard_bytes`` of memory, and the documents are read once for each shard.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    total_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = total_bytes // shard_bytes + 1
+    shards = (items.agg(F.sum(_index_bytes(min_percent))).first()[0] or 0) // shard_bytes + 1
 
     def search(shard: int) -> DataFrame:
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
         index = ContainmentIndex(own.toArrow(), min_percent, shingle_words)
-        return stored(id_and_text(docs).mapInArrow(index.search, _MATCHES))
+        release_memory()
+        return stored(id_and_text(docs).mapInArrow(then_releasing(index.search), _MATCHES))
 
     matches = union_all(search(shard) for shard in range(shards))
     return matches.withColumn("containment", F.expr("n_shared / n_item_shingles"))
@@ -74,6 +83,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
     return clean.select(*map(quoted, docs.columns))
 
 
+def _permutations(collision_rate: float) -> int:
+    return math.ceil(math.log(MISS_CHANCE) / math.log(1 - collision_rate))
+
+
+def _index_bytes(min_percent: int) -> Column:
+    """The most that an item takes in an index: its shingles, and an entry in every MinHash table.
+
+    An item and a window together are less than three times the item, which bounds the tables.
+    """
+    entries = _permutations(min_percent / 300) * (8 + 2 * _SPARSENESS)
+    return 8 * F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+")).cast("long") + entries + 32
+
+
 def _word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     texts = Texts(pc.utf8_lower(column))
     words = texts.words(is_letter_or_digit)
@@ -91,11 +113,10 @@ class SizePartition:
         # Each shared shingle may be the least of the item and of its own window together, so this
         # rate holds even if an item's shingles are scattered over many windows.
         collision_rate = (self.needed / (sizes + self.window - 1)).min()
-        permutations = math.ceil(math.log(MISS_CHANCE) / math.log(1 - collision_rate))
         self.tables = []
-        for minima in min_hashes(sets, self.starts, permutations):
+        for minima in min_hashes(sets, self.starts, _permutations(collision_rate)):
             order = np.argsort(minima).astype(np.int32)
-            self.tables.append((SparseFinder(minima[order]), order))
+            self.tables.append((SparseFinder(minima[order], _SPARSENESS), order))
 
     def candidates(
         self, hashes: np.ndarray, offsets: np.ndarray

@@ -1,11 +1,12 @@
 """The containment search against testing every item on every document."""
 
+import pickle
 import random
 import re
 
 import pytest
 
-from tablewright.llm import jobs
+from tablewright.llm import decontamination, jobs
 from tablewright.llm.decontamination import drop_contaminated, find_benchmark_items
 from tests.llm.corpus import filler, prose, sample_table
 from tests.support import bag
@@ -48,6 +49,21 @@ def test_items_of_all_sizes_are_found_in_whole_or_in_part(docs, frame, shard_byt
     assert bag(found) == bag(by_brute_force(rows, items))
 
 
+def test_no_shard_of_the_index_outgrows_its_bound(docs, frame, monkeypatch):
+    sizes, build = [], decontamination.ContainmentIndex
+
+    def measured(*arguments):
+        index = build(*arguments)
+        sizes.append(len(pickle.dumps(index.partitions)))
+        return index
+
+    monkeypatch.setattr(decontamination, "ContainmentIndex", measured)
+    items = [(n, prose(20 + n % 30, n)) for n in range(1_500)]
+    found = find_benchmark_items(docs(*items[::100]), frame(ITEMS, *items), shard_bytes=600_000)
+    assert len(sizes) > 1 and max(sizes) < 600_000
+    assert bag(found.select("doc_id", "item_id")) == bag((n, n) for n, _ in items[::100])
+
+
 def test_clean_documents_stay_with_all_their_columns(docs, frame):
     words = filler(24)
     rows = [
