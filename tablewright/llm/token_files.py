@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
 from tablewright.llm.arrays import list_array, offsets_of, packed_array
@@ -107,7 +108,8 @@ def write_token_files(
     reach. A shard is closed at the end of a chunk of documents once it has ``shard_ids`` ids.
 
     A null or empty text is just the end id. Rows that repeat an id are all written, in order of
-    their texts. A row without an id has no place in the order and is left out.
+    their texts. Rows without an id come last, and the manifest tells how many a shard has. Other
+    columns are ignored, and an empty table gives a manifest without shards.
     """
     location = SharedFolder(docs.sparkSession, folder).location
 
@@ -115,19 +117,20 @@ def write_token_files(
         file_system, root = _open_folder(location)
         file_system.create_dir(f"{root}/shards")
         part = TaskContext.get().partitionId()
-        for number, shard in enumerate(_fill_shards(batches, tokenizer, end_id, shard_ids)):
+        shards = _fill_shards(batches, tokenizer, end_id, shard_ids)
+        for number, (shard, n_unnamed) in enumerate(shards):
             name = f"shards/{part:06}-{number:04}-{uuid.uuid4().hex}.tokens"
             with file_system.open_output_stream(f"{root}/{name}") as file:
                 file.write(shard.to_bytes())
             entry = {"place": part << 32 | number, "file": name, "n_ids": len(shard.ids)}
-            yield pa.RecordBatch.from_pylist([entry])
+            yield pa.RecordBatch.from_pylist([entry | {"n_unnamed": n_unnamed}])
 
+    order = [F.asc_nulls_last("doc_id"), F.when(F.isnull("doc_id"), F.xxhash64("text"))]
     (
         id_and_text(docs)
-        .dropna()
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(write, "place BIGINT, file STRING, n_ids BIGINT")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order, "text")
+        .mapInArrow(write, "place BIGINT, file STRING, n_ids BIGINT, n_unnamed BIGINT")
         .write.parquet(f"{location}/manifest")
     )
 
@@ -144,10 +147,10 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with file_system.open_input_stream(f"{root}/{entry['file']}") as file:
                 shard = Shard.from_bytes(file.read())
-            offsets = offsets_of(shard.lengths)
+            offsets, from_end = offsets_of(shard.lengths), np.arange(len(shard.lengths))[::-1]
             yield pa.record_batch(
                 {
-                    "doc_id": shard.doc_ids,
+                    "doc_id": pa.array(shard.doc_ids, mask=from_end < entry["n_unnamed"]),
                     "start": entry["end"] - entry["n_ids"] + offsets[:-1],
                     "ids": (packed_array if packed else list_array)(offsets, shard.ids.view("<i4")),
                 }
@@ -171,16 +174,18 @@ def _open_folder(location: str) -> tuple[fs.FileSystem, str]:
 
 def _fill_shards(
     batches: Iterator[pa.RecordBatch], tokenizer: ByteBpe, end_id: int, shard_ids: int
-) -> Iterator[Shard]:
-    encoder = WordEncoder(tokenizer)
+) -> Iterator[tuple[Shard, int]]:
+    """Shards, each with the number of its documents that have no id."""
+    encoder, n_unnamed = WordEncoder(tokenizer), 0
     waiting: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for batch in chunks(batches, 2 << 20):
         encoded = encoder.encode_texts(batch["text"])
         offsets = encoded.offsets.to_numpy()
         ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
-        waiting.append((batch["doc_id"].to_numpy(), np.diff(offsets) + 1, ids))
+        waiting.append((batch["doc_id"].fill_null(0).to_numpy(), np.diff(offsets) + 1, ids))
+        n_unnamed += batch["doc_id"].null_count
         if sum(len(ids) for _, _, ids in waiting) >= shard_ids:
-            yield Shard(*map(np.concatenate, zip(*waiting)))
-            waiting = []
+            yield Shard(*map(np.concatenate, zip(*waiting))), n_unnamed
+            waiting, n_unnamed = [], 0
     if waiting:
-        yield Shard(*map(np.concatenate, zip(*waiting)))
+        yield Shard(*map(np.concatenate, zip(*waiting))), n_unnamed

@@ -88,7 +88,8 @@ def test_a_tokenizer_that_does_not_keep_words_apart_is_refused():
 
 def test_token_files_give_every_document_back_in_order(spark, docs, tokenizer, ids_of, tmp_path):
     rows = [(-7, "long text, " * 300_000), (-1, "a"), (-1, "a"), (-1, "b"), *enumerate(ODD_TEXTS)]
-    write_token_files(docs(*rows[::-1], (None, "no id")), tokenizer, str(tmp_path), 2, shard_ids=50)
+    rows += [(None, "no id")] * 2
+    write_token_files(docs(*rows[::-1]), tokenizer, str(tmp_path), 2, shard_ids=50)
     # Made up for the test: what a failed attempt of a task might leave behind.
     (tmp_path / "shards" / "000000-0000-lost.tokens").write_bytes(b"half written")
     lists = [[*ids_of(text), 2] for _, text in rows]
