@@ -169,7 +169,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, ``score``, ``predicted`` (1 from 0.5 on) and offending ``sentences``.
 
-    Texts are read whole. A null or empty text gets the model's leak as its score.
+    Texts are read whole. A null or empty text gets the model's leak as its score. Rows are
+    independent, so ``doc_id`` may be null or repeat. Other columns are ignored, and an empty table
+    gives an empty one.
     """
     assessed = docs.select("doc_id", model.assess().alias("assessment"))
     score = F.col("assessment.score")
@@ -178,7 +180,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The documents that score below 0.5."""
+    """The rows that score below 0.5, each judged alone and kept with all its columns."""
     return docs.filter(model.assess()["score"] < THRESHOLD)
 
 

@@ -1,13 +1,19 @@
 """Toxicity learned from document labels. The insults below are made up for the tests."""
 
 import math
+import random
+import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm import jobs
-from tablewright.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tablewright.llm.arrays import mix
+from tablewright.llm.text import hash_strings
+from tablewright.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import prose, sample_table
 from tests.support import bag
 
@@ -34,6 +40,31 @@ def test_offending_sentences_are_located_and_combined_by_noisy_or(docs, model):
     assert (row.score, row.predicted) == (pytest.approx(1 - clean), 1)
 
 
+def test_scores_and_sentences_equal_a_plain_noisy_or(docs):
+    words, stems, leak = {"gnürk": 2.5, "meh": 0.6, "blorfs": 0.3}, {"blorf": 1.4}, 0.02
+    by_stem = mix(np.array([int.from_bytes(stem.encode(), "little") for stem in stems], np.uint64))
+    cues = np.concatenate([hash_strings(pa.array(list(words))), by_stem])
+    weights = np.array([*words.values(), *stems.values()])
+    known = ToxicityModel(np.sort(cues), weights[np.argsort(cues)], leak)
+
+    def chance_of(sentence):
+        own = re.findall(r"[^\W_]+", sentence.lower())
+        weight = sum(words.get(word, 0) + stems.get(word[:5], 0) for word in own)
+        return 1 - (1 + math.exp(-2)) / (1 + math.exp(weight - 2))
+
+    chance = random.Random(0)
+    parts = ["GNÜRK ", "meh ", "meh,", "blorfs ", "blorfy ", "unblorf ", "é ", ". ", "!", "\n", "? "]
+    texts = ["".join(chance.choices(parts, k=n % 25)) for n in range(150)]
+    for row in score_toxicity(docs(*enumerate(texts)), known).collect():
+        sentences = re.split(r"(?<=\n)|(?<=[.!?] )", text := texts[row.doc_id])
+        chances = list(map(chance_of, sentences))
+        score = 1 - math.exp(-leak) * math.prod(1 - own for own in chances)
+        bar = min(max(chances), 0.5) - 1e-12 if score >= 0.5 else 2
+        assert (row.score, row.predicted) == (pytest.approx(score), score >= 0.5)
+        offending = [sentence for sentence, own in zip(sentences, chances) if own >= bar]
+        assert [text[own.start : own.end] for own in row.sentences] == offending
+
+
 def test_length_neither_hides_an_insult_nor_makes_one(docs, model):
     long = "What a day! You are a friend. " * 50_000
     rows = [(1, long), (2, None), (3, ""), (None, "day"), (3, ""), (4, long + "gnürk")]
