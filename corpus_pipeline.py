@@ -1,66 +1,97 @@
 """From raw documents to token ids: four filters, then encoding.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder (see
-:mod:`tablewright.llm.jobs`). All but the last return the columns of ``documents``.
+:mod:`tablewright.llm.jobs`). Every stage reads whole texts, however long, and turns an empty table
+into an empty one. All but the last return the rows that they keep with all their columns, whatever
+those are called.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import bpe
 from tablewright.llm.decontamination import drop_contaminated
-from tablewright.llm.frames import stored
+from tablewright.llm.frames import owning_stored_rows, stored
 from tablewright.llm.jobs import default_tokenizer, read_corpus
 from tablewright.llm.language import keep_languages, train_language_model
 from tablewright.llm.near_duplicates import drop_near_duplicates
 from tablewright.llm.toxicity import drop_toxic, train_toxicity
+from tablewright.session import session_settings
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Unless the session has chosen a size, send text to Python in batches of 4 MB, not 64.
+def stage(compute: Stage) -> Stage:
+    """Have a stage write its result as Parquet and read it back, leaving nothing else behind.
 
-    An executor holds several copies of each batch outside its heap. The setting has to stay on the
-    session, because a stage's result is computed only after the stage returns.
+    Unless the session has chosen a size, text goes to Python in batches of 4 MB meanwhile, not 64,
+    because an executor holds several copies of each batch outside its heap.
     """
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, "4m")
 
+    @wraps(compute)
+    def computed_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        batch_size = spark.conf.get(ARROW_BATCH_SETTING, None) or "4m"
+        with session_settings(spark, {ARROW_BATCH_SETTING: batch_size}):
+            with owning_stored_rows() as intermediates:
+                result = compute(spark, docs, sf_dir)
+            with intermediates:
+                return stored(result)
+
+    return computed_once
 
+
+@stage
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from ``labels`` finds toxic."""
-    use_small_batches(spark)
+    """Drop the documents that a model learned from ``labels`` scores 0.5 or more.
+
+    Each row is judged alone. Null and empty texts stay, and so does everything without any label.
+    """
     return drop_toxic(docs, train_toxicity(docs, read_corpus(spark, sf_dir, "labels")))
 
 
+@stage
 def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null and letterless texts, and those in which no language has half of the words."""
-    use_small_batches(spark)
+    """Drop null and letterless texts, and those in which no language has half of the words.
+
+    Each row is judged alone. With no ``lang`` to learn from, every text with a letter stays.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 
+@stage
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
-    use_small_batches(spark)
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A repeated row stays once. Rows without an id or without words belong to no group, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
+@stage
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of ``benchmark``."""
-    use_small_batches(spark)
+    """Drop the documents that contain an item of ``benchmark``.
+
+    Null and empty texts contain none. Rows that share an id, even a null one, share their verdict.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
+@stage
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``ids``, the ``text`` that they decode to, and their number ``n_tokens``.
+    """Per row: ``doc_id``, its ``ids``, the ``text`` that they decode to, and ``n_tokens``.
 
-    The ids are stored in between, so that a task needs one Python worker at a time and not two.
+    A null text is empty and has no ids. Ids of documents may be null or repeat.
     """
-    use_small_batches(spark)
     tokenizer = default_tokenizer()
+    # With the ids stored in between, a task needs one Python worker at a time and not two.
     encoded = stored(bpe.encode(docs, tokenizer).select("doc_id", "ids"))
     decoded = bpe.decode(encoded, tokenizer, keep=encoded.columns)
     return decoded.withColumn("n_tokens", F.size("ids").cast("long"))
@@ -76,8 +107,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each stored as Parquet in the shared folder."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``. A stage's result is removed once the next has its own."""
+    docs, consumed = read_corpus(spark, sf_dir, "documents"), ExitStack()
+    for _, apply in STAGES:
+        with consumed, owning_stored_rows() as produced:
+            docs = apply(spark, docs, sf_dir)
+        consumed = produced
     return docs
