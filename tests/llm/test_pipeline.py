@@ -1,10 +1,15 @@
 """The whole pipeline on the sample corpus, with cases planted for each stage."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import sample_table
+from tablewright.llm import frames
+from tests.llm.corpus import prose, sample_table
+from tests.support import bag
 
 
 def test_each_stage_removes_its_own_cases_and_the_rest_is_encoded(
@@ -42,8 +47,29 @@ def test_each_stage_removes_its_own_cases_and_the_rest_is_encoded(
         return name, run
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
+    monkeypatch.setattr(frames, "shared_folder", lambda _: str(tmp_path))
+    settings = spark.conf.getAll
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(list(tmp_path.glob("_staging/*"))) == 1 and spark.conf.getAll == settings
     assert [last_stage[row["doc_id"]] for row in added] == [stage for stage, _ in cases]
     kept = {d["doc_id"]: d["text"] for d in documents + added if last_stage[d["doc_id"]] == "bpe"}
     assert {row.doc_id: row.text for row in encoded} == kept
     assert len(kept) > 0.75 * len(documents)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_every_stage_has_a_defined_result_for_odd_rows_and_none(spark, docs, data_dir, name, stage):
+    null, empty, long, repeated = (-1, None), (-2, ""), (-3, prose(60_000)), (-4, prose(60, 1))
+    rows = [null, empty, long, (None, prose(60, 2)), repeated, repeated]
+    kept = {"language_id": rows[2:], "near_duplicates": rows[:-1]}.get(name, rows)
+
+    def without_languages(*own):
+        return docs(*own).selectExpr("*", "string(NULL) AS lang")
+
+    result = stage(spark, without_languages(*rows), data_dir)
+    if name == "bpe":
+        assert bag(result.select("doc_id", "text")) == bag((n, text or "") for n, text in rows)
+    else:
+        assert bag(result) == bag(without_languages(*kept))
+    nothing = stage(spark, without_languages(), data_dir)
+    assert nothing.isEmpty() and nothing.columns == result.columns
