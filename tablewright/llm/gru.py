@@ -23,6 +23,8 @@ _MAX_LANES = 512
 _SYMBOLS_PER_WINDOW = 16_384
 _MIN_UPDATES = 48
 _MOMENTUM, _SMOOTHING = 0.9, 0.99
+# The exponential of a logit up to this size, and of its negative, fits a 32-bit float.
+_SAFE_LOGIT = 80
 
 
 class Layers(NamedTuple):
@@ -152,7 +154,9 @@ class Network:
             _sigmoid_in_place(both)
             proposal += both[units:] * from_old[2 * units :]
             np.tanh(proposal, out=proposal)
-            state = np.add(old, both[:units] * (proposal - old), out=after[step])
+            state = np.subtract(proposal, old, out=after[step])
+            state *= both[:units]
+            state += old
         return _Trace(embedded, carries_on, before, recalled, gates, after)
 
     def _predict(
@@ -231,7 +235,9 @@ def _softmax(
 ) -> tuple[np.ndarray, np.ndarray | None]:
     """The log probability of each row's wanted outcome and, with a ``slope`` to fill, its error."""
     logits = layer @ features.T
-    logits -= logits.max(0)
+    # States lie between -1 and 1, so the weights bound the logits, and small ones need no shift.
+    if np.abs(layer).sum(1).max() > _SAFE_LOGIT:
+        logits -= logits.max(0)
     chosen = wanted.astype(np.intp) * len(wanted) + np.arange(len(wanted))
     scores = logits.take(chosen)
     chances = np.exp(logits, out=logits)

@@ -19,7 +19,7 @@ from tablewright.llm import bpe, extraction, language, licenses, toxicity, urls
 from tablewright.llm.collocations import mine_collocations
 from tablewright.llm.decontamination import find_benchmark_items
 from tablewright.llm.frames import stored, whole_text
-from tablewright.llm.likelihood import score_likelihood, train_text_model
+from tablewright.llm.likelihood import train_and_score
 from tablewright.llm.near_duplicates import group_near_duplicates
 from tablewright.llm.quality import apply_quality_rules
 from tablewright.llm.search import build_index, search
@@ -190,13 +190,13 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     Both learn from six sevenths of the documents; the rest is held out to measure them on.
     """
     held_out, docs = _fold(7) == 2, _spread(spark, data_dir, "documents")
-    model = train_text_model(docs.filter(~held_out))
-    return score_likelihood(docs, model).select(
+    model, scores = train_and_score(docs, ~held_out)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.lit(model.words.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
     )

@@ -16,11 +16,26 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.arrays import list_array, offsets_of, packed_array, reduce_rows, unpacked
-from tablewright.llm.frames import id_and_text, most_used, scratch_tables, stored, then_releasing
+from tablewright.llm.arrays import (
+    list_array,
+    offsets_of,
+    packed_array,
+    reduce_rows,
+    slices_by_weight,
+    unpacked,
+)
+from tablewright.llm.frames import (
+    id_and_text,
+    most_used,
+    scratch_tables,
+    stored,
+    then_releasing,
+    uniform,
+    whole_text,
+)
 from tablewright.llm.gru import END, Network
 from tablewright.llm.text import Texts, blocks, is_not_blank
 from tablewright.operators.joins import lookup
@@ -33,8 +48,11 @@ _ENDINGS = 251
 _BLOCK_BYTES = 8 << 20
 _TOKENS_PER_REPLICA = 500_000
 _TOKENS_PER_PASS = 2_000_000
+_TOKENS_PER_SCORING = 6_000_000
 _REPLICA = "replica BIGINT, tokens BIGINT, weights BINARY"
 _REPLICAS_PER_MEAN = 32
+_NEVER = -1
+"""The round of a text that is only scored."""
 
 
 @dataclass(frozen=True)
@@ -71,11 +89,27 @@ class _Tokens:
 
 
 @dataclass(frozen=True)
-class TextModel:
-    """What :func:`train_text_model` learned."""
+class Training:
+    """The shape of a model, and how it is trained."""
+
+    symbols: int = 1_500
+    """How many words are symbols of their own."""
+    classes: int = 32
+    units: int = 16
+    window: int = 16
+    """The steps through which errors are propagated back."""
+    rounds: int = 4
+    rate: float = 0.03
+    common_words: int = COMMON_WORDS
+    """Only decides how counts reach the texts, and changes no score."""
+
+
+@dataclass(frozen=True)
+class WordCounts:
+    """The tokens of the training texts."""
 
     counts: DataFrame
-    """Every ``word`` of the training texts with its ``uses``."""
+    """Every ``word`` with its ``uses``."""
     common: pa.Table
     """The first rows of ``counts`` by uses."""
     texts: int
@@ -83,7 +117,6 @@ class TextModel:
     distinct_tokens: int
     symbol_masses: np.ndarray
     """The smoothed counts of the end, of the words that are symbols, and of the endings."""
-    network: Network
 
     @property
     def own_symbols(self) -> int:
@@ -91,36 +124,68 @@ class TextModel:
         return len(self.symbol_masses) - 1 - _ENDINGS
 
 
-def train_text_model(
-    docs: DataFrame,
-    *,
-    symbols: int = 1_500,
-    classes: int = 32,
-    units: int = 16,
-    window: int = 16,
-    rounds: int = 4,
-    rate: float = 0.03,
-    common_words: int = COMMON_WORDS,
-) -> TextModel:
+@dataclass(frozen=True)
+class TextModel:
+    """What :func:`train_text_model` learned."""
+
+    words: WordCounts
+    network: Network
+
+
+def train_text_model(docs: DataFrame, training: Training = Training()) -> TextModel:
     """Count every word of the documents' ``text``, and train the network on every token once.
 
-    The corpus is dealt into ``rounds`` parts, each twice the size of the last. In a round, every
-    task trains its own replica by backpropagation through ``window`` steps, and Spark averages the
-    replicas. ``common_words`` only decides how counts reach the texts, and changes no score.
+    The corpus is dealt into rounds, each twice the size of the last. In a round, every task trains
+    its own replica by truncated backpropagation, and Spark averages the replicas.
 
     A null text is empty, and has just the end token. Repeated rows count again, and other columns
-    are ignored. From an empty table comes a model to which all words are unknown.
+    are ignored. Of equally frequent words, a hash decides which become symbols. From an empty table
+    comes a model to which all words are unknown.
     """
-    texts = id_and_text(docs).select("text")
+    words = _count_tokens(docs, training)
+    with scratch_tables() as store:
+        encoded = store(_encode(docs, words, F.lit(True), training.rounds), partition_by="round")
+        return TextModel(words, _train_network(encoded, words, training))
+
+
+def score_likelihood(docs: DataFrame, model: TextModel) -> DataFrame:
+    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+
+    ``score`` is the model's log10 probability of the whole text, however long: the network's state
+    runs from its first word to its end. ``base_score`` is the same by word counts alone, each plus
+    one, and ``n_known`` counts the tokens that occurred in training.
+
+    A null text is empty, and has just the end token. Rows are independent, so ``doc_id`` may be
+    null or repeat. Other columns are ignored, and an empty table gives an empty one.
+    """
+    return _score(stored(_encode(docs, model.words, F.lit(False), rounds=1)), model)
+
+
+def train_and_score(
+    docs: DataFrame, teaches: Column, training: Training = Training()
+) -> tuple[TextModel, DataFrame]:
+    """Train on the rows for which ``teaches`` is true, and score all, encoding each text only once.
+
+    Otherwise this is :func:`train_text_model` followed by :func:`score_likelihood`.
+    """
+    words = _count_tokens(docs.filter(teaches), training)
+    encoded = stored(_encode(docs, words, teaches, training.rounds), partition_by="round")
+    model = TextModel(words, _train_network(encoded, words, training))
+    return model, _score(encoded, model)
+
+
+def _count_tokens(docs: DataFrame, training: Training) -> WordCounts:
     counts = stored(
-        texts.mapInArrow(then_releasing(_count_words), "word STRING, ending INT, uses BIGINT")
+        id_and_text(docs)
+        .select("text")
+        .mapInArrow(then_releasing(_count_words), "word STRING, ending INT, uses BIGINT")
         .groupBy("word", "ending")
         .agg(F.sum("uses").alias("uses"))
     )
     words = counts.filter("word != ''")
     short = words.filter(F.octet_length("word") <= COMMON_WORD_BYTES)
-    common = most_used(short, max(common_words, symbols)).toArrow()
-    own = common[:symbols]
+    common = most_used(short, max(training.common_words, training.symbols)).toArrow()
+    own = common[: training.symbols]
 
     masses = np.zeros((2, _ENDINGS + 1), np.int64)
     for ending, *sums in counts.groupBy("ending").agg(F.sum("uses"), F.count("*")).collect():
@@ -130,67 +195,86 @@ def train_text_model(
     # Every ending keeps a count of one for the words that training never saw.
     shared = masses.sum(0)[:-1] + 1 - np.bincount(own["ending"].to_numpy(), own_masses, _ENDINGS)
     symbol_masses = np.concatenate([[ends + 1], own_masses, shared])
+    return WordCounts(words, common, ends, tokens, distinct_tokens, symbol_masses)
 
-    network = Network.from_counts(symbol_masses, units, classes)
-    shares = 2.0 ** np.arange(rounds) / (2**rounds - 1)
-    with scratch_tables() as store:
-        lessons = store(_lessons(texts, own["word"].to_pylist(), shares), partition_by="round")
-        for number, share in enumerate(shares):
-            replicas = max(math.ceil(tokens * share / _TOKENS_PER_REPLICA), 1)
-            part = lessons.filter(F.col("round") == number).coalesce(replicas)
-            network = _train_round(part, replicas, network, window, rate * (1 - number / rounds))
-    return TextModel(words, common, ends, tokens, distinct_tokens, symbol_masses, network)
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The end token is counted as the empty word, with an ending that no other word has."""
+    for block in blocks(batches, _BLOCK_BYTES):
+        tokens = _Tokens.of(block["text"])
+        yield pa.record_batch(
+            {
+                "word": pa.concat_arrays([tokens.vocabulary, pa.array([""])]),
+                "ending": np.append(tokens.endings(), np.int32(_ENDINGS)),
+                "uses": np.append(np.bincount(tokens.places), len(block)),
+            }
+        )
 
-def score_likelihood(docs: DataFrame, model: TextModel) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
-    ``score`` is the model's log10 probability of the whole text, however long: the network's state
-    runs from its first word to its end. ``base_score`` is the same by word counts alone, each plus
-    one, and ``n_known`` counts the tokens that occurred in training.
+def _encode(docs: DataFrame, words: WordCounts, teaches: Column, rounds: int) -> DataFrame:
+    """Per text: its packed ``symbols``, its ``round``, and what is known of its words' counts.
 
-    A null text is empty, and has just the end token. Rows are independent, so ``doc_id`` may be
-    null or repeat. Other columns are ignored, and an empty table gives an empty one.
+    That is the sum of the ``common`` words' log counts, and the list of the ``rare`` words. The
+    result has to be stored, which fixes the number of each ``row``.
     """
-    network, own_symbols = model.network, model.own_symbols
-    common = docs.sparkSession.sparkContext.broadcast(model.common.select(["word", "uses"]))
-    log_masses = np.log10(model.symbol_masses)
+    own_symbols = words.own_symbols
+    common = docs.sparkSession.sparkContext.broadcast(words.common.select(["word", "uses"]))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = common.value["word"].combine_chunks()
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = common.value["word"].combine_chunks()
         log_counts = np.log10(np.append(common.value["uses"].to_numpy(), 0) + 1)
         for block in blocks(batches, _BLOCK_BYTES):
             tokens = _Tokens.of(block["text"])
-            ranks, lengths = tokens.ranks_in(words), np.diff(tokens.offsets) + 1
+            ranks, lengths = tokens.ranks_in(listed), np.diff(tokens.offsets) + 1
+            rare = np.flatnonzero((ranks == len(listed))[tokens.places])
+            rare_offsets = np.searchsorted(rare, tokens.offsets)
             symbols = tokens.symbols(ranks, own_symbols)
-            predicted = network.log_likelihoods(symbols, lengths) / math.log(10)
-            masses = reduce_rows(np.add, log_masses[symbols], offsets_of(lengths))
-            rare = np.flatnonzero((ranks == len(words))[tokens.places])
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],
+                    "teaches": block["teaches"],
                     "n_tokens": lengths,
-                    "context": predicted - masses,
+                    "symbols": packed_array(offsets_of(lengths), symbols),
                     "common": tokens.total(log_counts[ranks]),
-                    "rare": list_array(
-                        np.searchsorted(rare, tokens.offsets),
-                        tokens.vocabulary.take(tokens.places[rare]),
-                    ),
+                    "n_rare": np.diff(rare_offsets),
+                    "rare": list_array(rare_offsets, tokens.vocabulary.take(tokens.places[rare])),
                 }
             )
 
-    columns = "doc_id BIGINT, n_tokens BIGINT, context DOUBLE, common DOUBLE, rare ARRAY<STRING>"
-    scored = id_and_text(docs).mapInArrow(then_releasing(score), columns)
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare_words = scored.select("row", F.explode("rare").alias("word"))
+    columns = """doc_id BIGINT, teaches BOOLEAN, n_tokens BIGINT, symbols BINARY, common DOUBLE,
+        n_rare BIGINT, rare ARRAY<STRING>"""
+    drawn = F.floor(F.log2(1 + uniform("row") * (2**rounds - 1))).cast("int")
+    return (
+        docs.select(F.col("doc_id").cast("long"), teaches, whole_text())
+        .toDF("doc_id", "teaches", "text")
+        .mapInArrow(then_releasing(encode), columns)
+        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("round", F.when(F.col("teaches"), drawn).otherwise(_NEVER))
+    )
+
+
+def _score(encoded: DataFrame, model: TextModel) -> DataFrame:
+    network, words, log_masses = model.network, model.words, np.log10(model.words.symbol_masses)
+
+    def context(column: pa.Array) -> pa.Array:
+        """How much likelier the network finds each text's symbols than their counts say."""
+        found = [np.empty(0)]
+        for part in slices_by_weight(pc.binary_length(column).to_numpy() // 4, _TOKENS_PER_SCORING):
+            symbols, offsets = unpacked(column[part])
+            predicted = network.log_likelihoods(symbols, np.diff(offsets)) / math.log(10)
+            found.append(predicted - reduce_rows(np.add, log_masses[symbols], offsets))
+        return pa.array(np.concatenate(found))
+
+    rare_words = encoded.select("row", F.explode("rare").alias("word"))
     known = (
-        lookup(rare_words, model.counts.select("word", "uses").hint("merge"), "word", "inner")
+        lookup(rare_words, words.counts.select("word", "uses").hint("merge"), "word", "inner")
         .groupBy("row")
         .agg(F.expr("count(*) AS found"), F.expr("sum(log10(uses + 1)) AS joined"))
     )
-    log_counts = F.expr("common + coalesce(joined, 0)") + math.log10(model.texts + 1)
-    log_total = math.log10(model.tokens + model.distinct_tokens + 1)
-    unknown = F.expr("size(rare) - coalesce(found, 0)") + int(model.texts == 0)
+    scored = encoded.withColumn("context", F.arrow_udf(context, "DOUBLE")("symbols"))
+    log_counts = F.expr("common + coalesce(joined, 0)") + math.log10(words.texts + 1)
+    log_total = math.log10(words.tokens + words.distinct_tokens + 1)
+    unknown = F.expr("n_rare - coalesce(found, 0)") + int(words.texts == 0)
     return scored.join(known, "row", "left").select(
         "doc_id",
         "n_tokens",
@@ -200,33 +284,15 @@ def score_likelihood(docs: DataFrame, model: TextModel) -> DataFrame:
     )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The end token is counted as the empty word, with an ending that no other word has."""
-    for block in blocks(batches, _BLOCK_BYTES):
-        tokens = _Tokens.of(block["text"])
-        yield pa.record_batch(
-            {
-                "word": pa.concat_arrays([tokens.vocabulary, pa.array([""])]),
-                "ending": np.append(tokens.endings(), np.int32(_ENDINGS)),
-                "uses": np.append(np.bincount(tokens.places), len(block)),
-            }
-        )
-
-
-def _lessons(texts: DataFrame, own_words: list[str], shares: np.ndarray) -> DataFrame:
-    """All texts as packed ``symbols``, with each block's whole texts dealt out by ``round``."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, numbers = pa.array(own_words, pa.string()), np.arange(len(shares), dtype=np.int32)
-        for block in blocks(batches, _BLOCK_BYTES):
-            tokens = _Tokens.of(block["text"])
-            symbols = tokens.symbols(tokens.ranks_in(words), len(words))
-            starts = offsets_of(np.diff(tokens.offsets) + 1)
-            cuts = starts[np.searchsorted(starts, (np.cumsum(shares) - shares) * len(symbols))]
-            parts = packed_array(np.append(cuts, len(symbols)), symbols)
-            yield pa.record_batch({"symbols": parts, "round": numbers})
-
-    return texts.mapInArrow(then_releasing(encode), "symbols BINARY, round INT")
+def _train_network(encoded: DataFrame, words: WordCounts, training: Training) -> Network:
+    network = Network.from_counts(words.symbol_masses, training.units, training.classes)
+    for number in range(training.rounds):
+        tokens = words.tokens * 2**number / (2**training.rounds - 1)
+        replicas = max(math.ceil(tokens / _TOKENS_PER_REPLICA), 1)
+        lessons = encoded.filter(F.col("round") == number).coalesce(replicas)
+        rate = training.rate * (1 - number / training.rounds)
+        network = _train_round(lessons, replicas, network, training.window, rate)
+    return network
 
 
 def _train_round(

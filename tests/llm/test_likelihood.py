@@ -8,10 +8,16 @@ from dataclasses import replace
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.llm import gru, jobs, likelihood
 from tablewright.llm.gru import END, Network
-from tablewright.llm.likelihood import score_likelihood, train_text_model
+from tablewright.llm.likelihood import (
+    Training,
+    score_likelihood,
+    train_and_score,
+    train_text_model,
+)
 from tests.llm.corpus import ascii_lower, prose
 
 
@@ -31,7 +37,7 @@ def step_by_step(network, symbols):
     for symbol in symbols:
         entered = (layers.entry @ layers.embedding[last] + layers.bias[:, 0]).reshape(3, -1)
         recalled = (layers.recurrent @ state).reshape(3, -1)
-        update, reset = 1 / (1 + np.exp(-entered[:2] - recalled[:2]))
+        update, reset = np.exp(-np.logaddexp(0, -entered[:2] - recalled[:2]))
         state = (1 - update) * state + update * np.tanh(entered[2] + reset * recalled[2])
         group = np.searchsorted(network.classes, symbol, "right") - 1
         first, end = network.classes[group : group + 2]
@@ -49,6 +55,13 @@ def test_lanes_and_windows_change_no_likelihood(monkeypatch):
     assert found == pytest.approx([step_by_step(network, text) for text in texts])
 
 
+def test_large_weights_do_not_overflow():
+    network, text = random_network(), [3, 1, 6, 2, END]
+    large = replace(network, weights=(150 * network.weights).astype(np.float32))
+    found = large.log_likelihoods(np.array(text), np.array([len(text)]))
+    assert found == pytest.approx([step_by_step(large, text)], rel=1e-4)
+
+
 def test_the_factored_softmax_sums_to_one():
     network = random_network()
     chances = [math.exp(step_by_step(network, [3, 1, symbol])) for symbol in range(7)]
@@ -90,10 +103,10 @@ def test_scores_equal_a_token_by_token_computation(docs, monkeypatch):
     taught += [(20, None), (20, None)]
     long = " ".join(["the cat", prose(30, 1), "unheard-of"] * 600)
     rows = [*taught[:2], (1, ""), (None, None), (None, " \n"), (7, long), (8, "é b"), (1, "")]
-    model = train_text_model(docs(*taught), symbols=5, common_words=12)
+    model = train_text_model(docs(*taught), Training(symbols=5, common_words=12))
 
     counts = Counter(token for _, text in taught for token in tokens_of(text))
-    own = ["", *model.common["word"].to_pylist()[:5]]
+    own = ["", *model.words.common["word"].to_pylist()[:5]]
 
     def symbol(token):
         ending = int.from_bytes(token.encode()[-2:], "little") % 251
@@ -115,10 +128,28 @@ def test_scores_equal_a_token_by_token_computation(docs, monkeypatch):
 
     found = score_likelihood(docs(*rows), model).collect()
     np.testing.assert_allclose(in_order(found), in_order(expected(*row) for row in rows), 1e-5)
-    assert (model.tokens, len(model.common)) == (counts.total(), 12)
+    assert (model.words.tokens, len(model.words.common)) == (counts.total(), 12)
+
+
+def test_one_encoding_serves_training_and_scoring(docs, monkeypatch):
+    lessons, train_round = [], likelihood._train_round
+
+    def watched(part, *arguments):
+        lessons.extend(row.doc_id for row in part.select("doc_id").collect())
+        return train_round(part, *arguments)
+
+    monkeypatch.setattr(likelihood, "_train_round", watched)
+    corpus = docs(*((n, prose(20, n % 45)) for n in range(50)), (None, "no id"))
+    model, scores = train_and_score(corpus, F.col("doc_id") < 40, Training(common_words=9))
+    assert sorted(lessons) == list(range(40)) and model.words.tokens == 40 * 21
+    separately = score_likelihood(corpus, model)
+    together, apart = (own.orderBy("doc_id").collect() for own in (scores, separately))
+    np.testing.assert_allclose(np.array(together, float), np.array(apart, float), 1e-5)
+    assert [row.n_known for row in together] == [1] + [21] * 40 + [1] * 5 + [21] * 5
 
 
 def test_empty_tables(docs):
+    assert train_and_score(docs(), F.lit(True))[1].count() == 0
     model = train_text_model(docs())
     assert score_likelihood(docs(), model).count() == 0
     (row,) = score_likelihood(docs((1, "a b")), model).collect()
