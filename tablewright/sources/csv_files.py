@@ -27,6 +27,7 @@ from tablewright.sources.csv import (
 )
 from tablewright.sources.csv_records import records_of, stage_parts
 from tablewright.tables import Table, migrate
+from tablewright.tables.storage import StagedRows
 
 
 @dataclass(frozen=True)
@@ -51,14 +52,14 @@ class CsvFiles:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records, from a copy of their text that stays in the shared scratch folder."""
-        return self._parse(stage_parts(spark, self.path, self.csv, self.multiline).rows)
+        return self._parse(self._stage(spark).rows)
 
     def load_into(self, table: Table) -> None:
         """Replace a table's contents by the records. After an error, its rows are as they were.
 
         The table gains columns and wider types as needed; a change that loses values is refused.
         """
-        parts = stage_parts(table.spark, self.path, self.csv, self.multiline)
+        parts = self._stage(table.spark)
         try:
             with _as_schema_errors():
                 rows = self._parse(parts.rows)
@@ -68,6 +69,9 @@ class CsvFiles:
         finally:
             parts.discard()
 
+    def _stage(self, spark: SparkSession) -> StagedRows:
+        return stage_parts(spark, self.path, self.csv, self.multiline, self.skip_blank_lines)
+
     def _parse(self, parts: DataFrame) -> DataFrame:
         header_lines, records = records_of(parts, self.csv)
         headers = checkpoint(read_headers(header_lines, self.csv, keep_case=True))
@@ -75,8 +79,6 @@ class CsvFiles:
         names = declared.names if declared else column_names(headers)
         if not names:
             raise SchemaError(f"There is no header under {self.path} to take the columns from")
-        if self.skip_blank_lines:
-            records = records.filter("line_text != ''")
         text = parse_records(records, headers, names, self.csv, is_strict=declared is not None)
         with _as_schema_errors():
             schema = declared or infer_schema(text, self.inferred)

@@ -26,10 +26,13 @@ from tablewright.tables.storage import SharedFolder, StagedRows
 
 _SUMMARY = "split BIGINT, file_name STRING, start BIGINT, if_outside BOOLEAN, if_inside BOOLEAN"
 _RUNAWAY = "Malformed CSV: a record passes max_record_bytes, perhaps for a stray quote, in "
-_PARTS = "file_name STRING, start BIGINT, begins BOOLEAN, text STRING, is_edge BOOLEAN"
+_PARTS = """file_name STRING, start BIGINT, is_first BOOLEAN, begins BOOLEAN, is_edge BOOLEAN,
+    text STRING"""
 
 
-def stage_parts(spark: SparkSession, path: str, csv: CsvFormat, multiline: bool) -> StagedRows:
+def stage_parts(
+    spark: SparkSession, path: str, csv: CsvFormat, multiline: bool, skip_blank_lines: bool = False
+) -> StagedRows:
     """Store each split's whole records, and apart from them its first and its unfinished last."""
     lines = _lines(spark, path, csv)
     ship_library_functions()
@@ -45,6 +48,8 @@ def stage_parts(spark: SparkSession, path: str, csv: CsvFormat, multiline: bool)
         open_splits = _splits_inside_quotes(lines.drop("text"))
     else:
         lines = lines.withColumns(dict.fromkeys(["if_outside", "if_inside"], F.lit(False)))
+    blanks = [""] if csv.line_terminator else ["", "\r"]
+    lines = lines.withColumn("may_skip", F.lit(skip_blank_lines) & lines.text.isin(blanks))
     parts = lines.mapInArrow(partial(_join_lines, open_splits=open_splits, csv=csv), _PARTS)
     return StagedRows(SharedFolder(spark, shared_folder(spark)), parts, partition_by="is_edge")
 
@@ -54,7 +59,7 @@ def records_of(parts: DataFrame, csv: CsvFormat) -> tuple[DataFrame, DataFrame]:
 
     Only headers have a ``line_no``, because a split does not know how many lines came before it.
     """
-    in_file = Window.partitionBy("file_name").orderBy("start", "begins")
+    in_file = Window.partitionBy("file_name").orderBy("start", F.desc("is_first"))
     size = F.sum(F.octet_length("text")).over(Window.partitionBy("file_name", "number"))
     complaint = F.concat(F.lit(_RUNAWAY), "file_name")
     fits = F.assert_true(F.col("size") <= csv.max_record_bytes, complaint)
@@ -161,24 +166,27 @@ def _join_lines(
         joined = pc.binary_join(pa.ListArray.from_arrays(cuts, lines), csv.line_terminator or "\n")
         values = {"file_name": split["file_name"][0], "start": split["start"][0], **flags}
         columns = {name: pa.repeat(value, len(joined)) for name, value in values.items()}
-        batch = pa.record_batch(columns | {"text": joined})
-        return batch.select(["file_name", "start", "begins", "text", "is_edge"])
+        return pa.record_batch(columns | {"text": joined})
 
     for split, runs in _by_split(batches):
         is_inside = split["split"][0] in open_splits
         begins, is_first, waiting = not is_inside, True, pa.array([], pa.string())
         for run in runs:
             inside = _ends_inside(run, is_inside)
+            stays = inside | ~run["may_skip"].to_numpy(zero_copy_only=False)
+            if not stays.any():
+                continue
+            run, inside = run.filter(stays), inside[stays]
             cuts = np.append(0, np.flatnonzero(~inside) + len(waiting) + 1).astype(np.int32)
             lines = pa.concat_arrays([waiting, run["text"].cast(pa.string())])
             is_inside, waiting = bool(inside[-1]), lines[int(cuts[-1]) :]
             if waiting.nbytes > csv.max_record_bytes:
                 raise ValueError(_RUNAWAY + split["file_name"][0])
             if is_first and len(cuts) > 1:
-                yield parts(split, lines, cuts[:2], begins=begins, is_edge=True)
+                yield parts(split, lines, cuts[:2], is_first=True, begins=begins, is_edge=True)
                 begins, is_first, cuts = True, False, cuts[1:]
             if len(cuts) > 1:
-                yield parts(split, lines, cuts, begins=True, is_edge=False)
+                yield parts(split, lines, cuts, is_first=False, begins=True, is_edge=False)
         if len(waiting):
             cuts = np.array([0, len(waiting)], np.int32)
-            yield parts(split, waiting, cuts, begins=begins, is_edge=True)
+            yield parts(split, waiting, cuts, is_first=is_first, begins=begins, is_edge=True)

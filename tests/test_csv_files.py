@@ -76,6 +76,13 @@ def test_only_the_ends_of_each_split_leave_their_task(spark, folder):
     assert splits >= 7 and edges <= 2 * splits
 
 
+def test_blank_lines_are_skipped_before_the_header_but_not_inside_quotes(spark, folder):
+    path = folder("\r\n" * 30 + 'a,b,c\n\n1,"x\n\r\n\ny",3\n\n')
+    with splits_of(spark, 16):
+        rows = CsvFiles(path, TEXTS, multiline=True, skip_blank_lines=True).read(spark)
+    assert bag(rows) == bag([("1", "x\n\r\n\ny", "3")])
+
+
 def test_other_encodings_terminators_and_escapes(spark, folder):
     csv = CsvFormat(";", "'", False, "\\", line_terminator="~", encoding="ISO-8859-1")
     path = folder("a;b;c~'é~\\'~';\n;z~", encoding="latin-1")
