@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tablewright.functions import epoch_seconds
-from tablewright.functions import is_not_true, timestamp_literal
+from tablewright.functions import epoch_seconds, is_not_true, timestamp_literal
 from tablewright.jobs.datasets import (
     FIRST_QUARTER,
     MARCH,
@@ -18,6 +17,7 @@ from tablewright.jobs.datasets import (
     read_table,
 )
 from tablewright.operators.evolution import ALLOW_ALL_CHANGES
+from tablewright.operators.maintenance import Merge
 from tablewright.operators.rows import union_all
 from tablewright.periods import Period
 from tablewright.plans import Full, Model, Project
@@ -29,8 +29,10 @@ from tablewright.tables import (
     Table,
     Warehouse,
     bucket_count,
+    compact,
     migrate,
     overwrite_range,
+    upsert,
 )
 
 STORAGE_FORMATS = ("parquet", "orc", "json", "csv")
@@ -221,3 +223,24 @@ def bucketed_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         ) AS totals ON l_orderkey = o_orderkey
         """
     )
+
+
+def bucketed_order_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant order's latest state and lines, from bucketed tables that loads keep so.
+
+    Every load merges its orders bucket by bucket and appends its lines. The small files that this
+    leaves are then compacted, and the two tables still join without a shuffle.
+    """
+    inputs = [read_table(spark, data_dir, name) for name in ("dine_orders", "order_items")]
+    warehouse, buckets = Warehouse.scratch(spark, "buckets"), bucket_count(*inputs)
+    orders = warehouse.table("orders", Layout.bucketed("id", buckets))
+    lines = warehouse.table("lines", Layout.bucketed("order_id", buckets))
+    for delivered in (loaded_before, loaded_since):
+        new_orders, new_lines = (delivered(rows, MARCH.start) for rows in inputs)
+        upsert(orders, new_orders, Merge("id", order_by=F.desc("loaded_at")))
+        lines.append(new_lines)
+    compact(lines)
+    totals = lines.read().groupBy(F.col("order_id").alias("id"))
+    totals = totals.agg(F.count("*").alias("line_count"), F.sum("quantity").alias("quantity"))
+    known = orders.read().select("id", "customer_id", "waiter_id", "event_date")
+    return known.join(totals.hint("merge"), "id", "left").fillna(0, "line_count")

@@ -139,15 +139,17 @@ class Merge:
         keyed, keyless = self._split(batch)
         return keyed.select(*map(quoted, batch.columns)).unionByName(keyless)
 
-    def apply(self, target: DataFrame, batch: DataFrame) -> DataFrame:
+    def apply(self, target: DataFrame, batch: DataFrame, buckets: int | None = None) -> DataFrame:
         """The table's contents after the merge.
 
-        Rows that cannot match go around the join, where null keys would pile up in one task.
+        Rows that cannot match go around the join, where null keys would pile up in one task. If the
+        target is stored in ``buckets`` of the key, only the batch is shuffled.
         """
         parts = key_columns(self.key)
         can_match = all_of(*(part.isNotNull() for part in parts.values()), self.search)
         stored = target.filter(can_match).withColumns(parts)
         keyed, keyless = self._split(batch)
+        keyed = keyed.repartition(buckets, *parts) if buckets else keyed
         same_key = all_of(*(f"target.{part} = source.{part}" for part in parts), self.match_if)
         pairs = stored.alias("target").join(keyed.alias("source"), same_key, "full")
         passed_by = [delete_where(target, can_match), keyless.select(*map(quoted, target.columns))]

@@ -22,6 +22,11 @@ class Files:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.load(self.path, self.format, self.schema, **self.options)
 
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The files as a stream, which sees each once: when it lands, and not if it is changed."""
+        schema = self.schema or self.read(spark).schema
+        return spark.readStream.load(self.path, self.format, schema, **self.options)
+
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path``, ``length`` and ``modified_micros`` of all data files below a path.
@@ -29,7 +34,9 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     No file is opened. A path that does not exist is an error.
     """
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("path", "length", "unix_micros(modificationTime) AS modified_micros")
+    return files.selectExpr(
+        "_metadata.file_path AS path", "length", "unix_micros(modificationTime) AS modified_micros"
+    )
 
 
 def storage_state(spark: SparkSession, path: str) -> str:

@@ -10,11 +10,13 @@ from tablewright.tables.table import Documentation, Table
 from tablewright.tables.warehouse import Warehouse, plain_name
 from tablewright.tables.writes import (
     add_totals,
+    compact,
     delete_where,
     overwrite_partitions,
     overwrite_range,
     overwrite_where,
     replace_by_key,
+    replace_groups,
     update_where,
     upsert,
     upsert_changed,
@@ -31,6 +33,7 @@ __all__ = [
     "apply_in_order",
     "apply_once",
     "bucket_count",
+    "compact",
     "delete_where",
     "extend_history",
     "migrate",
@@ -41,6 +44,7 @@ __all__ = [
     "preview_change",
     "read_history",
     "replace_by_key",
+    "replace_groups",
     "update_where",
     "upsert",
     "upsert_changed",

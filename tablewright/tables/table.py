@@ -61,6 +61,8 @@ class Placement(StrEnum):
     """A row for an unlisted partition fails the write instead of replacing what that holds."""
     IN_PLACE = "in_place"
     """The rows were just read from their partitions, so they are written without a shuffle."""
+    IN_BUCKETS = "in_buckets"
+    """As confined, but the rows come bucket by bucket, so they are written without a shuffle."""
     ADDING = "adding"
     """Rows for unlisted partitions are added to what those hold, in a second write."""
 
@@ -264,13 +266,14 @@ class Table:
         rows = rows.withColumns(values)
         if placement == Placement.IN_PLACE:
             return rows
-        if placement == Placement.CONFINED and self.layout.partitioning_columns:
+        in_buckets = placement == Placement.IN_BUCKETS
+        if (in_buckets or placement == Placement.CONFINED) and self.layout.partitioning_columns:
             message = f"A row for {self.name} lies outside the partitions that were read for it"
             # As a filter, the check would be pushed down and meet partitions that are not read.
             is_listed, name = in_partitions(partitions, rows.schema), next(iter(values))
             checked = F.when(is_listed, F.col(quoted(name))).otherwise(F.raise_error(message))
             rows = rows.withColumn(name, checked)
-        return self.layout.arrange(rows, list(values))
+        return rows if in_buckets else self.layout.arrange(rows, list(values))
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         if self.layout.cluster_by:

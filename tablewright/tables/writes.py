@@ -11,8 +11,9 @@ from contextlib import contextmanager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablewright.expressions import Expression, Names, as_list
+from tablewright.expressions import Expression, Names, as_list, quoted
 from tablewright.functions.predicates import all_of
 from tablewright.operators import maintenance
 from tablewright.operators.columns import conform
@@ -20,6 +21,7 @@ from tablewright.operators.maintenance import Key, Merge
 from tablewright.operators.rows import Order
 from tablewright.periods import Periods, as_periods
 from tablewright.session import cached, checkpoint_and_test
+from tablewright.sources.files import list_files
 from tablewright.tables.batches import finish_interrupted, rewrite_and_add
 from tablewright.tables.table import Placement, Table, writing
 
@@ -125,7 +127,8 @@ def upsert(table: Table, batch: DataFrame, merge: Merge) -> None:
     """Merge a batch into a table by key. A row whose partition changes leaves its old one.
 
     With a ``search`` filter, only the partitions that hold a matched row are rewritten. The other
-    rows are added beside the files that their partitions already have.
+    rows are added beside the files that their partitions already have. If the table is bucketed by
+    the key, each bucket is merged where it is, and no stored row is shuffled.
     """
     table.create(batch.schema)
     finish_interrupted(table)
@@ -142,7 +145,11 @@ def upsert(table: Table, batch: DataFrame, merge: Merge) -> None:
         affected = [rows]
         if computes_partition or not _key_fixes_partition(table, merge.key):
             affected = [matched, merge.apply(matched, rows) if computes_partition else rows]
-        _rewrite_around(table, affected, lambda stored: merge.apply(stored, rows))
+        if list(map(str, as_list(merge.key))) == list(table.layout.join_by):
+            by_bucket = partial(merge.apply, batch=rows, buckets=table.layout.buckets)
+            _rewrite_around(table, affected, by_bucket, Placement.IN_BUCKETS)
+        else:
+            _rewrite_around(table, affected, partial(merge.apply, batch=rows))
 
 
 def upsert_changed(table: Table, batch: DataFrame, key: Names) -> DataFrame:
@@ -168,3 +175,40 @@ def add_totals(table: Table, batch: DataFrame, key: Names) -> None:
         raise ValueError(f"The totals in {table.name} are partitioned by more than their key")
     with _computed_once(table, table.matched(maintenance.totals(batch, key))) as rows:
         _rewrite_around(table, [rows], lambda old: maintenance.totals(old.unionByName(rows), key))
+
+
+def replace_groups(table: Table, batch: DataFrame, key: Names) -> None:
+    """Replace the rows of each group that a batch has a result for. Null is a key like any other.
+
+    The table may be partitioned by key columns only.
+    """
+    if not _key_fixes_partition(table, key):
+        raise ValueError(f"The groups in {table.name} are partitioned by more than their key")
+    group = F.struct(*map(quoted, as_list(key)))
+    with _computed_once(table, table.matched(batch)) as rows, cached(rows):
+        _rewrite_around(table, [rows], lambda old: maintenance.replace_by_key(old, rows, group))
+
+
+def compact(table: Table, file_bytes: int = 32 << 20) -> int:
+    """Rewrite the partitions that appends have left in many small files, and return how many.
+
+    Those have more files than one per bucket and one more for each ``file_bytes`` of their size.
+    Only the folder's listing is read to find them, and the table's rows stay the same.
+    """
+    finish_interrupted(table)
+    depth = len(table.layout.partition_values(table.schema))
+    folder = F.substring_index(F.regexp_replace("path", "/[^/]*$", ""), "/", -depth)
+    least_files = table.layout.buckets if table.layout.join_by else 1
+    scattered = (
+        list_files(table.spark, table.location)
+        .groupBy(folder.alias("partition"))
+        .agg((F.count("*") - F.sum("length") / file_bytes).alias("small_files"))
+        .filter(F.col("small_files") > least_files)
+    )
+    partitions = table.partitions() & {row.partition for row in scattered.collect()}
+    if partitions:
+        rows = table.read_partitions(partitions)
+        if not (table.layout.partitioning_columns or table.layout.join_by):
+            rows = rows.hint("rebalance")
+        table.rewrite(rows, partitions, Placement.CONFINED)
+    return len(partitions)

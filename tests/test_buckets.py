@@ -4,8 +4,9 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from tablewright import Environment, Layout, Warehouse, tables
+from tablewright import Environment, Layout, Table, TimeColumn, Warehouse, tables
 from tablewright.errors import SchemaError
 from tablewright.jobs.storage import bucketed_order_totals
 from tablewright.operators.evolution import ALLOW_ALL_CHANGES
@@ -39,6 +40,43 @@ def test_every_writer_keeps_joins_free_of_shuffles(spark, warehouse, facts):
         assert "Exchange" not in plan_of(joined)
 
 
+@pytest.mark.parametrize("time", [None, TimeColumn("d")])
+def test_a_merge_on_the_bucket_key_shuffles_no_stored_row(warehouse, facts, monkeypatch, time):
+    table, merge = warehouse.table("facts", Layout.bucketed("id", 4, time=time)), Merge("id")
+    before = facts.filter("id < 200").withColumn("id", F.nullif("id", F.lit(5)))
+    batch = facts.filter("id >= 150").selectExpr("nullif(id, 160) id", "-k k", "d + 1 d")
+    table.replace(before)
+    plans, real_insert = [], Table._insert
+
+    def insert(self, rows, overwrite):
+        plans.append(rows._jdf.queryExecution().executedPlan().initialPlan())
+        real_insert(self, rows, overwrite)
+
+    def shuffled_parts(plan):
+        children = (plan.children().apply(n) for n in range(plan.children().size()))
+        is_shuffle = plan.nodeName() == "Exchange"
+        return plan.toString() if is_shuffle else "".join(map(shuffled_parts, children))
+
+    monkeypatch.setattr(Table, "_insert", insert)
+    tables.upsert(table, batch, merge)
+    (shuffled,) = map(shuffled_parts, plans)
+    assert "Range" in shuffled and "FileScan" not in shuffled
+    assert bag(table.read()) == bag(merge.apply(before, batch))
+    assert values(table.read().filter("id = 170"), "k") == [-10]
+
+
+def test_compaction_joins_small_files_and_leaves_the_others(warehouse, facts):
+    table = warehouse.table("facts", Layout.daily("d", join_by="k", buckets=2))
+    table.replace(facts)
+    for _ in range(2):
+        table.append(facts.filter("id % 2 = 1"))
+    rows, untouched = bag(table.read()), {name for name in data_files(table) if "01-01" in name}
+    assert len(data_files(table)) == 8
+    assert (tables.compact(table), tables.compact(table)) == (1, 0)
+    assert bag(table.read()) == rows
+    assert len(data_files(table)) == 4 and untouched < data_files(table)
+
+
 def test_a_lookup_reads_only_its_own_bucket(spark, warehouse, facts):
     table = warehouse.table("facts", Layout.bucketed("k", 4))
     table.replace(facts)
