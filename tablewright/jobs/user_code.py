@@ -1,10 +1,15 @@
-"""Models that bring their own code: Python functions, stateful Python, and recursive SQL."""
+"""Models that bring their own code: Python functions and aggregates, stateful Python, recursion."""
 
 from __future__ import annotations
 
+import math
+import operator
 import re
 import unicodedata
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -14,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions import python_function
 from tablewright.jobs.datasets import FIRST_QUARTER, latest_delivery, read_table
-from tablewright.operators.fitting import transform_pieces
+from tablewright.operators.fitting import aggregate_groups, transform_pieces
 from tablewright.plans import Full, Model, Project, Recursion, model
 from tablewright.tables import Warehouse
 
@@ -122,6 +127,38 @@ def running_tab_python(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built(tabs, purchases=read_table(spark, data_dir, "purchases"))
 
 
+def describe_amounts(counts: Counter[int]) -> tuple[int, int, int, float]:
+    """How many amounts there are, their lower median, their smallest mode and their entropy."""
+    amounts, total = sorted(counts), counts.total()
+    median = amounts[bisect_left(list(accumulate(map(counts.get, amounts))), total / 2)]
+    entropy = sum(count * math.log2(total / count) for count in counts.values()) / total
+    return total, median, max(amounts, key=counts.get), entropy
+
+
+@model(
+    Full(),
+    columns="""product_id STRING, purchase_count BIGINT, median_amount DECIMAL(10, 2),
+        usual_amount DECIMAL(10, 2), entropy_bits DOUBLE""",
+)
+def price_profiles(purchases: DataFrame) -> DataFrame:
+    """What a product typically sells for, and how much its amounts vary."""
+    amounts = purchases.selectExpr("product_id", "bigint(transaction_amount * 100) AS cents")
+    profiles = aggregate_groups(
+        amounts,
+        "product_id",
+        summarize=lambda rows: Counter(rows["cents"].to_pylist()),
+        merge=operator.iadd,
+        finish=describe_amounts,
+        returns="purchase_count BIGINT, median BIGINT, usual BIGINT, entropy_bits DOUBLE",
+    )
+    return profiles.selectExpr("*", "median * 0.01 median_amount", "usual * 0.01 usual_amount")
+
+
+def price_profile_python(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's typical amounts, from a Python aggregate that all tasks compute a part of."""
+    return _built(price_profiles, purchases=read_table(spark, data_dir, "purchases"))
+
+
 origins = Model(
     "origins",
     """

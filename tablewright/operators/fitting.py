@@ -1,6 +1,10 @@
-"""Running the caller's Python code on the executors: per key, or piece by piece."""
+"""Running the caller's Python code on the executors: per key, piece by piece, or in parts."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import chain, groupby, islice, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -8,12 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tablewright.expressions import Expression, Names, Schema, as_column, as_list, as_schema
 from tablewright.operators.rows import Order
 from tablewright.session import ship_library_functions
 
+State = TypeVar("State")
+
+_KEYS_PER_BATCH = 500
+
 
 def transform_groups(
     rows: DataFrame, key: Names, function: Callable[[pd.DataFrame], pd.DataFrame], returns: Schema
@@ -73,6 +81,68 @@ def transform_pieces(
     return rows.mapInArrow(transform, schema)
 
 
+def aggregate_groups(
+    rows: DataFrame,
+    key: Names,
+    *,
+    summarize: Callable[[pa.RecordBatch], State],
+    merge: Callable[[State, State], State],
+    finish: Callable[[State], Sequence],
+    returns: Schema,
+) -> DataFrame:
+    """An aggregate written in Python: one row per key, with the key and the columns of ``returns``.
+
+    ``summarize`` turns some rows of one key into a state, which is any value that can be pickled.
+    ``merge`` makes one state of two, in any order and grouping, and ``finish`` gives a state's
+    values. Rows are summarized where they are and only states are shuffled, one per task and key.
+    So a key of any size is worked on by all tasks. Null is a key like any other.
+    """
+
+    def own_state(parts: Iterator[pa.RecordBatch]) -> Sequence:
+        return [pickle.dumps(reduce(merge, map(summarize, parts)))]
+
+    def result(parts: Iterator[pa.RecordBatch]) -> Sequence:
+        states = (pickle.loads(state.as_py()) for part in parts for state in part["_state"])
+        return finish(reduce(merge, states))
+
+    keys = as_list(key)
+    states = _fold_keys(rows, keys, own_state, as_schema("_state BINARY"))
+    return _fold_keys(states.repartition(*keys), keys, result, as_schema(returns))
+
+
+def _fold_keys(
+    rows: DataFrame,
+    keys: list[str],
+    fold: Callable[[Iterator[pa.RecordBatch]], Sequence],
+    added: StructType,
+) -> DataFrame:
+    """One row for each key of each task, from a function that reads its rows batch by batch."""
+    schema = StructType([*rows.select(*keys).schema, *added])
+    declared = to_arrow_schema(schema)
+
+    def by_key(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        hashes, own = batch["_key_hash"].to_numpy(), batch.drop_columns("_key_hash")
+        cuts = [0, *(np.flatnonzero(np.diff(hashes)) + 1).tolist(), len(batch)]
+        return ((hashes[start], own[start:end]) for start, end in pairwise(cuts))
+
+    def folded(parts: Iterator[pa.RecordBatch]) -> dict:
+        first = next(parts)
+        values = zip(added.names, fold(chain([first], parts)), strict=True)
+        return first.select(keys)[:1].to_pylist()[0] | dict(values)
+
+    def fold_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(chain.from_iterable(map(by_key, batches)), lambda pair: pair[0])
+        results = (folded(part for _, part in pairs) for _, pairs in groups)
+        while some := list(islice(results, _KEYS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, declared)
+
+    ship_library_functions()
+    # Spark's hash passes over nulls, so keys that differ in where their null is need marks.
+    key_hash = F.xxhash64(*keys, *(F.isnull(name) for name in keys))
+    in_order = rows.sortWithinPartitions(*keys).withColumn("_key_hash", key_hash)
+    return in_order.mapInArrow(fold_all, schema)
+
+
 def _as_declared(frame: pd.DataFrame, declared: pa.Schema) -> pa.Table:
     columns = [
         pa.array(frame[column.name]) if column.name in frame else pa.nulls(len(frame))

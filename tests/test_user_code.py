@@ -7,14 +7,16 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright import Environment, Model, Project
 from tablewright.errors import RecursionLimitError, RunError
 from tablewright.functions import PythonFunction
 from tablewright.jobs import user_code
 from tablewright.jobs.datasets import SCHEMAS, read_table
-from tablewright.operators.fitting import transform_pieces
+from tablewright.operators.fitting import aggregate_groups, transform_pieces
 from tablewright.plans import Full, Recursion, View
+from tablewright.session import session_settings
 from tests.support import at, bag, day, plan_of, values
 
 
@@ -93,6 +95,28 @@ def test_pieces_without_a_key_are_not_shuffled(spark):
     assert bag(result) == bag(zip(range(0, 10, 2))) and "Exchange" not in plan_of(result)
 
 
+def test_a_python_aggregate_is_summed_up_by_all_tasks_in_bounded_pieces(spark):
+    def aggregated(rows):
+        return aggregate_groups(
+            rows,
+            ["j", "k"],
+            summarize=lambda piece: (sum(piece["id"].to_pylist()), len(piece)),
+            merge=lambda one, other: (one[0] + other[0], max(one[1], other[1])),
+            finish=lambda state: (str(state[0]), state[1]),
+            returns="total STRING, held INT",
+        )
+
+    keys = ["if(id % 9 = 0, 1, NULL) AS j", "if(id % 9 = 1, 1, NULL) AS k"]
+    rows = spark.range(2**62, 2**62 + 3_000, numPartitions=6).selectExpr(*keys, "id")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = aggregated(rows).collect()
+    expected = rows.groupBy("j", "k").agg(F.expr("string(sum(id::DECIMAL(25, 0)))"))
+    assert bag(row[:3] for row in found) == bag(expected) and max(r.held for r in found) == 100
+    plan = plan_of(aggregated(rows))
+    assert plan.count("Exchange") == 1 and plan.rindex("MapInArrow") > plan.index("Exchange")
+    assert aggregated(rows.limit(0)).isEmpty()
+
+
 def test_a_tab_is_billed_at_the_limit_and_a_debt_carries_on(frame):
     amounts = ["-10", "509.99", "0.01", "700", "0"]
     purchases = [
