@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright import streaming
@@ -99,21 +99,39 @@ def follow_item_revenue(warehouse: Warehouse, landing: str, menu: DataFrame) ->
     return table
 
 
+def _orders_with_lines(
+    spark: SparkSession, order_landing: str, line_landing: str, keep_unpaired: bool = False
+) -> DataFrame:
+    orders = streaming.read_files(spark, order_landing, SCHEMAS["dine_orders"])
+    lines = streaming.read_files(spark, line_landing, SCHEMAS["order_items"])
+    return streaming.join_streams(
+        orders.select("id", "event_date", "waiter_id", "loaded_at"),
+        lines.dropna(subset="order_id").selectExpr("order_id", "quantity", "loaded_at line_time"),
+        {"id": "order_id"},
+        times=("loaded_at", "line_time"),
+        within=PAIRING_TIME,
+        keep_unpaired=keep_unpaired,
+    )
+
+
+def follow_unserved_orders(warehouse: Warehouse, order_landing: str, line_landing: str) -> Table:
+    """List each delivery of an order that no line came for, as soon as its three days are over."""
+    pairs = _orders_with_lines(warehouse.spark, order_landing, line_landing, keep_unpaired=True)
+    unserved = pairs.filter("line_time IS NULL").drop("quantity", "line_time")
+    table = warehouse.table("unserved_orders", Layout.monthly("event_date"))
+    table.create(unserved.schema)
+    streaming.append_sink(table).catch_up(unserved)
+    return table
+
+
 def follow_served_lines(warehouse: Warehouse, order_landing: str, line_landing: str) -> Table:
     """Keep the lines served per waiter and day current, from orders and lines that arrive apart.
 
     A line counts for each delivery of its order that arrived within three days before or after it.
     """
-    spark, key = warehouse.spark, ["event_date", "waiter_id"]
-    orders = streaming.read_files(spark, order_landing, SCHEMAS["dine_orders"])
-    lines = streaming.read_files(spark, line_landing, SCHEMAS["order_items"])
-    pairs = streaming.join_streams(
-        orders.select("id", *key, "loaded_at"),
-        lines.selectExpr("order_id", "quantity", "loaded_at AS line_loaded_at"),
-        {"id": "order_id"},
-        times=("loaded_at", "line_loaded_at"),
-        within=PAIRING_TIME,
-    ).selectExpr(*key, "1 AS pair_count", "quantity")
+    key = ["event_date", "waiter_id"]
+    pairs = _orders_with_lines(warehouse.spark, order_landing, line_landing)
+    pairs = pairs.selectExpr(*key, "1 AS pair_count", "quantity")
     table = warehouse.table("served_lines", Layout.daily("event_date"))
     table.create(totals(pairs, key).schema)
     streaming.totals_sink(table, key).catch_up(pairs)

@@ -25,6 +25,7 @@ def join_streams(
     within: timedelta,
     disorder: timedelta = timedelta(0),
     spread: int = 1,
+    keep_unpaired: bool = False,
 ) -> DataFrame:
     """Pair rows with equal keys whose ``times`` are at most ``within`` apart, bounds included.
 
@@ -35,7 +36,14 @@ def join_streams(
 
     The result has the left columns and the right's non-key ones. If a key may have very many right
     rows, ``spread`` deals them to that many state partitions, each with a copy of the left rows.
+    With ``keep_unpaired``, a left row that has a time but finds no partner is given with nulls,
+    once none can come any more.
+
+    Spark checkpoints only the earlier of the two streams' times. After a restart, rows therefore go
+    on waiting until each stream has delivered again; no pair is lost by that.
     """
+    if keep_unpaired and spread > 1:
+        raise ValueError("The copies of a spread row cannot tell whether it stayed unpaired")
     keys = as_pairs(on)
     added = [name for name in right.columns if name not in keys.values()]
     if clashing := set(added) & set(left.columns):
@@ -55,6 +63,7 @@ def join_streams(
     reach = f"INTERVAL '{within.total_seconds():.6f}' SECOND"
     is_near = f"_right_time >= _left_time - {reach} AND _right_time <= _left_time + {reach}"
     same_key = (ours[quoted(own)] == theirs[quoted(other)] for own, other in keys.items())
-    return ours.join(theirs, all_of(*same_key, is_near)).select(
+    pairs = ours.join(theirs, all_of(*same_key, is_near), "left" if keep_unpaired else "inner")
+    return pairs.select(
         *(ours[quoted(name)] for name in left.columns), *(theirs[quoted(name)] for name in added)
     )

@@ -60,6 +60,8 @@ class TableSink:
     """Fixed when a stream first starts; by default at least one for each core."""
     then: TableSink | None = None
     """Another sink that gets each batch once this one has stored it."""
+    generation: str = ""
+    """A stream of another generation has its own checkpoint, and so starts from the beginning."""
 
     def after(self, transform: Callable[[DataFrame], DataFrame]) -> TableSink:
         """The same sink behind a transformation of each batch, which may be any batch query."""
@@ -82,7 +84,7 @@ class TableSink:
         writer = writer.trigger(**trigger) if trigger else writer
         width = spark.sparkContext.defaultParallelism if is_local(spark) else parallelism(spark)
         partitions = self.state_partitions or width
-        checkpoint = f"{self.table.warehouse.location}/_streams/{self.table.name}"
+        checkpoint = f"{self.table.warehouse.location}/_streams/{self.table.name}{self.generation}"
         with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             return writer.start(checkpointLocation=checkpoint)
 
@@ -91,6 +93,11 @@ class TableSink:
         self.start(stream, availableNow=True).awaitTermination()
 
 
+def append_sink(table: Table) -> TableSink:
+    """Adds each batch's rows exactly once."""
+    return TableSink(table, lambda target, batch: target.append(batch))
+
+
 def upsert_sink(table: Table, merge: Merge) -> TableSink:
     """Merges each batch by key. Behind a streaming aggregation it keeps that result current."""
     return TableSink(table, partial(upsert, merge=merge), output_mode="update")
@@ -125,11 +132,7 @@ def view_sink(source: Table, view: Table, query: Callable[[DataFrame], DataFrame
 
     Each batch is added to ``source`` exactly once, and the view is then refreshed from that table.
     """
-    return TableSink(source, _append, then=refresh_sink(view, lambda: query(source.read())))
-
-
-def _append(table: Table, batch: DataFrame) -> None:
-    table.append(batch)
+    return replace(append_sink(source), then=refresh_sink(view, lambda: query(source.read())))
 
 
 def open_interval_sink(table: Table, key: Names, unit: Unit, lateness: timedelta) -> TableSink:

@@ -60,6 +60,17 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def land(frame: Callable[..., DataFrame], tmp_path: Path) -> Callable[..., str]:
+    """Adds one file to a landing folder and returns the folder."""
+
+    def add_file(schema: str, *rows: tuple, folder: str = "landing") -> str:
+        frame(schema, *rows).coalesce(1).write.mode("append").parquet(str(tmp_path / folder))
+        return str(tmp_path / folder)
+
+    return add_file
+
+
 @pytest.fixture(params=["whole keys", "cut keys"])
 def any_key_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Runs a test twice: as usual, and with keys of a few rows treated as too large for a task."""

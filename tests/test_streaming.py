@@ -18,18 +18,7 @@ from tablewright.periods import EPOCH
 from tablewright.streaming import TableSink
 from tablewright.tables import read_history
 from tablewright.tables.progress import Progress
-from tests.support import at, bag, data_files, day
-
-
-@pytest.fixture
-def land(frame, tmp_path):
-    """Adds one file to a landing folder and returns the folder."""
-
-    def add_file(schema, *rows, folder="landing"):
-        frame(schema, *rows).coalesce(1).write.mode("append").parquet(str(tmp_path / folder))
-        return str(tmp_path / folder)
-
-    return add_file
+from tests.support import at, bag, data_files, day, values
 
 
 def run_with_a_replay(monkeypatch, follow):
@@ -146,11 +135,28 @@ def test_two_streams_pair_up_in_any_order_and_then_let_go(spark, warehouse, land
     land(rights, *late, (1, at(21), 16), (3, at(29), 32), folder="right")
     run_with_a_replay(monkeypatch, lambda: sink.catch_up(pairs))
     land(lefts, (3, at(30)), folder="left")
+    land(rights, (4, at(29), 64), folder="right")
     query = sink.start(pairs, availableNow=True)
     query.awaitTermination()
     expected = [(1, at(5), 6), (2, at(5), 16), (1, at(20), 16), (3, at(30), 32)]
     assert bag(sink.table.read()) == bag(expected)
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    # Only the two copies of the last left row and the two last right rows still wait.
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+
+
+def test_a_row_without_a_partner_is_given_once_none_can_come(warehouse, land):
+    def follow(orders, lines):
+        orders = ((number, None, None, None, None, day(n), at(n)) for number, n in orders)
+        lines = ((1, number, None, None, day(n), at(n)) for number, n in lines)
+        folders = (
+            land(SCHEMAS["dine_orders"], *orders, folder="orders"),
+            land(SCHEMAS["order_items"], *lines, folder="lines"),
+        )
+        return values(streams.follow_unserved_orders(warehouse, *folders).read(), "id")
+
+    # The orders run far ahead, but a line could still come on the very last day.
+    assert follow([(1, 1), (2, 1), (3, 1), (4, 20)], [(1, 4)]) == []
+    assert follow([(5, 20)], [(2, 4), (9, 5)]) == [3]
 
 
 def test_closed_days_survive_a_stop_and_are_not_read_again(warehouse, land, monkeypatch):
