@@ -233,3 +233,33 @@ def forward_only_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
     change.deploy(production)
     change.project.run(ALL_LOADED, production)
     return lookup(production.read("item_days"), production.read("days"), "event_date")
+
+
+def retire_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What production shows as a model is retired after a month without a run, and brought back.
+
+    The promotion first loads the month that the unchanged input lacks. The reversal finds the
+    retired table as it was left, and computes only that month for it.
+    """
+    order_items, last_day = read_table(spark, data_dir, "order_items"), FIRST_QUARTER.last_day
+    models = [
+        _daily("lines", "SELECT * FROM {order_items}", end=last_day),
+        _quantities("item_days", "lines", "event_date, item_id", last_day),
+        _quantities("days", "item_days", "event_date", last_day),
+    ]
+    direct = _quantities("days", "lines", "event_date", last_day, "quantity > 0")
+    live, production, _ = _in_production(models, "order_items", order_items, MARCH.start)
+
+    def figures(stage: str) -> DataFrame:
+        def by_day(name: str) -> DataFrame:
+            labels = _labels(stage=stage, model_name=name)
+            days = production.read(name).groupBy(*labels, "event_date")
+            return days.agg(F.count("*").alias("row_count"), F.sum("quantity").alias("quantity"))
+
+        return checkpoint(union_all(map(by_day, production.targets)))
+
+    retirement = Rollout(live, breaking=[direct], removed="item_days")
+    retirement.promote(production, ALL_LOADED)
+    retired = figures("retired")
+    Rollout(retirement.project, breaking=models[1:]).promote(production, ALL_LOADED)
+    return retired.unionByName(figures("restored"))

@@ -1,5 +1,6 @@
 """Models, their kinds, and projects that load them in dependency order."""
 
+from tablewright.plans.arrivals import restate_changed_files
 from tablewright.plans.changes import ForwardOnly, Rollout, diff_environments
 from tablewright.plans.freshness import Reason
 from tablewright.plans.kinds import (
@@ -18,6 +19,7 @@ from tablewright.plans.kinds import (
     UniqueKey,
     View,
 )
+from tablewright.plans.managed import Managed
 from tablewright.plans.models import Model, model
 from tablewright.plans.project import Inspection, Load, Project
 from tablewright.plans.recursion import Recursion
@@ -32,6 +34,7 @@ __all__ = [
     "Inspection",
     "Kind",
     "Load",
+    "Managed",
     "Microbatch",
     "Model",
     "Partitions",
@@ -47,4 +50,5 @@ __all__ = [
     "View",
     "diff_environments",
     "model",
+    "restate_changed_files",
 ]

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 
+from tablewright.expressions import Names, as_list
 from tablewright.operators.diff import TableDiff
 from tablewright.operators.evolution import ALLOW_ALL_CHANGES
 from tablewright.periods import END_OF_TIME, Period, TimeLike, instant
 from tablewright.plans.digests import digest
 from tablewright.plans.kinds import Embedded, Full, Stored, TimeRange
 from tablewright.plans.models import Model
-from tablewright.plans.project import Load, Project, Source
+from tablewright.plans.project import Load, Project
+from tablewright.plans.sources import Source
 from tablewright.tables import Environment, migrate
 from tablewright.tables.environments import Listener, ignore
 
@@ -22,13 +24,19 @@ class Rollout:
     A ``breaking`` change also rebuilds everything downstream. After a ``non_breaking`` one, such as
     an added column, dependent tables keep their rows and only dependent views are defined anew.
     Every definition has tables of its own, so an abandoned trial leaves nothing behind for the next
-    one, and rolling out an earlier definition finds its tables as they were left.
+    one, and rolling out an earlier definition finds its tables as they were left. That also holds
+    for a ``removed`` model, whose name leaves the environments while its table stays.
     """
 
     def __init__(
-        self, live: Project, breaking: Sequence[Model] = (), non_breaking: Sequence[Model] = ()
+        self,
+        live: Project,
+        breaking: Sequence[Model] = (),
+        non_breaking: Sequence[Model] = (),
+        removed: Names = (),
     ):
-        changed = live.with_models(*breaking, *non_breaking)
+        self.removed = as_list(removed)
+        changed = live.with_models(*breaking, *non_breaking).without_models(*self.removed)
         renewed = changed.downstream_of(m.name for m in breaking) | {m.name for m in non_breaking}
         self.project = changed.with_tables(_stored_tables(live, set(live.models) - renewed))
         """The project to run from the promotion on."""
@@ -40,7 +48,9 @@ class Rollout:
         """Build the new versions from ``since`` on only, and show them in an environment.
 
         Days that come out as in a full build are kept for the promotion. A model that builds on
-        its earlier batches, or reads other days of a shortened input, gets a throwaway table.
+        its earlier batches, or reads other days of a shortened input, gets a throwaway table. No
+        live table is written, so days that those lack are left out. The environment then shows this
+        trial alone, without any model that an earlier one added.
         """
         project = self.project.with_sources(**sources)
         shortened = {name for name in self.rebuilt if project.start_of(name) < instant(since)}
@@ -55,22 +65,30 @@ class Rollout:
 
         apart = [name for name in shortened if needs_earlier_days(project.models[name])]
         trial = _trial(project, self.rebuilt, apart, since)
-        return trial.run(execution_time, environment, only=self.rebuilt)
+        loads = trial.run(execution_time, environment, only=self.rebuilt)
+        for name in environment.targets.keys() - trial.models.keys():
+            environment.withdraw(name)
+        return loads
 
     def promote(
         self, environment: Environment, execution_time: TimeLike, listener: Listener = ignore
     ) -> list[Load]:
         """Compute what the new versions still lack, and only then switch an environment to them.
 
-        All its names switch at once. After a stop at any point, call it again: finished days are
-        not computed anew, and a finished promotion changes nothing.
+        The unchanged models that they read are brought up to the same time first. All names switch
+        at once, just after the removed ones have gone. After a stop at any point, call it again:
+        finished days are not computed anew, and a finished promotion changes nothing.
         """
         environment.settle()
-        loads = self.project.run(execution_time, only=self.rebuilt, listener=listener)
+        upstream = self.project.upstream_of(self.rebuilt)
+        behind = [name for name in upstream if self.project.missing(name, execution_time)]
+        loads = self.project.run(execution_time, only=[*behind, *self.rebuilt], listener=listener)
         unfinished = [name for name in self.rebuilt if self.project.missing(name, execution_time)]
         if unfinished:
             raise ValueError(f"Not promoted: {unfinished} still wait for data that is not ready")
         self.project.record_tables()
+        for name in environment.targets.keys() & self.removed:
+            environment.withdraw(name)
         self.project.publish(environment, listener)
         return loads
 

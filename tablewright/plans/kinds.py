@@ -66,6 +66,11 @@ def _setting(default: Any) -> Any:
 class Kind:
     """Base class of all kinds."""
 
+    @property
+    def streamed_inputs(self) -> list[str]:
+        """The inputs that the query gets as streams."""
+        return []
+
     def prepare_input(self, rows: DataFrame, time: TimeColumn) -> DataFrame:
         """Adjust an input that has been cut to the batch by its event time."""
         return rows

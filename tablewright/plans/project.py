@@ -32,9 +32,9 @@ from tablewright.plans.kinds import Embedded, Refreshed, Run, Stored, View
 from tablewright.plans.models import PREVIEW_LIMIT, Model
 from tablewright.plans.naming import Handovers, own_name
 from tablewright.plans.restatement import Derivation, withdraw_derived
+from tablewright.plans.sources import Source, place_of, read_source, state_of, stream_source
 from tablewright.plans.views import standalone_sql
 from tablewright.session import concurrently, in_callers_job_group
-from tablewright.sources.files import Files, storage_state
 from tablewright.tables import Environment, Table, Warehouse, migrate
 from tablewright.tables.batches import finish_interrupted
 from tablewright.tables.environments import Listener, ignore, tables_in_transit
@@ -43,11 +43,6 @@ from tablewright.tables.table import writing
 
 logger = logging.getLogger(__name__)
 
-Source = DataFrame | Files | Table | str
-"""Rows, files, a stored table, or a name that SQL can read such as ``db.t`` or ``parquet.`path```.
-A view over one of the first two lasts as long as the session: it can be read, but not published.
-Where a source lies is part of its readers' definitions; a DataFrame counts by its key alone."""
-
 
 @dataclass(frozen=True)
 class Load:
@@ -93,15 +88,6 @@ class _HeldBackError(Exception):
     """A model was not built because one of its inputs failed."""
 
 
-def _place_of(source: Source) -> str:
-    match source:
-        case Table():
-            return source.qualified_name
-        case DataFrame():
-            return ""
-    return str(source)
-
-
 class Project:
     """Models, the sources that they read, and the warehouse that holds their tables.
 
@@ -144,7 +130,7 @@ class Project:
         self.table_names: dict[str, str] = {}
         """Each model's table or view: that of its own name, unless it was handed another."""
         self._starts: dict[str, datetime] = {}
-        places = {name: _place_of(source) for name, source in sources.items()}
+        places = {name: place_of(source) for name, source in sources.items()}
         recorded, self._borrowed = self.handovers.tables, dict(self._borrowed)
         for name, model in self.models.items():
             inherited = (self._starts[parent] for parent in model.inputs if parent in self.models)
@@ -169,6 +155,12 @@ class Project:
         """The same project with some models added, or replacing those of their names."""
         return self._rewired({model.name: model for model in models}, {}, {})
 
+    def without_models(self, *names: str) -> Project:
+        """The same project less some models, which none of the others may read."""
+        gone, project = {model.name for model in self._chosen(names)}, copy(self)
+        project._wire([m for m in self.models.values() if m.name not in gone], self.sources, {})
+        return project
+
     def with_tables(self, tables: Mapping[str, str]) -> Project:
         """The same project, in which the present definitions of some models use other tables."""
         return self._rewired({}, {}, tables)
@@ -194,6 +186,14 @@ class Project:
                 found.add(model.name)
         return found
 
+    def upstream_of(self, names: Iterable[str]) -> set[str]:
+        """Some models, and all that they are derived from."""
+        found = set(names)
+        for model in reversed(self.models.values()):
+            if model.name in found:
+                found.update(self.models.keys() & model.inputs)
+        return found
+
     def with_variables(self, **variables: Any) -> Project:
         """The same project with other values for variables, in the models that declare them."""
         models = [
@@ -208,8 +208,7 @@ class Project:
 
     def missing(self, name: str, execution_time: TimeLike) -> list[Period]:
         """The whole units that a model's table should have by a time and does not."""
-        model = self.models[name]
-        if not isinstance(model.kind, Stored):
+        if name in self.sources or not isinstance((model := self.models[name]).kind, Stored):
             return []
         wanted = self._wanted(model, instant(execution_time)).narrowed(model.kind.unit)
         return wanted.without(self.table(name).progress.done)
@@ -249,17 +248,23 @@ class Project:
         Finished periods are recorded, so a restart redoes only unfinished work and a second run at
         the same time writes nothing. A model that fails holds back its dependents only; the rest
         are built, and then a :class:`RunError` is raised. Views are published if all succeeded.
-        The ``listener`` is told of every load.
+        The ``listener`` is told of every load. Periods that an input lacks and that this run does
+        not compute stay due in its readers.
         """
         self._check_writable()
-        now, source_state = instant(execution_time), cache(self._source_state)
+        now = instant(execution_time)
+        source_state = cache(lambda name: state_of(self.spark, name, self.sources[name]))
         builds: dict[str, Future[_Build]] = {}
 
         def build_after_inputs(model: Model) -> _Build:
-            if any(builds[name].exception() for name in model.dependencies if name in builds):
+            reached = self._reached(model)
+            if any(builds[n].exception() for n in {*reached, *model.dependencies} if n in builds):
                 raise _HeldBackError
-            inputs = [builds[name] for name in model.inputs if name in builds]
-            awaited = [period for build in inputs for period in build.result().waiting]
+            awaited = [
+                period
+                for n in reached
+                for period in (builds[n].result().waiting if n in builds else self.missing(n, now))
+            ]
             if isinstance(model.kind, Refreshed):
                 return self._refresh(model, now, awaited, listener, source_state)
             return self._build(model, now, awaited, listener)
@@ -412,12 +417,6 @@ class Project:
             return wanted
         return wanted.clipped(Period.of(datetime.min, model.end).widened(model.kind.unit))
 
-    def _source_state(self, name: str) -> str:
-        match self.sources[name]:
-            case Files(path=location) | Table(location=location):
-                return storage_state(self.spark, location)
-        raise ValueError(f"To tell when {name} changes, give it as Files or as a Table")
-
     def _refresh(
         self,
         model: Model,
@@ -527,7 +526,8 @@ class Project:
     def _write(self, model: Model, table: Table, batch: _Batch) -> AuditResults | None:
         """Stage, audit, migrate and write, so that a failing batch leaves the table as it was."""
         kind, run, results = model.kind, batch.run, None
-        is_guarded = any(audit.blocking and not audit.skip for audit in model.audits)
+        blocks = any(audit.blocking and not audit.skip for audit in model.audits)
+        is_guarded = blocks and not batch.rows.isStreaming
         migrates = batch.migrates(table)
         self._execute(model.before, table)
         staging = staged(self.warehouse.folder, batch.rows)
@@ -556,9 +556,13 @@ class Project:
             self.spark.sql(statement.format(table=table.qualified_name))
 
     def _evaluate(self, model: Model, run: Run) -> DataFrame:
+        def input_for(part: Run, name: str) -> DataFrame:
+            if name in model.kind.streamed_inputs:
+                return stream_source(self.spark, name, self.sources.get(name))
+            return self._input(name, part, model.event_times.get(name))
+
         def evaluate(part: Run) -> DataFrame:
-            inputs = {n: self._input(n, part, model.event_times.get(n)) for n in model.inputs}
-            return model.evaluate(part, inputs)
+            return model.evaluate(part, {name: input_for(part, name) for name in model.inputs})
 
         def needs_one_range(own: Model) -> bool:
             return own.sees_period or own.kind.isolated_parts(run.period) != [run.period]
@@ -572,15 +576,10 @@ class Project:
         return evaluate(run)
 
     def _input(self, name: str, run: Run, cut_by: TimeColumn | str | None = None) -> DataFrame:
-        match self.sources.get(name):
-            case Table() as table:
-                return self._cut(table, run, cut_by)
-            case Files() as files:
-                return files.read(self.spark)
-            case str() as named:
-                return self.spark.table(named)
-            case DataFrame() as rows:
-                return rows
+        if isinstance(source := self.sources.get(name), Table):
+            return self._cut(source, run, cut_by)
+        if source is not None:
+            return read_source(self.spark, source)
         model = self.models[name]
         if isinstance(model.kind, Embedded):
             return self._evaluate(model, replace(run, stored=None))

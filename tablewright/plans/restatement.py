@@ -37,7 +37,7 @@ class Derivation(NamedTuple):
             "unit": kind.unit.value,
             "restatable": kind.restatable,
             "by_period": isinstance(kind, TimeRange),
-            "whole": isinstance(kind, Full),
+            "whole": isinstance(kind, Full) and not kind.streamed_inputs,
             "needs_order": kind.needs_order,
         }
         warehouse.folder.keep(document, record)

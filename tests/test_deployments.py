@@ -51,6 +51,31 @@ def test_a_corrected_trial_takes_nothing_from_the_abandoned_one(project, prod, d
     assert by_day(prod.read("b")) == [1] * 4
 
 
+def test_days_that_a_live_input_lacks_are_not_taken_for_empty(project, prod, dev):
+    live = project(daily("a"), Model("via", "FROM {a}"), daily("b", source="via"))
+    live.run(at(3), prod)
+    rollout = Rollout(live, breaking=[daily("b", "v * 10", "via")])
+    rollout.develop(dev, day(1), at(5))
+    assert (by_day(prod.read("a")), by_day(dev.read("b"))) == ([1] * 2, [10] * 2)
+    rollout.promote(prod, at(5))
+    assert (by_day(prod.read("a")), by_day(prod.read("b"))) == ([1] * 4, [10] * 4)
+
+
+def test_removed_and_abandoned_models_leave_their_environments(project, prod, dev):
+    live = project(daily("a"), daily("b", source="a"))
+    live.run(at(3), prod)
+    with pytest.raises(ValueError, match=r"No model or source is named \['a'\]"):
+        Rollout(live, removed="a")
+    Rollout(live, breaking=[daily("abandoned")]).develop(dev, day(1), at(3))
+    removal = Rollout(live, removed="b")
+    removal.develop(dev, day(1), at(3))
+    assert (set(prod.targets), set(dev.targets)) == ({"a", "b"}, {"a"})
+    removal.promote(prod, at(3))
+    assert not prod.shows("b") and removal.promote(prod, at(3)) == []
+    assert Rollout(removal.project, breaking=[live.models["b"]]).promote(prod, at(3)) == []
+    assert by_day(prod.read("b")) == [1, 1]
+
+
 def test_days_that_lacked_their_past_in_the_trial_are_not_promoted(project, prod, dev):
     so_far = Model("so_far", "SELECT d, sum(v) OVER (ORDER BY d) AS v FROM {a}", TimeRange("d"))
     rollout = Rollout(project(daily("a"), so_far), breaking=[daily("a", "v * 2")])

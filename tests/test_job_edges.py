@@ -4,12 +4,12 @@ The malformed values below are made up for the tests.
 """
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
-from tablewright.jobs import beer_hall, ingestion, marts, streams
+from tablewright.jobs import beer_hall, incremental, ingestion, marts, reports, storage, streams
 from tablewright.jobs.datasets import SCHEMAS, table_path
 from tests.support import at, bag, day
 
@@ -111,3 +111,55 @@ def test_shifts_keep_nulls_and_large_numbers(spark, data_of):
             (large, 2, datetime(1970, 1, 1, 8), large, 1, large),
         ]
     )
+
+
+def test_a_view_counts_a_corrected_order_only_in_its_latest_state(spark, data_of):
+    later = datetime(2024, 3, 5)
+    orders = [
+        (1, None, 7, 0, 600, day(1), at(1)),
+        *[(1, None, 8, 0, 119, day(1), later)] * 2,
+        (2, None, 8, 50, 50, day(1), at(1)),
+        (3, None, 9, 50, 49, day(1), at(1)),
+        (4, None, 9, 0, 60, day(2), at(2)),
+        (4, None, None, 0, 60, day(2), later),
+    ]
+    found = marts.view_over_embedded_model(spark, data_of(dine_orders=orders))
+    assert bag(found) == bag([(8, day(1), 2, 2, 1), (9, day(1), 1, 0, None)])
+
+
+def test_a_day_frame_holds_both_its_bounds_and_all_ties(spark, data_of):
+    times = [at(1), at(2), at(2), at(2) + timedelta(microseconds=1)]
+    purchases = [
+        (f"t{n}", "p", "c", Decimal(10**n), time, method, None, at(3))
+        for n, (time, method) in enumerate(zip(times, [None, "", "card", None]))
+    ]
+    assert bag(reports.trailing_purchase_frames(spark, data_of(purchases=purchases))) == bag(
+        [
+            ("t0", "p", 1, None, None, 1, 1, None, None),
+            ("t1", "p", 11, None, "", 3, 111, None, ""),
+            ("t2", "p", 111, None, "", 3, 111, None, ""),
+            ("t3", "p", 1111, None, "", 3, 1110, "", ""),
+        ]
+    )
+
+
+def test_a_repair_takes_late_rows_only_in_withdrawn_hours(spark, data_of):
+    # January 3 is a Wednesday, on which the hour from 19:00 is withdrawn.
+    purchases = [
+        ("t", "p", "c", Decimal(1), at(3, hour), None, None, loaded)
+        for hour in (18, 19)
+        for loaded in (at(3, hour), at(9))
+    ]
+    found = incremental.repair_scattered_hours(spark, data_of(purchases=purchases))
+    assert bag(found) == bag([(at(3, 18), "p", 1, 1, "earlier"), (at(3, 19), "p", 2, 2, "repair")])
+
+
+def test_order_totals_keep_orders_without_lines_and_skip_unpriced_lines(spark, data_of):
+    def line(order, price, shipped):
+        return order, None, None, None, None, price, 0.5, None, None, None, shipped
+
+    orders = [(number, 10 * number, None, None, None, None) for number in (1, 2, 3)]
+    lines = [line(1, 8.0, datetime(1997, 1, 1)), line(1, -2.0, None), line(2, None, at(1))]
+    data_dir = data_of(orders=orders, lineitem=[*lines, line(9, 1.0, None)])
+    expected = [(1, 10, 2, 3.0), (2, 20, 1, None), (3, 30, 0, None)]
+    assert bag(storage.bucketed_order_totals(spark, data_dir)) == bag(expected)

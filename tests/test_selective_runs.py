@@ -7,7 +7,8 @@ import pytest
 
 from tablewright import Model, Period, Project, Table, TimeColumn, Unit
 from tablewright.errors import RunError
-from tablewright.plans import Refreshed, TimeRange
+from tablewright.plans import Refreshed, TimeRange, restate_changed_files
+from tablewright.sources.csv_files import CsvFiles
 from tablewright.sources.files import Files, storage_state
 from tests.support import at, bag, data_files, day, plan_of, values
 
@@ -114,3 +115,53 @@ def test_only_the_dependents_of_a_changed_source_are_rebuilt(frame, warehouse, t
     assert (values(project.read("c"), "v"), data_files(project.table("b"))) == ([3], files)
     project.restate("b", Period(at(1), at(2)))
     assert (run(project), run(project)) == ({"b": "restated"}, {})
+
+
+def test_a_csv_seed_is_loaded_again_only_when_its_file_changes(warehouse, tmp_path):
+    seed = tmp_path / "prices.csv"
+    model = Model("prices", "SELECT * FROM {seed}", Refreshed())
+    project = Project([model], {"seed": CsvFiles(str(seed), multiline=True)}, warehouse, day(1))
+    for price in (5, 70):
+        seed.write_text(f'name,price\n"green\ntea",{price}\n')
+        assert (len(project.run(at(2))), len(project.run(at(2)))) == (1, 0)
+        assert bag(project.read("prices")) == bag([("green\ntea", price)])
+
+
+def test_changed_files_make_just_their_days_due(warehouse, land, tmp_path, monkeypatch):
+    def deliver(*days):
+        before = set(tmp_path.glob("landing é/part-*"))
+        land("d DATE, v INT", *((n and day(n), 1) for n in days), folder="landing é")
+        (file,) = set(tmp_path.glob("landing é/part-*")) - before
+        return file
+
+    def summing(name, source):
+        query = f"SELECT d, sum(v) AS v FROM {{{source}}} GROUP BY d"
+        return Model(name, query, TimeRange("d"), {source: "d"})
+
+    def redone():
+        restate_changed_files(project, at(9))
+        return [load.period for load in project.run(at(9)) if load.model == "b"]
+
+    old = deliver(*range(1, 9))
+    sources = {"events": Files(str(old.parent), schema="d DATE, v INT")}
+    project = Project([summing("a", "events"), summing("b", "a")], sources, warehouse, day(1))
+    assert (redone(), redone()) == ([Period(at(1), at(9))], [])
+
+    late, scattered = deliver(2, 5, 6, None, 30), [Period(at(2), at(3)), Period(at(5), at(7))]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Project, "restate", lambda *arguments: 1 / 0)
+        restate_changed_files(project, at(9))
+
+    def overwrite_unnoticed(content):
+        modified = old.stat().st_mtime_ns
+        old.write_bytes(content)
+        os.utime(old, ns=(modified, modified))
+
+    # The old file is corrupted on purpose, so that any read of it fails.
+    sound = old.read_bytes()
+    overwrite_unnoticed(bytes(len(sound)))
+    assert restate_changed_files(project, at(9)) == {"a": scattered}
+    overwrite_unnoticed(sound)
+    assert redone() == scattered and values(project.read("b"), "v") == [1] * 5 + [2] * 3
+    late.unlink()
+    assert redone() == scattered and values(project.read("b"), "v") == [1] * 8
