@@ -2,8 +2,9 @@
 
 Spark splits the texts into words, and every distinct word is encoded exactly once. The *head* of
 that word table, its most used words, is broadcast. Joining it leaves a *draft* of each document,
-with a gap at the position of every other word. Those words, the *tail*, are joined by a shuffle and
-sent back to their drafts, which wait in a bucketed table. So no document is ever shuffled.
+with a gap at the position of every other word. Those words, the *tail*, are shuffled to where each is
+encoded, and their ids are joined back to the drafts. The drafts wait in a bucketed table, so no
+document is ever shuffled.
 
 In a broadcast join the rows of a document stay together and in order, so they are put back together
 where they are. A row costs far more than a lookup, so each row carries a short *run* of consecutive
@@ -56,17 +57,23 @@ _RUNS_AT_ONCE = 30_000
 _BUCKET_BYTES = 24 << 20
 
 
-def word_table(words: DataFrame, tokenizer: ByteBpe, packed: bool = False) -> DataFrame:
-    """Each distinct ``word`` of some rows, encoded once: its ``ids`` as a list, or else packed."""
+def word_table(words: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+    """Rows with a ``word``, and now also its packed ``ids``. Each distinct word is encoded once."""
 
-    def encode_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordEncoder(tokenizer)
-        for ids in map(encoder.encode_new, batches):
-            parts = ids.offsets.to_numpy(), ids.values.to_numpy()
-            yield packed_array(*parts, tokenizer.id_type) if packed else ids
+    def encode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, last_word, table = WordEncoder(tokenizer), None, pa.array([], pa.binary())
+        for batch in batches:
+            distinct = batch["word"].dictionary_encode()
+            # The rows are sorted, so only a batch's first word can have been in the one before.
+            goes_on = int(distinct.dictionary[0] == last_word)
+            ids = encoder.encode_new(distinct.dictionary[goes_on:])
+            packed = packed_array(ids.offsets.to_numpy(), ids.values.to_numpy(), tokenizer.id_type)
+            table = pa.concat_arrays([table[len(table) - goes_on :], packed])
+            last_word = distinct.dictionary[-1]
+            yield batch.append_column("ids", table.take(distinct.indices))
 
-    ids_of = F.arrow_udf(encode_each, "BINARY" if packed else "ARRAY<INT>")
-    return words.select("word").distinct().withColumn("ids", ids_of("word"))
+    by_word = words.repartition("word").sortWithinPartitions("word")
+    return by_word.mapInArrow(then_releasing(encode_each), f"{words.schema.toDDL()}, ids BINARY")
 
 
 def piece_table(spark: SparkSession, tokenizer: ByteBpe) -> DataFrame:
@@ -98,7 +105,7 @@ def encode(
         drafts = stored_in_buckets(_drafts(texts, head, tokenizer, block_ids), "block", buckets)
         # A block asks for a word once, so that not even the commonest long word is a hot key.
         asked = drafts.select("block", F.explode("tail").alias("word")).distinct()
-        answers = stored(asked.join(word_table(asked, tokenizer, packed=True), "word"))
+        answers = stored(word_table(asked, tokenizer))
 
     id_type, gap = tokenizer.id_type, len(tokenizer.pieces)
 
@@ -138,8 +145,7 @@ def _head(sample: DataFrame, tokenizer: ByteBpe, limit: int) -> DataFrame:
     short = words.filter(F.octet_length("word") <= HEAD_WORD_BYTES)
     with scratch_tables() as store:
         chosen = most_used(store(short.groupBy("word").agg(F.count("*").alias("uses"))), limit)
-        tasks = min(sample.sparkSession.sparkContext.defaultParallelism, limit // 50_000 + 1)
-        return stored(word_table(chosen.repartition(tasks, "word"), tokenizer))
+        return stored(word_table(chosen.select("word"), tokenizer))
 
 
 def _drafts(texts: DataFrame, head: DataFrame, tokenizer: ByteBpe, block_ids: int) -> DataFrame:
@@ -149,11 +155,12 @@ def _drafts(texts: DataFrame, head: DataFrame, tokenizer: ByteBpe, block_ids: in
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block, written = TaskContext.get().partitionId() << 32, 0
         for runs, bounds in _whole_documents(batches):
-            ids, offsets = runs["ids"].values.to_numpy(), runs["ids"].offsets.to_numpy()[bounds]
+            ids, offsets = unpacked(runs["ids"], id_type)
+            offsets = offsets[bounds]
             gaps = np.searchsorted(np.flatnonzero(ids == gap), offsets)
             yield pa.record_batch(
                 {
-                    "block": first_block + (offsets[:-1].astype(np.int64) + written) // block_ids,
+                    "block": first_block + (offsets[:-1] + written) // block_ids,
                     "doc_id": _carried(runs, bounds)["doc_id"],
                     "draft": packed_array(offsets, ids, id_type),
                     "tail": list_array(gaps, runs["tail"].flatten().drop_null()),
@@ -164,7 +171,7 @@ def _drafts(texts: DataFrame, head: DataFrame, tokenizer: ByteBpe, block_ids: in
     runs = _runs(texts, split_words(F.col("text")), _RUN_WORDS, ["doc_id"])
     runs, words, found = _join_each_place(runs, head, _RUN_WORDS)
     in_tail = [word.isNotNull() & ids.isNull() for word, ids in zip(words, found)]
-    gaps = [F.when(own, F.array(F.lit(gap))).otherwise(F.array()) for own in in_tail]
+    gaps = [F.when(own, np.array(gap, id_type).tobytes()).otherwise(b"") for own in in_tail]
     joined = runs.select(
         "position",
         "carried",

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from tablewright.llm import bpe, jobs
 from tablewright.llm.token_files import read_token_files, write_token_files
 from tablewright.llm.tokenizer import ByteBpe, WordEncoder
+from tablewright.session import session_settings
 from tests.llm.corpus import sample_table
 from tests.support import bag, plan_of
 
@@ -58,20 +59,19 @@ def test_a_round_trip_is_exact_whatever_the_head_holds(
     assert found == bag((doc_id, tuple(ids_of(text)), text or "") for doc_id, text in rows)
 
 
-def test_every_distinct_word_is_encoded_exactly_once(docs, tokenizer, monkeypatch):
-    tables, word_table = [], bpe.word_table
+def test_every_distinct_word_is_encoded_exactly_once(spark, docs, tokenizer, monkeypatch):
+    encoded_words = spark.sparkContext.accumulator(0)
 
-    def watched(*arguments, **options):
-        table = word_table(*arguments, **options)
-        tables.append([row.word for row in table.collect()])
-        return table
+    class CountingEncoder(WordEncoder):
+        def encode_new(self, words):
+            encoded_words.add(len(words))
+            return super().encode_new(words)
 
-    monkeypatch.setattr(bpe, "word_table", watched)
-    words = [" a", " b", " c", " d", " " + "long" * 20]
-    corpus = docs(*((n, "".join(words)) for n in range(6))).repartition(3)
-    bpe.encode(corpus, tokenizer, head_words=3, block_ids=4)
-    head, tail = tables
-    assert len(head) == 3 and sorted(head + tail) == words
+    monkeypatch.setattr(bpe, "WordEncoder", CountingEncoder)
+    corpus = docs(*((n, " a b c d " + "long" * 20) for n in range(6))).repartition(3)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        encoded = bpe.encode(corpus, tokenizer, head_words=3, block_ids=4).collect()
+    assert len({tuple(row.ids) for row in encoded}) == 1 and encoded_words.value == 5
 
 
 def test_odd_ids_decode_as_in_the_library(frame, tokenizer, library, ids_of):
