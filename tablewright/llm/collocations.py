@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.llm.frames import top_rows
+from tablewright.llm.frames import stored, top_rows
 from tablewright.llm.phrases import BLOCK_BYTES, count_frequent_phrases
 from tablewright.operators.joins import lookup
 
+_SCORES_PER_BAND = 1_000
+
 
 def mine_collocations(
     docs: DataFrame,
@@ -64,17 +66,34 @@ def rank_collocations(counts: DataFrame, absorbed_at_percent: int, per_language:
         .groupBy("lang", "phrase")
         .agg(F.max("a").alias("longer"))
     )
-    kept = (
+    kept = stored(
         scored.join(containing, ["lang", "phrase"], "left")
         .filter(f"longer IS NULL OR 100BD * longer < {absorbed_at_percent:d}BD * a")
         .drop("longer")
     )
-    best = top_rows(kept, "lang", [F.desc("score"), F.desc("a"), "phrase"], per_language)
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    best = top_rows(_contenders(kept, per_language), "lang", order, per_language)
     totals = counts.filter("phrase = ''").selectExpr("lang", "uses AS n")
     return best.join(totals, "lang").selectExpr(
         "lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score"
     )
 
 
+def _contenders(scored: DataFrame, count: int) -> DataFrame:
+    """The phrases in those bands of scores that reach into their language's first ``count``.
+
+    There are 1,001 bands, so telling them takes little, and few other phrases have to be sorted.
+    """
+    banded = scored.withColumn("band", F.expr(f"score DIV {_SCORES_PER_BAND}"))
+    from_the_top = Window.partitionBy("lang").orderBy(F.desc("band"))
+    needed = (
+        banded.groupBy("lang", "band")
+        .count()
+        .withColumn("better", F.sum("count").over(from_the_top) - F.col("count"))
+        .filter(F.col("better") < count)
+    )
+    return lookup(banded, needed, ["lang", "band"], "left_semi").drop("band")
+
+
 def _part(words: Column, first: Column | int, count: Column) -> Column:
     return F.array_join(F.slice(words, first, count), " ")

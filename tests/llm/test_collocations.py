@@ -86,6 +86,33 @@ def test_the_weakest_cut_counts_and_longer_phrases_absorb_their_parts(corpus):
     )
 
 
+def collocations_of(counts, min_count, per_language):
+    """The definition, clause by clause, on the counts of all phrases."""
+    frequent = {key: a for key, a in counts.items() if a >= min_count and " " in key[1]}
+    found = {}
+    for (lang, phrase), a in frequent.items():
+        longer = (n for (own, p), n in frequent.items() if own == lang and f" {phrase} " in f" {p} ")
+        if sum(100 * n >= 80 * a for n in longer) == 1:
+            words = phrase.split(" ")
+            parts = [(words[:k], words[k:]) for k in range(1, len(words))]
+            cuts = [[counts[lang, " ".join(part)] for part in cut] for cut in parts]
+            weakest = min(cuts, key=lambda cut: 2_000_000 * a // sum(cut))
+            row = (phrase, a, *weakest, counts[lang, ""], 2_000_000 * a // sum(weakest))
+            found.setdefault(lang, []).append(row)
+    for lang, rows in found.items():
+        rows.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        yield from ((lang, rank, *row) for rank, row in enumerate(rows[:per_language], start=1))
+
+
+def test_the_best_of_each_language_equal_a_full_ranking_also_where_the_cut_is_a_tie(corpus):
+    chance, pairs = random.Random(1), zip(filler(60), filler(60, seed=1))
+    rows = [("tied", ". ".join(map(" ".join, pairs)))] * 5
+    rows += [(lang, " ".join(chance.choices("abcdeé", k=900))) for lang in ("en", "en", "de")]
+    found = mine_collocations(corpus(*rows), min_count=5, per_language=25)
+    assert bag(found) == bag(collocations_of(all_counts(rows), 5, 25))
+    assert found.count() == 3 * 25
+
+
 def test_scores_are_exact_beyond_64_bits(frame):
     huge = 2**63 - 1
     counts = [("en", "", huge), ("en", "x", huge), ("en", "y", huge), ("en", "x y", huge - 1)]
