@@ -8,9 +8,7 @@ those are called.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from contextlib import ExitStack
-from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,72 +22,71 @@ from tablewright.llm.near_duplicates import drop_near_duplicates
 from tablewright.llm.toxicity import drop_toxic, train_toxicity
 from tablewright.session import session_settings
 
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+WORKER_SETTINGS = {
+    # An executor holds several copies of each batch outside its heap, so 64 MB would be too much.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Such a batch takes seconds. A task whose worker stays silent is retried, and does not hang.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "120",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
 
-Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+def _unchosen_settings(spark: SparkSession) -> dict[str, str]:
+    return {name: own for name, own in WORKER_SETTINGS.items() if not spark.conf.get(name, None)}
 
-def stage(compute: Stage) -> Stage:
-    """Have a stage write its result as Parquet and read it back, leaving nothing else behind.
 
-    Unless the session has chosen a size, text goes to Python in batches of 4 MB meanwhile, not 64,
-    because an executor holds several copies of each batch outside its heap.
-    """
-
-    @wraps(compute)
-    def computed_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        batch_size = spark.conf.get(ARROW_BATCH_SETTING, None) or "4m"
-        with session_settings(spark, {ARROW_BATCH_SETTING: batch_size}):
-            with owning_stored_rows() as intermediates:
-                result = compute(spark, docs, sf_dir)
-            with intermediates:
-                return stored(result)
+def use_worker_settings(spark: SparkSession) -> None:
+    """Apply those of :data:`WORKER_SETTINGS` that the session has no value of its own for.
 
-    return computed_once
+    A stage's result is computed only after the stage returns, so they stay on the session unless
+    :func:`run` called the stage.
+    """
+    for name, value in _unchosen_settings(spark).items():
+        spark.conf.set(name, value)
 
 
-@stage
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from ``labels`` scores 0.5 or more.
 
     Each row is judged alone. Null and empty texts stay, and so does everything without any label.
     """
+    use_worker_settings(spark)
     return drop_toxic(docs, train_toxicity(docs, read_corpus(spark, sf_dir, "labels")))
 
 
-@stage
 def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop null and letterless texts, and those in which no language has half of the words.
 
     Each row is judged alone. With no ``lang`` to learn from, every text with a letter stays.
     """
+    use_worker_settings(spark)
     return keep_languages(docs, train_language_model(docs))
 
 
-@stage
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies.
 
     A repeated row stays once. Rows without an id or without words belong to no group, and stay.
     """
+    use_worker_settings(spark)
     return drop_near_duplicates(docs)
 
 
-@stage
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of ``benchmark``.
 
     Null and empty texts contain none. Rows that share an id, even a null one, share their verdict.
     """
+    use_worker_settings(spark)
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
-@stage
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, its ``ids``, the ``text`` that they decode to, and ``n_tokens``.
 
     A null text is empty and has no ids. Ids of documents may be null or repeat.
     """
+    use_worker_settings(spark)
     tokenizer = default_tokenizer()
     # With the ids stored in between, a task needs one Python worker at a time and not two.
     encoded = stored(bpe.encode(docs, tokenizer).select("doc_id", "ids"))
@@ -107,10 +104,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. A stage's result is removed once the next has its own."""
+    """Apply the stages to ``documents``, each stored as Parquet in the shared folder for the next.
+
+    Only the last result is left there, and the session's settings end as they began.
+    """
     docs, consumed = read_corpus(spark, sf_dir, "documents"), ExitStack()
-    for _, apply in STAGES:
-        with consumed, owning_stored_rows() as produced:
-            docs = apply(spark, docs, sf_dir)
-        consumed = produced
+    with session_settings(spark, _unchosen_settings(spark)):
+        for _, stage in STAGES:
+            with consumed:
+                with owning_stored_rows() as intermediates:
+                    result = stage(spark, docs, sf_dir)
+                with intermediates, owning_stored_rows() as produced:
+                    docs = stored(result)
+            consumed = produced
     return docs
