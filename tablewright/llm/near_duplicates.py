@@ -104,8 +104,8 @@ def _block_of(blocks: str, deal: int = 0) -> Column:
 
 def _seat_members(families: DataFrame, representatives: DataFrame, block_size: int) -> DataFrame:
     """Each member's family, with the blocks that the family fills and its smallest set size."""
-    heads = families.selectExpr("parent AS node", "parent").distinct()
-    members = families.union(heads).toDF("doc_id", "family").join(representatives, "doc_id")
+    both_ends = families.selectExpr("explode(array(node, parent)) AS doc_id", "parent AS family")
+    members = both_ends.distinct().join(representatives, "doc_id")
     shapes = members.groupBy("family").agg(
         _blocks_needed(block_size).alias("blocks"), F.min("n_shingles").alias("smallest")
     )
