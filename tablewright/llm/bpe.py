@@ -2,8 +2,8 @@
 
 Spark splits the texts into words, and every distinct word is encoded exactly once. The *head* of
 that word table, its most used words, is broadcast. Joining it leaves a *draft* of each document,
-with a gap at the position of every other word. Those words, the *tail*, are shuffled to where each is
-encoded, and their ids are joined back to the drafts. The drafts wait in a bucketed table, so no
+with a gap at the position of every other word. Those words, the *tail*, are shuffled to where each
+is encoded, and their ids are joined back to the drafts. The drafts wait in a bucketed table, so no
 document is ever shuffled.
 
 In a broadcast join the rows of a document stay together and in order, so they are put back together

@@ -91,8 +91,8 @@ def collocations_of(counts, min_count, per_language):
     frequent = {key: a for key, a in counts.items() if a >= min_count and " " in key[1]}
     found = {}
     for (lang, phrase), a in frequent.items():
-        longer = (n for (own, p), n in frequent.items() if own == lang and f" {phrase} " in f" {p} ")
-        if sum(100 * n >= 80 * a for n in longer) == 1:
+        longer = (key for key in frequent if key[0] == lang and f" {phrase} " in f" {key[1]} ")
+        if sum(100 * frequent[key] >= 80 * a for key in longer) == 1:
             words = phrase.split(" ")
             parts = [(words[:k], words[k:]) for k in range(1, len(words))]
             cuts = [[counts[lang, " ".join(part)] for part in cut] for cut in parts]

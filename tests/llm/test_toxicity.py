@@ -53,7 +53,8 @@ def test_scores_and_sentences_equal_a_plain_noisy_or(docs):
         return 1 - (1 + math.exp(-2)) / (1 + math.exp(weight - 2))
 
     chance = random.Random(0)
-    parts = ["GNÜRK ", "meh ", "meh,", "blorfs ", "blorfy ", "unblorf ", "é ", ". ", "!", "\n", "? "]
+    parts = ["GNÜRK ", "meh ", "meh,", "blorfs ", "blorfy ", "unblorf ", "é "]
+    parts += [". ", "!", "\n", "? "]
     texts = ["".join(chance.choices(parts, k=n % 25)) for n in range(150)]
     for row in score_toxicity(docs(*enumerate(texts)), known).collect():
         sentences = re.split(r"(?<=\n)|(?<=[.!?] )", text := texts[row.doc_id])
