@@ -1,8 +1,9 @@
 """Digests of definitions that stay the same from one process to the next.
 
 A Python function counts by its syntax tree, so layout, comments and its docstring do not matter.
-With it count its defaults, the values that it captures, and the constants and helpers that it names
-in its own package. Code from other packages counts by its name only.
+With it count its defaults, the values that it captures, and whatever it names in its own package:
+constants, windows, helpers and UDFs, classes, and their instances with all attributes. Code from
+other packages counts by its name only.
 """
 
 from __future__ import annotations
@@ -13,25 +14,34 @@ import hashlib
 import inspect
 import linecache
 import re
+import sys
+from argparse import Namespace
 from collections.abc import Iterator, Mapping, Set
-from datetime import date, time, timedelta
+from contextlib import contextmanager
+from datetime import date, time, timedelta, timezone
 from enum import Enum
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from numbers import Number
 from pathlib import PurePath
-from types import CodeType, FunctionType, ModuleType
+from types import CodeType, FunctionType, ModuleType, SimpleNamespace
 from typing import Any
+from uuid import UUID
+from zoneinfo import ZoneInfo
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 OPERATIONAL = {"operational": True}
 """The metadata of a dataclass field that decides how rows are computed, but not which."""
 
-_PLAIN = (str, bytes, Number, Enum, date, time, timedelta, range, PurePath, DataType, type(None))
+_TIMES = (date, time, timedelta, timezone, ZoneInfo)
+_PLAIN = (str, bytes, Number, np.generic, Enum, UUID, range, PurePath, DataType, type(None), *_TIMES)
 _LIBRARY = __name__.partition(".")[0]
+_PLATFORM = {_LIBRARY, "pyspark", "py4j", *sys.stdlib_module_names}
+"""The packages whose objects hold the state of a process, and are no part of any definition."""
 _DEFINITIONS = (ast.FunctionDef, ast.Lambda)
 
 
@@ -52,8 +62,15 @@ class _Describer:
         self.met_opaque = False
         self._modules: list[str] = []
         self._visited: set[int] = set()
+        self._enclosing: list[int] = []
 
     def describe(self, value: Any) -> Any:
+        if id(value) in self._enclosing:
+            return "cycle", self._enclosing[::-1].index(id(value))
+        with _pushed(self._enclosing, id(value)):
+            return self._contents(value)
+
+    def _contents(self, value: Any) -> Any:
         describe = self.describe
         match value:
             case _ if isinstance(value, _PLAIN):
@@ -61,6 +78,8 @@ class _Describer:
             case Column():
                 # Spark numbers the variables of lambda expressions anew in every process.
                 return re.sub(r"\b([xyz])_\d+\b", r"\1", repr(value))
+            case WindowSpec():
+                return describe(F.lit(0).over(value))
             case re.Pattern():
                 return value.pattern, value.flags
             case np.ndarray():
@@ -75,20 +94,50 @@ class _Describer:
                 return list(map(describe, value))
             case partial():
                 return describe([value.func, value.args, value.keywords])
+            case SimpleNamespace() | Namespace():
+                return describe(vars(value))
+            case staticmethod() | classmethod():
+                return describe(value.__func__)
+            case property():
+                return describe(value.fget)
+            case cached_property():
+                return describe(value.func)
             case ModuleType():
                 return value.__name__
+            case _ if "evalType" in getattr(value, "__dict__", ()):
+                return describe(["udf", value.func, value.returnType, value.evalType])
             case FunctionType() | type():
                 return self._code(value)
             case _ if inspect.ismethod(value):
-                return describe([value.__func__, value.__self__])
+                with self._beginning_at(type(value.__self__)):
+                    return describe([value.__func__, value.__self__])
             case _ if dataclasses.is_dataclass(value):
                 fields = (f.name for f in dataclasses.fields(value) if f.metadata != OPERATIONAL)
                 return describe([type(value), {name: getattr(value, name) for name in fields}])
             case _ if inspect.isbuiltin(value) or isinstance(value, np.ufunc):
                 return value.__name__
+            case _ if "__wrapped__" in getattr(value, "__dict__", ()):
+                return describe(value.__wrapped__)
+            case _ if callable(value):
+                with self._beginning_at(type(value)):
+                    return self._instance(value)
+        return self._instance(value)
+
+    def _instance(self, value: Any) -> Any:
+        if self._is_own(type(value).__module__):
+            return self.describe([type(value), _attributes(value)])
         self.met_opaque = True
         return type(value).__qualname__
 
+    @contextmanager
+    def _beginning_at(self, owner: type) -> Iterator[None]:
+        """Let an object's class say which package is the definition's own, if no function has."""
+        if self._modules or _package(owner.__module__) in _PLATFORM:
+            yield
+        else:
+            with _pushed(self._modules, owner.__module__):
+                yield
+
     def _code(self, defined: FunctionType | type) -> Any:
         module = defined.__module__ or ""
         is_library_class = isinstance(defined, type) and _package(module) == _LIBRARY
@@ -96,14 +145,10 @@ class _Describer:
         if id(defined) in self._visited or not (is_first or self._is_own(module)):
             return defined.__qualname__
         self._visited.add(id(defined))
-        self._modules.append(module)
-        try:
+        with _pushed(self._modules, module):
             if isinstance(defined, type):
-                methods = {k: v for k, v in vars(defined).items() if inspect.isfunction(v)}
-                return defined.__name__, self.describe(methods)
+                return defined.__name__, self.describe([defined.__bases__, _members(defined)])
             return self._function(defined)
-        finally:
-            self._modules.pop()
 
     def _function(self, function: FunctionType) -> Any:
         code = function.__code__
@@ -123,6 +168,39 @@ class _Describer:
         return module == home or _package(module) == _package(home) != _LIBRARY
 
 
+@contextmanager
+def _pushed(stack: list, item: Any) -> Iterator[None]:
+    stack.append(item)
+    try:
+        yield
+    finally:
+        stack.pop()
+
+
+def _members(defined: type) -> dict[str, Any]:
+    """The methods, properties and constants of a class, without Python's own bookkeeping."""
+
+    def counts(name: str, member: Any) -> bool:
+        if isinstance(member, FunctionType | property):
+            return True
+        is_reserved = name[0] == name[-1] == "_" or name == "_abc_impl"
+        return not (is_reserved or inspect.isdatadescriptor(member))
+
+    members = {name: member for name, member in vars(defined).items() if counts(name, member)}
+    return members | dict(getattr(defined, "__members__", {}))
+
+
+def _attributes(instance: Any) -> dict[str, Any]:
+    """What an object holds, without the cached properties that it fills in as it is used."""
+    state = object.__getstate__(instance)
+    plain, slots = state if isinstance(state, tuple) else (state, {})
+    return {
+        name: value
+        for name, value in ((plain or {}) | slots).items()
+        if not isinstance(getattr(type(instance), name, None), cached_property)
+    }
+
+
 def _package(module: str) -> str:
     return module.partition(".")[0]
 

@@ -7,9 +7,10 @@ from dataclasses import replace
 
 import pytest
 
-from tablewright import Layout, Model, audits
+from tablewright import Environment, Layout, Model, Project, audits
 from tablewright.functions import SqlFunction
-from tablewright.plans import Full, TimeRange
+from tablewright.plans import Full, Rollout, TimeRange
+from tests.support import values
 
 QUERY = "SELECT d, v * :rate AS v, :run AS run, 'a  b' FROM {events}"
 BASE = Model("m", QUERY, TimeRange("d"), variables={"rate": 2, "run": 1}, labels="run")
@@ -28,6 +29,58 @@ def make(offset):
 query = make(1)
 """
 
+OBJECTS = """
+import enum, functools, logging, types
+from pyspark.sql import Window, functions as F
+
+log = logging.getLogger("pricing")
+SETTINGS = types.SimpleNamespace(currency="USD")
+RECENT = Window.partitionBy("k").orderBy("d").rowsBetween(-6, 0)
+
+class Tier(enum.Enum):
+    GOLD = 10
+
+class Rule:
+    FEE = 20
+
+    @staticmethod
+    def rounded(value):
+        return F.round(value, 30)
+
+class Discount:
+    __slots__ = ("percent", "rule")
+
+    def __init__(self, percent, rule):
+        self.percent, self.rule = percent, rule
+
+class Pricing(Rule):
+    def __init__(self, rate):
+        self.rate, self.discount = rate, Discount(40, self)
+
+    @property
+    def tax(self):
+        return 50
+
+    @functools.cached_property
+    def floor(self):
+        return 60
+
+    def __call__(self, events):
+        log.info(SETTINGS.currency)
+        return events.select(F.sum(doubled("v")).over(RECENT) * self.rate + limit() + Tier.GOLD)
+
+@F.udf("long")
+def doubled(value):
+    return value * 70
+
+@functools.cache
+def limit():
+    return 80
+
+pricing = Pricing(90)
+queries = [pricing, pricing.__call__, lambda events: pricing(events)]
+"""
+
 
 @pytest.mark.parametrize(
     "change",
@@ -80,6 +133,47 @@ def test_python_code_counts_with_its_helpers_and_constants(tmp_path, old, new, m
     assert differs == matters
 
 
+@pytest.mark.parametrize(
+    ("old", "new", "matters"),
+    [
+        ("Pricing(90)", "Pricing(90)\npricing.floor", False),
+        ("class Rule:", '\n\nclass Rule:\n    """Words."""', False),
+        ('"pricing"', '"prices"', False),
+        ("USD", "EUR", True),
+        ("-6", "-7", True),
+        ('"long"', '"double"', True),
+        *((str(number), str(number + 1), True) for number in range(10, 100, 10)),
+    ],
+)
+def test_objects_classes_windows_and_udfs_count_by_their_contents(
+    spark, tmp_path, old, new, matters
+):
+    def definitions(name, source):
+        (tmp_path / name).write_text(source)
+        queries = runpy.run_path(str(tmp_path / name))["queries"]
+        return [Model("m", query).definition for query in queries]
+
+    before, after = definitions("one.py", OBJECTS), definitions("two.py", OBJECTS.replace(old, new))
+    assert [one != two for one, two in zip(before, after)] == [matters] * 3
+
+
+class Scaling:
+    def __init__(self, factor):
+        self.factor = factor
+
+    def query(self, events):
+        return events.select((events.v * self.factor).alias("v"))
+
+
+def test_a_trial_that_differs_only_in_an_attribute_leaves_production_alone(warehouse, frame):
+    live, tried = (Model("m", Scaling(factor).query, Full()) for factor in (10, 100))
+    project = Project([live], {"events": frame("v INT", (1,))}, warehouse, "2024-01-01")
+    prod, dev = Environment(warehouse, "prod"), Environment(warehouse, "dev")
+    project.run("2024-01-02", prod)
+    Rollout(project, breaking=[tried]).develop(dev, "2024-01-01", "2024-01-03")
+    assert (values(prod.read("m"), "v"), values(dev.read("m"), "v")) == ([10], [100])
+
+
 def test_lambdas_on_one_line_are_told_apart():
     queries = [lambda events: events.v + 1, lambda events: events.v - 1]
     assert len({Model("m", query).definition for query in queries}) == 2
