@@ -249,12 +249,18 @@ def parse_records(
 
 
 def infer_schema(
-    text: DataFrame, candidates: Sequence[T.DataType] = INFERRED_TYPES, keep_text: Names = ()
+    text: DataFrame,
+    candidates: Sequence[T.DataType] = INFERRED_TYPES,
+    keep_text: Names = (),
+    earlier: T.StructType | None = None,
 ) -> T.StructType:
     """For each text column the first candidate type that holds all its values, or else text.
 
     A double holds numbers of up to 15 digits, so long ids never run together. Text with an
     exponent, which may as well be a code such as ``12E3``, is a number only where that is declared.
+
+    A column of an ``earlier`` load keeps its type while that can take the values, and a decimal
+    gains the digits that it needs. So codes stay text on a day when all of them look like numbers.
     """
 
     def profile(name: str) -> Column:
@@ -283,11 +289,26 @@ def infer_schema(
                 return T.DecimalType(digits, found.fraction) if fits else None
         raise ValueError(f"{candidate.simpleString()} is never inferred; declare the columns")
 
-    schema = T.StructType()
+    def continuing(found: Row, known: T.DataType | None) -> T.DataType | None:
+        if found.is_number is None:
+            return known
+        match known:
+            case T.DecimalType(precision=precision, scale=scale):
+                whole, fraction = max(found.whole, precision - scale), max(found.fraction, scale)
+                both = Row(is_number=found.is_number, whole=whole, fraction=fraction)
+                return holding(both, known)
+            case T.BooleanType() | T.LongType() | T.DoubleType():
+                return holding(found, known)
+            case T.NumericType():
+                return None
+        return known
+
+    schema, types = T.StructType(), {own.name.lower(): own.dataType for own in earlier or ()}
     for name, found in zip(text.columns, text.select(*map(profile, text.columns)).first()):
         tried = () if name in as_list(keep_text) else candidates
         fitting = filter(None, (holding(found, candidate) for candidate in tried))
-        schema.add(name, next(fitting, T.StringType()))
+        kept = continuing(found, types.get(name.lower()))
+        schema.add(name, kept or next(fitting, T.StringType()))
     return schema
 
 

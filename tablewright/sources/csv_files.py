@@ -57,14 +57,16 @@ class CsvFiles:
     def load_into(self, table: Table) -> None:
         """Replace a table's contents by the records. After an error, its rows are as they were.
 
-        The table gains columns and wider types as needed; a change that loses values is refused.
+        Inferred columns keep their stored types while those can take the new values. The table
+        gains columns and wider types as needed; a change that loses values is refused.
         """
+        stored = table.schema if table.exists else None
         parts = self._stage(table.spark)
         try:
             with _as_schema_errors():
-                rows = self._parse(parts.rows)
-                if table.exists:
-                    migrate(table, _no_narrower(rows.schema, table.schema))
+                rows = self._parse(parts.rows, stored)
+                if stored:
+                    migrate(table, _no_narrower(rows.schema, stored))
                 table.replace(rows)
         finally:
             parts.discard()
@@ -72,7 +74,7 @@ class CsvFiles:
     def _stage(self, spark: SparkSession) -> StagedRows:
         return stage_parts(spark, self.path, self.csv, self.multiline, self.skip_blank_lines)
 
-    def _parse(self, parts: DataFrame) -> DataFrame:
+    def _parse(self, parts: DataFrame, stored: StructType | None = None) -> DataFrame:
         header_lines, records = records_of(parts, self.csv)
         headers = checkpoint(read_headers(header_lines, self.csv, keep_case=True))
         declared = None if self.columns is None else as_schema(self.columns)
@@ -81,7 +83,7 @@ class CsvFiles:
             raise SchemaError(f"There is no header under {self.path} to take the columns from")
         text = parse_records(records, headers, names, self.csv, is_strict=declared is not None)
         with _as_schema_errors():
-            schema = declared or infer_schema(text, self.inferred)
+            schema = declared or infer_schema(text, self.inferred, earlier=stored)
         return with_types(text, schema, is_declared=declared is not None)
 
 
@@ -91,9 +93,9 @@ def scan_csv(spark: SparkSession, path: str, *arguments: Any, **options: Any) ->
 
 
 def _no_narrower(found: StructType, stored: StructType) -> StructType:
-    known, schema = {column.name: column.dataType for column in stored}, StructType()
+    known, schema = {column.name.lower(): column.dataType for column in stored}, StructType()
     for column in found:
-        other = known.get(column.name, column.dataType)
+        other = known.get(column.name.lower(), column.dataType)
         schema.add(column.name, other if is_widening(column.dataType, other) else column.dataType)
     return schema
 

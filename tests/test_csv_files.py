@@ -132,6 +132,22 @@ def test_inference_damages_no_value_and_follows_each_header(warehouse, folder):
 
 def test_a_later_load_replaces_the_rows_and_widens_the_types(warehouse, folder):
     table = warehouse.table("t")
-    for price in ("1.5", "1234.125", "2.5"):
+    for price in ("1.5", "1234.125", "2.5", "123456.5", "7"):
         load_csv_folders(warehouse, {"t": (folder(f"price\n{price}\n"), PLAIN_CSV)})
         assert bag(table.read()) == bag([(Decimal(price),)])
+
+
+def test_a_later_load_keeps_the_types_that_can_take_its_values(warehouse, folder):
+    table, header = warehouse.table("t"), "code,n,share,ok\n"
+    for line, rows in [
+        ("A1,1,0.5,true\n", [("A1", 1, 0.5, True)]),
+        ("007,,2,\n", [("007", None, 2.0, None)]),
+        ("", []),
+        ("true,3,,false\n", [("true", 3, None, False)]),
+    ]:
+        CsvFiles(folder(header + line)).load_into(table)
+        assert [kind for _, kind in table.read().dtypes] == "string bigint double boolean".split()
+        assert bag(table.read()) == bag(rows)
+    with pytest.raises(SchemaError, match="n from bigint to string"):
+        CsvFiles(folder(header + "A1,many,0.5,true\n")).load_into(table)
+    assert bag(table.read()) == bag(rows)
