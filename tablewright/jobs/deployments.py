@@ -23,7 +23,7 @@ from tablewright.operators.rows import union_all
 from tablewright.periods import Period, TimeLike, Unit
 from tablewright.plans import ForwardOnly, Load, Model, Project, Rollout, TimeRange, View
 from tablewright.session import checkpoint
-from tablewright.tables import Environment, Layout, Warehouse
+from tablewright.tables import Environment, Layout, Warehouse, recluster
 
 ALL_LOADED = "2024-04-11"
 """A time by which the last late rows of the quarter have arrived."""
@@ -235,6 +235,28 @@ def forward_only_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(production.read("item_days"), production.read("days"), "event_date")
 
 
+def cluster_key_deploy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production's lines per month and item after their table took on another cluster key in place.
+
+    No day is computed again, so January and February lack the rows that came late. February's files
+    are rewritten by item, January's stay by order, and later days are written by item at once.
+    """
+
+    def clustered_by(key: str) -> Model:
+        kind = TimeRange("event_date", layout=replace(_BY_MONTH, cluster_by=key))
+        return _daily("lines", "SELECT * FROM {order_items}").with_kind(kind)
+
+    order_items, by_order = read_table(spark, data_dir, "order_items"), clustered_by("order_id")
+    live, production, _ = _in_production([by_order], "order_items", order_items, MARCH.start)
+    change = ForwardOnly(live, [clustered_by("item_id")])
+    change.deploy(production)
+    recluster(change.project.table("lines"), Period.of("2024-02-01", "2024-02-29"))
+    change.project.run(ALL_LOADED, production)
+    month = F.trunc("event_date", "month").alias("event_month")
+    by_item = production.read("lines").groupBy(month, "item_id")
+    return by_item.agg(F.count("*").alias("line_count"), F.sum("quantity").alias("quantity"))
+
+
 def retire_model_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """What production shows as a model is retired after a month without a run, and brought back.
 

@@ -29,6 +29,7 @@ from tablewright.tables import (
     Table,
     Warehouse,
     bucket_count,
+    change_layout,
     compact,
     migrate,
     overwrite_range,
@@ -193,16 +194,21 @@ def version_promote_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(stages + shown_at("rolled_back"))
 
 
+def _two_loads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_early = F.col("l_shipdate") < timestamp_literal("1998-01-01")
+    return lines.filter(is_early), lines.filter(is_not_true(is_early))
+
+
 def store_in_buckets(
     warehouse: Warehouse, orders: DataFrame, lines: DataFrame, buckets: int
 ) -> tuple[Table, Table]:
     """Store wholesale orders and their lines in matching buckets; lines from 1998 on come later."""
     order_table = warehouse.table("orders", Layout.bucketed("o_orderkey", buckets))
     line_table = warehouse.table("lineitem", Layout.bucketed("l_orderkey", buckets))
-    is_early = F.col("l_shipdate") < timestamp_literal("1998-01-01")
+    early, late = _two_loads(lines)
     order_table.replace(orders)
-    line_table.replace(lines.filter(is_early))
-    line_table.append(lines.filter(is_not_true(is_early)))
+    line_table.replace(early)
+    line_table.append(late)
     return order_table, line_table
 
 
@@ -244,3 +250,23 @@ def bucketed_order_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = totals.agg(F.count("*").alias("line_count"), F.sum("quantity").alias("quantity"))
     known = orders.read().select("id", "customer_id", "waiter_id", "event_date")
     return known.join(totals.hint("merge"), "id", "left").fillna(0, "line_count")
+
+
+def rebucketed_part_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each part's lines, orders and quantity, from a table that outgrew its first buckets.
+
+    The wholesale lines begin in two buckets by order. They move to enough buckets by part, take
+    their second load there, and are then totalled without a shuffle.
+    """
+    source = read_table(spark, data_dir, "lineitem")
+    early, late = _two_loads(source)
+    lines = Warehouse.scratch(spark, "buckets").table("lineitem", Layout.bucketed("l_orderkey", 2))
+    lines.replace(early)
+    change_layout(lines, Layout.bucketed("l_partkey", bucket_count(source)))
+    lines.append(late)
+    by_part = lines.read().groupBy("l_partkey")
+    return by_part.agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("l_orderkey").alias("order_count"),
+        F.sum("l_quantity").alias("quantity"),
+    )

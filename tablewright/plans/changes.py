@@ -98,6 +98,8 @@ class ForwardOnly:
 
     Rows before ``effective_from`` stay as they are, with nulls in added columns. Without that date
     the change applies from the next batch on, as it always does in kinds that merge or append.
+    A new cluster key applies to later batches; for any other new layout, the stored rows are copied
+    but not computed again.
     """
 
     def __init__(
@@ -127,17 +129,22 @@ class ForwardOnly:
         """
         live, project = self._live, self.project
         kept = list(_stored_tables(live, self._affected))
-        schemas = {name: project.next_schema(name) for name in kept if self._runs_new_code(name)}
+        present = _in_stored_layouts(project, kept)
+        schemas = {name: present.next_schema(name) for name in kept if self._runs_new_code(name)}
+        layouts = {name: project.models[name].kind.table_layout() for name in schemas}
+        for name, layout in layouts.items():
+            layout.check_columns(schemas[name], name)
         if not project.has_recorded_tables:
             earlier = {live.own_names[name] for name in kept}
             project.handovers.retire(earlier - set(project.own_names.values()))
             for name in reversed(kept):
-                kind, progress = project.models[name].kind, project.table(name).progress
+                kind, progress = project.models[name].kind, present.table(name).progress
                 if isinstance(kind, TimeRange | Full):
                     kind.withdraw(progress, self._effective.widened(kind.unit))
             project.record_tables()
         for name, schema in schemas.items():
-            migrate(project.table(name), schema, ALLOW_ALL_CHANGES)
+            table = project.warehouse.table(project.table_names[name])
+            migrate(table, schema, ALLOW_ALL_CHANGES, layouts[name])
         unstored = [m.name for m in project.models.values() if not isinstance(m.kind, Stored)]
         project.run(project.start, environment, only=unstored)
 
@@ -150,6 +157,16 @@ def _stored_tables(project: Project, names: Collection[str]) -> dict[str, str]:
     return {name: project.table_names[name] for name in stored if name in names}
 
 
+def _in_stored_layouts(project: Project, names: Collection[str]) -> Project:
+    """A project in which some models ask for the layouts that their tables still have."""
+    models = []
+    for name in names:
+        model, stored = project.models[name], project.warehouse.table(project.table_names[name])
+        if stored.exists and stored.layout != model.kind.table_layout():
+            models.append(model.with_kind(replace(model.kind, layout=stored.layout)))
+    return project.with_models(*models).with_tables(project.table_names)
+
+
 def _differing(project: Project, live: Project) -> list[str]:
     return [name for name, own in project.table_names.items() if own != live.table_names.get(name)]
 

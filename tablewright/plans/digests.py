@@ -38,7 +38,8 @@ OPERATIONAL = {"operational": True}
 """The metadata of a dataclass field that decides how rows are computed, but not which."""
 
 _TIMES = (date, time, timedelta, timezone, ZoneInfo)
-_PLAIN = (str, bytes, Number, np.generic, Enum, UUID, range, PurePath, DataType, type(None), *_TIMES)
+_SCALARS = (str, bytes, Number, np.generic, Enum, UUID, type(None))
+_PLAIN = (*_SCALARS, *_TIMES, range, PurePath, DataType)
 _LIBRARY = __name__.partition(".")[0]
 _PLATFORM = {_LIBRARY, "pyspark", "py4j", *sys.stdlib_module_names}
 """The packages whose objects hold the state of a process, and are no part of any definition."""

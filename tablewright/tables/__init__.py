@@ -4,7 +4,7 @@ from tablewright.tables.batches import apply_in_order, apply_once
 from tablewright.tables.environments import Environment
 from tablewright.tables.history import HISTORY_LAYOUT, extend_history, read_history
 from tablewright.tables.layout import Layout, bucket_count
-from tablewright.tables.migration import migrate, preview_change
+from tablewright.tables.migration import change_layout, migrate, preview_change
 from tablewright.tables.publishing import write_audit_publish, write_audit_publish_periods
 from tablewright.tables.table import Documentation, Table
 from tablewright.tables.warehouse import Warehouse, plain_name
@@ -15,6 +15,7 @@ from tablewright.tables.writes import (
     overwrite_partitions,
     overwrite_range,
     overwrite_where,
+    recluster,
     replace_by_key,
     replace_groups,
     update_where,
@@ -33,6 +34,7 @@ __all__ = [
     "apply_in_order",
     "apply_once",
     "bucket_count",
+    "change_layout",
     "compact",
     "delete_where",
     "extend_history",
@@ -43,6 +45,7 @@ __all__ = [
     "plain_name",
     "preview_change",
     "read_history",
+    "recluster",
     "replace_by_key",
     "replace_groups",
     "update_where",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.errors import SchemaError
 from tablewright.expressions import Names, as_list, quoted, sql_text
 from tablewright.functions.canonical import canonical_value
 from tablewright.functions.times import EXACT_TIME_FORMATS
@@ -120,6 +121,12 @@ class Layout:
             **_LOSSLESS_OPTIONS.get(self.format, {}),
         }
 
+    def check_columns(self, schema: T.StructType, subject: str) -> None:
+        """Refuse a schema that lacks a column by which the rows are arranged."""
+        needed = {*self.partitioning_columns, *self.cluster_by, *self.join_by}
+        if lacking := sorted(needed - set(schema.names)):
+            raise SchemaError(f"{subject} cannot be laid out by {lacking} without such columns")
+
     def partition_values(self, schema: T.StructType) -> dict[str, Column]:
         """The catalog table's partition columns, as expressions over the table's own."""
         values = {}

@@ -1,45 +1,67 @@
-"""Changing the schema of a stored table, and trying a change out on a copy."""
+"""Changing the schema or layout of a stored table, and trying a change out on a copy."""
 
 from __future__ import annotations
 
-import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tablewright.errors import SchemaError
 from tablewright.expressions import Schema, as_schema, quoted
 from tablewright.operators.columns import conform, same_type
 from tablewright.operators.evolution import DEFAULT_POLICY, SchemaPolicy, carry_rows
 from tablewright.operators.maintenance import replace_where
 from tablewright.periods import END_OF_TIME, Period, TimeLike, instant
+from tablewright.tables.batches import finish_interrupted
+from tablewright.tables.layout import Layout
 from tablewright.tables.table import Definition, Table, writing
 
 
-def migrate(table: Table, schema: Schema, policy: SchemaPolicy = DEFAULT_POLICY) -> bool:
-    """Carry a table and its rows to a new schema, as far as the policy allows.
+def migrate(
+    table: Table,
+    schema: Schema,
+    policy: SchemaPolicy = DEFAULT_POLICY,
+    layout: Layout | None = None,
+) -> bool:
+    """Carry a table and its rows to a new schema, as far as the policy allows, and a new layout.
 
-    Returns whether anything changed. Adding and reordering columns touches no file. Any other
-    change copies the rows into a new table, which then takes the name; the old one is kept as
-    ``<name>__before_<id>`` until its owner drops it.
+    Returns whether anything changed. Adding and reordering columns touches no file, nor does
+    another cluster key. Any other change copies the rows once into a new table, which then takes
+    the name; the old one is kept as ``<name>__before_<id>`` until its owner drops it. After a stop,
+    the table is either as it was or is found changed by whoever next uses it.
     """
     stored = table.schema
-    resolved = policy.resolve(stored, as_schema(schema), table.name)
-    if same_type(stored, resolved):
+    resolved, layout = policy.resolve(stored, as_schema(schema), table.name), layout or table.layout
+    if same_type(stored, resolved) and layout == table.layout:
         return False
-    needed = {*table.layout.partitioning_columns, *table.layout.cluster_by, *table.layout.join_by}
-    needed -= set(resolved.names)
-    if needed:
-        raise SchemaError(f"{table.name} is laid out by {sorted(needed)}, which cannot be dropped")
-    definition = Definition(resolved, table.layout, table.docs)
+    layout.check_columns(resolved, table.name)
+    finish_interrupted(table)
+    definition = Definition(resolved.toNullable(), layout, table.docs)
     kept = {column.name: column.dataType for column in resolved}
-    if all(c.name in kept and same_type(c.dataType, kept[c.name]) for c in stored):
-        _add_columns(table, definition)
+    altered = {
+        c.name for c in stored if not (c.name in kept and same_type(c.dataType, kept[c.name]))
+    }
+    is_relaid = replace(layout, cluster_by=()) != replace(table.layout, cluster_by=())
+    if altered or is_relaid:
+        # A value of another type has another hash.
+        changes_hash = bool(altered & {layout.bucket_by, *layout.join_by})
+        _rebuild(table, definition, moves_rows=is_relaid or changes_hash)
     else:
-        _rebuild(table, definition)
-    table.record_schema(resolved)
+        _add_columns(table, definition)
+        table.warehouse.record(table.name, definition)
+    table.layout = layout
     return True
 
 
+def change_layout(table: Table, layout: Layout) -> bool:
+    """Give a table other partitions, buckets, clustering or files, keeping its rows and progress.
+
+    A cluster key that is added, changed or dropped applies to later writes only; see
+    :func:`~tablewright.tables.recluster` for the files that are there. Any other change shuffles
+    the rows once, as :func:`migrate` describes. Returns whether the layout was another.
+    """
+    return migrate(table, table.schema, layout=layout)
+
+
 def _add_columns(table: Table, definition: Definition) -> None:
     present = table.spark.table(table.qualified_name).columns
     added = [column for column in definition.schema if column.name not in present]
@@ -48,20 +70,17 @@ def _add_columns(table: Table, definition: Definition) -> None:
         table.spark.sql(f"ALTER TABLE {table.qualified_name} ADD COLUMNS ({columns})")
 
 
-def _rebuild(table: Table, definition: Definition) -> None:
-    spark, change = table.spark, uuid.uuid4().hex[:8]
-    successor = table.warehouse.qualified(f"{table.name}__after_{change}")
-    predecessor = table.warehouse.qualified(f"{table.name}__before_{change}")
-    definition.create(spark, successor)
-
-    # Rows stay in their partitions, so they are copied file by file without a shuffle.
-    rows = carry_rows(table.read(), definition.schema)
-    values = table.layout.partition_values(definition.schema)
-    rows = rows.withColumns(values).sortWithinPartitions(*values, *table.layout.cluster_by)
-    with writing(spark):
+def _rebuild(table: Table, definition: Definition, moves_rows: bool) -> None:
+    """Copy the rows to a successor; file by file and without a shuffle, if none of them moves."""
+    spark, layout = table.spark, definition.layout
+    values = layout.partition_values(definition.schema)
+    rows = carry_rows(table.read(), definition.schema).withColumns(values)
+    if moves_rows:
+        rows = layout.arrange(rows, list(values))
+    if layout.cluster_by:
+        rows = rows.sortWithinPartitions(*values, *layout.cluster_by)
+    with writing(spark), table.warehouse.successor(table.name, definition) as successor:
         rows.select(*map(quoted, spark.table(successor).columns)).write.insertInto(successor)
-    spark.sql(f"ALTER TABLE {table.qualified_name} RENAME TO {predecessor}")
-    spark.sql(f"ALTER TABLE {successor} RENAME TO {table.qualified_name}")
 
 
 def preview_change(

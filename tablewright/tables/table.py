@@ -33,8 +33,6 @@ from tablewright.tables.progress import Progress
 if TYPE_CHECKING:
     from tablewright.tables.warehouse import Warehouse
 
-DEFINITIONS = "_definitions"
-
 _WRITE_SETTINGS = {
     # Adaptive execution is what splits a large partition over several writing tasks.
     "spark.sql.adaptive.enabled": "true",
@@ -148,9 +146,11 @@ class Table:
 
     @property
     def schema(self) -> StructType:
+        """The stored columns. Every read and write asks for them, and so learns of a new layout."""
         definition = self.warehouse.definition(self.name)
         if definition is None:
             raise LookupError(f"The table {self.name} has not been written yet")
+        self.layout = definition.layout
         return definition.schema
 
     @property
@@ -167,13 +167,9 @@ class Table:
         """Create the table empty, unless it exists."""
         with self.warehouse.folder.lock:
             if not self.exists:
-                Definition(schema, self.layout, self.docs).create(self.spark, self.qualified_name)
-                self.record_schema(schema)
-
-    def record_schema(self, schema: StructType) -> None:
-        """Note the columns that the catalog table has been given."""
-        definition = Definition(schema.toNullable(), self.layout, self.docs)
-        self.warehouse.folder.write(f"{DEFINITIONS}/{self.name}", definition.to_json())
+                definition = Definition(schema.toNullable(), self.layout, self.docs)
+                definition.create(self.spark, self.qualified_name)
+                self.warehouse.record(self.name, definition)
 
     def read(self, period: Periods | None = None) -> DataFrame:
         """All rows, or those of one or more periods by the layout's time column."""

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import astuple
 
 from pyspark.errors import AnalysisException
@@ -17,11 +19,11 @@ from tablewright.functions.user import SqlFunction
 from tablewright.session import scratch_location
 from tablewright.tables.layout import Layout
 from tablewright.tables.storage import SharedFolder
-from tablewright.tables.table import DEFINITIONS, Definition, Documentation, Table
+from tablewright.tables.table import Definition, Documentation, Table
 
 logger = logging.getLogger(__name__)
 
-_VIEWS = "_views"
+_DEFINITIONS, _VIEWS = "_definitions", "_views"
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]{0,99}")
 _VIEW_SETTINGS = ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")
 
@@ -66,8 +68,46 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def definition(self, name: str) -> Definition | None:
-        document = self.folder.read(f"{DEFINITIONS}/{name}")
-        return document and Definition.from_json(document)
+        """What is recorded about a table, once a swap that was begun for it is finished."""
+        with self.folder.lock:
+            document = self.folder.read(f"{_DEFINITIONS}/{name}")
+            definition = document and Definition.from_json(document)
+            if document and "renames" in document:
+                for old, new in document["renames"]:
+                    self._rename_once(old, new)
+                self.record(name, definition)
+            return definition
+
+    def record(self, name: str, definition: Definition) -> None:
+        """Note the columns and layout that a catalog table has been given."""
+        self.folder.write(f"{_DEFINITIONS}/{name}", definition.to_json())
+
+    @contextmanager
+    def successor(self, name: str, definition: Definition) -> Iterator[str]:
+        """The qualified name of an empty table to fill, which then takes the place of another.
+
+        If the block fails, the live table stays. Otherwise the swap is recorded before it begins,
+        so that after a stop the next use of the table finishes it, even in another session.
+        """
+        change = uuid.uuid4().hex[:8]
+        before, after = f"{name}__before_{change}", f"{name}__after_{change}"
+        if not _PLAIN_NAME.fullmatch(before):
+            raise ValueError(f"The name {name} is too long to keep a copy of the table beside it")
+        definition.create(self.spark, self.qualified(after))
+        yield self.qualified(after)
+        swap = {"renames": [[name, before], [after, name]]}
+        self.folder.write(f"{_DEFINITIONS}/{name}", definition.to_json() | swap)
+        self.definition(name)
+
+    def _rename_once(self, old: str, new: str) -> None:
+        """Give a table another name, unless a folder shows that it has got it already."""
+        files, target = self.folder.file_system, self.folder.path(new)
+        if files.exists(target):
+            return
+        if self.holds(old):
+            self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
+        elif not files.rename(self.folder.path(old), target):
+            raise OSError(f"Could not rename {old} to {new} in {self.location}")
 
     def table(
         self, name: str, layout: Layout | None = None, docs: Documentation | None = None
@@ -77,7 +117,7 @@ class Warehouse:
         if stored is None:
             return Table(self, name, layout or Layout(), docs or Documentation())
         if layout not in (None, stored.layout):
-            raise SchemaError(f"{name} is stored as {stored.layout}; another needs a new table")
+            raise SchemaError(f"{name} is stored as {stored.layout}; see change_layout")
         return Table(self, name, stored.layout, stored.docs)
 
     def read(self, name: str) -> DataFrame:
@@ -122,7 +162,7 @@ class Warehouse:
         session.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
     def _enter_in_catalog(self) -> None:
-        database, names = quoted(self.database), self.folder.names(DEFINITIONS)
+        database, names = quoted(self.database), self.folder.names(_DEFINITIONS)
         # Spark creates a managed table only in an empty folder. Tables that already have files are
         # therefore created elsewhere and then pointed at them.
         first_location = sql_text(f"{self.location}/_reopened" if names else self.location)

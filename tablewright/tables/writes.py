@@ -212,3 +212,23 @@ def compact(table: Table, file_bytes: int = 32 << 20) -> int:
             rows = rows.hint("rebalance")
         table.rewrite(rows, partitions, Placement.CONFINED)
     return len(partitions)
+
+
+def recluster(table: Table, period: Periods | None = None) -> int:
+    """Rewrite partitions in the order of the present cluster key, and return how many.
+
+    Given periods, only the partitions that they reach into are read, so that a large table can take
+    on a new key a month at a time. The table's rows stay the same.
+    """
+    finish_interrupted(table)
+    schema, partitions = table.schema, table.partitions()
+    if not table.layout.cluster_by:
+        raise ValueError(f"The table {table.name} has no cluster key")
+    if period is not None:
+        if table.layout.time is None:
+            raise ValueError(f"The table {table.name} is not laid out by time")
+        reached = [table.layout.reached_by(part, schema, partitions) for part in as_periods(period)]
+        partitions = set().union(*reached)
+    if partitions:
+        table.rewrite(table.read_partitions(partitions), partitions, Placement.CONFINED)
+    return len(partitions)
