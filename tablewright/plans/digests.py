@@ -3,7 +3,7 @@
 A Python function counts by its syntax tree, so layout, comments and its docstring do not matter.
 With it count its defaults, the values that it captures, and whatever it names in its own package:
 constants, windows, helpers and UDFs, classes, and their instances with all attributes. Code from
-other packages counts by its name only.
+other packages counts by its name only. The order of a mapping counts too, as code can depend on it.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tablewright.plans.column_digests import column_parts
+
 OPERATIONAL = {"operational": True}
 """The metadata of a dataclass field that decides how rows are computed, but not which."""
 
@@ -58,11 +60,16 @@ def has_value(value: Any) -> bool:
     return not describer.met_opaque
 
 
+def by_name(named: Mapping[str, Any]) -> dict[str, Any]:
+    """A mapping whose order decides nothing, in an order that does not change its digest."""
+    return {name: named[name] for name in sorted(named)}
+
+
 class _Describer:
     def __init__(self) -> None:
         self.met_opaque = False
         self._modules: list[str] = []
-        self._visited: set[int] = set()
+        self._visited: dict[FunctionType | type, int] = {}
         self._enclosing: list[int] = []
 
     def describe(self, value: Any) -> Any:
@@ -77,8 +84,7 @@ class _Describer:
             case _ if isinstance(value, _PLAIN):
                 return repr(value)
             case Column():
-                # Spark numbers the variables of lambda expressions anew in every process.
-                return re.sub(r"\b([xyz])_\d+\b", r"\1", repr(value))
+                return describe(column_parts(value))
             case WindowSpec():
                 return describe(F.lit(0).over(value))
             case re.Pattern():
@@ -88,7 +94,7 @@ class _Describer:
             case pd.DataFrame() | pd.Series():
                 return value.to_csv()
             case Mapping():
-                return sorted(map(describe, value.items()), key=repr)
+                return list(map(describe, value.items()))
             case Set():
                 return sorted(map(describe, value), key=repr)
             case list() | tuple():
@@ -96,7 +102,7 @@ class _Describer:
             case partial():
                 return describe([value.func, value.args, value.keywords])
             case SimpleNamespace() | Namespace():
-                return describe(vars(value))
+                return describe(by_name(vars(value)))
             case staticmethod() | classmethod():
                 return describe(value.__func__)
             case property():
@@ -143,9 +149,11 @@ class _Describer:
         module = defined.__module__ or ""
         is_library_class = isinstance(defined, type) and _package(module) == _LIBRARY
         is_first = not self._modules and not is_library_class
-        if id(defined) in self._visited or not (is_first or self._is_own(module)):
+        if defined in self._visited:
+            return "again", self._visited[defined]
+        if not (is_first or self._is_own(module)):
             return defined.__qualname__
-        self._visited.add(id(defined))
+        self._visited[defined] = len(self._visited)
         with _pushed(self._modules, module):
             if isinstance(defined, type):
                 return defined.__name__, self.describe([defined.__bases__, _members(defined)])
@@ -188,7 +196,7 @@ def _members(defined: type) -> dict[str, Any]:
         return not (is_reserved or inspect.isdatadescriptor(member))
 
     members = {name: member for name, member in vars(defined).items() if counts(name, member)}
-    return members | dict(getattr(defined, "__members__", {}))
+    return by_name(members | dict(getattr(defined, "__members__", {})))
 
 
 def _attributes(instance: Any) -> dict[str, Any]:
@@ -197,7 +205,7 @@ def _attributes(instance: Any) -> dict[str, Any]:
     plain, slots = state if isinstance(state, tuple) else (state, {})
     return {
         name: value
-        for name, value in ((plain or {}) | slots).items()
+        for name, value in by_name((plain or {}) | slots).items()
         if not isinstance(getattr(type(instance), name, None), cached_property)
     }
 

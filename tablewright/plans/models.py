@@ -24,7 +24,7 @@ from tablewright.operators.columns import conform
 from tablewright.operators.rows import no_rows, union_all
 from tablewright.operators.timerange import TimeColumn
 from tablewright.periods import ALL_TIME, Period, TimeLike, instant, to_epoch_millis, unite
-from tablewright.plans.digests import digest, has_value
+from tablewright.plans.digests import by_name, digest, has_value
 from tablewright.plans.kinds import Embedded, Kind, Run
 from tablewright.plans.recursion import Recursion
 from tablewright.tables import Documentation
@@ -105,7 +105,7 @@ class Model:
         query = self.query
         if isinstance(query, str):
             query = _LAYOUT.sub(lambda found: found[1] or " ", query).strip()
-        reading = query, variables, self.functions, self.event_times, self.columns
+        reading = query, by_name(variables), self.functions, by_name(self.event_times), self.columns
         return digest(reading, self.kind, self.before, self.after, self.version)
 
     @property

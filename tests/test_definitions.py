@@ -4,12 +4,15 @@ import runpy
 import subprocess
 import sys
 from dataclasses import replace
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright import Environment, Layout, Model, Project, audits
 from tablewright.functions import SqlFunction
 from tablewright.plans import Full, Rollout, TimeRange
+from tablewright.plans.digests import digest
 from tests.support import values
 
 QUERY = "SELECT d, v * :rate AS v, :run AS run, 'a  b' FROM {events}"
@@ -179,6 +182,45 @@ def test_lambdas_on_one_line_are_told_apart():
     assert len({Model("m", query).definition for query in queries}) == 2
 
 
+def test_columns_count_by_what_they_compute_and_not_by_when_they_were_made(spark):
+    def scaled(factor):
+        return F.udf(lambda value: value * factor, "long")
+
+    def nested(body):
+        return F.transform("a", lambda outer: F.transform("b", lambda inner: body(outer, inner)))
+
+    def columns():
+        return [
+            *(F.col(name) for name in ("x_1", "x_2")),
+            *(F.lit(value) for value in ("y_2024", "y_2025", b"a", b"b", 1.5, Decimal("1.5"))),
+            F.count("a") - F.count_distinct("b"),
+            F.count_distinct("a") - F.count("b"),
+            nested(lambda outer, inner: outer - inner),
+            nested(lambda outer, inner: inner - outer),
+            *(F.abs(scaled(2)(scaled(factor)("a"))) for factor in (10, 100)),
+        ]
+
+    first, again = (list(map(digest, columns())) for _ in range(2))
+    assert first == again and len(set(first)) == len(first)
+
+
+def test_the_order_of_rules_counts_but_not_that_of_variables():
+    def tiers(events, *, rules, floor):
+        return events.select(F.coalesce(*(F.when(events.v > v, k) for k, v in rules.items())))
+
+    def definition(**variables):
+        return Model("m", tiers, variables=variables).definition
+
+    first = definition(rules={"gold": 9, "silver": 5}, floor=0)
+    assert first == definition(floor=0, rules={"gold": 9, "silver": 5})
+    assert first != definition(rules={"silver": 5, "gold": 9}, floor=0)
+
+
+def test_a_step_that_is_used_again_is_told_from_its_namesake():
+    steps = [lambda value: value + 1, lambda value: value * 2]
+    assert digest([*steps, steps[0]]) != digest([*steps, steps[1]])
+
+
 def test_a_variable_that_cannot_be_compared_is_refused():
     with pytest.raises(ValueError, match="must be values or labels"):
         assert BASE.with_variables(rate=object()).definition
