@@ -33,6 +33,7 @@ from tablewright.tables import (
     compact,
     migrate,
     overwrite_range,
+    query_by_bucket,
     upsert,
 )
 
@@ -213,22 +214,22 @@ def store_in_buckets(
 
 
 def bucketed_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every wholesale order's lines and revenue, from bucketed tables and so without a shuffle."""
+    """Every wholesale order's lines and revenue, from bucketed tables and so without a shuffle.
+
+    Only a bucket that one huge order has made too large for a task would be shuffled.
+    """
+
+    def totalled(orders: DataFrame, lines: DataFrame) -> DataFrame:
+        revenue = F.expr("sum(l_extendedprice * (1 - l_discount)) AS revenue")
+        totals = lines.groupBy(F.col("l_orderkey").alias("o_orderkey"))
+        totals = totals.agg(F.count("*").alias("line_count"), revenue)
+        known = orders.select("o_orderkey", "o_custkey")
+        # Without the hint, Spark would copy a side that looks small to every executor.
+        return known.join(totals.hint("merge"), "o_orderkey", "left").fillna(0, "line_count")
+
     inputs = [read_table(spark, data_dir, name) for name in ("orders", "lineitem")]
     warehouse = Warehouse.scratch(spark, "buckets")
-    orders, lines = store_in_buckets(warehouse, *inputs, bucket_count(*inputs))
-    # Without the hint, Spark would copy a side that looks small to every executor.
-    return spark.sql(
-        f"""
-        SELECT /*+ MERGE(totals) */ o_orderkey, o_custkey, coalesce(lines, 0) AS line_count, revenue
-        FROM {orders.qualified_name}
-        LEFT JOIN (
-          SELECT l_orderkey, count(*) AS lines, sum(l_extendedprice * (1 - l_discount)) AS revenue
-          FROM {lines.qualified_name}
-          GROUP BY l_orderkey
-        ) AS totals ON l_orderkey = o_orderkey
-        """
-    )
+    return query_by_bucket(totalled, *store_in_buckets(warehouse, *inputs, bucket_count(*inputs)))
 
 
 def bucketed_order_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +238,13 @@ def bucketed_order_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     Every load merges its orders bucket by bucket and appends its lines. The small files that this
     leaves are then compacted, and the two tables still join without a shuffle.
     """
+
+    def totalled(orders: DataFrame, lines: DataFrame) -> DataFrame:
+        totals = lines.groupBy(F.col("order_id").alias("id"))
+        totals = totals.agg(F.count("*").alias("line_count"), F.sum("quantity").alias("quantity"))
+        known = orders.select("id", "customer_id", "waiter_id", "event_date")
+        return known.join(totals.hint("merge"), "id", "left").fillna(0, "line_count")
+
     inputs = [read_table(spark, data_dir, name) for name in ("dine_orders", "order_items")]
     warehouse, buckets = Warehouse.scratch(spark, "buckets"), bucket_count(*inputs)
     orders = warehouse.table("orders", Layout.bucketed("id", buckets))
@@ -246,10 +254,7 @@ def bucketed_order_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
         upsert(orders, new_orders, Merge("id", order_by=F.desc("loaded_at")))
         lines.append(new_lines)
     compact(lines)
-    totals = lines.read().groupBy(F.col("order_id").alias("id"))
-    totals = totals.agg(F.count("*").alias("line_count"), F.sum("quantity").alias("quantity"))
-    known = orders.read().select("id", "customer_id", "waiter_id", "event_date")
-    return known.join(totals.hint("merge"), "id", "left").fillna(0, "line_count")
+    return query_by_bucket(totalled, orders, lines)
 
 
 def rebucketed_part_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,15 +263,52 @@ def rebucketed_part_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     The wholesale lines begin in two buckets by order. They move to enough buckets by part, take
     their second load there, and are then totalled without a shuffle.
     """
+
+    def totalled(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("l_partkey").agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("l_orderkey").alias("order_count"),
+            F.sum("l_quantity").alias("quantity"),
+        )
+
     source = read_table(spark, data_dir, "lineitem")
     early, late = _two_loads(source)
     lines = Warehouse.scratch(spark, "buckets").table("lineitem", Layout.bucketed("l_orderkey", 2))
     lines.replace(early)
     change_layout(lines, Layout.bucketed("l_partkey", bucket_count(source)))
     lines.append(late)
-    by_part = lines.read().groupBy("l_partkey")
-    return by_part.agg(
-        F.count("*").alias("line_count"),
-        F.count_distinct("l_orderkey").alias("order_count"),
-        F.sum("l_quantity").alias("quantity"),
-    )
+    return query_by_bucket(totalled, lines)
+
+
+def hot_bucket_item_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each menu item's lines and revenue at the day's price, from buckets by a badly skewed key.
+
+    Lines and menus meet bucket by bucket, but the best seller's bucket is shared among many tasks.
+    """
+
+    def totalled(lines: DataFrame, menus: DataFrame) -> DataFrame:
+        days = lines.groupBy("item_id", "event_date")
+        days = days.agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
+        # A join on the day too would need a shuffle, so an item brings its prices, one per day.
+        by_day = F.map_from_entries(F.collect_list(F.struct("event_date", "price"))).alias("prices")
+        prices = menus.groupBy(F.col("id").alias("item_id")).agg(by_day)
+        return (
+            days.join(prices.hint("merge"), "item_id", "left")
+            .withColumn("price", F.try_element_at("prices", "event_date"))
+            .groupBy("item_id")
+            .agg(
+                F.sum("lines").alias("line_count"),
+                F.count("*").alias("day_count"),
+                F.sum("quantity").alias("quantity"),
+                F.expr("sum(if(price IS NULL, 0, lines)) AS priced_count"),
+                F.expr("sum(quantity * price) AS revenue"),
+            )
+        )
+
+    inputs = [read_table(spark, data_dir, name) for name in ("order_items", "menu_days")]
+    warehouse, buckets = Warehouse.scratch(spark, "buckets"), bucket_count(*inputs)
+    lines = warehouse.table("lines", Layout.bucketed("item_id", buckets))
+    menus = warehouse.table("menus", Layout.bucketed("id", buckets))
+    for table, rows in zip((lines, menus), inputs):
+        table.replace(rows)
+    return query_by_bucket(totalled, lines, menus)

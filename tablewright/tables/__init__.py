@@ -1,6 +1,7 @@
 """Stored tables: where they live, how they are laid out, and the ways to write to them."""
 
 from tablewright.tables.batches import apply_in_order, apply_once
+from tablewright.tables.buckets import bucket_sizes, hot_buckets, query_by_bucket
 from tablewright.tables.environments import Environment
 from tablewright.tables.history import HISTORY_LAYOUT, extend_history, read_history
 from tablewright.tables.layout import Layout, bucket_count
@@ -34,16 +35,19 @@ __all__ = [
     "apply_in_order",
     "apply_once",
     "bucket_count",
+    "bucket_sizes",
     "change_layout",
     "compact",
     "delete_where",
     "extend_history",
+    "hot_buckets",
     "migrate",
     "overwrite_partitions",
     "overwrite_range",
     "overwrite_where",
     "plain_name",
     "preview_change",
+    "query_by_bucket",
     "read_history",
     "recluster",
     "replace_by_key",

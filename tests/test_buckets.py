@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tablewright import Environment, Layout, Table, TimeColumn, Warehouse, tables
 from tablewright.errors import SchemaError
-from tablewright.jobs.storage import bucketed_order_totals
+from tablewright.jobs.storage import bucketed_order_totals, hot_bucket_item_sales
 from tablewright.operators.evolution import ALLOW_ALL_CHANGES
 from tablewright.operators.maintenance import Merge
 from tablewright.session import session_settings
+from tablewright.tables.buckets import HOT_BUCKET_SETTING
 from tests.support import bag, data_files, plan_of, values
 
 
@@ -96,6 +97,50 @@ def test_a_hot_bucket_is_written_by_several_tasks(spark, warehouse):
     assert len(data_files(table)) > 2
 
 
+@pytest.mark.parametrize(("hot_key", "time"), [("7L", None), ("NULL", TimeColumn("d"))])
+def test_only_a_hot_bucket_is_read_by_several_tasks(spark, warehouse, hot_key, time):
+    def joined(facts, keys):
+        tasks = F.size(F.collect_set("task")).alias("tasks")
+        totals = facts.withColumn("task", F.spark_partition_id()).groupBy("k")
+        return totals.agg(F.sum("id"), F.max("d"), tasks).join(keys, "k", "full")
+
+    key = f"if(id % 3 = 0, {hot_key}, id % 500) AS k"
+    rows = spark.range(60_000).selectExpr("id", key, "DATE '2024' + int(id % 2) AS d")
+    labels = spark.range(5, 600).selectExpr("id AS k", "-id AS label")
+    facts = warehouse.table("facts", Layout.bucketed("k", 8, time=time, max_rows_per_file=6_000))
+    keys = warehouse.table("keys", Layout.bucketed("k", 8))
+    facts.replace(rows)
+    keys.replace(labels)
+    assert not tables.hot_buckets(facts)
+
+    with session_settings(spark, {HOT_BUCKET_SETTING: "1"}):
+        assert tables.hot_buckets(facts) == {*spark.sql(f"SELECT pmod(hash({hot_key}), 8)").first()}
+        result = tables.query_by_bucket(joined, facts, keys)
+    found = result.collect()
+    assert bag((*row[:3], row.label) for row in found) == bag(joined(rows, labels).drop("tasks"))
+    tasks = {row.k: row.tasks for row in found}
+    in_other_buckets = values(rows.filter(f"pmod(hash(k) + 0L - hash({hot_key}), 8) != 0"), "k")
+    assert tasks[None if hot_key == "NULL" else 7] > 2
+    assert {tasks[k] for k in in_other_buckets} == {1}
+
+
+def test_tables_whose_buckets_do_not_match_are_refused(warehouse, facts):
+    def table(name, layout, rows=facts):
+        made = warehouse.table(name, layout)
+        made.create(rows.schema)
+        return made
+
+    base = table("base", Layout.bucketed("k", 4))
+    assert tables.query_by_bucket(lambda rows: rows, base).isEmpty()
+    for other in (
+        table("more", Layout.bucketed("k", 8)),
+        table("narrower", Layout.bucketed("k", 4), facts.withColumn("k", facts.k.cast("int"))),
+        table("plain", Layout()),
+    ):
+        with pytest.raises(SchemaError, match="bucket"):
+            tables.query_by_bucket(lambda one, two: one.join(two, "k"), base, other)
+
+
 def test_the_key_cannot_be_dropped_or_combined_with_another_order(warehouse, facts):
     table = warehouse.table("facts", Layout.bucketed("k", 2))
     table.create(facts.schema)
@@ -107,5 +152,6 @@ def test_the_key_cannot_be_dropped_or_combined_with_another_order(warehouse, fac
 
 def test_the_order_totals_move_no_row(spark, data_dir):
     assert "Exchange" not in plan_of(bucketed_order_totals(spark, data_dir))
+    assert "Exchange" not in plan_of(hot_bucket_item_sales(spark, data_dir))
     lines = spark.read.parquet(f"{data_dir}/lineitem.parquet")
     assert tables.bucket_count(lines, bucket_bytes=1_000) > tables.bucket_count(lines) >= 2
