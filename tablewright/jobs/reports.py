@@ -225,3 +225,21 @@ def trailing_purchase_frames(spark: SparkSession, data_dir: str) -> DataFrame:
         shown += figures
     amounts = {name: F.col(name).cast(MONEY) for name in ("recent_amount", "day_amount")}
     return rows.select(*shown).withColumns(amounts)
+
+
+def purchase_baseline_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase against its product's week that ended a day earlier, which a spike is not in."""
+    amount, time = "transaction_amount", "transaction_timestamp"
+    latest = latest_delivery(read_table(spark, data_dir, "purchases"), "transaction_id")
+    purchases = checkpoint(latest.select("transaction_id", "product_id", amount, time))
+    week = moving.Span(timedelta(days=8), -timedelta(days=1))
+    figures = {"n": moving.count(), "total": moving.total(amount), "top": moving.greatest(amount)}
+    return moving.with_frame(purchases, "product_id", [time], week, figures).selectExpr(
+        "transaction_id",
+        "product_id",
+        amount,
+        "n AS baseline_count",
+        "try_divide(double(total), n) AS baseline_mean",
+        "top AS baseline_max",
+        f"coalesce({amount} > top, false) AS is_above_baseline",
+    )

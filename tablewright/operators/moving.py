@@ -11,7 +11,7 @@ task is cut further by :func:`~tablewright.operators.ordering.scan`.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +27,10 @@ _OWN, _OVERLAP, _ASKING = range(3)
 
 @dataclass(frozen=True)
 class Rows:
-    """A row with some rows before and after it. Rows that tie in the order come in any order."""
+    """A row with some rows before and after it. Rows that tie in the order come in any order.
+
+    A negative bound lies on the row's other side: ``Rows(5, -1)`` is the five rows before it.
+    """
 
     preceding: int
     following: int = 0
@@ -37,7 +40,8 @@ class Rows:
 class Span:
     """The rows from some time before a row's own through some time after it, bounds included.
 
-    The time is the first order column. Rows whose time is null form one frame of their own.
+    The time is the first order column. Rows whose time is null form one frame of their own. As in
+    :class:`Rows`, a negative bound leaves the row's own time out.
     """
 
     preceding: timedelta
@@ -62,7 +66,8 @@ def total(value: Expression) -> Aggregate:
 
 def count(value: Expression = "1") -> Aggregate:
     """The number of rows, or of non-null values."""
-    return total(as_column(value).isNotNull().cast("long"))
+    counted = total(as_column(value).isNotNull().cast("long"))
+    return replace(counted, finish=lambda folded: F.coalesce(folded, F.lit(0)))
 
 
 def least(value: Expression) -> Aggregate:
@@ -103,8 +108,9 @@ def with_frame(
     """Add one column per aggregate, over each row's frame among the rows of its key.
 
     The order is ascending with nulls first, null is a key like any other, and with an empty key the
-    frames move over the whole table. If ``rows`` is costly to compute, pass as ``like`` a cheaper
-    table with the same keys and order, from which to tell where to cut.
+    frames move over the whole table. Over an empty frame, counts are 0 and all else is null. If
+    ``rows`` is costly to compute, pass as ``like`` a cheaper table with the same keys and order,
+    from which to tell where to cut.
     """
     keys, order = as_list(key), [as_column(column) for column in order_by]
     if isinstance(frame, Rows):
@@ -114,8 +120,8 @@ def with_frame(
         tick = timedelta(microseconds=1)
         before, after, placed = frame.preceding // tick, frame.following // tick, rows
         position = epoch_micros(utc_timestamp(order[0], rows.select(order[0]).schema[0].dataType))
-    if min(before, after) < 0:
-        raise ValueError("A frame contains the row that it belongs to")
+    if before + after < 0:
+        raise ValueError("A frame cannot end before it begins")
     length, role = before + after + 1, F.col("_role")
 
     def in_blocks(table: DataFrame, *carried: Column) -> DataFrame:

@@ -13,6 +13,8 @@ from tests.support import bag
 
 COLUMNS = "k INT, t TIMESTAMP_NTZ, id INT, v INT"
 HOUR = timedelta(hours=1)
+AROUND = [Rows(4), Rows(0, 2), Span(5 * HOUR), Span(0 * HOUR, HOUR)]
+BESIDE = [Rows(5, -2), Span(-HOUR, 3 * HOUR)]
 
 
 def frame_of(record, records, frame):
@@ -21,7 +23,7 @@ def frame_of(record, records, frame):
     own.sort(key=lambda r: (r[1] is not None, r[1] or EPOCH, r[2]))
     if isinstance(frame, Rows):
         place = own.index(record)
-        return own[max(place - frame.preceding, 0) : place + frame.following + 1]
+        return own[max(place - frame.preceding, 0) : max(place + frame.following + 1, 0)]
     if time is None:
         return [r for r in own if r[1] is None]
     return [r for r in own if r[1] and time - frame.preceding <= r[1] <= time + frame.following]
@@ -31,10 +33,11 @@ def figures(rows):
     every = [row[3] for row in rows]
     known = [value for value in every if value is not None]
     folds = [fold(known) if known else None for fold in (sum, min, max)]
-    return len(every), len(known), *folds, every[0], (known or [None])[0], every[-1]
+    ends = every or [None]
+    return len(every), len(known), *folds, ends[0], (known or [None])[0], ends[-1]
 
 
-@pytest.mark.parametrize("moves", [Rows(4), Rows(0, 2), Span(5 * HOUR), Span(0 * HOUR, HOUR)])
+@pytest.mark.parametrize("moves", AROUND + BESIDE)
 def test_frames_equal_a_row_by_row_computation(frame, any_key_size, moves):
     chance = random.Random(4)
     times = [None, *(EPOCH + n // 2 * HOUR + timedelta(microseconds=n % 2) for n in range(-14, 14))]
@@ -65,7 +68,7 @@ def test_long_frames_over_one_key_cost_no_more_per_row(spark):
     assert result.agg(F.count_if(is_right)).first()[0] == 120_000
 
 
-def test_an_empty_table_and_a_frame_without_its_row(frame):
+def test_an_empty_table_and_a_frame_that_ends_before_it_begins(frame):
     assert with_frame(frame(COLUMNS), [], ["t"], Rows(1), {"n": moving.count()}).count() == 0
-    with pytest.raises(ValueError, match="contains the row"):
+    with pytest.raises(ValueError, match="before it begins"):
         with_frame(frame(COLUMNS), "k", ["t"], Span(-HOUR), {})
