@@ -1,4 +1,4 @@
-"""Column expressions. All are built from Spark's own functions; none runs Python per row."""
+"""Column expressions built from Spark's own functions, and ways to declare your own."""
 
 from tablewright.functions.arithmetic import haversine, safe_add, safe_div, safe_sub
 from tablewright.functions.canonical import canonical_row, canonical_value
@@ -21,11 +21,18 @@ from tablewright.functions.times import (
     utc_timestamp,
     whole_days_between,
 )
-from tablewright.functions.user import PythonFunction, SqlFunction, python_function
+from tablewright.functions.user import (
+    PythonFunction,
+    PythonTableFunction,
+    SqlFunction,
+    python_function,
+    python_table_function,
+)
 
 __all__ = [
     "SlotCalendar",
     "PythonFunction",
+    "PythonTableFunction",
     "SqlFunction",
     "all_of",
     "any_of",
@@ -47,6 +54,7 @@ __all__ = [
     "parse_document",
     "pivot_columns",
     "python_function",
+    "python_table_function",
     "safe_add",
     "safe_div",
     "safe_sub",

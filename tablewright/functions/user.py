@@ -1,9 +1,10 @@
-"""Scalar functions that a team defines once and calls by name from SQL models."""
+"""Functions that a team defines once and calls by name from SQL models."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql.types import DataType
 from tablewright.expressions import as_schema, quoted
 from tablewright.session import ship_library_functions
 
+_ROWS_AT_ONCE = 10_000
+
 
 @dataclass(frozen=True)
 class SqlFunction:
@@ -53,6 +56,10 @@ class PythonFunction:
     body: Callable[..., Any]
     vectorized: bool = False
 
+    def __post_init__(self) -> None:
+        if not self.parameters.strip():
+            raise ValueError(f"{self.name} needs a parameter; a constant can be a model's variable")
+
     def register(self, spark: SparkSession) -> None:
         """Make the function callable in a session. No catalog can store it, nor can a view."""
         name, body, vectorized = self.name, self.body, self.vectorized
@@ -61,18 +68,48 @@ class PythonFunction:
         given = to_arrow_type(returns)
 
         def call(*columns: pa.Array) -> pa.Array:
-            if len(columns) != len(taken):
-                raise TypeError(f"{name} takes {len(taken)} arguments, not {len(columns)}")
-            arguments = [column.cast(own) for column, own in zip(columns, taken)]
+            arguments = _typed(name, columns, taken)
             if vectorized:
                 return body(*arguments).cast(given)
-            return pa.array(list(map(body, *(column.to_pylist() for column in arguments))), given)
+            return _exactly(list(map(body, *(column.to_pylist() for column in arguments))), given)
 
         ship_library_functions()
         spark.udf.register(name, F.arrow_udf(call, returns))
 
 
-Function = SqlFunction | PythonFunction
+@dataclass(frozen=True)
+class PythonTableFunction:
+    """A function that SQL reads from, whose Python body yields any number of rows for each row.
+
+    It is called as ``FROM name(TABLE(SELECT ...))``, with one column per parameter, and ``returns``
+    lists the columns of the tuples that it yields. Rows are taken where they are, with no shuffle.
+    Results leave in Arrow batches as they come, so one row may yield more than a task can hold.
+    Values and types are treated as in a :class:`PythonFunction`.
+    """
+
+    name: str
+    parameters: str
+    returns: str
+    body: Callable[..., Iterable[Sequence]]
+
+    def register(self, spark: SparkSession) -> None:
+        """Make the function callable in a session. No catalog can store it, nor can a view."""
+        name, body, returns = self.name, self.body, as_schema(self.returns)
+        taken, given = to_arrow_schema(as_schema(self.parameters)).types, to_arrow_schema(returns)
+
+        class Expansion:
+            def eval(self, batch: pa.RecordBatch) -> Iterator[pa.Table]:
+                arguments = (column.to_pylist() for column in _typed(name, batch.columns, taken))
+                rows = (row for results in map(body, *arguments) for row in results)
+                while some := list(islice(rows, _ROWS_AT_ONCE)):
+                    columns = zip(zip(*some, strict=True), given.types, strict=True)
+                    yield pa.table([_exactly(list(own), kind) for own, kind in columns], given.names)
+
+        ship_library_functions()
+        spark.udtf.register(name, F.arrow_udtf(Expansion, returnType=returns))
+
+
+Function = SqlFunction | PythonFunction | PythonTableFunction
 
 
 def python_function(
@@ -80,3 +117,24 @@ def python_function(
 ) -> Callable[[Callable[..., Any]], PythonFunction]:
     """Declare a function as a :class:`PythonFunction` of the same name."""
     return lambda body: PythonFunction(body.__name__, parameters, returns, body, vectorized)
+
+
+def python_table_function(
+    parameters: str, returns: str
+) -> Callable[[Callable[..., Iterable[Sequence]]], PythonTableFunction]:
+    """Declare a generator as a :class:`PythonTableFunction` of the same name."""
+    return lambda body: PythonTableFunction(body.__name__, parameters, returns, body)
+
+
+def _typed(name: str, columns: Sequence[pa.Array], taken: list[pa.DataType]) -> list[pa.Array]:
+    if len(columns) != len(taken):
+        raise TypeError(f"{name} takes {len(taken)} arguments, not {len(columns)}")
+    return [column.cast(own) for column, own in zip(columns, taken)]
+
+
+def _exactly(results: list, given: pa.DataType) -> pa.Array:
+    """Results as an array. Left to itself, Arrow would cut off a fraction or a time of day."""
+    converted = pa.array(results, given)
+    if (pa.types.is_integer(given) or pa.types.is_date(given)) and converted.to_pylist() != results:
+        raise ValueError(f"A result does not fit its declared type, {given}")
+    return converted

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import operator
 import re
@@ -10,6 +11,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
+from types import NoneType
 
 import numpy as np
 import pandas as pd
@@ -17,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.functions import python_function
+from tablewright.functions import python_function, python_table_function
 from tablewright.jobs.datasets import FIRST_QUARTER, latest_delivery, read_table
 from tablewright.operators.fitting import aggregate_groups, transform_pieces
 from tablewright.plans import Full, Model, Project, Recursion, model
@@ -29,6 +31,15 @@ FNV_PRIME = 0x100000001B3
 
 BILLED_FROM_CENTS = 500_00
 
+JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    NoneType: "null",
+}
+
 
 def _built(definition: Model, **sources: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(next(iter(sources.values())).sparkSession, "user-code")
@@ -82,6 +93,44 @@ def python_function_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _built(name_keys, customer_details=read_table(spark, data_dir, "customer_details"))
 
 
+@python_table_function(
+    "table_name STRING, row_id STRING, payload STRING",
+    "table_name STRING, row_id STRING, path STRING, json_type STRING",
+)
+def json_members(table_name: str, row_id: str, payload: str | None) -> Iterator[tuple]:
+    """The path and type of every value in a JSON text, at any depth. Null has none."""
+    try:
+        waiting = [] if payload is None else [("$", json.loads(payload, parse_int=float))]
+    except (ValueError, RecursionError):
+        yield table_name, row_id, "$", "malformed"
+        return
+    while waiting:
+        path, value = waiting.pop()
+        # JSON can spell half of a surrogate pair, which no stored text can hold.
+        yield table_name, row_id, path.encode(errors="replace").decode(), JSON_TYPES[type(value)]
+        if isinstance(value, dict):
+            waiting += ((f"{path}.{name}", member) for name, member in value.items())
+        elif isinstance(value, list):
+            waiting += ((f"{path}[*]", element) for element in value)
+
+
+payload_members = Model(
+    "payload_members",
+    """
+    SELECT table_name, path, json_type, count(*) AS value_count, min(row_id) AS example_row
+    FROM json_members(TABLE(SELECT table_name, row_id, payload FROM {loader_rows}))
+    GROUP BY ALL
+    """,
+    Full(),
+    functions=[json_members],
+)
+
+
+def payload_members_python(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which members the loader's documents really have and in which types, to show their drift."""
+    return _built(payload_members, loader_rows=read_table(spark, data_dir, "loader_rows"))
+
+
 def keep_tabs(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Add each customer's purchases to a tab, and bill all of it whenever it reaches the limit."""
     current, entry_no, balance = None, 0, 0

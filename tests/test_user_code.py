@@ -7,11 +7,12 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tablewright import Environment, Model, Project
 from tablewright.errors import RecursionLimitError, RunError
-from tablewright.functions import PythonFunction
+from tablewright.functions import PythonFunction, PythonTableFunction
 from tablewright.jobs import user_code
 from tablewright.jobs.datasets import SCHEMAS, read_table
 from tablewright.operators.fitting import aggregate_groups, transform_pieces
@@ -32,6 +33,48 @@ def test_nulls_and_64_bit_integers_pass_through_a_python_function(frame):
     assert "ArrowEvalPython" in plan_of(result) and "BatchEvalPython" not in plan_of(result)
 
 
+def test_a_result_is_never_cut_to_fit_its_type(frame):
+    half = PythonFunction("half", "x INT", "INT", lambda x: x / 2)
+    model = Model("m", "SELECT half(x) AS v FROM {t}", functions=[half])
+    assert values(model.preview({"t": frame("x INT", (4,))}), "v") == [2]
+    with pytest.raises(PythonException, match="does not fit"):
+        model.preview({"t": frame("x INT", (3,))}).collect()
+    with pytest.raises(ValueError, match="needs a parameter"):
+        PythonFunction("one", "", "INT", lambda: 1)
+
+
+def test_a_table_function_yields_any_number_of_rows_without_a_shuffle(frame):
+    def countdown(start, count):
+        for step in range(count or 0):
+            yield start and start - step, step
+
+    def expanded(*rows):
+        return model.preview({"t": frame("a BIGINT, n INT", *rows).coalesce(2)}, limit=None)
+
+    function = PythonTableFunction("countdown", "a BIGINT, n INT", "v BIGINT, step INT", countdown)
+    model = Model("m", "SELECT * FROM countdown(TABLE(SELECT a, n FROM {t}))", functions=[function])
+    rows = [(2**63 - 1, 25_000), (None, 2), (5, 0), (5, None), (7, 1), (7, 1)]
+    result = expanded(*rows)
+    assert bag(result) == bag(own for row in rows for own in countdown(*row))
+    assert not re.search("Exchange|BatchEvalPython", plan_of(result))
+    assert expanded().isEmpty() and expanded((5, 0)).isEmpty()
+
+
+def test_members_are_found_at_any_depth_and_bad_json_is_reported():
+    def members(payload):
+        return sorted(row[2:] for row in user_code.json_members.body("t", "r", payload))
+
+    assert members('{"a": [1, {"b": null}, true]}') == [
+        ("$", "object"),
+        ("$.a", "array"),
+        ("$.a[*]", "boolean"),
+        ("$.a[*]", "number"),
+        ("$.a[*]", "object"),
+        ("$.a[*].b", "null"),
+    ]
+    assert members('{"a": ') == members("") == [("$", "malformed")] and not members(None)
+
+
 def test_models_keep_their_own_functions_of_one_name(warehouse):
     def calling(name, factor, kind):
         function = PythonFunction("f", "x INT", "INT", lambda x: x * factor)
