@@ -103,7 +103,8 @@ class PythonTableFunction:
                 rows = (row for results in map(body, *arguments) for row in results)
                 while some := list(islice(rows, _ROWS_AT_ONCE)):
                     columns = zip(zip(*some, strict=True), given.types, strict=True)
-                    yield pa.table([_exactly(list(own), kind) for own, kind in columns], given.names)
+                    arrays = [_exactly(list(values), own) for values, own in columns]
+                    yield pa.table(arrays, given.names)
 
         ship_library_functions()
         spark.udtf.register(name, F.arrow_udtf(Expansion, returnType=returns))

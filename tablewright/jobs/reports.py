@@ -228,7 +228,7 @@ def trailing_purchase_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_baseline_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each purchase against its product's week that ended a day earlier, which a spike is not in."""
+    """Each purchase against a baseline: its product's week that ended a day before it."""
     amount, time = "transaction_amount", "transaction_timestamp"
     latest = latest_delivery(read_table(spark, data_dir, "purchases"), "transaction_id")
     purchases = checkpoint(latest.select("transaction_id", "product_id", amount, time))

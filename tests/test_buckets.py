@@ -119,7 +119,7 @@ def test_only_a_hot_bucket_is_read_by_several_tasks(spark, warehouse, hot_key, t
     found = result.collect()
     assert bag((*row[:3], row.label) for row in found) == bag(joined(rows, labels).drop("tasks"))
     tasks = {row.k: row.tasks for row in found}
-    in_other_buckets = values(rows.filter(f"pmod(hash(k) + 0L - hash({hot_key}), 8) != 0"), "k")
+    in_other_buckets = values(rows.filter(f"pmod(hash(k), 8) != pmod(hash({hot_key}), 8)"), "k")
     assert tasks[None if hot_key == "NULL" else 7] > 2
     assert {tasks[k] for k in in_other_buckets} == {1}
 
