@@ -10,7 +10,6 @@ from __future__ import annotations
 import heapq
 import math
 from dataclasses import dataclass, replace
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,12 +41,13 @@ class Layers(NamedTuple):
 class _Trace(NamedTuple):
     """What a window's forward pass leaves for the backward one, by step, unit and lane."""
 
-    embedded: np.ndarray
     carries_on: np.ndarray
-    before: np.ndarray
-    recalled: np.ndarray
+    reads: np.ndarray
+    """The embedding, a one, and the state before the step."""
     gates: np.ndarray
-    after: np.ndarray
+    """The update gate, the reset gate, the proposed state, and what the reset gate applied to."""
+    states: np.ndarray
+    """The state after the step, and a one."""
 
 
 @dataclass(frozen=True)
@@ -99,9 +99,9 @@ class Network:
         scores = np.empty((steps, lanes), self.weights.dtype)
         for first in range(0, steps, window):
             part = grid[first : first + window + 1]
-            states = self._forward(layers, part[:-1], state).after
+            states = self._forward(layers, part[:-1], state, kept_steps=1).states
             scores[first : first + window] = self._predict(layers, states, part[1:])[0]
-            state = states[-1]
+            state = states[-1, :-1]
         return np.add.reduceat(scores.reshape(-1)[places], offsets_of(lengths)[:-1], dtype=float)
 
     def trained(self, symbols: np.ndarray, window: int, rate: float) -> Network:
@@ -134,30 +134,46 @@ class Network:
         """
         gradient = np.zeros_like(self.weights)
         layers, slopes = self.layers(), self.layers(gradient)
-        trace = self._forward(layers, part[:-1], state)
-        _, errors = self._predict(layers, trace.after, part[1:], slopes)
+        trace = self._forward(layers, part[:-1], state, kept_steps=len(part) - 1)
+        _, errors = self._predict(layers, trace.states, part[1:], slopes)
         self._backward(layers, part[:-1], trace, errors, slopes)
-        return gradient, trace.after[-1]
-
-    def _forward(self, layers: Layers, inputs: np.ndarray, state: np.ndarray) -> _Trace:
-        units, embedded = self.units, layers.embedding.take(inputs, axis=0)
-        gates = layers.entry @ embedded.mT
-        gates += layers.bias
-        carries_on = (inputs != END).astype(gates.dtype)
-        before, after = np.empty((2, len(inputs), *state.shape), gates.dtype)
-        recalled = np.empty_like(gates)
-        for step, own in enumerate(gates):
-            old = np.multiply(state, carries_on[step], out=before[step])
-            from_old = np.matmul(layers.recurrent, old, out=recalled[step])
-            both, proposal = own[: 2 * units], own[2 * units :]
-            both += from_old[: 2 * units]
-            _sigmoid_in_place(both)
-            proposal += both[units:] * from_old[2 * units :]
+        return gradient, trace.states[-1, :-1]
+
+    def _cell(self, layers: Layers) -> np.ndarray:
+        """All weights from a step's reads to its gates, so that one product computes them."""
+        units = self.units
+        cell = np.zeros((4 * units, 2 * units + 1), self.weights.dtype)
+        cell[: 3 * units, :units], cell[: 3 * units, units] = layers.entry, layers.bias[:, 0]
+        cell[: 2 * units, -units:] = layers.recurrent[: 2 * units]
+        cell[-units:, -units:] = layers.recurrent[-units:]
+        return cell
+
+    def _forward(
+        self, layers: Layers, inputs: np.ndarray, state: np.ndarray, kept_steps: int
+    ) -> _Trace:
+        """Steps beyond ``kept_steps`` reuse the reads and gates, which then stay in the cache."""
+        (units, lanes), cell = state.shape, self._cell(layers)
+        # The sigmoid of x is (1 + tanh(x / 2)) / 2.
+        cell[: 2 * units] *= 0.5
+        carries_on = (inputs != END).astype(cell.dtype)
+        reads = np.empty((kept_steps, 2 * units + 1, lanes), cell.dtype)
+        gates = np.empty((kept_steps, 4, units, lanes), cell.dtype)
+        states = np.empty((len(inputs), units + 1, lanes), cell.dtype)
+        reads[:, units] = states[:, units] = 1
+        for step, symbols in enumerate(inputs):
+            read, own = reads[step % kept_steps], gates[step % kept_steps]
+            read[:units] = layers.embedding.take(symbols, axis=0).T
+            old = np.multiply(state, carries_on[step], out=read[-units:])
+            update, reset, proposal, recalled = np.matmul(cell.reshape(4, units, -1), read, out=own)
+            both = np.tanh(own[:2], out=own[:2])
+            both += 1
+            both *= 0.5
+            proposal += reset * recalled
             np.tanh(proposal, out=proposal)
-            state = np.subtract(proposal, old, out=after[step])
-            state *= both[:units]
+            state = np.subtract(proposal, old, out=states[step, :-1])
+            state *= update
             state += old
-        return _Trace(embedded, carries_on, before, recalled, gates, after)
+        return _Trace(carries_on, reads, gates, states)
 
     def _predict(
         self, layers: Layers, states: np.ndarray, targets: np.ndarray, slopes: Layers | None = None
@@ -166,55 +182,75 @@ class Network:
 
         Given ``slopes``, fills in those of the output layers and also returns those of the states.
         """
-        class_of = owners_of(np.diff(self.classes)).astype(np.uint16)[targets.ravel()]
+        class_of = owners_of(np.diff(self.classes)).astype(np.uint16).take(targets)
+        scores, errors = self._predict_in_class(layers, states, targets, class_of.ravel(), slopes)
+        (steps, lanes), output = targets.shape, layers.class_output
+        chosen = (np.arange(steps)[:, None] * len(output) + class_of) * lanes + np.arange(lanes)
+        of_class, slope = _softmax(output @ states, chosen, _may_overflow(output), bool(slopes))
+        if slopes:
+            slopes.class_output[:] = (slope @ states.mT).sum(0)
+            errors += output[:, :-1].T @ slope
+        return scores + of_class, errors
+
+    def _predict_in_class(
+        self,
+        layers: Layers,
+        states: np.ndarray,
+        targets: np.ndarray,
+        class_of: np.ndarray,
+        slopes: Layers | None,
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The second part of :meth:`_predict`, with one product for all targets of a class."""
         order = np.argsort(class_of, kind="stable")
-        class_of, wanted = class_of[order], targets.ravel()[order]
-        features = np.ones((*targets.shape, self.units + 1), states.dtype)
-        features[..., :-1] = states.mT
-        features = features.reshape(targets.size, -1).take(order, axis=0)
-
-        scores, errors = _softmax(
-            layers.class_output, features, class_of, slopes and slopes.class_output
-        )
-        for start, end in pairwise(runs_of(class_of).tolist()):
-            own, members = slice(start, end), slice(*self.classes[class_of[start] :][:2])
-            within, more_errors = _softmax(
-                layers.symbol_output[members],
-                features[own],
-                wanted[own] - members.start,
-                slopes and slopes.symbol_output[members],
-            )
-            scores[own] += within
+        features = states.mT.reshape(targets.size, -1).take(order, axis=0)
+        sizes = np.bincount(class_of, minlength=len(self.classes) - 1)
+        members = targets.take(order) - np.repeat(self.classes[:-1], sizes)
+        chosen = members * np.repeat(sizes, sizes) + ranges(0, sizes)
+
+        scores, shifts = np.empty(len(order), states.dtype), _may_overflow(layers.symbol_output)
+        errors = np.empty((len(order), self.units), states.dtype)
+        rows, symbols = offsets_of(sizes).tolist(), self.classes.tolist()
+        for number in np.flatnonzero(sizes).tolist():
+            own, among = slice(*rows[number : number + 2]), slice(*symbols[number : number + 2])
+            output = layers.symbol_output[among]
+            logits = output @ features[own].T
+            scores[own], slope = _softmax(logits, chosen[own], shifts, bool(slopes))
             if slopes:
-                errors[own] += more_errors
+                np.matmul(slope, features[own], out=slopes.symbol_output[among])
+                np.matmul(slope.T, output[:, :-1], out=errors[own])
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         back = back.reshape(targets.shape)
-        return scores[back], slopes and errors.take(back, axis=0)[..., :-1].mT
+        return scores[back], slopes and errors.take(back, axis=0).mT.copy()
 
     def _backward(
         self, layers: Layers, inputs: np.ndarray, trace: _Trace, errors: np.ndarray, slopes: Layers
     ) -> None:
-        units, carried = self.units, 0
-        at_entry, at_recurrent = np.empty_like(trace.gates), np.empty_like(trace.gates)
+        units, cell, carried = self.units, self._cell(layers), 0
+        to_update, to_reset, to_proposal, to_recalled = by_gate = np.empty_like(trace.gates[0])
+        at_gates, at_cell = by_gate.reshape(4 * units, -1), np.zeros_like(cell)
+        at_embedding = np.empty((units, *inputs.shape), cell.dtype)
+        from_embedding, from_state = layers.entry.T.copy(), cell[:, -units:].T.copy()
         for step in reversed(range(len(inputs))):
-            update, reset, proposal = trace.gates[step].reshape(3, units, -1)
-            to_update, to_reset, to_proposal = at_entry[step].reshape(3, units, -1)
+            (update, reset, proposal, recalled), read = trace.gates[step], trace.reads[step]
             error = errors[step] + carried
             taken = error * update
-            np.multiply(taken * (1 - update), proposal - trace.before[step], out=to_update)
+            error -= taken
+            np.multiply(error, trace.states[step, :-1] - read[-units:], out=to_update)
             np.multiply(taken, 1 - proposal * proposal, out=to_proposal)
-            passed = np.multiply(to_proposal, reset, out=at_recurrent[step, 2 * units :])
-            np.multiply(passed * (1 - reset), trace.recalled[step, 2 * units :], out=to_reset)
-            at_recurrent[step, : 2 * units] = at_entry[step, : 2 * units]
-            carried = layers.recurrent.T @ at_recurrent[step] + error - taken
+            np.multiply(to_proposal, reset, out=to_recalled)
+            np.multiply(to_recalled * (1 - reset), recalled, out=to_reset)
+            at_cell += (by_gate @ read.T).reshape(cell.shape)
+            np.matmul(from_embedding, at_gates[: 3 * units], out=at_embedding[:, step])
+            carried = from_state @ at_gates
+            carried += error
             carried *= trace.carries_on[step]
-        slopes.entry[:] = (at_entry @ trace.embedded).sum(0)
-        slopes.bias[:, 0] = at_entry.sum(0).sum(1)
-        slopes.recurrent[:] = (at_recurrent @ trace.before.mT).sum(0)
-        at_embedding, read = layers.entry.T @ at_entry, inputs.ravel().astype(np.intp)
-        for unit, column in enumerate(slopes.embedding.T):
-            column[:] = np.bincount(read, at_embedding[:, unit].ravel(), len(column))
+        slopes.entry[:], slopes.bias[:, 0] = at_cell[:-units, :units], at_cell[:-units, units]
+        slopes.recurrent[: 2 * units] = at_cell[: 2 * units, -units:]
+        slopes.recurrent[-units:] = at_cell[-units:, -units:]
+        symbols = inputs.ravel().astype(np.intp)
+        for own, column in zip(at_embedding, slopes.embedding.T):
+            column[:] = np.bincount(symbols, own.ravel(), len(column))
 
 
 def _shapes(units: int, classes: np.ndarray) -> list[tuple[int, int]]:
@@ -223,32 +259,26 @@ def _shapes(units: int, classes: np.ndarray) -> list[tuple[int, int]]:
     return [(symbols, units), (gates, units), (gates, 1), (gates, units), *outputs]
 
 
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values += 1
-    values *= 0.5
+def _may_overflow(layer: np.ndarray) -> bool:
+    """States lie between -1 and 1, so an output layer's weights bound its logits."""
+    return np.abs(layer).sum(1).max() > _SAFE_LOGIT
 
 
 def _softmax(
-    layer: np.ndarray, features: np.ndarray, wanted: np.ndarray, slope: np.ndarray | None
+    logits: np.ndarray, chosen: np.ndarray, shifts: bool, with_slope: bool
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each row's wanted outcome and, with a ``slope`` to fill, its error."""
-    logits = layer @ features.T
-    # States lie between -1 and 1, so the weights bound the logits, and small ones need no shift.
-    if np.abs(layer).sum(1).max() > _SAFE_LOGIT:
-        logits -= logits.max(0)
-    chosen = wanted.astype(np.intp) * len(wanted) + np.arange(len(wanted))
+    """The log probability of each column's ``chosen`` flat index, and the slope at the logits."""
+    if shifts:
+        logits -= logits.max(-2, keepdims=True)
     scores = logits.take(chosen)
     chances = np.exp(logits, out=logits)
-    totals = chances.sum(0)
+    totals = np.add.reduce(chances, -2)
     scores -= np.log(totals)
-    if slope is None:
+    if not with_slope:
         return scores, None
-    chances *= 1 / totals
+    chances /= totals[..., None, :]
     chances.reshape(-1)[chosen] -= 1
-    np.matmul(chances, features, out=slope)
-    return scores, chances.T @ layer
+    return scores, chances
 
 
 def _assign_lanes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -123,6 +123,11 @@ class WordCounts:
         """How many words are symbols of their own."""
         return len(self.symbol_masses) - 1 - _ENDINGS
 
+    @property
+    def symbol_type(self) -> str:
+        """The narrowest NumPy type in which symbols can be stored."""
+        return "<u2" if len(self.symbol_masses) <= 1 << 16 else "<u4"
+
 
 @dataclass(frozen=True)
 class TextModel:
@@ -217,7 +222,7 @@ def _encode(docs: DataFrame, words: WordCounts, teaches: Column, rounds: int) ->
     That is the sum of the ``common`` words' log counts, and the list of the ``rare`` words. The
     result has to be stored, which fixes the number of each ``row``.
     """
-    own_symbols = words.own_symbols
+    own_symbols, symbol_type = words.own_symbols, words.symbol_type
     common = docs.sparkSession.sparkContext.broadcast(words.common.select(["word", "uses"]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,7 +239,7 @@ def _encode(docs: DataFrame, words: WordCounts, teaches: Column, rounds: int) ->
                     "doc_id": block["doc_id"],
                     "teaches": block["teaches"],
                     "n_tokens": lengths,
-                    "symbols": packed_array(offsets_of(lengths), symbols),
+                    "symbols": packed_array(offsets_of(lengths), symbols, symbol_type),
                     "common": tokens.total(log_counts[ranks]),
                     "n_rare": np.diff(rare_offsets),
                     "rare": list_array(rare_offsets, tokens.vocabulary.take(tokens.places[rare])),
@@ -255,12 +260,14 @@ def _encode(docs: DataFrame, words: WordCounts, teaches: Column, rounds: int) ->
 
 def _score(encoded: DataFrame, model: TextModel) -> DataFrame:
     network, words, log_masses = model.network, model.words, np.log10(model.words.symbol_masses)
+    symbol_type = words.symbol_type
 
     def context(column: pa.Array) -> pa.Array:
         """How much likelier the network finds each text's symbols than their counts say."""
         found = [np.empty(0)]
-        for part in slices_by_weight(pc.binary_length(column).to_numpy() // 4, _TOKENS_PER_SCORING):
-            symbols, offsets = unpacked(column[part])
+        lengths = pc.binary_length(column).to_numpy() // np.dtype(symbol_type).itemsize
+        for part in slices_by_weight(lengths, _TOKENS_PER_SCORING):
+            symbols, offsets = unpacked(column[part], symbol_type)
             predicted = network.log_likelihoods(symbols, np.diff(offsets)) / math.log(10)
             found.append(predicted - reduce_rows(np.add, log_masses[symbols], offsets))
         return pa.array(np.concatenate(found))
@@ -291,19 +298,19 @@ def _train_network(encoded: DataFrame, words: WordCounts, training: Training) ->
         replicas = max(math.ceil(tokens / _TOKENS_PER_REPLICA), 1)
         lessons = encoded.filter(F.col("round") == number).coalesce(replicas)
         rate = training.rate * (1 - number / training.rounds)
-        network = _train_round(lessons, replicas, network, training.window, rate)
+        network = _train_round(lessons, replicas, network, training.window, rate, words.symbol_type)
     return network
 
 
 def _train_round(
-    lessons: DataFrame, replicas: int, network: Network, window: int, rate: float
+    lessons: DataFrame, replicas: int, network: Network, window: int, rate: float, symbol_type: str
 ) -> Network:
     """Train a replica in each of at most ``replicas`` tasks, and average them by their tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, tokens = network, 0
         for batch in batches:
-            symbols, _ = unpacked(batch["symbols"])
+            symbols, _ = unpacked(batch["symbols"], symbol_type)
             for part in np.array_split(symbols, len(symbols) // _TOKENS_PER_PASS + 1):
                 own = own.trained(part, window, rate) if len(part) else own
             tokens, replica = tokens + len(symbols), batch["replica"][0].as_py()
