@@ -124,6 +124,24 @@ def test_only_a_hot_bucket_is_read_by_several_tasks(spark, warehouse, hot_key, t
     assert {tasks[k] for k in in_other_buckets} == {1}
 
 
+def test_the_other_buckets_need_no_shuffle_and_no_file_of_a_hot_one(spark, warehouse):
+    def counted(rows):
+        parts.append(rows.groupBy("k").count())
+        return parts[-1]
+
+    table, parts = warehouse.table("facts", Layout.bucketed("k", 4)), []
+    rows = spark.range(20_000).selectExpr("id", "least(id, 40) AS k")
+    table.replace(rows)
+    with session_settings(spark, {HOT_BUCKET_SETTING: "1"}):
+        (hot,) = tables.hot_buckets(table)
+        tables.query_by_bucket(counted, table)
+    # The hot bucket is corrupted on purpose, so that any read of it fails.
+    for path in Path(urlparse(table.location).path).rglob(f"part-*_0000{hot}.*"):
+        path.write_bytes(b"unreadable")
+    assert bag(parts[0]) == bag(counted(rows.filter(f"pmod(hash(k), 4) != {hot}")))
+    assert "Exchange" not in plan_of(parts[0])
+
+
 def test_tables_whose_buckets_do_not_match_are_refused(warehouse, facts):
     def table(name, layout, rows=facts):
         made = warehouse.table(name, layout)
