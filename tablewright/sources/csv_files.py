@@ -29,6 +29,8 @@ from tablewright.sources.csv_records import records_of, stage_parts
 from tablewright.tables import Table, migrate
 from tablewright.tables.storage import StagedRows
 
+_BROADCAST_HEADER_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -81,6 +83,7 @@ class CsvFiles:
         names = declared.names if declared else column_names(headers)
         if not names:
             raise SchemaError(f"There is no header under {self.path} to take the columns from")
+        headers = _broadcast_if_few(headers, len(names))
         text = parse_records(records, headers, names, self.csv, is_strict=declared is not None)
         with _as_schema_errors():
             schema = declared or infer_schema(text, self.inferred, earlier=stored)
@@ -92,6 +95,16 @@ def scan_csv(spark: SparkSession, path: str, *arguments: Any, **options: Any) ->
     return CsvFiles(path, *arguments, **options).read(spark)
 
 
+def _broadcast_if_few(headers: DataFrame, columns: int) -> DataFrame:
+    """Send the headers to the records, unless there are too many files for that.
+
+    Spark overestimates them and may first shuffle the records by file, which leaves all of a large
+    file to one task. What is sent is each file's name and four bytes for each column's place.
+    """
+    size = headers.selectExpr(f"sum(octet_length(file_name) + {4 * columns})").first()[0] or 0
+    return headers.hint("broadcast") if size <= _BROADCAST_HEADER_BYTES else headers
+
+
 def _no_narrower(found: StructType, stored: StructType) -> StructType:
     known, schema = {column.name.lower(): column.dataType for column in stored}, StructType()
     for column in found:

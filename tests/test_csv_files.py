@@ -76,6 +76,16 @@ def test_only_the_ends_of_each_split_leave_their_task(spark, folder):
     assert splits >= 7 and edges <= 2 * splits
 
 
+def test_a_large_file_is_parsed_by_many_tasks_whatever_spark_estimates(spark, folder):
+    path = folder("a,b,c\n" + '1,"two\nlines",3\n' * 1_000)
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with splits_of(spark, 2_000), session_settings(spark, as_if_large):
+        rows = CsvFiles(path, TEXTS, multiline=True).read(spark)
+        by_task = bag(rows.selectExpr("*", "spark_partition_id()"))
+    assert {row[:3] for row in by_task} == {("1", "two\nlines", "3")}
+    assert by_task.total() == 1_000 and max(by_task.values()) < 500
+
+
 def test_blank_lines_are_skipped_before_the_header_but_not_inside_quotes(spark, folder):
     path = folder("\r\n" * 30 + 'a,b,c\n\n1,"x\n\r\n\ny",3\n\n')
     with splits_of(spark, 16):
