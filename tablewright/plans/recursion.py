@@ -19,6 +19,12 @@ _SPARK_LIMITS = {
     "max_depth": ("spark.sql.cteRecursionLevelLimit", "RECURSION_LEVEL_LIMIT_EXCEEDED"),
     "max_rows": ("spark.sql.cteRecursionRowLimit", "RECURSION_ROW_LIMIT_EXCEEDED"),
 }
+# Spark plans each step anew and shares no broadcast between steps. The driver would gather the
+# joined tables again for every step, so its load would be their size times the depth.
+_NO_AUTOMATIC_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
 # The settings belong to the session, so models that have limits of their own take turns.
 _turn = threading.RLock()
 
@@ -28,7 +34,8 @@ class Recursion:
     """How many steps a recursive query may take and how many rows it may give; ``None`` is any.
 
     Spark allows only ``UNION ALL`` there, so a query over links that may form cycles has to carry
-    its path and stop at a repeat. Each step is one distributed join.
+    its path and stop at a repeat. Each step is one distributed join: while the model is built,
+    its session broadcasts only tables that have a ``BROADCAST`` hint.
     """
 
     max_depth: int | None = 100
@@ -39,7 +46,7 @@ class Recursion:
         """Apply the limits for a block. A query that passes one fails; it is never cut short."""
         limits = {name: getattr(self, name) for name in _SPARK_LIMITS}
         settings = {_SPARK_LIMITS[k][0]: str(-1 if v is None else v) for k, v in limits.items()}
-        with _turn, session_settings(spark, settings):
+        with _turn, session_settings(spark, settings | _NO_AUTOMATIC_BROADCASTS):
             try:
                 yield
             except (Py4JJavaError, PySparkException) as error:

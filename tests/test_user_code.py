@@ -199,3 +199,22 @@ def test_a_recursive_model_fails_at_a_limit_and_is_whole_once_that_is_raised(lin
         [(path, "A", False) for path in ("a", "b < a", "c < b < a", "d < c < b < a")]
         + [("x < y", "Y", True), ("y < x", "X", True), ("z < x < y", "Y", True), ("o", "O", True)]
     )
+
+
+def test_no_step_of_a_recursion_gathers_a_table_for_a_broadcast(spark, lineage):
+    # Spark would choose to broadcast these tables, and any broadcast at all fails.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.maxBroadcastTableSize": "1",
+    }
+    project = lineage(user_code.origins.recursion)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        project.run(at(2))
+        assert {name: spark.conf.get(name) for name in settings} == settings
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert values(project.read("origins"), "depth") == [0, 0, 1, 1, 1, 2, 2, 3]
